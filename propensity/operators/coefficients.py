@@ -1,0 +1,80 @@
+"""Explaining logistic models by their weights.
+
+The input is a table of saved model terms. Every window is over one model's terms, whose number is
+bounded when the model is fitted.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from propensity.functions.decisions import direction
+
+TOP_N = 10
+# Weights are compared to this many decimals, so that summation order cannot decide a rank.
+_RANKING_DECIMALS = 9
+
+
+def coefficient_table(terms: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Ranks each model's weights from highest to lowest, flagging the first and last ``top_n``.
+
+    The flags ignore the sign, so in a small model a term can have both.
+    """
+    model = Window.partitionBy("model_name")
+    highest_first = model.orderBy(F.round("coefficient", _RANKING_DECIMALS).desc(), "term_no")
+    rank = F.row_number().over(highest_first)
+    return _coefficients(terms).withColumns(
+        {
+            "coefficient_rank": rank,
+            "top_positive": rank <= top_n,
+            "top_negative": rank > F.count("*").over(model) - top_n,
+        }
+    )
+
+
+def top_coefficients(table: DataFrame) -> DataFrame:
+    """The two ends of a :func:`coefficient_table` as lists, each counted from its extreme."""
+    rank = F.col("coefficient_rank")
+    from_bottom = F.max(rank).over(Window.partitionBy("model_name")) + 1 - rank
+    places = [
+        F.when(F.col("top_positive"), rank).alias("highest"),
+        F.when(F.col("top_negative"), from_bottom).alias("lowest"),
+    ]
+    terms = ["model_name", "term_name", "coefficient"]
+    listed = table.select(*terms, *places).unpivot(terms, ["highest", "lowest"], "side", "place")
+    return listed.dropna().select("model_name", "side", "place", "term_name", "coefficient")
+
+
+def extreme_coefficients(table: DataFrame) -> DataFrame:
+    """Per model, the first and the last term of a :func:`coefficient_table`."""
+    return table.groupBy("model_name").agg(
+        F.min_by("term_name", "coefficient_rank").alias("most_positive"),
+        F.min_by("coefficient", "coefficient_rank").alias("most_positive_coefficient"),
+        F.max_by("term_name", "coefficient_rank").alias("most_negative"),
+        F.max_by("coefficient", "coefficient_rank").alias("most_negative_coefficient"),
+    )
+
+
+def top_signed(terms: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Per model, up to ``top_n`` strictly positive and strictly negative weights, by size."""
+    strongest_first = Window.partitionBy("model_name", "direction").orderBy(
+        F.desc("abs_coefficient"), "term_no"
+    )
+    return (
+        _coefficients(terms)
+        .where(F.col("coefficient") != 0)
+        .withColumn("strength_rank", F.row_number().over(strongest_first))
+        .where(F.col("strength_rank") <= top_n)
+        .select("model_name", "direction", "strength_rank", "term_name", "coefficient")
+    )
+
+
+def _coefficients(terms: DataFrame) -> DataFrame:
+    level = F.when(F.col("term_kind") == "level", F.col("level_name"))
+    return terms.select(
+        "model_name",
+        F.col("term_no").cast("int").alias("term_no"),
+        F.concat_ws("_", "feature", level).alias("term_name"),
+        F.col("weight").alias("coefficient"),
+        F.abs("weight").alias("abs_coefficient"),
+        direction("weight").alias("direction"),
+    )

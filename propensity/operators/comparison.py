@@ -1,0 +1,85 @@
+"""Comparing kinds of classifier with each other, and across cross-validation folds."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from propensity.functions.decisions import DEFAULT_THRESHOLD
+from propensity.functions.literals import array_literal
+from propensity.functions.metrics import class_counts, sum_where, value_where
+from propensity.models.bayes import BayesModel, posterior
+from propensity.models.summary import collect_summaries, combine, feature_statistics
+from propensity.operators import split
+from propensity.operators.evaluation import classification_metrics
+from propensity.operators.features import Features
+from propensity.operators.thresholds import SEARCH_GRID, best_rows, highest_reached, sweep_histogram
+from propensity.sources.small_tables import computed_once, small_table
+
+N_FOLDS = 5
+
+
+def compare_at_best(
+    rows: DataFrame, probabilities: Mapping[str, Column], thresholds: Sequence[float] = SEARCH_GRID
+) -> DataFrame:
+    """Each model at its own best threshold, with the takers that no other model finds.
+
+    The rows are read once, into a joint histogram of the thresholds that the models reach.
+    """
+    names, grid = list(probabilities), sorted({*thresholds, DEFAULT_THRESHOLD})
+    scored = rows.select("label", *(score.alias(name) for name, score in probabilities.items()))
+    reached = [highest_reached(grid, name).alias(name) for name in names]
+    joint = computed_once(scored.groupBy(*reached).agg(*class_counts()))
+
+    histogram = joint.unpivot(["n_yes", "n_no"], names, "model_name", "reached")
+    at_default = value_where(F.col("threshold") == DEFAULT_THRESHOLD, "f1")
+    candidates = (
+        sweep_histogram(histogram, grid, ["model_name"])
+        .withColumn("f1_at_05", at_default.over(Window.partitionBy("model_name")))
+        .where(F.col("threshold").isin(*thresholds))
+    )
+    best = computed_once(best_rows(candidates, ["model_name"]))
+
+    finds = {row.model_name: F.col(row.model_name) >= row.threshold for row in best.collect()}
+    n_finders = sum(found.cast("int") for found in finds.values())
+    alone = joint.agg(
+        *(sum_where(found & (n_finders == 1), "n_yes").alias(name) for name, found in finds.items())
+    ).unpivot([], list(finds), "model_name", "n_found_alone")
+    shown = ["f1_at_05", "threshold", "tp", "fp", "precision", "recall", "f1", "n_found_alone"]
+    return best.join(alone, "model_name").select("model_name", *shown)
+
+
+def cross_validate_bayes(
+    labelled: DataFrame,
+    features: Features,
+    n_folds: int = N_FOLDS,
+    id_column: str = "row_id",
+    seed: int = split.SEED,
+) -> DataFrame:
+    """Naive Bayes metrics on each fold, with preparation and model fitted on the other folds.
+
+    Two scans serve any number of folds. The first summarises each fold and class, and a fold's
+    model is fitted from the other folds' summaries; the second scores each row with its fold's.
+    """
+    rows = labelled.withColumn("fold", split.fold(n_folds, id_column, seed))
+    by = ["fold", "label"]
+    summaries = collect_summaries(feature_statistics(rows, features, by), features, by)
+
+    models, train_sizes = [], []
+    for held_out in range(n_folds):
+        parts = [(label, part) for (fold, label), part in summaries.items() if fold != held_out]
+        classes = {
+            wanted: combine(part for label, part in parts if label == wanted)
+            for wanted in {label for label, _ in parts}
+        }
+        models.append(BayesModel.from_summaries(classes, features))
+        train_sizes.append(sum(summary.n_rows for summary in classes.values()))
+
+    # One unscored row per fold makes a fold without rows report zeros instead of vanishing.
+    every_fold = small_table(rows.sparkSession, zip(range(n_folds)), "fold int")
+    scored = rows.select("fold", "label", posterior(models, F.col("fold")).alias("probability"))
+    metrics = classification_metrics(
+        scored.unionByName(every_fold, allowMissingColumns=True), ["fold"]
+    ).drop("n_skipped")
+    n_train = array_literal(train_sizes, "bigint")[F.col("fold")].alias("n_train")
+    return metrics.select("fold", n_train, *metrics.columns[1:])

@@ -1,0 +1,86 @@
+"""Reports on how the training rows fix the encoded layout and the scaling."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from propensity.functions.literals import array_literal
+from propensity.functions.metrics import sum_where
+from propensity.models.preparation import Preparation, empty_numbers, fit_vocabularies, layout
+from propensity.models.summary import Summary
+from propensity.operators.features import Features, aggregate_each
+from propensity.operators.split import TEST, TRAIN
+from propensity.operators.statistics import is_level
+from propensity.sources.small_tables import small_table
+
+
+def vocabulary_table(spark: SparkSession, train: Summary, features: Features) -> DataFrame:
+    """One row per encoded column, with the training rows that hold it before gaps are filled."""
+    vocabularies = fit_vocabularies(train, features)
+    rows = []
+    for term_no, term in enumerate(layout(features.numeric, vocabularies), start=1):
+        if term.level is None:
+            n_train, is_mode = train.numbers[term.feature].n, False
+        else:
+            n_train = train.levels[term.feature][term.level]
+            is_mode = term.level == vocabularies[term.feature].mode
+        rows.append((term_no, *term, term.name, n_train, is_mode))
+    schema = (
+        "term_no int, feature string, level_name string, term_name string, n_train bigint, "
+        "is_mode boolean"
+    )
+    return small_table(spark, rows, schema)
+
+
+def encoding_report(levels: DataFrame, features: Features) -> DataFrame:
+    """Per categorical feature, its indicators and the test rows whose level has none.
+
+    ``levels`` is ``level_counts`` by ``split_name``.
+    """
+    per_level = levels.groupBy("feature", "level_name").agg(
+        sum_where(is_level(features) & (F.col("split_name") == TRAIN), "n_rows").alias("n_train"),
+        sum_where(is_level(features) & (F.col("split_name") == TEST), "n_rows").alias("n_test"),
+    )
+    seen = F.col("n_train") > 0
+    return per_level.groupBy("feature").agg(
+        F.count_if(seen).alias("n_indicators"), sum_where(~seen, "n_test").alias("n_unseen_test")
+    )
+
+
+def scaling_report(train_rows: DataFrame, train: Summary, features: Features) -> DataFrame:
+    """Each numeric feature's fitted mean and deviation, checked by measuring the scaled rows.
+
+    A feature without training values is reported with nulls instead of failing the report.
+    """
+    usable = features.without(*features.categorical, *empty_numbers(train, features))
+    preparation = Preparation.for_logistic(train, usable) if usable.names else Preparation({}, {})
+
+    def measures(name: str) -> list[Column]:
+        center, spread = preparation.scales.get(name, (None, None))
+        scaled = preparation.scaled(name) if name in usable.names else F.lit(None).cast("double")
+        return [
+            F.lit(center).cast("double").alias("train_mean"),
+            F.lit(spread).cast("double").alias("train_std"),
+            F.round(F.avg(scaled), 6).alias("scaled_mean"),
+            F.round(F.stddev_samp(scaled), 6).alias("scaled_std"),
+        ]
+
+    return aggregate_each(train_rows, features.numeric, measures)
+
+
+def preparation_summary(statistics: DataFrame, train: Summary, features: Features) -> DataFrame:
+    """One row: the split sizes, the encoded names and whether training saw the sentinel.
+
+    ``statistics`` is ``feature_statistics`` by ``split_name``.
+    """
+    names = [term.name for term in layout(features.numeric, fit_vocabularies(train, features))]
+    in_train, in_test = F.col("split_name") == TRAIN, F.col("split_name") == TEST
+    any_one_feature = F.col("feature") == features.names[0]
+    is_sentinel = F.col("level_name") == features.sentinel
+    return statistics.agg(
+        sum_where(in_train & any_one_feature, "n_rows").alias("n_train"),
+        sum_where(in_test & any_one_feature, "n_rows").alias("n_test"),
+        F.lit(len(features.names)).alias("n_features"),
+        F.lit(len(names)).alias("n_encoded"),
+        array_literal(names, "string").alias("encoded_names"),
+        (F.count_if(in_train & is_sentinel) > 0).alias("has_unknowns"),
+    )

@@ -1,0 +1,185 @@
+"""Comparing logistic fits: training schedules, left-out features and the tuning grid.
+
+:func:`evaluate_fits` scores every fit in one scan. Its *results* have one row per fit and
+threshold, and the other operators are views of them. Settings chosen by these results have seen the
+evaluation rows, so the best scores are somewhat optimistic.
+"""
+
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from propensity.functions.decisions import DEFAULT_THRESHOLD
+from propensity.functions.literals import array_literal
+from propensity.functions.metrics import (
+    COUNTS,
+    METRICS,
+    confusion_counts,
+    metric_columns,
+    row_loss,
+    value_where,
+)
+from propensity.models.logistic import LogisticModel, Schedule, score_side_by_side
+from propensity.operators.thresholds import is_best, sweep
+
+
+def schedules(rates: Iterable[float], step_counts: Iterable[int]) -> tuple[Schedule, ...]:
+    """Every combination of a learning rate and a step count."""
+    return tuple(Schedule(rate, n_steps) for rate, n_steps in product(rates, step_counts))
+
+
+# The standard experiments: learning rates, step counts and the grid's decision thresholds.
+SENSITIVITY_SCHEDULES = schedules((0.001, 0.01, 0.05), (500, 1000))
+GRID_SCHEDULES = schedules((0.01, 0.03, 0.05, 0.07, 0.1), (1000, 2000, 3000))
+GRID_THRESHOLDS = (0.10, 0.15, 0.20, 0.25, 0.30, 0.35, 0.40, 0.50)
+# How many grid rows make the leaderboard, and how many are searched for common settings.
+LEADERBOARD_SIZE = 10
+CONTENDERS = 20
+# Leaving a feature out is noticeable when it costs more F1 than this.
+NOTICEABLE_F1_CHANGE = 0.01
+FULL_SETTING = "full_features"
+
+_SPLIT = ["split_name"]
+_SETTINGS = ("learning_rate", "n_steps", "threshold")
+
+
+def evaluate_fits(
+    rows: DataFrame,
+    fits: Mapping[Schedule, LogisticModel],
+    thresholds: Sequence[float] = (DEFAULT_THRESHOLD,),
+) -> DataFrame:
+    """Counts, metrics and training loss of every fit at every threshold, on the rows of a split."""
+    scored = score_side_by_side(rows, list(fits.values()))
+    return _with_settings(sweep(scored, thresholds, [*_SPLIT, "model_no"]), fits)
+
+
+def schedule_sensitivity(
+    results: DataFrame, compared: Sequence[Schedule] = SENSITIVITY_SCHEDULES
+) -> DataFrame:
+    """Loss and metrics per schedule, and how each rate's shortest run compares with its longest.
+
+    ``improved`` means the loss fell in between, and ``stable`` that it did not double.
+    """
+    rate = Window.partitionBy("learning_rate")
+    short_loss = F.min_by("train_loss", "n_steps").over(rate)
+    long_loss = F.max_by("train_loss", "n_steps").over(rate)
+    return _rows_of(results, compared, [DEFAULT_THRESHOLD]).select(
+        "learning_rate",
+        "n_steps",
+        "train_loss",
+        *METRICS,
+        is_best("f1", _SPLIT, ties=_SETTINGS).alias("is_best"),
+        (long_loss < short_loss).alias("improved"),
+        (short_loss > long_loss / 2).alias("stable"),
+    )
+
+
+def feature_ablation(
+    results: DataFrame, ablated: Schedule, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """A schedule with and without its left-out feature; changes are full minus ablated."""
+    is_full = F.col("without").isNull()
+
+    def change(metric: str) -> Column:
+        signed = F.when(is_full, F.col(metric)).otherwise(-F.col(metric))
+        return F.sum(signed).over(Window.partitionBy(*_SPLIT))
+
+    return _rows_of(results, [replace(ablated, without=None), ablated], [threshold]).select(
+        F.when(is_full, FULL_SETTING).otherwise(f"without_{ablated.without}").alias("setting"),
+        *COUNTS,
+        *METRICS,
+        change("f1").alias("f1_change"),
+        change("recall").alias("recall_change"),
+        (change("f1") > NOTICEABLE_F1_CHANGE).alias("noticeable"),
+    )
+
+
+def leave_one_out(rows: DataFrame, fits: Mapping[Schedule, LogisticModel]) -> DataFrame:
+    """What each left-out feature costs, given one full fit and one fit without each feature."""
+    measured = (
+        score_side_by_side(rows, list(fits.values()))
+        .groupBy(*_SPLIT, "model_no")
+        .agg(*confusion_counts(DEFAULT_THRESHOLD), F.avg(row_loss()).alias("test_loss"))
+        .withColumns(metric_columns())
+    )
+    is_full, together = F.col("without").isNull(), Window.partitionBy(*_SPLIT)
+    changes = [
+        (value_where(is_full, metric).over(together) - F.col(metric)).alias(f"{metric}_change")
+        for metric in ("f1", "recall")
+    ]
+    compared = _with_settings(measured, fits).select(
+        F.col("without").alias("feature"), "f1", "recall", "test_loss", *changes
+    )
+    return compared.where(F.col("feature").isNotNull())
+
+
+def rank_grid(
+    results: DataFrame,
+    grid: Sequence[Schedule] = GRID_SCHEDULES,
+    thresholds: Sequence[float] = GRID_THRESHOLDS,
+) -> DataFrame:
+    """Ranks the grid by F1, the more modest setting first, and flags each metric's best row."""
+    by_f1 = Window.partitionBy(*_SPLIT).orderBy(F.desc("f1"), *_SETTINGS)
+    ranked = _rows_of(results, grid, thresholds).withColumn("f1_rank", F.row_number().over(by_f1))
+    flags = [
+        is_best(metric, _SPLIT, ties=["f1_rank"]).alias(f"best_{metric}")
+        for metric in ("f1", "recall", "precision")
+    ]
+    return ranked.select(*_SETTINGS, "train_loss", *COUNTS, *METRICS, "f1_rank", *flags)
+
+
+def leaderboard(ranked: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The best rows of a ranked grid."""
+    return ranked.where(F.col("f1_rank") <= size).select(
+        "f1_rank", *_SETTINGS, *METRICS, "train_loss"
+    )
+
+
+def contending_settings(ranked: DataFrame, size: int = CONTENDERS) -> DataFrame:
+    """The rates and step counts that occur near the top of a ranked grid, and the largest of each."""
+    return leaderboard(ranked, size).agg(
+        F.sort_array(F.collect_set("learning_rate")).alias("top_rates"),
+        F.sort_array(F.collect_set("n_steps")).alias("top_steps"),
+        F.max("learning_rate").alias("highest_rate"),
+        F.max("n_steps").alias("most_steps"),
+    )
+
+
+def gain_over_default(
+    ranked: DataFrame, default: Schedule = Schedule(), threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The default setting's rank and F1, and what tuning gains; empty if it is not in the grid."""
+    is_default = _has_schedule(default) & (F.col("threshold") == threshold)
+    return ranked.agg(
+        value_where(is_default, "f1_rank").alias("default_rank"),
+        value_where(is_default, "f1").alias("default_f1"),
+        (F.max("f1") - value_where(is_default, "f1")).alias("f1_gain"),
+    ).dropna()
+
+
+def _with_settings(measured: DataFrame, fits: Mapping[Schedule, LogisticModel]) -> DataFrame:
+    settings = {
+        "learning_rate": array_literal([fit.learning_rate for fit in fits], "double"),
+        "n_steps": array_literal([fit.n_steps for fit in fits], "int"),
+        "without": array_literal([fit.without for fit in fits], "string"),
+        "train_loss": array_literal([model.losses[-1] for model in fits.values()], "double"),
+    }
+    chosen = {name: values[F.col("model_no")] for name, values in settings.items()}
+    return measured.withColumns(chosen).drop("model_no")
+
+
+def _has_schedule(schedule: Schedule) -> Column:
+    same_rate = F.col("learning_rate") == schedule.learning_rate
+    return same_rate & (F.col("n_steps") == schedule.n_steps)
+
+
+def _rows_of(
+    results: DataFrame, wanted: Sequence[Schedule], thresholds: Sequence[float]
+) -> DataFrame:
+    matches = (_has_schedule(one) & F.col("without").eqNullSafe(one.without) for one in wanted)
+    return results.where(reduce(operator.or_, matches) & F.col("threshold").isin(*thresholds))

@@ -1,0 +1,89 @@
+"""Watching a model in use: new records against what it was fitted on, and tiers against reality."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from propensity.functions import cells
+from propensity.functions.decisions import tier
+from propensity.models.logistic import LogisticModel
+from propensity.models.preparation import Preparation
+from propensity.operators.copies import drop_redeliveries
+from propensity.operators.features import Features, aggregate_each, stack_cells
+
+
+def weekly_drift(
+    records: DataFrame, preparation: Preparation, id_column: str, time_column: str
+) -> DataFrame:
+    """Per week and numeric feature, the mean and deviation after the fitted scaling.
+
+    They stay near 0 and 1 for as long as new records resemble the training rows.
+    """
+    names = list(preparation.scales)
+    week = cells.week_start(time_column).alias("week_start")
+    unique = drop_redeliveries(records.select(id_column, week, *map(cells.column, names)), id_column)
+
+    def measures(name: str) -> list[Column]:
+        scaled = preparation.scaled(name)
+        return [
+            F.count("*").alias("n_requests"),
+            F.count_if(cells.number(name).isNull()).alias("n_missing"),
+            F.avg(scaled).alias("scaled_mean"),
+            F.stddev_samp(scaled).alias("scaled_std"),
+        ]
+
+    return aggregate_each(unique, names, measures, ["week_start"])
+
+
+def unseen_levels(
+    records: DataFrame,
+    features: Features,
+    preparation: Preparation,
+    id_column: str,
+    time_column: str,
+) -> DataFrame:
+    """The levels that a model ignores, with the records holding each and the date it first came.
+
+    Known levels are dropped during the scan, so only the unseen cells are shuffled.
+    """
+
+    def if_unseen(name: str) -> Column:
+        return F.when(preparation.is_unseen(name), cells.text(name))
+
+    return (
+        stack_cells(records, features.categorical, if_unseen, "level_name", [id_column, time_column])
+        .where(F.col("level_name").isNotNull())
+        .groupBy("feature", "level_name")
+        .agg(
+            F.count_distinct(id_column).alias("n_requests"),
+            F.min(time_column).cast("date").alias("first_seen"),
+        )
+    )
+
+
+def tier_migration(
+    records: DataFrame, old: LogisticModel, new: LogisticModel, id_column: str
+) -> DataFrame:
+    """How many records move from each tier of one model to each tier of another."""
+    scored = records.select(id_column, old.probability.alias("old"), new.probability.alias("new"))
+    tiers = [tier(probability=side).alias(f"{side}_tier") for side in ("old", "new")]
+    return (
+        drop_redeliveries(scored, id_column)
+        .groupBy(*tiers)
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.avg("old").alias("old_mean"),
+            F.avg("new").alias("new_mean"),
+        )
+    )
+
+
+def tier_outcomes(scored: DataFrame) -> DataFrame:
+    """Predicted and observed yes rate per tier. ``label`` is null where none is known yet."""
+    label = F.col("label")
+    return scored.groupBy(tier().alias("tier")).agg(
+        F.count("*").alias("n_requests"),
+        F.count(label).alias("n_labelled"),
+        F.count_if(label == 1).alias("n_yes"),
+        F.avg(F.when(label.isNotNull(), F.col("probability"))).alias("mean_probability"),
+        F.avg(label).alias("yes_rate"),
+    )

@@ -1,0 +1,79 @@
+"""Acting on scores: advice per record, the reasons behind it, and lists of whom to call."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from propensity.functions.decisions import TIERS, Tier, direction, percent_text, tier
+from propensity.functions.literals import array_literal
+from propensity.models.scorecard import Scorecard, contributions
+from propensity.operators.ranking import rank_within, share_of
+
+# The thresholds at which every scored record gets a yes or no.
+DECISION_THRESHOLDS = (0.1, 0.2, 0.3, 0.5)
+# Probabilities are shown to this many decimals; decisions always use the exact value.
+SHOWN_DECIMALS = 6
+N_REASONS = 3
+
+
+def recommend(scored: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
+    """Adds the percentage text, tier, colour and advice, and shortens the probability."""
+    return scored.withColumns(
+        {
+            "probability": F.round("probability", SHOWN_DECIMALS),
+            "probability_pct": percent_text(),
+            "tier": tier("name", tiers=tiers),
+            "colour": tier("colour", tiers=tiers),
+            "advice": tier("advice", tiers=tiers),
+        }
+    )
+
+
+def decisions(thresholds: Sequence[float] = DECISION_THRESHOLDS) -> Column:
+    """An array with a scored record's yes or no at each threshold."""
+    verdicts = []
+    for threshold in thresholds:
+        decision = F.col("probability") >= threshold
+        verdicts.append(
+            F.struct(
+                F.lit(float(threshold)).alias("threshold"),
+                decision.alias("decision"),
+                F.when(decision, "Yes").otherwise("No").alias("decision_label"),
+            )
+        )
+    return F.array(*verdicts)
+
+
+def strongest_reasons(
+    records: DataFrame, card: Scorecard, id_column: str, n_reasons: int = N_REASONS
+) -> DataFrame:
+    """Per record, the features that move its log odds most; copies of a record count once.
+
+    The contributions are ranked inside the record's own row, so no window is needed.
+    """
+    parts = dict(sorted(contributions([card]).items()))
+    columns = [f"part_{at}" for at in range(len(parts))]
+    # Adding zero turns the negative zero of a negative weight times a gap into a plain one.
+    values = [(part + 0.0).alias(name) for part, name in zip(parts.values(), columns)]
+    unique = records.select(id_column, *values).dropDuplicates([id_column])
+
+    candidates = [
+        F.struct((0.0 - F.abs(name)).alias("weakness"), F.lit(at).alias("at"), F.col(name).alias("x"))
+        for at, name in enumerate(columns)
+    ]
+    strongest = F.slice(F.sort_array(F.array(*candidates)), 1, n_reasons)
+    reasons = unique.select(id_column, F.posexplode(strongest).alias("place", "reason")).select(
+        id_column,
+        (F.col("place") + 1).alias("reason_rank"),
+        array_literal(parts, "string")[F.col("reason.at")].alias("feature"),
+        F.col("reason.x").alias("contribution"),
+    )
+    return reasons.withColumn("direction", direction("contribution"))
+
+
+def top_share(scored: DataFrame, by: Sequence[str], id_column: str, percent: int) -> DataFrame:
+    """The most promising ``percent`` of each group, rounded up, with an exact ``call_rank``."""
+    ranked = rank_within(scored, by, [F.desc("probability"), id_column])
+    chosen = ranked.where(F.col("rank") <= share_of(F.col("group_size"), percent))
+    return chosen.drop("group_size").withColumnRenamed("rank", "call_rank")

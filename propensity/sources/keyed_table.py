@@ -1,0 +1,62 @@
+"""A stored table with one current row per key, kept up to date by merging batches into it."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from propensity.functions.cells import column
+from propensity.operators.copies import latest_per_key
+from propensity.sources.versions import OutputFolder, Version, read_paths
+
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """For each ``key``, the row that is greatest in the ``order`` columns wins.
+
+    The winner depends on the rows alone, so batches may be merged in any order or more than once.
+    A merge normally stores only its own winners, and so costs as much as the batch rather than the
+    table. Every ``snapshot_every``-th merge rewrites the table with one row per key, which bounds
+    what a reader has to reconcile.
+    """
+
+    folder: OutputFolder
+    schema: StructType
+    key: str
+    order: Sequence[str]
+    snapshot_every: int = 16
+
+    def merge(self, batch: DataFrame, number: int | None = None, **alongside: DataFrame) -> None:
+        """Inserts new keys and replaces older rows, as one version with any tables ``alongside``."""
+        batch = batch.select(*map(column, self.schema.names))
+        paths = self._paths(before=number)
+        if 0 < len(paths) < self.snapshot_every:
+            merged = {_CHANGES: self._winners(batch)}
+        else:
+            stored = read_paths(self.folder.spark, paths, self.schema)
+            merged = {_SNAPSHOT: self._winners(stored.unionByName(batch))}
+        self.folder.publish(merged | alongside, number)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        paths = self._paths()
+        rows = read_paths(self.folder.spark, paths, self.schema)
+        return self._winners(rows) if len(paths) > 1 else rows
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order)
+
+    def _paths(self, before: int | None = None) -> list[str]:
+        """The newest snapshot and the changes made since."""
+        paths = []
+        for version in reversed(self.folder.versions()):
+            if before is not None and version.number >= before:
+                continue
+            if version.has(_SNAPSHOT):
+                return [version.path(_SNAPSHOT), *paths]
+            paths.append(version.path(_CHANGES))
+        return paths

@@ -1,0 +1,152 @@
+"""Models saved as ordinary tables, together with their preparation.
+
+A logistic model is a row of ``saved_models`` and its rows of ``model_terms``. A naive Bayes model is
+``bayes_terms``. Loading takes a plain folder of tables or a job's output folder, and needs no access
+to the training rows.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from propensity.errors import NotFoundError
+from propensity.functions.cells import UNKNOWN
+from propensity.functions.decisions import DEFAULT_THRESHOLD
+from propensity.models.bayes import BayesModel, ClassModel, Gaussian
+from propensity.models.logistic import LogisticModel
+from propensity.models.preparation import Preparation, Scale, Term, Vocabulary
+from propensity.models.scorecard import Scorecard
+from propensity.sources.small_tables import collect_small, small_table
+from propensity.sources.tables import read_table, table_folder
+
+# The saved models that jobs use unless told otherwise.
+CURRENT_MODEL = "v2_full"
+PREVIOUS_MODEL = "v1_full"
+PRE_CALL_MODEL = "v2_pre_call"
+
+# Older tables lack the columns sentinel and threshold, which then read as null.
+_PREPARATION = (
+    "term_no bigint, feature string, term_kind string, level_name string, is_mode boolean, "
+    "center double, spread double, sentinel string"
+)
+_SAVED_MODELS = "model_name string, saved_at timestamp_ntz, bias double, threshold double"
+_MODEL_TERMS = f"model_name string, {_PREPARATION}, weight double"
+_BAYES_TERMS = (
+    f"label int, prior double, {_PREPARATION}, mean_value double, var_value double, rate double"
+)
+
+
+def preparation_table(spark: SparkSession, preparation: Preparation) -> DataFrame:
+    """A preparation on its own: one row per term, with its fill value and scale."""
+    return small_table(spark, (row for _, row in _preparation_rows(preparation)), _PREPARATION)
+
+
+def logistic_tables(
+    spark: SparkSession, model: LogisticModel, name: str, threshold: float = DEFAULT_THRESHOLD
+) -> dict[str, DataFrame]:
+    """The tables to publish in order to save a logistic model and its decision threshold."""
+    saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    terms = [(name, *row, model.weights[term]) for term, row in _preparation_rows(model.preparation)]
+    return {
+        "saved_models": small_table(spark, [(name, saved_at, model.bias, threshold)], _SAVED_MODELS),
+        "model_terms": small_table(spark, terms, _MODEL_TERMS),
+    }
+
+
+def load_logistic_models(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> dict[str, LogisticModel]:
+    """The named models, or all that are saved. A missing one is an error."""
+    folder = table_folder(spark, folder, "saved_models")
+    saved = _rows_by_model(spark, folder, "saved_models", _SAVED_MODELS, names)
+    terms = _rows_by_model(spark, folder, "model_terms", _MODEL_TERMS, list(saved))
+    return {
+        name: LogisticModel(_read_preparation(terms[name]), row.bias, _read_weights(terms[name]))
+        for name, (row, *_) in saved.items()
+    }
+
+
+def load_logistic(spark: SparkSession, folder: str, name: str) -> LogisticModel:
+    """One saved logistic model."""
+    return load_logistic_models(spark, folder, [name])[name]
+
+
+def load_terms(spark: SparkSession, folder: str, name: str) -> Scorecard:
+    """A saved model's preparation and weights without its bias: enough to audit or explain it."""
+    rows = _rows_by_model(spark, folder, "model_terms", _MODEL_TERMS, [name])[name]
+    return Scorecard(_read_preparation(rows), 0.0, _read_weights(rows))
+
+
+def bayes_tables(spark: SparkSession, model: BayesModel) -> dict[str, DataFrame]:
+    """The table to publish in order to save a naive Bayes model."""
+    rows = []
+    for label, fitted in model.classes.items():
+        for term, prepared in _preparation_rows(model.preparation):
+            gaussian = fitted.gaussians.get(term.feature, (None, None))
+            rows.append((label, fitted.prior, *prepared, *gaussian, fitted.rates.get(term)))
+    return {"bayes_terms": small_table(spark, rows, _BAYES_TERMS)}
+
+
+def load_bayes(spark: SparkSession, folder: str) -> BayesModel:
+    """The saved naive Bayes model."""
+    rows = collect_small(read_table(spark, folder, "bayes_terms"), "naive Bayes terms")
+    if not rows:
+        raise NotFoundError(f"There is no naive Bayes model in {folder}.")
+    classes = {row.label: ClassModel(row.prior, {}, {}) for row in rows}
+    for row in sorted(rows, key=lambda row: row.term_no):
+        if row.term_kind == "numeric":
+            classes[row.label].gaussians[row.feature] = Gaussian(row.mean_value, row.var_value)
+        else:
+            classes[row.label].rates[_read_term(row)] = row.rate
+    return BayesModel(_read_preparation(row for row in rows if row.label == rows[0].label), classes)
+
+
+def _rows_by_model(
+    spark: SparkSession, folder: str, table: str, schema: str, names: Sequence[str] | None
+) -> dict[str, list[Row]]:
+    rows = read_table(spark, folder, table, schema)
+    if names is not None:
+        rows = rows.where(F.col("model_name").isin(*names))
+    by_model = defaultdict(list)
+    for row in collect_small(rows, table):
+        by_model[row.model_name].append(row)
+    missing = [name for name in names or () if name not in by_model]
+    if missing or not by_model:
+        raise NotFoundError(f"{table} in {folder} lacks {', '.join(missing) or 'any model'}.")
+    return dict(by_model)
+
+
+def _preparation_rows(preparation: Preparation) -> Iterable[tuple[Term, tuple]]:
+    for term_no, term in enumerate(preparation.terms, start=1):
+        if term.level is None:
+            details = ("numeric", "", False, *preparation.scales[term.feature])
+        else:
+            is_mode = term.level == preparation.vocabularies[term.feature].mode
+            details = ("level", term.level, is_mode, 0.0, 1.0)
+        yield term, (term_no, term.feature, *details, preparation.sentinel)
+
+
+def _read_preparation(rows: Iterable[Row]) -> Preparation:
+    scales, levels, modes, sentinel = {}, defaultdict(list), {}, UNKNOWN
+    for row in sorted(rows, key=lambda row: row.term_no):
+        if row.term_kind == "numeric":
+            scales[row.feature] = Scale(row.center, row.spread)
+        else:
+            levels[row.feature].append(row.level_name)
+        if row.is_mode:
+            modes[row.feature] = row.level_name
+        if row.sentinel is not None:
+            sentinel = row.sentinel
+    vocabularies = {name: Vocabulary(tuple(held), modes.get(name)) for name, held in levels.items()}
+    return Preparation(scales, vocabularies, sentinel)
+
+
+def _read_term(row: Row) -> Term:
+    return Term(row.feature, None if row.term_kind == "numeric" else row.level_name)
+
+
+def _read_weights(rows: Iterable[Row]) -> dict[Term, float]:
+    return {_read_term(row): row.weight for row in rows}
