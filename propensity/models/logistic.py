@@ -4,6 +4,7 @@ Spark's own solver has no learning rate or step count, which are what the tuning
 and it needs several times more passes over the data than either fit here.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
@@ -27,6 +28,8 @@ from propensity.models.summary import summarise
 from propensity.operators.features import Features
 from propensity.sources.small_tables import small_table
 
+_log = logging.getLogger(__name__)
+
 LEARNING_RATE = 0.01
 N_STEPS = 1000
 
@@ -122,7 +125,8 @@ def fit_schedules(
         trainable = trainable_slots(design.preparation, design.slots, without)
         start = np.zeros(design.slots.width)
         runs[rate, without] = Descent(start, rate, step_counts, trainable, tolerance)
-    descend(runs.values(), design.measure)
+    n_passes = descend(runs.values(), design.measure)
+    _log.info("Fitted %d schedules in %d passes", len(set(schedules)), n_passes)
 
     models = {}
     for schedule in schedules:

@@ -6,6 +6,7 @@ run that dies halfway changes nothing, and nothing is ever deleted. One job writ
 a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,6 +20,8 @@ from propensity.concurrency import run_together
 from propensity.sources import storage
 from propensity.sources.small_tables import small_table
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _MARKER_PATH = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-\w+)/{_MARKER}")
 
@@ -90,6 +93,7 @@ class OutputFolder:
         version = Version(self.spark, number, f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}")
         yield version
         storage.touch(self.spark, f"{version.folder}/{_MARKER}")
+        _log.info("Published %s", version.folder)
 
     def publish(
         self, tables: Mapping[str, DataFrame], number: int | None = None
