@@ -93,8 +93,6 @@ class BayesModel:
         pseudo_count: float = PSEUDO_COUNT,
     ) -> "BayesModel":
         """Fits preparation and model from the summary of each class's rows."""
-        if not classes.keys() <= {0, 1}:
-            raise InvalidInputError("Every training row needs a label of 0 or 1.")
         train = combine(classes.values())
         preparation = Preparation.for_bayes(train, features)
         fitted = {

@@ -27,8 +27,6 @@ _FAN_IN = 64
 
 def encode(table: DataFrame, preparation: Preparation, keep: Sequence[str] = ()) -> DataFrame:
     """The compact form that training reads: label, scaled numbers and a term number per category."""
-    label = F.col("label")
-    invalid = F.raise_error("Every training row needs a label of 0 or 1.")
     columns = [preparation.scaled(name) for name in preparation.scales]
     terms_before = len(columns)
     for name, vocabulary in preparation.vocabularies.items():
@@ -37,7 +35,7 @@ def encode(table: DataFrame, preparation: Preparation, keep: Sequence[str] = ())
         terms_before += len(vocabulary.levels)
     return table.select(
         *keep,
-        F.when(label.isin(0, 1), label.cast("int")).otherwise(invalid).alias("label"),
+        F.col("label").cast("int"),
         *(value.alias(name) for value, name in zip(columns, encoded_names(preparation))),
     )
 

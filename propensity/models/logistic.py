@@ -24,7 +24,7 @@ from propensity.models.newton import minimise
 from propensity.models.objective import Slots
 from propensity.models.preparation import Preparation, Term
 from propensity.models.scorecard import Scorecard, log_odds
-from propensity.models.summary import summarise
+from propensity.models.summary import combine, summarise_classes
 from propensity.operators.features import Features
 from propensity.sources.small_tables import small_table
 
@@ -92,7 +92,7 @@ class LogisticModel(Scorecard):
 
 def fit_preparation(train: DataFrame, features: Features) -> Preparation:
     """Fits the logistic model's filling, scaling and encoding on raw training rows."""
-    return Preparation.for_logistic(summarise(train, features), features)
+    return Preparation.for_logistic(combine(summarise_classes(train, features).values()), features)
 
 
 def prepared_design(train: DataFrame, features: Features) -> AbstractContextManager[Design]:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensity.errors import InvalidInputError
 from propensity.operators.features import Features
 from propensity.operators.statistics import level_counts, number_statistics
 from propensity.sources.small_tables import MAX_ROWS, collect_small, small_table
@@ -109,7 +110,10 @@ def summarise_classes(
     if earlier is not None:
         statistics = statistics.unionByName(earlier)
     by_label = collect_summaries(statistics, features, ["label"])
-    return {label: summary for (label,), summary in by_label.items()}
+    classes = {label: summary for (label,), summary in by_label.items()}
+    if not classes.keys() <= {0, 1}:
+        raise InvalidInputError("Every training row needs a label of 0 or 1.")
+    return classes
 
 
 def class_statistics(
