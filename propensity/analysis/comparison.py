@@ -1,4 +1,4 @@
-"""Comparing kinds of classifier with each other, and across cross-validation folds."""
+"""Comparing models: versions side by side, kinds of classifier, and cross-validation folds."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,7 @@ from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.functions.literals import array_literal
 from propensity.functions.metrics import class_counts, sum_where, value_where
 from propensity.models.bayes import BayesModel, posterior
+from propensity.models.logistic import LogisticModel, score_side_by_side
 from propensity.models.summary import collect_summaries, combine, feature_statistics
 from propensity.operators import split
 from propensity.operators.evaluation import classification_metrics
@@ -19,6 +20,20 @@ from propensity.sources.small_tables import computed_once, small_table
 N_FOLDS = 5
 
 
+def score_with_each(
+    records: DataFrame, models: Mapping[str, LogisticModel], id_column: str
+) -> DataFrame:
+    """The ``probability`` per record and ``model_name``; copies of a record count once.
+
+    A record's scores are gathered into one row for the shuffle that drops its copies.
+    """
+    numbered = score_side_by_side(records, list(models.values()))
+    scores = [value_where(F.col("model_no") == at, "probability") for at in range(len(models))]
+    by_name = F.map_from_arrays(array_literal(models, "string"), F.array(*scores))
+    unique = numbered.groupBy(id_column).agg(by_name.alias("scores"))
+    return unique.select(id_column, F.explode("scores").alias("model_name", "probability"))
+
+
 def compare_at_best(
     rows: DataFrame, probabilities: Mapping[str, Column], thresholds: Sequence[float] = SEARCH_GRID
 ) -> DataFrame:

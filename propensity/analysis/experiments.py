@@ -5,10 +5,7 @@ threshold, and the other operators are views of them. Settings chosen by these r
 evaluation rows, so the best scores are somewhat optimistic.
 """
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +65,7 @@ def schedule_sensitivity(
     rate = Window.partitionBy("learning_rate")
     short_loss = F.min_by("train_loss", "n_steps").over(rate)
     long_loss = F.max_by("train_loss", "n_steps").over(rate)
-    return _rows_of(results, compared, [DEFAULT_THRESHOLD]).select(
+    return _full_fits(results, compared, [DEFAULT_THRESHOLD]).select(
         "learning_rate",
         "n_steps",
         "train_loss",
@@ -89,7 +86,8 @@ def feature_ablation(
         signed = F.when(is_full, F.col(metric)).otherwise(-F.col(metric))
         return F.sum(signed).over(Window.partitionBy(*_SPLIT))
 
-    return _rows_of(results, [replace(ablated, without=None), ablated], [threshold]).select(
+    is_compared = is_full | (F.col("without") == ablated.without)
+    return results.where(is_compared & _is_one_of([ablated], [threshold])).select(
         F.when(is_full, FULL_SETTING).otherwise(f"without_{ablated.without}").alias("setting"),
         *COUNTS,
         *METRICS,
@@ -125,7 +123,7 @@ def rank_grid(
 ) -> DataFrame:
     """Ranks the grid by F1, the more modest setting first, and flags each metric's best row."""
     by_f1 = Window.partitionBy(*_SPLIT).orderBy(F.desc("f1"), *_SETTINGS)
-    ranked = _rows_of(results, grid, thresholds).withColumn("f1_rank", F.row_number().over(by_f1))
+    ranked = _full_fits(results, grid, thresholds).withColumn("f1_rank", F.row_number().over(by_f1))
     flags = [
         is_best(metric, _SPLIT, ties=["f1_rank"]).alias(f"best_{metric}")
         for metric in ("f1", "recall", "precision")
@@ -141,7 +139,7 @@ def leaderboard(ranked: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
 
 
 def contending_settings(ranked: DataFrame, size: int = CONTENDERS) -> DataFrame:
-    """The rates and step counts that occur near the top of a ranked grid, and the largest of each."""
+    """The rates and step counts near the top of a ranked grid, and the largest of each."""
     return leaderboard(ranked, size).agg(
         F.sort_array(F.collect_set("learning_rate")).alias("top_rates"),
         F.sort_array(F.collect_set("n_steps")).alias("top_steps"),
@@ -154,7 +152,7 @@ def gain_over_default(
     ranked: DataFrame, default: Schedule = Schedule(), threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The default setting's rank and F1, and what tuning gains; empty if it is not in the grid."""
-    is_default = _has_schedule(default) & (F.col("threshold") == threshold)
+    is_default = _is_one_of([default], [threshold])
     return ranked.agg(
         value_where(is_default, "f1_rank").alias("default_rank"),
         value_where(is_default, "f1").alias("default_f1"),
@@ -173,13 +171,14 @@ def _with_settings(measured: DataFrame, fits: Mapping[Schedule, LogisticModel])
     return measured.withColumns(chosen).drop("model_no")
 
 
-def _has_schedule(schedule: Schedule) -> Column:
-    same_rate = F.col("learning_rate") == schedule.learning_rate
-    return same_rate & (F.col("n_steps") == schedule.n_steps)
+def _is_one_of(wanted: Sequence[Schedule], thresholds: Sequence[float]) -> Column:
+    """Whether a row has the rate and step count of a wanted schedule, and a wanted threshold."""
+    settings = array_literal([[one.learning_rate, one.n_steps] for one in wanted], "array<double>")
+    has_schedule = F.array_contains(settings, F.array("learning_rate", "n_steps"))
+    return has_schedule & F.col("threshold").isin(*thresholds)
 
 
-def _rows_of(
+def _full_fits(
     results: DataFrame, wanted: Sequence[Schedule], thresholds: Sequence[float]
 ) -> DataFrame:
-    matches = (_has_schedule(one) & F.col("without").eqNullSafe(one.without) for one in wanted)
-    return results.where(reduce(operator.or_, matches) & F.col("threshold").isin(*thresholds))
+    return results.where(F.col("without").isNull() & _is_one_of(wanted, thresholds))

@@ -20,7 +20,7 @@ def weekly_drift(
     """
     names = list(preparation.scales)
     week = cells.week_start(time_column).alias("week_start")
-    unique = drop_redeliveries(records.select(id_column, week, *map(cells.column, names)), id_column)
+    numbers = records.select(id_column, week, *map(cells.column, names))
 
     def measures(name: str) -> list[Column]:
         scaled = preparation.scaled(name)
@@ -31,7 +31,7 @@ def weekly_drift(
             F.stddev_samp(scaled).alias("scaled_std"),
         ]
 
-    return aggregate_each(unique, names, measures, ["week_start"])
+    return aggregate_each(drop_redeliveries(numbers, id_column), names, measures, ["week_start"])
 
 
 def unseen_levels(
@@ -49,8 +49,9 @@ def unseen_levels(
     def if_unseen(name: str) -> Column:
         return F.when(preparation.is_unseen(name), cells.text(name))
 
+    keep = [id_column, time_column]
     return (
-        stack_cells(records, features.categorical, if_unseen, "level_name", [id_column, time_column])
+        stack_cells(records, features.categorical, if_unseen, "level_name", keep)
         .where(F.col("level_name").isNotNull())
         .groupBy("feature", "level_name")
         .agg(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import TIERS, Tier, direction, percent_text, tier
-from propensity.functions.literals import array_literal
 from propensity.models.scorecard import Scorecard, contributions
 from propensity.operators.ranking import rank_within, share_of
 
@@ -52,22 +52,26 @@ def strongest_reasons(
 
     The contributions are ranked inside the record's own row, so no window is needed.
     """
-    parts = dict(sorted(contributions([card]).items()))
+    parts = contributions([card])
     columns = [f"part_{at}" for at in range(len(parts))]
     # Adding zero turns the negative zero of a negative weight times a gap into a plain one.
     values = [(part + 0.0).alias(name) for part, name in zip(parts.values(), columns)]
     unique = records.select(id_column, *values).dropDuplicates([id_column])
 
     candidates = [
-        F.struct((0.0 - F.abs(name)).alias("weakness"), F.lit(at).alias("at"), F.col(name).alias("x"))
-        for at, name in enumerate(columns)
+        F.struct(
+            (0.0 - F.abs(name)).alias("weakness"),
+            F.lit(feature).alias("feature"),
+            F.col(name).alias("contribution"),
+        )
+        for feature, name in zip(parts, columns)
     ]
-    strongest = F.slice(F.sort_array(F.array(*candidates)), 1, n_reasons)
-    reasons = unique.select(id_column, F.posexplode(strongest).alias("place", "reason")).select(
-        id_column,
-        (F.col("place") + 1).alias("reason_rank"),
-        array_literal(parts, "string")[F.col("reason.at")].alias("feature"),
-        F.col("reason.x").alias("contribution"),
+    strongest = compiled_in_pieces(F.slice(F.sort_array(F.array(*candidates)), 1, n_reasons))
+    reasons = (
+        unique.withColumn("strongest", strongest)
+        .select(id_column, F.posexplode("strongest").alias("place", "reason"))
+        .select(id_column, (F.col("place") + 1).alias("reason_rank"), "reason.*")
+        .drop("weakness")
     )
     return reasons.withColumn("direction", direction("contribution"))
 

@@ -72,8 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--write", metavar="PATH", help="store the result as new Parquet files")
-        command.add_argument("--show", type=int, default=20, help="otherwise, how many rows to print")
+        command.add_argument("--write", metavar="PATH", help="store the result as Parquet")
+        command.add_argument("--show", type=int, default=20, help="or else, rows to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is Pace:
                 for field in dataclasses.fields(Pace):

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at the same time."""
+"""Keeping the cluster busy: how wide it is, and submitting independent jobs together."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,15 @@ Result = TypeVar("Result")
 _MAX_CONCURRENT_JOBS = 8
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session is meant to run at once.
+
+    The shuffle setting counts too, because a cluster that scales on demand starts with few cores.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

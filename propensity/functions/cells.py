@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, safe even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def number(name: str) -> Column:
     """A numeric cell as a double, null when it is null or NaN."""
-    return F.nanvl(column(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
 def text(name: str) -> Column:
     """A categorical cell as text. Booleans read as ``false`` and ``true``."""
-    return column(name).cast("string")
+    return F.expr(f"string({quoted(name)})")
 
 
 def level(name: str, sentinel: str = UNKNOWN) -> Column:

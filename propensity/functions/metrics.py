@@ -6,8 +6,17 @@ The expressions expect a 0/1 ``label`` column, and ``probability`` where they us
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from propensity.functions.cells import column
+
 COUNTS = ("tp", "fp", "tn", "fn")
-METRICS = ("accuracy", "precision", "recall", "f1")
+# Each metric is one division of whole numbers, so equal fractions compare as equal when ranking.
+_FRACTIONS = {
+    "accuracy": ("tp + tn", "tp + fp + tn + fn"),
+    "precision": ("tp", "tp + fp"),
+    "recall": ("tp", "tp + fn"),
+    "f1": ("2 * tp", "2 * tp + fp + fn"),
+}
+METRICS = tuple(_FRACTIONS)
 
 # Log loss keeps probabilities this far from 0 and 1, so one certain mistake stays finite.
 PROBABILITY_MARGIN = 1e-15
@@ -20,8 +29,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def class_counts() -> list[Column]:
     """Aggregates ``n_yes`` and ``n_no``."""
-    label = F.col("label")
-    return [F.count_if(label == 1).alias("n_yes"), F.count_if(label == 0).alias("n_no")]
+    return [F.expr("count_if(label = 1) AS n_yes"), F.expr("count_if(label = 0) AS n_no")]
 
 
 def confusion_counts(threshold: float) -> list[Column]:
@@ -33,17 +41,8 @@ def confusion_counts(threshold: float) -> list[Column]:
 
 
 def metric_columns() -> dict[str, Column]:
-    """The four metrics of the positive class, from the columns named in ``COUNTS``.
-
-    Each is one division of whole numbers, so equal fractions compare as equal when ranking.
-    """
-    tp, fp, tn, fn = (F.col(name) for name in COUNTS)
-    return {
-        "accuracy": ratio(tp + tn, tp + fp + tn + fn),
-        "precision": ratio(tp, tp + fp),
-        "recall": ratio(tp, tp + fn),
-        "f1": ratio(2 * tp, 2 * tp + fp + fn),
-    }
+    """The four metrics of the positive class, from the columns named in ``COUNTS``."""
+    return {name: ratio(*map(F.expr, fraction)) for name, fraction in _FRACTIONS.items()}
 
 
 def row_loss() -> Column:
@@ -56,9 +55,9 @@ def row_loss() -> Column:
 
 def sum_where(condition: Column, name: str) -> Column:
     """Aggregates a count column over the rows that meet ``condition``; 0 if none does."""
-    return F.coalesce(F.sum(F.when(condition, F.col(name))), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, column(name))), F.lit(0))
 
 
 def value_where(condition: Column, name: str) -> Column:
     """Aggregates to the value on the one row that meets ``condition``; null if none does."""
-    return F.max(F.when(condition, F.col(name)))
+    return F.max(F.when(condition, column(name)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
-from propensity.functions.cells import OUTCOME, Target
+from propensity.functions.cells import OUTCOME, Target, quoted
 from propensity.models.preparation import Preparation, Term, filled_moments
 from propensity.models.scorecard import Scorecard, log_odds
 from propensity.models.summary import Summary, combine, summarise_classes
@@ -56,12 +56,12 @@ class ClassModel:
             filled = filled_moments(rows, name, center)
             variance = filled.variance / spread**2 + variance_smoothing
             gaussians[name] = Gaussian((filled.mean - center) / spread, variance)
-        rates = {}
+        rates, trials = {}, rows.n_rows + 2 * pseudo_count
         for name, (levels, mode) in preparation.vocabularies.items():
             counts = rows.levels[name].copy()
             counts[mode] += rows.n_rows - counts.total()
-            trials = rows.n_rows + 2 * pseudo_count
-            rates |= {Term(name, level): (counts[level] + pseudo_count) / trials for level in levels}
+            for level in levels:
+                rates[Term(name, level)] = (counts[level] + pseudo_count) / trials
         return cls(rows.n_rows / n_train, gaussians, rates)
 
 
@@ -109,19 +109,25 @@ class BayesModel:
     def score(self, records: DataFrame) -> DataFrame:
         """Adds ``probability`` to a table or stream of raw records, without a shuffle."""
         self.preparation.require_features(records)
-        return records.withColumn("probability", self.probability)
-
-    def gaussian_log_likelihood(self, label: int) -> Column:
-        """The summed log density of a record's numeric features under one class."""
-        total = F.lit(0.0)
-        for name, (mean, variance) in self.classes[label].gaussians.items():
-            distance = F.pow(self.preparation.scaled(name) - mean, 2) / variance
-            total = total + (distance + math.log(2 * math.pi * variance))
-        return -0.5 * total
-
-    def bernoulli_log_likelihood(self, label: int) -> Column:
-        """The log likelihood of a record's indicators under one class, zeros included."""
-        return log_odds([self._level_evidence(label)])
+        scored, exact = records.withColumn("probability", self.probability), F.col("probability")
+        reported = F.when(exact >= SMALLEST_POSTERIOR, exact).otherwise(0.0)
+        return scored.withColumn("probability", reported)
+
+    def evidence(
+        self, records: DataFrame, keep: Sequence[str], target: Target = OUTCOME
+    ) -> DataFrame:
+        """Per record and class: the log prior and the log likelihood of its numbers and levels."""
+        self.preparation.require_features(records)
+        per_class = [
+            F.struct(
+                F.lit(target.spelling(label)).alias(f"class_{target.name}"),
+                F.lit(math.log(fitted.prior)).alias("log_prior"),
+                self._number_evidence(label).alias("gaussian_ll"),
+                log_odds([self._level_evidence(label)]).alias("bernoulli_ll"),
+            )
+            for label, fitted in self.classes.items()
+        ]
+        return records.withColumn("classes", F.array(*per_class)).select(*keep, F.inline("classes"))
 
     def scorecard(self) -> Scorecard:
         """The log odds of yes, expanded into one quadratic per number and one weight per level.
@@ -154,11 +160,18 @@ class BayesModel:
                 rate = fitted.rates.get(term)
                 rows.append((outcome, term_no, *term, fitted.prior, mean, variance, rate))
         schema = (
-            "y string, term_no int, feature string, level_name string, prior double, "
-            "mean_value double, var_value double, rate double"
+            f"{quoted(target.name)} string, term_no int, feature string, level_name string, "
+            "prior double, mean_value double, var_value double, rate double"
         )
         return small_table(spark, rows, schema)
 
+    def _number_evidence(self, label: int) -> Column:
+        total = F.lit(0.0)
+        for name, (mean, variance) in self.classes[label].gaussians.items():
+            distance = F.pow(self.preparation.scaled(name) - mean, 2) / variance
+            total = total + (distance + math.log(2 * math.pi * variance))
+        return -0.5 * total
+
     def _level_evidence(self, label: int) -> Scorecard:
         """Starts from every indicator being 0, and corrects for the levels a record does hold."""
         all_absent, weights = 0.0, {}
@@ -173,5 +186,4 @@ class BayesModel:
 def posterior(models: Sequence[BayesModel], choice: Column | None = None) -> Column:
     """The chance of yes under a model. With several, a row's ``choice`` picks one."""
     evidence = log_odds([model.scorecard() for model in models], choice)
-    probability = 1.0 / (1.0 + F.exp(-evidence))
-    return probability * (probability >= SMALLEST_POSTERIOR).cast("double")
+    return 1.0 / (1.0 + F.exp(-evidence))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +11,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensity.functions.codegen import compiled_in_pieces
+from propensity.functions.literals import array_literal
 from propensity.models import descent, objective
-from propensity.models.objective import Measurement, Probe, Slots, Sums, read_blocks, sum_blocks
+from propensity.models.objective import (
+    Measurement,
+    Probe,
+    Slots,
+    Sums,
+    pack,
+    read_blocks,
+    sum_blocks,
+    unpack,
+)
 from propensity.models.preparation import Preparation
 
 # The numeric code travels with its tasks, so executors need not have this package installed.
@@ -26,16 +37,16 @@ _FAN_IN = 64
 
 
 def encode(table: DataFrame, preparation: Preparation, keep: Sequence[str] = ()) -> DataFrame:
-    """The compact form that training reads: label, scaled numbers and a term number per category."""
+    """What training reads: the label, the scaled numbers and a term number per category."""
     columns = [preparation.scaled(name) for name in preparation.scales]
     terms_before = len(columns)
     for name, vocabulary in preparation.vocabularies.items():
-        position = F.nullif(preparation.position(name), F.lit(0))
-        columns.append(F.coalesce(position + terms_before, F.lit(0)))
-        terms_before += len(vocabulary.levels)
+        first, terms_before = terms_before + 1, terms_before + len(vocabulary.levels)
+        term_numbers = array_literal([0, *range(first, terms_before + 1)], "int")
+        columns.append(F.get(term_numbers, preparation.position(name)))
     return table.select(
         *keep,
-        F.col("label").cast("int"),
+        compiled_in_pieces(F.col("label").cast("int")).alias("label"),
         *(value.alias(name) for value, name in zip(columns, encoded_names(preparation))),
     )
 
@@ -60,9 +71,10 @@ def assign_slots(encoded: DataFrame, preparation: Preparation) -> Slots:
 
 @dataclass(frozen=True)
 class Design:
-    """Encoded training rows, with the preparation and the slots they were encoded for."""
+    """Packed blocks of training rows, and the preparation and slots they are encoded for."""
 
-    rows: DataFrame
+    blocks: DataFrame
+    n_partitions: int
     preparation: Preparation
     slots: Slots
 
@@ -71,17 +83,17 @@ class Design:
         slots = self.slots
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum_blocks(read_blocks(batches, slots), probes, slots)
+            sums = sum_blocks(read_blocks(unpack(batches), slots), probes, slots)
             yield pa.record_batch({"sums": [sums.flat.tobytes()]})
 
         def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(np.frombuffer(cell.as_buffer()) for rows in batches for cell in rows["sums"])
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"sums": [total.tobytes()]})
+            sums = Sums(probes, slots)
+            for cell in (cell for batch in batches for cell in batch["sums"]):
+                sums.flat += np.frombuffer(cell.as_buffer())
+            yield pa.record_batch({"sums": [sums.flat.tobytes()]})
 
         total = Sums(probes, slots)
-        partial_sums = self.rows.mapInArrow(sum_task, "sums binary")
-        n_sums = self.rows.rdd.getNumPartitions()
+        partial_sums, n_sums = self.blocks.mapInArrow(sum_task, "sums binary"), self.n_partitions
         while n_sums > 1 and n_sums * total.flat.nbytes > _MAX_COLLECTED_BYTES:
             n_sums = math.ceil(n_sums / _FAN_IN)
             by_task = partial_sums.withColumn("task", F.spark_partition_id())
@@ -91,24 +103,26 @@ class Design:
         return total.measurements()
 
 
+def cached_design(train: DataFrame, preparation: Preparation) -> AbstractContextManager[Design]:
+    """Encodes raw training rows once for all the fits made inside the block."""
+    encoded = encode(train, preparation)
+    return cache_encoded(encoded, preparation, assign_slots(encoded, preparation))
+
+
 @contextmanager
-def cached_rows(encoded: DataFrame) -> Iterator[DataFrame]:
-    """Keeps rows on the executors for several passes, spread over at least one task per core.
+def cache_encoded(encoded: DataFrame, preparation: Preparation, slots: Slots) -> Iterator[Design]:
+    """Keeps encoded rows on the executors, spread over at least one task per core.
 
-    The cache keeps its lineage, so partitions on a lost executor are rebuilt from the source.
+    They are cached as packed blocks, so a pass copies bytes instead of converting every row again.
+    The cache spills to disk and keeps its lineage: what a lost executor held is simply rebuilt.
     """
+    n_partitions = encoded.rdd.getNumPartitions()
     n_cores = encoded.sparkSession.sparkContext.defaultParallelism
-    if encoded.rdd.getNumPartitions() < n_cores:
-        encoded = encoded.repartition(n_cores)
-    encoded.persist()
+    blocks = encoded.mapInArrow(pack, "block binary")
+    if n_partitions < n_cores:
+        blocks, n_partitions = blocks.repartition(n_cores), n_cores
+    blocks.persist()
     try:
-        yield encoded.select("*")
+        yield Design(blocks, n_partitions, preparation, slots)
     finally:
-        encoded.unpersist()
-
-
-@contextmanager
-def cached_design(train: DataFrame, preparation: Preparation) -> Iterator[Design]:
-    """Encodes raw training rows once for all the fits made inside the block."""
-    with cached_rows(encode(train, preparation)) as rows:
-        yield Design(rows, preparation, assign_slots(rows, preparation))
+        blocks.unpersist()

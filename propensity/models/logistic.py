@@ -89,6 +89,15 @@ class LogisticModel(Scorecard):
             bias += per_unit * (new.center - old.center)
         return LogisticModel(preparation, bias, weights)
 
+    def blended_with(self, other: "LogisticModel", share: float) -> "LogisticModel":
+        """The model moved a ``share`` of the way to another with the same preparation."""
+
+        def blend(own: float, theirs: float) -> float:
+            return own + share * (theirs - own)
+
+        weights = {term: blend(own, other.weights[term]) for term, own in self.weights.items()}
+        return LogisticModel(self.preparation, blend(self.bias, other.bias), weights)
+
 
 def fit_preparation(train: DataFrame, features: Features) -> Preparation:
     """Fits the logistic model's filling, scaling and encoding on raw training rows."""
@@ -160,6 +169,8 @@ def fit_converged(design: Design, tolerance: float = 1e-7) -> LogisticModel:
 
 def score_side_by_side(records: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """One row per record and model, adding ``model_no`` (from 0) and ``probability``."""
+    for model in models:
+        model.preparation.require_features(records)
     each = records.withColumn("model_no", F.explode(array_literal(range(len(models)), "int")))
     return each.withColumn("probability", sigmoid(log_odds(models, F.col("model_no"))))
 

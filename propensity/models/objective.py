@@ -109,14 +109,36 @@ class Block:
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch], slots: Slots) -> Iterator[Block]:
-    """Encodes Arrow batches one block at a time."""
+    """Expands batches of encoded rows one block at a time."""
+    return (Block(rows, slots) for rows in _in_block_sizes(batches))
+
+
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns each block of encoded rows into one compressed binary value."""
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    for rows in _in_block_sizes(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The inverse of :func:`pack`."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer(), options=options)
+
+
+def _in_block_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK_ROWS):
-            yield Block(batch.slice(start, _BLOCK_ROWS), slots)
+            yield batch.slice(start, _BLOCK_ROWS)
 
 
 class Sums:
-    """A row count and running sums per probe, all in the one array ``flat`` so that tasks add up."""
+    """A row count and running sums per probe, in the one array ``flat`` so that tasks add up."""
 
     def __init__(self, probes: Sequence[Probe], slots: Slots):
         self._probes = probes

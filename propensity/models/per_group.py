@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensity.concurrency import run_together
+from propensity.concurrency import parallelism, run_together
+from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import sigmoid
 from propensity.functions.literals import array_literal
 from propensity.models.descent import Descent, descend
-from propensity.models.design import Design, assign_slots, cached_rows, encode, encoded_names
+from propensity.models.design import assign_slots, cache_encoded, encode, encoded_names
 from propensity.models.logistic import Schedule, fit_schedules, trainable_slots
 from propensity.models.objective import Slots, read_blocks, sum_blocks
 from propensity.models.preparation import Preparation
@@ -35,7 +36,7 @@ def fit_per_group(
     schedule: Schedule = Schedule(),
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """Per non-null ``key``: ``n_train``, ``final_loss`` and ``weights``, the bias and then the terms."""
+    """Per non-null ``key``: ``n_train``, ``final_loss`` and ``weights``, the bias first."""
     encoded = encode(train.where(F.col(key).isNotNull()), preparation, keep=[key])
     slots = assign_slots(encoded, preparation)
     schema = f"{key} {encoded.schema[key].dataType.simpleString()}, {_RESULT_COLUMNS}"
@@ -66,13 +67,16 @@ def score_per_group(
     encoded = encode(rows, preparation, keep=[key])
     sliced = _with_slices(encoded, _large_groups(models, key, max_task_rows), key, max_task_rows)
     last_slice = F.ceil(F.col("n_train") / max_task_rows) - 1
-    repeated = models.select(key, "weights", F.explode(F.sequence(F.lit(0), last_slice)).alias("slice"))
+    each_slice = F.explode(F.sequence(F.lit(0), last_slice)).alias("slice")
+    repeated = models.select(key, "weights", each_slice)
 
     weights, names = F.col("weights"), encoded_names(preparation)
     n_numeric = len(preparation.scales)
     numbers = [F.col(name) * weights[at] for at, name in enumerate(names[:n_numeric], start=1)]
-    levels = [F.when(F.col(name) > 0, weights[F.col(name)]).otherwise(0.0) for name in names[n_numeric:]]
-    probability = sigmoid(sum([*numbers, *levels], weights[0])).alias("probability")
+    terms = map(F.col, names[n_numeric:])
+    levels = [F.when(term > 0, weights[term]).otherwise(0.0) for term in terms]
+    log_odds = compiled_in_pieces(sum([*numbers, *levels], weights[0]))
+    probability = sigmoid(log_odds).alias("probability")
     return sliced.join(repeated, [key, "slice"]).select(key, "label", probability)
 
 
@@ -130,9 +134,7 @@ def _fit_in_tasks(
         )
 
     # Fitting costs far more than the rows' size suggests, so Spark must not merge these partitions.
-    spark = encoded.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(configured, 2 * spark.sparkContext.defaultParallelism)
+    n_tasks = 2 * parallelism(encoded.sparkSession)
     return encoded.repartition(n_tasks, key).groupBy(key).applyInArrow(fit, schema)
 
 
@@ -147,8 +149,9 @@ def _fit_across_tasks(
         stored.write.partitionBy("group_no").parquet(folder)
 
         def fit(group_no: int) -> tuple[float, list[float]]:
-            with cached_rows(spark.read.parquet(f"{folder}/group_no={group_no}")) as rows:
-                model = fit_schedules(Design(rows, preparation, slots), [schedule])[schedule]
+            rows = spark.read.parquet(f"{folder}/group_no={group_no}")
+            with cache_encoded(rows, preparation, slots) as design:
+                model = fit_schedules(design, [schedule])[schedule]
             return model.losses[-1], [model.bias, *model.weights.values()]
 
         fits = run_together(spark, fit, range(len(large)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
 from propensity.functions import cells
+from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.literals import array_literal, position_in
 from propensity.models.summary import Moments, Summary
 from propensity.operators.features import Features
@@ -108,7 +109,7 @@ class Preparation:
             width = len(levels)
             strip = array_literal([0] * width + [1] + [0] * width, "int")
             blocks.append(F.slice(strip, width + 2 - self.position(feature), width))
-        return F.concat(*blocks)
+        return compiled_in_pieces(F.concat(*blocks))
 
     def is_unseen(self, feature: str) -> Column:
         """Whether a categorical cell holds a level that training did not."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from propensity.errors import InvalidInputError
 from propensity.models.design import cached_design
 from propensity.models.logistic import LogisticModel, Schedule, continue_fit, fit_preparation
+from propensity.models.store import load_logistic, logistic_tables
 from propensity.operators.features import Features
-from propensity.sources.model_store import load_logistic, logistic_tables
 from propensity.sources.small_tables import small_table
 from propensity.sources.versions import OutputFolder, Version
 
@@ -26,7 +26,7 @@ def train_with_progress(
     until: int | None = None,
     save_every: int = SAVE_EVERY,
 ) -> LogisticModel:
-    """Trains up to step ``until``, by default the schedule's last, from where ``progress`` left off.
+    """Trains from where ``progress`` left off up to step ``until``, by default the last.
 
     Preparation, weights and losses are published together, so no step is repeated or skipped.
     ``train`` has to hold the same rows every time.

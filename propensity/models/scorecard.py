@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from propensity.functions import cells
+from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import clip
 from propensity.functions.literals import array_literal, position_in
 from propensity.models.preparation import Preparation, Scale, Term, Vocabulary
@@ -47,7 +48,7 @@ def contributions(cards: Sequence[Scorecard], choice: Column | None = None) -> d
 def log_odds(cards: Sequence[Scorecard], choice: Column | None = None) -> Column:
     """The bias plus every contribution; never null."""
     bias = _chosen([card.bias for card in cards], choice)
-    return sum(contributions(cards, choice).values(), F.lit(bias))
+    return compiled_in_pieces(sum(contributions(cards, choice).values(), F.lit(bias)))
 
 
 def _chosen(values: Sequence[float], choice: Column | None) -> Column | float:

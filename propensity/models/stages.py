@@ -66,7 +66,7 @@ class ScorecardModel(Model, HasThreshold, DefaultParamsReadable, DefaultParamsWr
 class _ScorecardEstimator(
     Estimator, HasInputCols, HasLabelCol, HasThreshold, DefaultParamsReadable, DefaultParamsWritable
 ):
-    sentinel = Param(Params._dummy(), "sentinel", "text that means missing", TypeConverters.toString)
+    sentinel = Param(Params._dummy(), "sentinel", "text meaning missing", TypeConverters.toString)
 
     def __init__(self, **params: object):
         super().__init__()

@@ -1,8 +1,8 @@
 """Models saved as ordinary tables, together with their preparation.
 
-A logistic model is a row of ``saved_models`` and its rows of ``model_terms``. A naive Bayes model is
-``bayes_terms``. Loading takes a plain folder of tables or a job's output folder, and needs no access
-to the training rows.
+A logistic model is a row of ``saved_models`` and its rows of ``model_terms``. A naive Bayes model
+is ``bayes_terms``. Loading takes a plain folder of tables or a job's output folder, and needs no
+access to the training rows.
 """
 
 from collections import defaultdict
@@ -49,9 +49,11 @@ def logistic_tables(
 ) -> dict[str, DataFrame]:
     """The tables to publish in order to save a logistic model and its decision threshold."""
     saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    terms = [(name, *row, model.weights[term]) for term, row in _preparation_rows(model.preparation)]
+    header = (name, saved_at, model.bias, threshold)
+    rows = _preparation_rows(model.preparation)
+    terms = [(name, *row, model.weights[term]) for term, row in rows]
     return {
-        "saved_models": small_table(spark, [(name, saved_at, model.bias, threshold)], _SAVED_MODELS),
+        "saved_models": small_table(spark, [header], _SAVED_MODELS),
         "model_terms": small_table(spark, terms, _MODEL_TERMS),
     }
 

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They know no paths and work on any table layout."""
+"""Functions from DataFrames to DataFrames, for tables of any layout and scores of any model."""

@@ -4,13 +4,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.literals import array_literal
 from propensity.functions.metrics import class_counts, metric_columns, ratio
 from propensity.operators.ranking import running_totals, share_of
 from propensity.operators.sketches import few_sketches
+from propensity.sources.small_tables import broadcast_if_small
 
 BUDGET_PERCENTAGES = tuple(range(10, 101, 10))
 
@@ -56,14 +57,42 @@ def budget_gains(
 ) -> DataFrame:
     """Per group and budget, what calling just that top percentage of its rows would find.
 
-    Ranks are exact; equal scores are called in the order of the unique ``id_column``.
+    Ranks are exact; equal scores are called in the order of the unique ``id_column``. Scores are
+    first counted in narrow bins, and only the rows of a bin in which a budget runs out are ranked.
     """
-    rows = scored.select(*by, id_column, "probability", "label", F.lit(1).alias("calls"))
-    ranked = running_totals(rows, by, [F.desc("probability"), id_column], ["calls", "label"])
-    n_calls, tp = F.col("running_calls"), F.col("running_label")
+    counts, bin_keys = ("n_calls", "n_yes"), [*by, "bin"]
+    rows = scored.select(
+        *by,
+        id_column,
+        "probability",
+        _score_bin().alias("bin"),
+        F.lit(1).alias("n_calls"),
+        F.col("label").alias("n_yes"),
+    )
+    group = Window.partitionBy(*by)
+    higher = group.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    bins = rows.groupBy(*bin_keys).agg(*(F.sum(name).alias(name) for name in counts))
+    bins = bins.withColumns(
+        {f"{name}_above": F.zeroifnull(F.sum(name).over(higher)) for name in counts}
+        | {f"{name}_in_all": F.sum(name).over(group) for name in counts}
+    )
+
+    each_budget = F.explode(array_literal(budgets, "int"))
+    n_calls = share_of(F.col("n_calls_in_all"), F.col("budget_pct"))
+    calls_in_bin = n_calls - F.col("n_calls_above")
+    last_bins = (
+        bins.withColumn("budget_pct", each_budget)
+        .where(calls_in_bin.between(1, F.col("n_calls")))
+        .drop("budget_pct", *counts)
+        .distinct()
+    )
+    contested = rows.join(broadcast_if_small(last_bins), bin_keys)
+    ranked = running_totals(contested, bin_keys, [F.desc("probability"), id_column], counts)
+
+    tp = F.col("n_yes_above") + F.col("running_n_yes")
     return (
-        ranked.withColumn("budget_pct", F.explode(array_literal(budgets, "int")))
-        .where(n_calls == share_of(F.col("total_calls"), F.col("budget_pct")))
+        ranked.withColumn("budget_pct", each_budget)
+        .where(F.col("running_n_calls") == calls_in_bin)
         .select(
             *by,
             "budget_pct",
@@ -71,11 +100,17 @@ def budget_gains(
             F.col("probability").alias("cutoff"),
             tp.alias("tp"),
             ratio(tp, n_calls).alias("precision"),
-            ratio(tp, F.col("total_label")).alias("recall"),
+            ratio(tp, F.col("n_yes_in_all")).alias("recall"),
         )
     )
 
 
+def _score_bin() -> Column:
+    """One of about 7,000 rising bins, narrowest near 0 and 1, where scores tend to crowd."""
+    probability = F.col("probability")
+    return F.floor(128 * F.log((probability + 1e-12) / (1 - probability + 1e-12)))
+
+
 def _curve_at(scored: DataFrame, candidates: set[float], by: Sequence[str]) -> DataFrame:
     """The curve at each group's lowest score from each candidate up; at most one row for each."""
     splits = [-math.inf, *sorted(candidates | {0.0}), math.inf]

@@ -33,7 +33,7 @@ def as_scored(log: DataFrame, target: Target = OUTCOME) -> DataFrame:
 
 
 def usable_scores(log: DataFrame, target: Target = OUTCOME) -> DataFrame:
-    """The rows of a score log with a valid label and a probability from 0 to 1, as a scored table."""
+    """The rows of a score log that have a valid label and a probability from 0 to 1."""
     is_valid = column(target.name).isin(target.positive, target.negative)
     usable = log.where(is_valid & F.col("probability").between(0, 1))
     return usable.withColumn("label", target.label())

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from propensity.functions.cells import column
 from propensity.operators.copies import latest_per_key
-from propensity.sources.versions import OutputFolder, Version, read_paths
+from propensity.sources.versions import OutputFolder, read_paths
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -31,7 +31,7 @@ class KeyedTable:
     snapshot_every: int = 16
 
     def merge(self, batch: DataFrame, number: int | None = None, **alongside: DataFrame) -> None:
-        """Inserts new keys and replaces older rows, as one version with any tables ``alongside``."""
+        """Inserts new keys and replaces older rows. Tables ``alongside`` join the same version."""
         batch = batch.select(*map(column, self.schema.names))
         paths = self._paths(before=number)
         if 0 < len(paths) < self.snapshot_every:

@@ -10,6 +10,8 @@ from propensity.operators.copies import drop_redeliveries, latest_per_key
 # A later report replaces an earlier one; of two made at the same time, the higher id does.
 REPORT_ORDER = ("recorded_at", "outcome_id")
 
+_SALTS = 4096
+
 
 def latest_labels(outcomes: DataFrame) -> DataFrame:
     """Each request's last report with a valid label. Invalid reports never replace one."""
@@ -25,15 +27,18 @@ def labelled_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def unusable_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The reports that cannot label anything, once each and with the ``reason``."""
-    is_valid = OUTCOME.label().isNotNull()
-    invalid = outcomes.where(~is_valid).withColumn("reason", F.lit("invalid label"))
-    orphans = (
-        outcomes.where(is_valid)
-        .join(requests.select("request_id").distinct(), "request_id", "left_anti")
-        .withColumn("reason", F.lit("unknown request"))
-    )
-    return invalid.unionByName(orphans).distinct()
+    """The reports that cannot label anything, once each and with the ``reason``.
+
+    One request may attract a large share of the reports. They are therefore divided by a salt, and
+    the request is looked up once per salt instead of once per report.
+    """
+    salt = F.pmod(F.xxhash64("outcome_id"), F.lit(_SALTS)).alias("salt")
+    reports, keys = outcomes.distinct().select("*", salt), ["request_id", "salt"]
+    known_ids = requests.select("request_id").distinct()
+    unknown = reports.select(*keys).distinct().join(known_ids, "request_id", "left_anti")
+    marked = reports.join(unknown.withColumn("reason", F.lit("unknown request")), keys, "left")
+    reason = F.when(OUTCOME.label().isNull(), "invalid label").otherwise(F.col("reason"))
+    return marked.select(*outcomes.columns, reason.alias("reason")).dropna(subset=["reason"])
 
 
 def in_time_order(outcomes: DataFrame, n_batches: int) -> list[DataFrame]:

@@ -154,7 +154,7 @@ def level_response_rates(
 
 
 def segments(table: DataFrame, features: Features, keep: Sequence[str]) -> DataFrame:
-    """Lists each row under the ``level_name`` of every categorical feature, gaps as the sentinel."""
+    """Lists each row under its level of every categorical feature, a gap under the sentinel."""
 
     def level_or_sentinel(name: str) -> Column:
         return F.coalesce(cells.text(name), F.lit(features.sentinel))

@@ -23,40 +23,43 @@ def running_totals(
     ``order`` has to be unique within a group: aggregate equal values first, or add a tie-breaker.
     """
     # Range boundaries come from a sample. The checkpoint fixes them for both readers below.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_part", F.struct(*by, "_slice"))
+    ranges = rows.repartitionByRange(*by, *order)
+    sliced = checkpoint(ranges.withColumn("slice_no", F.spark_partition_id()))
+    part_keys = [*by, "slice_no"]
 
-    part = Window.partitionBy(*by, "_slice").orderBy(*order)
+    part = Window.partitionBy(*part_keys).orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
-    for name in counts:
-        running = F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(so_far)
-        total = F.coalesce(f"_total_{name}", F.sum(name).over(whole))
-        totals += [running.alias(f"running_{name}"), total.alias(f"total_{name}")]
-    carried = F.broadcast(_carried_totals(sliced, by, counts))
-    return sliced.join(carried, "_part", "left").select(*rows.columns, *totals)
+    in_slice = {f"running_{name}": F.sum(name).over(so_far) for name in counts}
+    in_slice |= {f"total_{name}": F.sum(name).over(whole) for name in counts}
 
+    own = sliced.withColumns(in_slice).alias("own")
+    others = F.broadcast(_other_slices(sliced, by, counts)).alias("others")
+    same_part = [F.col(f"own.{key}").eqNullSafe(F.col(f"others.{key}")) for key in part_keys]
+    totals = [F.expr(f"own.{name} + zeroifnull(others.{name}) AS {name}") for name in in_slice]
+    kept = [f"own.{name}" for name in rows.columns]
+    return own.join(others, same_part, "left").select(*kept, *totals)
 
-def _carried_totals(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """What the other slices add to each part of a group that spans several.
+
+def _other_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """What the rest of a group adds to the totals within each of its slices, if it spans several.
 
     Only a slice's first and last group can continue elsewhere, so this has at most two rows per
     shuffle partition, however many groups there are.
     """
     group = Window.partitionBy(*by)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.groupBy(*by, "_slice")
+        sliced.groupBy(*by, "slice_no")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .select(
-            F.struct(*by, "_slice").alias("_part"),
-            F.count("*").over(group).alias("_n_slices"),
-            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in counts),
-            *(F.sum(name).over(group).alias(f"_total_{name}") for name in counts),
+            *by,
+            "slice_no",
+            F.count("*").over(group).alias("n_slices"),
+            *(F.sum(name).over(earlier).alias(f"running_{name}") for name in counts),
+            *((F.sum(name).over(group) - F.col(name)).alias(f"total_{name}") for name in counts),
         )
-        .where(F.col("_n_slices") > 1)
+        .where(F.col("n_slices") > 1)
     )
 
 

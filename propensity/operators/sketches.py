@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensity.concurrency import parallelism
 from propensity.functions import cells
 from propensity.functions.literals import array_literal
 from propensity.operators.features import Features, aggregate_each
@@ -13,12 +14,11 @@ from propensity.operators.features import Features, aggregate_each
 QUANTILE_ACCURACY = 2500
 # 2^14 registers give a standard error of 0.8%, and small sets are counted almost exactly.
 _REGISTER_BITS = 14
-_SKETCHES_PER_CORE = 2
 
 
 def few_sketches(table: DataFrame) -> DataFrame:
-    """Lets each task read several partitions, so the sketches to merge do not grow with the data."""
-    return table.coalesce(_SKETCHES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism)
+    """Lets each task read several partitions, so that more data does not mean more sketches."""
+    return table.coalesce(2 * parallelism(table.sparkSession))
 
 
 def approximate_quartiles(
@@ -27,7 +27,7 @@ def approximate_quartiles(
     """Estimated quartiles of every numeric feature, between its exact least and greatest value."""
 
     def measures(name: str) -> list[Column]:
-        value = cells.number(name)
+        value = cells.column(name)
         return [
             F.count(value).alias("n_present"),
             F.min(value).alias("min_value"),
@@ -35,8 +35,9 @@ def approximate_quartiles(
             F.max(value).alias("max_value"),
         ]
 
+    numbers = table.select(*(cells.number(name).alias(name) for name in features.numeric))
     quartiles = F.col("quartiles")
-    return aggregate_each(few_sketches(table), features.numeric, measures).select(
+    return aggregate_each(few_sketches(numbers), features.numeric, measures).select(
         "feature",
         "n_present",
         "min_value",
@@ -50,16 +51,18 @@ def approximate_quartiles(
 def approximate_cardinalities(table: DataFrame, features: Features) -> DataFrame:
     """Per feature, the exact number of values and an estimate of how many are distinct."""
 
-    def measures(name: str) -> list[Column]:
+    # The sketch takes no doubles and would skip empty text, so it is fed hashes.
+    def hashed(name: str) -> Column:
         value = features.value(name)
-        # The sketch takes no doubles and would skip empty text, so it is fed hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
-        return [
-            F.count(value).alias("n_present"),
-            F.hll_sketch_estimate(sketch).alias("n_distinct"),
-        ]
+        return F.when(value.isNotNull(), F.xxhash64(value)).alias(name)
+
+    def measures(name: str) -> list[Column]:
+        hashes = cells.column(name)
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, _REGISTER_BITS))
+        return [F.count(hashes).alias("n_present"), estimate.alias("n_distinct")]
 
-    return aggregate_each(few_sketches(table), features.names, measures)
+    values = table.select(*map(hashed, features.names))
+    return aggregate_each(few_sketches(values), features.names, measures)
 
 
 def budget_cutoffs(

@@ -6,7 +6,7 @@ depends on neither row order nor partitioning, and a retried task assigns its ro
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
@@ -18,8 +18,8 @@ TEST_SHARE = 0.2
 SEED = 42
 
 _ADDED_COLUMNS = ("label", "split_key", "split_name")
-_POSITION_DIGITS = 13
-_BANDS_PER_DOUBLING = 16
+_KEY_DIGITS = 32
+_DIGITS_PER_COUNT = 3
 _MAX_SORTED_KEYS = 250_000
 
 
@@ -30,7 +30,8 @@ def split_key(id_column: str = "row_id", seed: int = SEED) -> Column:
 
 def fold(n_folds: int, id_column: str = "row_id", seed: int = SEED) -> Column:
     """A row's cross-validation fold, counted from 0."""
-    return (_as_number(split_key(id_column, seed), 8) % n_folds).cast("int")
+    leading_digits = F.substring(split_key(id_column, seed), 1, 8)
+    return (F.conv(leading_digits, 16, 10).cast("long") % n_folds).cast("int")
 
 
 def assign_splits(
@@ -43,8 +44,8 @@ def assign_splits(
     """Adds ``label``, ``split_key`` and ``split_name`` to a table with a unique id.
 
     Of the n rows with a valid label, exactly ``int(n * (1 - test_share))`` are ``train`` and the
-    rest ``test``; rows without one are ``unlabelled``. Finding the boundary reads the id and label
-    columns twice. The result is then a plain projection of the table.
+    rest ``test``; rows without one are ``unlabelled``. Finding the boundary reads only the id and
+    label columns. The result is then a plain projection of the table.
     """
     if not 0 < test_share < 1:
         raise InvalidInputError(f"The test share must lie between 0 and 1, not {test_share}.")
@@ -89,50 +90,34 @@ class Holdout:
         return replace(self, features=self.features.without(*dropped))
 
 
-def _as_number(key: Column, digits: int) -> Column:
-    return F.conv(F.substring(key, 1, digits), 16, 10).cast("long")
-
-
 def _last_train_key(keys: DataFrame, train_share: float) -> str:
     """The key of the last training row, or text below every key if no row trains.
 
-    Hashes are evenly spread, so the boundary lies within about sqrt(n) rows of a known position.
-    Keys are counted in bands that get narrower towards that position, and only the band holding
-    the boundary is sorted. One count is enough for trillions of rows; should the band still be
-    large, it is counted again in the same way.
+    Keys are counted by their first digits, which tells which 4,096th of them holds the boundary.
+    That part is narrowed down in the same way until it is small enough to sort: one count does for
+    a billion rows, two for four trillion.
     """
-    keys = keys.withColumn("position", _as_number(F.col("split_key"), _POSITION_DIGITS))
-    bands = _count_bands(keys, train_share * 16**_POSITION_DIGITS)
-    rank = int(sum(band.n_keys for band in bands) * train_share)
+    parts = _count_parts(keys, "")
+    rank = int(sum(n_keys for _, n_keys in parts) * train_share)
     if rank == 0:
         return ""
     while True:
-        for band in bands:
-            if rank <= band.n_keys:
+        for digits, n_keys in parts:
+            if rank <= n_keys:
                 break
-            rank -= band.n_keys
-        in_band = keys.where(F.col("position").between(band.low, band.high))
-        if band.n_keys <= _MAX_SORTED_KEYS:
-            return in_band.orderBy("split_key").offset(rank - 1).first().split_key
-        if band.low == band.high:
+            rank -= n_keys
+        in_part = keys.where(F.col("split_key").startswith(digits))
+        if n_keys <= _MAX_SORTED_KEYS:
+            return in_part.orderBy("split_key").offset(rank - 1).first().split_key
+        if len(digits) == _KEY_DIGITS:
             raise InvalidInputError("The id column of a split must be unique.")
-        bands = _count_bands(in_band, band.low + (band.high - band.low) * rank / band.n_keys)
-
-
-def _count_bands(keys: DataFrame, expected: float) -> list[Row]:
-    """The range and size of each band, in key order. There are at most 1,665 bands."""
-    distance = F.col("distance")
-    band = F.signum(distance) * F.ceil(_BANDS_PER_DOUBLING * F.log2(1 + F.abs(distance)))
-    bands = (
-        keys.withColumn("distance", F.col("position") - int(expected))
-        .groupBy(band)
-        .agg(
-            F.min("position").alias("low"),
-            F.max("position").alias("high"),
-            F.count("*").alias("n_keys"),
-        )
-        .collect()
-    )
-    if any(band.low is None for band in bands):
+        parts = _count_parts(in_part, digits)
+
+
+def _count_parts(keys: DataFrame, shared_digits: str) -> list[tuple[str, int]]:
+    """How many keys continue the shared digits in each way, in key order."""
+    digits = F.substring("split_key", 1, len(shared_digits) + _DIGITS_PER_COUNT)
+    counts = dict(keys.groupBy(digits).count().collect())
+    if None in counts:
         raise InvalidInputError("The id column of a split must not hold nulls.")
-    return sorted(bands, key=lambda band: band.low)
+    return sorted(counts.items())

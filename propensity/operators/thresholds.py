@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import DEFAULT_THRESHOLD, OUTREACH_THRESHOLD
 from propensity.functions.literals import array_literal
 from propensity.functions.metrics import (
@@ -36,6 +37,7 @@ COMPARED = (0.3, 0.4, 0.5, 0.6, 0.7)
 SEARCH_HIGHLIGHTS = (0.01, 0.03, 0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.40, 0.50)
 
 _BELOW_ALL = -1.0
+_MAX_FUSED_THRESHOLDS = 32
 
 
 def highest_reached(thresholds: Sequence[float], probability: str = "probability") -> Column:
@@ -47,7 +49,8 @@ def highest_reached(thresholds: Sequence[float], probability: str = "probability
         lower, upper = floors[: len(floors) // 2], floors[len(floors) // 2 :]
         return f"IF({probability} >= {upper[0]!r}D, {bisect(upper)}, {bisect(lower)})"
 
-    return F.expr(bisect([_BELOW_ALL, *sorted(map(float, thresholds))]))
+    reached = F.expr(bisect([_BELOW_ALL, *sorted(map(float, thresholds))]))
+    return compiled_in_pieces(reached) if len(thresholds) > _MAX_FUSED_THRESHOLDS else reached
 
 
 def score_histogram(scored: DataFrame, thresholds: Sequence[float], by: Sequence[str]) -> DataFrame:
@@ -129,7 +132,7 @@ def best_thresholds(swept: DataFrame, by: Sequence[str], decimals: int | None =
 
 
 def gains_over(swept: DataFrame, by: Sequence[str], base: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Adds ``extra_tp`` and ``extra_fp``: each row's counts minus those at the ``base`` threshold."""
+    """Adds ``extra_tp`` and ``extra_fp``: each row's counts minus those at threshold ``base``."""
     at_base, group = F.col("threshold") == base, Window.partitionBy(*by)
     extras = {name: F.col(name) - value_where(at_base, name).over(group) for name in ("tp", "fp")}
     return swept.withColumns({f"extra_{name}": value for name, value in extras.items()})

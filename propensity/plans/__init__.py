@@ -1,6 +1,6 @@
 """Batch jobs over a folder of campaign tables.
 
 Every job takes ``(spark, data_dir)`` and keyword options, and returns its main table. A job that
-has more to deliver publishes all its tables to ``output_dir``, which defaults to a new folder in the
-cluster's shared work folder. The ``*_sql`` modules restate jobs in plain SQL for the tests.
+has more to deliver publishes all its tables to ``output_dir``, which defaults to a new folder in
+the cluster's shared work folder. The ``*_sql`` modules restate jobs in plain SQL for the tests.
 """

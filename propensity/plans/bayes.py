@@ -1,19 +1,18 @@
 """Fitting, applying and validating the mixed naive Bayes classifier."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis import comparison
 from propensity.functions.cells import OUTCOME
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING, BayesModel
-from propensity.operators import comparison, thresholds
+from propensity.models.store import bayes_tables, load_bayes
+from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, labelled_table, split_table
 from propensity.plans.reports import BY_SPLIT
-from propensity.sources.model_store import bayes_tables, load_bayes
 from propensity.sources.small_tables import computed_once
 from propensity.sources.tables import read_table
 from propensity.sources.versions import OutputFolder
@@ -35,17 +34,7 @@ def bayes_score(spark: SparkSession, data_dir: str, *, table: str = EXTENDED_CON
 def bayes_log_likelihood(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:
     """Break each test decision down into prior, numeric and categorical evidence per class."""
     holdout = split_table(spark, data_dir, table)
-    model = BayesModel.fit(holdout.train, holdout.features)
-    evidence = [
-        F.struct(
-            F.lit(OUTCOME.spelling(label)).alias("class_y"),
-            F.lit(math.log(fitted.prior)).alias("log_prior"),
-            model.gaussian_log_likelihood(label).alias("gaussian_ll"),
-            model.bernoulli_log_likelihood(label).alias("bernoulli_ll"),
-        )
-        for label, fitted in model.classes.items()
-    ]
-    return holdout.test.select("row_id", F.inline(F.array(*evidence)))
+    return BayesModel.fit(holdout.train, holdout.features).evidence(holdout.test, keep=["row_id"])
 
 
 def bayes_study(

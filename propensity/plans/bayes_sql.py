@@ -16,7 +16,7 @@ from propensity.plans.common_sql import (
 
 
 def fitted_bayes(numbers: Sequence[str] = NUMBERS, texts: Sequence[str] = TEXTS) -> str:
-    """From ``split``: the model's ``parameters``, and each row's ``evidence`` and ``posteriors``."""
+    """From ``split``: the ``parameters``, and each row's ``evidence`` and ``posteriors``."""
     return f"""{prepared(True, numbers, texts)},
     priors AS (
       SELECT trial, y AS class_y, count(*) / sum(count(*)) OVER (PARTITION BY trial) AS prior

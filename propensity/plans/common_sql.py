@@ -98,7 +98,7 @@ def cells(
 def prepared(
     for_bayes: bool = False, numbers: Sequence[str] = NUMBERS, texts: Sequence[str] = TEXTS
 ) -> str:
-    """From ``split``: its cells, ``filled_texts``, ``scaled`` numbers and the layout's ``terms``."""
+    """From ``split``: its cells, ``filled_texts``, ``scaled`` numbers and the ``terms``."""
     train = "FILTER (split_name = 'train') OVER (PARTITION BY trial, feature)"
     no_mode, spread_of = ("'missing'", "value") if for_bayes else ("NULL", "filled")
     return f"""{cells("split", "trial, row_id, split_name, label, y", numbers, texts)},
@@ -131,7 +131,8 @@ def contributions(source: str, key: str) -> str:
         weight * coalesce((value - center) / spread, 0) AS contribution
       FROM numbers JOIN model_terms USING (feature)
       UNION ALL
-      SELECT {key}, model_name, term_no, feature, weight * coalesce(value = level_name, is_mode)::INT
+      SELECT {key}, model_name, term_no, feature,
+        weight * coalesce(value = level_name, is_mode)::INT
       FROM texts JOIN model_terms USING (feature))"""
 
 

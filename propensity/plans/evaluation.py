@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from propensity.functions.decisions import DEFAULT_THRESHOLD, OUTREACH_THRESHOLD
 from propensity.functions.metrics import COUNTS
+from propensity.models.store import CURRENT_MODEL, load_logistic
 from propensity.operators import curves, evaluation, thresholds
 from propensity.operators.split import TEST
 from propensity.operators.thresholds import COMPARED, DASHBOARD_GRID, REPORT_GRID, SEARCH_GRID
 from propensity.plans import reports
 from propensity.plans.inputs import labelled_table, score_log, split_table
-from propensity.sources.model_store import CURRENT_MODEL, load_logistic
 from propensity.sources.tables import read_table
 
 _MODEL = ["model_name"]

@@ -4,17 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensity.analysis import coefficients, comparison, experiments
+from propensity.analysis.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
 from propensity.models.bayes import BayesModel
 from propensity.models.design import cached_design
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules, prepared_design
 from propensity.models.preparation import Preparation
+from propensity.models.store import logistic_tables
 from propensity.models.summary import combine, summarise_classes
-from propensity.operators import coefficients, comparison, experiments
-from propensity.operators.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
 from propensity.operators.split import Holdout
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, split_table
-from propensity.sources.model_store import logistic_tables
 from propensity.sources.small_tables import computed_once
 from propensity.sources.tables import LEAKING_FEATURE, read_table
 

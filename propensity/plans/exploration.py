@@ -10,8 +10,13 @@ from propensity.operators import profiling, sketches
 from propensity.operators.split import TEST, TRAIN
 from propensity.operators.statistics import level_counts
 from propensity.plans import reports
-from propensity.plans.inputs import CONTACTS, labelled_table, request_table, split_table
-from propensity.sources.tables import read_table
+from propensity.plans.inputs import (
+    CONTACTS,
+    feature_dictionary,
+    labelled_table,
+    request_table,
+    split_table,
+)
 
 
 def dataset_summary(
@@ -65,8 +70,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_catalog(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:
     """Put each column's dictionary entry beside a profile of what the column really holds."""
     rows, features = labelled_table(spark, data_dir, table)
-    dictionary = read_table(spark, data_dir, "feature_dictionary")
-    return profiling.feature_catalog(rows, features, dictionary)
+    return profiling.feature_catalog(rows, features, feature_dictionary(spark, data_dir))
 
 
 def level_response_rates(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:

@@ -1,8 +1,13 @@
 """Loading delivered export files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from propensity.plans.inputs import CONTACTS
 from propensity.plans.reports import Tables, publish
+from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first
 from propensity.sources.export_lines import accepted_records, check_lines, rejected_lines
 from propensity.sources.tables import read_table
 
@@ -18,6 +23,29 @@ def ingest_contact_files(
     return stored["contacts"].drop("file_name")
 
 
+def import_contacts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: Sequence[str] = ("*.csv",),
+    catalog_table: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make a labelled table, in any layout, from the first source that exists.
+
+    The semicolon-separated ``files`` within ``data_dir`` are tried in order, then the catalog
+    table. Rows without a ``row_id`` are numbered as they are stored. ``output_dir`` can then serve
+    as the ``data_dir`` of the other jobs.
+    """
+    sources = [DelimitedFiles(name, f"{data_dir}/{name}") for name in files]
+    if catalog_table:
+        sources.append(NamedTable(catalog_table, catalog_table))
+    _, rows = load_first(spark, sources)
+    if "row_id" not in rows.columns:
+        rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return publish(spark, "import", {CONTACTS: rows}, output_dir)[CONTACTS]
+
+
 def sorted_lines(spark: SparkSession, data_dir: str) -> Tables:
     """Every export line but the headers, as either a typed record or a rejected line."""
     checked = check_lines(read_table(spark, data_dir, "contact_lines"))

@@ -4,18 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensity.errors import NotFoundError
 from propensity.functions.cells import OUTCOME
+from propensity.models.store import load_logistic
 from propensity.operators.copies import drop_redeliveries
 from propensity.operators.evaluation import usable_scores
 from propensity.operators.features import Features, select_features
 from propensity.operators.split import SEED, TEST_SHARE, Holdout, assign_splits
-from propensity.sources.model_store import load_logistic
+from propensity.sources.small_tables import small_table
 from propensity.sources.tables import CONTACT_KEYS, REQUEST_KEYS, read_table, require_columns
 
 CONTACTS = "campaign_contacts"
 # Labelled calls in another layout. Any job that takes a ``table`` works on either.
 EXTENDED_CONTACTS = "extended_contacts"
 
+_DICTIONARY = (
+    "feature string, feature_kind string, feature_role string, description string, notes string"
+)
+
 
 def labelled_table(
     spark: SparkSession, data_dir: str, table: str = CONTACTS
@@ -72,6 +78,14 @@ def score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(read_table(spark, data_dir, "logged_scores"))
 
 
+def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept column descriptions. A folder without any leaves every column undescribed."""
+    try:
+        return read_table(spark, data_dir, "feature_dictionary")
+    except NotFoundError:
+        return small_table(spark, [], _DICTIONARY)
+
+
 def _call_features(rows: DataFrame, what: str) -> Features:
     require_columns(rows, [OUTCOME.name], what)
     return select_features(rows, exclude=[*CONTACT_KEYS, OUTCOME.name])

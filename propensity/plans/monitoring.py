@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensity.analysis import monitoring
 from propensity.functions.cells import OUTCOME, column
-from propensity.operators import monitoring
+from propensity.models.store import CURRENT_MODEL, PREVIOUS_MODEL, load_logistic_models, load_terms
+from propensity.operators.keyed_table import KeyedTable
 from propensity.operators.outcomes import (
     REPORT_ORDER,
     in_time_order,
@@ -12,13 +14,6 @@ from propensity.operators.outcomes import (
     unusable_outcomes,
 )
 from propensity.plans.inputs import request_table, scored_requests
-from propensity.sources.keyed_table import KeyedTable
-from propensity.sources.model_store import (
-    CURRENT_MODEL,
-    PREVIOUS_MODEL,
-    load_logistic_models,
-    load_terms,
-)
 from propensity.sources.tables import read_table
 from propensity.sources.versions import OutputFolder
 
@@ -82,15 +77,19 @@ def merge_outcomes(
 ) -> DataFrame:
     """Keep a labelled table for retraining up to date with late and corrected outcomes.
 
-    The outcomes are merged into the table at ``output_dir`` in batches by time of report. Each batch
+    The outcomes are merged into the table at ``output_dir`` in batches by time of report. A batch
     takes effect as a whole, together with its ``set_aside`` reports, and merging one again changes
     nothing, so a stopped job can simply be rerun.
     """
     requests, features = request_table(spark, data_dir)
-    requests = requests.select("request_id", *map(column, features.names))
+    inputs = [column(name) for name in features.names]
+    requests = requests.select("request_id", *inputs)
     outcomes = read_table(spark, data_dir, "request_outcomes")
+
     output = OutputFolder.at(spark, output_dir, "labelled-requests")
-    table = KeyedTable(output, labelled_requests(requests, outcomes).schema, "request_id", REPORT_ORDER)
+    schema = labelled_requests(requests, outcomes).schema
+    table = KeyedTable(output, schema, "request_id", REPORT_ORDER)
     for batch in in_time_order(outcomes, n_batches):
-        table.merge(labelled_requests(requests, batch), set_aside=unusable_outcomes(requests, batch))
-    return table.read().select("request_id", "outcome_id", *map(column, features.names), OUTCOME.name)
+        unusable = unusable_outcomes(requests, batch)
+        table.merge(labelled_requests(requests, batch), set_aside=unusable)
+    return table.read().select("request_id", "outcome_id", *inputs, OUTCOME.name)

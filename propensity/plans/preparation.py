@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis import encoding
 from propensity.functions.cells import column
 from propensity.models.preparation import Preparation, fit_vocabularies
 from propensity.models.summary import summarise
-from propensity.operators import encoding, features, imputation, profiling
+from propensity.operators import features, imputation, profiling
 from propensity.operators.split import SEED, TEST_SHARE, Holdout
 from propensity.operators.statistics import level_counts, number_statistics
 from propensity.plans import reports

@@ -9,24 +9,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis import coefficients, encoding, experiments
 from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.functions.metrics import COUNTS, METRICS
 from propensity.models.design import Design
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules
+from propensity.models.store import logistic_tables
 from propensity.models.summary import Summary, collect_summaries, combine, feature_statistics
-from propensity.operators import (
-    coefficients,
-    encoding,
-    evaluation,
-    experiments,
-    imputation,
-    profiling,
-    thresholds,
-)
+from propensity.operators import evaluation, imputation, profiling, thresholds
 from propensity.operators.features import Features
 from propensity.operators.split import TEST, TRAIN, Holdout
 from propensity.operators.statistics import level_counts
-from propensity.sources.model_store import logistic_tables
 from propensity.sources.small_tables import computed_once
 from propensity.sources.storage import checkpoint
 from propensity.sources.versions import OutputFolder
@@ -54,7 +47,7 @@ def publish(
 def publish_model(
     spark: SparkSession, tables: Tables, model_dir: str | None, output_dir: str | None
 ) -> None:
-    """Makes the model among a job's tables the current one in a folder of its own, if it has one."""
+    """Makes the model among a job's tables the current one in ``model_dir``, if one is given."""
     if model_dir and model_dir != output_dir:
         model = {name: table for name, table in tables.items() if name in _MODEL_TABLES}
         OutputFolder(spark, model_dir).publish(model)
@@ -119,13 +112,13 @@ def training(holdout: Holdout, model: LogisticModel, swept: DataFrame, name: str
 def evaluations(scored: DataFrame, swept: DataFrame, chosen: Sequence[float]) -> Tables:
     """Train beside test at the chosen thresholds, with confusion counts and sample predictions."""
     at_chosen = swept.where(F.col("threshold").isin(*chosen))
-    classes = [(F.col("tp") + F.col("fn")).alias("n_yes"), (F.col("fp") + F.col("tn")).alias("n_no")]
+    classes = ["tp + fn AS n_yes", "fp + tn AS n_no"]
     scored_test = scored.where(F.col("split_name") == TEST)
     return {
         "sample_predictions": evaluation.prediction_sample(scored_test, chosen),
         "evaluation": evaluation.splits_side_by_side(at_chosen),
         "confusion_matrices": at_chosen.select("threshold", "split_name", *COUNTS),
-        "test_class_counts": on_test(swept, [DEFAULT_THRESHOLD]).select(*classes),
+        "test_class_counts": on_test(swept, [DEFAULT_THRESHOLD]).selectExpr(*classes),
     }
 
 

@@ -9,20 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis import targeting
+from propensity.analysis.comparison import score_with_each
 from propensity.functions.decisions import classify
-from propensity.functions.literals import array_literal
-from propensity.models.logistic import score_side_by_side
-from propensity.operators import sketches, targeting
-from propensity.operators.copies import latest_per_key
-from propensity.plans.inputs import scored_requests
-from propensity.plans.preparation import complete_records
-from propensity.sources.model_store import (
+from propensity.models.store import (
     CURRENT_MODEL,
     PRE_CALL_MODEL,
     load_logistic,
     load_logistic_models,
     load_terms,
 )
+from propensity.operators import sketches
+from propensity.operators.copies import latest_per_key
+from propensity.plans.inputs import scored_requests
+from propensity.plans.preparation import complete_records
 from propensity.sources.tables import REQUEST_ORDER, read_table
 from propensity.sources.versions import OutputFolder
 
@@ -70,16 +70,13 @@ def score_form_entries(
     return stored.select("entry_id", "probability", "outcome", "tier")
 
 
-def logistic_score(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def logistic_score(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Score and classify every request with each saved model, so versions can be compared."""
     models = load_logistic_models(spark, model_dir or data_dir)
-    scored = score_side_by_side(read_table(spark, data_dir, "score_requests"), [*models.values()])
-    return scored.select("request_id", "model_no", "probability").distinct().select(
-        "request_id",
-        array_literal(models, "string")[F.col("model_no")].alias("model_name"),
-        "probability",
-        classify().alias("predicted"),
-    )
+    requests = read_table(spark, data_dir, "score_requests")
+    return score_with_each(requests, models, "request_id").withColumn("predicted", classify())
 
 
 def threshold_decisions(

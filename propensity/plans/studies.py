@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis import coefficients, experiments
+from propensity.analysis.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
+from propensity.analysis.targeting import recommend
+from propensity.functions.cells import OUTCOME
 from propensity.functions.decisions import DEFAULT_THRESHOLD, OUTREACH_THRESHOLD
 from propensity.models.design import cached_design
 from propensity.models.logistic import LEARNING_RATE, N_STEPS, Schedule, fit_schedules
 from propensity.models.preparation import Preparation
-from propensity.operators import coefficients, experiments, profiling
-from propensity.operators.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
+from propensity.operators import profiling
 from propensity.operators.split import SEED, TEST, TEST_SHARE, Holdout
-from propensity.operators.targeting import recommend
 from propensity.operators.thresholds import DASHBOARD_GRID, REPORT_GRID
 from propensity.plans import reports
 from propensity.plans.ingestion import sorted_lines
-from propensity.plans.inputs import CONTACTS, split_rows, split_table
+from propensity.plans.inputs import CONTACTS, feature_dictionary, split_rows
 from propensity.plans.reports import TRAINED_MODEL, Tables
 from propensity.sources.small_tables import computed_once, side_by_side
-from propensity.sources.tables import LEAKING_FEATURE, read_table
+from propensity.sources.tables import LEAKING_FEATURE, read_table, require_columns
 from propensity.sources.versions import OutputFolder
 
 
@@ -39,13 +41,14 @@ def full_study(
     Publishes the model and every table behind those findings, as one version.
     """
     chosen, ablated = Schedule(learning_rate, n_steps), Schedule(without=LEAKING_FEATURE)
-    schedules = [chosen, *reports.with_and_without(ablated), *SENSITIVITY_SCHEDULES, *GRID_SCHEDULES]
-    dictionary = read_table(spark, data_dir, "feature_dictionary")
-    holdout = split_table(spark, data_dir, table, test_share, seed)
-    preparation, tables = _describe(holdout, dictionary)
+    studied = [*reports.with_and_without(ablated), *SENSITIVITY_SCHEDULES, *GRID_SCHEDULES]
+    contacts = read_table(spark, data_dir, table)
+    require_columns(contacts, ["row_id", LEAKING_FEATURE, OUTCOME.name], table)
+    holdout = split_rows(contacts, table, test_share, seed)
+    preparation, tables = _describe(holdout, feature_dictionary(spark, data_dir))
 
     with cached_design(holdout.train, preparation) as design:
-        fits = fit_schedules(design, schedules)
+        fits = fit_schedules(design, [chosen, *studied])
         results = computed_once(experiments.evaluate_fits(holdout.test, fits, GRID_THRESHOLDS))
         tables |= reports.tuning(design, holdout.test, results, LEAKING_FEATURE)
 
@@ -82,11 +85,10 @@ def dashboard_refresh(
     published as one version, so the dashboard never shows a mix of two refreshes.
     """
     schedule = Schedule(learning_rate, n_steps)
-    dictionary = read_table(spark, data_dir, "feature_dictionary")
     with OutputFolder.at(spark, output_dir, "dashboard").new_version() as version:
         contacts = version.write_all(sorted_lines(spark, data_dir))["contacts"]
         holdout = split_rows(contacts, "the export files")
-        preparation, tables = _describe(holdout, dictionary)
+        preparation, tables = _describe(holdout, feature_dictionary(spark, data_dir))
         with cached_design(holdout.train, preparation) as design:
             model = fit_schedules(design, [schedule])[schedule]
 
@@ -106,8 +108,8 @@ def _describe(holdout: Holdout, dictionary: DataFrame) -> tuple[Preparation, Tab
     train, tables = reports.preparation(holdout)
     preparation = Preparation.for_logistic(train, holdout.features)
     tables |= reports.exploration(holdout.rows, holdout.features)
-    tables["feature_catalog"] = profiling.feature_catalog(holdout.rows, holdout.features, dictionary)
-    return preparation, tables
+    catalog = profiling.feature_catalog(holdout.rows, holdout.features, dictionary)
+    return preparation, tables | {"feature_catalog": catalog}
 
 
 def _findings(study: Tables) -> DataFrame:

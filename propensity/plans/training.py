@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis.coefficients import coefficient_table
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.functions.metrics import COUNTS, confusion_counts
 from propensity.models import per_group
@@ -16,13 +17,12 @@ from propensity.models.logistic import (
     prepared_design,
 )
 from propensity.models.resumable import train_with_progress
+from propensity.models.store import logistic_tables, preparation_table
 from propensity.operators import thresholds
-from propensity.operators.coefficients import coefficient_table
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, split_table
 from propensity.plans.reports import BY_SPLIT, TRAINED_MODEL
-from propensity.sources.model_store import logistic_tables, preparation_table
 from propensity.sources.small_tables import computed_once
 from propensity.sources.tables import LEAKING_FEATURE, read_table
 from propensity.sources.versions import OutputFolder
@@ -110,7 +110,9 @@ def resumable_training(
     train_with_progress(holdout.train, holdout.features, schedule, progress, until=pause_after)
     model = train_with_progress(holdout.train, holdout.features, schedule, progress)
     tables = {"loss_curve": model.loss_curve(spark), **logistic_tables(spark, model, model_name)}
-    return reports.publish(spark, "resumable-training", tables, output.path, model_dir)["loss_curve"]
+    stored = output.publish(tables)
+    reports.publish_model(spark, tables, model_dir, output_dir)
+    return stored["loss_curve"]
 
 
 def pre_call_model(

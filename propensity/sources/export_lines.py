@@ -41,13 +41,19 @@ def _problem(line: Column, columns: Mapping[str, str]) -> Column:
     )
 
 
-def _value(field: Column, kind: str) -> Column:
-    if kind == "string":
+def _values(line: Column, n_columns: int) -> Column:
+    """The fields of a valid line, without their quotes.
+
+    Few lines hold a separator or a quote inside their text; the others can simply be split.
+    """
+
+    def unquoted(field: Column) -> Column:
         inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        bare = F.when(field.startswith('"'), inside).otherwise(field)
-    else:
-        bare = F.btrim(field, F.lit('"'))
-    return F.nullif(bare, F.lit("")).cast(kind)
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    plain = F.split(F.replace(line, F.lit('"')), ";")
+    is_plain = (F.size(plain) == n_columns) & ~line.contains('""')
+    return F.when(is_plain, plain).otherwise(F.transform(_fields(line), unquoted))
 
 
 def check_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
@@ -65,12 +71,13 @@ def check_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -
 def accepted_records(checked: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
     """The good lines as typed rows with ``row_id`` and ``file_name``. Empty fields are null."""
     good = checked.where(~F.col("is_header") & F.col("reason").isNull())
-    fields = F.col("fields")
-    return good.withColumn("fields", _fields(F.col("content"))).select(
-        F.col("line_id").alias("row_id"),
-        "file_name",
-        *(_value(fields[at], kind).alias(name) for at, (name, kind) in enumerate(columns.items())),
-    )
+    values, empty = F.col("values"), F.lit("")
+    typed = [
+        F.nullif(values[at], empty).cast(kind).alias(name)
+        for at, (name, kind) in enumerate(columns.items())
+    ]
+    parsed = good.withColumn("values", _values(F.col("content"), len(columns)))
+    return parsed.select(F.col("line_id").alias("row_id"), "file_name", *typed)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propensity.concurrency import run_together
@@ -37,6 +38,14 @@ def computed_once(report: DataFrame) -> DataFrame:
     return small_table(report.sparkSession, collect_small(report, "a report"), report.schema)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Computes a join side now and broadcasts it if it proves small; else it is shuffled."""
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return table
+    return F.broadcast(small_table(table.sparkSession, rows, table.schema))
+
+
 def side_by_side(*reports: DataFrame) -> DataFrame:
     """One row with the columns of several one-row reports."""
     spark = reports[0].sparkSession

@@ -4,8 +4,6 @@ Both jobs store per-class summaries with every batch. The preparation is refitte
 time, so new levels are admitted and fill values follow all the rows seen so far.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from propensity.models.bayes import BayesModel
 from propensity.models.design import cached_design
 from propensity.models.logistic import LEARNING_RATE, N_STEPS, LogisticModel, Schedule, continue_fit
 from propensity.models.preparation import Preparation, empty_numbers
+from propensity.models.store import bayes_tables, load_bayes, load_logistic, logistic_tables
 from propensity.models.summary import (
     CLASS_STATISTICS_SCHEMA,
     Summary,
@@ -23,7 +22,6 @@ from propensity.models.summary import (
 )
 from propensity.operators.evaluation import log_loss
 from propensity.operators.features import Features, select_features
-from propensity.sources.model_store import bayes_tables, load_bayes, load_logistic, logistic_tables
 from propensity.sources.tables import CONTACT_KEYS
 from propensity.sources.versions import OutputFolder
 from propensity.streaming.runner import Pace, read_stream, run_stream
@@ -115,5 +113,4 @@ def _learn_from(
         return model
     with cached_design(batch, model.preparation) as design:
         fitted = continue_fit(design, model, schedule.learning_rate, schedule.n_steps)
-    weights = {term: old + share * (fitted.weights[term] - old) for term, old in model.weights.items()}
-    return replace(model, bias=model.bias + share * (fitted.bias - model.bias), weights=weights)
+    return model.blended_with(fitted, share)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from propensity.functions.cells import OUTCOME, week_start
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
+from propensity.models.store import CURRENT_MODEL
 from propensity.operators.evaluation import classification_metrics, usable_scores
-from propensity.sources.model_store import CURRENT_MODEL
 from propensity.sources.storage import scratch_folder
 from propensity.sources.versions import OutputFolder
 from propensity.streaming.runner import Pace, read_stream, remembered, run_stream

@@ -49,7 +49,8 @@ FROM scores GROUP BY model_name, week_start
 
 OUTCOME_MATCHES = f"""
 WITH {SCORED_REQUESTS}
-SELECT DISTINCT outcome_id, request_id, probability, y, (probability >= 0.5) = (y = 'yes') AS correct
+SELECT DISTINCT outcome_id, request_id, probability, y,
+  (probability >= 0.5) = (y = 'yes') AS correct
 FROM scored JOIN request_outcomes USING (request_id)
 WHERE y IN ('yes', 'no') AND recorded_at BETWEEN requested_at AND requested_at + INTERVAL 720 HOUR
 """

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.concurrency import parallelism
 from propensity.sources.tables import STREAM_SCHEMAS, table_folder
 from propensity.sources.versions import OutputFolder
 
-# A backlog is worked off in batches of about this much input per core.
-_BATCH_BYTES_PER_CORE = 2**30
+# A backlog is worked off in batches of about this much input per parallel task.
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 # State is kept for every id ever seen, so it belongs on the executors' disks, not in their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,8 +45,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:
-        n_cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", n_cores * _BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
     # Written as a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{table_folder(spark, data_dir, name)}/{{{name}.parquet}}")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis.targeting import SHOWN_DECIMALS
 from propensity.functions.decisions import classify, tier
-from propensity.operators.targeting import SHOWN_DECIMALS
-from propensity.sources.keyed_table import KeyedTable
-from propensity.sources.model_store import CURRENT_MODEL, load_logistic
+from propensity.models.store import CURRENT_MODEL, load_logistic
+from propensity.operators.keyed_table import KeyedTable
 from propensity.sources.tables import REQUEST_ORDER
 from propensity.sources.versions import OutputFolder
 from propensity.streaming.runner import Pace, first_arrivals, read_stream, run_stream

@@ -81,21 +81,26 @@ class Study:
                 numbers[name, None] = (rows[name] - known.mean()).fillna(0) / deviation
             elif len(counts := _levels(known).value_counts().sort_index()):
                 filled = [counts.idxmax() if cell is None else cell for cell in _levels(rows[name])]
-                indicators |= {(name, level): [cell == level for cell in filled] for level in counts.index}
+                for level in counts.index:
+                    indicators[name, level] = [cell == level for cell in filled]
         return numbers | indicators
 
     def matrix(self, rows: pd.DataFrame, without: str | None = None) -> np.ndarray:
         return np.column_stack(list(self.columns(rows, without).values())).astype(float)
 
     def scores(
-        self, rows: pd.DataFrame, rate: float = 0.01, n_steps: int = 1000, without: str | None = None
+        self,
+        rows: pd.DataFrame,
+        rate: float = 0.01,
+        n_steps: int = 1000,
+        without: str | None = None,
     ) -> np.ndarray:
         return chance_of_yes(self.matrix(rows, without), self.fit(rate, n_steps, without)[0])
 
     def test_quality(self, scores: np.ndarray, threshold: float = 0.5) -> Quality:
         return quality(self.test.label.to_numpy(), scores, threshold)
 
-    def _fit(self, rate: float, n_steps: int, without: str | None) -> tuple[np.ndarray, list[float]]:
+    def _fit(self, rate: float, n_steps: int, without: str | None) -> tuple[np.ndarray, list]:
         labels = self.train.label.to_numpy()
         return step_by_step(self.matrix(self.train, without), labels, rate, n_steps)
 

@@ -1,7 +1,9 @@
 """Comparing tables regardless of row order, with a tolerance on floating-point values only."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,7 +17,8 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Runs a statement in DuckDB, with every table of a data folder as a view."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection.sql(statement)
 
 
@@ -34,6 +37,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert same, f"{left} is not {right}"
 
 
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def _exact_values_first(row: tuple) -> tuple:
     floats = [value for value in row if isinstance(value, float)]
     exact = [repr(value) for value in row if not isinstance(value, float)]

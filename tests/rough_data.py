@@ -34,7 +34,8 @@ _ODD_JOBS = ("", " ", "UNKNOWN", "a'b`c\\d${e}", "two\nlines", "\U0001f600", "
 
 def write_rough_copy(source: Path, target: Path) -> None:
     chance = random.Random(7)
-    tables = {name: pq.read_table(source / f"{name}.parquet") for name in (*_NEVER_NULL, *_UNCHANGED)}
+    names = (*_NEVER_NULL, *_UNCHANGED)
+    tables = {name: pq.read_table(source / f"{name}.parquet") for name in names}
     rows = {name: _roughen(name, tables[name], chance) for name in _NEVER_NULL}
     _add_boundary_cases(rows["score_requests"], rows["request_outcomes"])
     for name in _REDELIVERED:

@@ -4,6 +4,8 @@ import pytest
 
 from propensity import cli
 
+OWN_OPTIONS = {"job", "write", "show", "files_per_batch", "poll_seconds"}
+
 
 def test_every_job_has_a_command_whose_options_it_accepts():
     parser = cli.build_parser()
@@ -12,7 +14,7 @@ def test_every_job_has_a_command_whose_options_it_accepts():
         accepted = inspect.signature(job).parameters
         arguments = ["--model-dir", "models"] if "model_dir" in accepted else []
         options = set(vars(parser.parse_args([name, "data", *arguments])))
-        assert options - set(accepted) <= {"job", "write", "show", "files_per_batch", "poll_seconds"}
+        assert options - set(accepted) <= OWN_OPTIONS
 
 
 def test_options_reach_the_job_and_the_result_is_written(spark, data_dir, tmp_path):
@@ -26,3 +28,14 @@ def test_bad_input_is_reported_without_a_stack_trace(data_dir, capsys):
     arguments = ["stream_score_requests", data_dir, "--model-name", "v9", "--files-per-batch", "2"]
     assert cli.main(arguments) == 1
     assert "lacks v9" in capsys.readouterr().err
+
+
+def test_from_a_delimited_file_without_ids_to_a_model(spark, tmp_path):
+    lines = [f'{20 + at};"{"ab"[at % 2]}";"{"yes" if at > 9 else "no"}"' for at in range(20)]
+    (tmp_path / "small.csv").write_text("\n".join(['"age";"kind";"y"', *lines]))
+    tables, result = str(tmp_path / "tables"), str(tmp_path / "result")
+    sources = ["--files", "full.csv", "small.csv"]
+    assert cli.main(["import_contacts", str(tmp_path), *sources, "--output-dir", tables]) == 0
+    assert cli.main(["feature_catalog", tables]) == 0
+    assert cli.main(["bayes_fit", tables, "--write", result]) == 0
+    assert spark.read.parquet(result).count() == 2 * 3

@@ -47,7 +47,8 @@ def test_first_two_steps_by_hand():
     slots = Slots(np.arange(2), 1, 2)
     rows = pa.record_batch({"label": [0, 0, 0, 1], "x": [-1.0, 0.0, 1.0, 2.0]})
     run = Descent(np.zeros(2), 1.0, [1, 2])
-    descend([run], lambda probes: sum_blocks(read_blocks([rows], slots), probes, slots).measurements())
+    blocks = list(read_blocks([rows], slots))
+    descend([run], lambda probes: sum_blocks(blocks, probes, slots).measurements())
     assert run.losses == pytest.approx([0.693147, 0.579776], abs=1e-6)
     assert run.weights_after[1] == pytest.approx([-0.25, 0.25])
     assert run.weights_after[2] == pytest.approx([-0.469385, 0.438297], abs=1e-6)
@@ -97,7 +98,7 @@ def test_many_rare_levels():
     n_steps=st.integers(1, 400),
     seed=st.integers(0, 1000),
 )
-def test_any_small_problem_matches_and_never_needs_more_passes_than_steps(n_rows, rate, n_steps, seed):
+def test_any_small_problem_matches_in_no_more_passes_than_steps(n_rows, rate, n_steps, seed):
     assert Problem(n_rows, seed=seed).assert_solved(rate, n_steps, accuracy=1e-10) <= n_steps
 
 
@@ -123,8 +124,7 @@ def test_runs_that_share_passes_equal_separate_fits():
 def test_newton_reaches_the_lowest_loss(problem):
     weights, losses = minimise(problem.measure, problem.slots.width, 1e-7)
     optimum = best_weights(problem.matrix, problem.labels)
-    reached, lowest = (
-        mean_loss(problem.labels, chance_of_yes(problem.matrix, point)) for point in (weights, optimum)
-    )
+    reached = mean_loss(problem.labels, chance_of_yes(problem.matrix, weights))
+    lowest = mean_loss(problem.labels, chance_of_yes(problem.matrix, optimum))
     assert reached < lowest + 1e-5
     assert len(losses) <= 30

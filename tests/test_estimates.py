@@ -21,7 +21,7 @@ def assert_is_quantile(values, estimate, share):
 
 def test_quartiles_and_cardinalities_of_columns_larger_than_their_sketches(spark):
     chance = np.random.default_rng(5)
-    columns = {"long_tail": np.sort(chance.lognormal(size=N_ROWS)), "ties": chance.poisson(1, N_ROWS)}
+    columns = {"tail": np.sort(chance.lognormal(size=N_ROWS)), "ties": chance.poisson(1, N_ROWS)}
     table = spark.createDataFrame(pd.DataFrame(columns))
     features = select_features(table)
     for row in sketches.approximate_quartiles(table, features).collect():
@@ -37,7 +37,8 @@ def test_numeric_profile_job(spark, rough_dir):
     assert len(profile) == 7
     for row in profile:
         values = contacts[row.feature].dropna()
-        assert (row.n_present, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.n_present == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert_is_quantile(values, row.median_value, 0.5)
 
 
@@ -67,7 +68,7 @@ def test_budget_cutoffs_job(spark, rough_dir):
 def test_best_threshold_job(spark, rough_dir, monkeypatch, max_candidates):
     monkeypatch.setattr(curves, "_MAX_CANDIDATES", max_candidates)
     exact = run_sql(rough_dir, evaluation_sql.FULL_THRESHOLD_CURVE)
-    curve = pd.DataFrame(exact.fetchall(), columns=exact.columns).groupby(["model_name", "split_name"])
+    curve = pd.DataFrame(exact.fetchall(), columns=exact.columns).groupby(exact.columns[:2])
     chosen = evaluation.approx_best_threshold(spark, rough_dir).collect()
     assert len(chosen) == len(curve)
     for row in chosen:

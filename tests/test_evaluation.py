@@ -4,9 +4,10 @@ import math
 
 import pytest
 
+from propensity.analysis import coefficients, experiments, targeting
 from propensity.functions.decisions import Tier
 from propensity.models.logistic import Schedule
-from propensity.operators import coefficients, curves, evaluation, experiments, targeting, thresholds
+from propensity.operators import curves, evaluation, thresholds
 from propensity.sources.small_tables import small_table
 from tests.comparing import assert_same_rows
 
@@ -72,7 +73,8 @@ def test_tiers_use_the_exact_probability(spark, scored):
 
 def test_own_tiers_in_any_order(scored):
     own = [Tier(0.0, "cold", "blue", "Wait."), Tier(0.9, "hot", "red", "Call.")]
-    assert [row.tier for row in targeting.recommend(scored, own).collect()] == ["hot"] + ["cold"] * 5
+    tiers = [row.tier for row in targeting.recommend(scored, own).collect()]
+    assert tiers == ["hot"] + ["cold"] * 5
 
 
 def test_coefficient_lists_with_ties_zeros_and_one_sign_only(spark):

@@ -1,5 +1,7 @@
 """Every batch job that plain SQL can state gives the same table as that SQL, on rough data."""
 
+import re
+
 import pytest
 
 from propensity.plans import (
@@ -20,7 +22,7 @@ from propensity.plans import (
     scoring,
     scoring_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 STATEMENTS = {
     ingestion.ingest_contact_files: ingestion_sql.INGESTED_CONTACTS,
@@ -81,4 +83,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, rough_dir, job):
-    assert_matches_sql(job(spark, rough_dir), rough_dir, STATEMENTS[job])
+    result = job(spark, rough_dir)
+    assert_matches_sql(result, rough_dir, STATEMENTS[job])
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))

@@ -33,7 +33,8 @@ def grid(study):
     """Rate, steps, threshold, loss and quality of all 120 settings, best first."""
     rows = []
     for rate, n_steps in product((0.01, 0.03, 0.05, 0.07, 0.1), (1000, 2000, 3000)):
-        scores, loss = study.scores(study.test, rate, n_steps), study.fit(rate, n_steps, None)[1][-1]
+        scores = study.scores(study.test, rate, n_steps)
+        loss = study.fit(rate, n_steps, None)[1][-1]
         for threshold in (0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5):
             rows.append((rate, n_steps, threshold, loss, study.test_quality(scores, threshold)))
     return sorted(rows, key=lambda row: -row[-1].f1)
@@ -41,7 +42,8 @@ def grid(study):
 
 def ranked_terms(study):
     """Term number, name and weight of the default model, highest weight first."""
-    names = ["_".join(part for part in key if part is not None) for key in study.columns(study.test)]
+    columns = study.columns(study.test)
+    names = [name if level is None else f"{name}_{level}" for name, level in columns]
     terms = list(zip(range(len(names)), names, study.fit(*DEFAULT)[0].tolist()))[1:]
     return sorted(terms, key=lambda term: -round(term[2], 9))
 
@@ -130,7 +132,8 @@ def test_branch_models_equal_separate_fits(spark, rough_dir, study, tmp_path, ma
     metrics, weights = [], []
     for branch in study.train.branch_id.dropna().astype(int).unique().tolist():
         trains, tests = study.train.branch_id == branch, study.test.branch_id == branch
-        fitted, losses = step_by_step(train[trains], study.train.label[trains].to_numpy(), 0.01, 1000)
+        labels = study.train.label[trains].to_numpy()
+        fitted, losses = step_by_step(train[trains], labels, 0.01, 1000)
         tested = quality(study.test.label[tests].to_numpy(), chance_of_yes(test[tests], fitted))
         metrics.append((branch, int(trains.sum()), losses[-1], *tested[:4]))
         weights += [(branch, at, weight) for at, weight in enumerate(fitted.tolist())]
@@ -145,7 +148,7 @@ def test_branch_models_equal_separate_fits(spark, rough_dir, study, tmp_path, ma
 
 def test_schedule_sensitivity(spark, rough_dir, study):
     settings = list(product((0.001, 0.01, 0.05), (500, 1000)))
-    tested = {setting: study.test_quality(study.scores(study.test, *setting)) for setting in settings}
+    tested = {each: study.test_quality(study.scores(study.test, *each)) for each in settings}
     best = max(settings, key=lambda setting: tested[setting].f1)
     expected = []
     for rate, n_steps in settings:
@@ -210,7 +213,8 @@ def test_feature_report(spark, rough_dir, study, tmp_path):
 
 
 def test_classifier_comparison(spark, rough_dir, study):
-    statement = f"WITH {split()}, {bayes_sql.fitted_bayes()} SELECT row_id, probability FROM posteriors"
+    fitted = f"WITH {split()}, {bayes_sql.fitted_bayes()}"
+    statement = f"{fitted} SELECT row_id, probability FROM posteriors"
     posteriors = dict(run_sql(rough_dir, statement).fetchall())
     scores = {
         "logistic": study.scores(study.test),
@@ -233,6 +237,7 @@ def test_full_study(spark, rough_dir, study, grid, tmp_path):
     scores, terms = study.scores(study.test), ranked_terms(study)
     rate, n_steps, threshold, _, best = grid[0]
     default_f1 = study.test_quality(scores).f1
+    default_without = study.scores(study.test, without="duration")
     tuned_without = study.scores(study.test, rate, n_steps, "duration")
     expected = {
         "n_rows": study.n_rows,
@@ -245,7 +250,7 @@ def test_full_study(spark, rough_dir, study, grid, tmp_path):
         "best_threshold": best_threshold(study, scores, [step / 10 for step in range(1, 10)]),
         "most_positive": terms[0][1],
         "most_negative": terms[-1][1],
-        "f1_change": default_f1 - study.test_quality(study.scores(study.test, without="duration")).f1,
+        "f1_change": default_f1 - study.test_quality(default_without).f1,
         "grid_rate": rate,
         "grid_steps": n_steps,
         "grid_threshold": threshold,
@@ -274,7 +279,8 @@ def test_dashboard_refresh(spark, rough_dir, tmp_path):
         (cut, *exported.test_quality(scores, cut), cut == best[0], cut == best[1])
         for cut in FINE_GRID
     ]
-    assert_same_rows(studies.dashboard_refresh(spark, rough_dir, output_dir=str(tmp_path)), expected)
+    result = studies.dashboard_refresh(spark, rough_dir, output_dir=str(tmp_path))
+    assert_same_rows(result, expected)
 
     sizes = {"loss_curve": 3000, "strongest_coefficients": 20, "evaluation": 4, "saved_models": 1}
     assert {name: read_table(spark, str(tmp_path), name).count() for name in sizes} == sizes

@@ -9,16 +9,15 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
+from propensity.analysis.comparison import cross_validate_bayes
 from propensity.errors import InvalidInputError, NotFoundError
-from propensity.models import design
+from propensity.models import design, store
 from propensity.models.bayes import BayesModel
 from propensity.models.logistic import LogisticModel, Schedule, fit_logistic, score_side_by_side
 from propensity.models.preparation import Preparation, Scale, Term, Vocabulary
 from propensity.models.resumable import train_with_progress
 from propensity.models.stages import BayesPropensity, LogisticPropensity
-from propensity.operators.comparison import cross_validate_bayes
 from propensity.operators.features import select_features
-from propensity.sources import model_store
 from propensity.sources.small_tables import small_table
 from propensity.sources.versions import OutputFolder
 from tests.brute_force import step_by_step
@@ -59,7 +58,8 @@ def test_gaps_unseen_levels_and_extremes_in_logistic_scoring(spark):
 
 
 def test_models_with_different_features_score_side_by_side_as_they_do_alone(spark, train):
-    other = LogisticModel(Preparation({}, {"k": Vocabulary(("b",), "b")}), 0.3, {Term("k", "b"): 2.0})
+    one_level = Preparation({}, {"k": Vocabulary(("b",), "b")})
+    other = LogisticModel(one_level, 0.3, {Term("k", "b"): 2.0})
     alone = [
         (*row[:3], number, row.probability)
         for number, model in enumerate([HAND_MADE, other])
@@ -146,7 +146,8 @@ def test_bayes_cannot_score_with_one_class(train, features):
 
 
 def test_a_fold_without_rows_reports_zeros(spark, features):
-    table = small_table(spark, [(at, *row) for at, row in enumerate(ROWS * 2)], f"row_id int, {SCHEMA}")
+    rows = [(at, *row) for at, row in enumerate(ROWS * 2)]
+    table = small_table(spark, rows, f"row_id int, {SCHEMA}")
     folds = cross_validate_bayes(table, features, n_folds=12).collect()
     assert sorted(row.fold for row in folds) == list(range(12))
     assert all(row.n_train + row.tp + row.fp + row.tn + row.fn == 8 for row in folds)
@@ -154,15 +155,15 @@ def test_a_fold_without_rows_reports_zeros(spark, features):
 
 def test_saving_and_loading_changes_nothing(spark, train, features, tmp_path):
     folder, bayes = str(tmp_path), BayesModel.fit(train, features)
-    for load in (model_store.load_bayes, model_store.load_logistic_models):
+    for load in (store.load_bayes, store.load_logistic_models):
         with pytest.raises(NotFoundError):
             load(spark, folder)
-    tables = model_store.logistic_tables(spark, HAND_MADE, "mine")
-    OutputFolder(spark, folder).publish(tables | model_store.bayes_tables(spark, bayes))
-    assert model_store.load_logistic(spark, folder, "mine") == HAND_MADE
-    assert model_store.load_bayes(spark, folder) == bayes
+    tables = store.logistic_tables(spark, HAND_MADE, "mine")
+    OutputFolder(spark, folder).publish(tables | store.bayes_tables(spark, bayes))
+    assert store.load_logistic(spark, folder, "mine") == HAND_MADE
+    assert store.load_bayes(spark, folder) == bayes
     with pytest.raises(NotFoundError, match="lacks yours"):
-        model_store.load_logistic(spark, folder, "yours")
+        store.load_logistic(spark, folder, "yours")
 
 
 @pytest.mark.parametrize(

@@ -7,18 +7,25 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from propensity.analysis import encoding
 from propensity.errors import InvalidInputError, TooLargeError
 from propensity.functions.literals import position_in
 from propensity.models.preparation import Preparation
 from propensity.models.summary import Moments, collect_summaries, feature_statistics, summarise
-from propensity.operators import encoding, imputation, profiling
+from propensity.operators import imputation, profiling
 from propensity.operators.features import null_sentinels, select_features
 from propensity.operators.statistics import level_counts, number_statistics
 from propensity.sources.small_tables import small_table
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id long, v long, c long, k string"
-FIT_ROWS = [(1, 1, 5, "b"), (2, 2, 5, "a.x"), (3, None, 5, "unknown"), (4, 4, 5, "a.x"), (5, 3, 5, "b")]
+FIT_ROWS = [
+    (1, 1, 5, "b"),
+    (2, 2, 5, "a.x"),
+    (3, None, 5, "unknown"),
+    (4, 4, 5, "a.x"),
+    (5, 3, 5, "b"),
+]
 NEW_ROWS = [(6, None, 5, "z"), (7, 4, 7, "unknown")]
 
 
@@ -58,11 +65,13 @@ def test_features_without_any_training_value(spark):
 
 def test_any_names_types_and_sentinel(spark):
     rows = [(Decimal("1.5"), True, "n/a"), (Decimal("2.5"), None, "unknown"), (None, False, "n/a")]
-    table = small_table(spark, rows, "`net.worth` decimal(4,1), `is``member` boolean, feature string")
+    schema = "`net.worth` decimal(4,1), `is``member` boolean, feature string"
+    table = small_table(spark, rows, schema)
     fitted = Preparation.for_logistic(*summarised(table, sentinel="n/a"))
     names = ["net.worth", "is`member_false", "is`member_true", "feature_unknown"]
     assert [term.name for term in fitted.terms] == names
-    assert_same_rows(fitted.transform(table), [(-1.0, [0, 1, 1]), (1.0, [1, 0, 1]), (0.0, [1, 0, 1])])
+    expected = [(-1.0, [0, 1, 1]), (1.0, [1, 0, 1]), (0.0, [1, 0, 1])]
+    assert_same_rows(fitted.transform(table), expected)
 
 
 def test_tables_with_one_kind_of_feature_only(spark):
@@ -121,18 +130,21 @@ def test_test_rows_never_affect_fills_and_means_are_not_truncated(spark):
 
 
 def test_completion_adds_absent_columns_only(spark):
-    rows = [(1, 1, None, "unknown", None), (9, 2, None, "unknown", None), (9, None, None, "a", None)]
+    rows = [(1, 1, None, "unknown", None), (9, 2, None, "unknown", None)]
+    rows.append((9, None, None, "a", None))
     baseline = small_table(spark, rows, "given int, v int, never int, k string, blank string")
     partial = small_table(spark, [(None, 7)], "given int, id int")
-    completed = imputation.complete_records(partial, baseline, select_features(baseline))
+    features = select_features(baseline)
+    completed = imputation.complete_records(partial, baseline, features)
     assert completed.columns == ["id", *baseline.columns]
     assert_same_rows(completed, [(7, None, 1.5, None, "unknown", "unknown")])
-    assert_same_rows(imputation.complete_records(baseline, baseline, select_features(baseline)), rows)
+    assert_same_rows(imputation.complete_records(baseline, baseline, features), rows)
 
 
 def test_profiles_of_an_empty_table_keep_their_rows(spark):
     table = small_table(spark, [], "v int, k string, y string")
     features = select_features(table, ["y"])
-    assert_same_rows(profiling.class_distribution(table), [("all", y, 0, 0.0) for y in ("yes", "no")])
+    classes = profiling.class_distribution(table)
+    assert_same_rows(classes, [("all", "yes", 0, 0.0), ("all", "no", 0, 0.0)])
     assert_same_rows(profiling.numeric_profile(table, features), [("v", 0, *[None] * 5)])
-    assert_same_rows(profiling.dataset_summary(table, features), [(0, 2, 1, 1, 0, 0, 0, 0.0, False)])
+    assert profiling.dataset_summary(table, features).first() == (0, 2, 1, 1, 0, 0, 0, 0.0, False)

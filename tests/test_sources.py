@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from propensity.errors import InvalidInputError, NotFoundError
+from propensity.operators.keyed_table import KeyedTable
 from propensity.plans import ingestion, monitoring, monitoring_sql
 from propensity.sources import export_lines, storage
 from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first, write_delimited
-from propensity.sources.keyed_table import KeyedTable
 from propensity.sources.small_tables import small_table
 from propensity.sources.tables import STREAM_SCHEMAS, read_table
 from propensity.sources.versions import OutputFolder
@@ -48,7 +48,8 @@ BAD_LINES = {
 def test_each_line_is_a_header_a_record_or_rejected_with_a_reason(spark):
     texts = ["1;1;a valid record in the header's place", *GOOD_LINES, *BAD_LINES]
     lines = [(at, "f.csv", at, text) for at, text in enumerate(texts, start=1)]
-    checked = export_lines.check_lines(small_table(spark, lines, STREAM_SCHEMAS["contact_lines"]), COLUMNS)
+    table = small_table(spark, lines, STREAM_SCHEMAS["contact_lines"])
+    checked = export_lines.check_lines(table, COLUMNS)
     accepted = export_lines.accepted_records(checked, COLUMNS)
     assert_same_rows(accepted.select(*COLUMNS), GOOD_LINES.values())
     rejected = export_lines.rejected_lines(checked)
@@ -58,14 +59,16 @@ def test_each_line_is_a_header_a_record_or_rejected_with_a_reason(spark):
 def test_a_rerun_of_ingestion_replaces_both_outputs(spark, data_dir, tmp_path):
     for _ in range(2):
         ingestion.ingest_contact_files(spark, data_dir, output_dir=str(tmp_path))
-    kept = [read_table(spark, str(tmp_path), name).count() for name in ("contacts", "rejected_lines")]
+    outputs = ("contacts", "rejected_lines")
+    kept = [read_table(spark, str(tmp_path), name).count() for name in outputs]
     assert all(kept)
     assert sum(kept) == read_table(spark, data_dir, "contact_lines").where("line_no > 1").count()
 
 
 def test_delimited_files_keep_text_and_infer_types(spark, tmp_path):
     rows = [(1, float("nan"), ' a;"b"\\ ', True), (None, -2.5, "two\nlines é", None)]
-    write_delimited(small_table(spark, rows, "n int, x double, y string, b boolean"), f"{tmp_path}/out")
+    table = small_table(spark, rows, "n int, x double, y string, b boolean")
+    write_delimited(table, f"{tmp_path}/out")
     assert_same_rows(DelimitedFiles("out", f"{tmp_path}/out", multiline=True).read(spark), rows)
 
 
@@ -106,7 +109,8 @@ def test_a_version_published_twice_counts_once(spark, tmp_path):
 
 
 def test_merging_in_any_order_or_twice_keeps_the_newest_row(spark, tmp_path):
-    batches = [[("a", 2), ("b", 1)], [("a", 1), ("c", 5)], [("b", 4)], [("a", 1), ("c", 5)], [("d", 0)]]
+    late = [("a", 1), ("c", 5)]
+    batches = [[("a", 2), ("b", 1)], late, [("b", 4)], late, [("d", 0)]]
     tables = [small_table(spark, batch, "key string, time int") for batch in batches]
     output = OutputFolder(spark, str(tmp_path))
     stored = KeyedTable(output, tables[0].schema, "key", ["time"], snapshot_every=3)
@@ -139,5 +143,5 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidInputError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/work/"}, sparkContext=context)
-    assert storage.shared_folder(configured) == "/shared/work"
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/work/"}, sparkContext=context)
+    assert storage.shared_folder(named) == "/shared/work"

@@ -46,7 +46,8 @@ def test_keys_that_are_not_evenly_spread_are_narrowed_down_again(spark, monkeypa
 def test_only_exact_labels_take_part(spark):
     outcomes = ["won", "lost", "Won", "won ", "", None]
     table = spark.createDataFrame(list(zip("abcdef", outcomes)), "`deal.id` string, result string")
-    rows = assign_splits(table, "deal.id", Target("result", "won", "lost"), test_share=0.5).collect()
+    target = Target("result", "won", "lost")
+    rows = assign_splits(table, "deal.id", target, test_share=0.5).collect()
     assert [row.label for row in rows] == [1, 0, None, None, None, None]
     assert sorted(row.split_name for row in rows) == ["test", "train"] + ["unlabelled"] * 4
 

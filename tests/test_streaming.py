@@ -4,7 +4,6 @@ import shutil
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -102,7 +101,8 @@ def test_online_model_learns_from_uneven_batches(spark, data_dir, tmp_path):
     pq.write_table(nothing, landing / "part-0.parquet")
     with pytest.raises(NotFoundError):
         learning.stream_logistic_update(spark, str(tmp_path), output_dir=output)
-    for part, batch in enumerate([train.slice(0, 700), nothing, train.slice(700), few_takers], start=1):
+    batches = [train.slice(0, 700), nothing, train.slice(700), few_takers]
+    for part, batch in enumerate(batches, start=1):
         pq.write_table(batch, landing / f"part-{part}.parquet")
         result = learning.stream_logistic_update(spark, str(tmp_path), output_dir=output)
 
