@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import TIERS, Tier, direction, percent_text, tier
 from propensity.models.scorecard import Scorecard, contributions
+from propensity.operators.copies import drop_redeliveries
 from propensity.operators.ranking import rank_within, share_of
 
 # The thresholds at which every scored record gets a yes or no.
@@ -56,7 +57,7 @@ def strongest_reasons(
     columns = [f"part_{at}" for at in range(len(parts))]
     # Adding zero turns the negative zero of a negative weight times a gap into a plain one.
     values = [(part + 0.0).alias(name) for part, name in zip(parts.values(), columns)]
-    unique = records.select(id_column, *values).dropDuplicates([id_column])
+    unique = drop_redeliveries(records.select(id_column, *values), id_column)
 
     candidates = [
         F.struct(

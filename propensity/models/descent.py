@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
-from propensity.models.objective import Measurement, Probe
+from propensity.models.objective import Block, Measurement, Probe, Slots, sum_blocks
 
 # How far a replay may leave its guess and be accepted. The error left is a small fraction of this.
 EXACT = 1e-10
@@ -159,6 +159,33 @@ def descend(runs: Iterable[Descent], measure: Measure) -> int:
     return n_passes
 
 
+def descend_in_memory(
+    blocks: Sequence[Block], slots: Slots, rate: float, n_steps: int, trainable: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The weights and last loss of a run from zero, for rows that one task holds.
+
+    A single dense block is so cheap to read that taking its steps one by one is the faster way.
+    """
+
+    def measure(probes: Sequence[Probe]) -> list[Measurement]:
+        return sum_blocks(blocks, probes, slots).measurements()
+
+    weights = np.zeros(slots.width)
+    if len(blocks) > 1 or slots.n_dense < slots.width:
+        run = Descent(weights, rate, [n_steps], trainable)
+        descend([run], measure)
+        return run.weights_after[n_steps], run.losses[-1]
+
+    # The sigmoid of a score is (1 + tanh(score / 2)) / 2, which cannot overflow.
+    halved = blocks[0].dense / 2
+    pull = halved * (rate * trainable / halved.shape[1])[:, None]
+    for _ in range(n_steps):
+        before = weights
+        weights = before - pull @ (1.0 + np.tanh(before @ halved))
+    (last,) = measure([Probe(before[None], 0)])
+    return weights, float(last.losses[0])
+
+
 def _leading(flags: np.ndarray) -> int:
     """How many flags are true before the first false one."""
     return len(flags) if flags.all() else int(flags.argmin())

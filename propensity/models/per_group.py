@@ -7,7 +7,6 @@ A group too large for that is spread over the cluster and fitted like a table of
 import math
 from collections.abc import Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,10 @@ from propensity.concurrency import parallelism, run_together
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import sigmoid
 from propensity.functions.literals import array_literal
-from propensity.models.descent import Descent, descend
+from propensity.models.descent import descend_in_memory
 from propensity.models.design import assign_slots, cache_encoded, encode, encoded_names
 from propensity.models.logistic import Schedule, fit_schedules, trainable_slots
-from propensity.models.objective import Slots, read_blocks, sum_blocks
+from propensity.models.objective import Slots, read_blocks
 from propensity.models.preparation import Preparation
 from propensity.sources.small_tables import collect_small, small_table
 from propensity.sources.storage import scratch_folder
@@ -121,15 +120,14 @@ def _fit_in_tasks(
     trainable = trainable_slots(preparation, slots, schedule.without)
 
     def fit(rows: pa.Table) -> pa.Table:
-        blocks = list(read_blocks(rows.drop_columns(key).to_batches(), slots))
-        run = Descent(np.zeros(slots.width), rate, [n_steps], trainable)
-        descend([run], lambda probes: sum_blocks(blocks, probes, slots).measurements())
+        blocks = list(read_blocks(rows.drop_columns(key).combine_chunks().to_batches(), slots))
+        weights, final_loss = descend_in_memory(blocks, slots, rate, n_steps, trainable)
         return pa.table(
             {
                 key: rows[key][:1],
                 "n_train": [rows.num_rows],
-                "final_loss": [run.losses[-1]],
-                "weights": [run.weights_after[n_steps][slots.of_term]],
+                "final_loss": [final_loss],
+                "weights": [weights[slots.of_term]],
             }
         )
 

@@ -4,9 +4,9 @@ Both operators are aggregations rather than windows: each task reduces its own r
 shuffle, so a key that holds a large share of the table costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.cells import column
@@ -14,11 +14,20 @@ from propensity.functions.cells import column
 
 def drop_redeliveries(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, for tables in which rows with the same key are copies."""
-    return rows.dropDuplicates([key])
+    if all(kind != "string" for name, kind in rows.dtypes if name != key):
+        return rows.dropDuplicates([key])
+    # Text rules out hash aggregation, and then one struct is twice as fast as its separate fields.
+    return _one_per_key(rows, key, (), F.first)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns; null is less than any value."""
-    rest = [name for name in rows.columns if name != key and name not in order]
-    winner = F.max(F.struct(*map(column, [*order, *rest]))).alias("winner")
+    return _one_per_key(rows, key, order, F.max)
+
+
+def _one_per_key(
+    rows: DataFrame, key: str, leading: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    rest = [name for name in rows.columns if name != key and name not in leading]
+    winner = pick(F.struct(*map(column, [*leading, *rest]))).alias("winner")
     return rows.groupBy(key).agg(winner).select(key, "winner.*").select(*map(column, rows.columns))

@@ -10,6 +10,7 @@ from propensity.functions.cells import column
 from propensity.models.preparation import Preparation, fit_vocabularies
 from propensity.models.summary import summarise
 from propensity.operators import features, imputation, profiling
+from propensity.operators.copies import drop_redeliveries
 from propensity.operators.split import SEED, TEST_SHARE, Holdout
 from propensity.operators.statistics import level_counts, number_statistics
 from propensity.plans import reports
@@ -88,17 +89,18 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = holdout.features.without(*holdout.features.numeric)
     fitted = Preparation({}, fit_vocabularies(summarise(holdout.train, texts), texts))
     requests = read_table(spark, data_dir, "score_requests")
-    unique = requests.select("request_id", *map(column, texts.names)).distinct()
+    levels = requests.select("request_id", *map(column, texts.names))
     n_unseen = sum((fitted.is_unseen(name).cast("int") for name in texts.names), F.lit(0))
-    return unique.select(
+    return drop_redeliveries(levels, "request_id").select(
         "request_id", fitted.indicators().alias("indicators"), n_unseen.alias("n_unseen")
     )
 
 
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen short form entries to every feature, with typical values of the labelled calls."""
-    entries = read_table(spark, data_dir, "form_entries").drop("submitted_at").distinct()
-    return imputation.complete_records(entries, *labelled_table(spark, data_dir))
+    entries = read_table(spark, data_dir, "form_entries").drop("submitted_at")
+    unique = drop_redeliveries(entries, "entry_id")
+    return imputation.complete_records(unique, *labelled_table(spark, data_dir))
 
 
 def imputation_report(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:

@@ -20,7 +20,7 @@ from propensity.models.store import (
     load_terms,
 )
 from propensity.operators import sketches
-from propensity.operators.copies import latest_per_key
+from propensity.operators.copies import drop_redeliveries, latest_per_key
 from propensity.plans.inputs import scored_requests
 from propensity.plans.preparation import complete_records
 from propensity.sources.tables import REQUEST_ORDER, read_table
@@ -42,7 +42,8 @@ def score_records(
     Publishes ``scores``, which also holds the input that each score came from.
     """
     model = load_logistic(spark, model_dir or data_dir, model_name)
-    advised = targeting.recommend(model.score(read_table(spark, data_dir, table).distinct()))
+    records = drop_redeliveries(read_table(spark, data_dir, table), id_column)
+    advised = targeting.recommend(model.score(records))
     stored = OutputFolder.at(spark, output_dir, "scores").publish({"scores": advised})["scores"]
     return stored.select(id_column, "probability", "probability_pct", "tier", "colour", "advice")
 

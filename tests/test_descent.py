@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from propensity.models.descent import Descent, descend
+from propensity.models.descent import Descent, descend, descend_in_memory
 from propensity.models.newton import minimise
 from propensity.models.objective import Probe, Slots, read_blocks, sum_blocks
 from tests.brute_force import best_weights, chance_of_yes, mean_loss, step_by_step
@@ -102,6 +102,15 @@ def test_any_small_problem_matches_in_no_more_passes_than_steps(n_rows, rate, n_
     assert Problem(n_rows, seed=seed).assert_solved(rate, n_steps, accuracy=1e-10) <= n_steps
 
 
+@pytest.mark.parametrize(("n_rows", "n_dense"), [(1, None), (500, None), (500, 9), (5000, None)])
+def test_rows_held_by_one_task(n_rows, n_dense):
+    problem = Problem(n_rows, n_dense=n_dense)
+    kept = np.arange(problem.slots.width) != 2
+    found, loss = descend_in_memory(problem.blocks, problem.slots, 0.05, 200, kept)
+    weights, losses = step_by_step(problem.matrix * kept, problem.labels, 0.05, 200)
+    np.testing.assert_allclose([loss, *found], [losses[-1], *weights], rtol=0, atol=1e-10)
+
+
 def test_runs_that_share_passes_equal_separate_fits():
     problem = Problem()
     start, kept = np.zeros(problem.slots.width), np.arange(problem.slots.width) != 2
