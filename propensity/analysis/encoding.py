@@ -9,7 +9,7 @@ from propensity.models.preparation import Preparation, empty_numbers, fit_vocabu
 from propensity.models.summary import Summary
 from propensity.operators.features import Features, aggregate_each
 from propensity.operators.split import TEST, TRAIN
-from propensity.operators.statistics import is_level
+from propensity.operators.statistics import is_level, with_every_feature
 from propensity.sources.small_tables import small_table
 
 
@@ -36,6 +36,7 @@ def encoding_report(levels: DataFrame, features: Features) -> DataFrame:
 
     ``levels`` is ``level_counts`` by ``split_name``.
     """
+    levels = with_every_feature(levels, features.categorical)
     per_level = levels.groupBy("feature", "level_name").agg(
         sum_where(is_level(features) & (F.col("split_name") == TRAIN), "n_rows").alias("n_train"),
         sum_where(is_level(features) & (F.col("split_name") == TEST), "n_rows").alias("n_test"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
-from propensity.functions.cells import OUTCOME, Target, quoted
+from propensity.functions.cells import OUTCOME, Target
 from propensity.models.preparation import Preparation, Term, filled_moments
 from propensity.models.scorecard import Scorecard, log_odds
 from propensity.models.summary import Summary, combine, summarise_classes
@@ -28,6 +28,11 @@ RATE_MARGIN = 1e-12
 # Posteriors below this are reported as 0, as they are close to where doubles underflow.
 SMALLEST_POSTERIOR = 1e-300
 
+BAYES_PARAMETERS = (
+    "y string, term_no int, feature string, level_name string, prior double, mean_value double, "
+    "var_value double, rate double"
+)
+
 
 class Gaussian(NamedTuple):
     mean: float
@@ -159,11 +164,7 @@ class BayesModel:
                 mean, variance = fitted.gaussians.get(term.feature, (None, None))
                 rate = fitted.rates.get(term)
                 rows.append((outcome, term_no, *term, fitted.prior, mean, variance, rate))
-        schema = (
-            f"{quoted(target.name)} string, term_no int, feature string, level_name string, "
-            "prior double, mean_value double, var_value double, rate double"
-        )
-        return small_table(spark, rows, schema)
+        return small_table(spark, rows, BAYES_PARAMETERS).withColumnRenamed("y", target.name)
 
     def _number_evidence(self, label: int) -> Column:
         total = F.lit(0.0)

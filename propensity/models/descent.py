@@ -4,7 +4,7 @@ Taken literally, every step ``w -= rate * gradient(w)`` needs its own pass over
 But the weights move along a smooth path, so the steps can be solved for together:
 
 1. Guess the weights at every step. The first guess is that they do not move.
-2. In one pass, measure the exact loss, gradient and curvature at a few dozen of those steps.
+2. In one pass, measure the exact loss, gradient and curvature at a few dozen steps, the *nodes*.
 3. Interpolate the measurements to all the other steps and replay the descent, correcting each
    gradient by the curvature for how far the replay has left the guess. This is Newton's method
    applied to the whole path, and the replay is the next guess.
@@ -82,17 +82,23 @@ class Descent:
             losses = basis @ measured.losses + (gradients * drift).sum(axis=1)
         distance = np.abs(drift).max(axis=1)
 
-        resolved = self._interpolation_error(basis, measured) <= self._tolerance / 10
-        known = resolved | np.isin(np.arange(len(probed)), self._nodes)
-        n_accepted = max(1, _leading(known & (distance <= self._tolerance)))
+        error = max(self._interpolation_error(basis, measured), np.abs(probed - self._guess).max())
+        enough_nodes = error <= self._tolerance / 10
+        is_known = enough_nodes | np.isin(np.arange(len(probed)), self._nodes)
+        n_accepted = max(1, _leading(is_known & (distance <= self._tolerance)))
         self._accept(path[: n_accepted + 1], losses[:n_accepted])
-
-        n_kept = _leading(distance <= _MAX_DRIFT)
-        if not resolved and self._n_nodes >= _MAX_NODES:
-            n_kept = min(n_kept, len(probed) // 2)
-        elif not resolved:
+        self._guess_again(path, n_accepted, _leading(distance <= _MAX_DRIFT), enough_nodes)
+
+    def _guess_again(
+        self, path: np.ndarray, n_accepted: int, n_plausible: int, enough_nodes: bool
+    ) -> None:
+        """Goes on with the rest of the replay, using more nodes or else a shorter stretch."""
+        n_steps, n_kept = len(self._guess), n_plausible
+        if not enough_nodes and self._n_nodes < _MAX_NODES:
             self._n_nodes += _NODES_ADDED_PER_PASS
-        if n_kept < len(probed):
+        elif not enough_nodes:
+            n_kept = min(n_kept, n_steps // 2)
+        if n_kept < n_steps:
             self._stretch = max(n_kept, 1)
         if n_kept > n_accepted:
             self._guess = path[n_accepted:n_kept]

@@ -30,9 +30,12 @@ from propensity.sources.small_tables import small_table
 
 _log = logging.getLogger(__name__)
 
+# The default schedule.
 LEARNING_RATE = 0.01
 N_STEPS = 1000
 
+LOGISTIC_PARAMETERS = "term_no int, feature string, level_name string, weight double"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -75,8 +78,7 @@ class LogisticModel(Scorecard):
         rows = [(0, None, None, self.bias)]
         for term_no, term in enumerate(self.preparation.terms, start=1):
             rows.append((term_no, *term, self.weights[term]))
-        schema = "term_no int, feature string, level_name string, weight double"
-        return small_table(spark, rows, schema)
+        return small_table(spark, rows, LOGISTIC_PARAMETERS)
 
     def moved_to(self, preparation: Preparation) -> "LogisticModel":
         """The model restated for a refitted preparation, giving complete records the same score."""

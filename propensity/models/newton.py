@@ -6,34 +6,45 @@ from propensity.errors import PropensityError
 from propensity.models.descent import Measure
 from propensity.models.objective import Measurement, Probe
 
-# Multiples of the Newton step that each pass tries at once; the best becomes the next point.
-_STEP_LENGTHS = np.array([2.0, 1.4, 1.0, 0.5, 0.1, 0.01])
+# Multiples of the Newton step that each pass tries at once; the best becomes the next point. The
+# longest crosses the plateau on which an extreme row hides what the other rows have to say.
+_STEP_LENGTHS = np.array([10.0, 1.7, 1.0, 0.3, 0.02])
 # Levels plus a bias are collinear, so the curvature needs a little of its own diagonal added.
-_RIDGE = 1e-5
-# Roughly the furthest one weight moves in a step. It tames levels that only one class holds.
-_MAX_MOVE = 10.0
-_MAX_PASSES = 500
+_RIDGE = 1e-12
+# Roughly the furthest one weight may move at first. It tames levels that only one class holds, and
+# grows or shrinks according to whether full steps pay off. For rare levels it never grows.
+_FIRST_REACH = 10.0
+_REACH_FACTOR = 5.0
+_MAX_PASSES = 200
 
 
 def minimise(measure: Measure, width: int, tolerance: float) -> tuple[np.ndarray, list[float]]:
-    """The weights at which a pass gains less than ``tolerance``, and the loss after each pass."""
-    points = np.zeros((1, width))
-    losses: list[float] = []
+    """The weights once a step neither gains nor promises ``tolerance``, and each pass's loss."""
+    points, reach, losses = np.zeros((1, width)), _FIRST_REACH, []
     for _ in range(_MAX_PASSES):
-        (measured,) = measure([Probe(points, len(points))])
+        measured = measure([Probe(points, len(points), strict=True)])[0]
         best = int(measured.losses.argmin())
-        losses.append(float(measured.losses[best]))
-        if len(losses) > 1 and losses[-2] - losses[-1] < tolerance:
-            return points[best], losses
-        points = points[best] - np.outer(_STEP_LENGTHS, _newton_step(measured, best))
+        gain = losses[-1] - measured.losses[best] if losses else np.inf
+        if gain > 0:
+            weights, here = points[best], Measurement(*(values[best] for values in measured))
+        losses.append(float(here.losses))
+        if len(points) > 1:
+            paid_off = gain > 0 and _STEP_LENGTHS[best] >= 1
+            reach *= _REACH_FACTOR if paid_off else 1 / _REACH_FACTOR
+        step = _newton_step(here, reach)
+        if max(gain, here.gradients @ step) < tolerance:
+            return weights, losses
+        points = weights - np.outer(_STEP_LENGTHS, step)
     raise PropensityError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")
 
 
-def _newton_step(measured: Measurement, at: int) -> np.ndarray:
-    gradient, curvature = measured.gradients[at], measured.curvature[at].copy()
+def _newton_step(here: Measurement, reach: float) -> np.ndarray:
+    """The damped step from the measurement of a single point."""
+    gradient, curvature = here.gradients, here.curvature.copy()
     n_dense = len(curvature)
-    diagonal = np.concatenate([curvature.diagonal(), measured.rare_curvature[at]])
-    diagonal = diagonal * (1 + _RIDGE) + np.abs(gradient) / _MAX_MOVE + np.finfo(float).tiny
+    diagonal = np.concatenate([curvature.diagonal(), here.rare_curvature])
+    reaches = np.where(np.arange(len(gradient)) < n_dense, reach, min(reach, _FIRST_REACH))
+    diagonal = diagonal * (1 + _RIDGE) + np.abs(gradient) / reaches + np.finfo(float).tiny
     np.fill_diagonal(curvature, diagonal[:n_dense])
     dense_step = np.linalg.solve(curvature, gradient[:n_dense])
     return np.concatenate([dense_step, gradient[n_dense:] / diagonal[n_dense:]])

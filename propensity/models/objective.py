@@ -41,10 +41,15 @@ class Slots(NamedTuple):
 
 
 class Probe(NamedTuple):
-    """Weight vectors to measure, one per row. The first ``n_curved`` also get their curvature."""
+    """Weight vectors to measure, one per row. The first ``n_curved`` also get their curvature.
+
+    A minimiser asks for a ``strict`` measurement: a loss without the cap on certain mistakes, and
+    curvature precise enough to invert. Otherwise curvature only steers, and single precision does.
+    """
 
     points: np.ndarray
     n_curved: int
+    strict: bool = False
 
 
 class Measurement(NamedTuple):
@@ -83,8 +88,6 @@ class Block:
         self.dense[held[common], rows[common]] = signs[rows[common]]
         self.rare_rows, self.rare_slots = rows[~common], held[~common]
         self.rare_signs = signs[self.rare_rows]
-        # Curvature only steers a search and never decides its result, so single precision will do.
-        self.coarse = self.dense.astype(np.float32)
 
     def add_to(self, sums: Measurement, probe: Probe) -> None:
         """Adds these rows' loss, gradient and curvature at each of the probe's points."""
@@ -94,16 +97,19 @@ class Block:
         odds = np.exp(np.minimum(scores, MAX_LOG_ODDS, out=scores), out=scores)
         total = odds + 1.0
         wrong = np.divide(odds, total, out=odds)
-        losses = np.minimum(np.log(total, out=total), self.loss_caps, out=total)
+        losses = np.log(total, out=total)
+        if not probe.strict:
+            np.minimum(losses, self.loss_caps, out=losses)
         sums.losses[:] += losses.sum(axis=1)
 
         sums.gradients[:, :n_dense] += wrong @ self.dense.T
         np.add.at(sums.gradients.T, self.rare_slots, (wrong[:, self.rare_rows] * self.rare_signs).T)
 
         variances = wrong[: probe.n_curved] * (1.0 - wrong[: probe.n_curved])
-        weighted = np.empty_like(self.coarse)
-        for curvature, deviations in zip(sums.curvature, np.sqrt(variances, dtype=np.float32)):
-            np.multiply(self.coarse, deviations, out=weighted)
+        dense = self.dense if probe.strict else self.dense.astype(np.float32)
+        weighted = np.empty_like(dense)
+        for curvature, deviations in zip(sums.curvature, np.sqrt(variances, dtype=dense.dtype)):
+            np.multiply(dense, deviations, out=weighted)
             curvature += weighted @ weighted.T
         np.add.at(sums.rare_curvature.T, self.rare_slots - n_dense, variances[:, self.rare_rows].T)
 
@@ -144,7 +150,7 @@ class Sums:
         self._probes = probes
         shapes = [
             shape
-            for points, n_curved in probes
+            for points, n_curved, _ in probes
             for shape in Measurement(
                 losses=(len(points),),
                 gradients=(len(points), slots.width),

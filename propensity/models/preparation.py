@@ -1,5 +1,6 @@
 """Filling, scaling and one-hot encoding: fitted on training rows, applied as a projection."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -153,3 +154,6 @@ def _require_numbers(train: Summary, features: Features) -> None:
         raise InvalidInputError("There are no training rows.")
     if empty := empty_numbers(train, features):
         raise InvalidInputError(f"No training row has a value for: {', '.join(empty)}.")
+    for name in features.numeric:
+        if not math.isfinite(train.numbers[name].mean + train.numbers[name].variance):
+            raise InvalidInputError(f"The values of {name} are infinite or too large to scale.")

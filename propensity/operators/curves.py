@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import array_literal
 from propensity.functions.metrics import class_counts, metric_columns, ratio
+from propensity.operators.joins import join_groups
 from propensity.operators.ranking import running_totals, share_of
 from propensity.operators.sketches import few_sketches
 from propensity.sources.small_tables import broadcast_if_small
@@ -16,6 +17,7 @@ from propensity.sources.small_tables import broadcast_if_small
 BUDGET_PERCENTAGES = tuple(range(10, 101, 10))
 
 _CLASSES = ("n_yes", "n_no")
+_CALLS = ("n_calls", "n_yes")
 _MAX_CANDIDATES = 200_000
 
 
@@ -60,7 +62,6 @@ def budget_gains(
     Ranks are exact; equal scores are called in the order of the unique ``id_column``. Scores are
     first counted in narrow bins, and only the rows of a bin in which a budget runs out are ranked.
     """
-    counts, bin_keys = ("n_calls", "n_yes"), [*by, "bin"]
     rows = scored.select(
         *by,
         id_column,
@@ -69,30 +70,13 @@ def budget_gains(
         F.lit(1).alias("n_calls"),
         F.col("label").alias("n_yes"),
     )
-    group = Window.partitionBy(*by)
-    higher = group.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
-    bins = rows.groupBy(*bin_keys).agg(*(F.sum(name).alias(name) for name in counts))
-    bins = bins.withColumns(
-        {f"{name}_above": F.zeroifnull(F.sum(name).over(higher)) for name in counts}
-        | {f"{name}_in_all": F.sum(name).over(group) for name in counts}
-    )
-
-    each_budget = F.explode(array_literal(budgets, "int"))
-    n_calls = share_of(F.col("n_calls_in_all"), F.col("budget_pct"))
-    calls_in_bin = n_calls - F.col("n_calls_above")
-    last_bins = (
-        bins.withColumn("budget_pct", each_budget)
-        .where(calls_in_bin.between(1, F.col("n_calls")))
-        .drop("budget_pct", *counts)
-        .distinct()
-    )
-    contested = rows.join(broadcast_if_small(last_bins), bin_keys)
-    ranked = running_totals(contested, bin_keys, [F.desc("probability"), id_column], counts)
-
+    bin_keys, order = [*by, "bin"], [F.desc("probability"), id_column]
+    contested = join_groups(rows, broadcast_if_small(_last_bins(rows, by, budgets)), bin_keys)
+    n_calls = F.col("n_calls_above") + F.col("running_n_calls")
     tp = F.col("n_yes_above") + F.col("running_n_yes")
     return (
-        ranked.withColumn("budget_pct", each_budget)
-        .where(F.col("running_n_calls") == calls_in_bin)
+        _per_budget(running_totals(contested, bin_keys, order, _CALLS), budgets)
+        .where(n_calls == F.col("allowed"))
         .select(
             *by,
             "budget_pct",
@@ -105,6 +89,27 @@ def budget_gains(
     )
 
 
+def _last_bins(rows: DataFrame, by: Sequence[str], budgets: Sequence[int]) -> DataFrame:
+    """The bins in which a budget runs out, with the counts above them and in their whole group."""
+    group = Window.partitionBy(*by)
+    higher = group.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    above = {f"{name}_above": F.zeroifnull(F.sum(name).over(higher)) for name in _CALLS}
+    in_all = {f"{name}_in_all": F.sum(name).over(group) for name in _CALLS}
+    bins = rows.groupBy(*by, "bin").agg(*(F.sum(name).alias(name) for name in _CALLS))
+    return (
+        _per_budget(bins.withColumns(above | in_all), budgets)
+        .where((F.col("allowed") - F.col("n_calls_above")).between(1, F.col("n_calls")))
+        .select(*by, "bin", *above, *in_all)
+        .distinct()
+    )
+
+
+def _per_budget(rows: DataFrame, budgets: Sequence[int]) -> DataFrame:
+    """Repeats each row for every ``budget_pct``, with the calls that it is ``allowed``."""
+    each = rows.withColumn("budget_pct", F.explode(array_literal(budgets, "int")))
+    return each.withColumn("allowed", share_of(F.col("n_calls_in_all"), F.col("budget_pct")))
+
+
 def _score_bin() -> Column:
     """One of about 7,000 rising bins, narrowest near 0 and 1, where scores tend to crowd."""
     probability = F.col("probability")

@@ -5,7 +5,7 @@ A *scored* table has a ``probability`` and a 0/1 ``label`` column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.cells import OUTCOME, Target, column
@@ -75,17 +75,18 @@ def splits_side_by_side(swept: DataFrame) -> DataFrame:
 
 
 def prediction_sample(
-    scored: DataFrame,
+    rows: DataFrame,
+    probability: Column,
     thresholds: Sequence[float] = (DEFAULT_THRESHOLD, OUTREACH_THRESHOLD),
     size: int = SAMPLE_SIZE,
     id_column: str = "row_id",
 ) -> DataFrame:
-    """The first rows of one scored split, in its shuffled order, with a prediction per threshold.
+    """Scores the first rows of one split, in its shuffled order, with a prediction per threshold.
 
     ``correct`` judges the prediction at the first threshold.
     """
     order = ["split_key", id_column]
-    first = scored.orderBy(*order).limit(size)
+    first = rows.orderBy(*order).limit(size).withColumn("probability", probability)
     return first.select(
         F.row_number().over(Window.partitionBy("split_name").orderBy(*order)).alias("sample_no"),
         id_column,

@@ -11,7 +11,12 @@ from propensity.functions.metrics import sum_where, value_where
 from propensity.operators.features import Features
 from propensity.operators.ranking import medians
 from propensity.operators.split import TEST, TRAIN
-from propensity.operators.statistics import is_level, level_counts, most_frequent
+from propensity.operators.statistics import (
+    is_level,
+    level_counts,
+    most_frequent,
+    with_every_feature,
+)
 
 
 def imputation_report(numbers: DataFrame, levels: DataFrame, features: Features) -> DataFrame:
@@ -25,7 +30,8 @@ def imputation_report(numbers: DataFrame, levels: DataFrame, features: Features)
         sum_where(in_test, "n_gaps").alias("n_filled_test"),
     ]
     means = (
-        numbers.withColumn("n_gaps", F.col("n_rows") - F.col("n_present"))
+        with_every_feature(numbers, features.numeric)
+        .withColumn("n_gaps", F.col("n_rows") - F.col("n_present"))
         .groupBy("feature")
         .agg(
             F.lit("mean (numeric)").alias("strategy"),
@@ -35,7 +41,8 @@ def imputation_report(numbers: DataFrame, levels: DataFrame, features: Features)
         )
     )
     modes = (
-        levels.withColumn("n_gaps", F.when(~is_level(features), F.col("n_rows")))
+        with_every_feature(levels, features.categorical)
+        .withColumn("n_gaps", F.when(~is_level(features), F.col("n_rows")))
         .groupBy("feature")
         .agg(
             F.lit("mode (categorical)").alias("strategy"),

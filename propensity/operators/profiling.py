@@ -10,6 +10,7 @@ from propensity.functions.cells import OUTCOME, Target
 from propensity.functions.literals import position_in
 from propensity.functions.metrics import class_counts, ratio, sum_where, value_where
 from propensity.operators.features import Features, aggregate_each, stack_cells
+from propensity.operators.joins import join_groups
 from propensity.operators.ranking import medians
 from propensity.operators.statistics import number_statistics
 
@@ -188,5 +189,5 @@ def group_profile(
         value_where(F.col("feature") == name, "median_value").alias(f"median_{name}")
         for name in median_of
     ]
-    middles = medians(table, median_of, [key]).groupBy(F.col(key).alias("group")).agg(*side_by_side)
-    return counts.join(middles, F.col(key).eqNullSafe(F.col("group")), "left").drop("group")
+    middles = medians(table, median_of, [key]).groupBy(key).agg(*side_by_side)
+    return join_groups(counts, middles, [key], "left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions import cells
 from propensity.operators.features import stack_cells
+from propensity.operators.joins import join_groups
 from propensity.sources.storage import checkpoint
 
 
@@ -33,12 +34,10 @@ def running_totals(
     in_slice = {f"running_{name}": F.sum(name).over(so_far) for name in counts}
     in_slice |= {f"total_{name}": F.sum(name).over(whole) for name in counts}
 
-    own = sliced.withColumns(in_slice).alias("own")
-    others = F.broadcast(_other_slices(sliced, by, counts)).alias("others")
-    same_part = [F.col(f"own.{key}").eqNullSafe(F.col(f"others.{key}")) for key in part_keys]
-    totals = [F.expr(f"own.{name} + zeroifnull(others.{name}) AS {name}") for name in in_slice]
-    kept = [f"own.{name}" for name in rows.columns]
-    return own.join(others, same_part, "left").select(*kept, *totals)
+    others = F.broadcast(_other_slices(sliced, by, counts))
+    totals = [(F.col(name) + F.zeroifnull(f"other_{name}")).alias(name) for name in in_slice]
+    joined = join_groups(sliced.withColumns(in_slice), others, part_keys, "left")
+    return joined.select(*rows.columns, *totals)
 
 
 def _other_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -49,6 +48,7 @@ def _other_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -
     """
     group = Window.partitionBy(*by)
     earlier = group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    elsewhere = {name: F.sum(name).over(group) - F.col(name) for name in counts}
     return (
         sliced.groupBy(*by, "slice_no")
         .agg(*(F.sum(name).alias(name) for name in counts))
@@ -56,8 +56,8 @@ def _other_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -
             *by,
             "slice_no",
             F.count("*").over(group).alias("n_slices"),
-            *(F.sum(name).over(earlier).alias(f"running_{name}") for name in counts),
-            *((F.sum(name).over(group) - F.col(name)).alias(f"total_{name}") for name in counts),
+            *(F.sum(name).over(earlier).alias(f"other_running_{name}") for name in counts),
+            *(elsewhere[name].alias(f"other_total_{name}") for name in counts),
         )
         .where(F.col("n_slices") > 1)
     )

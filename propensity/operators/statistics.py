@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions import cells
 from propensity.operators.features import Features, aggregate_each, stack_cells
+from propensity.sources.small_tables import small_table
 
 
 def number_statistics(table: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +33,12 @@ def level_counts(table: DataFrame, features: Features, by: Sequence[str] = ()) -
     return stacked.groupBy(*by, "feature", "level_name").agg(F.count("*").alias("n_rows"))
 
 
+def with_every_feature(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Adds a blank row per feature, so that a report lists them all even for an empty table."""
+    blanks = small_table(statistics.sparkSession, zip(names), "feature string")
+    return statistics.unionByName(blanks, allowMissingColumns=True)
+
+
 def is_level(features: Features) -> Column:
     """Whether a row of :func:`level_counts` stands for a real value rather than a gap."""
     return F.coalesce(F.col("level_name") != features.sentinel, F.lit(False))

@@ -58,7 +58,7 @@ def bayes_study(
     marked = swept.withColumn("is_best", thresholds.is_best("f1", BY_SPLIT))
     search, threshold = computed_once(marked.drop("split_name")), F.col("threshold")
     tables = {
-        "unlabelled": holdout.unlabelled,
+        **reports.set_aside(holdout),
         "threshold_search": search,
         "search_highlights": search.where(threshold.isin(*thresholds.SEARCH_HIGHLIGHTS)),
         "test_metrics": search.where((threshold == DEFAULT_THRESHOLD) | F.col("is_best")),

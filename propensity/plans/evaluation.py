@@ -125,8 +125,9 @@ def evaluation_report(
     Also publishes both confusion matrices, the test class counts and sample predictions.
     """
     model = load_logistic(spark, model_dir or data_dir, model_name)
-    scored = model.score(split_table(spark, data_dir).labelled)
-    tables = reports.evaluations(scored, reports.sweep_splits(scored, chosen), chosen)
+    holdout = split_table(spark, data_dir)
+    swept = reports.sweep_splits(model.score(holdout.labelled), chosen)
+    tables = reports.evaluations(holdout, model, swept, chosen)
     return reports.publish(spark, "evaluation", tables, output_dir)["evaluation"]
 
 
@@ -158,7 +159,8 @@ def prediction_sample(
 ) -> DataFrame:
     """Show a saved model's predictions for the first few test rows, beside the truth."""
     model = load_logistic(spark, model_dir or data_dir, model_name)
-    return evaluation.prediction_sample(model.score(split_table(spark, data_dir).test), size=size)
+    test = split_table(spark, data_dir).test
+    return evaluation.prediction_sample(test, model.probability, size=size)
 
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,8 @@ FULL_THRESHOLD_CURVE = f"""
 WITH {USABLE_SCORES},
 counts AS (
   SELECT DISTINCT model_name, split_name, probability AS threshold,
-    count(*) FILTER (label = 1) OVER from_top AS tp,
-    count(*) FILTER (label = 0) OVER from_top AS fp,
-    count(*) FILTER (label = 0) OVER whole - fp AS tn,
-    count(*) FILTER (label = 1) OVER whole - tp AS fn
+    (sum(label) OVER from_top)::BIGINT AS tp, (sum(1 - label) OVER from_top)::BIGINT AS fp,
+    (sum(1 - label) OVER whole)::BIGINT - fp AS tn, (sum(label) OVER whole)::BIGINT - tp AS fn
   FROM scores
   WINDOW whole AS (PARTITION BY model_name, split_name),
     from_top AS (PARTITION BY model_name, split_name ORDER BY probability DESC))

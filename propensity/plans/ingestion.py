@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from propensity.plans.inputs import CONTACTS
 from propensity.plans.reports import Tables, publish
 from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first
-from propensity.sources.export_lines import accepted_records, check_lines, rejected_lines
+from propensity.sources.export_lines import (
+    accepted_records,
+    check_lines,
+    read_lines,
+    rejected_lines,
+)
 from propensity.sources.tables import read_table
 
 
 def ingest_contact_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, files: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Turn raw export lines into a typed labelled table, quarantining the damaged ones.
 
-    Publishes ``contacts`` and ``rejected_lines`` together; a rerun replaces both.
+    The lines are those of ``contact_lines``, or of the ``files`` within ``data_dir`` if a pattern
+    is given. Publishes ``contacts`` and ``rejected_lines`` together; a rerun replaces both.
     """
-    stored = publish(spark, "ingest", sorted_lines(spark, data_dir), output_dir)
+    stored = publish(spark, "ingest", sorted_lines(spark, data_dir, files), output_dir)
     return stored["contacts"].drop("file_name")
 
 
@@ -46,7 +52,10 @@ def import_contacts(
     return publish(spark, "import", {CONTACTS: rows}, output_dir)[CONTACTS]
 
 
-def sorted_lines(spark: SparkSession, data_dir: str) -> Tables:
+def sorted_lines(spark: SparkSession, data_dir: str, files: str | None) -> Tables:
     """Every export line but the headers, as either a typed record or a rejected line."""
-    checked = check_lines(read_table(spark, data_dir, "contact_lines"))
+    if files:
+        checked = check_lines(read_lines(spark, f"{data_dir}/{files}"))
+    else:
+        checked = check_lines(read_table(spark, data_dir, "contact_lines"))
     return {"contacts": accepted_records(checked), "rejected_lines": rejected_lines(checked)}

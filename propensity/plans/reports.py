@@ -80,6 +80,11 @@ def preparation(holdout: Holdout) -> tuple[Summary, Tables]:
     }
 
 
+def set_aside(holdout: Holdout) -> Tables:
+    """The rows without a valid label, gathered so they are not stored as a file per input task."""
+    return {"unlabelled": holdout.unlabelled.hint("rebalance")}
+
+
 def sweep_splits(scored: DataFrame, grid: Sequence[float]) -> DataFrame:
     """Counts and metrics per split, at the grid's thresholds and the default one."""
     return computed_once(thresholds.sweep(scored, sorted({*grid, DEFAULT_THRESHOLD}), BY_SPLIT))
@@ -102,20 +107,21 @@ def training(holdout: Holdout, model: LogisticModel, swept: DataFrame, name: str
         F.lit(model.losses[-1]).alias("final_loss"),
     )
     return {
-        "unlabelled": holdout.unlabelled,
+        **set_aside(holdout),
         "training_metrics": metrics,
         "loss_curve": model.loss_curve(spark),
         **logistic_tables(spark, model, name),
     }
 
 
-def evaluations(scored: DataFrame, swept: DataFrame, chosen: Sequence[float]) -> Tables:
+def evaluations(
+    holdout: Holdout, model: LogisticModel, swept: DataFrame, chosen: Sequence[float]
+) -> Tables:
     """Train beside test at the chosen thresholds, with confusion counts and sample predictions."""
     at_chosen = swept.where(F.col("threshold").isin(*chosen))
     classes = ["tp + fn AS n_yes", "fp + tn AS n_no"]
-    scored_test = scored.where(F.col("split_name") == TEST)
     return {
-        "sample_predictions": evaluation.prediction_sample(scored_test, chosen),
+        "sample_predictions": evaluation.prediction_sample(holdout.test, model.probability, chosen),
         "evaluation": evaluation.splits_side_by_side(at_chosen),
         "confusion_matrices": at_chosen.select("threshold", "split_name", *COUNTS),
         "test_class_counts": on_test(swept, [DEFAULT_THRESHOLD]).selectExpr(*classes),

@@ -53,10 +53,9 @@ def full_study(
         tables |= reports.tuning(design, holdout.test, results, LEAKING_FEATURE)
 
     model = fits[chosen]
-    scored = model.score(holdout.labelled)
-    swept = reports.sweep_splits(scored, REPORT_GRID)
+    swept = reports.sweep_splits(model.score(holdout.labelled), REPORT_GRID)
     tables |= reports.training(holdout, model, swept, model_name)
-    tables |= reports.evaluations(scored, swept, [DEFAULT_THRESHOLD, OUTREACH_THRESHOLD])
+    tables |= reports.evaluations(holdout, model, swept, [DEFAULT_THRESHOLD, OUTREACH_THRESHOLD])
     tables |= reports.threshold_analysis(swept, REPORT_GRID)
     tables |= reports.explanation(tables["model_terms"], results, ablated, coefficients.TOP_N)
     tables["example_score"] = recommend(model.score(holdout.test.orderBy("split_key").limit(1)))
@@ -71,6 +70,7 @@ def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
+    files: str | None = None,
     learning_rate: float = 0.1,
     n_steps: int = 3000,
     threshold: float = 0.15,
@@ -86,16 +86,15 @@ def dashboard_refresh(
     """
     schedule = Schedule(learning_rate, n_steps)
     with OutputFolder.at(spark, output_dir, "dashboard").new_version() as version:
-        contacts = version.write_all(sorted_lines(spark, data_dir))["contacts"]
+        contacts = version.write_all(sorted_lines(spark, data_dir, files))["contacts"]
         holdout = split_rows(contacts, "the export files")
         preparation, tables = _describe(holdout, feature_dictionary(spark, data_dir))
         with cached_design(holdout.train, preparation) as design:
             model = fit_schedules(design, [schedule])[schedule]
 
-        scored = model.score(holdout.labelled)
-        swept = reports.sweep_splits(scored, [*DASHBOARD_GRID, threshold])
+        swept = reports.sweep_splits(model.score(holdout.labelled), [*DASHBOARD_GRID, threshold])
         tables |= reports.training(holdout, model, swept, model_name)
-        tables |= reports.evaluations(scored, swept, [threshold])
+        tables |= reports.evaluations(holdout, model, swept, [threshold])
         tables |= reports.threshold_analysis(swept, DASHBOARD_GRID)
         tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
         stored = version.write_all(tables)

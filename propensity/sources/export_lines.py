@@ -7,10 +7,12 @@ is linear in a line's length, however long the line is.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.cells import OUTCOME, UNKNOWN, column
+from propensity.sources.small_tables import broadcast_if_small
+from propensity.sources.storage import checkpoint
 from propensity.sources.tables import EXPORT_COLUMNS
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
@@ -56,6 +58,32 @@ def _values(line: Column, n_columns: int) -> Column:
     return F.when(is_plain, plain).otherwise(F.transform(_fields(line), unquoted))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the lengths of the
+    file's earlier blocks are added afterwards.
+    """
+    # The ids depend on how files are shared out, so they are fixed before they are read twice.
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n").select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block")
+    shifts = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
+        .withColumn("shift", F.sum("n_lines").over(earlier) - F.col("last_id"))
+    )
+    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
+    numbered = lines.join(broadcast_if_small(shifts), ["file_name", "block"])
+    return numbered.select("line_id", "file_name", line_no, "line_text")
+
+
 def check_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
     """Adds ``is_header``, the line's ``content``, and the ``reason`` if it has to be rejected.
 
@@ -83,7 +111,7 @@ def accepted_records(checked: DataFrame, columns: Mapping[str, str] = EXPORT_COL
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The quarantine: each bad line as delivered, where it came from and what is wrong with it."""
     bad = checked.where(F.col("reason").isNotNull())
-    return bad.select("line_id", "file_name", "line_no", "line_text", "reason")
+    return bad.select("line_id", "file_name", "line_no", "line_text", "reason").hint("rebalance")
 
 
 def file_tallies(

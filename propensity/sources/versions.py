@@ -78,7 +78,13 @@ class OutputFolder:
         earlier = [v for v in self.versions() if before is None or v.number < before]
         return earlier[-1] if earlier else None
 
+    def holds(self, name: str) -> bool:
+        """Whether the newest version has a table of this name."""
+        latest = self.latest()
+        return latest is not None and latest.has(name)
+
     def next_number(self) -> int:
+        """The number that the next version will have."""
         latest = self.latest()
         return latest.number + 1 if latest else 0
 

@@ -1,16 +1,24 @@
 """Keeping models current as labelled calls arrive, without reading any call twice.
 
 Both jobs store per-class summaries with every batch. The preparation is refitted from them each
-time, so new levels are admitted and fill values follow all the rows seen so far.
+time, so new levels are admitted and fill values follow all the rows seen so far. They return the
+current parameters, of which there are none until enough has arrived to fit a preparation.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.cells import OUTCOME
-from propensity.models.bayes import BayesModel
+from propensity.models.bayes import BAYES_PARAMETERS, BayesModel
 from propensity.models.design import cached_design
-from propensity.models.logistic import LEARNING_RATE, N_STEPS, LogisticModel, Schedule, continue_fit
+from propensity.models.logistic import (
+    LEARNING_RATE,
+    LOGISTIC_PARAMETERS,
+    N_STEPS,
+    LogisticModel,
+    Schedule,
+    continue_fit,
+)
 from propensity.models.preparation import Preparation, empty_numbers
 from propensity.models.store import bayes_tables, load_bayes, load_logistic, logistic_tables
 from propensity.models.summary import (
@@ -22,6 +30,7 @@ from propensity.models.summary import (
 )
 from propensity.operators.evaluation import log_loss
 from propensity.operators.features import Features, select_features
+from propensity.sources.small_tables import small_table
 from propensity.sources.tables import CONTACT_KEYS
 from propensity.sources.versions import OutputFolder
 from propensity.streaming.runner import Pace, read_stream, run_stream
@@ -42,6 +51,8 @@ def stream_bayes_update(
         output.publish(tables, batch_id)
 
     run_stream(calls, update, output, pace)
+    if not output.holds("bayes_terms"):
+        return small_table(spark, [], BAYES_PARAMETERS)
     return load_bayes(spark, output.path).parameters(spark)
 
 
@@ -85,6 +96,8 @@ def stream_logistic_update(
         output.publish(tables, batch_id)
 
     run_stream(calls, update, output, pace)
+    if not output.holds("saved_models"):
+        return small_table(spark, [], LOGISTIC_PARAMETERS)
     return load_logistic(spark, output.path, model_name).parameters(spark)
 
 

@@ -137,3 +137,14 @@ def test_newton_reaches_the_lowest_loss(problem):
     lowest = mean_loss(problem.labels, chance_of_yes(problem.matrix, optimum))
     assert reached < lowest + 1e-5
     assert len(losses) <= 30
+
+
+def test_newton_recovers_a_feature_that_one_huge_value_has_squashed():
+    chance = np.random.default_rng(2)
+    raw = np.append(chance.normal(size=2000), 1e7)
+    labels = (raw + chance.logistic(size=len(raw)) > 0).astype(np.int32)
+    slots = Slots(np.arange(2), 1, 2)
+    rows = pa.record_batch({"label": labels, "x": (raw - raw.mean()) / raw.std()})
+    blocks = list(read_blocks([rows], slots))
+    _, losses = minimise(lambda probes: sum_blocks(blocks, probes, slots).measurements(), 2, 1e-7)
+    assert losses[-1] <= mean_loss(labels, chance_of_yes(raw[:, None], np.ones(1)))

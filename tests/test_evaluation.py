@@ -53,9 +53,10 @@ def test_log_loss_is_finite_for_certain_mistakes_and_ignores_gaps(spark):
 
 
 def test_budgets_break_ties_by_id(spark):
-    rows = [("m", -at, *score) for at, score in enumerate(SCORES)]
+    rows = [(model, -at, *score) for at, score in enumerate(SCORES) for model in ("m", None)]
     table = small_table(spark, rows, f"model string, id int, {SCHEMA}")
-    expected = [("m", 1, 1, 0.9, 1, 1.0, 1 / 3), ("m", 20, 2, 0.5, 1, 0.5, 1 / 3)]
+    gains = [(1, 1, 0.9, 1, 1.0, 1 / 3), (20, 2, 0.5, 1, 0.5, 1 / 3)]
+    expected = [(model, *gain) for gain in gains for model in ("m", None)]
     assert_same_rows(curves.budget_gains(table, ["model"], "id", [1, 20]), expected)
 
 

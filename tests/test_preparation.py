@@ -63,6 +63,12 @@ def test_features_without_any_training_value(spark):
     assert_same_rows(report, [("v", None, None, None, None), ("c", 5.5, math.sqrt(0.5), 0.0, 1.0)])
 
 
+def test_infinite_values_are_refused(spark):
+    table = small_table(spark, [(1, 1.0), (2, math.inf)], "id int, ratio double")
+    with pytest.raises(InvalidInputError, match="ratio are infinite"):
+        Preparation.for_bayes(*summarised(table))
+
+
 def test_any_names_types_and_sentinel(spark):
     rows = [(Decimal("1.5"), True, "n/a"), (Decimal("2.5"), None, "unknown"), (None, False, "n/a")]
     schema = "`net.worth` decimal(4,1), `is``member` boolean, feature string"
@@ -129,6 +135,16 @@ def test_test_rows_never_affect_fills_and_means_are_not_truncated(spark):
     assert imputation.fill_gaps(table, features, fills).collect()[2] == ("test", 1.5, None, "a")
 
 
+def test_reports_list_every_feature_of_an_empty_table(spark):
+    table = small_table(spark, [], "split_name string, v int, k string")
+    features, by = select_features(table, ["split_name"]), ["split_name"]
+    numbers, levels = number_statistics(table, features, by), level_counts(table, features, by)
+    fills = imputation.imputation_report(numbers, levels, features)
+    assert_same_rows(fills.drop("strategy"), [(name, None, None, 0, 0) for name in "vk"])
+    assert dict(imputation.fill_gaps(table, features, fills).dtypes)["v"] == "double"
+    assert_same_rows(encoding.encoding_report(levels, features), [("k", 0, 0)])
+
+
 def test_completion_adds_absent_columns_only(spark):
     rows = [(1, 1, None, "unknown", None), (9, 2, None, "unknown", None)]
     rows.append((9, None, None, "a", None))

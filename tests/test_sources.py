@@ -56,6 +56,29 @@ def test_each_line_is_a_header_a_record_or_rejected_with_a_reason(spark):
     assert_same_rows(rejected.select("line_text", "reason"), BAD_LINES.items())
 
 
+def test_lines_of_a_file_that_many_tasks_read_keep_their_numbers(spark, tmp_path):
+    files = {"long.csv": [f"line {at}\r" * (at % 3) for at in range(300)], "short.csv": ["header"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    found = export_lines.read_lines(small_blocks, f"{tmp_path}/*.csv").collect()
+    assert len({row.line_id for row in found}) == 301
+    assert_same_rows(
+        [(Path(row.file_name).name, row.line_no, row.line_text) for row in found],
+        [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)],
+    )
+
+
+def test_ingestion_straight_from_files(spark, tmp_path):
+    record = '35;"chef";"single";;"no";12.5;"no";"no";"cellular";3;"may";60;1;-1;0;"unknown";"yes"'
+    (tmp_path / "monday.csv").write_text(f"header\n{record}\n{record[:30]}\n")
+    output = str(tmp_path / "output")
+    rows = ingestion.ingest_contact_files(spark, str(tmp_path), files="*.csv", output_dir=output)
+    assert_same_rows(rows.select("age", "education", "balance", "y"), [(35, None, 12.5, "yes")])
+    assert_same_rows(read_table(spark, output, "rejected_lines").select("line_no"), [(3,)])
+
+
 def test_a_rerun_of_ingestion_replaces_both_outputs(spark, data_dir, tmp_path):
     for _ in range(2):
         ingestion.ingest_contact_files(spark, data_dir, output_dir=str(tmp_path))

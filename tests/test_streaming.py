@@ -99,8 +99,7 @@ def test_online_model_learns_from_uneven_batches(spark, data_dir, tmp_path):
     landing.mkdir()
 
     pq.write_table(nothing, landing / "part-0.parquet")
-    with pytest.raises(NotFoundError):
-        learning.stream_logistic_update(spark, str(tmp_path), output_dir=output)
+    assert learning.stream_logistic_update(spark, str(tmp_path), output_dir=output).isEmpty()
     batches = [train.slice(0, 700), nothing, train.slice(700), few_takers]
     for part, batch in enumerate(batches, start=1):
         pq.write_table(batch, landing / f"part-{part}.parquet")
