@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.codegen import compiled_in_pieces
-from propensity.functions.decisions import TIERS, Tier, direction, percent_text, tier
+from propensity.functions.decisions import TIERS, Tier, classify, direction, percent_text, tier
 from propensity.models.scorecard import Scorecard, contributions
 from propensity.operators.copies import drop_redeliveries
 from propensity.operators.ranking import rank_within, share_of
@@ -31,6 +31,11 @@ def recommend(scored: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     )
 
 
+def predicted_outcome() -> Column:
+    """The verdict at the default threshold, in the words that the scoring form shows."""
+    return F.when(classify() == 1, "Subscribe").otherwise("Not Subscribe")
+
+
 def decisions(thresholds: Sequence[float] = DECISION_THRESHOLDS) -> Column:
     """An array with a scored record's yes or no at each threshold."""
     verdicts = []

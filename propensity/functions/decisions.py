@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DEFAULT_THRESHOLD = 0.5
 # The cut for campaigns in which a missed taker costs more than a wasted call.
 OUTREACH_THRESHOLD = 0.3
+# The cut that the dashboard starts from.
+DASHBOARD_THRESHOLD = 0.15
 # Log odds are clipped to this size before they are exponentiated.
 MAX_LOG_ODDS = 500.0
 

@@ -19,8 +19,9 @@ accepts at least one step, so it never takes more passes than the literal way.
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
 
-from propensity.models.objective import Block, Measurement, Probe, Slots, sum_blocks
+from propensity.models.objective import Measurement, Probe, Slots, read_blocks, sum_blocks
 
 # How far a replay may leave its guess and be accepted. The error left is a small fraction of this.
 EXACT = 1e-10
@@ -166,24 +167,25 @@ def descend(runs: Iterable[Descent], measure: Measure) -> int:
 
 
 def descend_in_memory(
-    blocks: Sequence[Block], slots: Slots, rate: float, n_steps: int, trainable: np.ndarray
+    rows: pa.Table, slots: Slots, rate: float, n_steps: int, trainable: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and last loss of a run from zero, for rows that one task holds.
+    """The weights and last loss of a run from zero, for encoded rows that one task holds.
 
     A single dense block is so cheap to read that taking its steps one by one is the faster way.
     """
+    batches = rows.combine_chunks().to_batches()
 
     def measure(probes: Sequence[Probe]) -> list[Measurement]:
-        return sum_blocks(blocks, probes, slots).measurements()
+        return sum_blocks(read_blocks(batches, slots), probes, slots).measurements()
 
-    weights = np.zeros(slots.width)
-    if len(blocks) > 1 or slots.n_dense < slots.width:
+    weights, first_block = np.zeros(slots.width), next(read_blocks(batches, slots))
+    if first_block.dense.shape != (slots.width, rows.num_rows):
         run = Descent(weights, rate, [n_steps], trainable)
         descend([run], measure)
         return run.weights_after[n_steps], run.losses[-1]
 
     # The sigmoid of a score is (1 + tanh(score / 2)) / 2, which cannot overflow.
-    halved = blocks[0].dense / 2
+    halved = first_block.dense / 2
     pull = halved * (rate * trainable / halved.shape[1])[:, None]
     for _ in range(n_steps):
         before = weights

@@ -30,10 +30,13 @@ from propensity.models.preparation import Preparation
 cloudpickle.register_pickle_by_value(objective)
 cloudpickle.register_pickle_by_value(descent)
 
+# The cost of full curvature grows with the square of the levels that get it.
 MAX_DENSE_LEVELS = 120
 # Partial sums beyond this size are added up on the cluster, this many at a time, before collection.
 _MAX_COLLECTED_BYTES = 8 * 2**20
 _FAN_IN = 64
+# Where cores would idle, an input partition is shared between up to this many tasks.
+_MAX_SPREAD = 8
 
 
 def encode(table: DataFrame, preparation: Preparation, keep: Sequence[str] = ()) -> DataFrame:
@@ -111,16 +114,16 @@ def cached_design(train: DataFrame, preparation: Preparation) -> AbstractContext
 
 @contextmanager
 def cache_encoded(encoded: DataFrame, preparation: Preparation, slots: Slots) -> Iterator[Design]:
-    """Keeps encoded rows on the executors, spread over at least one task per core.
+    """Keeps encoded rows on the executors for the passes made inside the block.
 
     They are cached as packed blocks, so a pass copies bytes instead of converting every row again.
     The cache spills to disk and keeps its lineage: what a lost executor held is simply rebuilt.
     """
     n_partitions = encoded.rdd.getNumPartitions()
-    n_cores = encoded.sparkSession.sparkContext.defaultParallelism
+    n_useful = min(encoded.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD * n_partitions)
     blocks = encoded.mapInArrow(pack, "block binary")
-    if n_partitions < n_cores:
-        blocks, n_partitions = blocks.repartition(n_cores), n_cores
+    if n_partitions < n_useful:
+        blocks, n_partitions = blocks.repartition(n_useful), n_useful
     blocks.persist()
     try:
         yield Design(blocks, n_partitions, preparation, slots)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
+from propensity.functions.cells import column
+from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import sigmoid
 from propensity.functions.literals import array_literal
 from propensity.models.descent import EXACT, Descent, descend
@@ -23,7 +25,7 @@ from propensity.models.design import Design, cached_design
 from propensity.models.newton import minimise
 from propensity.models.objective import Slots
 from propensity.models.preparation import Preparation, Term
-from propensity.models.scorecard import Scorecard, log_odds
+from propensity.models.scorecard import Scorecard, level_entries, log_odds
 from propensity.models.summary import combine, summarise_classes
 from propensity.operators.features import Features
 from propensity.sources.small_tables import small_table
@@ -173,8 +175,16 @@ def score_side_by_side(records: DataFrame, models: Sequence[LogisticModel]) -> D
     """One row per record and model, adding ``model_no`` (from 0) and ``probability``."""
     for model in models:
         model.preparation.require_features(records)
-    each = records.withColumn("model_no", F.explode(array_literal(range(len(models)), "int")))
-    return each.withColumn("probability", sigmoid(log_odds(models, F.col("model_no"))))
+    # Levels are looked up once per record, before it is repeated for the models.
+    lookups = {name: compiled_in_pieces(entry) for name, entry in level_entries(models).items()}
+    stored_as = {feature: f"entry_{at}" for at, feature in enumerate(lookups)}
+    entries = {feature: column(name) for feature, name in stored_as.items()}
+    return (
+        records.withColumns({stored_as[feature]: lookup for feature, lookup in lookups.items()})
+        .withColumn("model_no", F.explode(array_literal(range(len(models)), "int")))
+        .withColumn("probability", sigmoid(log_odds(models, F.col("model_no"), entries)))
+        .drop(*stored_as.values())
+    )
 
 
 def trainable_slots(preparation: Preparation, slots: Slots, without: str | None) -> np.ndarray:

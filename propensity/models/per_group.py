@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.concurrency import parallelism, run_together
@@ -18,22 +18,23 @@ from propensity.functions.literals import array_literal
 from propensity.models.descent import descend_in_memory
 from propensity.models.design import assign_slots, cache_encoded, encode, encoded_names
 from propensity.models.logistic import Schedule, fit_schedules, trainable_slots
-from propensity.models.objective import Slots, read_blocks
+from propensity.models.objective import Slots
 from propensity.models.preparation import Preparation
 from propensity.sources.small_tables import collect_small, small_table
 from propensity.sources.storage import scratch_folder
 
-# The most rows that one task fits or scores for a single group.
-MAX_TASK_ROWS = 100_000
+# A smaller group is never worth spreading, and a larger one never goes to a single task.
+_FEW_ROWS, _MANY_ROWS = 20_000, 1_000_000
 _RESULT_COLUMNS = "n_train bigint, final_loss double, weights array<double>"
 
 
+def rows_per_task(spark: SparkSession, n_train: int) -> int:
+    """The largest group that one task can take on without holding up the others."""
+    return min(max(n_train // (4 * parallelism(spark)), _FEW_ROWS), _MANY_ROWS)
+
+
 def fit_per_group(
-    train: DataFrame,
-    preparation: Preparation,
-    key: str,
-    schedule: Schedule = Schedule(),
-    max_task_rows: int = MAX_TASK_ROWS,
+    train: DataFrame, preparation: Preparation, key: str, schedule: Schedule, max_task_rows: int
 ) -> DataFrame:
     """Per non-null ``key``: ``n_train``, ``final_loss`` and ``weights``, the bias first."""
     encoded = encode(train.where(F.col(key).isNotNull()), preparation, keep=[key])
@@ -53,11 +54,7 @@ def fit_per_group(
 
 
 def score_per_group(
-    rows: DataFrame,
-    models: DataFrame,
-    preparation: Preparation,
-    key: str,
-    max_task_rows: int = MAX_TASK_ROWS,
+    rows: DataFrame, models: DataFrame, preparation: Preparation, key: str, max_task_rows: int
 ) -> DataFrame:
     """``key``, ``label`` and the ``probability`` under its group's model, for rows that have one.
 
@@ -120,13 +117,12 @@ def _fit_in_tasks(
     trainable = trainable_slots(preparation, slots, schedule.without)
 
     def fit(rows: pa.Table) -> pa.Table:
-        blocks = list(read_blocks(rows.drop_columns(key).combine_chunks().to_batches(), slots))
-        weights, final_loss = descend_in_memory(blocks, slots, rate, n_steps, trainable)
+        weights, loss = descend_in_memory(rows.drop_columns(key), slots, rate, n_steps, trainable)
         return pa.table(
             {
                 key: rows[key][:1],
                 "n_train": [rows.num_rows],
-                "final_loss": [final_loss],
+                "final_loss": [loss],
                 "weights": [weights[slots.of_term]],
             }
         )

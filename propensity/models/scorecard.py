@@ -5,7 +5,7 @@ A categorical feature contributes one looked-up weight instead of a product per
 expression grows with the number of features, not with the vocabulary or the number of models.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -34,21 +34,40 @@ class Scorecard:
     square_weights: dict[str, float] = field(default_factory=dict)
 
 
-def contributions(cards: Sequence[Scorecard], choice: Column | None = None) -> dict[str, Column]:
-    """What each feature adds to the log odds. With several cards, a row's ``choice`` picks one."""
+def level_entries(cards: Sequence[Scorecard]) -> dict[str, Column]:
+    """Per categorical feature, the entry that a record's value has in the cards' weight tables."""
+    entries = {}
+    for name in dict.fromkeys(name for card in cards for name in card.preparation.vocabularies):
+        known = _known_values(name, cards)
+        entries[name] = F.coalesce(position_in(cells.text(name), known), F.lit(len(known) + 1))
+    return entries
+
+
+def contributions(
+    cards: Sequence[Scorecard],
+    choice: Column | None = None,
+    entries: Mapping[str, Column] | None = None,
+) -> dict[str, Column]:
+    """What each feature adds to the log odds. With several cards, a row's ``choice`` picks one.
+
+    ``entries`` names columns that already hold the :func:`level_entries`.
+    """
     numeric = dict.fromkeys(name for card in cards for name in card.preparation.scales)
-    categorical = dict.fromkeys(name for card in cards for name in card.preparation.vocabularies)
     parts = {name: _number_contribution(name, cards, choice) for name in numeric}
-    for name in categorical:
-        part = _level_contribution(name, cards, choice)
+    for name, entry in (entries or level_entries(cards)).items():
+        part = _level_weights(name, cards, choice)[entry]
         parts[name] = parts[name] + part if name in parts else part
     return parts
 
 
-def log_odds(cards: Sequence[Scorecard], choice: Column | None = None) -> Column:
-    """The bias plus every contribution; never null."""
+def log_odds(
+    cards: Sequence[Scorecard],
+    choice: Column | None = None,
+    entries: Mapping[str, Column] | None = None,
+) -> Column:
+    """The bias plus all :func:`contributions`; never null."""
     bias = _chosen([card.bias for card in cards], choice)
-    return compiled_in_pieces(sum(contributions(cards, choice).values(), F.lit(bias)))
+    return compiled_in_pieces(sum(contributions(cards, choice, entries).values(), F.lit(bias)))
 
 
 def _chosen(values: Sequence[float], choice: Column | None) -> Column | float:
@@ -66,19 +85,21 @@ def _number_contribution(name: str, cards: Sequence[Scorecard], choice: Column |
     return value * (value * _chosen(square_weights, choice) + weight)
 
 
-def _level_contribution(name: str, cards: Sequence[Scorecard], choice: Column | None) -> Column:
-    vocabularies = [card.preparation.vocabularies.get(name, _UNUSED_LEVELS) for card in cards]
-    sentinels = [card.preparation.sentinel for card in cards]
-    known = sorted({*sentinels, *(level for levels, _ in vocabularies for level in levels)})
+def _known_values(name: str, cards: Sequence[Scorecard]) -> list[str]:
+    values = {card.preparation.sentinel for card in cards}
+    for card in cards:
+        values.update(card.preparation.vocabularies.get(name, _UNUSED_LEVELS).levels)
+    return sorted(values)
 
-    # Each card's table holds the weight for an unseen value, for every known value and for null.
-    tables = []
-    for card, vocabulary, sentinel in zip(cards, vocabularies, sentinels):
-        weights = {level: card.weights[Term(name, level)] for level in vocabulary.levels}
-        weights[sentinel] = weights.get(vocabulary.mode, 0.0)
-        tables.append([0.0, *(weights.get(value, 0.0) for value in known), weights[sentinel]])
 
-    entry = F.coalesce(position_in(cells.text(name), known), F.lit(len(known) + 1))
+def _level_weights(name: str, cards: Sequence[Scorecard], choice: Column | None) -> Column:
+    """A card's table of weights: for an unseen value, for every known value and for null."""
+    known, tables = _known_values(name, cards), []
+    for card in cards:
+        levels, mode = card.preparation.vocabularies.get(name, _UNUSED_LEVELS)
+        weights = {level: card.weights[Term(name, level)] for level in levels}
+        of_gap = weights[card.preparation.sentinel] = weights.get(mode, 0.0)
+        tables.append([0.0, *(weights.get(value, 0.0) for value in known), of_gap])
     if len(cards) == 1:
-        return array_literal(tables[0], "double")[entry]
-    return array_literal(tables, "array<double>")[choice][entry]
+        return array_literal(tables[0], "double")
+    return array_literal(tables, "array<double>")[choice]

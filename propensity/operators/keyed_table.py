@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from propensity.functions.cells import column
 from propensity.operators.copies import latest_per_key
-from propensity.sources.versions import OutputFolder, read_paths
+from propensity.sources.versions import OutputFolder, Schema, read_paths
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -25,26 +23,24 @@ class KeyedTable:
     """
 
     folder: OutputFolder
-    schema: StructType
     key: str
     order: Sequence[str]
     snapshot_every: int = 16
 
     def merge(self, batch: DataFrame, number: int | None = None, **alongside: DataFrame) -> None:
         """Inserts new keys and replaces older rows. Tables ``alongside`` join the same version."""
-        batch = batch.select(*map(column, self.schema.names))
         paths = self._paths(before=number)
         if 0 < len(paths) < self.snapshot_every:
             merged = {_CHANGES: self._winners(batch)}
         else:
-            stored = read_paths(self.folder.spark, paths, self.schema)
+            stored = read_paths(self.folder.spark, paths, batch.schema)
             merged = {_SNAPSHOT: self._winners(stored.unionByName(batch))}
         self.folder.publish(merged | alongside, number)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, schema: Schema | None = None) -> DataFrame:
+        """The current row of every key. With a ``schema``, the table may be as yet unwritten."""
         paths = self._paths()
-        rows = read_paths(self.folder.spark, paths, self.schema)
+        rows = read_paths(self.folder.spark, paths, schema)
         return self._winners(rows) if len(paths) > 1 else rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.decisions import DEFAULT_THRESHOLD, OUTREACH_THRESHOLD
+from propensity.functions.decisions import (
+    DASHBOARD_THRESHOLD,
+    DEFAULT_THRESHOLD,
+    OUTREACH_THRESHOLD,
+)
 from propensity.functions.metrics import COUNTS
 from propensity.models.store import CURRENT_MODEL, load_logistic
 from propensity.operators import curves, evaluation, thresholds
@@ -115,7 +119,7 @@ def evaluation_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    chosen: Sequence[float] = (DEFAULT_THRESHOLD, OUTREACH_THRESHOLD, 0.15),
+    chosen: Sequence[float] = (DEFAULT_THRESHOLD, OUTREACH_THRESHOLD, DASHBOARD_THRESHOLD),
     model_name: str = CURRENT_MODEL,
     model_dir: str | None = None,
     output_dir: str | None = None,

@@ -14,6 +14,7 @@ from propensity.operators.outcomes import (
     unusable_outcomes,
 )
 from propensity.plans.inputs import request_table, scored_requests
+from propensity.sources.storage import new_folder
 from propensity.sources.tables import read_table
 from propensity.sources.versions import OutputFolder
 
@@ -86,10 +87,13 @@ def merge_outcomes(
     requests = requests.select("request_id", *inputs)
     outcomes = read_table(spark, data_dir, "request_outcomes")
 
-    output = OutputFolder.at(spark, output_dir, "labelled-requests")
-    schema = labelled_requests(requests, outcomes).schema
-    table = KeyedTable(output, schema, "request_id", REPORT_ORDER)
+    table = labelled_request_table(spark, output_dir or new_folder(spark, "labelled-requests"))
     for batch in in_time_order(outcomes, n_batches):
         unusable = unusable_outcomes(requests, batch)
         table.merge(labelled_requests(requests, batch), set_aside=unusable)
     return table.read().select("request_id", "outcome_id", *inputs, OUTCOME.name)
+
+
+def labelled_request_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`merge_outcomes` keeps, for retraining to read."""
+    return KeyedTable(OutputFolder(spark, output_dir), "request_id", REPORT_ORDER)

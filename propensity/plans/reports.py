@@ -50,7 +50,7 @@ def publish_model(
     """Makes the model among a job's tables the current one in ``model_dir``, if one is given."""
     if model_dir and model_dir != output_dir:
         model = {name: table for name, table in tables.items() if name in _MODEL_TABLES}
-        OutputFolder(spark, model_dir).publish(model)
+        OutputFolder.at(spark, model_dir, "model").publish(model)
 
 
 def exploration(table: DataFrame, features: Features) -> Tables:

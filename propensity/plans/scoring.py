@@ -23,8 +23,8 @@ from propensity.operators import sketches
 from propensity.operators.copies import drop_redeliveries, latest_per_key
 from propensity.plans.inputs import scored_requests
 from propensity.plans.preparation import complete_records
+from propensity.plans.reports import publish
 from propensity.sources.tables import REQUEST_ORDER, read_table
-from propensity.sources.versions import OutputFolder
 
 
 def score_records(
@@ -44,7 +44,7 @@ def score_records(
     model = load_logistic(spark, model_dir or data_dir, model_name)
     records = drop_redeliveries(read_table(spark, data_dir, table), id_column)
     advised = targeting.recommend(model.score(records))
-    stored = OutputFolder.at(spark, output_dir, "scores").publish({"scores": advised})["scores"]
+    stored = publish(spark, "scores", {"scores": advised}, output_dir)["scores"]
     return stored.select(id_column, "probability", "probability_pct", "tier", "colour", "advice")
 
 
@@ -62,13 +62,11 @@ def score_form_entries(
     standard thresholds.
     """
     model = load_logistic(spark, model_dir or data_dir, model_name)
-    outcome = F.when(classify() == 1, "Subscribe").otherwise("Not Subscribe")
     scored = model.score(complete_records(spark, data_dir)).withColumns(
-        {"outcome": outcome, "decisions": targeting.decisions()}
+        {"outcome": targeting.predicted_outcome(), "decisions": targeting.decisions()}
     )
-    with OutputFolder.at(spark, output_dir, "form-scores").new_version() as version:
-        stored = version.write("scores", targeting.recommend(scored))
-    return stored.select("entry_id", "probability", "outcome", "tier")
+    stored = publish(spark, "form-scores", {"scores": targeting.recommend(scored)}, output_dir)
+    return stored["scores"].select("entry_id", "probability", "outcome", "tier")
 
 
 def logistic_score(

@@ -1,15 +1,28 @@
 """End-to-end jobs that run from raw input to a saved model and every report about it."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.analysis import coefficients, experiments
 from propensity.analysis.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
 from propensity.analysis.targeting import recommend
+from propensity.concurrency import run_together
 from propensity.functions.cells import OUTCOME
-from propensity.functions.decisions import DEFAULT_THRESHOLD, OUTREACH_THRESHOLD
+from propensity.functions.decisions import (
+    DASHBOARD_THRESHOLD,
+    DEFAULT_THRESHOLD,
+    OUTREACH_THRESHOLD,
+)
 from propensity.models.design import cached_design
-from propensity.models.logistic import LEARNING_RATE, N_STEPS, Schedule, fit_schedules
+from propensity.models.logistic import (
+    LEARNING_RATE,
+    N_STEPS,
+    LogisticModel,
+    Schedule,
+    fit_schedules,
+)
 from propensity.models.preparation import Preparation
 from propensity.operators import profiling
 from propensity.operators.split import SEED, TEST, TEST_SHARE, Holdout
@@ -22,6 +35,9 @@ from propensity.sources.small_tables import computed_once, side_by_side
 from propensity.sources.tables import LEAKING_FEATURE, read_table, require_columns
 from propensity.sources.versions import OutputFolder
 
+# The dashboard trains longer and faster than the default, and so comes much closer to convergence.
+DASHBOARD_SCHEDULE = Schedule(learning_rate=0.1, n_steps=3000)
+
 
 def full_study(
     spark: SparkSession,
@@ -45,18 +61,19 @@ def full_study(
     contacts = read_table(spark, data_dir, table)
     require_columns(contacts, ["row_id", LEAKING_FEATURE, OUTCOME.name], table)
     holdout = split_rows(contacts, table, test_share, seed)
-    preparation, tables = _describe(holdout, feature_dictionary(spark, data_dir))
+    train, tables = reports.preparation(holdout)
 
-    with cached_design(holdout.train, preparation) as design:
+    with cached_design(holdout.train, Preparation.for_logistic(train, holdout.features)) as design:
         fits = fit_schedules(design, [chosen, *studied])
+        model = fits[chosen]
         results = computed_once(experiments.evaluate_fits(holdout.test, fits, GRID_THRESHOLDS))
-        tables |= reports.tuning(design, holdout.test, results, LEAKING_FEATURE)
-
-    model = fits[chosen]
-    swept = reports.sweep_splits(model.score(holdout.labelled), REPORT_GRID)
-    tables |= reports.training(holdout, model, swept, model_name)
-    tables |= reports.evaluations(holdout, model, swept, [DEFAULT_THRESHOLD, OUTREACH_THRESHOLD])
-    tables |= reports.threshold_analysis(swept, REPORT_GRID)
+        evaluated_at = [DEFAULT_THRESHOLD, OUTREACH_THRESHOLD]
+        tables |= _all_of(
+            spark,
+            lambda: reports.tuning(design, holdout.test, results, LEAKING_FEATURE),
+            lambda: _describe(holdout, feature_dictionary(spark, data_dir)),
+            lambda: _assess(holdout, model, model_name, REPORT_GRID, evaluated_at),
+        )
     tables |= reports.explanation(tables["model_terms"], results, ablated, coefficients.TOP_N)
     tables["example_score"] = recommend(model.score(holdout.test.orderBy("split_key").limit(1)))
 
@@ -71,9 +88,9 @@ def dashboard_refresh(
     data_dir: str,
     *,
     files: str | None = None,
-    learning_rate: float = 0.1,
-    n_steps: int = 3000,
-    threshold: float = 0.15,
+    learning_rate: float = DASHBOARD_SCHEDULE.learning_rate,
+    n_steps: int = DASHBOARD_SCHEDULE.n_steps,
+    threshold: float = DASHBOARD_THRESHOLD,
     top_n: int = coefficients.TOP_N,
     model_name: str = "dashboard",
     output_dir: str | None = None,
@@ -88,27 +105,47 @@ def dashboard_refresh(
     with OutputFolder.at(spark, output_dir, "dashboard").new_version() as version:
         contacts = version.write_all(sorted_lines(spark, data_dir, files))["contacts"]
         holdout = split_rows(contacts, "the export files")
-        preparation, tables = _describe(holdout, feature_dictionary(spark, data_dir))
+        train, tables = reports.preparation(holdout)
+        preparation = Preparation.for_logistic(train, holdout.features)
         with cached_design(holdout.train, preparation) as design:
             model = fit_schedules(design, [schedule])[schedule]
-
-        swept = reports.sweep_splits(model.score(holdout.labelled), [*DASHBOARD_GRID, threshold])
-        tables |= reports.training(holdout, model, swept, model_name)
-        tables |= reports.evaluations(holdout, model, swept, [threshold])
-        tables |= reports.threshold_analysis(swept, DASHBOARD_GRID)
+        tables |= _all_of(
+            spark,
+            lambda: _describe(holdout, feature_dictionary(spark, data_dir)),
+            lambda: _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold]),
+        )
         tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
         stored = version.write_all(tables)
     reports.publish_model(spark, tables, model_dir, output_dir)
     return stored["thresholds"].drop("extra_tp", "extra_fp")
 
 
-def _describe(holdout: Holdout, dictionary: DataFrame) -> tuple[Preparation, Tables]:
-    """The fitted preparation, and the tables about the data that need no model."""
-    train, tables = reports.preparation(holdout)
-    preparation = Preparation.for_logistic(train, holdout.features)
-    tables |= reports.exploration(holdout.rows, holdout.features)
+def _all_of(spark: SparkSession, *sections: Callable[[], Tables]) -> Tables:
+    """The tables of several independent sections of a study, worked on at the same time."""
+    built = run_together(spark, lambda build: build(), sections)
+    return {name: table for section in built for name, table in section.items()}
+
+
+def _describe(holdout: Holdout, dictionary: DataFrame) -> Tables:
+    """The tables about the raw data."""
     catalog = profiling.feature_catalog(holdout.rows, holdout.features, dictionary)
-    return preparation, tables | {"feature_catalog": catalog}
+    return reports.exploration(holdout.rows, holdout.features) | {"feature_catalog": catalog}
+
+
+def _assess(
+    holdout: Holdout,
+    model: LogisticModel,
+    model_name: str,
+    grid: Sequence[float],
+    chosen: Sequence[float],
+) -> Tables:
+    """The tables about one model: its training, its evaluation and its thresholds."""
+    swept = reports.sweep_splits(model.score(holdout.labelled), [*grid, *chosen])
+    return (
+        reports.training(holdout, model, swept, model_name)
+        | reports.evaluations(holdout, model, swept, chosen)
+        | reports.threshold_analysis(swept, grid)
+    )
 
 
 def _findings(study: Tables) -> DataFrame:

@@ -13,11 +13,12 @@ from propensity.models.logistic import (
     Schedule,
     fit_converged,
     fit_logistic,
-    fit_preparation,
     prepared_design,
 )
+from propensity.models.preparation import Preparation
 from propensity.models.resumable import train_with_progress
 from propensity.models.store import logistic_tables, preparation_table
+from propensity.models.summary import summarise
 from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
@@ -148,16 +149,19 @@ def logistic_by_branch(
     *,
     learning_rate: float = LEARNING_RATE,
     n_steps: int = N_STEPS,
-    max_task_rows: int = per_group.MAX_TASK_ROWS,
+    max_task_rows: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train one logistic model per branch on a shared preparation, and test each on its branch.
 
-    Also publishes every branch's bias and weights, and the preparation they apply to.
+    Also publishes every branch's bias and weights, and the preparation they apply to. A branch
+    with more than ``max_task_rows``, by default a fair share of the work, is fitted by many tasks.
     """
     key, holdout = "branch_id", split_table(spark, data_dir)
-    shared = fit_preparation(holdout.train, holdout.features)
+    train = summarise(holdout.train, holdout.features)
+    shared = Preparation.for_logistic(train, holdout.features)
     schedule = Schedule(learning_rate, n_steps)
+    max_task_rows = max_task_rows or per_group.rows_per_task(spark, train.n_rows)
     with OutputFolder.at(spark, output_dir, "branch-models").new_version() as version:
         fitted = per_group.fit_per_group(holdout.train, shared, key, schedule, max_task_rows)
         models = version.write("branch_models", fitted)

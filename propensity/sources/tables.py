@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.errors import InvalidInputError, NotFoundError
 from propensity.sources import storage
-from propensity.sources.versions import OutputFolder
+from propensity.sources.versions import OutputFolder, added_to, read_paths
 
 # What is known about a call, in the column order of the bank's exports.
 CALL_FEATURES = {
@@ -70,9 +70,14 @@ def table_folder(spark: SparkSession, folder: str, name: str) -> str:
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: str | None = None
 ) -> DataFrame:
-    """Reads an input table or a job's output, by default with the columns and types that it has."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_folder(spark, folder, name)}/{name}.parquet")
+    """Reads an input table or a job's output, by default with the columns and types that it has.
+
+    A table that a stream appends to is read whole.
+    """
+    output = OutputFolder(spark, folder)
+    if output.holds(added_to(name)):
+        return output.appended(name, schema)
+    return read_paths(spark, [f"{table_folder(spark, folder, name)}/{name}.parquet"], schema)
 
 
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:

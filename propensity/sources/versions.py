@@ -17,15 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from propensity.concurrency import run_together
+from propensity.errors import NotFoundError
 from propensity.sources import storage
 from propensity.sources.small_tables import small_table
 
+Schema = StructType | str
+
 _log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 _MARKER_PATH = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-\w+)/{_MARKER}")
 
 
+def added_to(name: str) -> str:
+    """The name under which a version adds rows to a table instead of replacing it."""
+    return f"{name}_added"
+
+
 @dataclass(frozen=True)
 class Version:
     """One numbered set of Parquet tables."""
@@ -35,13 +43,16 @@ class Version:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where a table of this version is stored."""
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
+        """Whether this version includes the table."""
         return storage.exists(self.spark, self.path(name))
 
-    def read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def read(self, name: str, schema: Schema) -> DataFrame:
+        """One of this version's tables."""
+        return read_paths(self.spark, [self.path(name)], schema)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Stores a table and returns the stored copy."""
@@ -108,18 +119,20 @@ class OutputFolder:
         with self.new_version(number) as version:
             return version.write_all(tables)
 
-    def appended(self, name: str, schema: StructType | str) -> DataFrame:
+    def appended(self, name: str, schema: Schema | None) -> DataFrame:
         """A table to which every version adds rows; empty before the first version."""
-        return read_paths(self.spark, [v.path(name) for v in self.versions()], schema)
+        return read_paths(self.spark, [v.path(added_to(name)) for v in self.versions()], schema)
 
-    def current(self, name: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    def current(self, name: str, schema: Schema, before: int | None = None) -> DataFrame:
         """A table that every version replaces; empty before the first version."""
         latest = self.latest(before)
         return read_paths(self.spark, [latest.path(name)] if latest else [], schema)
 
 
-def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The rows of any number of Parquet tables with one schema."""
-    if not paths:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: Schema | None) -> DataFrame:
+    """The rows of several Parquet tables with one schema. If that is given, there may be none."""
+    if paths:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+    if schema is None:
+        raise NotFoundError("No version of the table has been published yet.")
+    return small_table(spark, [], schema)

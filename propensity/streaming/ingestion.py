@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.sources import export_lines
-from propensity.sources.versions import OutputFolder
+from propensity.sources.versions import OutputFolder, added_to
 from propensity.streaming.runner import Pace, read_stream, run_stream
 
 _TALLIES = "file_name string, n_accepted bigint, n_rejected bigint, n_yes bigint, n_unknown bigint"
@@ -21,15 +21,13 @@ def stream_ingest_files(
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
         checked = export_lines.check_lines(lines)
+        sorted_lines = {
+            added_to("contacts"): export_lines.accepted_records(checked),
+            added_to("rejected_lines"): export_lines.rejected_lines(checked),
+        }
         with output.new_version(batch_id) as version:
-            stored = version.write_all(
-                {
-                    "contacts": export_lines.accepted_records(checked),
-                    "rejected_lines": export_lines.rejected_lines(checked),
-                }
-            )
-            tallies = export_lines.file_tallies(lines, stored["contacts"], stored["rejected_lines"])
-            version.write("tallies", tallies)
+            accepted, rejected = version.write_all(sorted_lines).values()
+            version.write(added_to("tallies"), export_lines.file_tallies(lines, accepted, rejected))
 
     run_stream(read_stream(spark, data_dir, "contact_lines", pace), ingest, output, pace)
     return export_lines.add_tallies(output.appended("tallies", _TALLIES))

@@ -8,7 +8,7 @@ from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.models.store import CURRENT_MODEL
 from propensity.operators.evaluation import classification_metrics, usable_scores
 from propensity.sources.storage import scratch_folder
-from propensity.sources.versions import OutputFolder
+from propensity.sources.versions import OutputFolder, added_to
 from propensity.streaming.runner import Pace, read_stream, remembered, run_stream
 from propensity.streaming.scoring import scored_request_stream
 
@@ -88,6 +88,7 @@ def _arrivals(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _match(arrivals: DataFrame, waiting: DataFrame, within_days: int) -> dict[str, DataFrame]:
+    """Settles every outcome whose request is known by now. The others keep waiting."""
     is_outcome = F.col("outcome_id").isNotNull()
     requests = arrivals.where(~is_outcome).select("request_id", "requested_at", "probability")
     outcomes = arrivals.where(is_outcome).select(*waiting.columns).unionByName(waiting)
@@ -104,4 +105,5 @@ def _match(arrivals: DataFrame, waiting: DataFrame, within_days: int) -> dict[st
             (classify() == F.col("label")).alias("correct"),
         )
     )
-    return {"matches": matches, "waiting": outcomes.join(requests, "request_id", "left_anti")}
+    still_waiting = outcomes.join(requests, "request_id", "left_anti")
+    return {added_to("matches"): matches, "waiting": still_waiting}

@@ -8,7 +8,7 @@ from propensity.functions.decisions import classify, tier
 from propensity.models.store import CURRENT_MODEL, load_logistic
 from propensity.operators.keyed_table import KeyedTable
 from propensity.sources.tables import REQUEST_ORDER
-from propensity.sources.versions import OutputFolder
+from propensity.sources.versions import OutputFolder, added_to
 from propensity.streaming.runner import Pace, first_arrivals, read_stream, run_stream
 
 # A request that takes longer than this to arrive counts as late.
@@ -36,7 +36,7 @@ def stream_score_requests(
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Append each request's score to a table once, however often or late it is redelivered."""
+    """Append each request's score to ``scores`` once, however often or late it is redelivered."""
     scored = scored_request_stream(spark, data_dir, model_name, model_dir, pace)
     scores = first_arrivals(scored.select("request_id", "probability"), "request_id").select(
         "request_id",
@@ -47,7 +47,7 @@ def stream_score_requests(
     output = OutputFolder.at(spark, output_dir, "stream-scores")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        output.publish({"scores": batch}, batch_id)
+        output.publish({added_to("scores"): batch}, batch_id)
 
     run_stream(scores, append, output, pace)
     return output.appended("scores", scores.schema)
@@ -105,6 +105,11 @@ def stream_client_scores(
         .select("client_id", *REQUEST_ORDER, "branch_id", "probability", tier().alias("tier"))
     )
     output = OutputFolder.at(spark, output_dir, "stream-client-scores")
-    clients = KeyedTable(output, scores.schema, "client_id", REQUEST_ORDER)
+    clients = client_score_table(spark, output.path)
     run_stream(scores, clients.merge, output, pace)
-    return clients.read().drop("requested_at")
+    return clients.read(scores.schema).drop("requested_at")
+
+
+def client_score_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`stream_client_scores` keeps, for other jobs to read."""
+    return KeyedTable(OutputFolder(spark, output_dir), "client_id", REQUEST_ORDER)

@@ -27,8 +27,8 @@ class Problem:
         truth = chance_of_yes(self.matrix.clip(-3, 3), chance.normal(size=width) - np.eye(width)[0])
         self.labels = (chance.random(n_rows) < truth).astype(np.int32)
         self.slots = Slots(np.arange(width), 3, n_dense or width)
-        batch = pa.record_batch([self.labels, *numbers, *terms], names=list("labcde"))
-        self.blocks = list(read_blocks([batch], self.slots))
+        self.rows = pa.table([self.labels, *numbers, *terms], names=list("labcde"))
+        self.blocks = list(read_blocks(self.rows.to_batches(), self.slots))
 
     def measure(self, probes):
         return sum_blocks(self.blocks, probes, self.slots).measurements()
@@ -106,7 +106,7 @@ def test_any_small_problem_matches_in_no_more_passes_than_steps(n_rows, rate, n_
 def test_rows_held_by_one_task(n_rows, n_dense):
     problem = Problem(n_rows, n_dense=n_dense)
     kept = np.arange(problem.slots.width) != 2
-    found, loss = descend_in_memory(problem.blocks, problem.slots, 0.05, 200, kept)
+    found, loss = descend_in_memory(problem.rows, problem.slots, 0.05, 200, kept)
     weights, losses = step_by_step(problem.matrix * kept, problem.labels, 0.05, 200)
     np.testing.assert_allclose([loss, *found], [losses[-1], *weights], rtol=0, atol=1e-10)
 

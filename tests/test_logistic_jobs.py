@@ -126,7 +126,7 @@ def test_pre_call_model_ignores_duration(spark, rough_dir, study, requests, tmp_
     assert read_table(spark, str(tmp_path), "model_terms").where("feature = 'duration'").isEmpty()
 
 
-@pytest.mark.parametrize("max_task_rows", [100_000, 40], ids=["in tasks", "hot branches spread"])
+@pytest.mark.parametrize("max_task_rows", [None, 40], ids=["in tasks", "hot branches spread"])
 def test_branch_models_equal_separate_fits(spark, rough_dir, study, tmp_path, max_task_rows):
     train, test = study.matrix(study.train), study.matrix(study.test)
     metrics, weights = [], []

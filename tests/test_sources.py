@@ -12,7 +12,7 @@ from propensity.sources import export_lines, storage
 from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first, write_delimited
 from propensity.sources.small_tables import small_table
 from propensity.sources.tables import STREAM_SCHEMAS, read_table
-from propensity.sources.versions import OutputFolder
+from propensity.sources.versions import OutputFolder, added_to
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 COLUMNS = {"n": "bigint", "amount": "double", "note": "string"}
@@ -126,9 +126,10 @@ def test_a_version_published_twice_counts_once(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     assert output.appended("numbers", "id long").isEmpty()
     for number in (0, 1, 1):
-        output.publish({"numbers": spark.range(number, number + 1)}, number)
-    assert_same_rows(output.appended("numbers", "id long"), [(0,), (1,)])
-    assert_same_rows(output.current("numbers", "id long", before=1), [(0,)])
+        batch = spark.range(number, number + 1)
+        output.publish({added_to("numbers"): batch, "last": batch}, number)
+    assert_same_rows(read_table(spark, output.path, "numbers"), [(0,), (1,)])
+    assert_same_rows(output.current("last", "id long", before=1), [(0,)])
 
 
 def test_merging_in_any_order_or_twice_keeps_the_newest_row(spark, tmp_path):
@@ -136,7 +137,7 @@ def test_merging_in_any_order_or_twice_keeps_the_newest_row(spark, tmp_path):
     batches = [[("a", 2), ("b", 1)], late, [("b", 4)], late, [("d", 0)]]
     tables = [small_table(spark, batch, "key string, time int") for batch in batches]
     output = OutputFolder(spark, str(tmp_path))
-    stored = KeyedTable(output, tables[0].schema, "key", ["time"], snapshot_every=3)
+    stored = KeyedTable(output, "key", ["time"], snapshot_every=3)
     for table in tables:
         stored.merge(table)
     assert_same_rows(stored.read(), [("a", 2), ("b", 4), ("c", 5), ("d", 0)])

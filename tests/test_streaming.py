@@ -72,7 +72,7 @@ def test_stream_matches_sql_after_crashes_and_restarts(spark, rough_dir, tmp_pat
     assert [version.number for version in output.versions()] == [0, 1, 2]
 
     if job is ingestion.stream_ingest_files:
-        contacts = output.appended("contacts", read_table(spark, output.path, "contacts").schema)
+        contacts = read_table(spark, output.path, "contacts")
         assert_matches_sql(contacts.drop("file_name"), rough_dir, INGESTED_CONTACTS)
 
 
