@@ -22,10 +22,12 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, statement: str, collected: Iterable[Sequence] | None = None
+) -> None:
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result if collected is None else collected, expected.fetchall())
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

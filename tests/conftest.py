@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.job_runs import JobRun
 from tests.rough_data import write_rough_copy
 
 
@@ -48,3 +50,27 @@ def rough_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("rough")
     write_rough_copy(Path(data_dir), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def started_jobs(
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    rough_dir: str,
+    tmp_path_factory: pytest.TempPathFactory,
+) -> Iterator[dict[str, Future]]:
+    """Starts the jobs of a module's selected tests together, since one leaves most cores idle."""
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module and (mark := test.get_closest_marker("runs")):
+            options, output = dict(mark.kwargs), str(tmp_path_factory.mktemp("output"))
+            job = options.pop("job")
+            started[test.nodeid] = pool.submit(JobRun.of, job, spark, rough_dir, output, options)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, started_jobs: dict[str, Future]) -> JobRun:
+    """What the job named by the test's ``runs`` mark did with the rough tables."""
+    return started_jobs[request.node.nodeid].result()

@@ -81,8 +81,14 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, rough_dir, job):
-    result = job(spark, rough_dir)
-    assert_matches_sql(result, rough_dir, STATEMENTS[job])
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
+@pytest.mark.parametrize(
+    "statement",
+    [
+        pytest.param(statement, marks=pytest.mark.runs(job=job), id=job.__name__)
+        for job, statement in STATEMENTS.items()
+    ],
+)
+def test_job_matches_sql(run, rough_dir, statement):
+    assert run.rows
+    assert_matches_sql(run.result, rough_dir, statement, run.rows)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(run.result))

@@ -52,56 +52,65 @@ def best_threshold(study, scores, thresholds, metric="f1"):
     return max(thresholds, key=lambda cut: getattr(study.test_quality(scores, cut), metric))
 
 
+@pytest.mark.runs(job=training.train_logistic_model)
 def test_training_reports_and_saves_a_model_that_scores_like_the_literal_one(
-    spark, rough_dir, study, requests, tmp_path
+    run, spark, rough_dir, study, requests
 ):
-    reports, models = str(tmp_path / "reports"), str(tmp_path / "models")
-    training.train_logistic_model(spark, rough_dir, n_steps=1, model_dir=models)
-    result = training.train_logistic_model(spark, rough_dir, output_dir=reports, model_dir=models)
-
     weights, losses = study.fit(*DEFAULT)
     expected = [
         (name, len(rows), *quality(rows.label.to_numpy(), study.scores(rows)))
         for name, rows in (("train", study.train), ("test", study.test))
     ]
-    assert_same_rows(result, [(*row, len(weights) - 1, losses[-1]) for row in expected])
-    assert_same_rows(read_table(spark, reports, "loss_curve"), enumerate(losses, start=1))
+    assert_same_rows(run.rows, [(*row, len(weights) - 1, losses[-1]) for row in expected])
+    assert_same_rows(run.published("loss_curve"), enumerate(losses, start=1))
     n_unlabelled = study.n_rows - len(study.train) - len(study.test)
-    assert read_table(spark, reports, "unlabelled").count() == n_unlabelled
+    assert run.published("unlabelled").count() == n_unlabelled
 
-    scores = scoring.logistic_score(spark, rough_dir, model_dir=models)
+    scores = scoring.logistic_score(spark, rough_dir, model_dir=run.output_dir)
     literal = zip(requests.request_id.tolist(), study.scores(requests).tolist())
     assert_same_rows(scores.select("request_id", "probability"), literal)
 
 
-def test_fit_on_another_layout(spark, rough_dir):
+def test_retraining_replaces_the_saved_model(spark, data_dir, tmp_path):
+    biases = []
+    for rate in (0.1, 0.2):
+        options = {"learning_rate": rate, "n_steps": 1, "model_dir": str(tmp_path)}
+        training.train_logistic_model(spark, data_dir, **options)
+        (saved,) = read_table(spark, str(tmp_path), "saved_models").collect()
+        biases.append(saved.bias)
+    assert biases[1] == pytest.approx(2 * biases[0])
+
+
+@pytest.mark.runs(job=training.logistic_fit)
+def test_fit_on_another_layout(run, rough_dir):
     extended = Study(pd.read_parquet(f"{rough_dir}/extended_contacts.parquet"))
     terms = zip(extended.columns(extended.test), extended.fit(*DEFAULT)[0].tolist())
-    result = training.logistic_fit(spark, rough_dir).collect()
-    assert_same_rows(result, [(at, *term, weight) for at, (term, weight) in enumerate(terms)])
-    assert [row.weight for row in result if row.feature == "term_months"] == [0.0]
+    assert_same_rows(run.rows, [(at, *term, weight) for at, (term, weight) in enumerate(terms)])
+    assert [row.weight for row in run.rows if row.feature == "term_months"] == [0.0]
 
 
-def test_paused_training_gives_the_uninterrupted_loss_curve(spark, rough_dir, study, tmp_path):
-    curve = training.resumable_training(spark, rough_dir, output_dir=str(tmp_path)).collect()
-    assert_same_rows(curve, enumerate(study.fit(*DEFAULT)[1], start=1))
-    assert min(curve).loss == pytest.approx(math.log(2), abs=1e-14)
-    sittings = OutputFolder(spark, f"{tmp_path}/progress-0").versions()
+@pytest.mark.runs(job=training.resumable_training)
+def test_paused_training_gives_the_uninterrupted_loss_curve(run, spark, study):
+    assert_same_rows(run.rows, enumerate(study.fit(*DEFAULT)[1], start=1))
+    assert min(run.rows).loss == pytest.approx(math.log(2), abs=1e-14)
+    sittings = OutputFolder(spark, f"{run.output_dir}/progress-0").versions()
     saved = [read_table(spark, sitting.folder, "progress").first() for sitting in sittings]
     assert [len(progress.losses) for progress in saved] == [400, 1000]
 
 
-def test_approximate_fit_stays_close_to_the_exact_one(spark, rough_dir, study):
-    result = training.approx_logistic_fit(spark, rough_dir).toPandas().set_index("row_id")
+@pytest.mark.runs(job=training.approx_logistic_fit)
+def test_approximate_fit_stays_close_to_the_exact_one(run, study):
+    result = run.as_pandas().set_index("row_id")
     assert sorted(result.index) == sorted(study.test.row_id)
     error = (result.probability[study.test.row_id] - study.scores(study.test)).abs()
     assert error.mean() < 0.001 and error.max() < 0.01
 
 
-def test_converged_fit_reaches_the_lowest_loss(spark, rough_dir, study):
+@pytest.mark.runs(job=training.logistic_converged)
+def test_converged_fit_reaches_the_lowest_loss(run, study):
     labels = study.train.label.to_numpy()
     best = best_weights(study.matrix(study.train), labels)
-    result = training.logistic_converged(spark, rough_dir).toPandas().set_index("row_id")
+    result = run.as_pandas().set_index("row_id")
     assert len(result) == len(study.train) + len(study.test)
 
     loss = mean_loss(labels, result.probability[study.train.row_id].to_numpy())
@@ -110,24 +119,24 @@ def test_converged_fit_reaches_the_lowest_loss(spark, rough_dir, study):
     assert error.abs().mean() < 0.005
 
 
-def test_pre_call_model_ignores_duration(spark, rough_dir, study, requests, tmp_path):
+@pytest.mark.runs(job=training.pre_call_model)
+def test_pre_call_model_ignores_duration(run, study, requests):
     best = best_weights(study.matrix(study.train, "duration"), study.train.label.to_numpy())
     test_scores = chance_of_yes(study.matrix(study.test, "duration"), best)
     threshold = best_threshold(study, test_scores, FINE_GRID)
 
-    result = training.pre_call_model(spark, rough_dir, output_dir=str(tmp_path)).toPandas()
+    result = run.as_pandas()
     assert sorted(result.request_id) == sorted(requests.request_id)
     assert set(result.threshold) == {threshold}
     assert (result.predicted == (result.probability >= threshold)).all()
     optimal = chance_of_yes(study.matrix(requests, "duration"), best)
     error = result.set_index("request_id").probability[requests.request_id] - optimal
     assert error.abs().median() < 1e-4 and error.abs().mean() < 0.02
-    assert read_table(spark, str(tmp_path), "saved_models").first().threshold == threshold
-    assert read_table(spark, str(tmp_path), "model_terms").where("feature = 'duration'").isEmpty()
+    assert run.published("saved_models").first().threshold == threshold
+    assert run.published("model_terms").where("feature = 'duration'").isEmpty()
 
 
-@pytest.mark.parametrize("max_task_rows", [None, 40], ids=["in tasks", "hot branches spread"])
-def test_branch_models_equal_separate_fits(spark, rough_dir, study, tmp_path, max_task_rows):
+def assert_branch_models_equal_separate_fits(run, study):
     train, test = study.matrix(study.train), study.matrix(study.test)
     metrics, weights = [], []
     for branch in study.train.branch_id.dropna().astype(int).unique().tolist():
@@ -138,15 +147,23 @@ def test_branch_models_equal_separate_fits(spark, rough_dir, study, tmp_path, ma
         metrics.append((branch, int(trains.sum()), losses[-1], *tested[:4]))
         weights += [(branch, at, weight) for at, weight in enumerate(fitted.tolist())]
 
-    result = training.logistic_by_branch(
-        spark, rough_dir, max_task_rows=max_task_rows, output_dir=str(tmp_path)
-    )
-    assert_same_rows(result, metrics)
-    published = read_table(spark, str(tmp_path), "branch_weights")
+    assert_same_rows(run.rows, metrics)
+    published = run.published("branch_weights")
     assert_same_rows(published.select("branch_id", "term_no", "weight"), weights)
 
 
-def test_schedule_sensitivity(spark, rough_dir, study):
+@pytest.mark.runs(job=training.logistic_by_branch)
+def test_branches_fitted_inside_tasks(run, study):
+    assert_branch_models_equal_separate_fits(run, study)
+
+
+@pytest.mark.runs(job=training.logistic_by_branch, max_task_rows=40)
+def test_hot_branches_fitted_across_tasks(run, study):
+    assert_branch_models_equal_separate_fits(run, study)
+
+
+@pytest.mark.runs(job=experiments.schedule_sensitivity)
+def test_schedule_sensitivity(run, study):
     settings = list(product((0.001, 0.01, 0.05), (500, 1000)))
     tested = {each: study.test_quality(study.scores(study.test, *each)) for each in settings}
     best = max(settings, key=lambda setting: tested[setting].f1)
@@ -155,7 +172,7 @@ def test_schedule_sensitivity(spark, rough_dir, study):
         losses = study.fit(rate, 1000, None)[1]
         flags = ((rate, n_steps) == best, losses[999] < losses[499], losses[499] > losses[999] / 2)
         expected.append((rate, n_steps, losses[n_steps - 1], *tested[rate, n_steps][4:], *flags))
-    assert_same_rows(experiments.schedule_sensitivity(spark, rough_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
 def ablation_rows(study, rate, n_steps, threshold):
@@ -167,52 +184,55 @@ def ablation_rows(study, rate, n_steps, threshold):
     return [("full_features", *full, *changes), ("without_duration", *ablated, *changes)]
 
 
-def test_duration_ablation(spark, rough_dir, study):
-    result = experiments.duration_ablation(spark, rough_dir)
-    assert_same_rows(result, ablation_rows(study, 0.01, 1000, 0.5))
+@pytest.mark.runs(job=experiments.duration_ablation)
+def test_duration_ablation(run, study):
+    assert_same_rows(run.rows, ablation_rows(study, 0.01, 1000, 0.5))
 
 
-def test_ablating_every_feature_equals_refitting_without_it(spark, rough_dir, study):
+@pytest.mark.runs(job=experiments.ablate_every_feature)
+def test_ablating_every_feature_equals_refitting_without_it(run, study):
     full, expected = study.test_quality(study.scores(study.test)), []
     for feature in study.features:
         scores = study.scores(study.test, without=feature)
         tested, loss = study.test_quality(scores), mean_loss(study.test.label.to_numpy(), scores)
         changes = (full.f1 - tested.f1, full.recall - tested.recall)
         expected.append((feature, tested.f1, tested.recall, loss, *changes))
-    assert_same_rows(experiments.ablate_every_feature(spark, rough_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_grid_search_equals_fifteen_separate_fits(spark, rough_dir, study, grid, tmp_path):
+@pytest.mark.runs(job=experiments.grid_search)
+def test_grid_search_equals_fifteen_separate_fits(run, study, grid):
     metrics = ("f1", "recall", "precision")
     winners = [max(grid, key=lambda row, name=name: getattr(row[-1], name)) for name in metrics]
     expected = [
         (*row[:-1], *row[-1], rank, *(row is winner for winner in winners))
         for rank, row in enumerate(grid, start=1)
     ]
-    assert_same_rows(experiments.grid_search(spark, rough_dir, output_dir=str(tmp_path)), expected)
+    assert_same_rows(run.rows, expected)
 
-    leaders = read_table(spark, str(tmp_path), "grid_leaderboard")
+    leaders = run.published("grid_leaderboard")
     top_ten = [(rank, *row[:3]) for rank, row in enumerate(grid[:10], start=1)]
     assert_same_rows(leaders.select("f1_rank", "learning_rate", "n_steps", "threshold"), top_ten)
-    tuned = read_table(spark, str(tmp_path), "tuned_ablation")
+    tuned = run.published("tuned_ablation")
     assert_same_rows(tuned, ablation_rows(study, *grid[0][:3]))
 
 
-def test_feature_report(spark, rough_dir, study, tmp_path):
+@pytest.mark.runs(job=experiments.feature_report)
+def test_feature_report(run, study):
     terms = ranked_terms(study)
     expected = [
         (*term, abs(term[2]), "positive" if term[2] > 0 else "negative", rank)
         + (rank <= 10, rank > len(terms) - 10)
         for rank, term in enumerate(terms, start=1)
     ]
-    result = experiments.feature_report(spark, rough_dir, output_dir=str(tmp_path))
-    assert_same_rows(result, expected)
-    extremes = read_table(spark, str(tmp_path), "extreme_coefficients")
+    assert_same_rows(run.rows, expected)
+    extremes = run.published("extreme_coefficients")
     assert_same_rows(extremes, [("logistic", *terms[0][1:], *terms[-1][1:])])
-    assert read_table(spark, str(tmp_path), "schedule_sensitivity").count() == 6
+    assert run.published("schedule_sensitivity").count() == 6
 
 
-def test_classifier_comparison(spark, rough_dir, study):
+@pytest.mark.runs(job=experiments.compare_classifiers)
+def test_classifier_comparison(run, rough_dir, study):
     fitted = f"WITH {split()}, {bayes_sql.fitted_bayes()}"
     statement = f"{fitted} SELECT row_id, probability FROM posteriors"
     posteriors = dict(run_sql(rough_dir, statement).fetchall())
@@ -229,10 +249,11 @@ def test_classifier_comparison(spark, rough_dir, study):
     for name, cut in cuts.items():
         default, best = study.test_quality(scores[name]), study.test_quality(scores[name], cut)
         expected.append((name, default.f1, cut, *best[:2], *best[5:], best.tp - n_found_by_both))
-    assert_same_rows(experiments.compare_classifiers(spark, rough_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_full_study(spark, rough_dir, study, grid, tmp_path):
+@pytest.mark.runs(job=studies.full_study)
+def test_full_study(run, study, grid):
     weights, losses = study.fit(*DEFAULT)
     scores, terms = study.scores(study.test), ranked_terms(study)
     rate, n_steps, threshold, _, best = grid[0]
@@ -261,16 +282,16 @@ def test_full_study(spark, rough_dir, study, grid, tmp_path):
         "top_steps": sorted({row[1] for row in grid[:20]}),
         "tuned_f1_without_duration": study.test_quality(tuned_without, threshold).f1,
     }
-    result = studies.full_study(spark, rough_dir, output_dir=str(tmp_path))
-    assert result.columns == list(expected)
-    assert_same_rows(result, [expected.values()])
+    assert run.result.columns == list(expected)
+    assert_same_rows(run.rows, [expected.values()])
 
     sizes = {"grid": 120, "evaluation": 8, "sample_predictions": 15, "feature_catalog": 17}
     sizes |= {"thresholds": 9, "schedule_sensitivity": 6, "ablation": 2, "example_score": 1}
-    assert {name: read_table(spark, str(tmp_path), name).count() for name in sizes} == sizes
+    assert {name: run.published(name).count() for name in sizes} == sizes
 
 
-def test_dashboard_refresh(spark, rough_dir, tmp_path):
+@pytest.mark.runs(job=studies.dashboard_refresh)
+def test_dashboard_refresh(run, rough_dir):
     accepted = run_sql(rough_dir, ingestion_sql.INGESTED_CONTACTS)
     exported = Study(pd.DataFrame(accepted.fetchall(), columns=accepted.columns))
     scores = exported.scores(exported.test, 0.1, 3000)
@@ -279,8 +300,7 @@ def test_dashboard_refresh(spark, rough_dir, tmp_path):
         (cut, *exported.test_quality(scores, cut), cut == best[0], cut == best[1])
         for cut in FINE_GRID
     ]
-    result = studies.dashboard_refresh(spark, rough_dir, output_dir=str(tmp_path))
-    assert_same_rows(result, expected)
+    assert_same_rows(run.rows, expected)
 
     sizes = {"loss_curve": 3000, "strongest_coefficients": 20, "evaluation": 4, "saved_models": 1}
-    assert {name: read_table(spark, str(tmp_path), name).count() for name in sizes} == sizes
+    assert {name: run.published(name).count() for name in sizes} == sizes
