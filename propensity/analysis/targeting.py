@@ -73,9 +73,10 @@ def strongest_reasons(
         for feature, name in zip(parts, columns)
     ]
     strongest = compiled_in_pieces(F.slice(F.sort_array(F.array(*candidates)), 1, n_reasons))
+    # The outer form stops Spark adding an emptiness filter that would sort every row twice.
     reasons = (
         unique.withColumn("strongest", strongest)
-        .select(id_column, F.posexplode("strongest").alias("place", "reason"))
+        .select(id_column, F.posexplode_outer("strongest").alias("place", "reason"))
         .select(id_column, (F.col("place") + 1).alias("reason_rank"), "reason.*")
         .drop("weakness")
     )

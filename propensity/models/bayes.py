@@ -132,7 +132,9 @@ class BayesModel:
             )
             for label, fitted in self.classes.items()
         ]
-        return records.withColumn("classes", F.array(*per_class)).select(*keep, F.inline("classes"))
+        # The outer form stops Spark adding an emptiness filter that would compute it all twice.
+        weighed = records.withColumn("classes", F.array(*per_class))
+        return weighed.select(*keep, F.inline_outer("classes"))
 
     def scorecard(self) -> Scorecard:
         """The log odds of yes, expanded into one quadratic per number and one weight per level.

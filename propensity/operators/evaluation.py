@@ -5,7 +5,7 @@ A *scored* table has a ``probability`` and a 0/1 ``label`` column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.cells import OUTCOME, Target, column
@@ -20,7 +20,7 @@ from propensity.functions.metrics import (
 )
 from propensity.operators.features import Features
 from propensity.operators.profiling import segments
-from propensity.operators.split import TEST, TRAIN
+from propensity.operators.split import TEST, TRAIN, first_rows
 
 SAMPLE_SIZE = 15
 
@@ -85,10 +85,9 @@ def prediction_sample(
 
     ``correct`` judges the prediction at the first threshold.
     """
-    order = ["split_key", id_column]
-    first = rows.orderBy(*order).limit(size).withColumn("probability", probability)
-    return first.select(
-        F.row_number().over(Window.partitionBy("split_name").orderBy(*order)).alias("sample_no"),
+    scored = first_rows(rows, size).withColumn("probability", probability)
+    return scored.select(
+        "sample_no",
         id_column,
         F.round("probability", 4).alias("probability"),
         *(classify(cut).alias(f"predicted_{threshold_suffix(cut)}") for cut in thresholds),

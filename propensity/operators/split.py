@@ -6,7 +6,7 @@ depends on neither row order nor partitioning, and a retried task assigns its ro
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
@@ -56,6 +56,16 @@ def assign_splits(
     return keyed.withColumn("split_name", name.otherwise(TEST))
 
 
+def first_rows(split: DataFrame, size: int) -> DataFrame:
+    """The first few rows of one split in its shuffled order, numbered from 1 as ``sample_no``.
+
+    Keep that column. Without the numbering, Spark may move later projections below the limit, and
+    then sorts the whole split instead of taking each task's first rows.
+    """
+    number = F.row_number().over(Window.partitionBy("split_name").orderBy("split_key"))
+    return split.orderBy("split_key").limit(size).withColumn("sample_no", number)
+
+
 @dataclass(frozen=True)
 class Holdout:
     """The result of :func:`assign_splits`, together with the features to learn from."""

@@ -25,7 +25,7 @@ from propensity.models.logistic import (
 )
 from propensity.models.preparation import Preparation
 from propensity.operators import profiling
-from propensity.operators.split import SEED, TEST, TEST_SHARE, Holdout
+from propensity.operators.split import SEED, TEST, TEST_SHARE, Holdout, first_rows
 from propensity.operators.thresholds import DASHBOARD_GRID, REPORT_GRID
 from propensity.plans import reports
 from propensity.plans.ingestion import sorted_lines
@@ -75,7 +75,7 @@ def full_study(
             lambda: _assess(holdout, model, model_name, REPORT_GRID, evaluated_at),
         )
     tables |= reports.explanation(tables["model_terms"], results, ablated, coefficients.TOP_N)
-    tables["example_score"] = recommend(model.score(holdout.test.orderBy("split_key").limit(1)))
+    tables["example_score"] = recommend(model.score(first_rows(holdout.test, 1)))
 
     with OutputFolder.at(spark, output_dir, "full-study").new_version() as version:
         findings = version.write("findings", _findings(version.write_all(tables)))

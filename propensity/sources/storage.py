@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise InvalidInputError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="propensity-"))
     return spark.sparkContext.getCheckpointDir()

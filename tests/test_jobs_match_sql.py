@@ -24,6 +24,9 @@ from propensity.plans import (
 )
 from tests.comparing import assert_matches_sql, plan_of
 
+# Joins of all pairs, Python called row by row, and sorts of a whole table.
+UNSCALABLE = re.compile("Cartesian|NestedLoop|BatchEvalPython|Arguments: rangepartitioning")
+
 STATEMENTS = {
     ingestion.ingest_contact_files: ingestion_sql.INGESTED_CONTACTS,
     exploration.dataset_summary: exploration_sql.DATASET_SUMMARY,
@@ -91,4 +94,4 @@ STATEMENTS = {
 def test_job_matches_sql(run, rough_dir, statement):
     assert run.rows
     assert_matches_sql(run.result, rough_dir, statement, run.rows)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(run.result))
+    assert not UNSCALABLE.search(plan_of(run.result))
