@@ -1,0 +1,6 @@
+"""Tests of the library."""
+
+import os
+
+# The brute-force loops multiply small matrices, where extra threads only compete with Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -27,7 +27,8 @@ def quality(labels: np.ndarray, probabilities: np.ndarray, threshold: float = 0.
 
 
 def chance_of_yes(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -matrix @ weights))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(matrix @ -weights))
 
 
 def mean_loss(labels: np.ndarray, probabilities: np.ndarray) -> float:

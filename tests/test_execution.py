@@ -15,6 +15,7 @@ from propensity.models.preparation import Preparation, Scale, Vocabulary
 from propensity.models.store import load_logistic
 from propensity.plans import evaluation, preparation
 from propensity.plans.inputs import split_table
+from propensity.sources.small_tables import broadcast_if_small
 from propensity.sources.tables import read_table
 from tests.comparing import plan_of
 
@@ -45,6 +46,12 @@ def test_a_sweep_scans_once_with_its_filters_pushed_down(spark, data_dir):
     assert re.search(r"PushedFilters: .*EqualTo\(split_name,test\)", plan)
 
 
+def test_only_a_side_that_proves_small_is_broadcast(spark):
+    side = spark.range(10)
+    assert "broadcast" in plan_of(broadcast_if_small(side, max_rows=10), "extended")
+    assert broadcast_if_small(side, max_rows=9) is side
+
+
 def test_generated_methods_stay_small_enough_to_compile_for_a_wide_table(spark):
     numbers, texts = [f"n{at}" for at in range(25)], [f"t{at}" for at in range(25)]
     fitted = Preparation(

@@ -217,6 +217,11 @@ def test_grid_search_equals_fifteen_separate_fits(run, study, grid):
     assert_same_rows(tuned, ablation_rows(study, *grid[0][:3]))
 
 
+@pytest.mark.runs(job=experiments.tuned_ablation)
+def test_tuned_ablation_refits_the_grid_winner(run, study, grid):
+    assert_same_rows(run.rows, ablation_rows(study, *grid[0][:3]))
+
+
 @pytest.mark.runs(job=experiments.feature_report)
 def test_feature_report(run, study):
     terms = ranked_terms(study)

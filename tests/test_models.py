@@ -185,3 +185,12 @@ def test_ml_stages_fit_and_persist(train, features, tmp_path, estimator, setting
     scored = PipelineModel.load(str(tmp_path / "saved")).transform(renamed)
     expected = fit(train, features).score(train).select("x", "probability", F.col("label") * 1.0)
     assert_same_rows(scored.select("x", "probability", "prediction"), expected.collect())
+
+
+def test_a_converged_model_gives_each_level_its_observed_rate(spark):
+    rows = [("a", 1)] + [("a", 0)] * 4 + [("b", 1)] * 3 + [("b", 0)]
+    stage = LogisticPropensity(inputCols=["k"], converge=True, threshold=0.7)
+    model = stage.fit(small_table(spark, rows, "k string, label int"))
+    scored = model.transform(small_table(spark, zip(["a", "b", "unseen"]), "k string")).collect()
+    assert [row.probability for row in scored] == pytest.approx([0.2, 0.75, 0.2], abs=1e-3)
+    assert [row.prediction for row in scored] == [0.0, 1.0, 0.0]

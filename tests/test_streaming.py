@@ -1,6 +1,8 @@
 """Streams end up with the batch answer, whatever the arrival order, batching and restarts."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from propensity.errors import NotFoundError
+from propensity.models.store import load_logistic
 from propensity.plans.ingestion_sql import INGESTED_CONTACTS
 from propensity.sources import storage
 from propensity.sources.tables import read_table
@@ -18,7 +21,7 @@ from propensity.sources.versions import OutputFolder
 from propensity.streaming import ingestion, learning, monitoring, results_sql, scoring
 from propensity.streaming.runner import Pace
 from tests.brute_force import Study, chance_of_yes, mean_loss
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 STREAMS = {
     ingestion.stream_ingest_files: results_sql.FILE_TALLIES,
@@ -38,7 +41,7 @@ def deliver(source, landing, parts):
         is_due = int(file.stem.removeprefix("part-")) in parts or "model" in file.parent.name
         if is_due and not target.exists():
             target.parent.mkdir(parents=True, exist_ok=True)
-            shutil.copyfile(file, target)
+            shutil.copyfile(file, target.with_name("_incoming")).rename(target)
 
 
 def crash(after_publishing):
@@ -84,6 +87,26 @@ def test_a_table_that_is_one_file_streams_and_session_settings_are_left_alone(sp
     assert not spark.streams.active
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, rough_dir, tmp_path):
+    landing, output = tmp_path / "landing", OutputFolder(spark, str(tmp_path / "output"))
+    deliver(rough_dir, landing, {0})
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output_dir": output.path, "pace": Pace(poll_seconds=1)}
+        job = pool.submit(scoring.stream_client_scores, spark, str(landing), **options)
+        while not (job.done() or output.versions()):
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            deliver(rough_dir, landing, {1, 2})
+            # The first wait may be answered by a poll that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), rough_dir, results_sql.CLIENT_SCORES)
+    assert scoring.client_score_table(spark, output.path).read().count() == job.result().count()
+
+
 def test_a_missing_model_stops_the_stream_before_it_starts(spark, data_dir):
     with pytest.raises(NotFoundError, match="lacks v9"):
         scoring.stream_score_requests(spark, data_dir, model_name="v9")
@@ -111,3 +134,20 @@ def test_online_model_learns_from_uneven_batches(spark, data_dir, tmp_path):
     online = chance_of_yes(study.matrix(study.test), np.array(list(weights.values())))
     assert mean_loss(labels, online) < mean_loss(labels, study.scores(study.test)) + 0.002
     assert read_table(spark, output, "batch_loss").first().n_rows == 5
+
+
+def test_online_model_does_not_learn_a_replayed_batch_twice(spark, rough_dir, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+
+    def run():
+        options = {"n_steps": 2, "memory_rows": 100, "output_dir": output}
+        return learning.stream_logistic_update(spark, str(landing), **options)
+
+    deliver(rough_dir, landing, {0})
+    run()
+    deliver(rough_dir, landing, {1})
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(storage, "touch", crash(after_publishing=True))
+        run()
+    first_attempt = load_logistic(spark, output, "online").parameters(spark).collect()
+    assert_same_rows(run(), first_attempt)
