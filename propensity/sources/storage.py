@@ -1,16 +1,19 @@
 """Paths on whatever file system Spark is configured for, and the cluster's shared work folder."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensity.errors import InvalidInputError
+from propensity.errors import InvalidInputError, NotFoundError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,17 +38,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file, such as a vocabulary."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        raise NotFoundError(f"There is no file {path}.")
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it is then given a temporary folder.
+    Only a session without separate executors may leave it unset. That session is given a
+    temporary folder, which is removed when the application exits.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _SINGLE_PROCESS.fullmatch(spark.sparkContext.master):
         raise InvalidInputError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="propensity-"))
+    own_path = tempfile.mkdtemp(prefix="propensity-")
+    _create_until_exit(spark, own_path)
+    spark.sparkContext.setCheckpointDir(own_path)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -54,6 +69,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, removed when the application exits."""
+    own_path = new_folder(spark, purpose)
+    _create_until_exit(spark, own_path)
+    return own_path
+
+
+def _create_until_exit(spark: SparkSession, own_path: str) -> None:
+    file_system, location = _resolve(spark, own_path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new path in the shared folder for the block's own files, removed when the block ends."""
@@ -71,3 +99,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Computes ``rows`` once into a Parquet table, which survives a lost executor.
+
+    The table gets a new name inside ``folder``. Without one, it lasts until the application exits.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or session_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
