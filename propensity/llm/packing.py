@@ -26,6 +26,8 @@ _PIECE_SCHEMA = (
     "cost double, ids binary"
 )
 _SEQUENCES_PER_POOL = 1 << 32
+# Each task learns the corpus's words anew, so smaller splits are merged while no core would idle.
+_TEXT_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,10 @@ def pack_documents(
     if min(layout.capacity, layout.min_gap, pool_bytes) < 1 or layout.quadratic_cost < 0:
         raise InvalidInputError("Sizes must be positive and the quadratic cost not negative.")
     n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * ceil(n_bytes / _TEXT_BYTES_PER_TASK / n_cores)
     ids = F.concat(tokenize("text", tokenizer), F.lit(pack_ids([end_id])))
-    encoded = docs.select(F.col("doc_id").cast("long"), ids.alias("all_ids"))
+    encoded = docs.coalesce(n_tasks).select(F.col("doc_id").cast("long"), ids.alias("all_ids"))
     pieces = encoded.select("doc_id", F.inline(_cut(F.col("all_ids"), layout.capacity)))
     pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(ceil(n_bytes / pool_bytes)))
     return (

@@ -5,9 +5,9 @@ which training code reads them, and Spark can cut, join and hash it without Pyth
 """
 
 import os
-import re
 import struct
 from collections.abc import Callable
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 EncodeChunks = Callable[[list[bytes]], list[bytes]]
 
-_BLOCK_BYTES = 4 << 20
-_CACHE_BYTES = 96 << 20
+_BLOCK_BYTES = 2 << 20
+_CACHE_BYTES = 80 << 20
 _CACHE_ENTRY_OVERHEAD = 120
-_PLAIN_WORD = re.compile(rb" ?[A-Za-z]+")
-# How byte-level vocabularies spell a space.
-_SPACE_SYMBOL = "Ġ"
+_CHUNKS_PER_CALL = 256
 
 
 def read_tokenizer_file(spark: SparkSession, name: str) -> bytes:
@@ -79,12 +77,14 @@ class CachingEncoder:
 
     def _ids_of(self, chunks: list[bytes]) -> pa.Array:
         if self.used_bytes > self.cache_bytes:
-            self.cache, self.used_bytes = {}, 0
+            # Frequent chunks are met early, so the older half is the better one to keep.
+            self.cache = dict(islice(self.cache.items(), len(self.cache) // 2))
+            self.used_bytes = _footprint([*self.cache], [*self.cache.values()])
         cache = self.cache
         new = [chunk for chunk in chunks if chunk not in cache]
         encoded = self.encode_chunks(new)
         cache.update(zip(new, encoded, strict=True))
-        self.used_bytes += sum(map(len, new + encoded)) + _CACHE_ENTRY_OVERHEAD * len(new)
+        self.used_bytes += _footprint(new, encoded)
         return pa.array([cache[chunk] for chunk in chunks], pa.large_binary())
 
 
@@ -116,6 +116,9 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A byte-level vocabulary spells each byte of a token as one character.
+        ids = self.tokenizer.get_vocab()
+        self.token_bytes = np.bincount([*ids.values()], [*map(len, ids)]).astype(np.int32)
 
     def is_plain_byte_level(self) -> bool:
         """Whether only the byte-level split pattern stands between a text and the model."""
@@ -130,21 +133,32 @@ class LibraryEncoder:
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        # The library does not pickle this switch, so it is set where the work is done.
+        # A task has one core, and the library does not pickle the second switch.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer.encode_special_tokens = True
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack_ids(encoding.ids) for encoding in encodings]
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each chunk. A plain word needs no splitting and goes straight to the model."""
-        others = [chunk for chunk in chunks if not _PLAIN_WORD.fullmatch(chunk)]
-        ids = dict(zip(others, self.encode_texts([chunk.decode() for chunk in others])))
-        merge = self.tokenizer.model.tokenize
-        return [
-            ids.get(chunk)
-            or pack_ids([token.id for token in merge(chunk.decode().replace(" ", _SPACE_SYMBOL))])
-            for chunk in chunks
-        ]
+        """The ids of each chunk, for a plain byte-level tokenizer.
+
+        Calls are dear, so chunks are joined wherever the split pattern is certain to part them
+        again, and the ids are shared out by the bytes that they stand for.
+        """
+        joined = b"".join(chunks)
+        each = Ragged.with_sizes(np.frombuffer(joined, np.uint8), [*map(len, chunks)])
+        cuts = _certain_cuts(Ragged.with_sizes(each.values, [len(joined)]))
+        follows_on = np.isin(each.bounds[:-1], cuts) & (each.sizes > 1)
+        follows_on[::_CHUNKS_PER_CALL] = False
+        calls = pairwise([*each.bounds[:-1][~follows_on].tolist(), len(joined)])
+        encoded = self.encode_texts([joined[start:end].decode() for start, end in calls])
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)
+        bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), each.bounds, side="right")
+        return Ragged(ids, bounds).to_arrow().to_numpy(zero_copy_only=False).tolist()
+
+
+def _footprint(chunks: list[bytes], ids: list[bytes]) -> int:
+    return sum(map(len, chunks + ids)) + _CACHE_ENTRY_OVERHEAD * len(chunks)
 
 
 def _certain_cuts(texts: Ragged) -> np.ndarray:

@@ -24,6 +24,8 @@ ODD_TEXTS = [
     "<|endoftext|> </turn> \\",
     "z" * 5000,
 ]
+# Characters and words at which the byte-level split pattern has a decision to make.
+TRICKY_PARTS = [*"aZsté漢😀'1².  \n\t\x1c\x85\xa0 ́", "'ll", " the", "'s"]
 
 
 def words(count: int, seed: object) -> list[str]:

@@ -12,9 +12,7 @@ from propensity.llm import bpe
 from propensity.llm.jobs import RANKS
 from propensity.llm.tokens import CachingEncoder, pack_ids, read_tokenizer_file
 from tests.comparing import plan_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose
-
-TRICKY = [*"aZsté漢😀'1².  \n\t\x1c\x85\xa0\u2003\u0301", "'ll", " the", "'s"]
+from tests.llm.corpora import ODD_TEXTS, TRICKY_PARTS, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +44,7 @@ def test_odd_rows_encode_as_the_library_does_and_decode_again(spark, vocabulary,
 
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
-@given(texts=st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), min_size=1))
+@given(texts=st.lists(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join), min_size=1))
 def test_chunking_and_caching_never_change_the_ids(vocabulary, library, texts):
     encoder = CachingEncoder(vocabulary.encode_chunks, cache_bytes=2000)
     expected = [pack_ids(library.encode_ordinary(text)) for text in texts]

@@ -1,14 +1,23 @@
+import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from propensity.llm.jobs import PACKING_TOKENIZER
 from propensity.llm.packing import Layout, assemble_sequences, pack_documents, place_pieces
-from propensity.llm.tokens import pack_ids, read_tokenizer_file, tokenize
+from propensity.llm.tokens import (
+    CachingEncoder,
+    LibraryEncoder,
+    pack_ids,
+    read_tokenizer_file,
+    tokenize,
+)
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table
+from tests.llm.corpora import ODD_TEXTS, TRICKY_PARTS, documents, prose, table
 
 
 @pytest.fixture(scope="module")
@@ -16,9 +25,15 @@ def definition(spark):
     return read_tokenizer_file(spark, PACKING_TOKENIZER)
 
 
-def library_ids(definition: bytes, texts: list[str | None]) -> list[list[int]]:
+@cache
+def library_tokenizer(definition: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def library_ids(definition: bytes, texts: list[str | None]) -> list[list[int]]:
+    tokenizer = library_tokenizer(definition)
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -49,6 +64,17 @@ def test_every_id_is_packed_once_whatever_the_partitioning(spark, definition):
     assert_same_rows(one, other)
 
 
+def test_chunks_encoded_together_get_the_ids_that_they_get_alone(definition):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(TRICKY_PARTS, k=rng.randint(0, 12))) for _ in range(3000)]
+    encode_chunks = LibraryEncoder(definition).encode_chunks
+    for start in range(0, len(texts), 10):
+        block = texts[start : start + 10]
+        expected = list(map(pack_ids, library_ids(definition, block)))
+        assert CachingEncoder(encode_chunks)(pa.array(block)).to_pylist() == expected
+    assert encode_chunks([]) == []
+
+
 def test_each_piece_takes_the_cheapest_sequence_with_room():
     layout = Layout()
     lengths = (np.random.default_rng(1).lognormal(6, 1, 1500).astype(int) % 2048 + 1).tolist()
