@@ -96,7 +96,7 @@ class TextCnn:
 
 
 def fit_cnn(
-    texts: Sequence[str] | pa.Array, labels: Sequence[int], training: Training = Training()
+    texts: Sequence[str] | pa.ChunkedArray, labels: Sequence[int], training: Training = Training()
 ) -> TextCnn:
     """Fits the network by minibatch gradient descent. The same input gives the same model.
 
@@ -110,6 +110,7 @@ def fit_cnn(
         return model
 
     words = Words.of_sample(texts)
+    pa.default_memory_pool().release_unused()
     examples, labels = _without_copies(words, labels)
     counts = LabelCounts.of(words.forms, examples, labels)
     model = _initial_model(counts.hashes, counts.evidence(), training, random)

@@ -4,15 +4,18 @@ The classifier is fitted on a bounded sample of the labelled documents. Every do
 scored where it lies, and the thresholds are calibrated on all labelled ones. No text is shuffled.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from propensity.llm.arrays import blockwise
 from propensity.llm.documents import row_key, whole_text
 from propensity.llm.skew import lookup
 from propensity.llm.text_cnn import TextCnn, Training, fit_cnn
+from propensity.sources.small_tables import small_table
 from propensity.sources.storage import scratch_folder, stored
 
 DEFAULT_PERCENT = 70
@@ -51,17 +54,12 @@ def train_classifier(
 
     with scratch_folder(docs.sparkSession, "toxicity-sample") as folder:
         chosen = stored(chosen.withColumn("text", whole_text()), folder)
-        bytes_so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy(*shuffled))
-        within_bound = (
-            chosen.groupBy("toxic", "doc_id")
-            .agg(F.sum(F.octet_length("text") + 1).alias("size"))
-            .where(F.col("size") <= bound.text_bytes)
-            .select("doc_id", bytes_so_far.alias("so_far"))
-            .where(F.col("so_far") <= bound.text_bytes)
-        )
-        sample = chosen.join(F.broadcast(within_bound), "doc_id", "left_semi").toArrow()
+        sizes = chosen.groupBy("toxic", *shuffled).agg(F.sum(F.octet_length("text") + 1))
+        ids = _within_budget(sorted(sizes.collect()), bound.text_bytes)
+        wanted = F.broadcast(small_table(docs.sparkSession, zip(ids), "doc_id long"))
+        sample = chosen.join(wanted, "doc_id", "left_semi").toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    return fit_cnn(sample["text"], sample["toxic"].to_numpy(), training)
 
 
 def toxicity_score(text: Column | str, model: TextCnn) -> Column:
@@ -127,6 +125,15 @@ def calibrate_thresholds(
     )
 
 
+def _within_budget(sizes: Iterable[Row], budget: int) -> Iterator[int]:
+    """The ids of those ``(label, draw, doc_id, size)`` that their label still has room for."""
+    used = Counter()
+    for label, _, doc_id, size in sizes:
+        if used[label] + size <= budget:
+            used[label] += size
+            yield doc_id
+
+
 def _valid_labels(labels: DataFrame) -> DataFrame:
     marks = labels.select("doc_id", F.col("toxic").try_cast("int").alias("toxic"))
     valid = marks.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))

@@ -38,7 +38,7 @@ class Words:
         starts, ends = find_runs(in_word)
 
         whole = hash_spans(data, byte_of_char[starts.values], byte_of_char[ends])
-        indices, examples = number_distinct(whole)
+        indices, examples = _number_distinct(whole)
         first, last = starts.values[examples], ends[examples]
         stems = [
             hash_spans(data, byte_of_char[first], byte_of_char[np.minimum(first + length, last)])
@@ -48,15 +48,20 @@ class Words:
         return cls(Ragged(indices, starts.bounds), mix(forms))
 
     @classmethod
-    def of_sample(cls, texts: Sequence[str] | pa.Array) -> "Words":
+    def of_sample(cls, texts: Sequence[str] | pa.ChunkedArray) -> "Words":
         """The words of at least one text, read block by block to save memory."""
-        blocks = [cls.of(block) for block in in_blocks(pa.array(texts, pa.string()))]
-        forms = np.concatenate([block.forms for block in blocks])
-        indices, examples = number_distinct(forms[:, 0])
-        renumbered = Ragged.with_sizes(indices, [len(block.forms) for block in blocks])
-        words = [new[block.texts.values] for new, block in zip(renumbered, blocks)]
-        sizes = np.concatenate([block.texts.sizes for block in blocks])
-        return cls(Ragged.with_sizes(np.concatenate(words), sizes), forms[examples])
+        chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [pa.array(texts)]
+        forms, words, sizes = np.zeros((0, N_FORMS), np.uint64), [], []
+        for block in (cls.of(block) for chunk in chunks for block in in_blocks(chunk)):
+            in_block = pc.index_in(forms[:, 0], pa.array(block.forms[:, 0]))
+            numbers = np.full(len(block.forms), -1, np.int32)
+            numbers[in_block.drop_null()] = np.flatnonzero(in_block.is_valid())
+            is_new = numbers < 0
+            numbers[is_new] = len(forms) + np.arange(is_new.sum())
+            forms = np.concatenate([forms, block.forms[is_new]])
+            words.append(numbers[block.texts.values])
+            sizes.append(block.texts.sizes)
+        return cls(Ragged.with_sizes(np.concatenate(words), np.concatenate(sizes)), forms)
 
 
 @dataclass(frozen=True)
@@ -73,13 +78,14 @@ class LabelCounts:
     @classmethod
     def of(cls, forms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray) -> "LabelCounts":
         """Counts over texts given as indices into ``forms``."""
-        indices, examples = number_distinct(forms.reshape(-1))
-        of_word = indices.reshape(forms.shape)
-        counts = np.zeros((2, len(examples)), np.float32)
+        hashes = np.sort(forms, axis=None)
+        hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
+        of_word = np.searchsorted(hashes, forms).astype(np.int32)
+        counts = np.zeros((2, len(hashes)), np.float32)
         for text, label in zip(texts, labels):
             # An index that occurs several times is still raised only once.
             counts[label][of_word[text]] += 1
-        return cls(forms.reshape(-1)[examples], of_word, counts)
+        return cls(hashes, of_word, counts)
 
     def evidence(self, without_label: int | None = None) -> np.ndarray:
         """From 0 to 1, by how much a form's share of positive texts is surely above the usual one.
@@ -96,7 +102,7 @@ class LabelCounts:
         return np.maximum(share - usual, 0) / (1 - usual)
 
 
-def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number from 0 for each value, equal for equal ones, and one position of each number."""
     encoded = pa.array(values).dictionary_encode()
     numbers = encoded.indices.to_numpy()
