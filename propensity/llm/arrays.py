@@ -6,11 +6,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -120,8 +122,13 @@ def blockwise(
 ) -> Column:
     """Applies ``kernel`` to a string or binary column without nulls, a block at a time.
 
-    Working memory then follows the block size or the longest row, whatever the Arrow batch size.
+    Working memory then follows the block size or the longest row. Spark and Python each hold
+    several copies of an Arrow batch besides, so a session that has not chosen a batch size is
+    given 4 MB instead of 64.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply_in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
