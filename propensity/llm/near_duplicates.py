@@ -12,6 +12,7 @@
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,13 @@ from propensity.errors import InvalidInputError
 from propensity.llm.arrays import blockwise
 from propensity.llm.components import EDGE_SCHEMA, connected_components
 from propensity.llm.documents import row_key, whole_text
-from propensity.llm.shingles import SKETCH_TYPE, Similarity
+from propensity.llm.shingles import (
+    SKETCH_TYPE,
+    TALLY_SCHEMA,
+    Similarity,
+    count_unshared,
+    tally_shingles,
+)
 from propensity.llm.skew import lookup
 from propensity.sources.storage import scratch_folder, stored
 
@@ -97,7 +104,7 @@ class _Search:
         crowded = members.where(F.col("n_blocks") > 1)
         if crowded.isEmpty():
             return components
-        contenders = self._contenders(_with_component(crowded, components), sets)
+        contenders = self._contenders(crowded, components, sets)
         more_links = self._store(self._remaining_links(contenders, sets))
         if more_links.isEmpty():
             return components
@@ -133,7 +140,8 @@ class _Search:
     def _shingle_sets(self, members: DataFrame) -> DataFrame:
         """The full sets of just the documents that are in a circle. Sets outweigh their texts."""
         shingles = blockwise(self.similarity.shingles_of, whole_text(), "array<long>")
-        wanted = self.texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
+        ids = members.select("doc_id").hint("shuffle_hash")
+        wanted = self.texts.join(ids, "doc_id", "left_semi").distinct()
         return self._store(wanted.select("doc_id", shingles.alias("shingles")))
 
     def _first_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -145,16 +153,17 @@ class _Search:
         )
         return self._link_tiles(seats, sets, ["pivot", "block"])
 
-    def _contenders(self, crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    def _contenders(self, crowded: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
         """The members of large circles that could have a link, each with a ``home``.
 
         A circle's home is its largest component. Circles with the same home are merged, because
         the bands of one large group give many circles with much the same members.
         """
-        shared = self._shared_counts(sets.join(crowded.select("doc_id"), "doc_id", "left_semi"))
+        shared = self._shared_counts(crowded, sets)
         least_union = F.col("n_shingles") + F.greatest("smallest", "shared") - F.col("shared")
         able = self._store(
-            crowded.join(shared, "doc_id")
+            _with_component(crowded, components)
+            .join(shared, "doc_id")
             .where(100 * F.col("shared") >= self.similarity.percent * least_union)
             .select("pivot", "doc_id", "n_shingles", "node")
         )
@@ -172,14 +181,14 @@ class _Search:
         housed = lookup(able, homes, "pivot", "size")
         return self._store(housed.select("home", "doc_id", "n_shingles", "node").distinct())
 
-    @staticmethod
-    def _shared_counts(sets: DataFrame) -> DataFrame:
-        """How many of each document's shingles another one has too, which bounds any overlap."""
+    def _shared_counts(self, crowded: DataFrame, sets: DataFrame) -> DataFrame:
+        """How many of each member's shingles another one has too, which bounds any overlap."""
+        n_slices = ceil(crowded.agg(F.sum("n_shingles")).first()[0] / self.tiling.shingles)
+        sets = sets.join(crowded.select("doc_id"), "doc_id", "left_semi")
         unique = (
-            sets.select("doc_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-            .where(F.col("n") == 1)
+            sets.mapInArrow(lambda batches: tally_shingles(batches, n_slices), TALLY_SCHEMA)
+            .groupBy("slice")
+            .applyInArrow(count_unshared, "doc_id long, n long")
         )
         sizes = sets.select("doc_id", F.size("shingles").alias("n"))
         balance = sizes.union(unique.select("doc_id", -F.col("n")))

@@ -1,6 +1,7 @@
 """Shingle sets inside a task: building them, sketching them and comparing them exactly."""
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ from propensity.llm.components import as_stars
 from propensity.llm.documents import WHITE_SPACE
 
 SKETCH_TYPE = "n_shingles long, set_digest binary, bands array<long>"
+TALLY_SCHEMA = "slice long, shingle binary, doc_id binary, n binary"
 
 _IS_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 _UNFILLED = np.iinfo(np.uint64).max
@@ -70,8 +72,7 @@ class Similarity:
 
     def link(self, tile: pa.Table) -> pa.Table:
         """The fewest edges that connect a tile's nodes as comparing their full sets does."""
-        shingles = tile["shingles"].combine_chunks()
-        sets = Ragged.with_sizes(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy())
+        sets = _as_sets(tile["shingles"].combine_chunks())
         common = intersection_sizes(sets)
         union = sets.sizes[:, None] + sets.sizes - common
         left, right = np.nonzero(np.triu(100 * common >= self.percent * union, 1))
@@ -123,6 +124,32 @@ def intersection_sizes(sets: Ragged) -> np.ndarray:
     return common
 
 
+def tally_shingles(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct shingles with one holder and their count, packed by slice of hashes."""
+    for batch in batches:
+        sets = _as_sets(batch["shingles"])
+        shingles, first, counts = np.unique(sets.values, return_index=True, return_counts=True)
+        slices, sizes = np.unique(((shingles >> 33) + 2**30) * n_slices >> 31, return_counts=True)
+        holders = batch["doc_id"].to_numpy()[sets.owners()[first]]
+        packed = (Ragged.with_sizes(part, sizes).to_arrow() for part in (shingles, holders, counts))
+        yield pa.record_batch([slices, *packed], ["slice", "shingle", "doc_id", "n"])
+
+
+def count_unshared(tallies: pa.Table) -> pa.Table:
+    """From all tallies of a slice, how many of its shingles each document holds alone."""
+    shingles, holders, counts = (
+        Ragged.from_arrow(tallies[name].combine_chunks(), "i8").values
+        for name in ("shingle", "doc_id", "n")
+    )
+    _, first, n_batches = np.unique(shingles, return_index=True, return_counts=True)
+    alone = first[(n_batches == 1) & (counts[first] == 1)]
+    return pa.table([*np.unique(holders[alone], return_counts=True)], ["doc_id", "n"])
+
+
+def _as_sets(shingles: pa.ListArray) -> Ragged:
+    return Ragged.with_sizes(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy())
+
+
 def _distinct(rows: Ragged) -> Ragged:
     for row in rows:
         row.sort()
