@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from propensity.errors import InvalidInputError
 from propensity.functions.cells import column
 from propensity.functions.codegen import compiled_in_pieces
-from propensity.functions.decisions import sigmoid
+from propensity.functions.decisions import DEFAULT_THRESHOLD, sigmoid
 from propensity.functions.literals import array_literal
 from propensity.models.descent import EXACT, Descent, descend
 from propensity.models.design import Design, cached_design
@@ -54,9 +54,10 @@ class Schedule:
 
 @dataclass(frozen=True)
 class LogisticModel(Scorecard):
-    """A fitted model. ``losses`` holds the training loss before each of its updates."""
+    """A fitted model, its training loss before each update, and the threshold it is tuned to."""
 
     losses: tuple[float, ...] = ()
+    threshold: float = DEFAULT_THRESHOLD
 
     @classmethod
     def untrained(cls, preparation: Preparation) -> "LogisticModel":
@@ -164,7 +165,7 @@ def fit_converged(design: Design, tolerance: float = 1e-7) -> LogisticModel:
     The loss cannot tell a shift in all of a feature's level weights from a shift in the bias. Each
     mode is given the weight 0, so that a level never seen in training scores like a gap.
     """
-    model = _as_model(design, *minimise(design.measure, design.slots.width, tolerance))
+    model = _as_model(design, *minimise(design.measure, design.slots, tolerance))
     modes = model.preparation.vocabularies.items()
     shifts = {name: model.weights[Term(name, mode)] for name, (_, mode) in modes}
     weights = {term: value - shifts.get(term.feature, 0.0) for term, value in model.weights.items()}

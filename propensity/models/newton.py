@@ -1,50 +1,150 @@
-"""Minimising the logistic loss with damped Newton steps, one pass over the data for each."""
+"""Minimising the logistic loss with damped Newton steps that use the curvature of every term.
+
+A pass measures the Hessian of the numbers and the common levels outright. If there are further
+levels, that part preconditions conjugate gradients on the whole Hessian, at a pass per product.
+Which levels count as common therefore changes the number of passes and not the optimum.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 
 from propensity.errors import PropensityError
 from propensity.models.descent import Measure
-from propensity.models.objective import Measurement, Probe
+from propensity.models.objective import Measurement, Probe, Slots
 
-# Multiples of the Newton step that each pass tries at once; the best becomes the next point. The
-# longest crosses the plateau on which an extreme row hides what the other rows have to say.
+# Multiples of the Newton step that each pass tries at once; the best becomes the next point.
 _STEP_LENGTHS = np.array([10.0, 1.7, 1.0, 0.3, 0.02])
 # Levels plus a bias are collinear, so the curvature needs a little of its own diagonal added.
 _RIDGE = 1e-12
-# Roughly the furthest one weight may move at first. It tames levels that only one class holds, and
-# grows or shrinks according to whether full steps pay off. For rare levels it never grows.
+# Roughly the furthest one term may move the log odds at first. It tames levels that only one class
+# holds, and grows or shrinks according to whether full steps pay off.
 _FIRST_REACH = 10.0
 _REACH_FACTOR = 5.0
-_MAX_PASSES = 200
-
-
-def minimise(measure: Measure, width: int, tolerance: float) -> tuple[np.ndarray, list[float]]:
-    """The weights once a step neither gains nor promises ``tolerance``, and each pass's loss."""
-    points, reach, losses = np.zeros((1, width)), _FIRST_REACH, []
-    for _ in range(_MAX_PASSES):
-        measured = measure([Probe(points, len(points), strict=True)])[0]
-        best = int(measured.losses.argmin())
-        gain = losses[-1] - measured.losses[best] if losses else np.inf
-        if gain > 0:
-            weights, here = points[best], Measurement(*(values[best] for values in measured))
-        losses.append(float(here.losses))
-        if len(points) > 1:
-            paid_off = gain > 0 and _STEP_LENGTHS[best] >= 1
-            reach *= _REACH_FACTOR if paid_off else 1 / _REACH_FACTOR
-        step = _newton_step(here, reach)
-        if max(gain, here.gradients @ step) < tolerance:
-            return weights, losses
-        points = weights - np.outer(_STEP_LENGTHS, step)
-    raise PropensityError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")
-
-
-def _newton_step(here: Measurement, reach: float) -> np.ndarray:
-    """The damped step from the measurement of a single point."""
-    gradient, curvature = here.gradients, here.curvature.copy()
-    n_dense = len(curvature)
-    diagonal = np.concatenate([curvature.diagonal(), here.rare_curvature])
-    reaches = np.where(np.arange(len(gradient)) < n_dense, reach, min(reach, _FIRST_REACH))
-    diagonal = diagonal * (1 + _RIDGE) + np.abs(gradient) / reaches + np.finfo(float).tiny
-    np.fill_diagonal(curvature, diagonal[:n_dense])
-    dense_step = np.linalg.solve(curvature, gradient[:n_dense])
-    return np.concatenate([dense_step, gradient[n_dense:] / diagonal[n_dense:]])
+# Multiplying a weight by this takes an extreme row from nearly settled to irrelevant.
+_STRETCH = 8.0
+# A point is final only if no other way of looking promises this many times the tolerance.
+_SECOND_OPINION = 100.0
+# Conjugate gradients stop once an iteration adds less than this share of their mean gain.
+_SMALL_GAIN = 0.1
+_PATIENCE = 4
+_MAX_STEPS = 200
+
+
+class _Point(NamedTuple):
+    """Weights, for numbers measured from ``origin``, and what a pass found there."""
+
+    weights: np.ndarray
+    origin: np.ndarray
+    found: Measurement
+
+
+def minimise(measure: Measure, slots: Slots, tolerance: float) -> tuple[np.ndarray, list[float]]:
+    """The weights once no step gains or promises ``tolerance``, and the loss after each step.
+
+    Not getting there is an error.
+    """
+    (here,) = _visit(measure, np.zeros((1, slots.width)), np.zeros(slots.n_numeric))
+    reach, gain, losses = _FIRST_REACH, np.inf, []
+    for _ in range(_MAX_STEPS):
+        losses.append(float(here.found.losses))
+        step = _newton_step(measure, here, reach)
+        # Weights that head for infinity keep gaining a little, long after it has ceased to matter.
+        recent_gain = losses[-_PATIENCE] - losses[-1] if len(losses) >= _PATIENCE else np.inf
+        if min(max(gain, here.found.gradients @ step), recent_gain / _SECOND_OPINION) < tolerance:
+            better = _way_on(measure, here, tolerance)
+            if better is None:
+                return _moved(here.weights[None], -here.origin)[0], losses
+            here, reach = better, _FIRST_REACH
+            step = _newton_step(measure, here, reach)
+
+        tried = _visit_near(measure, here, here.weights - np.outer(_STEP_LENGTHS, step))
+        best = int(np.argmin([point.found.losses for point in tried]))
+        gain = here.found.losses - tried[best].found.losses
+        here = tried[best] if gain > 0 else here
+        reach *= _REACH_FACTOR if gain > 0 and _STEP_LENGTHS[best] >= 1 else 1 / _REACH_FACTOR
+    raise PropensityError(f"The logistic fit did not converge in {_MAX_STEPS} steps.")
+
+
+def _visit(measure: Measure, points: np.ndarray, origin: np.ndarray) -> list[_Point]:
+    (measured,) = measure([Probe(points, len(points), strict=True, origin=origin)])
+    return [_Point(point, origin, Measurement(*found)) for point, *found in zip(points, *measured)]
+
+
+def _visit_near(measure: Measure, here: _Point, points: np.ndarray) -> list[_Point]:
+    """Measures from the mean of the rows that are still in doubt ``here``.
+
+    That keeps their differences from being rounded away where an extreme value has dragged the
+    ordinary mean far from them all.
+    """
+    shift = _per_unit_of_doubt(here, here.found.curvature[0])
+    return _visit(measure, _moved(points, shift), here.origin + shift)
+
+
+def _moved(points: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The same models for an origin that lies ``shift`` further on."""
+    return np.column_stack([points[:, 0] + points[:, 1 : 1 + len(shift)] @ shift, points[:, 1:]])
+
+
+def _way_on(measure: Measure, here: _Point, tolerance: float) -> _Point | None:
+    """An equally good point from which real progress is still promised, if there is one.
+
+    While an extreme row is not quite settled, its curvature hides what all other rows say about
+    its feature. Stretching that feature's weight costs nothing and brings them into view.
+    """
+    points = np.tile(here.weights, (1 + len(here.origin), 1))
+    numbers = np.arange(1, len(points))
+    points[numbers, numbers] *= _STRETCH
+    for point in _visit(measure, points, here.origin):
+        if point.found.losses <= here.found.losses + tolerance:
+            (point,) = _visit_near(measure, point, point.weights[None])
+            promise = point.found.gradients @ _newton_step(measure, point, _FIRST_REACH)
+            if promise > _SECOND_OPINION * tolerance:
+                return point
+    return None
+
+
+def _newton_step(measure: Measure, here: _Point, reach: float) -> np.ndarray:
+    """Solves the damped Newton equations."""
+    gradient, damping = here.found.gradients, _damping(here, reach)
+    n_dense = len(here.found.curvature)
+    block = here.found.curvature + np.diag(damping[:n_dense])
+    scales = np.sqrt(block.diagonal())
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        dense = np.linalg.solve(block / scales / scales[:, None], vector[:n_dense] / scales)
+        rare = vector[n_dense:] / (here.found.rare_curvature + damping[n_dense:])
+        return np.concatenate([dense / scales, rare])
+
+    direction = precondition(gradient)
+    if n_dense == len(gradient):
+        return direction
+    step, residual, agreement = np.zeros(len(gradient)), gradient, gradient @ direction
+    for n_done in range(1, len(gradient) + 1):
+        (product,) = measure([Probe(direction[None], 0, origin=here.origin, around=here.weights)])
+        bent = product.gradients[0] + damping * direction
+        if direction @ bent <= 0:
+            break
+        length = agreement / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        if n_done * length * agreement <= _SMALL_GAIN * (gradient @ step):
+            break
+        steered, previous = precondition(residual), agreement
+        agreement = residual @ steered
+        direction = steered + agreement / previous * direction
+    return step
+
+
+def _damping(here: _Point, reach: float) -> np.ndarray:
+    """What is added to the Hessian's diagonal. For rare levels the reach never grows."""
+    gradient, dense = here.found.gradients, here.found.curvature.diagonal()
+    limits = np.where(np.arange(len(gradient)) < len(dense), reach, min(reach, _FIRST_REACH))
+    spreads = np.ones(len(gradient))
+    spreads[1 : 1 + len(here.origin)] = np.sqrt(_per_unit_of_doubt(here, dense).clip(max=1))
+    diagonal = np.concatenate([dense, here.found.rare_curvature])
+    return diagonal * _RIDGE + np.abs(gradient) * spreads / limits + np.finfo(float).tiny
+
+
+def _per_unit_of_doubt(here: _Point, sums: np.ndarray) -> np.ndarray:
+    """The numbers' entries in a line of the Hessian, as means over rows weighted by their doubt."""
+    return sums[1 : 1 + len(here.origin)] / (sums[0] + np.finfo(float).tiny)

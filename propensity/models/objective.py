@@ -45,11 +45,16 @@ class Probe(NamedTuple):
 
     A minimiser asks for a ``strict`` measurement: a loss without the cap on certain mistakes, and
     curvature precise enough to invert. Otherwise curvature only steers, and single precision does.
+
+    An ``origin`` is subtracted from the numeric features first. With ``around``, the points are
+    directions, and what returns as their gradients is the Hessian at those weights times each.
     """
 
     points: np.ndarray
     n_curved: int
     strict: bool = False
+    origin: np.ndarray | None = None
+    around: np.ndarray | None = None
 
 
 class Measurement(NamedTuple):
@@ -91,9 +96,16 @@ class Block:
 
     def add_to(self, sums: Measurement, probe: Probe) -> None:
         """Adds these rows' loss, gradient and curvature at each of the probe's points."""
-        n_dense = len(self.dense)
-        scores = probe.points[:, :n_dense] @ self.dense
-        np.add.at(scores.T, self.rare_rows, (probe.points[:, self.rare_slots] * self.rare_signs).T)
+        n_dense, dense = len(self.dense), self.dense
+        if probe.origin is not None:
+            dense = dense.copy()
+            dense[1 : 1 + len(probe.origin)] -= np.outer(probe.origin, dense[0])
+        scores = self._scores(dense, probe.points)
+        if probe.around is not None:
+            odds = np.exp(-np.abs(self._scores(dense, probe.around[None])))
+            self._add_rows(dense, scores * odds / (1.0 + odds) ** 2, sums.gradients)
+            return
+
         odds = np.exp(np.minimum(scores, MAX_LOG_ODDS, out=scores), out=scores)
         total = odds + 1.0
         wrong = np.divide(odds, total, out=odds)
@@ -102,17 +114,26 @@ class Block:
             np.minimum(losses, self.loss_caps, out=losses)
         sums.losses[:] += losses.sum(axis=1)
 
-        sums.gradients[:, :n_dense] += wrong @ self.dense.T
-        np.add.at(sums.gradients.T, self.rare_slots, (wrong[:, self.rare_rows] * self.rare_signs).T)
+        self._add_rows(dense, wrong, sums.gradients)
 
         variances = wrong[: probe.n_curved] * (1.0 - wrong[: probe.n_curved])
-        dense = self.dense if probe.strict else self.dense.astype(np.float32)
+        dense = dense if probe.strict else dense.astype(np.float32)
         weighted = np.empty_like(dense)
         for curvature, deviations in zip(sums.curvature, np.sqrt(variances, dtype=dense.dtype)):
             np.multiply(dense, deviations, out=weighted)
             curvature += weighted @ weighted.T
         np.add.at(sums.rare_curvature.T, self.rare_slots - n_dense, variances[:, self.rare_rows].T)
 
+    def _scores(self, dense: np.ndarray, points: np.ndarray) -> np.ndarray:
+        scores = points[:, : len(dense)] @ dense
+        np.add.at(scores.T, self.rare_rows, (points[:, self.rare_slots] * self.rare_signs).T)
+        return scores
+
+    def _add_rows(self, dense: np.ndarray, factors: np.ndarray, totals: np.ndarray) -> None:
+        """Adds each row, times its factor for a point, to that point's totals."""
+        totals[:, : len(dense)] += factors @ dense.T
+        np.add.at(totals.T, self.rare_slots, (factors[:, self.rare_rows] * self.rare_signs).T)
+
 
 def read_blocks(batches: Iterable[pa.RecordBatch], slots: Slots) -> Iterator[Block]:
     """Expands batches of encoded rows one block at a time."""
@@ -150,7 +171,7 @@ class Sums:
         self._probes = probes
         shapes = [
             shape
-            for points, n_curved, _ in probes
+            for points, n_curved, *_ in probes
             for shape in Measurement(
                 losses=(len(points),),
                 gradients=(len(points), slots.width),

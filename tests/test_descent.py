@@ -15,13 +15,17 @@ from tests.brute_force import best_weights, chance_of_yes, mean_loss, step_by_st
 class Problem:
     """Random rows with three numbers and two categories, as a matrix and in encoded form."""
 
-    def __init__(self, n_rows=3000, n_levels=6, n_dense=None, outlier=None, seed=0):
+    def __init__(self, n_rows=3000, n_levels=6, n_dense=None, outlier=None, seed=0, twins=False):
         chance = np.random.default_rng(seed)
         numbers = chance.normal(size=(3, n_rows))
         if outlier:
             numbers[0, :4] = [outlier, -outlier, outlier / 2, -outlier / 3]
         width = 7 + n_levels
         terms = [chance.integers(4, 7, n_rows), chance.integers(7, width, n_rows)]
+        if twins:
+            strays = chance.integers(7, width, n_rows)
+            terms[0] = np.where(chance.random(n_rows) < 0.98, terms[1], strays) + n_levels
+            width += n_levels
         self.matrix = np.eye(width)[terms].sum(axis=0)
         self.matrix[:, 0], self.matrix[:, 1:4] = 1.0, numbers.T
         truth = chance_of_yes(self.matrix.clip(-3, 3), chance.normal(size=width) - np.eye(width)[0])
@@ -68,6 +72,8 @@ def test_measurements_equal_the_matrix_formulas(n_dense):
     np.testing.assert_allclose(measured.gradients[0], gradient, atol=1e-14)
     np.testing.assert_allclose(measured.curvature[0], hessian[:cut, :cut], atol=1e-6)
     np.testing.assert_allclose(measured.rare_curvature[0], hessian.diagonal()[cut:], atol=1e-14)
+    (products,) = problem.measure([Probe(np.eye(len(point)), 0, around=point)])
+    np.testing.assert_allclose(products.gradients, hessian, atol=1e-14)
 
 
 @pytest.mark.parametrize(("rate", "n_steps"), [(0.001, 500), (0.01, 1000), (0.1, 3000)])
@@ -131,7 +137,7 @@ def test_runs_that_share_passes_equal_separate_fits():
     ids=["plain", "outliers", "rare levels", "separable"],
 )
 def test_newton_reaches_the_lowest_loss(problem):
-    weights, losses = minimise(problem.measure, problem.slots.width, 1e-7)
+    weights, losses = minimise(problem.measure, problem.slots, 1e-7)
     optimum = best_weights(problem.matrix, problem.labels)
     reached = mean_loss(problem.labels, chance_of_yes(problem.matrix, weights))
     lowest = mean_loss(problem.labels, chance_of_yes(problem.matrix, optimum))
@@ -139,12 +145,29 @@ def test_newton_reaches_the_lowest_loss(problem):
     assert len(losses) <= 30
 
 
-def test_newton_recovers_a_feature_that_one_huge_value_has_squashed():
+@pytest.mark.parametrize("huge", [1e7, 1e10, 1e13, 1e15])
+def test_newton_recovers_a_feature_that_one_huge_value_has_squashed(huge):
     chance = np.random.default_rng(2)
-    raw = np.append(chance.normal(size=2000), 1e7)
+    raw = np.append(chance.normal(size=2000), huge)
     labels = (raw + chance.logistic(size=len(raw)) > 0).astype(np.int32)
     slots = Slots(np.arange(2), 1, 2)
     rows = pa.record_batch({"label": labels, "x": (raw - raw.mean()) / raw.std()})
     blocks = list(read_blocks([rows], slots))
-    _, losses = minimise(lambda probes: sum_blocks(blocks, probes, slots).measurements(), 2, 1e-7)
+    _, losses = minimise(lambda asked: sum_blocks(blocks, asked, slots).measurements(), slots, 1e-7)
     assert losses[-1] <= mean_loss(labels, chance_of_yes(raw[:, None], np.ones(1)))
+
+
+@pytest.mark.parametrize("n_dense", [4, 124])
+def test_newton_converges_on_two_wide_features_that_nearly_agree(n_dense):
+    problem = Problem(n_rows=8000, n_levels=200, n_dense=n_dense, twins=True)
+    weights, _ = minimise(problem.measure, problem.slots, 1e-7)
+    optimum = np.zeros(problem.slots.width)
+    for ridge in np.geomspace(1, 1e-6, 25):
+        chances = chance_of_yes(problem.matrix, optimum)
+        hessian = (problem.matrix.T * chances * (1 - chances)) @ problem.matrix
+        gradient = (problem.labels - chances) @ problem.matrix
+        optimum += np.linalg.solve(hessian + ridge * np.eye(len(optimum)), gradient)
+    reached, lowest = (
+        mean_loss(problem.labels, chance_of_yes(problem.matrix, at)) for at in (weights, optimum)
+    )
+    assert reached == pytest.approx(lowest, abs=1e-4)
