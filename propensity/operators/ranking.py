@@ -5,8 +5,10 @@ slices of about equal size along (group, order). A large group spans many slices
 summed on its own, and the totals of the group's earlier slices are added afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,20 +26,41 @@ def running_totals(
     ``order`` has to be unique within a group: aggregate equal values first, or add a tie-breaker.
     """
     # Range boundaries come from a sample. The checkpoint fixes them for both readers below.
-    ranges = rows.repartitionByRange(*by, *order)
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     sliced = checkpoint(ranges.withColumn("slice_no", F.spark_partition_id()))
-    part_keys = [*by, "slice_no"]
-
-    part = Window.partitionBy(*part_keys).orderBy(*order)
-    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_slice = {f"running_{name}": F.sum(name).over(so_far) for name in counts}
-    in_slice |= {f"total_{name}": F.sum(name).over(whole) for name in counts}
+    summed = _sum_within_slices(sliced, by, counts)
 
     others = F.broadcast(_other_slices(sliced, by, counts))
-    totals = [(F.col(name) + F.zeroifnull(f"other_{name}")).alias(name) for name in in_slice]
-    joined = join_groups(sliced.withColumns(in_slice), others, part_keys, "left")
-    return joined.select(*rows.columns, *totals)
+    sums = summed.columns[len(sliced.columns) :]
+    totals = [(F.col(name) + F.zeroifnull(f"other_{name}")).alias(name) for name in sums]
+    return join_groups(summed, others, [*by, "slice_no"], "left").select(*rows.columns, *totals)
+
+
+def _sum_within_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Sums each sorted slice where it lies, holding that one shuffle partition in memory.
+
+    A window would shuffle the rows again, because Spark cannot know that a slice is a partition.
+    """
+    names = [f"{kind}_{name}" for kind in ("running", "total") for name in counts]
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        rows = pa.Table.from_batches(batches)
+        opens_group = np.arange(len(rows)) == 0
+        for name in by:
+            keys = rows[name].combine_chunks().dictionary_encode(null_encoding="encode")
+            opens_group[1:] |= np.diff(keys.indices) != 0
+        starts, group = np.flatnonzero(opens_group), np.cumsum(opens_group) - 1
+        values = np.array([rows[name].fill_null(0).to_numpy() for name in counts], np.int64)
+        running = values.cumsum(axis=1)
+        running -= (running - values)[:, starts[group]]
+        totals = np.add.reduceat(values, starts, axis=1)[:, group]
+        columns = [*rows.columns, *running, *totals]
+        yield from pa.table(columns, [*rows.column_names, *names]).to_batches()
+
+    schema = sliced.withColumns(dict.fromkeys(names, F.lit(None).cast("long"))).schema
+    return sliced.mapInArrow(add_sums, schema)
 
 
 def _other_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:

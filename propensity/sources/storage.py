@@ -94,11 +94,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Computes ``rows`` once into the shared folder, where they survive a lost executor."""
+    """Computes ``rows`` once into the shared folder, where they survive a lost executor.
+
+    Unlike a stored table, they keep their partitions and order. They last until the application
+    exits.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    own_path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _create_until_exit(rows.sparkSession, own_path)
+    return saved
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from propensity.operators import ranking
 from propensity.operators.copies import latest_per_key
 from propensity.sources.small_tables import small_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -41,6 +41,8 @@ def test_running_totals_equal_a_sequential_sum(spark, rows):
         expected += [(*row, so_far, running[-1]) for row, so_far in zip(group, running)]
     table = small_table(spark, rows, SCHEMA)
     result = ranking.running_totals(table, ["branch"], [F.desc("score"), "id"], ["amount"])
+    rows_side = plan_of(result, "simple").partition("BroadcastExchange")[0]
+    assert "Exchange" not in rows_side
     assert_same_rows(result, expected)
 
 
