@@ -5,17 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.concurrency import run_together
 from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.functions.literals import array_literal
 from propensity.functions.metrics import class_counts, sum_where, value_where
-from propensity.models.bayes import BayesModel, posterior
+from propensity.models import bayes_terms
 from propensity.models.logistic import LogisticModel, score_side_by_side
-from propensity.models.summary import collect_summaries, combine, feature_statistics
+from propensity.models.summary import feature_statistics
 from propensity.operators import split
 from propensity.operators.evaluation import classification_metrics
 from propensity.operators.features import Features
 from propensity.operators.thresholds import SEARCH_GRID, best_rows, highest_reached, sweep_histogram
 from propensity.sources.small_tables import computed_once, small_table
+from propensity.sources.storage import stored
 
 N_FOLDS = 5
 
@@ -77,22 +79,19 @@ def cross_validate_bayes(
     model is fitted from the other folds' summaries; the second scores each row with its fold's.
     """
     rows = labelled.withColumn("fold", split.fold(n_folds, id_column, seed))
-    by = ["fold", "label"]
-    summaries = collect_summaries(feature_statistics(rows, features, by), features, by)
-
-    models, train_sizes = [], []
-    for held_out in range(n_folds):
-        parts = [(label, part) for (fold, label), part in summaries.items() if fold != held_out]
-        classes = {
-            wanted: combine(part for label, part in parts if label == wanted)
-            for wanted in {label for label, _ in parts}
-        }
-        models.append(BayesModel.from_summaries(classes, features))
-        train_sizes.append(sum(summary.n_rows for summary in classes.values()))
+    statistics = stored(feature_statistics(rows, features, ["fold", "label"]))
+
+    def fit_without(fold: int) -> DataFrame:
+        return stored(bayes_terms.terms_from(statistics.where(F.col("fold") != fold), features))
+
+    models = run_together(rows.sparkSession, fit_without, range(n_folds))
+    one_feature = statistics.where(F.col("feature") == features.names[0])
+    sizes = dict(one_feature.groupBy("fold").agg(F.sum("n_rows")).collect())
+    train_sizes = [sum(sizes.values()) - sizes.get(fold, 0) for fold in range(n_folds)]
 
     # One unscored row per fold makes a fold without rows report zeros instead of vanishing.
     every_fold = small_table(rows.sparkSession, zip(range(n_folds)), "fold int")
-    scored = rows.select("fold", "label", posterior(models, F.col("fold")).alias("probability"))
+    scored = bayes_terms.score(rows, models, F.col("fold")).select("fold", "label", "probability")
     metrics = classification_metrics(
         scored.unionByName(every_fold, allowMissingColumns=True), ["fold"]
     ).drop("n_skipped")

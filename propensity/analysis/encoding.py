@@ -1,34 +1,43 @@
 """Reports on how the training rows fix the encoded layout and the scaling."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import array_literal
+from propensity.functions.literals import array_literal, position_in
 from propensity.functions.metrics import sum_where
 from propensity.models.preparation import Preparation, empty_numbers, fit_vocabularies, layout
 from propensity.models.summary import Summary
 from propensity.operators.features import Features, aggregate_each
 from propensity.operators.split import TEST, TRAIN
-from propensity.operators.statistics import is_level, with_every_feature
-from propensity.sources.small_tables import small_table
+from propensity.operators.statistics import (
+    is_level,
+    level_counts,
+    most_frequent,
+    number_levels,
+    number_statistics,
+    with_every_feature,
+)
+from propensity.sources.storage import stored
 
 
-def vocabulary_table(spark: SparkSession, train: Summary, features: Features) -> DataFrame:
+def vocabulary_table(train: DataFrame, features: Features) -> DataFrame:
     """One row per encoded column, with the training rows that hold it before gaps are filled."""
-    vocabularies = fit_vocabularies(train, features)
-    rows = []
-    for term_no, term in enumerate(layout(features.numeric, vocabularies), start=1):
-        if term.level is None:
-            n_train, is_mode = train.numbers[term.feature].n, False
-        else:
-            n_train = train.levels[term.feature][term.level]
-            is_mode = term.level == vocabularies[term.feature].mode
-        rows.append((term_no, *term, term.name, n_train, is_mode))
-    schema = (
-        "term_no int, feature string, level_name string, term_name string, n_train bigint, "
-        "is_mode boolean"
+    levels = stored(level_counts(train, features).where(is_level(features)))
+    modes = levels.groupBy("feature").agg(most_frequent(F.lit(True)).alias("mode"))
+    level_terms = number_levels(levels, features).join(F.broadcast(modes), "feature")
+    number_terms = number_statistics(train, features).select(
+        "feature",
+        position_in(F.col("feature"), features.numeric).alias("term_no"),
+        F.col("n_present").alias("n_rows"),
+    )
+    return number_terms.unionByName(level_terms, allowMissingColumns=True).select(
+        F.col("term_no").cast("int"),
+        "feature",
+        "level_name",
+        F.concat_ws("_", "feature", "level_name").alias("term_name"),
+        F.col("n_rows").alias("n_train"),
+        F.coalesce(F.col("level_name") == F.col("mode"), F.lit(False)).alias("is_mode"),
     )
-    return small_table(spark, rows, schema)
 
 
 def encoding_report(levels: DataFrame, features: Features) -> DataFrame:

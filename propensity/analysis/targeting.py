@@ -1,15 +1,19 @@
 """Acting on scores: advice per record, the reasons behind it, and lists of whom to call."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import TIERS, Tier, classify, direction, percent_text, tier
+from propensity.models.logistic import LogisticModel
 from propensity.models.scorecard import Scorecard, contributions
 from propensity.operators.copies import drop_redeliveries
 from propensity.operators.ranking import rank_within, share_of
+from propensity.operators.thresholds import DASHBOARD_GRID, best_rows, sweep
+from propensity.sources.small_tables import computed_once
 
 # The thresholds at which every scored record gets a yes or no.
 DECISION_THRESHOLDS = (0.1, 0.2, 0.3, 0.5)
@@ -51,6 +55,28 @@ def decisions(thresholds: Sequence[float] = DECISION_THRESHOLDS) -> Column:
     return F.array(*verdicts)
 
 
+def tune_threshold(model: LogisticModel, test: DataFrame) -> tuple[LogisticModel, DataFrame]:
+    """The model with the threshold that has the best F1 on one split, and its metrics there."""
+    swept = sweep(model.score(test), DASHBOARD_GRID, ["split_name"])
+    best = computed_once(best_rows(swept, ["split_name"]))
+    return replace(model, threshold=best.first().threshold), best
+
+
+def apply_model(
+    model: LogisticModel, records: DataFrame, thresholds: Sequence[float] = DECISION_THRESHOLDS
+) -> DataFrame:
+    """Adds the probability, tier, verdict at the model's own threshold and one at each other."""
+    verdicts = F.array(*(F.col("probability") >= threshold for threshold in thresholds))
+    return model.score(records).withColumns(
+        {
+            "tier": tier("name"),
+            "tuned_threshold": F.lit(model.threshold),
+            "predicted": classify(model.threshold),
+            "decisions": verdicts.cast("array<boolean>"),
+        }
+    )
+
+
 def strongest_reasons(
     records: DataFrame, card: Scorecard, id_column: str, n_reasons: int = N_REASONS
 ) -> DataFrame:

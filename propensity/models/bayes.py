@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
@@ -19,7 +19,6 @@ from propensity.models.preparation import Preparation, Term, filled_moments
 from propensity.models.scorecard import Scorecard, log_odds
 from propensity.models.summary import Summary, combine, summarise_classes
 from propensity.operators.features import Features
-from propensity.sources.small_tables import small_table
 
 # Added to every variance; added to both counts of every rate; how near 0 or 1 a rate may come.
 VARIANCE_SMOOTHING = 1e-6
@@ -109,7 +108,7 @@ class BayesModel:
     @cached_property
     def probability(self) -> Column:
         """The posterior of yes for a raw record."""
-        return posterior([self])
+        return 1.0 / (1.0 + F.exp(-log_odds([self.scorecard()])))
 
     def score(self, records: DataFrame) -> DataFrame:
         """Adds ``probability`` to a table or stream of raw records, without a shuffle."""
@@ -157,17 +156,6 @@ class BayesModel:
             bias += 0.5 * math.log(no_variance / yes_variance)
         return Scorecard(self.preparation, bias, weights, square_weights)
 
-    def parameters(self, spark: SparkSession, target: Target = OUTCOME) -> DataFrame:
-        """One row per class and term: a mean and variance for numbers, a rate for levels."""
-        rows = []
-        for label, fitted in self.classes.items():
-            outcome = target.spelling(label)
-            for term_no, term in enumerate(self.preparation.terms, start=1):
-                mean, variance = fitted.gaussians.get(term.feature, (None, None))
-                rate = fitted.rates.get(term)
-                rows.append((outcome, term_no, *term, fitted.prior, mean, variance, rate))
-        return small_table(spark, rows, BAYES_PARAMETERS).withColumnRenamed("y", target.name)
-
     def _number_evidence(self, label: int) -> Column:
         total = F.lit(0.0)
         for name, (mean, variance) in self.classes[label].gaussians.items():
@@ -184,9 +172,3 @@ class BayesModel:
             weights[term] = math.log(rate) - math.log1p(-rate)
         levels_only = Preparation({}, self.preparation.vocabularies, self.preparation.sentinel)
         return Scorecard(levels_only, all_absent, weights)
-
-
-def posterior(models: Sequence[BayesModel], choice: Column | None = None) -> Column:
-    """The chance of yes under a model. With several, a row's ``choice`` picks one."""
-    evidence = log_odds([model.scorecard() for model in models], choice)
-    return 1.0 / (1.0 + F.exp(-evidence))

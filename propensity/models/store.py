@@ -44,12 +44,10 @@ def preparation_table(spark: SparkSession, preparation: Preparation) -> DataFram
     return small_table(spark, (row for _, row in _preparation_rows(preparation)), _PREPARATION)
 
 
-def logistic_tables(
-    spark: SparkSession, model: LogisticModel, name: str, threshold: float = DEFAULT_THRESHOLD
-) -> dict[str, DataFrame]:
+def logistic_tables(spark: SparkSession, model: LogisticModel, name: str) -> dict[str, DataFrame]:
     """The tables to publish in order to save a logistic model and its decision threshold."""
     saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    header = (name, saved_at, model.bias, threshold)
+    header = (name, saved_at, model.bias, model.threshold)
     rows = _preparation_rows(model.preparation)
     terms = [(name, *row, model.weights[term]) for term, row in rows]
     return {
@@ -66,7 +64,12 @@ def load_logistic_models(
     saved = _rows_by_model(spark, folder, "saved_models", _SAVED_MODELS, names)
     terms = _rows_by_model(spark, folder, "model_terms", _MODEL_TERMS, list(saved))
     return {
-        name: LogisticModel(_read_preparation(terms[name]), row.bias, _read_weights(terms[name]))
+        name: LogisticModel(
+            _read_preparation(terms[name]),
+            row.bias,
+            _read_weights(terms[name]),
+            threshold=DEFAULT_THRESHOLD if row.threshold is None else row.threshold,
+        )
         for name, (row, *_) in saved.items()
     }
 
@@ -93,10 +96,15 @@ def bayes_tables(spark: SparkSession, model: BayesModel) -> dict[str, DataFrame]
 
 
 def load_bayes(spark: SparkSession, folder: str) -> BayesModel:
-    """The saved naive Bayes model."""
-    rows = collect_small(read_table(spark, folder, "bayes_terms"), "naive Bayes terms")
+    """The saved naive Bayes model, in memory. A wide one is scored from its table instead."""
+    terms = read_table(spark, folder, "bayes_terms")
+    return bayes_from_rows(collect_small(terms, "naive Bayes terms"))
+
+
+def bayes_from_rows(rows: Sequence[Row]) -> BayesModel:
+    """The model that rows of ``bayes_terms`` describe."""
     if not rows:
-        raise NotFoundError(f"There is no naive Bayes model in {folder}.")
+        raise NotFoundError("The saved naive Bayes model has no terms.")
     classes = {row.label: ClassModel(row.prior, {}, {}) for row in rows}
     for row in sorted(rows, key=lambda row: row.term_no):
         if row.term_kind == "numeric":

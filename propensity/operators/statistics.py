@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions import cells
+from propensity.functions.literals import position_in
 from propensity.operators.features import Features, aggregate_each, stack_cells
+from propensity.operators.ranking import rank_within
 from propensity.sources.small_tables import small_table
 
 
@@ -44,6 +46,13 @@ def is_level(features: Features) -> Column:
     return F.coalesce(F.col("level_name") != features.sentinel, F.lit(False))
 
 
+def number_levels(levels: DataFrame, features: Features) -> DataFrame:
+    """Adds ``term_no`` to one row per feature and level: after the numbers, in encoding order."""
+    order = [position_in(F.col("feature"), features.names), "level_name"]
+    ranked = rank_within(levels, [], order)
+    return ranked.select(*levels.columns, (F.col("rank") + len(features.numeric)).alias("term_no"))
+
+
 def most_frequent(condition: Column) -> Column:
     """Aggregates the chosen rows of :func:`level_counts` to their mode; ties go to the smallest."""
     candidate = F.struct((-F.col("n_rows")).alias("rarity"), "level_name")

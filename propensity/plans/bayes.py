@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from propensity.analysis import comparison
 from propensity.functions.cells import OUTCOME
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
+from propensity.models import bayes_terms
 from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING, BayesModel
-from propensity.models.store import bayes_tables, load_bayes
 from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
@@ -21,13 +21,14 @@ from propensity.sources.versions import OutputFolder
 def bayes_fit(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:
     """Fit naive Bayes and list each class's prior, Gaussians and level rates."""
     holdout = split_table(spark, data_dir, table)
-    return BayesModel.fit(holdout.train, holdout.features).parameters(spark)
+    return bayes_terms.parameters(bayes_terms.fit_terms(holdout.train, holdout.features))
 
 
 def bayes_score(spark: SparkSession, data_dir: str, *, table: str = EXTENDED_CONTACTS) -> DataFrame:
     """Fit naive Bayes on a table in any layout, then score and classify both splits."""
     holdout = split_table(spark, data_dir, table)
-    scored = BayesModel.fit(holdout.train, holdout.features).score(holdout.labelled)
+    terms = bayes_terms.fit_terms(holdout.train, holdout.features)
+    scored = bayes_terms.score(holdout.labelled, [terms])
     return scored.select("row_id", "split_name", "probability", classify().alias("predicted"))
 
 
@@ -53,8 +54,9 @@ def bayes_study(
     set aside for an invalid label.
     """
     holdout = split_table(spark, data_dir, table)
-    model = BayesModel.fit(holdout.train, holdout.features, variance_smoothing, pseudo_count)
-    swept = thresholds.sweep(model.score(holdout.test), thresholds.SEARCH_GRID, BY_SPLIT)
+    terms = bayes_terms.fit_terms(holdout.train, holdout.features, variance_smoothing, pseudo_count)
+    scored = bayes_terms.score(holdout.test, [terms])
+    swept = thresholds.sweep(scored, thresholds.SEARCH_GRID, BY_SPLIT)
     marked = swept.withColumn("is_best", thresholds.is_best("f1", BY_SPLIT))
     search, threshold = computed_once(marked.drop("split_name")), F.col("threshold")
     tables = {
@@ -62,7 +64,7 @@ def bayes_study(
         "threshold_search": search,
         "search_highlights": search.where(threshold.isin(*thresholds.SEARCH_HIGHLIGHTS)),
         "test_metrics": search.where((threshold == DEFAULT_THRESHOLD) | F.col("is_best")),
-        **bayes_tables(spark, model),
+        "bayes_terms": terms,
     }
     return reports.publish(spark, "bayes-study", tables, output_dir, model_dir)["threshold_search"]
 
@@ -73,13 +75,14 @@ def save_and_reload_model(
     """Fit and save naive Bayes, then score the requests from the saved copy alone."""
     holdout = split_table(spark, data_dir)
     saved = OutputFolder.at(spark, model_dir, "bayes-model")
-    saved.publish(bayes_tables(spark, BayesModel.fit(holdout.train, holdout.features)))
+    saved.publish({"bayes_terms": bayes_terms.fit_terms(holdout.train, holdout.features)})
     return score_with_saved_bayes(spark, data_dir, model_dir=saved.path)
 
 
 def score_with_saved_bayes(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
     """Score the requests with a naive Bayes model that an earlier job saved."""
-    scored = load_bayes(spark, model_dir).score(read_table(spark, data_dir, "score_requests"))
+    terms = read_table(spark, model_dir, "bayes_terms")
+    scored = bayes_terms.score(read_table(spark, data_dir, "score_requests"), [terms])
     return drop_redeliveries(scored.select("request_id", "probability"), "request_id")
 
 

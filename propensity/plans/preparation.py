@@ -63,8 +63,7 @@ def impute_features(spark: SparkSession, data_dir: str, *, table: str = CONTACTS
 def fit_vocabulary(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:
     """List the encoded columns that the training rows give rise to, in order."""
     holdout = split_table(spark, data_dir, table)
-    train = summarise(holdout.train, holdout.features)
-    return encoding.vocabulary_table(spark, train, holdout.features)
+    return encoding.vocabulary_table(holdout.train, holdout.features)
 
 
 def prepare_linear(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.analysis.coefficients import coefficient_table
+from propensity.analysis.targeting import tune_threshold
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.functions.metrics import COUNTS, confusion_counts
 from propensity.models import per_group
@@ -19,7 +20,6 @@ from propensity.models.preparation import Preparation
 from propensity.models.resumable import train_with_progress
 from propensity.models.store import logistic_tables, preparation_table
 from propensity.models.summary import summarise
-from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, split_table
@@ -132,10 +132,9 @@ def pre_call_model(
     holdout = split_table(spark, data_dir).without(LEAKING_FEATURE)
     with prepared_design(holdout.train, holdout.features) as design:
         model = fit_converged(design)
-    swept = thresholds.sweep(model.score(holdout.test), thresholds.DASHBOARD_GRID, BY_SPLIT)
-    best = computed_once(thresholds.best_rows(swept, BY_SPLIT))
-    threshold = best.first().threshold
-    tables = {"test_metrics": best, **logistic_tables(spark, model, model_name, threshold)}
+    model, best = tune_threshold(model, holdout.test)
+    threshold = model.threshold
+    tables = {"test_metrics": best, **logistic_tables(spark, model, model_name)}
     reports.publish(spark, "pre-call-model", tables, output_dir, model_dir)
 
     scored = model.score(read_table(spark, data_dir, "score_requests"))

@@ -1,15 +1,22 @@
-"""Keeping models current as labelled calls arrive, without reading any call twice.
+"""Keeping models current as labelled calls arrive, without going back over the old ones.
 
 Both jobs store per-class summaries with every batch. The preparation is refitted from them each
 time, so new levels are admitted and fill values follow all the rows seen so far. They return the
 current parameters, of which there are none until enough has arrived to fit a preparation.
 """
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.errors import InvalidInputError
 from propensity.functions.cells import OUTCOME
-from propensity.models.bayes import BAYES_PARAMETERS, BayesModel
+from propensity.models import bayes_terms
+from propensity.models.bayes import BAYES_PARAMETERS
 from propensity.models.design import cached_design
 from propensity.models.logistic import (
     LEARNING_RATE,
@@ -20,40 +27,60 @@ from propensity.models.logistic import (
     continue_fit,
 )
 from propensity.models.preparation import Preparation, empty_numbers
-from propensity.models.store import bayes_tables, load_bayes, load_logistic, logistic_tables
+from propensity.models.store import load_logistic, logistic_tables
 from propensity.models.summary import (
     CLASS_STATISTICS_SCHEMA,
     Summary,
     class_statistics,
     combine,
+    feature_statistics,
     summarise_classes,
 )
 from propensity.operators.evaluation import log_loss
 from propensity.operators.features import Features, select_features
-from propensity.sources.small_tables import small_table
-from propensity.sources.tables import CONTACT_KEYS
-from propensity.sources.versions import OutputFolder
+from propensity.sources.small_tables import collect_small, small_table
+from propensity.sources.storage import scratch_folder, stored
+from propensity.sources.tables import CONTACT_KEYS, STREAM_SCHEMAS, read_table
+from propensity.sources.versions import OutputFolder, read_paths
 from propensity.streaming.runner import Pace, read_stream, run_stream
 
+_CALLS = "campaign_contacts"
+_FILES = "arrived bigint, path string"
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
+
+class _Learned(NamedTuple):
+    """The class statistics of some rows, and their model if they suffice for one."""
+
+    statistics: DataFrame
+    model: LogisticModel | None
+
 
 def stream_bayes_update(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a saved naive Bayes model equal to one fitted on all labelled calls so far."""
-    calls, features = _labelled_stream(spark, data_dir, pace)
+    calls, features = _labelled(read_stream(spark, data_dir, _CALLS, pace))
     output = OutputFolder.at(spark, output_dir, "stream-bayes")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        classes = _summaries_through(batch, batch_id, features, output)
-        tables = {"statistics": class_statistics(spark, classes, features)}
-        if _can_prepare(combine(classes.values()), features):
-            tables |= bayes_tables(spark, BayesModel.from_summaries(classes, features))
-        output.publish(tables, batch_id)
+        earlier = output.current("statistics", CLASS_STATISTICS_SCHEMA, before=batch_id)
+        with scratch_folder(spark, "counts") as folder, output.new_version(batch_id) as version:
+            latest = stored(feature_statistics(batch, features, ["label"]), folder)
+            both = latest.unionByName(earlier)
+            classes = bayes_terms.class_moments(both, features)
+            numbers = class_statistics(spark, classes, features.without(*features.categorical))
+            levels = both.where(F.isnull("n_present")).groupBy("label", "feature", "level_name")
+            counts = levels.agg(F.sum("n_rows").alias("n_rows"))
+            total = numbers.unionByName(counts, allowMissingColumns=True)
+            statistics = version.write("statistics", total)
+            if _can_prepare(combine(classes.values()), features):
+                version.write("bayes_terms", bayes_terms.terms_from(statistics, features))
 
     run_stream(calls, update, output, pace)
     if not output.holds("bayes_terms"):
         return small_table(spark, [], BAYES_PARAMETERS)
-    return load_bayes(spark, output.path).parameters(spark)
+    return bayes_terms.parameters(read_table(spark, output.path, "bayes_terms"))
 
 
 def stream_logistic_update(
@@ -62,68 +89,82 @@ def stream_logistic_update(
     *,
     learning_rate: float = LEARNING_RATE,
     n_steps: int = N_STEPS,
+    files_per_lesson: int = 64,
     memory_rows: int | None = None,
     model_name: str = "online",
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a saved logistic model current by training on each batch of labelled calls.
+    """Keep a saved logistic model current by training on labelled calls as they arrive.
+
+    Files are taken in their order of arrival, ``files_per_lesson`` at a time. A lesson runs the
+    schedule from the current weights, and the model moves towards the result by the lesson's share
+    of all rows seen. Each batch publishes the model with the unfinished lesson learned so far, so
+    the weights depend on the files and not on how they were batched. Files that are too few to fit
+    a preparation stay in the next lesson. Keep a file in place until its lesson is finished.
 
-    A batch runs the schedule from the current weights, and the model moves towards the result by
-    the batch's share of all rows seen, so a handful of rows cannot undo what millions taught.
     ``memory_rows`` limits how many rows count as seen, for a model that should follow drift. Each
     version also holds ``batch_loss``: how the model did on the batch before learning from it.
     """
-    schedule = Schedule(learning_rate, n_steps)
-    calls, features = _labelled_stream(spark, data_dir, pace)
+    if files_per_lesson < 1:
+        raise InvalidInputError("A lesson needs at least one file.")
+    schedule, stream = Schedule(learning_rate, n_steps), read_stream(spark, data_dir, _CALLS, pace)
     output = OutputFolder.at(spark, output_dir, "stream-logistic")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        classes = _summaries_through(batch, batch_id, features, output)
+    def learn(before: _Learned, files: Sequence[tuple]) -> _Learned:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)) for _, path in files]
+        rows, features = _labelled(read_paths(spark, paths, STREAM_SCHEMAS[_CALLS]))
+        classes = summarise_classes(rows, features, before.statistics)
         seen = combine(classes.values())
-        tables = {"statistics": class_statistics(spark, classes, features)}
-        if _can_prepare(seen, features):
-            preparation = Preparation.for_logistic(seen, features)
-            previous = output.latest(before=batch_id)
-            if previous and previous.has("saved_models"):
-                model = load_logistic(spark, previous.folder, model_name)
-                tables["batch_loss"] = log_loss(model.score(batch))
-                share = min(1.0, batch.count() / min(seen.n_rows, memory_rows or seen.n_rows))
-            else:
-                model, share = LogisticModel.untrained(preparation), 1.0
-            model = _learn_from(batch, model.moved_to(preparation), schedule, share)
+        if not _can_prepare(seen, features):
+            return before
+        preparation = Preparation.for_logistic(seen, features)
+        share = min(1.0, rows.count() / min(seen.n_rows, memory_rows or seen.n_rows))
+        model = (before.model or LogisticModel.untrained(preparation)).moved_to(preparation)
+        with cached_design(rows, preparation) as design:
+            fitted = continue_fit(design, model, schedule.learning_rate, schedule.n_steps)
+        statistics = class_statistics(spark, classes, features)
+        return _Learned(statistics, model.blended_with(fitted, share))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        previous, tables = output.latest(before=batch_id), {}
+        done = _Learned(output.current("statistics", CLASS_STATISTICS_SCHEMA, batch_id), None)
+        if previous and previous.has("finished/saved_models"):
+            finished = load_logistic(spark, f"{previous.folder}/finished", model_name)
+            done = done._replace(model=finished)
+        if previous and previous.has("saved_models"):
+            current = load_logistic(spark, previous.folder, model_name)
+            tables["batch_loss"] = log_loss(current.score(batch))
+
+        files = output.current("lesson", _FILES, batch_id).union(batch.select("file.*").distinct())
+        files, size = sorted(collect_small(files, "files in a batch")), files_per_lesson
+        while size <= len(files):
+            done = learn(done, files[:size])
+            files, size = (files[size:], 0) if done.model else (files, size)
+            size += files_per_lesson
+
+        tables |= {"statistics": done.statistics, "lesson": small_table(spark, files, _FILES)}
+        if done.model:
+            saved = logistic_tables(spark, done.model, model_name)
+            tables |= {f"finished/{name}": table for name, table in saved.items()}
+        if model := (learn(done, files) if files else done).model:
             tables |= logistic_tables(spark, model, model_name)
         output.publish(tables, batch_id)
 
-    run_stream(calls, update, output, pace)
+    file = F.struct(F.unix_micros("_metadata.file_modification_time"), "_metadata.file_path")
+    calls = stream.withColumns({"file": file, "label": OUTCOME.label()})
+    run_stream(calls.where(F.isnotnull("label")), update, output, pace)
     if not output.holds("saved_models"):
         return small_table(spark, [], LOGISTIC_PARAMETERS)
     return load_logistic(spark, output.path, model_name).parameters(spark)
 
 
-def _labelled_stream(spark: SparkSession, data_dir: str, pace: Pace) -> tuple[DataFrame, Features]:
-    calls = read_stream(spark, data_dir, "campaign_contacts", pace).drop(*CONTACT_KEYS)
+def _labelled(calls: DataFrame) -> tuple[DataFrame, Features]:
+    calls = calls.drop(*CONTACT_KEYS)
     labelled = calls.withColumn("label", OUTCOME.label()).where(F.col("label").isNotNull())
     return labelled, select_features(calls, exclude=[OUTCOME.name])
 
 
-def _summaries_through(
-    batch: DataFrame, batch_id: int, features: Features, output: OutputFolder
-) -> dict[int, Summary]:
-    earlier = output.current("statistics", CLASS_STATISTICS_SCHEMA, before=batch_id)
-    return summarise_classes(batch, features, earlier)
-
-
 def _can_prepare(seen: Summary, features: Features) -> bool:
     """The first batches may not yet have a value for every numeric feature."""
     return seen.n_rows > 0 and not empty_numbers(seen, features)
-
-
-def _learn_from(
-    batch: DataFrame, model: LogisticModel, schedule: Schedule, share: float
-) -> LogisticModel:
-    if not share:
-        return model
-    with cached_design(batch, model.preparation) as design:
-        fitted = continue_fit(design, model, schedule.learning_rate, schedule.n_steps)
-    return model.blended_with(fitted, share)
