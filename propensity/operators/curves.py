@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ BUDGET_PERCENTAGES = tuple(range(10, 101, 10))
 
 _CLASSES = ("n_yes", "n_no")
 _CALLS = ("n_calls", "n_yes")
-_MAX_CANDIDATES = 200_000
+_MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,18 +32,14 @@ def near_best_threshold(scored: DataFrame, by: Sequence[str], slack: float = 0.0
     The candidates are sketched quantiles of the positives' scores. Moving the best threshold up to
     the next candidate adds no false positive and loses at most a share d of the positives, which
     costs at most 2d of F1. Quantile spacing and sketch error are set so that d is ``slack / 2``.
-    Should there be too many groups to hold their candidates, the whole curve is used instead.
     """
     n_quantiles = math.ceil(4 / slack)
     quantiles = array_literal([at / n_quantiles for at in range(n_quantiles + 1)], "double")
     sketch = F.percentile_approx("probability", quantiles, 2 * n_quantiles).alias("scores")
     sketched = few_sketches(scored.where(F.col("label") == 1)).groupBy(*by).agg(sketch)
-    max_groups = _MAX_CANDIDATES // n_quantiles
-    groups = sketched.select("scores").limit(max_groups + 1).collect()
-    if len(groups) > max_groups:
-        curve = threshold_curve(scored, by)
-    else:
-        curve = _curve_at(scored, {score for group in groups for score in group.scores}, by)
+    candidates = broadcast_if_small(sketched, _MAX_BROADCAST_CANDIDATES // n_quantiles)
+    rows = scored.select(*by, "probability", "label")
+    curve = _curve_at(join_groups(rows, candidates, by, "left"), n_quantiles + 1, by)
 
     rest = [name for name in curve.columns if name not in by]
     best = F.max_by(F.struct(*rest), F.struct("f1", -F.col("threshold")))
@@ -116,11 +111,13 @@ def _score_bin() -> Column:
     return F.floor(128 * F.log((probability + 1e-12) / (1 - probability + 1e-12)))
 
 
-def _curve_at(scored: DataFrame, candidates: set[float], by: Sequence[str]) -> DataFrame:
-    """The curve at each group's lowest score from each candidate up; at most one row for each."""
-    splits = [-math.inf, *sorted(candidates | {0.0}), math.inf]
-    buckets = Bucketizer(splits=splits, inputCol="probability", outputCol="bucket")
-    steps = buckets.transform(scored).groupBy(*by, "bucket")
+def _curve_at(rows: DataFrame, n_candidates: int, by: Sequence[str]) -> DataFrame:
+    """The curve at each group's lowest score from each of its sorted candidate ``scores`` up."""
+    rows, reached = rows.withColumn("n_reached", F.lit(0)), F.col("n_reached")
+    for bit in reversed(range(n_candidates.bit_length())):
+        is_reached = F.get("scores", reached + (2**bit - 1)) <= F.col("probability")
+        rows = rows.withColumn("n_reached", reached + F.when(is_reached, 2**bit).otherwise(0))
+    steps = rows.groupBy(*by, "n_reached")
     steps = steps.agg(F.min("probability").alias("threshold"), *class_counts())
     group = Window.partitionBy(*by)
     from_top = group.orderBy(F.desc("threshold"))

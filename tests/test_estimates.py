@@ -2,13 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from propensity.operators import curves, sketches
 from propensity.operators.features import select_features
 from propensity.plans import common_sql, evaluation, evaluation_sql, exploration, scoring
+from propensity.sources.storage import stored
 from tests.brute_force import quality
-from tests.comparing import run_sql
+from tests.comparing import plan_of, run_sql
 
 N_ROWS = 60_000
 
@@ -64,9 +66,9 @@ def test_budget_cutoffs_job(spark, rough_dir):
         assert_is_quantile(np.array(scores[row.branch_id]), row.cutoff, 1 - row.budget_pct / 100)
 
 
-@pytest.mark.parametrize("max_candidates", [200_000, 1], ids=["sketched", "too many groups"])
+@pytest.mark.parametrize("max_candidates", [200_000, 1], ids=["broadcast", "joined"])
 def test_best_threshold_job(spark, rough_dir, monkeypatch, max_candidates):
-    monkeypatch.setattr(curves, "_MAX_CANDIDATES", max_candidates)
+    monkeypatch.setattr(curves, "_MAX_BROADCAST_CANDIDATES", max_candidates)
     exact = run_sql(rough_dir, evaluation_sql.FULL_THRESHOLD_CURVE)
     curve = pd.DataFrame(exact.fetchall(), columns=exact.columns).groupby(exact.columns[:2])
     chosen = evaluation.approx_best_threshold(spark, rough_dir).collect()
@@ -99,3 +101,16 @@ def test_best_threshold_wherever_the_scores_crowd(spark):
         best = np.max(2 * truth.cumsum() / (np.arange(1, len(truth) + 1) + truth.sum()))
         assert row[2:] == quality(truth, scores, row.threshold)
         assert row.f1 >= best - 0.005
+
+
+def test_hundreds_of_groups_get_a_near_best_threshold_without_a_sort(spark):
+    chance = np.random.default_rng(4)
+    scores = -np.sort(-chance.random((300, 2000)) ** chance.uniform(0.3, 2, (300, 1)))
+    labels = (chance.random(scores.shape) < scores).astype(int)
+    models = np.repeat(np.arange(300), 2000)
+    table = pa.table({"model": models, "probability": scores.ravel(), "label": labels.ravel()})
+    chosen = curves.near_best_threshold(stored(spark.createDataFrame(table)), ["model"])
+    assert "rangepartitioning" not in plan_of(chosen)
+    f1 = 2 * labels.cumsum(axis=1) / (np.arange(1, 2001) + labels.sum(axis=1, keepdims=True))
+    found = np.array([row.f1 for row in sorted(chosen.collect())])
+    assert (found >= f1.max(axis=1) - 0.005).all()
