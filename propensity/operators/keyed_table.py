@@ -19,13 +19,14 @@ class KeyedTable:
     The winner depends on the rows alone, so batches may be merged in any order or more than once.
     A merge normally stores only its own winners, and so costs as much as the batch rather than the
     table. Every ``snapshot_every``-th merge rewrites the table with one row per key, which bounds
-    what a reader has to reconcile.
+    what a reader has to reconcile. A key whose winner is true in the column ``removed`` is gone.
     """
 
     folder: OutputFolder
     key: str
     order: Sequence[str]
     snapshot_every: int = 16
+    removed: str | None = None
 
     def merge(self, batch: DataFrame, number: int | None = None, **alongside: DataFrame) -> None:
         """Inserts new keys and replaces older rows. Tables ``alongside`` join the same version."""
@@ -34,14 +35,18 @@ class KeyedTable:
             merged = {_CHANGES: self._winners(batch)}
         else:
             stored = read_paths(self.folder.spark, paths, batch.schema)
-            merged = {_SNAPSHOT: self._winners(stored.unionByName(batch))}
+            merged = {_SNAPSHOT: self._current(stored.unionByName(batch))}
         self.folder.publish(merged | alongside, number)
 
-    def read(self, schema: Schema | None = None) -> DataFrame:
+    def read(self, schema: Schema | None = None, before: int | None = None) -> DataFrame:
         """The current row of every key. With a ``schema``, the table may be as yet unwritten."""
-        paths = self._paths()
+        paths = self._paths(before)
         rows = read_paths(self.folder.spark, paths, schema)
-        return self._winners(rows) if len(paths) > 1 else rows
+        return self._current(rows) if len(paths) > 1 else rows
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        winners = self._winners(rows)
+        return winners.where(~winners[self.removed]) if self.removed else winners
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.order)

@@ -18,27 +18,31 @@ def latest_labels(outcomes: DataFrame) -> DataFrame:
     return latest_per_key(outcomes.where(OUTCOME.label().isNotNull()), "request_id", REPORT_ORDER)
 
 
-def labelled_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per request that has a valid outcome, with the winning report's columns.
-
-    Both sides are reduced to one row per request first, and the join reuses that partitioning.
-    """
-    return latest_labels(outcomes).join(drop_redeliveries(requests, "request_id"), "request_id")
+def reported_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row for each request that any outcome reports on."""
+    reported = outcomes.select("request_id").distinct()
+    return drop_redeliveries(requests, "request_id").join(reported, "request_id")
 
 
-def unusable_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The reports that cannot label anything, once each and with the ``reason``.
+def with_request(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Left-joins each report to its row of ``requests``, and says whether it ``is_known`` there.
 
     One request may attract a large share of the reports. They are therefore divided by a salt, and
     the request is looked up once per salt instead of once per report.
     """
-    salt = F.pmod(F.xxhash64("outcome_id"), F.lit(_SALTS)).alias("salt")
-    reports, keys = outcomes.distinct().select("*", salt), ["request_id", "salt"]
-    known_ids = requests.select("request_id").distinct()
-    unknown = reports.select(*keys).distinct().join(known_ids, "request_id", "left_anti")
-    marked = reports.join(unknown.withColumn("reason", F.lit("unknown request")), keys, "left")
-    reason = F.when(OUTCOME.label().isNull(), "invalid label").otherwise(F.col("reason"))
-    return marked.select(*outcomes.columns, reason.alias("reason")).dropna(subset=["reason"])
+    salted = outcomes.withColumn("salt", F.pmod(F.xxhash64("outcome_id"), F.lit(_SALTS)))
+    keys = ["request_id", "salt"]
+    found = salted.select(*keys).distinct().join(requests, "request_id")
+    joined = salted.join(found.withColumn("is_known", F.lit(True)), keys, "left")
+    return joined.drop("salt").fillna({"is_known": False})
+
+
+def judged_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each report once, with the ``reason`` why it labels none of the distinct requests, if so."""
+    reason = F.when(OUTCOME.label().isNull(), "invalid label")
+    reason = reason.when(~F.col("is_known"), "unknown request")
+    marked = with_request(outcomes.distinct(), requests.select("request_id"))
+    return marked.select(*outcomes.columns, reason.alias("reason"))
 
 
 def in_time_order(outcomes: DataFrame, n_batches: int) -> list[DataFrame]:

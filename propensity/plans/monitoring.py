@@ -9,12 +9,12 @@ from propensity.operators.keyed_table import KeyedTable
 from propensity.operators.outcomes import (
     REPORT_ORDER,
     in_time_order,
-    labelled_requests,
+    judged_outcomes,
     latest_labels,
-    unusable_outcomes,
+    reported_requests,
 )
 from propensity.plans.inputs import request_table, scored_requests
-from propensity.sources.storage import new_folder
+from propensity.sources.storage import new_folder, scratch_folder, stored
 from propensity.sources.tables import read_table
 from propensity.sources.versions import OutputFolder
 
@@ -79,8 +79,8 @@ def merge_outcomes(
     """Keep a labelled table for retraining up to date with late and corrected outcomes.
 
     The outcomes are merged into the table at ``output_dir`` in batches by time of report. A batch
-    takes effect as a whole, together with its ``set_aside`` reports, and merging one again changes
-    nothing, so a stopped job can simply be rerun.
+    takes effect as a whole, and merging one again changes nothing, so a stopped job can simply be
+    rerun. ``set_aside`` holds every report merged so far that could not be used, once each.
     """
     requests, features = request_table(spark, data_dir)
     inputs = [column(name) for name in features.names]
@@ -88,9 +88,14 @@ def merge_outcomes(
     outcomes = read_table(spark, data_dir, "request_outcomes")
 
     table = labelled_request_table(spark, output_dir or new_folder(spark, "labelled-requests"))
-    for batch in in_time_order(outcomes, n_batches):
-        unusable = unusable_outcomes(requests, batch)
-        table.merge(labelled_requests(requests, batch), set_aside=unusable)
+    with scratch_folder(spark, "outcomes") as folder:
+        requests = stored(reported_requests(requests, outcomes), folder)
+        for batch in in_time_order(stored(judged_outcomes(requests, outcomes), folder), n_batches):
+            earlier = table.folder.current("set_aside", batch.schema)
+            others = earlier.join(batch, "outcome_id", "left_anti")
+            set_aside = others.unionByName(batch.dropna(subset=["reason"]))
+            labelled = latest_labels(batch.drop("reason")).join(requests, "request_id")
+            table.merge(labelled, set_aside=set_aside)
     return table.read().select("request_id", "outcome_id", *inputs, OUTCOME.name)
 
 

@@ -7,12 +7,16 @@ from propensity.functions.cells import OUTCOME, week_start
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.models.store import CURRENT_MODEL
 from propensity.operators.evaluation import classification_metrics, usable_scores
-from propensity.sources.storage import scratch_folder
+from propensity.operators.keyed_table import KeyedTable
+from propensity.operators.outcomes import with_request
+from propensity.sources.storage import scratch_folder, stored
 from propensity.sources.versions import OutputFolder, added_to
 from propensity.streaming.runner import Pace, read_stream, remembered, run_stream
 from propensity.streaming.scoring import scored_request_stream
 
-_WAITING = "request_id bigint, outcome_id bigint, recorded_at timestamp_ntz, label int"
+_WAITING = (
+    "request_id bigint, outcome_id bigint, recorded_at timestamp_ntz, label int, is_known boolean"
+)
 _MATCHES = "outcome_id bigint, request_id bigint, probability double, y string, correct boolean"
 
 
@@ -52,8 +56,8 @@ def stream_outcome_match(
 
     Either stream may be ahead of the other by any amount. A stream-to-stream join would pile all of
     a request's outcomes onto one state key, so the state only remembers scores and outcome ids, and
-    each batch is matched by an ordinary join that Spark can split when it is skewed. Outcomes whose
-    request has yet to arrive are carried from batch to batch in the ``waiting`` table.
+    each batch is matched by a salted join. Outcomes whose request has yet to arrive are kept in the
+    :func:`waiting_outcome_table`, to which a batch writes just its additions and removals.
     """
     requests = scored_request_stream(spark, data_dir, model_name, model_dir, pace)
     outcomes = read_stream(spark, data_dir, "request_outcomes", pace)
@@ -62,15 +66,22 @@ def stream_outcome_match(
     def match(batch: DataFrame, batch_id: int) -> None:
         # The batch is read several times below, but may update the stream's state only once.
         with scratch_folder(spark, "arrivals") as staging:
-            batch.write.parquet(staging)
-            arrivals = spark.read.schema(batch.schema).parquet(staging)
-            waiting = output.current("waiting", _WAITING, before=batch_id)
-            output.publish(_match(arrivals, waiting, within_days), batch_id)
+            table = waiting_outcome_table(spark, output.path)
+            waiting = table.read(_WAITING, before=batch_id)
+            news = stored(_news(stored(batch, staging), waiting), staging)
+            changes = news.where(F.col("is_known") == F.col("has_waited")).select(*waiting.columns)
+            table.merge(changes, batch_id, **{added_to("matches"): _matches(news, within_days)})
 
     run_stream(_arrivals(requests, outcomes), match, output, pace)
     return output.appended("matches", _MATCHES)
 
 
+def waiting_outcome_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The outcomes that :func:`stream_outcome_match` has seen without their request."""
+    folder = OutputFolder(spark, output_dir)
+    return KeyedTable(folder, "outcome_id", ["is_known"], removed="is_known")
+
+
 def _arrivals(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per batch: its new outcomes, and the known requests that it delivers or reports on.
 
@@ -87,23 +98,22 @@ def _arrivals(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     return entries.where(is_new_outcome | F.col("probability").isNotNull()).drop("is_new")
 
 
-def _match(arrivals: DataFrame, waiting: DataFrame, within_days: int) -> dict[str, DataFrame]:
-    """Settles every outcome whose request is known by now. The others keep waiting."""
-    is_outcome = F.col("outcome_id").isNotNull()
+def _news(arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The batch's new outcomes and the waiting ones that it settles, with any known request."""
+    is_outcome, waiting = F.col("outcome_id").isNotNull(), waiting.drop("is_known")
     requests = arrivals.where(~is_outcome).select("request_id", "requested_at", "probability")
-    outcomes = arrivals.where(is_outcome).select(*waiting.columns).unionByName(waiting)
+    new = arrivals.where(is_outcome).select(*waiting.columns, F.lit(False).alias("has_waited"))
+    outcomes = new.unionByName(waiting.withColumn("has_waited", F.lit(True)))
+    return with_request(outcomes, requests).where(F.col("is_known") | ~F.col("has_waited"))
+
+
+def _matches(news: DataFrame, within_days: int) -> DataFrame:
     requested = F.col("requested_at")
     deadline = requested + F.make_dt_interval(F.lit(within_days))
-    matches = (
-        outcomes.join(requests, "request_id")
-        .where(F.col("recorded_at").between(requested, deadline))
-        .select(
-            "outcome_id",
-            "request_id",
-            "probability",
-            F.when(F.col("label") == 1, OUTCOME.positive).otherwise(OUTCOME.negative).alias("y"),
-            (classify() == F.col("label")).alias("correct"),
-        )
+    return news.where(F.col("recorded_at").between(requested, deadline)).select(
+        "outcome_id",
+        "request_id",
+        "probability",
+        F.when(F.col("label") == 1, OUTCOME.positive).otherwise(OUTCOME.negative).alias("y"),
+        (classify() == F.col("label")).alias("correct"),
     )
-    still_waiting = outcomes.join(requests, "request_id", "left_anti")
-    return {added_to("matches"): matches, "waiting": still_waiting}

@@ -144,15 +144,25 @@ def test_merging_in_any_order_or_twice_keeps_the_newest_row(spark, tmp_path):
     assert [v.has("snapshot") for v in output.versions()] == [True, False, False, True, False]
 
 
-def test_outcomes_merged_again_in_other_batches_change_nothing(spark, rough_dir, tmp_path):
-    monitoring.merge_outcomes(spark, rough_dir, n_batches=3, output_dir=str(tmp_path))
-    merged = monitoring.merge_outcomes(spark, rough_dir, n_batches=1, output_dir=str(tmp_path))
-    assert_matches_sql(merged, rough_dir, monitoring_sql.LABELLED_REQUESTS)
+def test_outcomes_merged_after_a_crash_or_again_change_nothing(spark, rough_dir, tmp_path):
     unusable = """SELECT DISTINCT outcome_id FROM request_outcomes
         WHERE coalesce(y, '') NOT IN ('yes', 'no')
           OR request_id NOT IN (SELECT request_id FROM score_requests)"""
-    set_aside = read_table(spark, str(tmp_path), "set_aside").select("outcome_id")
-    assert_same_rows(set_aside, run_sql(rough_dir, unusable).fetchall())
+    touch, folder = storage.touch, str(tmp_path)
+
+    def publish_only_the_first(spark, path):
+        if "v000000" not in path:
+            raise RuntimeError("power cut")
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(storage, "touch", publish_only_the_first)
+        monitoring.merge_outcomes(spark, rough_dir, output_dir=folder)
+    for n_batches in (3, 1):
+        merged = monitoring.merge_outcomes(spark, rough_dir, n_batches=n_batches, output_dir=folder)
+        assert_matches_sql(merged, rough_dir, monitoring_sql.LABELLED_REQUESTS)
+        set_aside = read_table(spark, folder, "set_aside").select("outcome_id")
+        assert_same_rows(set_aside, run_sql(rough_dir, unusable).fetchall())
 
 
 def test_scratch_files_are_removed_but_the_shared_folder_is_not(spark):

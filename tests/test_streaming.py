@@ -1,5 +1,6 @@
 """Streams end up with the batch answer, whatever the arrival order, batching and restarts."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +33,8 @@ STREAMS = {
     monitoring.stream_outcome_match: results_sql.OUTCOME_MATCHES,
     learning.stream_bayes_update: results_sql.BAYES_PARAMETERS_OF_ALL_ROWS,
 }
+OUTCOMES_WITHOUT_REQUEST = """SELECT DISTINCT outcome_id FROM request_outcomes
+    WHERE y IN ('yes', 'no') AND request_id NOT IN (SELECT request_id FROM score_requests)"""
 
 
 def deliver(source, landing, parts):
@@ -77,6 +80,12 @@ def test_stream_matches_sql_after_crashes_and_restarts(spark, rough_dir, tmp_pat
     if job is ingestion.stream_ingest_files:
         contacts = read_table(spark, output.path, "contacts")
         assert_matches_sql(contacts.drop("file_name"), rough_dir, INGESTED_CONTACTS)
+    if job is monitoring.stream_outcome_match:
+        waiting = monitoring.waiting_outcome_table(spark, output.path).read().select("outcome_id")
+        assert_matches_sql(waiting, rough_dir, OUTCOMES_WITHOUT_REQUEST)
+        first, *later = output.versions()
+        written = spark.read.parquet(first.path("snapshot"), *(v.path("changes") for v in later))
+        assert written.count() == written.distinct().count()
 
 
 def test_a_table_that_is_one_file_streams_and_session_settings_are_left_alone(spark, data_dir):
@@ -151,3 +160,24 @@ def test_online_model_does_not_learn_a_replayed_batch_twice(spark, rough_dir, tm
         run()
     first_attempt = load_logistic(spark, output, "online").parameters(spark).collect()
     assert_same_rows(run(), first_attempt)
+
+
+def test_online_weights_do_not_depend_on_the_batch_size(spark, data_dir, tmp_path):
+    contacts = pq.read_table(f"{data_dir}/campaign_contacts.parquet")
+    landing = tmp_path / "campaign_contacts.parquet"
+    landing.mkdir()
+    for part in range(5):
+        rows, path = contacts.slice(200 * part, 200), landing / f"part {part}.parquet"
+        # The first lesson cannot be learned alone, because nobody in it has an age.
+        pq.write_table(rows.drop_columns("age") if part < 2 else rows, path)
+        os.utime(path, (time.time() - 50 + part,) * 2)
+
+    def run(n_files):
+        options = {"n_steps": 2, "files_per_lesson": 2, "pace": Pace(n_files)}
+        output = str(tmp_path / f"by-{n_files}")
+        return learning.stream_logistic_update(spark, str(tmp_path), output_dir=output, **options)
+
+    assert_same_rows(run(5), run(2).collect())
+    learned = read_table(spark, str(tmp_path / "by-2"), "statistics").where("feature = 'age'")
+    labelled = pc.is_in(contacts["y"][:800], pa.array(["yes", "no"]))
+    assert sum(row.n_rows for row in learned.collect()) == pc.sum(labelled).as_py()
