@@ -7,7 +7,7 @@ both classes and every cross-validation fold, and a stream never has to read a r
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +16,10 @@ from propensity.operators.features import Features
 from propensity.operators.statistics import level_counts, number_statistics
 from propensity.sources.small_tables import MAX_ROWS, collect_small, small_table
 
-CLASS_STATISTICS_SCHEMA = (
-    "label int, feature string, level_name string, n_rows bigint, n_present bigint, "
-    "mean_value double, variance double, min_value double, max_value double"
+_MOMENTS = (
+    "n_present bigint, mean_value double, variance double, min_value double, max_value double"
 )
+CLASS_STATISTICS_SCHEMA = f"label int, feature string, level_name string, n_rows bigint, {_MOMENTS}"
 
 
 @dataclass(frozen=True)
@@ -116,6 +116,13 @@ def summarise_classes(
     return classes
 
 
+def moments_table(spark: SparkSession, summary: Summary, features: Features) -> DataFrame:
+    """Each numeric feature's moments. They are null for one without values."""
+    moments = ((name, summary.numbers[name]) for name in features.numeric)
+    rows = [(name, *astuple(seen)) if seen.n else (name, 0, *[None] * 4) for name, seen in moments]
+    return small_table(spark, rows, f"feature string, {_MOMENTS}")
+
+
 def class_statistics(
     spark: SparkSession, classes: Mapping[int, Summary], features: Features
 ) -> DataFrame:

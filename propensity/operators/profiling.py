@@ -21,8 +21,15 @@ WHOLE_TABLE = "all"
 
 def dataset_summary(table: DataFrame, features: Features, target: Target = OUTCOME) -> DataFrame:
     """One row: the table's size, its kinds of features and its class balance."""
-    counts = table.select(target.label().alias("label")).agg(
-        F.count("*").alias("n_rows"), *class_counts()
+    return summary_of_counts(table.groupBy(target.label().alias("label")).count(), features)
+
+
+def summary_of_counts(by_label: DataFrame, features: Features) -> DataFrame:
+    """:func:`dataset_summary` from the ``count`` of each ``label``."""
+    counts = by_label.agg(
+        sum_where(F.lit(True), "count").alias("n_rows"),
+        sum_where(F.col("label") == 1, "count").alias("n_yes"),
+        sum_where(F.col("label") == 0, "count").alias("n_no"),
     )
     n_rows, n_yes, n_no = F.col("n_rows"), F.col("n_yes"), F.col("n_no")
     return counts.select(
@@ -47,6 +54,13 @@ def class_distribution(
     """
     keys = ["split_name"] if splits else []
     counts = table.groupBy(*keys, target.label().alias("label")).count()
+    return distribution_of_counts(counts, splits, target)
+
+
+def distribution_of_counts(
+    counts: DataFrame, splits: Sequence[str] = (), target: Target = OUTCOME
+) -> DataFrame:
+    """:func:`class_distribution` from the ``count`` of each ``label`` and split."""
     scopes = {WHOLE_TABLE: F.lit(True)} | {name: F.col("split_name") == name for name in splits}
     rows = [
         F.struct(
@@ -80,12 +94,17 @@ def sentinel_audit(levels: DataFrame, features: Features, splits: Sequence[str]
     )
 
 
-def numeric_profile(table: DataFrame, features: Features) -> DataFrame:
-    """Count, mean, sample deviation, range and exact median of every numeric feature."""
+def numeric_profile(
+    table: DataFrame, features: Features, numbers: DataFrame | None = None
+) -> DataFrame:
+    """Count, mean, sample deviation, range and exact median of every numeric feature.
+
+    Passing the table's ``number_statistics``, if they are at hand, saves a scan.
+    """
     n = F.col("n_present")
     middles = F.broadcast(medians(table, features.numeric))
     return (
-        number_statistics(table, features)
+        (number_statistics(table, features) if numbers is None else numbers)
         .join(middles, "feature", "left")
         .select(
             "feature",

@@ -4,6 +4,8 @@ Rows are ordered by a seeded hash of their id and the first ones train. Membersh
 depends on neither row order nor partitioning, and a retried task assigns its rows as before.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from propensity.errors import InvalidInputError
 from propensity.functions.cells import OUTCOME, Target, text
 from propensity.operators.features import Features
+from propensity.sources.storage import scratch_folder
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_SHARE = 0.2
@@ -99,6 +102,17 @@ class Holdout:
         """The same split with fewer features."""
         return replace(self, features=self.features.without(*dropped))
 
+    @contextmanager
+    def stored(self) -> Iterator["Holdout"]:
+        """The same split, written to the shared folder for a block that reads it many times.
+
+        Keys are then hashed once, and reading one split skips the files of the others.
+        """
+        spark = self.rows.sparkSession
+        with scratch_folder(spark, "split") as folder:
+            self.rows.write.partitionBy("split_name").parquet(folder)
+            yield replace(self, rows=spark.read.schema(self.rows.schema).parquet(folder))
+
 
 def _last_train_key(keys: DataFrame, train_share: float) -> str:
     """The key of the last training row, or text below every key if no row trains.

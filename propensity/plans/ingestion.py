@@ -47,9 +47,14 @@ def import_contacts(
     if catalog_table:
         sources.append(NamedTable(catalog_table, catalog_table))
     _, rows = load_first(spark, sources)
-    if "row_id" not in rows.columns:
-        rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return publish(spark, "import", {CONTACTS: rows}, output_dir)[CONTACTS]
+    return publish(spark, "import", {CONTACTS: with_row_ids(rows)}, output_dir)[CONTACTS]
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Numbers rows that have no ``row_id``. Store the result before reading it twice."""
+    if "row_id" in rows.columns:
+        return rows
+    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
 
 
 def sorted_lines(spark: SparkSession, data_dir: str, files: str | None) -> Tables:

@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.analysis import coefficients, encoding, experiments
+from propensity.functions.cells import OUTCOME, text
 from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.functions.metrics import COUNTS, METRICS
 from propensity.models.design import Design
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules
 from propensity.models.store import logistic_tables
-from propensity.models.summary import Summary, collect_summaries, combine, feature_statistics
+from propensity.models.summary import (
+    Summary,
+    collect_summaries,
+    combine,
+    feature_statistics,
+    moments_table,
+)
 from propensity.operators import evaluation, imputation, profiling, thresholds
 from propensity.operators.features import Features
 from propensity.operators.split import TEST, TRAIN, Holdout
-from propensity.operators.statistics import level_counts
 from propensity.sources.small_tables import computed_once
 from propensity.sources.storage import checkpoint
 from propensity.sources.versions import OutputFolder
@@ -55,11 +61,20 @@ def publish_model(
 
 def exploration(table: DataFrame, features: Features) -> Tables:
     """Size, class balance, numeric statistics and sentinel counts of a raw labelled table."""
+    labelled = table.withColumn("label", OUTCOME.label())
+    # Of the levels only the sentinel is reported, so the others are counted as one.
+    sentinel = features.sentinel
+    gaps = {name: F.when(text(name) == sentinel, sentinel) for name in features.categorical}
+    statistics = computed_once(feature_statistics(labelled.withColumns(gaps), features, ["label"]))
+    one_feature = statistics.where(F.col("feature") == features.names[0])
+    counts = one_feature.withColumnRenamed("n_rows", "count")
+    whole = combine(collect_summaries(statistics, features).values())
+    numbers = moments_table(table.sparkSession, whole, features)
     return {
-        "dataset_summary": profiling.dataset_summary(table, features),
-        "class_distribution": profiling.class_distribution(table),
-        "numeric_profile": profiling.numeric_profile(table, features),
-        "sentinel_audit": profiling.sentinel_audit(level_counts(table, features), features),
+        "dataset_summary": profiling.summary_of_counts(counts, features),
+        "class_distribution": profiling.distribution_of_counts(counts),
+        "numeric_profile": profiling.numeric_profile(table, features, numbers),
+        "sentinel_audit": profiling.sentinel_audit(statistics, features),
     }
 
 

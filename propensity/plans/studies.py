@@ -28,10 +28,12 @@ from propensity.operators import profiling
 from propensity.operators.split import SEED, TEST, TEST_SHARE, Holdout, first_rows
 from propensity.operators.thresholds import DASHBOARD_GRID, REPORT_GRID
 from propensity.plans import reports
-from propensity.plans.ingestion import sorted_lines
+from propensity.plans.ingestion import sorted_lines, with_row_ids
 from propensity.plans.inputs import CONTACTS, feature_dictionary, split_rows
 from propensity.plans.reports import TRAINED_MODEL, Tables
+from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first
 from propensity.sources.small_tables import computed_once, side_by_side
+from propensity.sources.storage import scratch_folder, stored
 from propensity.sources.tables import LEAKING_FEATURE, read_table, require_columns
 from propensity.sources.versions import OutputFolder
 
@@ -56,31 +58,50 @@ def full_study(
 
     Publishes the model and every table behind those findings, as one version.
     """
-    chosen, ablated = Schedule(learning_rate, n_steps), Schedule(without=LEAKING_FEATURE)
-    studied = [*reports.with_and_without(ablated), *SENSITIVITY_SCHEDULES, *GRID_SCHEDULES]
-    contacts = read_table(spark, data_dir, table)
+    contacts, chosen = read_table(spark, data_dir, table), Schedule(learning_rate, n_steps)
     require_columns(contacts, ["row_id", LEAKING_FEATURE, OUTCOME.name], table)
-    holdout = split_rows(contacts, table, test_share, seed)
-    train, tables = reports.preparation(holdout)
+    with split_rows(contacts, table, test_share, seed).stored() as holdout:
+        tables = _study(holdout, feature_dictionary(spark, data_dir), chosen, model_name)
+        return _publish_study(spark, tables, output_dir, model_dir)
 
-    with cached_design(holdout.train, Preparation.for_logistic(train, holdout.features)) as design:
-        fits = fit_schedules(design, [chosen, *studied])
-        model = fits[chosen]
-        results = computed_once(experiments.evaluate_fits(holdout.test, fits, GRID_THRESHOLDS))
-        evaluated_at = [DEFAULT_THRESHOLD, OUTREACH_THRESHOLD]
-        tables |= _all_of(
-            spark,
-            lambda: reports.tuning(design, holdout.test, results, LEAKING_FEATURE),
-            lambda: _describe(holdout, feature_dictionary(spark, data_dir)),
-            lambda: _assess(holdout, model, model_name, REPORT_GRID, evaluated_at),
-        )
-    tables |= reports.explanation(tables["model_terms"], results, ablated, coefficients.TOP_N)
-    tables["example_score"] = recommend(model.score(first_rows(holdout.test, 1)))
 
-    with OutputFolder.at(spark, output_dir, "full-study").new_version() as version:
-        findings = version.write("findings", _findings(version.write_all(tables)))
-    reports.publish_model(spark, tables, model_dir, output_dir)
-    return findings
+def study_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: Sequence[str] = ("*.csv",),
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Run the full study on the first of several semicolon-separated sources that exists."""
+    sources = [DelimitedFiles(name, f"{data_dir}/{name}") for name in files]
+    return study_first_source(sources, feature_dictionary(spark, data_dir), output_dir, model_dir)
+
+
+def study_first_source(
+    sources: Sequence[DelimitedFiles | NamedTable],
+    dictionary: DataFrame,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The source's name and shape, and the headlines of :func:`full_study`, for any layout.
+
+    The source is parsed once. Rows without a ``row_id`` are numbered on the way.
+    """
+    spark = dictionary.sparkSession
+    name, rows = load_first(spark, sources)
+    require_columns(rows, [LEAKING_FEATURE], name)
+    with scratch_folder(spark, "source") as folder:
+        with split_rows(stored(with_row_ids(rows), folder), name).stored() as holdout:
+            tables = _study(holdout, dictionary, Schedule(), TRAINED_MODEL)
+            findings = _publish_study(spark, tables, output_dir, model_dir)
+    return findings.select(
+        F.lit(name).alias("source_name"),
+        "n_rows",
+        F.lit(len(holdout.features.names)).alias("n_features"),
+        F.lit(len(holdout.features.numeric)).alias("n_numeric"),
+        *findings.drop("n_rows", "default_rank", "f1_gain", "top_rates", "top_steps").columns,
+    )
 
 
 def dashboard_refresh(
@@ -104,20 +125,58 @@ def dashboard_refresh(
     schedule = Schedule(learning_rate, n_steps)
     with OutputFolder.at(spark, output_dir, "dashboard").new_version() as version:
         contacts = version.write_all(sorted_lines(spark, data_dir, files))["contacts"]
-        holdout = split_rows(contacts, "the export files")
-        train, tables = reports.preparation(holdout)
-        preparation = Preparation.for_logistic(train, holdout.features)
-        with cached_design(holdout.train, preparation) as design:
-            model = fit_schedules(design, [schedule])[schedule]
+        with split_rows(contacts, "the export files").stored() as holdout:
+            train, tables = reports.preparation(holdout)
+
+            def train_and_assess() -> Tables:
+                preparation = Preparation.for_logistic(train, holdout.features)
+                with cached_design(holdout.train, preparation) as design:
+                    model = fit_schedules(design, [schedule])[schedule]
+                return _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold])
+
+            dictionary = feature_dictionary(spark, data_dir)
+            tables |= _all_of(spark, train_and_assess, lambda: _describe(holdout, dictionary))
+            tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
+            written = version.write_all(tables)
+    reports.publish_model(spark, tables, model_dir, output_dir)
+    return written["thresholds"].drop("extra_tp", "extra_fp")
+
+
+def _study(holdout: Holdout, dictionary: DataFrame, chosen: Schedule, model_name: str) -> Tables:
+    """Every table of a full study."""
+    return _all_of(
+        dictionary.sparkSession,
+        lambda: _describe(holdout, dictionary),
+        lambda: _model_and_tune(holdout, chosen, model_name),
+    )
+
+
+def _model_and_tune(holdout: Holdout, chosen: Schedule, model_name: str) -> Tables:
+    """The tables about the preparation, the chosen model and the experiments around it."""
+    ablated = Schedule(without=LEAKING_FEATURE)
+    studied = [*reports.with_and_without(ablated), *SENSITIVITY_SCHEDULES, *GRID_SCHEDULES]
+    train, tables = reports.preparation(holdout)
+    with cached_design(holdout.train, Preparation.for_logistic(train, holdout.features)) as design:
+        fits = fit_schedules(design, [chosen, *studied])
+        model = fits[chosen]
+        results = computed_once(experiments.evaluate_fits(holdout.test, fits, GRID_THRESHOLDS))
+        evaluated_at = [DEFAULT_THRESHOLD, OUTREACH_THRESHOLD]
         tables |= _all_of(
-            spark,
-            lambda: _describe(holdout, feature_dictionary(spark, data_dir)),
-            lambda: _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold]),
+            holdout.rows.sparkSession,
+            lambda: reports.tuning(design, holdout.test, results, LEAKING_FEATURE),
+            lambda: _assess(holdout, model, model_name, REPORT_GRID, evaluated_at),
         )
-        tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
-        stored = version.write_all(tables)
+    tables |= reports.explanation(tables["model_terms"], results, ablated, coefficients.TOP_N)
+    return tables | {"example_score": recommend(model.score(first_rows(holdout.test, 1)))}
+
+
+def _publish_study(
+    spark: SparkSession, tables: Tables, output_dir: str | None, model_dir: str | None
+) -> DataFrame:
+    with OutputFolder.at(spark, output_dir, "full-study").new_version() as version:
+        findings = version.write("findings", _findings(version.write_all(tables)))
     reports.publish_model(spark, tables, model_dir, output_dir)
-    return stored["thresholds"].drop("extra_tp", "extra_fp")
+    return findings
 
 
 def _all_of(spark: SparkSession, *sections: Callable[[], Tables]) -> Tables:
