@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from propensity.analysis import coefficients, comparison, experiments
 from propensity.analysis.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
+from propensity.errors import InvalidInputError
 from propensity.models.bayes import BayesModel
 from propensity.models.design import cached_design
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules, prepared_design
@@ -31,6 +32,8 @@ def duration_ablation(
 ) -> DataFrame:
     """Measure how much the model leans on a leaking feature, by refitting without it."""
     holdout, ablated = split_table(spark, data_dir, table), Schedule(without=feature)
+    if feature not in holdout.features.names:
+        raise InvalidInputError(f"{table} has no feature {feature!r} to leave out.")
     fits = _fit(holdout, reports.with_and_without(ablated))
     return experiments.feature_ablation(experiments.evaluate_fits(holdout.test, fits), ablated)
 

@@ -18,13 +18,15 @@ from propensity.models.store import (
     load_logistic,
     load_logistic_models,
     load_terms,
+    logistic_tables,
 )
 from propensity.operators import sketches
 from propensity.operators.copies import drop_redeliveries, latest_per_key
-from propensity.plans.inputs import scored_requests
+from propensity.plans.inputs import scored_requests, split_table
 from propensity.plans.preparation import complete_records
 from propensity.plans.reports import publish
 from propensity.sources.tables import REQUEST_ORDER, read_table
+from propensity.sources.versions import OutputFolder
 
 
 def score_records(
@@ -48,10 +50,62 @@ def score_records(
     return stored.select(id_column, "probability", "probability_pct", "tier", "colour", "advice")
 
 
+def apply_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "score_requests",
+    id_column: str = "request_id",
+    thresholds: Sequence[float] = targeting.DECISION_THRESHOLDS,
+    model_name: str = CURRENT_MODEL,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Score a table and decide each record at the model's saved threshold and at the given ones.
+
+    A model saved without a threshold has 0.5. Publishes ``scores``, which also holds the input.
+    """
+    model = load_logistic(spark, model_dir or data_dir, model_name)
+    records = drop_redeliveries(read_table(spark, data_dir, table), id_column)
+    decided = targeting.apply_model(model, records, thresholds)
+    scores = publish(spark, "decisions", {"scores": decided}, output_dir)["scores"]
+    added = ["probability", "tier", "tuned_threshold", "predicted", "decisions"]
+    return scores.select(id_column, *added)
+
+
+def apply_tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: Sequence[float] = targeting.DECISION_THRESHOLDS,
+    model_name: str = PRE_CALL_MODEL,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Tune a saved model's threshold on the test split, save both, and decide the requests.
+
+    The tuned copy is published to ``model`` within ``output_dir``, and the scores come from there.
+    """
+    model = load_logistic(spark, model_dir or data_dir, model_name)
+    tuned, metrics = targeting.tune_threshold(model, split_table(spark, data_dir).test)
+    output = OutputFolder.at(spark, output_dir, "tuned-model")
+    saved = OutputFolder(spark, f"{output.path}/model")
+    saved.publish({"test_metrics": metrics, **logistic_tables(spark, tuned, model_name)})
+    return apply_saved_model(
+        spark,
+        data_dir,
+        thresholds=thresholds,
+        model_name=model_name,
+        model_dir=saved.path,
+        output_dir=output.path,
+    )
+
+
 def score_form_entries(
     spark: SparkSession,
     data_dir: str,
     *,
+    thresholds: Sequence[float] = targeting.DECISION_THRESHOLDS,
     model_name: str = CURRENT_MODEL,
     model_dir: str | None = None,
     output_dir: str | None = None,
@@ -59,11 +113,11 @@ def score_form_entries(
     """Score short form entries, after filling the features that the form does not ask for.
 
     Publishes each completed entry with its score and recommended action, and its decisions at the
-    standard thresholds.
+    ``thresholds``.
     """
     model = load_logistic(spark, model_dir or data_dir, model_name)
     scored = model.score(complete_records(spark, data_dir)).withColumns(
-        {"outcome": targeting.predicted_outcome(), "decisions": targeting.decisions()}
+        {"outcome": targeting.predicted_outcome(), "decisions": targeting.decisions(thresholds)}
     )
     stored = publish(spark, "form-scores", {"scores": targeting.recommend(scored)}, output_dir)
     return stored["scores"].select("entry_id", "probability", "outcome", "tier")
@@ -82,13 +136,17 @@ def threshold_decisions(
     spark: SparkSession,
     data_dir: str,
     *,
+    table: str = "score_requests",
+    id_column: str = "request_id",
     thresholds: Sequence[float] = targeting.DECISION_THRESHOLDS,
     model_name: str = CURRENT_MODEL,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Give every request a yes or no at each of several thresholds."""
-    scored = scored_requests(spark, data_dir, model_name, model_dir)
-    return scored.select("request_id", F.inline(targeting.decisions(thresholds)))
+    """Give every record a yes or no at each of several thresholds."""
+    model = load_logistic(spark, model_dir or data_dir, model_name)
+    scored = model.score(read_table(spark, data_dir, table)).select(id_column, "probability")
+    unique = drop_redeliveries(scored, id_column)
+    return unique.select(id_column, F.inline(targeting.decisions(thresholds)))
 
 
 def score_reasons(

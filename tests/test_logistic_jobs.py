@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from propensity.errors import InvalidInputError
+from propensity.models.store import load_logistic
 from propensity.plans import bayes_sql, experiments, ingestion_sql, scoring, studies, training
 from propensity.plans.common_sql import split
 from propensity.sources.tables import read_table
@@ -120,7 +122,7 @@ def test_converged_fit_reaches_the_lowest_loss(run, study):
 
 
 @pytest.mark.runs(job=training.pre_call_model)
-def test_pre_call_model_ignores_duration(run, study, requests):
+def test_pre_call_model_ignores_duration(spark, rough_dir, run, study, requests):
     best = best_weights(study.matrix(study.train, "duration"), study.train.label.to_numpy())
     test_scores = chance_of_yes(study.matrix(study.test, "duration"), best)
     threshold = best_threshold(study, test_scores, FINE_GRID)
@@ -134,6 +136,27 @@ def test_pre_call_model_ignores_duration(run, study, requests):
     assert error.abs().median() < 1e-4 and error.abs().mean() < 0.02
     assert run.published("saved_models").first().threshold == threshold
     assert run.published("model_terms").where("feature = 'duration'").isEmpty()
+    saved = {"model_name": "pre_call", "model_dir": run.output_dir}
+    reloaded = scoring.apply_saved_model(spark, rough_dir, **saved)
+    assert_same_rows(reloaded.drop("tier", "decisions"), run.rows)
+
+
+@pytest.mark.runs(job=scoring.apply_tuned_model, thresholds=(0.5, 0.05))
+def test_a_tuned_model_decides_at_its_saved_threshold(spark, rough_dir, run, study, requests):
+    model = load_logistic(spark, rough_dir, "v2_pre_call")
+    contacts = model.score(read_table(spark, rough_dir, "campaign_contacts"))
+    scores = dict(contacts.select("row_id", "probability").collect())
+    best = best_threshold(study, study.test.row_id.map(scores).to_numpy(), FINE_GRID)
+    assert sorted(row.request_id for row in run.rows) == sorted(requests.request_id)
+    for _, chance, _, threshold, predicted, decisions in run.rows:
+        assert (threshold, predicted) == (best, chance >= best)
+        assert decisions == [chance >= 0.5, chance >= 0.05]
+    assert "age" in run.published("scores").columns
+
+
+def test_a_misspelt_feature_cannot_be_ablated(spark, data_dir):
+    with pytest.raises(InvalidInputError, match="'duraton'"):
+        experiments.duration_ablation(spark, data_dir, feature="duraton")
 
 
 def assert_branch_models_equal_separate_fits(run, study):
