@@ -24,19 +24,27 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Each document's ``row_key``, and all of its columns in the struct ``row``."""
-    return docs.select(row_key(), F.struct("*").alias("row"))
+def join_verdicts(
+    docs: DataFrame, verdicts: DataFrame, how: str, merge_repeats: bool = False
+) -> DataFrame:
+    """Joins the documents, each as the struct ``row``, to a narrow table with their ``row_key``.
+
+    With ``merge_repeats``, only one of several rows with the same id and text is left. Either way
+    the texts are shuffled once. Verdicts grow with the corpus, so they are never broadcast; each
+    task hashes its share of them, which spares the join from sorting the texts.
+    """
+    # Spark reuses a partitioning by plain columns, but not one by a struct or by null-safe keys.
+    flat = [F.zeroifnull("row_key.doc_id"), F.isnull("row_key.doc_id"), F.col("row_key.text_hash")]
+    keys = dict(zip(["known_id", "lacks_id", "text_hash"], flat))
+    rows = docs.select(row_key(), F.struct("*").alias("row")).withColumns(keys).drop("row_key")
+    if merge_repeats:
+        rows = rows.dropDuplicates([*keys])
+    return rows.join(verdicts.withColumns(keys).hint("shuffle_hash"), [*keys], how)
 
 
 def without(docs: DataFrame, rejected: DataFrame, merge_repeats: bool = False) -> DataFrame:
-    """The documents whose ``row_key`` is not among the ``rejected``, with their columns unchanged.
-
-    With ``merge_repeats``, only one of several rows with the same id and text stays. Either way
-    the texts are shuffled at most once.
-    """
-    rows = keyed(docs).dropDuplicates(["row_key"]) if merge_repeats else keyed(docs)
-    return rows.join(rejected.select("row_key"), "row_key", "left_anti").select("row.*")
+    """The documents whose ``row_key`` is not among the ``rejected``, with the same columns."""
+    return join_verdicts(docs, rejected, "left_anti", merge_repeats).select("row.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
-from propensity.llm.documents import WHITE_SPACE, WHITE_SPACE_RUN, keyed, let, row_key, whole_text
+from propensity.llm.documents import (
+    WHITE_SPACE,
+    WHITE_SPACE_RUN,
+    join_verdicts,
+    let,
+    row_key,
+    whole_text,
+)
 from propensity.llm.skew import lookup
 from propensity.sources.storage import scratch_folder, stored
 
@@ -142,4 +149,4 @@ def _delete_lines(docs: DataFrame, deletions: DataFrame) -> DataFrame:
         .withField("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened))
         .withField("removed_lines", F.coalesce("removed", F.array().cast("array<int>")))
     )
-    return keyed(docs).join(deletions, "row_key", "left").select(row.alias("row")).select("row.*")
+    return join_verdicts(docs, deletions, "left").select(row.alias("row")).select("row.*")

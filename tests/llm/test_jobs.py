@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from propensity.cli import main
 from propensity.llm import jobs, jobs_sql
+from propensity.llm.documents import row_key, without
 from propensity.llm.tokens import read_tokenizer_file
 from propensity.sources.storage import stored
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm import test_near_duplicates, test_packing, test_sharding, test_toxicity
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
@@ -111,6 +112,13 @@ def test_each_stage_drops_what_it_should_and_the_rest_is_packed(spark, tmp_path,
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+@pytest.mark.parametrize("merge_repeats", [False, True])
+def test_applying_verdicts_shuffles_each_side_once(spark, data_dir, merge_repeats):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    plan = plan_of(without(docs, stored(docs.select(row_key())), merge_repeats), "simple")
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 2
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     no_docs = stored(table(spark, [], test_toxicity.DOCS))
     for _, stage in corpus_pipeline.STAGES:
