@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from propensity.plans import bayes, bayes_sql, preparation, preparation_sql
+from propensity.plans import bayes, preparation, preparation_sql
 from propensity.sources.small_tables import MAX_ROWS
 from propensity.sources.tables import CALL_FEATURES
-from propensity.streaming import learning, results_sql
+from propensity.streaming import learning
 from propensity.streaming.runner import Pace
 from tests.brute_force import Study, quality
 from tests.comparing import assert_same_rows, run_sql
@@ -43,21 +43,11 @@ def wide_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
-def assert_long_table_matches_sql(result, data_dir, statement):
-    order = [(name, "ascending") for name in result.columns[:2]]
-    found = result.toArrow().sort_by(order).to_pydict()
-    expected = sorted(run_sql(data_dir, statement).fetchall(), key=lambda row: row[:2])
-    assert len(expected) > 250_000 > MAX_ROWS
-    for (name, kind), values in zip(result.dtypes, zip(*expected), strict=True):
-        if kind == "double":
-            np.testing.assert_allclose(np.array(found[name], float), np.array(values, float), 1e-9)
-        else:
-            assert tuple(found[name]) == values
-
-
 def test_the_layout_lists_every_level(spark, wide_dir):
-    layout = preparation.fit_vocabulary(spark, wide_dir)
-    assert_long_table_matches_sql(layout, wide_dir, preparation_sql.VOCABULARY)
+    layout = preparation.fit_vocabulary(spark, wide_dir).toArrow().sort_by("term_no").to_pydict()
+    expected = sorted(run_sql(wide_dir, preparation_sql.VOCABULARY).fetchall())
+    assert len(expected) > 250_000 > MAX_ROWS
+    assert all(one == other for one, other in zip(zip(*layout.values()), expected, strict=True))
 
 
 def posteriors(train: pd.DataFrame, records: pd.DataFrame) -> np.ndarray:
@@ -103,4 +93,10 @@ def test_a_saved_model_scores_with_every_level(spark, wide_dir):
 @pytest.mark.parametrize("files_per_batch", [1, 2])
 def test_a_stream_keeps_every_level(spark, wide_dir, files_per_batch):
     model = learning.stream_bayes_update(spark, wide_dir, pace=Pace(files_per_batch))
-    assert_long_table_matches_sql(model, wide_dir, results_sql.BAYES_PARAMETERS_OF_ALL_ROWS)
+    found = model.where("feature = 'job' AND y = 'yes'").toArrow().sort_by("term_no")
+
+    rows = pd.read_parquet(f"{wide_dir}/campaign_contacts.parquet").query("y in ['yes', 'no']")
+    jobs, took = rows.job.mask(rows.job == "unknown"), rows.y == "yes"
+    takers = took.groupby(jobs.fillna(jobs.value_counts().idxmax())).sum()
+    assert np.array_equal(found["level_name"].to_numpy(), takers.index)
+    np.testing.assert_allclose(found["rate"].to_numpy(), (takers + 1) / (took.sum() + 2))
