@@ -23,8 +23,7 @@ from propensity.models.summary import summarise
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, split_table
-from propensity.plans.reports import BY_SPLIT, TRAINED_MODEL
-from propensity.sources.small_tables import computed_once
+from propensity.plans.reports import TRAINED_MODEL
 from propensity.sources.tables import LEAKING_FEATURE, read_table
 from propensity.sources.versions import OutputFolder
 
