@@ -7,6 +7,7 @@ A merge changes three leaves: its own, its left neighbour's and the absorbed tok
 """
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from itertools import islice
@@ -25,6 +26,20 @@ from propensity.llm.tokens import ID_TYPE, encode_in_chunks, pack_ids
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The letters and digits that `regex` knows beyond Unicode 16. To tiktoken they are symbols.
+_NEWER_CHARACTERS = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
 
 # Above every rank. It stands for a position without a token and for a pair that does not merge.
 _NONE = (1 << 31) - 1
@@ -32,6 +47,14 @@ _NONE = (1 << 31) - 1
 _MIN_FOREST = 16
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern, with letters and digits as tiktoken knows them."""
+    if text.isascii() or not _NEWER_CHARACTERS.search(text):
+        return SPLIT_PATTERN.findall(text)
+    as_symbols = _NEWER_CHARACTERS.sub("?", text)
+    return [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(as_symbols)]
+
+
 class Vocabulary:
     """Tokens and their ranks. A token's rank is both its id and its turn in merging."""
 
@@ -50,7 +73,7 @@ class Vocabulary:
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """The ids of each chunk of text, whose matches of the split pattern merge separately."""
-        matches = [SPLIT_PATTERN.findall(chunk.decode()) for chunk in chunks]
+        matches = [split_pieces(chunk.decode()) for chunk in chunks]
         ids = iter(self.encode_pieces([piece.encode() for found in matches for piece in found]))
         return [b"".join(islice(ids, len(found))) for found in matches]
 

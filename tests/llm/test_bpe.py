@@ -1,4 +1,5 @@
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,23 @@ def test_chunking_and_caching_never_change_the_ids(vocabulary, library, texts):
         assert encoder(pa.array(texts)).to_pylist() == expected
 
 
+def test_letters_and_digits_newer_than_the_library_encode_as_it_does(vocabulary, library):
+    texts = [f"é{new}'s 1{new}'ll {new}.\n{new}" for new in "\u0558\u088f\U000323b0\U00011de0"]
+    expected = [pack_ids(library.encode_ordinary(text)) for text in texts]
+    assert CachingEncoder(vocabulary.encode_chunks)(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("kind, example", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_character_is_of_the_same_kind_as_in_the_library(kind, example):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    texts = ("".join(characters[at : at + 50_000]) for at in range(0, len(characters), 50_000))
+    expected = {each for text in texts for each in sieve.decode(sieve.encode_ordinary(text))}
+    found = {each for each in characters if len(bpe.split_pieces(example + each)) == 1}
+    assert not found ^ expected
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_one_tree_and_many_take_the_leftmost_of_equal_ranks(seed):
     rng = random.Random(seed)
