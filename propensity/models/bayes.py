@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
-from propensity.functions.cells import OUTCOME, Target
+from propensity.functions.cells import OUTCOME, Target, column
 from propensity.models.preparation import Preparation, Term, filled_moments
 from propensity.models.scorecard import Scorecard, log_odds
 from propensity.models.summary import Summary, combine, summarise_classes
@@ -133,7 +133,7 @@ class BayesModel:
         ]
         # The outer form stops Spark adding an emptiness filter that would compute it all twice.
         weighed = records.withColumn("classes", F.array(*per_class))
-        return weighed.select(*keep, F.inline_outer("classes"))
+        return weighed.select(*map(column, keep), F.inline_outer("classes"))
 
     def scorecard(self) -> Scorecard:
         """The log odds of yes, expanded into one quadratic per number and one weight per level.

@@ -5,9 +5,9 @@ the commonest levels in the query and joins the rest, so a small model needs no
 one has no hot key. The model is that of :mod:`propensity.models.bayes`, which fits the numbers.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -120,31 +120,125 @@ def score(
     With several models, a row's ``choice`` picks one. ``embedded_levels`` bounds what is collected
     and does not change any score.
     """
-    spark, levels = records.sparkSession, _level_weights(models)
-    outlines = [terms.where(F.col("is_mode") | ~F.expr(_IS_LEVEL_TERM)) for terms in models]
-    absence = F.array(*(F.sum(F.col("absence")[at]) for at in range(len(models))))
-    sizes = levels.groupBy("feature").agg(F.count("*").alias("n"), absence.alias("absence"))
-    *outlines, sizes = run_together(spark, lambda small: small.collect(), [*outlines, sizes])
-    commonest = levels.orderBy(F.desc("is_mode"), F.desc("share"), "feature", "level_name")
-    embedded = {size.feature: {} for size in sorted(sizes)}
-    for level in commonest.limit(embedded_levels + len(sizes) * len(models)).collect():
-        embedded[level.feature][level.level_name] = level.weights
-
-    cards = [_scorecard(at, outline, sizes, embedded) for at, outline in enumerate(outlines)]
-    preparation = cards[0].preparation
-    preparation.require_features(records)
-    scored = records.withColumn("probability", log_odds(cards, choice))
-    scatter = F.xxhash64(*map(cells.column, [*preparation.scales, *embedded])).bitwiseOR(1)
-    for feature, n_levels, _ in sizes:
-        if n_levels > len(embedded[feature]):
-            known = [preparation.sentinel, *embedded[feature]]
-            salt = F.when(position_in(cells.text(feature), known) == 0, 0).otherwise(scatter)
-            scored = _add_rare_weight(scored, levels, feature, salt, choice)
+    readers = [partial(_Levels.of, models, embedded_levels)]
+    readers += [partial(_outline, terms) for terms in models]
+    levels, *outlines = run_together(records.sparkSession, lambda read: read(), readers)
+    cards, preparation = [outline.scorecard() for outline in outlines], outlines[0].preparation
+    features = [*preparation.scales, *preparation.vocabularies]
+    scored = levels.add_up(records, "probability", cards, choice, spread_by=features)
     posterior = 1.0 / (1.0 + F.exp(-F.col("probability")))
     reported = F.when(posterior >= SMALLEST_POSTERIOR, posterior).otherwise(0.0)
     return scored.withColumn("probability", reported)
 
 
+def evidence(
+    records: DataFrame,
+    terms: DataFrame,
+    keep: Sequence[str],
+    target: Target = OUTCOME,
+    embedded_levels: int = EMBEDDED_LEVELS,
+) -> DataFrame:
+    """Per record and class: the log prior and the log likelihood of its numbers and levels."""
+    model = _outline(terms)
+    model.preparation.require_features(records)
+    carried = [*dict.fromkeys([*keep, *model.preparation.vocabularies])]
+    numbers = replace(model, preparation=replace(model.preparation, vocabularies={}))
+    weighed = numbers.evidence(records, carried, target)
+
+    # A class that stands alone in the place of yes has its own log likelihood as its log odds.
+    alone = [terms.where(f"label = {at}").withColumn("label", F.lit(1)) for at in model.classes]
+    cards = [Scorecard(replace(model.preparation, scales={}), 0.0, {})] * len(alone)
+    class_name = cells.column(f"class_{target.name}")
+    choice = position_in(class_name, [*map(target.spelling, model.classes)]) - 1
+    levels = _Levels.of(alone, embedded_levels)
+    weighed = levels.add_up(weighed, "bernoulli_ll", cards, choice, spread_by=carried)
+    kept = map(cells.column, keep)
+    return weighed.select(*kept, class_name, "log_prior", "gaussian_ll", "bernoulli_ll")
+
+
+@dataclass(frozen=True)
+class _Levels:
+    """The level weights of some models: all of them as a table, and the commonest in memory."""
+
+    table: DataFrame
+    sizes: list[Row]
+    embedded: dict[str, dict[str, Sequence[float]]]
+
+    @classmethod
+    def of(cls, models: Sequence[DataFrame], n_embedded: int) -> "_Levels":
+        table = _level_weights(models)
+        absence = F.array(*(F.sum(F.col("absence")[at]) for at in range(len(models))))
+        parts = [
+            table.groupBy("feature").agg(F.count("*").alias("n"), absence.alias("absence")),
+            table.where("is_mode"),
+            table.orderBy(F.desc("share"), "feature", "level_name").limit(n_embedded),
+        ]
+        sizes, modes, commonest = run_together(table.sparkSession, lambda few: few.collect(), parts)
+        embedded = {size.feature: {} for size in sizes}
+        for level in modes + commonest:
+            embedded[level.feature][level.level_name] = level.weights
+        return cls(table, sorted(sizes), embedded)
+
+    def add_up(
+        self,
+        records: DataFrame,
+        total: str,
+        cards: Sequence[Scorecard],
+        choice: Column | None,
+        spread_by: Sequence[str],
+    ) -> DataFrame:
+        """Adds the column ``total``: the chosen card's log odds plus its model's level weights.
+
+        In a join, the rows that hold an embedded level are dealt out by their ``spread_by``.
+        """
+        cards = [self._completed(card, model_no) for model_no, card in enumerate(cards)]
+        preparation = cards[0].preparation
+        preparation.require_features(records)
+        summed = records.withColumn(total, log_odds(cards, choice))
+        for feature, n_levels, _ in self.sizes:
+            if n_levels > len(self.embedded[feature]):
+                known = [preparation.sentinel, *self.embedded[feature]]
+                scatter = F.xxhash64(*map(cells.column, spread_by)).bitwiseOR(1)
+                salt = F.when(position_in(cells.text(feature), known) == 0, 0).otherwise(scatter)
+                summed = self._add_rare_weight(summed, total, feature, salt, choice)
+        return summed
+
+    def _completed(self, card: Scorecard, model_no: int) -> Scorecard:
+        """A card without level weights, given those of one model's embedded levels."""
+        vocabularies, weights = {}, dict(card.weights)
+        for feature, (_, mode) in card.preparation.vocabularies.items():
+            levels = self.embedded[feature]
+            vocabularies[feature] = Vocabulary(tuple(levels), mode)
+            weights |= {Term(feature, name): each[model_no] for name, each in levels.items()}
+        bias = card.bias + sum(size.absence[model_no] for size in self.sizes)
+        preparation = replace(card.preparation, vocabularies=vocabularies)
+        return Scorecard(preparation, bias, weights, card.square_weights)
+
+    def _add_rare_weight(
+        self, summed: DataFrame, total: str, feature: str, salt: Column, choice: Column | None
+    ) -> DataFrame:
+        """Joins in one feature's weight. Only salt 0 matches; other rows are merely spread out."""
+        weights = self.table.where(F.col("feature") == feature).select(
+            "level_name", F.lit(0).cast("long").alias("salt"), "weights"
+        )
+        rows = summed.select(
+            F.struct("*").alias("row"),
+            cells.text(feature).alias("level_name"),
+            salt.alias("salt"),
+            F.lit(0 if choice is None else choice).alias("model_no"),
+        )
+        added = F.col("row")[total] + F.zeroifnull(F.col("weights")[F.col("model_no")])
+        joined = rows.join(weights, ["level_name", "salt"], "left")
+        return joined.select(F.col("row").withField(total, added).alias("row")).select("row.*")
+
+
+def _outline(terms: DataFrame) -> BayesModel:
+    """A model's priors, numbers and modes without its rates, which is small for any vocabulary."""
+    model = bayes_from_rows(terms.where(F.col("is_mode") | ~F.expr(_IS_LEVEL_TERM)).collect())
+    numbers = {label: replace(fitted, rates={}) for label, fitted in model.classes.items()}
+    return replace(model, classes=numbers)
+
+
 def _filled_counts(statistics: DataFrame, features: Features) -> DataFrame:
     """Per feature and level, its rows in each class once gaps hold the mode."""
     counts = statistics.where(F.col("n_present").isNull())
@@ -179,39 +273,3 @@ def _level_weights(models: Sequence[DataFrame]) -> DataFrame:
             yes_minus_no(F.log(rate) - F.log1p(-rate)).alias("weights"),
         )
     )
-
-
-def _scorecard(
-    model_no: int,
-    outline: Sequence[Row],
-    sizes: Sequence[Row],
-    embedded: Mapping[str, Mapping[str, Sequence[float]]],
-) -> Scorecard:
-    """A model's numbers and embedded levels. Its ``outline`` is its numeric terms and modes."""
-    model = bayes_from_rows(outline)
-    numbers = {label: replace(fitted, rates={}) for label, fitted in model.classes.items()}
-    card = replace(model, classes=numbers).scorecard()
-    vocabularies, weights = {}, dict(card.weights)
-    for feature, (_, mode) in model.preparation.vocabularies.items():
-        vocabularies[feature] = Vocabulary(tuple(embedded[feature]), mode)
-        weights |= {Term(feature, name): each[model_no] for name, each in embedded[feature].items()}
-    bias = card.bias + sum(size.absence[model_no] for size in sorted(sizes))
-    preparation = replace(card.preparation, vocabularies=vocabularies)
-    return Scorecard(preparation, bias, weights, card.square_weights)
-
-
-def _add_rare_weight(
-    scored: DataFrame, levels: DataFrame, feature: str, salt: Column, choice: Column | None
-) -> DataFrame:
-    """Joins in one feature's weight. Only salt 0 matches; other rows are merely spread out."""
-    keys = ["level_name", "salt"]
-    weights = levels.where(F.col("feature") == feature).withColumn("salt", F.lit(0).cast("long"))
-    rows = scored.select(
-        F.struct("*").alias("row"),
-        cells.text(feature).alias("level_name"),
-        salt.alias("salt"),
-        F.lit(0 if choice is None else choice).alias("model_no"),
-    )
-    total = F.col("row.probability") + F.zeroifnull(F.col("weights")[F.col("model_no")])
-    joined = rows.join(weights.select(*keys, "weights"), keys, "left")
-    return joined.select(F.col("row").withField("probability", total).alias("row")).select("row.*")

@@ -7,7 +7,7 @@ from propensity.analysis import comparison
 from propensity.functions.cells import OUTCOME
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.models import bayes_terms
-from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING, BayesModel
+from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING
 from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
 from propensity.plans import reports
@@ -35,7 +35,8 @@ def bayes_score(spark: SparkSession, data_dir: str, *, table: str = EXTENDED_CON
 def bayes_log_likelihood(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:
     """Break each test decision down into prior, numeric and categorical evidence per class."""
     holdout = split_table(spark, data_dir, table)
-    return BayesModel.fit(holdout.train, holdout.features).evidence(holdout.test, keep=["row_id"])
+    terms = bayes_terms.fit_terms(holdout.train, holdout.features)
+    return bayes_terms.evidence(holdout.test, terms, keep=["row_id"])
 
 
 def bayes_study(

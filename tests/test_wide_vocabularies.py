@@ -7,8 +7,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from propensity.models import bayes_terms
+from propensity.models.bayes import BayesModel
 from propensity.plans import bayes, preparation, preparation_sql
+from propensity.plans.inputs import split_table
 from propensity.sources.small_tables import MAX_ROWS
 from propensity.sources.tables import CALL_FEATURES
 from propensity.streaming import learning
@@ -90,6 +94,27 @@ def test_a_saved_model_scores_with_every_level(spark, wide_dir):
     assert_same_rows(bayes.save_and_reload_model(spark, wide_dir), expected)
 
 
+def test_the_evidence_weighs_every_level(spark, wide_dir):
+    study = Study(pd.read_parquet(f"{wide_dir}/campaign_contacts.parquet"))
+    found = bayes.bayes_log_likelihood(spark, wide_dir).toArrow().to_pandas()
+    joint = found.set_index(["class_y", "row_id"]).sum(axis=1)
+    log_odds = (joint["yes"] - joint["no"])[study.test.row_id]
+    assert len(found) == 2 * len(study.test)
+    expected = posteriors(study.train, study.test)
+    np.testing.assert_allclose(np.exp(-np.logaddexp(0, -log_odds)), expected, 1e-6, 1e-12)
+
+
+@pytest.mark.parametrize("labels", [(0, 1), (0,)])
+def test_joined_evidence_equals_that_of_a_model_in_memory(spark, rough_dir, labels):
+    holdout = split_table(spark, rough_dir)
+    train, keep = holdout.train.where(F.col("label").isin(*labels)), ["row_id", "job"]
+    terms = bayes_terms.fit_terms(train, holdout.features)
+    joined = bayes_terms.evidence(holdout.test, terms, keep, embedded_levels=20)
+    in_memory = BayesModel.fit(train, holdout.features).evidence(holdout.test, keep)
+    assert joined.dtypes == in_memory.dtypes
+    assert_same_rows(joined, in_memory.collect())
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 2])
 def test_a_stream_keeps_every_level(spark, wide_dir, files_per_batch):
     model = learning.stream_bayes_update(spark, wide_dir, pace=Pace(files_per_batch))
