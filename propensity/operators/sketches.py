@@ -14,11 +14,18 @@ from propensity.operators.features import Features, aggregate_each
 QUANTILE_ACCURACY = 2500
 # 2^14 registers give a standard error of 0.8%, and small sets are counted almost exactly.
 _REGISTER_BITS = 14
+_TASK_BYTES = 4 << 30
+_MAX_PARTITIONS = 2**31 - 1
 
 
-def few_sketches(table: DataFrame) -> DataFrame:
-    """Lets each task read several partitions, so that more data does not mean more sketches."""
-    return table.coalesce(2 * parallelism(table.sparkSession))
+def few_sketches(table: DataFrame, task_bytes: int = _TASK_BYTES) -> DataFrame:
+    """Lets each task read several partitions, so that few sketches are left to merge.
+
+    A task takes up to about ``task_bytes`` by Spark's estimate, which bounds what a lost one costs.
+    """
+    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = max(2 * parallelism(table.sparkSession), n_bytes // task_bytes + 1)
+    return table.coalesce(min(n_tasks, _MAX_PARTITIONS))
 
 
 def approximate_quartiles(

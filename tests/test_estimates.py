@@ -114,3 +114,10 @@ def test_hundreds_of_groups_get_a_near_best_threshold_without_a_sort(spark):
     f1 = 2 * labels.cumsum(axis=1) / (np.arange(1, 2001) + labels.sum(axis=1, keepdims=True))
     found = np.array([row.f1 for row in sorted(chosen.collect())])
     assert (found >= f1.max(axis=1) - 0.005).all()
+
+
+def test_a_larger_table_is_sketched_by_more_tasks(spark):
+    def n_tasks(n_rows: int) -> int:
+        return sketches.few_sketches(spark.range(n_rows, numPartitions=5000)).rdd.getNumPartitions()
+
+    assert n_tasks(N_ROWS) < n_tasks(10**12) < n_tasks(2 * 10**12) < 5000
