@@ -32,3 +32,8 @@ def run_together(
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in jobs]
+
+
+def call_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, in order. Of several errors, the first step's is raised."""
+    return run_together(spark, lambda step: step(), steps)

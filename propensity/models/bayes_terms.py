@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from propensity.concurrency import run_together
+from propensity.concurrency import call_together
 from propensity.errors import InvalidInputError
 from propensity.functions import cells
 from propensity.functions.cells import OUTCOME, Target
@@ -69,7 +69,12 @@ def terms_from(
     pseudo_count: float = PSEUDO_COUNT,
 ) -> DataFrame:
     """One row per class and term, from stored ``feature_statistics`` whose rows add up by label."""
-    classes, numbers = class_moments(statistics, features), features.without(*features.categorical)
+    classes, levels = call_together(
+        statistics.sparkSession,
+        lambda: class_moments(statistics, features),
+        lambda: number_levels(_filled_counts(statistics, features), features),
+    )
+    numbers = features.without(*features.categorical)
     gaussian = BayesModel.from_summaries(classes, numbers, variance_smoothing)
     rates = [
         F.struct(
@@ -79,7 +84,7 @@ def terms_from(
         )
         for label, rows in classes.items()
     ]
-    level_terms = number_levels(_filled_counts(statistics, features), features).select(
+    level_terms = levels.select(
         F.inline(F.array(*rates)),
         "term_no",
         "feature",
@@ -120,9 +125,11 @@ def score(
     With several models, a row's ``choice`` picks one. ``embedded_levels`` bounds what is collected
     and does not change any score.
     """
-    readers = [partial(_Levels.of, models, embedded_levels)]
-    readers += [partial(_outline, terms) for terms in models]
-    levels, *outlines = run_together(records.sparkSession, lambda read: read(), readers)
+    levels, *outlines = call_together(
+        records.sparkSession,
+        partial(_Levels.of, models, embedded_levels),
+        *(partial(_outline, terms) for terms in models),
+    )
     cards, preparation = [outline.scorecard() for outline in outlines], outlines[0].preparation
     features = [*preparation.scales, *preparation.vocabularies]
     scored = levels.add_up(records, "probability", cards, choice, spread_by=features)
@@ -168,12 +175,12 @@ class _Levels:
     def of(cls, models: Sequence[DataFrame], n_embedded: int) -> "_Levels":
         table = _level_weights(models)
         absence = F.array(*(F.sum(F.col("absence")[at]) for at in range(len(models))))
-        parts = [
-            table.groupBy("feature").agg(F.count("*").alias("n"), absence.alias("absence")),
-            table.where("is_mode"),
-            table.orderBy(F.desc("share"), "feature", "level_name").limit(n_embedded),
-        ]
-        sizes, modes, commonest = run_together(table.sparkSession, lambda few: few.collect(), parts)
+        sizes, modes, commonest = call_together(
+            table.sparkSession,
+            table.groupBy("feature").agg(F.count("*").alias("n"), absence.alias("absence")).collect,
+            table.where("is_mode").collect,
+            table.orderBy(F.desc("share"), "feature", "level_name").limit(n_embedded).collect,
+        )
         embedded = {size.feature: {} for size in sizes}
         for level in modes + commonest:
             embedded[level.feature][level.level_name] = level.weights

@@ -94,27 +94,23 @@ def sentinel_audit(levels: DataFrame, features: Features, splits: Sequence[str]
     )
 
 
-def numeric_profile(
-    table: DataFrame, features: Features, numbers: DataFrame | None = None
-) -> DataFrame:
-    """Count, mean, sample deviation, range and exact median of every numeric feature.
+def numeric_profile(table: DataFrame, features: Features) -> DataFrame:
+    """Count, mean, sample deviation, range and exact median of every numeric feature."""
+    numbers = number_statistics(table, features)
+    return profile_of_statistics(numbers, medians(table, features.numeric))
 
-    Passing the table's ``number_statistics``, if they are at hand, saves a scan.
-    """
+
+def profile_of_statistics(numbers: DataFrame, middles: DataFrame) -> DataFrame:
+    """The :func:`numeric_profile` from one row of statistics and one median per feature."""
     n = F.col("n_present")
-    middles = F.broadcast(medians(table, features.numeric))
-    return (
-        (number_statistics(table, features) if numbers is None else numbers)
-        .join(middles, "feature", "left")
-        .select(
-            "feature",
-            n,
-            "mean_value",
-            F.sqrt(F.try_divide(F.col("variance") * n, n - 1)).alias("std_value"),
-            "min_value",
-            "median_value",
-            "max_value",
-        )
+    return numbers.join(F.broadcast(middles), "feature", "left").select(
+        "feature",
+        n,
+        "mean_value",
+        F.sqrt(F.try_divide(F.col("variance") * n, n - 1)).alias("std_value"),
+        "min_value",
+        "median_value",
+        "max_value",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.analysis import coefficients, encoding, experiments
+from propensity.concurrency import call_together
 from propensity.functions.cells import OUTCOME, text
 from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.functions.metrics import COUNTS, METRICS
@@ -25,6 +26,7 @@ from propensity.models.summary import (
 )
 from propensity.operators import evaluation, imputation, profiling, thresholds
 from propensity.operators.features import Features
+from propensity.operators.ranking import medians
 from propensity.operators.split import TEST, TRAIN, Holdout
 from propensity.sources.small_tables import computed_once
 from propensity.sources.storage import checkpoint
@@ -65,7 +67,11 @@ def exploration(table: DataFrame, features: Features) -> Tables:
     # Of the levels only the sentinel is reported, so the others are counted as one.
     sentinel = features.sentinel
     gaps = {name: F.when(text(name) == sentinel, sentinel) for name in features.categorical}
-    statistics = computed_once(feature_statistics(labelled.withColumns(gaps), features, ["label"]))
+    statistics, middles = call_together(
+        table.sparkSession,
+        lambda: computed_once(feature_statistics(labelled.withColumns(gaps), features, ["label"])),
+        lambda: medians(table, features.numeric),
+    )
     one_feature = statistics.where(F.col("feature") == features.names[0])
     counts = one_feature.withColumnRenamed("n_rows", "count")
     whole = combine(collect_summaries(statistics, features).values())
@@ -73,7 +79,7 @@ def exploration(table: DataFrame, features: Features) -> Tables:
     return {
         "dataset_summary": profiling.summary_of_counts(counts, features),
         "class_distribution": profiling.distribution_of_counts(counts),
-        "numeric_profile": profiling.numeric_profile(table, features, numbers),
+        "numeric_profile": profiling.profile_of_statistics(numbers, middles),
         "sentinel_audit": profiling.sentinel_audit(statistics, features),
     }
 
