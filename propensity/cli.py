@@ -23,6 +23,7 @@ from propensity.plans import (
     ingestion,
     monitoring,
     preparation,
+    retraining,
     scoring,
     studies,
     training,
@@ -46,6 +47,7 @@ _JOB_MODULES = (
     studies,
     scoring,
     monitoring,
+    retraining,
     live_ingestion,
     live_scoring,
     live_monitoring,

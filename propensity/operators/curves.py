@@ -26,6 +26,25 @@ def threshold_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _as_curve(running_totals(steps, by, [F.desc("threshold")], _CLASSES), by)
 
 
+def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the class counts and the exact ``roc_auc`` and ``average_precision``.
+
+    The area is the share of pairs of a yes and a no in which the yes scores higher, a tie counting
+    half; it is null unless both classes occur. Average precision is the mean precision at the
+    score of each yes, and null without any. Both are sums along the curve, so no pair is formed.
+    """
+    steps = scored.groupBy(*by, "probability").agg(*class_counts())
+    curve = running_totals(steps, by, [F.desc("probability")], _CLASSES)
+    n_yes, n_no, tp, fp = map(F.col, (*_CLASSES, "running_n_yes", "running_n_no"))
+    # Pairs are counted in doubles, since a few billion rows have more of them than a long holds.
+    pairs_won = F.sum(n_no * (tp - n_yes / 2))
+    return curve.groupBy(*by).agg(
+        *(F.sum(name).alias(name) for name in _CLASSES),
+        F.try_divide(pairs_won, F.sum(n_yes).cast("double") * F.sum(n_no)).alias("roc_auc"),
+        F.try_divide(F.sum(n_yes * (tp / (tp + fp))), F.sum(n_yes)).alias("average_precision"),
+    )
+
+
 def near_best_threshold(scored: DataFrame, by: Sequence[str], slack: float = 0.005) -> DataFrame:
     """Per group, a curve row with exact counts whose F1 is at most ``slack`` below the best.
 

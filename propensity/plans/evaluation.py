@@ -85,6 +85,11 @@ def full_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_curve(score_log(spark, data_dir), _MODEL_AND_SPLIT)
 
 
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each logged model ranks takers first: ROC area and average precision."""
+    return curves.ranking_quality(score_log(spark, data_dir), _MODEL_AND_SPLIT)
+
+
 def approx_best_threshold(spark: SparkSession, data_dir: str, *, slack: float = 0.005) -> DataFrame:
     """Find a threshold within ``slack`` of the best possible F1, without sorting the scores."""
     best = curves.near_best_threshold(score_log(spark, data_dir), _MODEL_AND_SPLIT, slack)

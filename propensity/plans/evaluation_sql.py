@@ -85,6 +85,19 @@ SELECT *, (tp + tn) / (tp + fp + tn + fn) AS accuracy, {ratio("tp", "tp + fp")}
 FROM counts
 """
 
+RANKING_QUALITY = f"""
+WITH {USABLE_SCORES},
+ranked AS (
+  SELECT *, (rank() OVER from_bottom + count(*) OVER from_bottom) / 2 AS mid_rank,
+    avg(label) OVER (PARTITION BY model_name, split_name ORDER BY probability DESC) AS yes_share
+  FROM scores WINDOW from_bottom AS (PARTITION BY model_name, split_name ORDER BY probability))
+SELECT model_name, split_name, count(*) FILTER (label = 1) AS n_yes,
+  count(*) FILTER (label = 0) AS n_no,
+  (sum(mid_rank * label) - n_yes * (n_yes + 1) / 2) / nullif(n_yes * n_no, 0) AS roc_auc,
+  avg(yes_share) FILTER (label = 1) AS average_precision
+FROM ranked GROUP BY model_name, split_name
+"""
+
 BEST_THRESHOLD_BY_BRANCH = f"""
 WITH {_TESTED_CONTACTS}, {swept("contacts", range(10, 96, 5), ["model_name", "branch_id"])}
 SELECT model_name, branch_id, tp + fp + tn + fn AS n_rows, threshold, tp, fp, fn, f1

@@ -111,3 +111,19 @@ def test_no_gain_is_reported_when_the_default_is_not_in_the_grid(spark):
     )
     assert experiments.gain_over_default(ranked).isEmpty()
     assert_same_rows(experiments.gain_over_default(ranked, Schedule(0.1)), [(2, 0.5, 0.25)])
+
+
+def test_ranking_quality_counts_a_tie_as_half_and_needs_both_classes(spark, many_partitions):
+    groups = {
+        "mixed": SCORES,
+        "squared": [(probability**2, label) for probability, label in SCORES],
+        "flat": [(0.4, 1), (0.4, 0), (0.4, 0), (0.4, 0)],
+        "all yes": [(0.2, 1), (0.7, 1)],
+        None: [(0.2, 0)],
+    }
+    rows = [(name, *row) for name, scores in groups.items() for row in scores]
+    scored = small_table(spark, rows, f"model string, {SCHEMA}")
+    mixed = (3, 3, 7.5 / 9, (1 + 2 / 3 + 3 / 4) / 3)
+    expected = [("mixed", *mixed), ("squared", *mixed), ("flat", 1, 3, 0.5, 0.25)]
+    expected += [("all yes", 2, 0, None, 1.0), (None, 0, 1, None, None)]
+    assert_same_rows(curves.ranking_quality(scored, ["model"]), expected)

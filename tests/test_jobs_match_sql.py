@@ -63,6 +63,7 @@ STATEMENTS = {
     evaluation.threshold_tradeoff: evaluation_sql.THRESHOLD_TRADEOFF,
     evaluation.validated_threshold: evaluation_sql.VALIDATED_THRESHOLD,
     evaluation.full_threshold_curve: evaluation_sql.FULL_THRESHOLD_CURVE,
+    evaluation.ranking_quality: evaluation_sql.RANKING_QUALITY,
     evaluation.best_threshold_by_branch: evaluation_sql.BEST_THRESHOLD_BY_BRANCH,
     evaluation.segment_metrics: evaluation_sql.SEGMENT_METRICS,
     evaluation.budget_gains: evaluation_sql.BUDGET_GAINS,
