@@ -3,11 +3,14 @@
 A word's vector has two channels. The learned one is the sum of hashed embeddings of the word and
 its stems. The fixed one says how strongly each of those forms went with the label in the training
 texts, which lets a few dozen examples go a long way. Filters of several widths slide over the
-vectors, each filter keeps its maximum over the whole text, and a logistic layer gives the score.
+vectors, max pooling reduces the whole text to each filter's peaks, and a logistic layer gives the
+score. A filter keeps its few highest peaks, as in Kalchbrenner, Grefenstette and Blunsom (2014):
+the highest alone cannot tell one doubtful word from a text that is full of them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -28,6 +31,7 @@ class Training:
     embedding_size: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    n_peaks: int = 3
     batch_size: int = 32
     min_steps: int = 200
     n_epochs: int = 1
@@ -42,7 +46,8 @@ class TextCnn:
     """A fitted classifier.
 
     ``filters`` is indexed by place in the window, vector component and filter; a narrow filter
-    has zeros in the later places. ``known_forms`` is sorted and ends with the largest hash.
+    has zeros in the later places. ``weights`` is indexed by a peak's rank and its filter.
+    ``known_forms`` is sorted and ends with the largest hash.
     """
 
     known_forms: np.ndarray
@@ -60,8 +65,7 @@ class TextCnn:
         evidence = np.where(self.known_forms[at] == words.forms, self.evidence[at], 0)
         vectors = self.vectors(evidence, self.buckets(words.forms))
         inputs = self.padded(Ragged(vectors[words.texts.values], words.texts.bounds))
-        peaks = np.maximum.reduceat(self.convolve(inputs.values), inputs.bounds[:-1])
-        return pa.array(self.probability(self.hidden(peaks)))
+        return pa.array(self.probability(self.pool(inputs)[0]))
 
     def buckets(self, forms: np.ndarray) -> np.ndarray:
         """The embedding row of each hashed form."""
@@ -72,10 +76,10 @@ class TextCnn:
         return np.hstack([evidence, sum(self.embeddings.take(form, axis=0) for form in buckets.T)])
 
     def padded(self, texts: Ragged, fill: int = 0) -> Ragged:
-        """Ends each text with a window of blanks: no window spans two texts, and each has one."""
-        gaps = np.repeat(texts.bounds[1:], len(self.filters))
-        values = np.insert(texts.values, gaps, fill, axis=0)
-        return Ragged.with_sizes(values, texts.sizes + len(self.filters))
+        """Ends each text with blanks: no window spans two texts, and each has one per peak."""
+        n_blanks = len(self.filters) + len(self.weights) - 1
+        values = np.insert(texts.values, np.repeat(texts.bounds[1:], n_blanks), fill, axis=0)
+        return Ragged.with_sizes(values, texts.sizes + n_blanks)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response to the window that starts at each position."""
@@ -86,13 +90,22 @@ class TextCnn:
         responses[~vectors.any(axis=1)] = 0
         return responses
 
-    def hidden(self, peaks: np.ndarray) -> np.ndarray:
-        """The pooled responses after bias and rectifier."""
-        return np.maximum(peaks + self.filter_bias, 0)
+    def pool(self, inputs: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The highest responses by text, rank and filter, rectified, and where they occur."""
+        responses = np.ascontiguousarray(self.convolve(inputs.values).T)
+        peaks = np.empty((len(inputs), *self.weights.shape), np.float32)
+        peak_at, filters = np.empty(peaks.shape, np.int64), np.arange(len(responses))
+        for text, (start, end) in enumerate(pairwise(inputs.bounds.tolist())):
+            for rank in range(len(self.weights)):
+                at = peak_at[text, rank] = start + responses[:, start:end].argmax(axis=1)
+                peaks[text, rank] = responses[filters, at]
+                responses[filters, at] = -np.inf
+        return np.maximum(peaks + self.filter_bias, 0), peak_at
 
     def probability(self, hidden: np.ndarray) -> np.ndarray:
         """The output layer."""
-        return np.exp(-np.logaddexp(0, -(hidden.astype(float) @ self.weights + self.bias)))
+        log_odds = np.tensordot(hidden.astype(float), self.weights) + self.bias
+        return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def fit_cnn(
@@ -146,7 +159,10 @@ def _without_copies(words: Words, labels: np.ndarray) -> tuple[list[np.ndarray],
 def _initial_model(
     forms: np.ndarray, evidence: np.ndarray, training: Training, random: np.random.Generator
 ) -> TextCnn:
-    """Small random weights, except that each filter starts out averaging its window's evidence."""
+    """Small random weights, except that each filter starts out averaging its window's evidence.
+
+    Each of its peaks counts half as much as the one above it.
+    """
     telling = np.flatnonzero(evidence)
     telling = telling[np.argsort(forms[telling])]
     widths = np.repeat(training.widths, training.filters_per_width)
@@ -154,13 +170,14 @@ def _initial_model(
     filters[:, :N_FORMS] += 1 / (N_FORMS * widths)
     filters *= np.arange(widths.max())[:, None, None] < widths
     embeddings = random.normal(0, 0.001, (training.n_buckets, training.embedding_size))
+    weights = np.outer(0.5 ** np.arange(training.n_peaks), np.full(len(widths), 8 / len(widths)))
     return TextCnn(
         known_forms=np.append(forms[telling], np.iinfo(np.uint64).max),
         evidence=np.append(evidence[telling], np.float32(0)),
         embeddings=embeddings.astype(np.float32),
         filters=filters.astype(np.float32),
         filter_bias=np.zeros(len(widths), np.float32),
-        weights=np.full(len(widths), 8 / len(widths), np.float32),
+        weights=weights.astype(np.float32),
         bias=np.full(1, -3, np.float32),
     )
 
@@ -182,23 +199,22 @@ class _Optimizer:
         """One step on the mean log loss of a batch of texts."""
         model = self.model
         inputs = model.padded(Ragged(model.vectors(evidence.values, buckets), evidence.bounds))
-        responses = Ragged(model.convolve(inputs.values), inputs.bounds)
-        peak_at = np.array([text.argmax(axis=0) for text in responses]) + inputs.bounds[:-1, None]
-        hidden = model.hidden(np.take_along_axis(responses.values, peak_at, axis=0))
+        hidden, peak_at = model.pool(inputs)
 
-        # Only the window at which a filter peaked has any influence on the loss.
+        # Only the windows at which a filter peaked have any influence on the loss.
         error = ((model.probability(hidden) - labels) / len(labels)).astype(np.float32)
-        at_peaks = error[:, None] * model.weights * (hidden > 0)
-        windows = peak_at + np.arange(len(model.filters))[:, None, None]
+        at_peaks = error[:, None, None] * model.weights * (hidden > 0)
+        windows = peak_at + np.arange(len(model.filters))[:, None, None, None]
         word = model.padded(Ragged(np.arange(len(buckets)), evidence.bounds), -1).values[windows]
-        by_filter = np.einsum("ptfc,tf->pcf", inputs.values[windows], at_peaks) * self.in_filter
-        by_word = np.einsum("pcf,tf->ptfc", model.filters[:, N_FORMS:], at_peaks)[word >= 0]
+        by_filter = np.einsum("ptkfc,tkf->pcf", inputs.values[windows], at_peaks) * self.in_filter
+        by_word = np.einsum("pcf,tkf->ptkfc", model.filters[:, N_FORMS:], at_peaks)[word >= 0]
 
         pace = 1 - self.n_done / self.n_steps
         self.n_done += 1
         change = -pace * self.training.embedding_rate * by_word[:, None]
         np.add.at(model.embeddings, buckets[word[word >= 0]], change)
-        self._adam([by_filter, at_peaks.sum(axis=0), error @ hidden, error.sum()], pace)
+        by_weight = np.tensordot(error, hidden, 1)
+        self._adam([by_filter, at_peaks.sum(axis=(0, 1)), by_weight, error.sum()], pace)
 
     def _adam(self, gradients: list[np.ndarray], pace: float) -> None:
         for layer, moments, gradient in zip(self.dense, self.moments, gradients):

@@ -68,6 +68,16 @@ def test_wide_filters_learn_a_phrase_whose_words_say_nothing_alone():
     assert np.mean((scores_of(fitted, texts) > 0.5) == labels) > 0.97
 
 
+def test_words_that_clean_texts_use_once_count_only_in_numbers():
+    def doubtful_texts(seed: int) -> tuple[list[str], list[int]]:
+        rng, uses = random.Random(seed), [3, 1, 0, 0, 0, 0] * 100
+        texts = [made_up_text(rng, *rng.choices(["grumk", "snarp", "vexil"], k=n)) for n in uses]
+        return texts, [int(n > 1) for n in uses]
+
+    texts, labels = doubtful_texts(2)
+    assert np.array_equal(scores_of(fit_cnn(*doubtful_texts(1)), texts) >= 0.7, labels)
+
+
 def test_odd_rows_are_all_judged(spark):
     texts, marks = labelled_texts(200, 5)
     rows = [(n, text, "en") for n, text in enumerate(texts)]
