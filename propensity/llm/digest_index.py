@@ -44,7 +44,8 @@ class DigestIndex:
         """The index at ``path``, which is started if there is none.
 
         ``n_buckets`` is fixed for an index's life and is the number of tasks that can merge into
-        it, so choose it for the final size. It defaults to the session's parallelism.
+        it; to change it, ``absorb`` the index into a new one. It defaults to the session's
+        parallelism.
         """
         path = path.rstrip("/")
         if n_buckets is not None and n_buckets < 1:
@@ -91,6 +92,16 @@ class DigestIndex:
             )
             return stored(verdicts)
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Appends the texts of another index that this one lacks, as one sorted file per bucket.
+
+        Every batch adds a file to each bucket. Absorbing a grown index into a new one compacts
+        them, and may change the number of buckets. ``other`` is only read, a text that both have
+        keeps its document here, and absorbing again adds nothing.
+        """
+        with self._as_table() as table, other._as_table() as source:
+            self._merge(self.spark.table(source), table, "left_anti").write.insertInto(table)
+
     def _merge(self, groups: DataFrame, table: str, how: str) -> DataFrame:
         """A sort-merge join for which only the batch moves, into the index's own buckets."""
         index = self.spark.table(table).hint("merge")

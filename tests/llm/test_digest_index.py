@@ -45,6 +45,24 @@ def test_later_batches_meet_the_stored_index_and_a_replay_adds_nothing(spark, tm
         DigestIndex.open(spark, str(folder), 8)
 
 
+def test_absorbing_compacts_an_index_into_other_buckets(spark, tmp_path):
+    grown = DigestIndex.open(spark, f"{tmp_path}/grown", 2)
+    for first in (0, 40):
+        grown.add(documents(spark, [(n, str(n)) for n in range(first, first + 40)]))
+    old_files = set(tmp_path.glob("grown/*.parquet"))
+    compact = DigestIndex.open(spark, f"{tmp_path}/compact", 3)
+    for _ in range(2):
+        compact.absorb(grown)
+
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("compact/part*")]
+    assert (sum(map(bool, files)), sum(map(len, files))) == (3, 80)
+    assert all(digests == sorted(digests) for digests in files)
+    assert set(tmp_path.glob("grown/*.parquet")) == old_files
+    verdicts = compact.add(documents(spark, [(100 + n, str(n)) for n in range(81)]))
+    expected = [(100 + n, n, 1, False) for n in range(80)]
+    assert_same_rows(verdicts.select(*VERDICT), [*expected, (180, 180, 1, True)])
+
+
 def test_the_anti_join_is_a_merge_that_moves_only_the_batch(spark, data_dir, tmp_path):
     index = DigestIndex.open(spark, str(tmp_path), 4)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
