@@ -10,14 +10,14 @@ from propensity.llm.chat import expand_replies
 from propensity.llm.digest_index import DigestIndex
 from propensity.llm.fingerprints import fingerprint
 from propensity.llm.near_duplicates import find_near_duplicates
-from propensity.llm.packing import Layout, pack_documents
+from propensity.llm.packing import Layout, assemble_sequences, pack_documents
 from propensity.llm.repeated_lines import RunRule, remove_repeated_runs
-from propensity.llm.sharding import assign_shards, shard_of
+from propensity.llm.sharding import assign_shards, shard_of, write_shards
 from propensity.llm.shingles import Similarity
 from propensity.llm.tokens import count_ids, read_tokenizer_file
 from propensity.llm.toxicity import DEFAULT_PERCENT, judge_toxicity, train_classifier
 from propensity.llm.url_filter import ALLOW, UrlRule, judge_urls
-from propensity.sources.storage import session_folder
+from propensity.sources.storage import session_folder, stored
 from propensity.sources.tables import read_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -98,16 +98,33 @@ def packed_pieces(
     tokenizer: str = PACKING_TOKENIZER,
     end_id: int = END_OF_DOCUMENT,
     capacity: int = Layout.capacity,
+    pad_id: int = 0,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Packs all documents into sequences, and lists each piece's place and checksum."""
+    """Packs all documents into sequences, and lists each piece's place and checksum.
+
+    With an ``output_dir``, which must be new, the padded sequences are written there.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return checksummed_pieces(docs, tokenizer, end_id, capacity).drop("ids")
+    pieces = checksummed_pieces(docs, tokenizer, end_id, capacity)
+    if output_dir:
+        pieces = stored(pieces)
+        assemble_sequences(pieces, capacity, pad_id).write.parquet(output_dir)
+    return pieces.drop("ids")
+
 
+def shard_documents(
+    spark: SparkSession, data_dir: str, *, n_shards: int = 16, output_dir: str | None = None
+) -> DataFrame:
+    """Gives each document its shard and slot, and the shard it would have with one shard more.
 
-def shard_documents(spark: SparkSession, data_dir: str, *, n_shards: int = 16) -> DataFrame:
-    """Gives each document its shard and slot, and the shard it would have with one shard more."""
+    With an ``output_dir``, which must be new, the shards themselves are written there.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    if output_dir:
+        write_shards(docs, output_dir, n_shards)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_table(spark, data_dir, "documents").select(
+    manifest = docs.select(
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),

@@ -78,3 +78,25 @@ def assign_shards(
     )
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return slotted.select(row.alias("row")).select("row.*")
+
+
+def write_shards(
+    rows: DataFrame, path: str, n_shards: int, key: str = "doc_id", row_id: str = "doc_id"
+) -> None:
+    """Writes the result of :func:`assign_shards` to a new folder, one ``shard=N`` in it per shard.
+
+    Many tasks write each shard, and every file is in slot order. An existing ``path`` is an error.
+    """
+    sharded = assign_shards(rows, n_shards, key, row_id)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def rows_to_move(rows: DataFrame, n_before: int, n_after: int, key: str = "doc_id") -> DataFrame:
+    """The rows whose shard changes with the number of shards, with ``from_shard`` and ``to_shard``.
+
+    Appended shards take just their fair share, and no row moves between two shards that stay.
+    Columns of those two names are replaced, and nothing is shuffled.
+    """
+    before, after = shard_of(column(key), n_before), shard_of(column(key), n_after)
+    placed = rows.withColumns({"from_shard": before, "to_shard": after})
+    return placed.where(F.col("from_shard") != F.col("to_shard"))

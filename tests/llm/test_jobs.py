@@ -53,6 +53,28 @@ def test_the_shard_manifest_describes_every_document(spark, data_dir, texts):
     )
 
 
+def test_written_shards_hold_the_documents_where_the_manifest_says(
+    spark, data_dir, texts, tmp_path
+):
+    manifest = jobs.shard_documents(spark, data_dir, n_shards=4, output_dir=f"{tmp_path}/shards")
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/shards").select("shard", "slot", "text"),
+        [(row.shard, row.slot, texts[row.doc_id]) for row in manifest.collect()],
+    )
+    slots = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards/*/part*")]
+    assert slots and all(of_file == sorted(of_file) for of_file in slots)
+
+
+def test_written_sequences_hold_the_pieces_where_they_are_listed(spark, data_dir, tmp_path):
+    pieces = jobs.packed_pieces(spark, data_dir, output_dir=f"{tmp_path}/sequences").collect()
+    written = spark.read.parquet(f"{tmp_path}/sequences")
+    sequences = dict(written.select("sequence_id", "ids").collect())
+    assert set(sequences) == {piece.sequence_id for piece in pieces}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_the_round_trip_restores_every_document_from_the_command_line(
     spark, data_dir, texts, tmp_path
 ):

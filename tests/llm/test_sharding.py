@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
-from propensity.llm.sharding import assign_shards, jump_hash
+from propensity.llm.sharding import assign_shards, jump_hash, rows_to_move
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents
 
@@ -65,6 +65,16 @@ def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(spark, many_partitions
     assert_slots_are_gapless(rows)
 
 
+def test_appending_shards_moves_rows_only_into_them(spark):
+    ids = [None, 7, *range(600)]
+    moved = rows_to_move(documents(spark, [(n, None) for n in ids]), 16, 20).collect()
+    routes = [(n, shard_of_id(n, 16), shard_of_id(n, 20)) for n in ids]
+    assert_same_rows(
+        [(row.doc_id, row.from_shard, row.to_shard) for row in moved],
+        [route for route in routes if route[2] >= 16],
+    )
+
+
 def test_no_rows_or_no_shards(spark):
     assert assign_shards(documents(spark, []), 16).collect() == []
     with pytest.raises(InvalidInputError):
