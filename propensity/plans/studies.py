@@ -126,16 +126,16 @@ def dashboard_refresh(
     with OutputFolder.at(spark, output_dir, "dashboard").new_version() as version:
         contacts = version.write_all(sorted_lines(spark, data_dir, files))["contacts"]
         with split_rows(contacts, "the export files").stored() as holdout:
-            train, tables = reports.preparation(holdout)
 
             def train_and_assess() -> Tables:
+                train, tables = reports.preparation(holdout)
                 preparation = Preparation.for_logistic(train, holdout.features)
                 with cached_design(holdout.train, preparation) as design:
                     model = fit_schedules(design, [schedule])[schedule]
-                return _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold])
+                return tables | _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold])
 
             dictionary = feature_dictionary(spark, data_dir)
-            tables |= _all_of(spark, train_and_assess, lambda: _describe(holdout, dictionary))
+            tables = _all_of(spark, train_and_assess, lambda: _describe(holdout, dictionary))
             tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
             written = version.write_all(tables)
     reports.publish_model(spark, tables, model_dir, output_dir)
