@@ -13,3 +13,18 @@ def join_groups(
     renamed = {key: f"right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def look_up(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, n_broadcast: int = 100_000
+) -> DataFrame:
+    """An inner join to a stored table with one row per group and its row count in ``size``.
+
+    The ``n_broadcast`` largest groups are broadcast. Only the rows of any others are shuffled, and
+    none of those groups is large enough to be a hot key.
+    """
+    if groups.count() <= n_broadcast:
+        return join_groups(rows, F.broadcast(groups), keys)
+    largest = F.broadcast(groups.orderBy(F.desc(size), *keys).limit(n_broadcast))
+    others = join_groups(rows, largest, keys, "left_anti")
+    return join_groups(rows, largest, keys).unionByName(join_groups(others, groups, keys))
