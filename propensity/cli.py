@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensity.errors import PropensityError
 from propensity.plans import (
     bayes,
+    calibration,
     evaluation,
     experiments,
     exploration,
@@ -43,6 +44,7 @@ _JOB_MODULES = (
     training,
     bayes,
     evaluation,
+    calibration,
     experiments,
     studies,
     scoring,
@@ -121,10 +123,13 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
-    """Adds ``--name`` for a value of type ``X``, ``X | None`` or ``Sequence[X]``."""
-    required = default is inspect.Parameter.empty
+    """Adds ``--name`` for a switch, or a value of type ``X``, ``X | None`` or ``Sequence[X]``."""
+    flag, required = f"--{name.replace('_', '-')}", default is inspect.Parameter.empty
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=next(iter(typing.get_args(kind)), kind),
         nargs="+" if typing.get_origin(kind) is Sequence else None,
         required=required,
