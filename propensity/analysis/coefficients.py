@@ -1,13 +1,14 @@
 """Explaining logistic models by their weights.
 
-The input is a table of saved model terms. Every window is over one model's terms, whose number is
-bounded when the model is fitted.
+The input is a table of saved model terms. A window gets a whole model only if the table is small.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity.functions.decisions import direction
+from propensity.operators.ranking import rank_within
+from propensity.sources.small_tables import MAX_ROWS
 
 TOP_N = 10
 # Weights are compared to this many decimals, so that summation order cannot decide a rank.
@@ -19,15 +20,19 @@ def coefficient_table(terms: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
     The flags ignore the sign, so in a small model a term can have both.
     """
-    model = Window.partitionBy("model_name")
-    highest_first = model.orderBy(F.round("coefficient", _RANKING_DECIMALS).desc(), "term_no")
-    rank = F.row_number().over(highest_first)
-    return _coefficients(terms).withColumns(
-        {
-            "coefficient_rank": rank,
-            "top_positive": rank <= top_n,
-            "top_negative": rank > F.count("*").over(model) - top_n,
-        }
+    weights, rank = _coefficients(terms), F.col("rank")
+    highest_first = [F.round("coefficient", _RANKING_DECIMALS).desc(), "term_no"]
+    if terms.count() > MAX_ROWS:
+        ranked = rank_within(weights, ["model_name"], highest_first)
+    else:
+        model = Window.partitionBy("model_name")
+        number = F.row_number().over(model.orderBy(*highest_first))
+        ranked = weights.withColumns({"rank": number, "group_size": F.count("*").over(model)})
+    return ranked.select(
+        *weights.columns,
+        rank.cast("int").alias("coefficient_rank"),
+        (rank <= top_n).alias("top_positive"),
+        (rank > F.col("group_size") - top_n).alias("top_negative"),
     )
 
 
@@ -40,7 +45,8 @@ def top_coefficients(table: DataFrame) -> DataFrame:
         F.when(F.col("top_negative"), from_bottom).alias("lowest"),
     ]
     terms = ["model_name", "term_name", "coefficient"]
-    listed = table.select(*terms, *places).unpivot(terms, ["highest", "lowest"], "side", "place")
+    flagged = table.where("top_positive OR top_negative")
+    listed = flagged.select(*terms, *places).unpivot(terms, ["highest", "lowest"], "side", "place")
     return listed.dropna().select("model_name", "side", "place", "term_name", "coefficient")
 
 

@@ -11,10 +11,10 @@ from propensity.functions.literals import array_literal
 from propensity.functions.metrics import class_counts, sum_where, value_where
 from propensity.models import bayes_terms
 from propensity.models.logistic import LogisticModel, score_side_by_side
-from propensity.models.summary import feature_statistics
 from propensity.operators import split
 from propensity.operators.evaluation import classification_metrics
 from propensity.operators.features import Features
+from propensity.operators.statistics import feature_statistics
 from propensity.operators.thresholds import SEARCH_GRID, best_rows, highest_reached, sweep_histogram
 from propensity.sources.small_tables import computed_once, small_table
 from propensity.sources.storage import stored
@@ -82,7 +82,7 @@ def cross_validate_bayes(
     statistics = stored(feature_statistics(rows, features, ["fold", "label"]))
 
     def fit_without(fold: int) -> DataFrame:
-        return stored(bayes_terms.terms_from(statistics.where(F.col("fold") != fold), features))
+        return bayes_terms.terms_from(statistics.where(F.col("fold") != fold), features)
 
     models = run_together(rows.sparkSession, fit_without, range(n_folds))
     one_feature = statistics.where(F.col("feature") == features.names[0])

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.functions.literals import array_literal, position_in
+from propensity.functions.literals import position_in
 from propensity.functions.metrics import sum_where
-from propensity.models.preparation import Preparation, empty_numbers, fit_vocabularies, layout
+from propensity.models.preparation import Preparation, empty_numbers
 from propensity.models.summary import Summary
 from propensity.operators.features import Features, aggregate_each
 from propensity.operators.split import TEST, TRAIN
@@ -77,12 +77,11 @@ def scaling_report(train_rows: DataFrame, train: Summary, features: Features) ->
     return aggregate_each(train_rows, features.numeric, measures)
 
 
-def preparation_summary(statistics: DataFrame, train: Summary, features: Features) -> DataFrame:
-    """One row: the split sizes, the encoded names and whether training saw the sentinel.
+def preparation_summary(statistics: DataFrame, n_encoded: int, features: Features) -> DataFrame:
+    """One row: the split sizes, the encoded width and whether training saw the sentinel.
 
     ``statistics`` is ``feature_statistics`` by ``split_name``.
     """
-    names = [term.name for term in layout(features.numeric, fit_vocabularies(train, features))]
     in_train, in_test = F.col("split_name") == TRAIN, F.col("split_name") == TEST
     any_one_feature = F.col("feature") == features.names[0]
     is_sentinel = F.col("level_name") == features.sentinel
@@ -90,7 +89,6 @@ def preparation_summary(statistics: DataFrame, train: Summary, features: Feature
         sum_where(in_train & any_one_feature, "n_rows").alias("n_train"),
         sum_where(in_test & any_one_feature, "n_rows").alias("n_test"),
         F.lit(len(features.names)).alias("n_features"),
-        F.lit(len(names)).alias("n_encoded"),
-        array_literal(names, "string").alias("encoded_names"),
+        F.lit(n_encoded).alias("n_encoded"),
         (F.count_if(in_train & is_sentinel) > 0).alias("has_unknowns"),
     )

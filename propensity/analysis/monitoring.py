@@ -49,9 +49,9 @@ def unseen_levels(
     def if_unseen(name: str) -> Column:
         return F.when(preparation.is_unseen(name), cells.text(name))
 
-    keep = [id_column, time_column]
+    keep, located = [id_column, time_column], preparation.locate(records)
     return (
-        stack_cells(records, features.categorical, if_unseen, "level_name", keep)
+        stack_cells(located, features.categorical, if_unseen, "level_name", keep)
         .where(F.col("level_name").isNotNull())
         .groupBy("feature", "level_name")
         .agg(
@@ -65,7 +65,8 @@ def tier_migration(
     records: DataFrame, old: LogisticModel, new: LogisticModel, id_column: str
 ) -> DataFrame:
     """How many records move from each tier of one model to each tier of another."""
-    scored = records.select(id_column, old.probability.alias("old"), new.probability.alias("new"))
+    both = new.score(old.score(records, "old_probability"))
+    scored = both.select(id_column, "old_probability", "probability").toDF(id_column, "old", "new")
     tiers = [tier(probability=side).alias(f"{side}_tier") for side in ("old", "new")]
     return (
         drop_redeliveries(scored, id_column)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import TIERS, Tier, classify, direction, percent_text, tier
 from propensity.models.logistic import LogisticModel
-from propensity.models.scorecard import Scorecard, contributions
+from propensity.models.scorecard import Scorecard, contributions, join_rare_weights
 from propensity.operators.copies import drop_redeliveries
 from propensity.operators.ranking import rank_within, share_of
 from propensity.operators.thresholds import DASHBOARD_GRID, best_rows, sweep
@@ -88,7 +88,8 @@ def strongest_reasons(
     columns = [f"part_{at}" for at in range(len(parts))]
     # Adding zero turns the negative zero of a negative weight times a gap into a plain one.
     values = [(part + 0.0).alias(name) for part, name in zip(parts.values(), columns)]
-    unique = drop_redeliveries(records.select(id_column, *values), id_column)
+    weighed = join_rare_weights(records, [card]).select(id_column, *values)
+    unique = drop_redeliveries(weighed, id_column)
 
     candidates = [
         F.struct(

@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
+# Input of these sizes is a row group or two: too little for Spark to divide, yet slow for one core.
+_UNDIVIDED_BYTES = range(256 << 10, 16 << 20)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -22,6 +24,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's optimizer expects a table to have."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def on_every_core(table: DataFrame) -> DataFrame:
+    """Deals a small table out to all cores, before work that costs much more than reading it."""
+    if estimated_bytes(table) in _UNDIVIDED_BYTES:
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    return table
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,7 +7,6 @@ The preparation and the parameters both come from one aggregation of the raw tra
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 from propensity.errors import InvalidInputError
 from propensity.functions.cells import OUTCOME, Target, column
 from propensity.models.preparation import Preparation, Term, filled_moments
-from propensity.models.scorecard import Scorecard, log_odds
-from propensity.models.summary import Summary, combine, summarise_classes
+from propensity.models.scorecard import Scorecard, log_odds, with_log_odds
+from propensity.models.summary import Summary, collect_classes, combine
 from propensity.operators.features import Features
+from propensity.operators.statistics import feature_statistics
 
 # Added to every variance; added to both counts of every rate; how near 0 or 1 a rate may come.
 VARIANCE_SMOOTHING = 1e-6
@@ -85,7 +85,7 @@ class BayesModel:
         pseudo_count: float = PSEUDO_COUNT,
     ) -> "BayesModel":
         """Fits preparation and model on raw rows with a 0/1 ``label``."""
-        classes = summarise_classes(train, features)
+        classes = collect_classes(feature_statistics(train, features, ["label"]), features)
         return cls.from_summaries(classes, features, variance_smoothing, pseudo_count)
 
     @classmethod
@@ -105,17 +105,9 @@ class BayesModel:
         }
         return cls(preparation, fitted)
 
-    @cached_property
-    def probability(self) -> Column:
-        """The posterior of yes for a raw record."""
-        return 1.0 / (1.0 + F.exp(-log_odds([self.scorecard()])))
-
     def score(self, records: DataFrame) -> DataFrame:
         """Adds ``probability`` to a table or stream of raw records, without a shuffle."""
-        self.preparation.require_features(records)
-        scored, exact = records.withColumn("probability", self.probability), F.col("probability")
-        reported = F.when(exact >= SMALLEST_POSTERIOR, exact).otherwise(0.0)
-        return scored.withColumn("probability", reported)
+        return with_posterior(records, [self.scorecard()])
 
     def evidence(
         self, records: DataFrame, keep: Sequence[str], target: Target = OUTCOME
@@ -127,7 +119,7 @@ class BayesModel:
                 F.lit(target.spelling(label)).alias(f"class_{target.name}"),
                 F.lit(math.log(fitted.prior)).alias("log_prior"),
                 self._number_evidence(label).alias("gaussian_ll"),
-                log_odds([self._level_evidence(label)]).alias("bernoulli_ll"),
+                log_odds([self.level_evidence(label)]).alias("bernoulli_ll"),
             )
             for label, fitted in self.classes.items()
         ]
@@ -143,7 +135,7 @@ class BayesModel:
         """
         if self.classes.keys() != {0, 1}:
             raise InvalidInputError("Naive Bayes needs training rows of both classes.")
-        yes, no = self._level_evidence(1), self._level_evidence(0)
+        yes, no = self.level_evidence(1), self.level_evidence(0)
         bias = math.log(self.classes[1].prior / self.classes[0].prior) + yes.bias - no.bias
         weights = {term: yes.weights[term] - no.weights[term] for term in yes.weights}
         square_weights = {}
@@ -156,14 +148,7 @@ class BayesModel:
             bias += 0.5 * math.log(no_variance / yes_variance)
         return Scorecard(self.preparation, bias, weights, square_weights)
 
-    def _number_evidence(self, label: int) -> Column:
-        total = F.lit(0.0)
-        for name, (mean, variance) in self.classes[label].gaussians.items():
-            distance = F.pow(self.preparation.scaled(name) - mean, 2) / variance
-            total = total + (distance + math.log(2 * math.pi * variance))
-        return -0.5 * total
-
-    def _level_evidence(self, label: int) -> Scorecard:
+    def level_evidence(self, label: int) -> Scorecard:
         """Starts from every indicator being 0, and corrects for the levels a record does hold."""
         all_absent, weights = 0.0, {}
         for term, rate in self.classes[label].rates.items():
@@ -172,3 +157,19 @@ class BayesModel:
             weights[term] = math.log(rate) - math.log1p(-rate)
         levels_only = Preparation({}, self.preparation.vocabularies, self.preparation.sentinel)
         return Scorecard(levels_only, all_absent, weights)
+
+    def _number_evidence(self, label: int) -> Column:
+        total = F.lit(0.0)
+        for name, (mean, variance) in self.classes[label].gaussians.items():
+            distance = F.pow(self.preparation.scaled(name) - mean, 2) / variance
+            total = total + (distance + math.log(2 * math.pi * variance))
+        return -0.5 * total
+
+
+def with_posterior(
+    records: DataFrame, cards: Sequence[Scorecard], choice: Column | None = None
+) -> DataFrame:
+    """Adds the ``probability`` of yes. With several cards, a row's ``choice`` picks one."""
+    posterior = 1.0 / (1.0 + F.exp(-F.col("probability")))
+    reported = F.when(posterior >= SMALLEST_POSTERIOR, posterior).otherwise(0.0)
+    return with_log_odds(records, cards, "probability", choice).withColumn("probability", reported)

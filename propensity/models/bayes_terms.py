@@ -1,19 +1,18 @@
 """Mixed naive Bayes as a table of terms, for vocabularies of any size.
 
-Level counts are added up, turned into rates and saved without leaving the cluster. Scoring embeds
-the commonest levels in the query and joins the rest, so a small model needs no shuffle and a large
-one has no hot key. The model is that of :mod:`propensity.models.bayes`, which fits the numbers.
+One scan of the training rows gives all statistics. Few levels are turned into rates in memory;
+many are added up, turned into rates and saved without leaving the cluster. Scoring embeds the
+common levels in the query and joins the rare ones. The model is that of
+:mod:`propensity.models.bayes`, which always fits the numbers.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.concurrency import call_together
-from propensity.errors import InvalidInputError
+from propensity.concurrency import call_together, run_together
 from propensity.functions import cells
 from propensity.functions.cells import OUTCOME, Target
 from propensity.functions.literals import array_literal, position_in
@@ -21,21 +20,23 @@ from propensity.functions.metrics import sum_where
 from propensity.models.bayes import (
     PSEUDO_COUNT,
     RATE_MARGIN,
-    SMALLEST_POSTERIOR,
     VARIANCE_SMOOTHING,
     BayesModel,
+    with_posterior,
 )
-from propensity.models.preparation import ALWAYS_MISSING, Term, Vocabulary
-from propensity.models.scorecard import Scorecard, log_odds
-from propensity.models.store import bayes_from_rows, bayes_tables
-from propensity.models.summary import Summary, collect_summaries, feature_statistics
+from propensity.models.preparation import ALWAYS_MISSING
+from propensity.models.scorecard import Scorecard, with_log_odds
+from propensity.models.store import SavedTerms, bayes_from_rows, bayes_tables, level_columns
+from propensity.models.summary import Summary, collect_classes, without_levels
+from propensity.models.vocabulary import level_budget
 from propensity.operators.features import Features
-from propensity.operators.statistics import is_level, most_frequent, number_levels
-from propensity.sources.storage import stored
-
-EMBEDDED_LEVELS = 10_000
-
-_IS_LEVEL_TERM = "term_kind = 'level'"
+from propensity.operators.statistics import (
+    feature_statistics,
+    is_level,
+    most_frequent,
+    number_levels,
+)
+from propensity.sources.storage import scratch_folder, stored
 
 
 def fit_terms(
@@ -45,21 +46,14 @@ def fit_terms(
     pseudo_count: float = PSEUDO_COUNT,
 ) -> DataFrame:
     """The ``bayes_terms`` table of a model fitted on raw rows with a 0/1 ``label``."""
-    statistics = stored(feature_statistics(train, features, ["label"]))
-    return stored(terms_from(statistics, features, variance_smoothing, pseudo_count))
+    with scratch_folder(train.sparkSession, "statistics") as folder:
+        statistics = stored(feature_statistics(train, features, ["label"]), folder)
+        return terms_from(statistics, features, variance_smoothing, pseudo_count)
 
 
 def class_moments(statistics: DataFrame, features: Features) -> dict[int, Summary]:
     """Each label's row count and moments, from ``feature_statistics`` by label. Levels stay put."""
-    is_number = F.col("n_present").isNotNull()
-    totals = statistics.where(~is_number).groupBy("label", "feature")
-    collapsed = statistics.where(is_number).unionByName(
-        totals.agg(F.sum("n_rows").alias("n_rows")), allowMissingColumns=True
-    )
-    by_label = collect_summaries(collapsed, features, ["label"])
-    if not by_label.keys() <= {(0,), (1,)}:
-        raise InvalidInputError("Every training row needs a label of 0 or 1.")
-    return {label: summary for (label,), summary in by_label.items()}
+    return collect_classes(without_levels(statistics, features.categorical), features)
 
 
 def terms_from(
@@ -68,9 +62,18 @@ def terms_from(
     variance_smoothing: float = VARIANCE_SMOOTHING,
     pseudo_count: float = PSEUDO_COUNT,
 ) -> DataFrame:
-    """One row per class and term, from stored ``feature_statistics`` whose rows add up by label."""
+    """One row per class and term, from stored ``feature_statistics`` whose rows add up by label.
+
+    The result no longer reads the statistics.
+    """
+    spark = statistics.sparkSession
+    if statistics.count() <= level_budget(spark) or not features.categorical:
+        classes = collect_classes(statistics, features)
+        model = BayesModel.from_summaries(classes, features, variance_smoothing, pseudo_count)
+        return bayes_tables(spark, model)["bayes_terms"]
+
     classes, levels = call_together(
-        statistics.sparkSession,
+        spark,
         lambda: class_moments(statistics, features),
         lambda: number_levels(_filled_counts(statistics, features), features),
     )
@@ -84,19 +87,13 @@ def terms_from(
         )
         for label, rows in classes.items()
     ]
-    level_terms = levels.select(
-        F.inline(F.array(*rates)),
-        "term_no",
-        "feature",
-        F.lit("level").alias("term_kind"),
-        "level_name",
-        "is_mode",
-        F.lit(0.0).alias("center"),
-        F.lit(1.0).alias("spread"),
-        F.lit(features.sentinel).alias("sentinel"),
-    )
-    number_terms = bayes_tables(statistics.sparkSession, gaussian)["bayes_terms"]
-    return number_terms.unionByName(level_terms, allowMissingColumns=True)
+    n_cells = sum(rows.n_rows for rows in classes.values()) * len(features.categorical)
+    is_common = (F.col("n_0") + F.col("n_1")) * level_budget(spark) > n_cells
+    described = level_columns(features.sentinel, F.col("is_mode"), is_common)
+    level_terms = levels.withColumns(described).select("*", F.inline(F.array(*rates)))
+    number_terms = bayes_tables(spark, gaussian)["bayes_terms"]
+    terms = number_terms.unionByName(level_terms, allowMissingColumns=True)
+    return stored(terms.select(*number_terms.columns))
 
 
 def parameters(terms: DataFrame, target: Target = OUTCOME) -> DataFrame:
@@ -106,7 +103,7 @@ def parameters(terms: DataFrame, target: Target = OUTCOME) -> DataFrame:
         outcome.alias(target.name),
         F.col("term_no").cast("int"),
         "feature",
-        F.when(F.expr(_IS_LEVEL_TERM), F.col("level_name")).alias("level_name"),
+        F.when(F.col("term_kind") == "level", F.col("level_name")).alias("level_name"),
         "prior",
         "mean_value",
         "var_value",
@@ -114,136 +111,68 @@ def parameters(terms: DataFrame, target: Target = OUTCOME) -> DataFrame:
     )
 
 
+def scorecard(terms: DataFrame) -> Scorecard:
+    """The log odds of yes under a model given as a table of terms."""
+    saved = SavedTerms.read(terms)
+    return _with_rare_levels(bayes_from_rows(saved.rows).scorecard(), saved, yes=1, no=0)
+
+
 def score(
-    records: DataFrame,
-    models: Sequence[DataFrame],
-    choice: Column | None = None,
-    embedded_levels: int = EMBEDDED_LEVELS,
+    records: DataFrame, models: Sequence[DataFrame], choice: Column | None = None
 ) -> DataFrame:
-    """Adds the posterior ``probability`` of yes under a model given as stored terms.
+    """Adds the posterior ``probability`` of yes under a model given as a table of terms.
 
-    With several models, a row's ``choice`` picks one. ``embedded_levels`` bounds what is collected
-    and does not change any score.
+    With several models, a row's ``choice`` picks one.
     """
-    levels, *outlines = call_together(
-        records.sparkSession,
-        partial(_Levels.of, models, embedded_levels),
-        *(partial(_outline, terms) for terms in models),
-    )
-    cards, preparation = [outline.scorecard() for outline in outlines], outlines[0].preparation
-    features = [*preparation.scales, *preparation.vocabularies]
-    scored = levels.add_up(records, "probability", cards, choice, spread_by=features)
-    posterior = 1.0 / (1.0 + F.exp(-F.col("probability")))
-    reported = F.when(posterior >= SMALLEST_POSTERIOR, posterior).otherwise(0.0)
-    return scored.withColumn("probability", reported)
+    return with_posterior(records, run_together(records.sparkSession, scorecard, models), choice)
 
 
 def evidence(
-    records: DataFrame,
-    terms: DataFrame,
-    keep: Sequence[str],
-    target: Target = OUTCOME,
-    embedded_levels: int = EMBEDDED_LEVELS,
+    records: DataFrame, terms: DataFrame, keep: Sequence[str], target: Target = OUTCOME
 ) -> DataFrame:
     """Per record and class: the log prior and the log likelihood of its numbers and levels."""
-    model = _outline(terms)
-    model.preparation.require_features(records)
-    carried = [*dict.fromkeys([*keep, *model.preparation.vocabularies])]
-    numbers = replace(model, preparation=replace(model.preparation, vocabularies={}))
-    weighed = numbers.evidence(records, carried, target)
+    saved = SavedTerms.read(terms)
+    model = bayes_from_rows(saved.rows)
+    if saved.rare is None:
+        return model.evidence(records, keep, target)
 
-    # A class that stands alone in the place of yes has its own log likelihood as its log odds.
-    alone = [terms.where(f"label = {at}").withColumn("label", F.lit(1)) for at in model.classes]
-    cards = [Scorecard(replace(model.preparation, scales={}), 0.0, {})] * len(alone)
+    carried = [*dict.fromkeys([*keep, *model.preparation.vocabularies])]
+    cards = [_with_rare_levels(model.level_evidence(at), saved, yes=at) for at in model.classes]
     class_name = cells.column(f"class_{target.name}")
     choice = position_in(class_name, [*map(target.spelling, model.classes)]) - 1
-    levels = _Levels.of(alone, embedded_levels)
-    weighed = levels.add_up(weighed, "bernoulli_ll", cards, choice, spread_by=carried)
+    weighed = with_log_odds(model.evidence(records, carried, target), cards, "bernoulli_ll", choice)
     kept = map(cells.column, keep)
     return weighed.select(*kept, class_name, "log_prior", "gaussian_ll", "bernoulli_ll")
 
 
-@dataclass(frozen=True)
-class _Levels:
-    """The level weights of some models: all of them as a table, and the commonest in memory."""
-
-    table: DataFrame
-    sizes: list[Row]
-    embedded: dict[str, dict[str, Sequence[float]]]
-
-    @classmethod
-    def of(cls, models: Sequence[DataFrame], n_embedded: int) -> "_Levels":
-        table = _level_weights(models)
-        absence = F.array(*(F.sum(F.col("absence")[at]) for at in range(len(models))))
-        sizes, modes, commonest = call_together(
-            table.sparkSession,
-            table.groupBy("feature").agg(F.count("*").alias("n"), absence.alias("absence")).collect,
-            table.where("is_mode").collect,
-            table.orderBy(F.desc("share"), "feature", "level_name").limit(n_embedded).collect,
-        )
-        embedded = {size.feature: {} for size in sizes}
-        for level in modes + commonest:
-            embedded[level.feature][level.level_name] = level.weights
-        return cls(table, sorted(sizes), embedded)
-
-    def add_up(
-        self,
-        records: DataFrame,
-        total: str,
-        cards: Sequence[Scorecard],
-        choice: Column | None,
-        spread_by: Sequence[str],
-    ) -> DataFrame:
-        """Adds the column ``total``: the chosen card's log odds plus its model's level weights.
-
-        In a join, the rows that hold an embedded level are dealt out by their ``spread_by``.
-        """
-        cards = [self._completed(card, model_no) for model_no, card in enumerate(cards)]
-        preparation = cards[0].preparation
-        preparation.require_features(records)
-        summed = records.withColumn(total, log_odds(cards, choice))
-        for feature, n_levels, _ in self.sizes:
-            if n_levels > len(self.embedded[feature]):
-                known = [preparation.sentinel, *self.embedded[feature]]
-                scatter = F.xxhash64(*map(cells.column, spread_by)).bitwiseOR(1)
-                salt = F.when(position_in(cells.text(feature), known) == 0, 0).otherwise(scatter)
-                summed = self._add_rare_weight(summed, total, feature, salt, choice)
-        return summed
-
-    def _completed(self, card: Scorecard, model_no: int) -> Scorecard:
-        """A card without level weights, given those of one model's embedded levels."""
-        vocabularies, weights = {}, dict(card.weights)
-        for feature, (_, mode) in card.preparation.vocabularies.items():
-            levels = self.embedded[feature]
-            vocabularies[feature] = Vocabulary(tuple(levels), mode)
-            weights |= {Term(feature, name): each[model_no] for name, each in levels.items()}
-        bias = card.bias + sum(size.absence[model_no] for size in self.sizes)
-        preparation = replace(card.preparation, vocabularies=vocabularies)
-        return Scorecard(preparation, bias, weights, card.square_weights)
+def _with_rare_levels(
+    card: Scorecard, saved: SavedTerms, yes: int, no: int | None = None
+) -> Scorecard:
+    """A card of the embedded terms, plus the rare levels' evidence for one label against another.
 
-    def _add_rare_weight(
-        self, summed: DataFrame, total: str, feature: str, salt: Column, choice: Column | None
-    ) -> DataFrame:
-        """Joins in one feature's weight. Only salt 0 matches; other rows are merely spread out."""
-        weights = self.table.where(F.col("feature") == feature).select(
-            "level_name", F.lit(0).cast("long").alias("salt"), "weights"
-        )
-        rows = summed.select(
-            F.struct("*").alias("row"),
-            cells.text(feature).alias("level_name"),
-            salt.alias("salt"),
-            F.lit(0 if choice is None else choice).alias("model_no"),
+    The bias gains what it says that every rare level is absent, and a weight what its presence
+    says on top of that.
+    """
+    if saved.rare is None:
+        return card
+    rate = F.least(F.greatest("rate", F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN))
+    sign = F.when(F.col("label") == yes, 1).when(F.col("label") == no, -1)
+    weights = stored(
+        saved.rare.groupBy("term_no", "feature", "level_name").agg(
+            F.sum(sign * (F.log(rate) - F.log1p(-rate))).alias("weight"),
+            F.sum(sign * F.log1p(-rate)).alias("absence"),
         )
-        added = F.col("row")[total] + F.zeroifnull(F.col("weights")[F.col("model_no")])
-        joined = rows.join(weights, ["level_name", "salt"], "left")
-        return joined.select(F.col("row").withField(total, added).alias("row")).select("row.*")
-
-
-def _outline(terms: DataFrame) -> BayesModel:
-    """A model's priors, numbers and modes without its rates, which is small for any vocabulary."""
-    model = bayes_from_rows(terms.where(F.col("is_mode") | ~F.expr(_IS_LEVEL_TERM)).collect())
-    numbers = {label: replace(fitted, rates={}) for label, fitted in model.classes.items()}
-    return replace(model, classes=numbers)
+    )
+    (all_absent,) = weights.agg(F.zeroifnull(F.sum("absence"))).first()
+    # The saved table lists each level once per class.
+    wide = saved.preparation.wide
+    once = {name: rare._replace(table=rare.table.distinct()) for name, rare in wide.items()}
+    return replace(
+        card,
+        preparation=replace(card.preparation, wide=once),
+        bias=card.bias + all_absent,
+        rare_weights=weights.drop("absence"),
+    )
 
 
 def _filled_counts(statistics: DataFrame, features: Features) -> DataFrame:
@@ -257,26 +186,3 @@ def _filled_counts(statistics: DataFrame, features: Features) -> DataFrame:
     per_class = [sum_where(F.col("label") == at, "n_rows").alias(f"n_{at}") for at in (0, 1)]
     merged = counts.groupBy("feature", filled).agg(*per_class)
     return merged.withColumn("is_mode", F.col("level_name") == mode)
-
-
-def _level_weights(models: Sequence[DataFrame]) -> DataFrame:
-    """Per level and model, what its absence adds to the log odds, and its presence on top."""
-    numbered = (terms.withColumn("model_no", F.lit(at)) for at, terms in enumerate(models))
-    rate = F.least(F.greatest("rate", F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN))
-
-    def yes_minus_no(value: Column) -> Column:
-        signed = (2 * F.col("label") - 1) * value
-        sums = (F.sum(F.when(F.col("model_no") == at, signed)) for at in range(len(models)))
-        return F.array(*map(F.zeroifnull, sums))
-
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .where(_IS_LEVEL_TERM)
-        .groupBy("feature", "level_name")
-        .agg(
-            F.max("is_mode").alias("is_mode"),
-            F.sum(F.col("rate") * F.col("prior")).alias("share"),
-            yes_minus_no(F.log1p(-rate)).alias("absence"),
-            yes_minus_no(F.log(rate) - F.log1p(-rate)).alias("weights"),
-        )
-    )

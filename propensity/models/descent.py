@@ -39,6 +39,76 @@ _REPLAY_CHUNK = 16
 Measure = Callable[[Sequence[Probe]], Sequence[Measurement]]
 
 
+class Stretch:
+    """The steps that one pass solves for, from step ``first`` on, and the ``nodes`` among them."""
+
+    def __init__(self, first: int, length: int, rate: float, n_nodes: int):
+        # Descent slows down as it goes, so the path is smoothest in logarithmic time.
+        self.first, self.times = first, np.log1p(rate * (first + np.arange(length)))
+        self.nodes, self._bases = _choose_nodes(self.times, n_nodes), {}
+        self.measured_steps = first + self.nodes
+
+    def basis(self, n_nodes: int | None = None) -> np.ndarray:
+        """The matrix that interpolates from the first ``n_nodes`` nodes to all steps."""
+        if n_nodes not in self._bases:
+            self._bases[n_nodes] = _interpolation(self.times, self.nodes[:n_nodes])
+        return self._bases[n_nodes]
+
+    def replay(
+        self, points: np.ndarray, measured: Measurement, step_sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The weights before each step and after the last, and three findings about each step.
+
+        Those are the distance from the guess, the loss and the interpolation error. Weights outside
+        the dense block can be replayed in separate parts, whose findings are then added up.
+        """
+        probed, gradients = self.basis() @ points, self.basis() @ measured.gradients
+        with np.errstate(over="ignore", invalid="ignore"):
+            drift = self._drift(probed, gradients, measured, step_sizes)
+            losses = self.basis() @ measured.losses + np.einsum("ij,ij->i", gradients, drift[:-1])
+            distance = np.maximum(drift[:-1].max(axis=1), -drift[:-1].min(axis=1))
+        error = np.full(len(probed), self._interpolation_error(measured, step_sizes))
+        drift[:-1] += probed
+        drift[-1] += probed[-1]
+        return drift, np.array([distance, losses, error])
+
+    def _drift(
+        self, probed: np.ndarray, gradients: np.ndarray, measured: Measurement, sizes: np.ndarray
+    ) -> np.ndarray:
+        """How far the weights are from the guess, once the gradients are corrected for just that.
+
+        A step taken from the guess misses the next guess by some amount. The drift after a step is
+        that miss, plus whatever share of the earlier drift the curvature does not pull back.
+        """
+        n_curved, n_dense, _ = measured.curvature.shape
+        blend, drift = self.basis(n_curved), np.zeros((len(probed) + 1, len(sizes)))
+        np.multiply(gradients, -sizes, out=drift[1:])
+        drift[1:-1] -= np.diff(probed, axis=0)
+        dense, rare = drift[:, :n_dense], drift[:, n_dense:]
+
+        retained = np.eye(n_dense) - measured.curvature * sizes[:n_dense, None]
+        for first in range(0, len(probed) if n_dense else 0, _REPLAY_CHUNK):
+            shares = np.tensordot(blend[first : first + _REPLAY_CHUNK], retained, axes=1)
+            for share, before, after in zip(shares, dense[first:], dense[first + 1 :]):
+                after += share @ before
+        if rare.size:
+            shares = blend @ (1.0 - measured.rare_curvature * sizes[n_dense:])
+            for share, before, after in zip(shares, rare, rare[1:]):
+                after += share * before
+        return drift
+
+    def _interpolation_error(self, measured: Measurement, step_sizes: np.ndarray) -> float:
+        """How much any weight or loss would change if the last few nodes were not known."""
+        if len(self.nodes) == len(self.times):
+            return 0.0
+        if len(self.nodes) <= _WITHHELD_NODES:
+            return np.inf
+        change = self.basis().copy()
+        change[:, :-_WITHHELD_NODES] -= self.basis(-_WITHHELD_NODES)
+        in_weights = np.cumsum(change, axis=0) @ (measured.gradients * step_sizes)
+        return max(in_weights.max(), -in_weights.min(), np.abs(change @ measured.losses).max())
+
+
 class Descent:
     """One run from ``start`` that keeps its weights after each step count in ``stops``.
 
@@ -56,7 +126,7 @@ class Descent:
     ):
         self.losses: list[float] = []
         self.weights_after: dict[int, np.ndarray] = {}
-        self._rate, self._stops, self._tolerance = rate, sorted(stops), tolerance
+        self.rate, self._stops, self._tolerance = rate, sorted(stops), tolerance
         self._step_sizes = rate * (np.ones(len(start)) if trainable is None else trainable)
         self._begin_stretch(start, self._stops[-1])
 
@@ -66,26 +136,22 @@ class Descent:
 
     def probe(self) -> Probe:
         """The guessed weights at the steps that the next pass should measure."""
-        # Descent slows down as it goes, so the path is smoothest in logarithmic time.
-        steps = len(self.losses) + np.arange(len(self._guess))
-        self._times = np.log1p(self._rate * steps)
-        self._nodes = _choose_nodes(self._times, self._n_nodes)
-        n_curved = min(len(self._nodes), max(1, self._n_nodes // 4), _MAX_CURVED_NODES)
-        return Probe(self._guess[self._nodes], n_curved)
-
-    def advance(self, measured: Measurement) -> None:
-        """Replays the stretch from the answer to :meth:`probe`, and accepts what has settled."""
-        basis = _interpolation(self._times, self._nodes)
-        probed, gradients = basis @ self._guess[self._nodes], basis @ measured.gradients
-        with np.errstate(over="ignore", invalid="ignore"):
-            path = self._replay(probed, gradients, measured)
-            drift = path[:-1] - probed
-            losses = basis @ measured.losses + (gradients * drift).sum(axis=1)
-        distance = np.abs(drift).max(axis=1)
-
-        error = max(self._interpolation_error(basis, measured), np.abs(probed - self._guess).max())
-        enough_nodes = error <= self._tolerance / 10
-        is_known = enough_nodes | np.isin(np.arange(len(probed)), self._nodes)
+        self.stretch = Stretch(len(self.losses), len(self._guess), self.rate, self._n_nodes)
+        n_curved = min(len(self.stretch.nodes), max(1, self._n_nodes // 4), _MAX_CURVED_NODES)
+        return Probe(self._guess[self.stretch.nodes], n_curved)
+
+    def advance(self, measured: Measurement, elsewhere: np.ndarray | float = 0.0) -> None:
+        """Replays the stretch from the answer to :meth:`probe`, and accepts what has settled.
+
+        ``elsewhere`` has the findings of the replay of any weights that this object does not hold.
+        """
+        nodes = self.stretch.nodes
+        path, findings = self.stretch.replay(self._guess[nodes], measured, self._step_sizes)
+        distance, losses, errors = findings + elsewhere
+
+        misfit = np.abs(self.stretch.basis() @ self._guess[nodes] - self._guess).max()
+        enough_nodes = max(errors.max(), misfit) <= self._tolerance / 10
+        is_known = enough_nodes | np.isin(np.arange(len(distance)), nodes)
         n_accepted = max(1, _leading(is_known & (distance <= self._tolerance)))
         self._accept(path[: n_accepted + 1], losses[:n_accepted])
         self._guess_again(path, n_accepted, _leading(distance <= _MAX_DRIFT), enough_nodes)
@@ -119,42 +185,6 @@ class Descent:
             if first < stop <= len(self.losses):
                 self.weights_after[stop] = path[stop - first].copy()
 
-    def _replay(
-        self, probed: np.ndarray, gradients: np.ndarray, measured: Measurement
-    ) -> np.ndarray:
-        """The weights before each step and after the last, with gradients corrected for drift.
-
-        A step taken from the guess misses the next guess by some amount. The drift after a step is
-        that miss, plus whatever share of the earlier drift the curvature does not pull back.
-        """
-        n_curved, n_dense, _ = measured.curvature.shape
-        blend = _interpolation(self._times, self._nodes[:n_curved])
-        guess = np.concatenate([probed, probed[-1:]])
-        drift = np.concatenate([probed[:1], probed - gradients * self._step_sizes]) - guess
-        dense, rare = drift[:, :n_dense], drift[:, n_dense:]
-
-        retained = np.eye(n_dense) - measured.curvature * self._step_sizes[:n_dense, None]
-        for first in range(0, len(probed), _REPLAY_CHUNK):
-            shares = np.tensordot(blend[first : first + _REPLAY_CHUNK], retained, axes=1)
-            for share, before, after in zip(shares, dense[first:], dense[first + 1 :]):
-                after += share @ before
-        if rare.size:
-            shares = 1.0 - blend @ (measured.rare_curvature * self._step_sizes[n_dense:])
-            for share, before, after in zip(shares, rare, rare[1:]):
-                after += share * before
-        return guess + drift
-
-    def _interpolation_error(self, basis: np.ndarray, measured: Measurement) -> float:
-        """How much any weight or loss would change if the last few nodes were not known."""
-        if len(self._nodes) == len(basis):
-            return 0.0
-        if len(self._nodes) <= _WITHHELD_NODES:
-            return np.inf
-        change = basis.copy()
-        change[:, :-_WITHHELD_NODES] -= _interpolation(self._times, self._nodes[:-_WITHHELD_NODES])
-        in_weights = np.cumsum(change, axis=0) @ (measured.gradients * self._step_sizes)
-        return max(np.abs(in_weights).max(), np.abs(change @ measured.losses).max())
-
 
 def descend(runs: Iterable[Descent], measure: Measure) -> int:
     """Finishes the runs, which share every pass, and returns how many passes that took."""

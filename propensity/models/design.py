@@ -1,7 +1,7 @@
-"""The encoded training rows, cached on the executors, and the Spark job that measures them."""
+"""The encoded training rows, cached on the executors, and the Spark jobs that measure them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -11,9 +11,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensity.concurrency import parallelism
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.literals import array_literal
-from propensity.models import descent, objective
+from propensity.models import descent, objective, term_sums
 from propensity.models.objective import (
     Measurement,
     Probe,
@@ -25,10 +26,11 @@ from propensity.models.objective import (
     unpack,
 )
 from propensity.models.preparation import Preparation
+from propensity.models.term_sums import TERM_SUMS, Batches, add_by_term, measure_rows
 
 # The numeric code travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(objective)
-cloudpickle.register_pickle_by_value(descent)
+for _module in (objective, descent, term_sums):
+    cloudpickle.register_pickle_by_value(_module)
 
 # The cost of full curvature grows with the square of the levels that get it.
 MAX_DENSE_LEVELS = 120
@@ -38,25 +40,40 @@ _FAN_IN = 64
 # Where cores would idle, an input partition is shared between up to this many tasks.
 _MAX_SPREAD = 8
 
+TaskSum = Callable[[Batches], np.ndarray]
+
 
 def encode(table: DataFrame, preparation: Preparation, keep: Sequence[str] = ()) -> DataFrame:
-    """What training reads: the label, the scaled numbers and a term number per category."""
+    """What training reads: the label, the scaled numbers and an embedded term per category.
+
+    Those terms are counted among the embedded ones alone, and 0 is none. Each wide feature then
+    adds its rare level's term number, or else a negative number that spreads the rows in a join.
+    """
     columns = [preparation.scaled(name) for name in preparation.scales]
     terms_before = len(columns)
     for name, vocabulary in preparation.vocabularies.items():
         first, terms_before = terms_before + 1, terms_before + len(vocabulary.levels)
         term_numbers = array_literal([0, *range(first, terms_before + 1)], "int")
         columns.append(F.get(term_numbers, preparation.position(name)))
-    return table.select(
+    columns += map(preparation.rare_term_no, preparation.wide)
+    names, rare = encoded_names(preparation), rare_names(preparation)
+    encoded = preparation.locate(table).select(
         *keep,
         compiled_in_pieces(F.col("label").cast("int")).alias("label"),
-        *(value.alias(name) for value, name in zip(columns, encoded_names(preparation))),
+        *(value.alias(name) for value, name in zip(columns, names + rare)),
     )
+    scatter = -1 - F.pmod(F.xxhash64(F.spark_partition_id(), *names), 2**40)
+    return encoded.withColumns({name: F.coalesce(name, scatter) for name in rare})
 
 
 def encoded_names(preparation: Preparation) -> list[str]:
     """The feature columns of :func:`encode`: the numeric ones, then the categorical ones."""
-    return [f"x{at}" for at in range(len(preparation.scales) + len(preparation.vocabularies))]
+    return [f"x{at}" for at in range(len(preparation.spans))]
+
+
+def rare_names(preparation: Preparation) -> list[str]:
+    """The last columns of :func:`encode`, one for each wide feature."""
+    return [f"rare{at}" for at in range(len(preparation.wide))]
 
 
 def assign_slots(encoded: DataFrame, preparation: Preparation) -> Slots:
@@ -83,42 +100,72 @@ class Design:
 
     def measure(self, probes: Sequence[Probe]) -> list[Measurement]:
         """One pass: each task streams through its rows and returns a fixed-size array of sums."""
-        slots = self.slots
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum_blocks(read_blocks(unpack(batches), slots), probes, slots)
-            yield pa.record_batch({"sums": [sums.flat.tobytes()]})
-
-        def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = Sums(probes, slots)
-            for cell in (cell for batch in batches for cell in batch["sums"]):
-                sums.flat += np.frombuffer(cell.as_buffer())
-            yield pa.record_batch({"sums": [sums.flat.tobytes()]})
-
-        total = Sums(probes, slots)
-        partial_sums, n_sums = self.blocks.mapInArrow(sum_task, "sums binary"), self.n_partitions
-        while n_sums > 1 and n_sums * total.flat.nbytes > _MAX_COLLECTED_BYTES:
-            n_sums = math.ceil(n_sums / _FAN_IN)
-            by_task = partial_sums.withColumn("task", F.spark_partition_id())
-            partial_sums = by_task.repartition(n_sums, "task").mapInArrow(add_sums, "sums binary")
-        for row in partial_sums.collect():
-            total.flat += np.frombuffer(row.sums)
+        slots, total = self.slots, Sums(probes, self.slots)
+
+        def sum_task(batches: Batches) -> np.ndarray:
+            return sum_blocks(read_blocks(unpack(batches), slots), probes, slots).flat
+
+        if any(probe.pairs for probe in probes):
+            total.flat += _sum_sparsely(self.blocks, sum_task, len(total.flat))
+        else:
+            total.flat += sum_over_tasks(self.blocks, self.n_partitions, sum_task, len(total.flat))
         return total.measurements()
 
 
-def cached_design(train: DataFrame, preparation: Preparation) -> AbstractContextManager[Design]:
+@dataclass(frozen=True)
+class WideDesign:
+    """Encoded training rows with wide features, laid out for joins to a table of weights."""
+
+    rows: DataFrame
+    n_rows: int
+    preparation: Preparation
+    slots: Slots
+
+    def with_points(self, points: DataFrame) -> DataFrame:
+        """Adds a column per wide feature: the ``points`` of the row's rare ``term_no``, if any."""
+        joined, added = self.rows, {name: f"{name}_points" for name in rare_names(self.preparation)}
+        for name, column in added.items():
+            # Spark cannot foresee how large a task's output is, and might broadcast it.
+            joined = joined.join(points.toDF(name, column).hint("merge"), name, "left")
+        return joined.select(*self.rows.columns, *added.values())
+
+    def sum_by_term(self, probes: Sequence[Probe], points: DataFrame) -> DataFrame:
+        """One pass, as a table of ``TERM_SUMS``. ``points`` has the probes' rare weights.
+
+        A batch of rows gives one row per term that it holds, and only those are shuffled.
+        """
+        slots, n_wide = self.slots, len(self.preparation.wide)
+        return (
+            self.with_points(points)
+            .mapInArrow(lambda batches: measure_rows(batches, probes, slots, n_wide), TERM_SUMS)
+            .repartition(parallelism(self.rows.sparkSession), "term_no")
+            .sortWithinPartitions("term_no")
+            .mapInArrow(add_by_term, TERM_SUMS)
+        )
+
+
+AnyDesign = Design | WideDesign
+
+
+def cached_design(train: DataFrame, preparation: Preparation) -> AbstractContextManager[AnyDesign]:
     """Encodes raw training rows once for all the fits made inside the block."""
-    encoded = encode(train, preparation)
-    return cache_encoded(encoded, preparation, assign_slots(encoded, preparation))
+    return cache_encoded(encode(train, preparation), preparation)
 
 
-@contextmanager
-def cache_encoded(encoded: DataFrame, preparation: Preparation, slots: Slots) -> Iterator[Design]:
+def cache_encoded(
+    encoded: DataFrame, preparation: Preparation, slots: Slots | None = None
+) -> AbstractContextManager[AnyDesign]:
     """Keeps encoded rows on the executors for the passes made inside the block.
 
-    They are cached as packed blocks, so a pass copies bytes instead of converting every row again.
     The cache spills to disk and keeps its lineage: what a lost executor held is simply rebuilt.
     """
+    cache = _cache_by_term if preparation.wide else cache_blocks
+    return cache(encoded, preparation, slots or assign_slots(encoded, preparation))
+
+
+@contextmanager
+def cache_blocks(encoded: DataFrame, preparation: Preparation, slots: Slots) -> Iterator[Design]:
+    """Caches packed blocks, so that a pass copies bytes instead of converting every row again."""
     n_partitions = encoded.rdd.getNumPartitions()
     n_useful = min(encoded.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD * n_partitions)
     blocks = encoded.mapInArrow(pack, "block binary")
@@ -129,3 +176,48 @@ def cache_encoded(encoded: DataFrame, preparation: Preparation, slots: Slots) ->
         yield Design(blocks, n_partitions, preparation, slots)
     finally:
         blocks.unpersist()
+
+
+@contextmanager
+def _cache_by_term(
+    encoded: DataFrame, preparation: Preparation, slots: Slots
+) -> Iterator[WideDesign]:
+    """Caches rows by their first wide feature's term, so its join moves only the weights."""
+    key = rare_names(preparation)[0]
+    rows = encoded.repartition(parallelism(encoded.sparkSession), key).sortWithinPartitions(key)
+    rows.persist()
+    try:
+        yield WideDesign(rows, rows.count(), preparation, slots)
+    finally:
+        rows.unpersist()
+
+
+def sum_over_tasks(rows: DataFrame, n_tasks: int, sum_task: TaskSum, size: int) -> np.ndarray:
+    """The total of the arrays of ``size`` numbers to which each task reduces its rows."""
+
+    def reduced(table: DataFrame, task: TaskSum) -> DataFrame:
+        return table.mapInArrow(
+            lambda batches: [pa.record_batch({"sums": [task(batches).tobytes()]})], "sums binary"
+        )
+
+    def add_sums(batches: Batches) -> np.ndarray:
+        cells = (cell.as_buffer() for batch in batches for cell in batch["sums"])
+        return sum(map(np.frombuffer, cells), np.zeros(size))
+
+    partial_sums = reduced(rows, sum_task)
+    while n_tasks > 1 and 8 * size * n_tasks > _MAX_COLLECTED_BYTES:
+        n_tasks = math.ceil(n_tasks / _FAN_IN)
+        by_task = partial_sums.withColumn("task", F.spark_partition_id())
+        partial_sums = reduced(by_task.repartition(n_tasks, "task"), add_sums)
+    return sum((np.frombuffer(row.sums) for row in partial_sums.collect()), np.zeros(size))
+
+
+def _sum_sparsely(rows: DataFrame, sum_task: TaskSum, size: int) -> np.ndarray:
+    """As :func:`sum_over_tasks`, for sums per pair of levels, most of which never meet in a row."""
+
+    def filled_cells(batches: Batches) -> Batches:
+        sums = sum_task(batches)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+    cells = rows.mapInArrow(filled_cells, "cell long, total double").groupBy("cell").sum("total")
+    return np.bincount(*(values.to_numpy() for values in cells.toArrow()), minlength=size)

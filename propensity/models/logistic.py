@@ -6,10 +6,10 @@ and it needs several times more passes over the data than either fit here.
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +19,27 @@ from propensity.errors import InvalidInputError
 from propensity.functions.cells import column
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import DEFAULT_THRESHOLD, sigmoid
-from propensity.functions.literals import array_literal
+from propensity.functions.literals import array_literal, position_in
 from propensity.models.descent import EXACT, Descent, descend
-from propensity.models.design import Design, cached_design
+from propensity.models.design import AnyDesign, WideDesign, cached_design
 from propensity.models.newton import minimise
 from propensity.models.objective import Slots
 from propensity.models.preparation import Preparation, Term
-from propensity.models.scorecard import Scorecard, level_entries, log_odds
-from propensity.models.summary import combine, summarise_classes
+from propensity.models.scorecard import (
+    Scorecard,
+    join_rare_weights,
+    level_entries,
+    log_odds,
+    rare_columns,
+    with_log_odds,
+)
+from propensity.models.summary import summarise
+from propensity.models.wide_fit import descend_wide, minimise_wide
 from propensity.operators.features import Features
 from propensity.sources.small_tables import small_table
+from propensity.sources.storage import stored
+
+Weight = TypeVar("Weight", float, Column)
 
 _log = logging.getLogger(__name__)
 
@@ -61,17 +72,14 @@ class LogisticModel(Scorecard):
 
     @classmethod
     def untrained(cls, preparation: Preparation) -> "LogisticModel":
-        return cls(preparation, 0.0, dict.fromkeys(preparation.terms, 0.0))
-
-    @cached_property
-    def probability(self) -> Column:
-        """The chance of yes for a raw record."""
-        return sigmoid(log_odds([self]))
+        rare = None
+        if preparation.wide:
+            rare = preparation.rare_terms().withColumn("weight", F.lit(0.0))
+        return cls(preparation, 0.0, dict.fromkeys(preparation.terms, 0.0), rare_weights=rare)
 
-    def score(self, records: DataFrame) -> DataFrame:
-        """Adds ``probability`` to a table or stream of raw records, without a shuffle."""
-        self.preparation.require_features(records)
-        return records.withColumn("probability", self.probability)
+    def score(self, records: DataFrame, name: str = "probability") -> DataFrame:
+        """Adds the chance of yes to a table or stream of raw records. Only wide features join."""
+        return with_log_odds(records, [self], name).withColumn(name, sigmoid(column(name)))
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         return small_table(spark, enumerate(self.losses, start=1), "step_no int, loss double")
@@ -79,37 +87,60 @@ class LogisticModel(Scorecard):
     def parameters(self, spark: SparkSession) -> DataFrame:
         """The bias as term 0, then one row per term."""
         rows = [(0, None, None, self.bias)]
-        for term_no, term in enumerate(self.preparation.terms, start=1):
+        for term, term_no in self.preparation.term_numbers.items():
             rows.append((term_no, *term, self.weights[term]))
-        return small_table(spark, rows, LOGISTIC_PARAMETERS)
+        embedded = small_table(spark, rows, LOGISTIC_PARAMETERS)
+        if self.rare_weights is None:
+            return embedded
+        return embedded.union(self.rare_weights.withColumn("term_no", F.col("term_no").cast("int")))
 
     def moved_to(self, preparation: Preparation) -> "LogisticModel":
         """The model restated for a refitted preparation, giving complete records the same score."""
-        bias = self.bias
-        weights = {term: self.weights.get(term, 0.0) for term in preparation.terms}
+        bias, (weights, rare) = self.bias, self._weights_for(preparation)
         for name, new in preparation.scales.items():
             old = self.preparation.scales.get(name, new)
             per_unit = weights[Term(name)] / old.spread
             weights[Term(name)] = per_unit * new.spread
             bias += per_unit * (new.center - old.center)
-        return LogisticModel(preparation, bias, weights)
+        return LogisticModel(preparation, bias, weights, rare_weights=rare)
 
     def blended_with(self, other: "LogisticModel", share: float) -> "LogisticModel":
         """The model moved a ``share`` of the way to another with the same preparation."""
 
-        def blend(own: float, theirs: float) -> float:
+        def blend(own: Weight, theirs: Weight) -> Weight:
             return own + share * (theirs - own)
 
         weights = {term: blend(own, other.weights[term]) for term, own in self.weights.items()}
-        return LogisticModel(self.preparation, blend(self.bias, other.bias), weights)
+        blended = LogisticModel(self.preparation, blend(self.bias, other.bias), weights)
+        if self.rare_weights is None:
+            return blended
+        theirs = other.rare_weights.select("term_no", F.col("weight").alias("theirs"))
+        both = self.rare_weights.join(theirs, "term_no")
+        rare = both.withColumn("weight", blend(F.col("weight"), F.col("theirs"))).drop("theirs")
+        return replace(blended, rare_weights=stored(rare))
+
+    def _weights_for(self, preparation: Preparation) -> tuple[dict[Term, float], DataFrame | None]:
+        """This model's weights of another preparation's embedded and rare terms; 0 for new ones."""
+        weights = {term: self.weights.get(term, 0.0) for term in preparation.terms}
+        level = ["feature", "level_name"]
+        if self.rare_weights is not None:
+            spark = self.rare_weights.sparkSession
+            embedded = small_table(spark, preparation.terms, "feature string, level_name string")
+            now_common = self.rare_weights.join(F.broadcast(embedded), level).collect()
+            weights |= {Term(row.feature, row.level_name): row.weight for row in now_common}
+        if not preparation.wide:
+            return weights, None
+        terms = preparation.rare_terms()
+        known = terms.join(self.parameters(terms.sparkSession).drop("term_no"), level, "left")
+        return weights, stored(known.select(*terms.columns, F.zeroifnull("weight").alias("weight")))
 
 
 def fit_preparation(train: DataFrame, features: Features) -> Preparation:
     """Fits the logistic model's filling, scaling and encoding on raw training rows."""
-    return Preparation.for_logistic(combine(summarise_classes(train, features).values()), features)
+    return Preparation.for_logistic(summarise(train, features, labelled=True), features)
 
 
-def prepared_design(train: DataFrame, features: Features) -> AbstractContextManager[Design]:
+def prepared_design(train: DataFrame, features: Features) -> AbstractContextManager[AnyDesign]:
     """Fits the preparation on raw training rows, and caches them encoded for the block's fits."""
     return cached_design(train, fit_preparation(train, features))
 
@@ -123,7 +154,7 @@ def fit_logistic(
 
 
 def fit_schedules(
-    design: Design, schedules: Iterable[Schedule], tolerance: float = EXACT
+    design: AnyDesign, schedules: Iterable[Schedule], tolerance: float = EXACT
 ) -> dict[Schedule, LogisticModel]:
     """Fits many schedules in the same passes, with the results of fitting each on its own.
 
@@ -139,52 +170,54 @@ def fit_schedules(
         trainable = trainable_slots(design.preparation, design.slots, without)
         start = np.zeros(design.slots.width)
         runs[rate, without] = Descent(start, rate, step_counts, trainable, tolerance)
-    n_passes = descend(runs.values(), design.measure)
-    _log.info("Fitted %d schedules in %d passes", len(set(schedules)), n_passes)
-
-    models = {}
-    for schedule in schedules:
-        run, n_steps = runs[schedule.learning_rate, schedule.without], schedule.n_steps
-        models[schedule] = _as_model(design, run.weights_after[n_steps], run.losses[:n_steps])
-    return models
+    left_out = {run: without for (_, without), run in runs.items()}
+    models = _descend(design, left_out, LogisticModel.untrained(design.preparation))
+    return {one: models[runs[one.learning_rate, one.without], one.n_steps] for one in schedules}
 
 
 def continue_fit(
-    design: Design, model: LogisticModel, learning_rate: float, n_steps: int
+    design: AnyDesign, model: LogisticModel, learning_rate: float, n_steps: int
 ) -> LogisticModel:
     """Takes ``n_steps`` more steps from a model with the design's preparation."""
     weights = [model.bias, *(model.weights[term] for term in design.preparation.terms)]
     run = Descent(design.slots.arrange(weights), learning_rate, [n_steps])
-    descend([run], design.measure)
-    return _as_model(design, run.weights_after[n_steps], [*model.losses, *run.losses])
+    fitted = _descend(design, {run: None}, model)[run, n_steps]
+    return replace(fitted, losses=model.losses + fitted.losses)
 
 
-def fit_converged(design: Design, tolerance: float = 1e-7) -> LogisticModel:
+def fit_converged(design: AnyDesign, tolerance: float = 1e-7) -> LogisticModel:
     """The model with the lowest training loss, to within about ``tolerance``.
 
     The loss cannot tell a shift in all of a feature's level weights from a shift in the bias. Each
     mode is given the weight 0, so that a level never seen in training scores like a gap.
     """
-    model = _as_model(design, *minimise(design.measure, design.slots, tolerance))
+    if isinstance(design, WideDesign):
+        model = _as_model(design, *minimise_wide(design, tolerance))
+    else:
+        model = _as_model(design, *minimise(design.measure, design.slots, tolerance))
     modes = model.preparation.vocabularies.items()
     shifts = {name: model.weights[Term(name, mode)] for name, (_, mode) in modes}
     weights = {term: value - shifts.get(term.feature, 0.0) for term, value in model.weights.items()}
-    return replace(model, bias=model.bias + sum(shifts.values()), weights=weights)
+    shifted = replace(model, bias=model.bias + sum(shifts.values()), weights=weights)
+    if model.rare_weights is None:
+        return shifted
+    shift = array_literal(shifts.values(), "double")[position_in(F.col("feature"), [*shifts]) - 1]
+    rare = model.rare_weights.withColumn("weight", F.col("weight") - shift)
+    return replace(shifted, rare_weights=rare)
 
 
 def score_side_by_side(records: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
     """One row per record and model, adding ``model_no`` (from 0) and ``probability``."""
-    for model in models:
-        model.preparation.require_features(records)
     # Levels are looked up once per record, before it is repeated for the models.
     lookups = {name: compiled_in_pieces(entry) for name, entry in level_entries(models).items()}
     stored_as = {feature: f"entry_{at}" for at, feature in enumerate(lookups)}
     entries = {feature: column(name) for feature, name in stored_as.items()}
     return (
-        records.withColumns({stored_as[feature]: lookup for feature, lookup in lookups.items()})
+        join_rare_weights(records, models)
+        .withColumns({stored_as[feature]: lookup for feature, lookup in lookups.items()})
         .withColumn("model_no", F.explode(array_literal(range(len(models)), "int")))
         .withColumn("probability", sigmoid(log_odds(models, F.col("model_no"), entries)))
-        .drop(*stored_as.values())
+        .drop(*stored_as.values(), *rare_columns(models).values())
     )
 
 
@@ -193,7 +226,28 @@ def trainable_slots(preparation: Preparation, slots: Slots, without: str | None)
     return slots.arrange([True, *(term.feature != without for term in preparation.terms)])
 
 
-def _as_model(design: Design, vector: np.ndarray, losses: Sequence[float]) -> LogisticModel:
+def _descend(
+    design: AnyDesign, left_out: Mapping[Descent, str | None], start: LogisticModel
+) -> dict[tuple[Descent, int], LogisticModel]:
+    """Finishes runs that begin at ``start``, and returns the model at each stop of each."""
+    rare = {}
+    if isinstance(design, WideDesign):
+        spans = design.preparation.spans
+        frozen = {run: spans.get(feature, range(0)) for run, feature in left_out.items()}
+        rare = descend_wide(design, frozen, start.rare_weights)
+    else:
+        n_passes = descend(left_out, design.measure)
+        _log.info("Fitted %d runs in %d passes", len(left_out), n_passes)
+    return {
+        (run, n_steps): _as_model(design, weights, run.losses[:n_steps], rare.get((run, n_steps)))
+        for run in left_out
+        for n_steps, weights in run.weights_after.items()
+    }
+
+
+def _as_model(
+    design: AnyDesign, vector: np.ndarray, losses: Sequence[float], rare: DataFrame | None = None
+) -> LogisticModel:
     bias, *values = vector[design.slots.of_term].tolist()
     weights = dict(zip(design.preparation.terms, values))
-    return LogisticModel(design.preparation, bias, weights, losses=tuple(losses))
+    return LogisticModel(design.preparation, bias, weights, rare_weights=rare, losses=tuple(losses))

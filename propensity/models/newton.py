@@ -1,8 +1,8 @@
 """Minimising the logistic loss with damped Newton steps that use the curvature of every term.
 
-A pass measures the Hessian of the numbers and the common levels outright. If there are further
-levels, that part preconditions conjugate gradients on the whole Hessian, at a pass per product.
-Which levels count as common therefore changes the number of passes and not the optimum.
+Every pass measures the Hessian of the numbers and the commonest levels. If there are further
+levels, one more pass per step sums their part of it from the pairs of terms that share a row.
+Which levels count as commonest therefore changes the number of passes and not the steps taken.
 """
 
 from typing import NamedTuple
@@ -25,8 +25,6 @@ _REACH_FACTOR = 5.0
 _STRETCH = 8.0
 # A point is final only if no other way of looking promises this many times the tolerance.
 _SECOND_OPINION = 100.0
-# Conjugate gradients stop once an iteration adds less than this share of their mean gain.
-_SMALL_GAIN = 0.1
 _PATIENCE = 4
 _MAX_STEPS = 200
 
@@ -39,19 +37,20 @@ class _Point(NamedTuple):
     found: Measurement
 
 
-def minimise(measure: Measure, slots: Slots, tolerance: float) -> tuple[np.ndarray, list[float]]:
+def minimise(
+    measure: Measure, slots: Slots, tolerance: float, start: np.ndarray | None = None
+) -> tuple[np.ndarray, list[float]]:
     """The weights once no step gains or promises ``tolerance``, and the loss after each step.
 
-    Not getting there is an error.
+    Not getting there is an error. The search begins at ``start``, by default zero.
     """
-    (here,) = _visit(measure, np.zeros((1, slots.width)), np.zeros(slots.n_numeric))
+    start = np.zeros(slots.width) if start is None else start
+    (here,) = _visit(measure, start[None], np.zeros(slots.n_numeric))
     reach, gain, losses = _FIRST_REACH, np.inf, []
     for _ in range(_MAX_STEPS):
         losses.append(float(here.found.losses))
         step = _newton_step(measure, here, reach)
-        # Weights that head for infinity keep gaining a little, long after it has ceased to matter.
-        recent_gain = losses[-_PATIENCE] - losses[-1] if len(losses) >= _PATIENCE else np.inf
-        if min(max(gain, here.found.gradients @ step), recent_gain / _SECOND_OPINION) < tolerance:
+        if max(gain, here.found.gradients @ step) < tolerance or has_settled(losses, tolerance):
             better = _way_on(measure, here, tolerance)
             if better is None:
                 return _moved(here.weights[None], -here.origin)[0], losses
@@ -66,6 +65,12 @@ def minimise(measure: Measure, slots: Slots, tolerance: float) -> tuple[np.ndarr
     raise PropensityError(f"The logistic fit did not converge in {_MAX_STEPS} steps.")
 
 
+def has_settled(losses: list[float], tolerance: float) -> bool:
+    """Whether the last few steps gained next to nothing, as weights that head for infinity do."""
+    recent_gain = losses[-_PATIENCE] - losses[-1] if len(losses) >= _PATIENCE else np.inf
+    return recent_gain < _SECOND_OPINION * tolerance
+
+
 def _visit(measure: Measure, points: np.ndarray, origin: np.ndarray) -> list[_Point]:
     (measured,) = measure([Probe(points, len(points), strict=True, origin=origin)])
     return [_Point(point, origin, Measurement(*found)) for point, *found in zip(points, *measured)]
@@ -106,43 +111,17 @@ def _way_on(measure: Measure, here: _Point, tolerance: float) -> _Point | None:
 
 def _newton_step(measure: Measure, here: _Point, reach: float) -> np.ndarray:
     """Solves the damped Newton equations."""
-    gradient, damping = here.found.gradients, _damping(here, reach)
-    n_dense = len(here.found.curvature)
-    block = here.found.curvature + np.diag(damping[:n_dense])
-    scales = np.sqrt(block.diagonal())
-
-    def precondition(vector: np.ndarray) -> np.ndarray:
-        dense = np.linalg.solve(block / scales / scales[:, None], vector[:n_dense] / scales)
-        rare = vector[n_dense:] / (here.found.rare_curvature + damping[n_dense:])
-        return np.concatenate([dense / scales, rare])
-
-    direction = precondition(gradient)
-    if n_dense == len(gradient):
-        return direction
-    step, residual, agreement = np.zeros(len(gradient)), gradient, gradient @ direction
-    for n_done in range(1, len(gradient) + 1):
-        (product,) = measure([Probe(direction[None], 0, origin=here.origin, around=here.weights)])
-        bent = product.gradients[0] + damping * direction
-        if direction @ bent <= 0:
-            break
-        length = agreement / (direction @ bent)
-        step, residual = step + length * direction, residual - length * bent
-        if n_done * length * agreement <= _SMALL_GAIN * (gradient @ step):
-            break
-        steered, previous = precondition(residual), agreement
-        agreement = residual @ steered
-        direction = steered + agreement / previous * direction
-    return step
-
-
-def _damping(here: _Point, reach: float) -> np.ndarray:
-    """What is added to the Hessian's diagonal. For rare levels the reach never grows."""
-    gradient, dense = here.found.gradients, here.found.curvature.diagonal()
-    limits = np.where(np.arange(len(gradient)) < len(dense), reach, min(reach, _FIRST_REACH))
-    spreads = np.ones(len(gradient))
-    spreads[1 : 1 + len(here.origin)] = np.sqrt(_per_unit_of_doubt(here, dense).clip(max=1))
-    diagonal = np.concatenate([dense, here.found.rare_curvature])
-    return diagonal * _RIDGE + np.abs(gradient) * spreads / limits + np.finfo(float).tiny
+    gradient, hessian = here.found.gradients, here.found.curvature
+    if len(hessian) < len(gradient):
+        (paired,) = measure([Probe(here.weights[None], 1, True, here.origin, pairs=True)])
+        (lines,) = paired.rare_curvature
+        hessian = np.vstack([np.hstack([hessian, lines[:, : len(hessian)].T]), lines])
+
+    diagonal, spreads = hessian.diagonal(), np.ones(len(gradient))
+    spreads[1 : 1 + len(here.origin)] = np.sqrt(_per_unit_of_doubt(here, diagonal).clip(max=1))
+    damping = diagonal * _RIDGE + np.abs(gradient) * spreads / reach + np.finfo(float).tiny
+    damped, scales = hessian + np.diag(damping), np.sqrt(diagonal + damping)
+    return np.linalg.solve(damped / scales / scales[:, None], gradient / scales) / scales
 
 
 def _per_unit_of_doubt(here: _Point, sums: np.ndarray) -> np.ndarray:

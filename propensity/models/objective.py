@@ -46,22 +46,22 @@ class Probe(NamedTuple):
     A minimiser asks for a ``strict`` measurement: a loss without the cap on certain mistakes, and
     curvature precise enough to invert. Otherwise curvature only steers, and single precision does.
 
-    An ``origin`` is subtracted from the numeric features first. With ``around``, the points are
-    directions, and what returns as their gradients is the Hessian at those weights times each.
+    An ``origin`` is subtracted from the numeric features first. With ``pairs``, the curvature of
+    the levels outside the dense block is summed for every term that shares a row with them.
     """
 
     points: np.ndarray
     n_curved: int
     strict: bool = False
     origin: np.ndarray | None = None
-    around: np.ndarray | None = None
+    pairs: bool = False
 
 
 class Measurement(NamedTuple):
     """Means over the training rows at each point of a probe.
 
     ``curvature`` is the full Hessian of the dense slots; for the others, ``rare_curvature`` holds
-    just its diagonal.
+    just its diagonal, or their whole lines of it if the probe asks for pairs.
     """
 
     losses: np.ndarray
@@ -92,7 +92,7 @@ class Block:
         common = held < slots.n_dense
         self.dense[held[common], rows[common]] = signs[rows[common]]
         self.rare_rows, self.rare_slots = rows[~common], held[~common]
-        self.rare_signs = signs[self.rare_rows]
+        self.rare_features, self.rare_signs = features[~common], signs[self.rare_rows]
 
     def add_to(self, sums: Measurement, probe: Probe) -> None:
         """Adds these rows' loss, gradient and curvature at each of the probe's points."""
@@ -101,11 +101,6 @@ class Block:
             dense = dense.copy()
             dense[1 : 1 + len(probe.origin)] -= np.outer(probe.origin, dense[0])
         scores = self._scores(dense, probe.points)
-        if probe.around is not None:
-            odds = np.exp(-np.abs(self._scores(dense, probe.around[None])))
-            self._add_rows(dense, scores * odds / (1.0 + odds) ** 2, sums.gradients)
-            return
-
         odds = np.exp(np.minimum(scores, MAX_LOG_ODDS, out=scores), out=scores)
         total = odds + 1.0
         wrong = np.divide(odds, total, out=odds)
@@ -122,7 +117,23 @@ class Block:
         for curvature, deviations in zip(sums.curvature, np.sqrt(variances, dtype=dense.dtype)):
             np.multiply(dense, deviations, out=weighted)
             curvature += weighted @ weighted.T
-        np.add.at(sums.rare_curvature.T, self.rare_slots - n_dense, variances[:, self.rare_rows].T)
+        if probe.pairs:
+            for lines, of_rows in zip(sums.rare_curvature, variances):
+                self._add_pairs(dense, of_rows, lines)
+        else:
+            of_holders = variances[:, self.rare_rows].T
+            np.add.at(sums.rare_curvature.T, self.rare_slots - n_dense, of_holders)
+
+    def _add_pairs(self, dense: np.ndarray, variances: np.ndarray, lines: np.ndarray) -> None:
+        """Adds each row's variance to its rare levels' lines, under every term of that row."""
+        line, of_holders = self.rare_slots - len(dense), variances[self.rare_rows]
+        with_dense = dense[:, self.rare_rows] * (of_holders * self.rare_signs)
+        np.add.at(lines[:, : len(dense)], line, with_dense.T)
+        for feature in np.unique(self.rare_features):
+            slot_of_row, is_own = np.zeros(len(variances), np.intp), self.rare_features == feature
+            slot_of_row[self.rare_rows[is_own]] = self.rare_slots[is_own]
+            partners = slot_of_row[self.rare_rows]
+            np.add.at(lines, (line, partners), of_holders * (partners > 0))
 
     def _scores(self, dense: np.ndarray, points: np.ndarray) -> np.ndarray:
         scores = points[:, : len(dense)] @ dense
@@ -168,15 +179,15 @@ class Sums:
     """A row count and running sums per probe, in the one array ``flat`` so that tasks add up."""
 
     def __init__(self, probes: Sequence[Probe], slots: Slots):
-        self._probes = probes
+        self._probes, n_rare = probes, slots.width - slots.n_dense
         shapes = [
             shape
-            for points, n_curved, *_ in probes
+            for probe in probes
             for shape in Measurement(
-                losses=(len(points),),
-                gradients=(len(points), slots.width),
-                curvature=(n_curved, slots.n_dense, slots.n_dense),
-                rare_curvature=(n_curved, slots.width - slots.n_dense),
+                losses=(len(probe.points),),
+                gradients=(len(probe.points), slots.width),
+                curvature=(probe.n_curved, slots.n_dense, slots.n_dense),
+                rare_curvature=(probe.n_curved, n_rare, *([slots.width] if probe.pairs else [])),
             )
         ]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
@@ -190,6 +201,17 @@ class Sums:
             block.add_to(sums, probe)
         self._n_rows += block.dense.shape[1]
 
+    def absorb(self, wider: "Sums") -> np.ndarray:
+        """Adds sums that cover further slots, and returns the gradients and curvature of those."""
+        surplus = []
+        for own, theirs in zip(self._sums, wider._sums):
+            for total, more in zip(own, theirs):
+                total += more[..., : total.shape[-1]]
+            surplus.append(theirs.gradients[:, own.gradients.shape[1] :])
+            surplus.append(theirs.rare_curvature[:, own.rare_curvature.shape[1] :])
+        self._n_rows += wider._n_rows
+        return np.vstack(surplus)
+
     def measurements(self) -> list[Measurement]:
         """The sums as means, one measurement per probe."""
         return [Measurement(*(total / self._n_rows for total in sums)) for sums in self._sums]

@@ -6,7 +6,9 @@ A group too large for that is spread over the cluster and fitted like a table of
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +18,18 @@ from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import sigmoid
 from propensity.functions.literals import array_literal
 from propensity.models.descent import descend_in_memory
-from propensity.models.design import assign_slots, cache_encoded, encode, encoded_names
-from propensity.models.logistic import Schedule, fit_schedules, trainable_slots
+from propensity.models.design import assign_slots, cache_encoded, encode, encoded_names, rare_names
+from propensity.models.logistic import LogisticModel, Schedule, fit_schedules, trainable_slots
 from propensity.models.objective import Slots
 from propensity.models.preparation import Preparation
+from propensity.models.term_sums import number_locally
 from propensity.sources.small_tables import collect_small, small_table
 from propensity.sources.storage import scratch_folder
 
 # A smaller group is never worth spreading, and a larger one never goes to a single task.
 _FEW_ROWS, _MANY_ROWS = 20_000, 1_000_000
 _RESULT_COLUMNS = "n_train bigint, final_loss double, weights array<double>"
+_RARE_COLUMNS = "term_no bigint, weight double"
 
 
 def rows_per_task(spark: SparkSession, n_train: int) -> int:
@@ -36,10 +40,14 @@ def rows_per_task(spark: SparkSession, n_train: int) -> int:
 def fit_per_group(
     train: DataFrame, preparation: Preparation, key: str, schedule: Schedule, max_task_rows: int
 ) -> DataFrame:
-    """Per non-null ``key``: ``n_train``, ``final_loss`` and ``weights``, the bias first."""
+    """Per non-null ``key``: ``n_train``, ``final_loss`` and ``weights``, the bias first.
+
+    Those are the embedded terms' weights. Each rare level that a group's rows hold adds a row with
+    just the key, ``term_no`` and ``weight``; the weight of any other level is 0.
+    """
     encoded = encode(train.where(F.col(key).isNotNull()), preparation, keep=[key])
     slots = assign_slots(encoded, preparation)
-    schema = f"{key} {encoded.schema[key].dataType.simpleString()}, {_RESULT_COLUMNS}"
+    schema = f"{key} {dict(encoded.dtypes)[key]}, {_RESULT_COLUMNS}, {_RARE_COLUMNS}"
     sizes = encoded.groupBy(key).agg(F.count("*").alias("n_train"))
     large = _large_groups(sizes, key, max_task_rows)
     if not large:
@@ -50,7 +58,15 @@ def fit_per_group(
     small_rows = sliced.where(~is_large).select(*encoded.columns)
     small_fits = _fit_in_tasks(small_rows, preparation, slots, schedule, schema)
     large_fits = _fit_across_tasks(sliced.where(is_large), large, preparation, slots, schedule)
-    return small_fits.unionByName(small_table(train.sparkSession, large_fits, schema))
+    rows = [
+        (group, large[group], model.losses[-1], [model.bias, *model.weights.values()], None, None)
+        for group, model in large_fits.items()
+    ]
+    tables = [small_fits, small_table(train.sparkSession, rows, schema)]
+    for group, model in large_fits.items() if preparation.wide else ():
+        held = model.rare_weights.where(F.col("weight") != 0)
+        tables.append(held.select(F.lit(group).alias(key), "term_no", "weight"))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 def score_per_group(
@@ -60,32 +76,41 @@ def score_per_group(
 
     A large group's model is repeated once per slice of its rows, so the join has no hot key.
     """
-    encoded = encode(rows, preparation, keep=[key])
+    encoded, rare = encode(rows, preparation, keep=[key]), rare_names(preparation)
+    for name in rare:
+        of_level = models.select(key, "term_no", "weight").toDF(key, name, f"{name}_weight")
+        encoded = encoded.join(of_level, [key, name], "left")
     sliced = _with_slices(encoded, _large_groups(models, key, max_task_rows), key, max_task_rows)
     last_slice = F.ceil(F.col("n_train") / max_task_rows) - 1
     each_slice = F.explode(F.sequence(F.lit(0), last_slice)).alias("slice")
-    repeated = models.select(key, "weights", each_slice)
+    repeated = models.where(F.isnull("term_no")).select(key, "weights", each_slice)
 
     weights, names = F.col("weights"), encoded_names(preparation)
     n_numeric = len(preparation.scales)
     numbers = [F.col(name) * weights[at] for at, name in enumerate(names[:n_numeric], start=1)]
     terms = map(F.col, names[n_numeric:])
     levels = [F.when(term > 0, weights[term]).otherwise(0.0) for term in terms]
+    levels += [F.zeroifnull(f"{name}_weight") for name in rare]
     log_odds = compiled_in_pieces(sum([*numbers, *levels], weights[0]))
     probability = sigmoid(log_odds).alias("probability")
     return sliced.join(repeated, [key, "slice"]).select(key, "label", probability)
 
 
 def group_parameters(models: DataFrame, preparation: Preparation, key: str) -> DataFrame:
-    """One row per group and parameter; term 0 is the bias."""
+    """One row per group and parameter, but for rare levels that it lacks. Term 0 is the bias."""
     features, levels = zip((None, None), *preparation.terms)
-    return models.select(key, F.posexplode("weights").alias("term_no", "weight")).select(
+    at = F.col("place")
+    embedded = models.select(key, F.posexplode("weights").alias("place", "weight")).select(
         key,
-        "term_no",
-        array_literal(features, "string")[F.col("term_no")].alias("feature"),
-        array_literal(levels, "string")[F.col("term_no")].alias("level_name"),
+        array_literal([0, *preparation.term_numbers.values()], "int")[at].alias("term_no"),
+        array_literal(features, "string")[at].alias("feature"),
+        array_literal(levels, "string")[at].alias("level_name"),
         "weight",
     )
+    if not preparation.wide:
+        return embedded
+    rare = models.join(preparation.rare_terms(), "term_no")
+    return embedded.union(rare.select(*embedded.columns))
 
 
 def _large_groups(sizes: DataFrame, key: str, max_task_rows: int) -> dict:
@@ -115,15 +140,23 @@ def _fit_in_tasks(
 ) -> DataFrame:
     key, rate, n_steps = encoded.columns[0], schedule.learning_rate, schedule.n_steps
     trainable = trainable_slots(preparation, slots, schedule.without)
-
-    def fit(rows: pa.Table) -> pa.Table:
-        weights, loss = descend_in_memory(rows.drop_columns(key), slots, rate, n_steps, trainable)
+    rare, frozen = rare_names(preparation), preparation.spans.get(schedule.without, range(0))
+
+    def fit(group: pa.Table) -> pa.Table:
+        held = np.array([group[name].to_numpy() for name in rare], np.int64)
+        terms, numbers, widened = number_locally(held, slots)
+        moves = np.append(trainable, (terms < frozen.start) | (terms >= frozen.stop))
+        rows = pa.table([*group.drop_columns([key, *rare]), *numbers], group.column_names[1:])
+        weights, loss = descend_in_memory(rows, widened, rate, n_steps, moves)
+        blanks = [None] * len(terms)
         return pa.table(
             {
-                key: rows[key][:1],
-                "n_train": [rows.num_rows],
-                "final_loss": [loss],
-                "weights": [weights[slots.of_term]],
+                key: pa.repeat(group[key][0], 1 + len(terms)),
+                "n_train": [len(group), *blanks],
+                "final_loss": [loss, *blanks],
+                "weights": [weights[slots.of_term], *blanks],
+                "term_no": pa.array([None, *terms], pa.int64()),
+                "weight": pa.array([None, *weights[slots.width :]], pa.float64()),
             }
         )
 
@@ -134,19 +167,17 @@ def _fit_in_tasks(
 
 def _fit_across_tasks(
     sliced: DataFrame, large: Mapping, preparation: Preparation, slots: Slots, schedule: Schedule
-) -> list[tuple]:
+) -> dict[object, LogisticModel]:
     """Stores the rows once by group, so that each group's fit reads only its own."""
     spark = sliced.sparkSession
     spread = sliced.repartition("group_no", "slice")
     with scratch_folder(spark, "large-groups") as folder:
-        stored = spread.select("group_no", "label", *encoded_names(preparation))
-        stored.write.partitionBy("group_no").parquet(folder)
+        names = [*encoded_names(preparation), *rare_names(preparation)]
+        spread.select("group_no", "label", *names).write.partitionBy("group_no").parquet(folder)
 
-        def fit(group_no: int) -> tuple[float, list[float]]:
+        def fit(group_no: int) -> LogisticModel:
             rows = spark.read.parquet(f"{folder}/group_no={group_no}")
             with cache_encoded(rows, preparation, slots) as design:
-                model = fit_schedules(design, [schedule])[schedule]
-            return model.losses[-1], [model.bias, *model.weights.values()]
+                return fit_schedules(design, [schedule])[schedule]
 
-        fits = run_together(spark, fit, range(len(large)))
-    return [(*group, *fitted) for group, fitted in zip(large.items(), fits)]
+        return dict(zip(large, run_together(spark, fit, range(len(large)))))

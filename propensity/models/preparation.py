@@ -1,26 +1,34 @@
-"""Filling, scaling and one-hot encoding: fitted on training rows, applied as a projection."""
+"""Filling, scaling and one-hot encoding, fitted on training rows.
+
+Encoding is sparse: a record gets the numbers of the levels it holds, and a dense array or a vector
+is made from those last. It is a projection, plus one join for each wide feature.
+"""
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
 from propensity.functions import cells
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.literals import array_literal, position_in
+from propensity.functions.vectors import one_hot, sparse_vector
 from propensity.models.summary import Moments, Summary
+from propensity.models.vocabulary import RareLevels, Vocabulary, join_levels
 from propensity.operators.features import Features
+from propensity.sources.small_tables import small_table
 from propensity.sources.tables import require_columns
 
 # The level that naive Bayes gives a categorical feature that training never saw filled in.
 ALWAYS_MISSING = "missing"
 
+_LEVEL_NOS = "_level_nos"
+
 
 class Term(NamedTuple):
     """One encoded column: a numeric feature, or one level of a categorical feature."""
@@ -44,25 +52,17 @@ class Scale(NamedTuple):
         return cls(moments.mean, moments.sample_deviation() or 1.0)
 
 
-class Vocabulary(NamedTuple):
-    """The levels of a categorical feature, in encoding order. Gaps take the ``mode``."""
-
-    levels: tuple[str, ...]
-    mode: str | None
-
-    @classmethod
-    def of(cls, counts: Counter) -> "Vocabulary":
-        levels = tuple(sorted(counts))
-        return cls(levels, min(levels, key=lambda level: (-counts[level], level)))
-
-
 @dataclass(frozen=True)
 class Preparation:
-    """Everything needed to encode a raw record the way the training rows were encoded."""
+    """Everything needed to encode a raw record the way the training rows were encoded.
+
+    Terms are numbered from 1: the numeric features first, then each other feature's levels.
+    """
 
     scales: dict[str, Scale]
     vocabularies: dict[str, Vocabulary]
     sentinel: str = cells.UNKNOWN
+    wide: dict[str, RareLevels] = field(default_factory=dict)
 
     @classmethod
     def for_logistic(cls, train: Summary, features: Features) -> "Preparation":
@@ -72,70 +72,156 @@ class Preparation:
             name: Scale.of(filled_moments(train, name, train.numbers[name].mean))
             for name in features.numeric
         }
-        return cls(scales, fit_vocabularies(train, features), features.sentinel)
+        return cls(scales, _fit_vocabularies(train, features), features.sentinel, train.wide)
 
     @classmethod
     def for_bayes(cls, train: Summary, features: Features) -> "Preparation":
         """Deviations are taken before filling, and a feature without levels gets a single one."""
         _require_numbers(train, features)
         scales = {name: Scale.of(train.numbers[name]) for name in features.numeric}
-        seen = fit_vocabularies(train, features)
+        seen = _fit_vocabularies(train, features)
         placeholder = Vocabulary((ALWAYS_MISSING,), ALWAYS_MISSING)
         vocabularies = {name: seen.get(name, placeholder) for name in features.categorical}
-        return cls(scales, vocabularies, features.sentinel)
+        return cls(scales, vocabularies, features.sentinel, train.wide)
+
+    @classmethod
+    def unscaled(cls, train: Summary, features: Features) -> "Preparation":
+        """Just the encoded layout, which exists even if a numeric feature has no training value."""
+        scales = dict.fromkeys(features.numeric, Scale(0.0, 1.0))
+        return cls(scales, _fit_vocabularies(train, features), features.sentinel, train.wide)
+
+    @cached_property
+    def spans(self) -> dict[str, range]:
+        """The term numbers of each feature."""
+        sizes = dict.fromkeys(self.scales, 1)
+        for name, (levels, _) in self.vocabularies.items():
+            sizes[name] = self.wide[name].size if name in self.wide else len(levels)
+        spans, first = {}, 1
+        for name, size in sizes.items():
+            spans[name], first = range(first, first + size), first + size
+        return spans
+
+    @cached_property
+    def term_numbers(self) -> dict[Term, int]:
+        """The number of each embedded term, which is every term but the rare levels."""
+        numbers = {Term(name): self.spans[name].start for name in self.scales}
+        for name, (levels, _) in self.vocabularies.items():
+            span = self.spans[name]
+            if name in self.wide:
+                span = [span[place - 1] for place in self.wide[name].embedded_places]
+            numbers |= {Term(name, level): number for level, number in zip(levels, span)}
+        return numbers
 
     @cached_property
     def terms(self) -> tuple[Term, ...]:
-        """The encoded columns, in order."""
-        return layout(self.scales, self.vocabularies)
+        """The embedded terms, in order."""
+        return tuple(self.term_numbers)
+
+    @property
+    def n_terms(self) -> int:
+        """The number of encoded columns, rare levels included."""
+        return sum(map(len, self.spans.values()))
+
+    @property
+    def n_levels(self) -> int:
+        """The number of indicators."""
+        return self.n_terms - len(self.scales)
+
+    def rare_terms(self) -> DataFrame:
+        """The ``term_no``, ``feature`` and ``level_name`` of the wide features' rare levels."""
+        tables = (
+            rare.table.select(
+                (F.col("place") + (self.spans[name].start - 1)).alias("term_no"),
+                F.lit(name).alias("feature"),
+                "level_name",
+            )
+            for name, rare in self.wide.items()
+        )
+        return reduce(DataFrame.union, tables)
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """Every encoded column's ``term_no``, ``feature``, ``level_name`` and ``term_name``."""
+        rows = ((number, *term) for term, number in self.term_numbers.items())
+        terms = small_table(spark, rows, "term_no bigint, feature string, level_name string")
+        terms = terms.union(self.rare_terms()) if self.wide else terms
+        return terms.withColumn("term_name", F.concat_ws("_", "feature", "level_name"))
 
     def require_features(self, records: DataFrame) -> None:
         """Fails unless the records have a column for every feature."""
-        require_columns(records, [*self.scales, *self.vocabularies], "the records")
+        require_columns(records, self.spans, "the records")
+
+    def embedded_values(self, feature: str) -> set[str]:
+        """The values of a feature that need no join: its embedded levels and the sentinel."""
+        return {self.sentinel, *self.vocabularies[feature].levels}
+
+    def locate(self, records: DataFrame) -> DataFrame:
+        """The records joined to their rare levels, as :meth:`term_no` and its users need them."""
+        for name, rare in self.wide.items():
+            places = rare.table.withColumnRenamed("place", _place_column(name))
+            records = join_levels(records, name, places, self.embedded_values(name), [*self.spans])
+        return records
 
     def scaled(self, feature: str) -> Column:
         """A numeric feature, filled and standardised."""
         return cells.standardised(feature, *self.scales[feature])
 
     def position(self, feature: str) -> Column:
-        """The place of a filled cell among its feature's levels, from 1; 0 for an unseen level."""
+        """The place of a filled cell among its feature's embedded levels, from 1; else 0."""
         levels, mode = self.vocabularies[feature]
         return position_in(F.coalesce(cells.level(feature, self.sentinel), F.lit(mode)), levels)
 
+    def rare_term_no(self, feature: str) -> Column:
+        """The term of a located record's level of a wide feature, or null if that is not rare."""
+        return cells.column(_place_column(feature)) + (self.spans[feature].start - 1)
+
+    def term_no(self, feature: str) -> Column:
+        """The term of a located record's filled cell, or null for an unseen level."""
+        numbers = [self.term_numbers[feature, level] for level in self.vocabularies[feature].levels]
+        known = F.get(array_literal([None, *numbers], "bigint"), self.position(feature))
+        return F.coalesce(known, self.rare_term_no(feature)) if feature in self.wide else known
+
+    def level_nos(self) -> Column:
+        """The numbers of a located record's levels among all levels, ascending from 1."""
+        held = (F.zeroifnull(self.term_no(name) - len(self.scales)) for name in self.vocabularies)
+        return compiled_in_pieces(F.array_remove(F.array(*held).cast("array<int>"), 0))
+
     def indicators(self) -> Column:
-        """One 0/1 per level term. An unseen level leaves its feature's indicators all 0."""
-        blocks = [array_literal([], "int")]
-        for feature, (levels, _) in self.vocabularies.items():
-            # Each block is a window onto a strip with a single 1, moved to the level's place.
-            width = len(levels)
-            strip = array_literal([0] * width + [1] + [0] * width, "int")
-            blocks.append(F.slice(strip, width + 2 - self.position(feature), width))
-        return compiled_in_pieces(F.concat(*blocks))
+        """A located record's term numbers, spread out to one 0/1 for every level."""
+        blocks = [
+            one_hot(self.term_no(name) - (self.spans[name].start - 1), len(self.spans[name]))
+            for name in self.vocabularies
+        ]
+        return compiled_in_pieces(F.concat(array_literal([], "int"), *blocks))
 
     def is_unseen(self, feature: str) -> Column:
-        """Whether a categorical cell holds a level that training did not."""
+        """Whether a located record's categorical cell holds a level that training did not."""
         if feature in self.vocabularies:
-            return self.position(feature) == 0
+            return self.term_no(feature).isNull()
         return cells.level(feature, self.sentinel).isNotNull()
 
-    def transform(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The ``keep`` columns, the scaled numeric features and the ``indicators`` array."""
-        scaled = [self.scaled(name).alias(name) for name in self.scales]
-        return table.select(*keep, *scaled, self.indicators().alias("indicators"))
+    def encode(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``keep`` columns, the scaled numeric features and the sparse ``level_nos``."""
+        return self._beside_numbers(records, keep, self.level_nos().alias("level_nos"))
 
+    def transform(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """As :meth:`encode`, but with dense ``indicators``. An unseen level sets none of them."""
+        return self._beside_numbers(records, keep, self.indicators().alias("indicators"))
 
-def layout(numeric: Iterable[str], vocabularies: Mapping[str, Vocabulary]) -> tuple[Term, ...]:
-    """The order of encoded columns: numeric features first, then each other feature's levels."""
-    terms = [Term(name) for name in numeric]
-    for name, vocabulary in vocabularies.items():
-        terms += [Term(name, level) for level in vocabulary.levels]
-    return tuple(terms)
+    def with_vector(self, records: DataFrame, name: str = "features") -> DataFrame:
+        """Adds each record's encoded columns as one sparse MLlib vector."""
+        self.require_features(records)
+        vector = sparse_vector([*map(self.scaled, self.scales)], F.col(_LEVEL_NOS), self.n_levels)
+        numbered = self.locate(records).withColumn(_LEVEL_NOS, self.level_nos())
+        return numbered.withColumn(name, vector).drop(_LEVEL_NOS, *map(_place_column, self.wide))
 
+    def _beside_numbers(self, records: DataFrame, keep: Sequence[str], levels: Column) -> DataFrame:
+        self.require_features(records)
+        scaled = [self.scaled(name).alias(name) for name in self.scales]
+        return self.locate(records).select(*keep, *scaled, levels)
 
-def fit_vocabularies(train: Summary, features: Features) -> dict[str, Vocabulary]:
-    """The vocabulary of each categorical feature that has any training value."""
-    seen = [name for name in features.categorical if train.levels[name]]
-    return {name: Vocabulary.of(train.levels[name]) for name in seen}
+
+# The two ways of fitting a preparation, by the names under which they are chosen and saved.
+PREPARATIONS = {"linear": Preparation.for_logistic, "bayes": Preparation.for_bayes}
 
 
 def filled_moments(summary: Summary, feature: str, fill: float) -> Moments:
@@ -149,6 +235,15 @@ def empty_numbers(train: Summary, features: Features) -> list[str]:
     return [name for name in features.numeric if not train.numbers[name].n]
 
 
+def _place_column(feature: str) -> str:
+    return f"_place_of_{feature}"
+
+
+def _fit_vocabularies(train: Summary, features: Features) -> dict[str, Vocabulary]:
+    seen = [name for name in features.categorical if train.levels[name]]
+    return {name: Vocabulary.of(train.levels[name]) for name in seen}
+
+
 def _require_numbers(train: Summary, features: Features) -> None:
     if not train.n_rows:
         raise InvalidInputError("There are no training rows.")

@@ -3,19 +3,23 @@
 Logistic regression is such a model, and so is naive Bayes once numbers may contribute their square.
 A categorical feature contributes one looked-up weight instead of a product per level, so the
 expression grows with the number of features, not with the vocabulary or the number of models.
+The weights of a wide feature's rare levels are a table, which is joined once for all models.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions import cells
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.decisions import clip
 from propensity.functions.literals import array_literal, position_in
-from propensity.models.preparation import Preparation, Scale, Term, Vocabulary
+from propensity.functions.metrics import value_where
+from propensity.models.preparation import Preparation, Scale, Term
+from propensity.models.vocabulary import Vocabulary, join_levels
 
 # A standardised value is limited to this size before it is squared, so the square stays finite.
 MAX_SQUARED_VALUE = 1e100
@@ -26,12 +30,50 @@ _UNUSED_LEVELS = Vocabulary((), None)
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A preparation, a bias, a weight per term and, for some numbers, a weight on the square."""
+    """A preparation, a bias, a weight per term and, for some numbers, a weight on the square.
+
+    ``weights`` are those of the embedded terms. If the preparation has wide features,
+    ``rare_weights`` is its table of rare terms with their ``weight``.
+    """
 
     preparation: Preparation
     bias: float
     weights: dict[Term, float]
     square_weights: dict[str, float] = field(default_factory=dict)
+    rare_weights: DataFrame | None = None
+
+
+def join_rare_weights(records: DataFrame, cards: Sequence[Scorecard]) -> DataFrame:
+    """Readies records for :func:`contributions`, by adding the cards' :func:`rare_columns`."""
+    for card in cards:
+        card.preparation.require_features(records)
+    for name, column in rare_columns(cards).items():
+        wide = {at: card for at, card in enumerate(cards) if name in card.preparation.wide}
+        numbered = (card.rare_weights.withColumn("card_no", F.lit(at)) for at, card in wide.items())
+        by_card = [value_where(F.col("card_no") == at, "weight") for at in range(len(cards))]
+        weights = (
+            reduce(DataFrame.unionByName, numbered)
+            .where(F.col("feature") == name)
+            .groupBy("level_name")
+            .agg(F.array(*by_card).alias(column))
+        )
+        first, *others = (card.preparation for card in wide.values())
+        embedded = set.intersection(*(each.embedded_values(name) for each in (first, *others)))
+        records = join_levels(records, name, weights, embedded, [*first.spans])
+    return records
+
+
+def rare_columns(cards: Sequence[Scorecard]) -> dict[str, str]:
+    """Per wide feature, the column for the weights that the cards give a record's rare level."""
+    return {name: f"_weights_of_{name}" for card in cards for name in card.preparation.wide}
+
+
+def with_log_odds(
+    records: DataFrame, cards: Sequence[Scorecard], name: str, choice: Column | None = None
+) -> DataFrame:
+    """Adds the :func:`log_odds` of raw records as the column ``name``."""
+    weighed = join_rare_weights(records, cards).withColumn(name, log_odds(cards, choice))
+    return weighed.drop(*rare_columns(cards).values())
 
 
 def level_entries(cards: Sequence[Scorecard]) -> dict[str, Column]:
@@ -57,6 +99,8 @@ def contributions(
     for name, entry in (entries or level_entries(cards)).items():
         part = _level_weights(name, cards, choice)[entry]
         parts[name] = parts[name] + part if name in parts else part
+    for name, column in rare_columns(cards).items():
+        parts[name] += F.zeroifnull(cells.column(column)[0 if choice is None else choice])
     return parts
 
 

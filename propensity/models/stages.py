@@ -1,18 +1,39 @@
-"""Both classifiers as ``pyspark.ml`` stages, for use in a ``Pipeline`` or with Spark's tuners.
+"""The preparation and both classifiers as ``pyspark.ml`` stages, for a ``Pipeline`` or a tuner.
 
-The estimators take raw feature columns and a 0/1 label, and fit their own preparation. The fitted
-stage keeps its whole state in a parameter, so Spark's own writer and reader persist it.
+``FeaturePreparation`` turns raw columns into the vector that any MLlib model takes. The classifiers
+take raw columns and a 0/1 label, and fit their own preparation. A fitted stage is saved as Spark's
+usual metadata plus a Parquet table of terms, so its vocabulary may have any size.
 """
 
+from abc import abstractmethod
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasMaxIter, HasStepSize, HasThreshold
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.param.shared import (
+    HasInputCols,
+    HasLabelCol,
+    HasMaxIter,
+    HasOutputCol,
+    HasStepSize,
+    HasThreshold,
+)
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame, SparkSession
 
+from propensity.errors import InvalidInputError
 from propensity.functions.cells import UNKNOWN, column
 from propensity.functions.decisions import classify, sigmoid
-from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING, BayesModel
+from propensity.models import bayes_terms
+from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING
 from propensity.models.logistic import (
     LEARNING_RATE,
     N_STEPS,
@@ -21,51 +42,97 @@ from propensity.models.logistic import (
     fit_logistic,
     prepared_design,
 )
-from propensity.models.preparation import Preparation, Scale, Vocabulary
-from propensity.models.scorecard import Scorecard, log_odds
+from propensity.models.preparation import PREPARATIONS, Preparation
+from propensity.models.scorecard import Scorecard, with_log_odds
+from propensity.models.store import SavedTerms, preparation_table, scorecard_table
+from propensity.models.summary import summarise
 from propensity.operators.features import Features, select_features
 
 
-class ScorecardModel(Model, HasThreshold, DefaultParamsReadable, DefaultParamsWritable):
+class _TableBacked(Model, MLWritable, MLReadable):
+    """A fitted stage whose state is a table of terms and a few named numbers."""
+
+    @abstractmethod
+    def to_table(self, spark: SparkSession) -> tuple[DataFrame, dict[str, float]]:
+        """The table of terms, and the numbers that belong to no term."""
+
+    @classmethod
+    @abstractmethod
+    def from_table(cls, terms: SavedTerms, **numbers: float) -> "_TableBacked":
+        """The inverse of :meth:`to_table`."""
+
+    def write(self) -> MLWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _TableReader(cls)
+
+
+class _TableWriter(MLWriter):
+    def __init__(self, stage: _TableBacked):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        terms, numbers = self.stage.to_table(self.sparkSession)
+        terms.write.parquet(f"{path}/terms")
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, {"numbers": numbers})
+
+
+class _TableReader(MLReader):
+    def __init__(self, kind: type[_TableBacked]):
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> _TableBacked:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        terms = SavedTerms.read(self.sparkSession.read.parquet(f"{path}/terms"))
+        stage = self.kind.from_table(terms, **metadata["numbers"])._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage
+
+
+class PreparationModel(_TableBacked, HasOutputCol):
+    """Adds the sparse vector of a record's scaled numbers, followed by its level indicators."""
+
+    def __init__(self, preparation: Preparation):
+        super().__init__()
+        self.preparation = preparation
+        self._setDefault(outputCol="features")
+
+    def to_table(self, spark: SparkSession) -> tuple[DataFrame, dict[str, float]]:
+        return preparation_table(spark, self.preparation), {}
+
+    @classmethod
+    def from_table(cls, terms: SavedTerms) -> "PreparationModel":
+        return cls(terms.preparation)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.preparation.with_vector(dataset, self.getOutputCol())
+
+
+class ScorecardModel(_TableBacked, HasThreshold):
     """Adds ``probability`` and, at or above the ``threshold``, a ``prediction`` of 1.0."""
 
-    state = Param(Params._dummy(), "state", "the fitted preparation and weights")
+    def __init__(self, scorecard: Scorecard):
+        super().__init__()
+        self.scorecard = scorecard
+
+    def to_table(self, spark: SparkSession) -> tuple[DataFrame, dict[str, float]]:
+        return scorecard_table(spark, self.scorecard), {"bias": self.scorecard.bias}
 
     @classmethod
-    def of(cls, card: Scorecard, threshold: float) -> "ScorecardModel":
-        preparation = card.preparation
-        state = {
-            "sentinel": preparation.sentinel,
-            "scales": preparation.scales,
-            "vocabularies": preparation.vocabularies,
-            "bias": card.bias,
-            "weights": [card.weights[term] for term in preparation.terms],
-            "square_weights": card.square_weights,
-        }
-        return cls()._set(state=state, threshold=threshold)
-
-    @property
-    def scorecard(self) -> Scorecard:
-        state = self.getOrDefault(self.state)
-        scales = {name: Scale(*scale) for name, scale in state["scales"].items()}
-        vocabularies = {
-            name: Vocabulary(tuple(levels), mode)
-            for name, (levels, mode) in state["vocabularies"].items()
-        }
-        preparation = Preparation(scales, vocabularies, state["sentinel"])
-        weights = dict(zip(preparation.terms, state["weights"]))
-        return Scorecard(preparation, state["bias"], weights, state["square_weights"])
+    def from_table(cls, terms: SavedTerms, bias: float) -> "ScorecardModel":
+        return cls(terms.scorecard(bias))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        card = self.scorecard
-        card.preparation.require_features(dataset)
-        scored = dataset.withColumn("probability", sigmoid(log_odds([card])))
+        weighed = with_log_odds(dataset, [self.scorecard], "probability")
+        scored = weighed.withColumn("probability", sigmoid(column("probability")))
         return scored.withColumn("prediction", classify(self.getThreshold()).cast("double"))
 
 
-class _ScorecardEstimator(
-    Estimator, HasInputCols, HasLabelCol, HasThreshold, DefaultParamsReadable, DefaultParamsWritable
-):
+class _OnRawColumns(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     sentinel = Param(Params._dummy(), "sentinel", "text meaning missing", TypeConverters.toString)
 
     def __init__(self, **params: object):
@@ -73,17 +140,40 @@ class _ScorecardEstimator(
         self._setDefault(sentinel=UNKNOWN)
         self._set(**params)
 
+    def _features(self, dataset: DataFrame) -> Features:
+        inputs = dataset.select(*map(column, self.getInputCols()))
+        return select_features(inputs, sentinel=self.getOrDefault(self.sentinel))
+
+
+class FeaturePreparation(_OnRawColumns, HasOutputCol):
+    """Fits filling, scaling and one-hot encoding, as for the ``linear`` or the ``bayes`` model."""
+
+    kind = Param(Params._dummy(), "kind", " or ".join(PREPARATIONS), TypeConverters.toString)
+
+    def __init__(self, **params: object):
+        super().__init__(**params)
+        self._setDefault(kind="linear", outputCol="features")
+
+    def _fit(self, dataset: DataFrame) -> PreparationModel:
+        kind, features = self.getOrDefault(self.kind), self._features(dataset)
+        if kind not in PREPARATIONS:
+            raise InvalidInputError(f"A preparation is {self.kind.doc}, not {kind!r}.")
+        fitted = PREPARATIONS[kind](summarise(dataset, features), features)
+        return self._copyValues(PreparationModel(fitted))
+
+
+class _Classifier(_OnRawColumns, HasLabelCol, HasThreshold):
     def _fit(self, dataset: DataFrame) -> ScorecardModel:
         label = column(self.getLabelCol()).alias("label")
         train = dataset.select(label, *map(column, self.getInputCols()))
-        features = select_features(train, ["label"], self.getOrDefault(self.sentinel))
-        return ScorecardModel.of(self._fit_scorecard(train, features), self.getThreshold())
+        return self._copyValues(ScorecardModel(self._fit_scorecard(train, self._features(dataset))))
 
+    @abstractmethod
     def _fit_scorecard(self, train: DataFrame, features: Features) -> Scorecard:
-        raise NotImplementedError
+        """The model for raw rows with a ``label``."""
 
 
-class LogisticPropensity(_ScorecardEstimator, HasStepSize, HasMaxIter):
+class LogisticPropensity(_Classifier, HasStepSize, HasMaxIter):
     """Logistic regression by ``maxIter`` steps of ``stepSize``, or to convergence."""
 
     converge = Param(
@@ -101,7 +191,7 @@ class LogisticPropensity(_ScorecardEstimator, HasStepSize, HasMaxIter):
             return fit_converged(design)
 
 
-class BayesPropensity(_ScorecardEstimator):
+class BayesPropensity(_Classifier):
     """Mixed Gaussian and Bernoulli naive Bayes."""
 
     varianceSmoothing = Param(
@@ -117,4 +207,4 @@ class BayesPropensity(_ScorecardEstimator):
 
     def _fit_scorecard(self, train: DataFrame, features: Features) -> Scorecard:
         smoothing = self.getOrDefault(self.varianceSmoothing), self.getOrDefault(self.pseudoCount)
-        return BayesModel.fit(train, features, *smoothing).scorecard()
+        return bayes_terms.scorecard(bayes_terms.fit_terms(train, features, *smoothing))

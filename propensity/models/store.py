@@ -1,24 +1,29 @@
-"""Models saved as ordinary tables, together with their preparation.
+"""Preparations and models saved as ordinary tables, with one row per term.
 
 A logistic model is a row of ``saved_models`` and its rows of ``model_terms``. A naive Bayes model
-is ``bayes_terms``. Loading takes a plain folder of tables or a job's output folder, and needs no
-access to the training rows.
+is ``bayes_terms``, and preparations by themselves are ``preparation_terms``. Loading takes a plain
+folder of tables or a job's output folder, and needs no access to the training rows. The rare levels
+of a wide feature go from table to table, and are collected neither to save nor to load them.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.concurrency import call_together, run_together
 from propensity.errors import NotFoundError
 from propensity.functions.cells import UNKNOWN
 from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.models.bayes import BayesModel, ClassModel, Gaussian
 from propensity.models.logistic import LogisticModel
-from propensity.models.preparation import Preparation, Scale, Term, Vocabulary
+from propensity.models.preparation import Preparation, Scale, Term
 from propensity.models.scorecard import Scorecard
+from propensity.models.vocabulary import RareLevels, Vocabulary, level_quota
 from propensity.sources.small_tables import collect_small, small_table
 from propensity.sources.tables import read_table, table_folder
 
@@ -27,32 +32,113 @@ CURRENT_MODEL = "v2_full"
 PREVIOUS_MODEL = "v1_full"
 PRE_CALL_MODEL = "v2_pre_call"
 
-# Older tables lack the columns sentinel and threshold, which then read as null.
+# Older tables lack the columns sentinel, is_common and threshold, which then read as null.
 _PREPARATION = (
     "term_no bigint, feature string, term_kind string, level_name string, is_mode boolean, "
-    "center double, spread double, sentinel string"
+    "center double, spread double, sentinel string, is_common boolean"
 )
 _SAVED_MODELS = "model_name string, saved_at timestamp_ntz, bias double, threshold double"
 _MODEL_TERMS = f"model_name string, {_PREPARATION}, weight double"
-_BAYES_TERMS = (
+BAYES_TERMS = (
     f"label int, prior double, {_PREPARATION}, mean_value double, var_value double, rate double"
 )
 
 
+@dataclass(frozen=True)
+class SavedTerms:
+    """One model's table of terms: the embedded ones as ``rows``, and any others as ``rare``."""
+
+    rows: list[Row]
+    rare: DataFrame | None
+    preparation: Preparation
+
+    @classmethod
+    def read(cls, terms: DataFrame, if_empty: str = "No terms were saved.") -> "SavedTerms":
+        """Collects the terms that a query may embed, and leaves the others where they are."""
+        ends = terms.groupBy("feature", "term_kind").agg(F.min("term_no"), F.max("term_no"))
+        if not (features := ends.collect()):
+            raise NotFoundError(if_empty)
+        spans = {name: range(low, top + 1) for name, kind, low, top in features if kind == "level"}
+        quota = level_quota(terms.sparkSession, {name: len(span) for name, span in spans.items()})
+        spans = {name: span for name, span in spans.items() if len(span) > quota}
+
+        is_common = F.col("is_mode") | F.col("is_common").eqNullSafe(True)
+        is_rare = F.col("feature").isin(*spans) & ~is_common
+        rows = sorted(collect_small(terms.where(~is_rare), "terms"), key=lambda row: row.term_no)
+        wide = {}
+        for name, span in spans.items():
+            place = (F.col("term_no") - (span.start - 1)).alias("place")
+            table = terms.where(is_rare & (F.col("feature") == name)).select("level_name", place)
+            places = {span.index(row.term_no) + 1 for row in rows if row.feature == name}
+            wide[name] = RareLevels(table, len(span), tuple(sorted(places)))
+        return cls(rows, terms.where(is_rare) if wide else None, _read_preparation(rows, wide))
+
+    def scorecard(self, bias: float = 0.0) -> Scorecard:
+        """The model that the terms describe by their ``weight`` and any ``square_weight``."""
+        squared = [row for row in self.rows if row.asDict().get("square_weight")]
+        rare = self.rare and self.rare.select("term_no", "feature", "level_name", "weight")
+        return Scorecard(
+            self.preparation,
+            bias,
+            {_read_term(row): row.weight for row in self.rows},
+            {row.feature: row.square_weight for row in squared},
+            rare,
+        )
+
+
+def level_columns(sentinel: str, is_mode: Column, is_common: Column) -> dict[str, Column]:
+    """What a table of terms says about a level, apart from its number, feature and name."""
+    return {
+        "term_kind": F.lit("level"),
+        "is_mode": is_mode,
+        "center": F.lit(0.0),
+        "spread": F.lit(1.0),
+        "sentinel": F.lit(sentinel),
+        "is_common": is_common,
+    }
+
+
 def preparation_table(spark: SparkSession, preparation: Preparation) -> DataFrame:
     """A preparation on its own: one row per term, with its fill value and scale."""
-    return small_table(spark, (row for _, row in _preparation_rows(preparation)), _PREPARATION)
+    terms = small_table(spark, (row for _, row in _preparation_rows(preparation)), _PREPARATION)
+    return _with_rare(terms, preparation, preparation.rare_terms() if preparation.wide else None)
+
+
+def preparation_tables(
+    spark: SparkSession, preparations: Mapping[str, Preparation]
+) -> dict[str, DataFrame]:
+    """The table to publish in order to save some named preparations without any model."""
+    named = (
+        preparation_table(spark, preparation).select(F.lit(name).alias("preparation"), "*")
+        for name, preparation in preparations.items()
+    )
+    return {"preparation_terms": reduce(DataFrame.union, named)}
+
+
+def load_preparation(spark: SparkSession, folder: str, name: str) -> Preparation:
+    """A preparation that was saved by itself. A missing one is an error."""
+    terms = read_table(spark, folder, "preparation_terms").where(F.col("preparation") == name)
+    return SavedTerms.read(terms, f"preparation_terms in {folder} lacks {name}.").preparation
+
+
+def scorecard_table(spark: SparkSession, card: Scorecard) -> DataFrame:
+    """A model's preparation, with each term's ``weight`` and any ``square_weight``."""
+    rows = [
+        (*row, card.weights[term], card.square_weights.get(term.feature))
+        for term, row in _preparation_rows(card.preparation)
+    ]
+    terms = small_table(spark, rows, f"{_PREPARATION}, weight double, square_weight double")
+    return _with_rare(terms, card.preparation, card.rare_weights)
 
 
 def logistic_tables(spark: SparkSession, model: LogisticModel, name: str) -> dict[str, DataFrame]:
     """The tables to publish in order to save a logistic model and its decision threshold."""
     saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
     header = (name, saved_at, model.bias, model.threshold)
-    rows = _preparation_rows(model.preparation)
-    terms = [(name, *row, model.weights[term]) for term, row in rows]
+    terms = scorecard_table(spark, model).drop("square_weight")
     return {
         "saved_models": small_table(spark, [header], _SAVED_MODELS),
-        "model_terms": small_table(spark, terms, _MODEL_TERMS),
+        "model_terms": terms.select(F.lit(name).alias("model_name"), "*"),
     }
 
 
@@ -61,16 +147,21 @@ def load_logistic_models(
 ) -> dict[str, LogisticModel]:
     """The named models, or all that are saved. A missing one is an error."""
     folder = table_folder(spark, folder, "saved_models")
-    saved = _rows_by_model(spark, folder, "saved_models", _SAVED_MODELS, names)
-    terms = _rows_by_model(spark, folder, "model_terms", _MODEL_TERMS, list(saved))
+    names = names or list(_read_headers(spark, folder, ()))
+    headers, cards = call_together(
+        spark,
+        lambda: _read_headers(spark, folder, names),
+        lambda: run_together(spark, lambda name: load_terms(spark, folder, name), names),
+    )
     return {
         name: LogisticModel(
-            _read_preparation(terms[name]),
-            row.bias,
-            _read_weights(terms[name]),
-            threshold=DEFAULT_THRESHOLD if row.threshold is None else row.threshold,
+            card.preparation,
+            headers[name].bias,
+            card.weights,
+            rare_weights=card.rare_weights,
+            threshold=headers[name].threshold,
         )
-        for name, (row, *_) in saved.items()
+        for name, card in zip(names, cards)
     }
 
 
@@ -81,8 +172,9 @@ def load_logistic(spark: SparkSession, folder: str, name: str) -> LogisticModel:
 
 def load_terms(spark: SparkSession, folder: str, name: str) -> Scorecard:
     """A saved model's preparation and weights without its bias: enough to audit or explain it."""
-    rows = _rows_by_model(spark, folder, "model_terms", _MODEL_TERMS, [name])[name]
-    return Scorecard(_read_preparation(rows), 0.0, _read_weights(rows))
+    terms = read_table(spark, folder, "model_terms", _MODEL_TERMS)
+    if_empty = f"model_terms in {folder} lacks {name}."
+    return SavedTerms.read(terms.where(F.col("model_name") == name), if_empty).scorecard()
 
 
 def bayes_tables(spark: SparkSession, model: BayesModel) -> dict[str, DataFrame]:
@@ -92,7 +184,7 @@ def bayes_tables(spark: SparkSession, model: BayesModel) -> dict[str, DataFrame]
         for term, prepared in _preparation_rows(model.preparation):
             gaussian = fitted.gaussians.get(term.feature, (None, None))
             rows.append((label, fitted.prior, *prepared, *gaussian, fitted.rates.get(term)))
-    return {"bayes_terms": small_table(spark, rows, _BAYES_TERMS)}
+    return {"bayes_terms": small_table(spark, rows, BAYES_TERMS)}
 
 
 def load_bayes(spark: SparkSession, folder: str) -> BayesModel:
@@ -105,43 +197,50 @@ def bayes_from_rows(rows: Sequence[Row]) -> BayesModel:
     """The model that rows of ``bayes_terms`` describe."""
     if not rows:
         raise NotFoundError("The saved naive Bayes model has no terms.")
+    rows = sorted(rows, key=lambda row: row.term_no)
     classes = {row.label: ClassModel(row.prior, {}, {}) for row in rows}
-    for row in sorted(rows, key=lambda row: row.term_no):
+    for row in rows:
         if row.term_kind == "numeric":
             classes[row.label].gaussians[row.feature] = Gaussian(row.mean_value, row.var_value)
         else:
             classes[row.label].rates[_read_term(row)] = row.rate
-    return BayesModel(_read_preparation(row for row in rows if row.label == rows[0].label), classes)
+    return BayesModel(_read_preparation(rows, {}), classes)
 
 
-def _rows_by_model(
-    spark: SparkSession, folder: str, table: str, schema: str, names: Sequence[str] | None
-) -> dict[str, list[Row]]:
-    rows = read_table(spark, folder, table, schema)
-    if names is not None:
-        rows = rows.where(F.col("model_name").isin(*names))
-    by_model = defaultdict(list)
-    for row in collect_small(rows, table):
-        by_model[row.model_name].append(row)
-    missing = [name for name in names or () if name not in by_model]
-    if missing or not by_model:
-        raise NotFoundError(f"{table} in {folder} lacks {', '.join(missing) or 'any model'}.")
-    return dict(by_model)
+def _read_headers(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Row]:
+    """The ``saved_models`` rows of the named models, or of all if none is named."""
+    saved = read_table(spark, folder, "saved_models", _SAVED_MODELS)
+    saved = saved.where(F.col("model_name").isin(*names)) if names else saved
+    rows = collect_small(saved.fillna({"threshold": DEFAULT_THRESHOLD}), "saved_models")
+    headers = {row.model_name: row for row in rows}
+    missing = [name for name in names if name not in headers]
+    if missing or not headers:
+        raise NotFoundError(f"saved_models in {folder} lacks {', '.join(missing) or 'any model'}.")
+    return headers
+
+
+def _with_rare(terms: DataFrame, preparation: Preparation, rare: DataFrame | None) -> DataFrame:
+    if rare is None:
+        return terms
+    no = F.lit(False)
+    described = rare.withColumns(level_columns(preparation.sentinel, no, no))
+    return terms.unionByName(described, allowMissingColumns=True)
 
 
 def _preparation_rows(preparation: Preparation) -> Iterable[tuple[Term, tuple]]:
-    for term_no, term in enumerate(preparation.terms, start=1):
+    for term, term_no in preparation.term_numbers.items():
         if term.level is None:
             details = ("numeric", "", False, *preparation.scales[term.feature])
         else:
             is_mode = term.level == preparation.vocabularies[term.feature].mode
             details = ("level", term.level, is_mode, 0.0, 1.0)
-        yield term, (term_no, term.feature, *details, preparation.sentinel)
+        yield term, (term_no, term.feature, *details, preparation.sentinel, True)
 
 
-def _read_preparation(rows: Iterable[Row]) -> Preparation:
+def _read_preparation(rows: Iterable[Row], wide: dict[str, RareLevels]) -> Preparation:
+    """The preparation in rows that are ordered by term. A term may have a row for each class."""
     scales, levels, modes, sentinel = {}, defaultdict(list), {}, UNKNOWN
-    for row in sorted(rows, key=lambda row: row.term_no):
+    for row in {row.term_no: row for row in rows}.values():
         if row.term_kind == "numeric":
             scales[row.feature] = Scale(row.center, row.spread)
         else:
@@ -151,12 +250,8 @@ def _read_preparation(rows: Iterable[Row]) -> Preparation:
         if row.sentinel is not None:
             sentinel = row.sentinel
     vocabularies = {name: Vocabulary(tuple(held), modes.get(name)) for name, held in levels.items()}
-    return Preparation(scales, vocabularies, sentinel)
+    return Preparation(scales, vocabularies, sentinel, wide)
 
 
 def _read_term(row: Row) -> Term:
     return Term(row.feature, None if row.term_kind == "numeric" else row.level_name)
-
-
-def _read_weights(rows: Iterable[Row]) -> dict[Term, float]:
-    return {_read_term(row): row.weight for row in rows}

@@ -6,15 +6,19 @@ both classes and every cross-validation fold, and a stream never has to read a r
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
+from propensity.models.vocabulary import RareLevels, level_budget, level_quota
 from propensity.operators.features import Features
-from propensity.operators.statistics import level_counts, number_statistics
-from propensity.sources.small_tables import MAX_ROWS, collect_small, small_table
+from propensity.operators.ranking import rank_within
+from propensity.operators.statistics import feature_statistics, is_level, most_frequent
+from propensity.sources.small_tables import MAX_ROWS, collect_small, computed_once, small_table
+from propensity.sources.storage import scratch_folder, stored
 
 _MOMENTS = (
     "n_present bigint, mean_value double, variance double, min_value double, max_value double"
@@ -53,11 +57,15 @@ class Moments:
 
 @dataclass
 class Summary:
-    """A row count, with the moments and level counts of the cells that are not missing."""
+    """A row count, with the moments and level counts of the cells that are not missing.
+
+    Of a ``wide`` feature, ``levels`` counts only the common levels, which then no longer add up.
+    """
 
     n_rows: int = 0
     numbers: dict[str, Moments] = field(default_factory=lambda: defaultdict(Moments))
     levels: dict[str, Counter] = field(default_factory=lambda: defaultdict(Counter))
+    wide: dict[str, RareLevels] = field(default_factory=dict)
 
 
 def combine(parts: Iterable[Summary]) -> Summary:
@@ -72,16 +80,13 @@ def combine(parts: Iterable[Summary]) -> Summary:
     return whole
 
 
-def feature_statistics(table: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
-    """Summaries as a table: one row per group and numeric feature or level."""
-    numbers, levels = number_statistics(table, features, by), level_counts(table, features, by)
-    return numbers.unionByName(levels, allowMissingColumns=True)
-
-
 def collect_summaries(
     statistics: DataFrame, features: Features, by: Sequence[str] = (), max_rows: int = MAX_ROWS
 ) -> dict[tuple, Summary]:
-    """The summary of each group of :func:`feature_statistics`; rows about one group add up."""
+    """The summary of each group of ``feature_statistics``; rows about one group add up.
+
+    This collects every level. :func:`summary_of` takes any number of them.
+    """
     summaries = defaultdict(Summary)
     what = "feature levels; exclude free-text features or group their values"
     for row in collect_small(statistics, what, max_rows):
@@ -97,23 +102,70 @@ def collect_summaries(
     return dict(summaries)
 
 
-def summarise(table: DataFrame, features: Features) -> Summary:
-    """The summary of a whole table."""
-    return combine(collect_summaries(feature_statistics(table, features), features).values())
-
-
-def summarise_classes(
-    table: DataFrame, features: Features, earlier: DataFrame | None = None
-) -> dict[int, Summary]:
-    """The summary of each label, added to ``earlier`` ones from :func:`class_statistics`."""
-    statistics = feature_statistics(table, features, ["label"])
-    if earlier is not None:
-        statistics = statistics.unionByName(earlier)
+def collect_classes(statistics: DataFrame, features: Features) -> dict[int, Summary]:
+    """The summary of each class, from ``feature_statistics`` by ``label``."""
     by_label = collect_summaries(statistics, features, ["label"])
-    classes = {label: summary for (label,), summary in by_label.items()}
-    if not classes.keys() <= {0, 1}:
+    if not by_label.keys() <= {(0,), (1,)}:
         raise InvalidInputError("Every training row needs a label of 0 or 1.")
-    return classes
+    return {label: summary for (label,), summary in by_label.items()}
+
+
+def without_levels(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The statistics with all levels of some features counted as gaps, which leaves few rows."""
+    is_named = F.col("feature").isin(*names)
+    totals = statistics.where(is_named).groupBy(*_by_label(statistics), "feature")
+    collapsed = totals.agg(F.sum("n_rows").alias("n_rows"))
+    return statistics.where(~is_named).unionByName(collapsed, allowMissingColumns=True)
+
+
+def summarise(table: DataFrame, features: Features, labelled: bool = False) -> Summary:
+    """The summary of a whole table, from one scan. A ``labelled`` one needs a 0/1 ``label``."""
+    statistics = feature_statistics(table, features, ["label"] if labelled else [])
+    with scratch_folder(table.sparkSession, "statistics") as folder:
+        return summary_of(stored(statistics, folder), features)
+
+
+def summary_of(statistics: DataFrame, features: Features) -> Summary:
+    """The summary of all rows behind some stored ``feature_statistics``, for any number of levels.
+
+    Statistics by ``label`` must have valid labels. The result no longer reads the statistics.
+    """
+    spark = statistics.sparkSession
+    if statistics.count() <= level_budget(spark):
+        return _collect_whole(statistics, features)
+
+    n_rows = F.sum("n_rows").alias("n_rows")
+    levels = statistics.where(is_level(features)).groupBy("feature", "level_name").agg(n_rows)
+    outlines = computed_once(
+        levels.groupBy("feature").agg(
+            F.count("*").alias("n_levels"),
+            F.sum("n_rows").alias("n_cells"),
+            most_frequent(F.lit(True)).alias("mode"),
+        )
+    )
+    sizes = dict(outlines.select("feature", "n_levels").collect())
+    quota = level_quota(spark, sizes)
+    wide = [name for name in features.categorical if sizes.get(name, 0) > quota]
+    summary = _collect_whole(without_levels(statistics, wide), features)
+    if not wide:
+        return summary
+
+    is_mode = F.col("level_name") == F.col("mode")
+    is_common = is_mode | (F.col("n_rows") * quota > F.col("n_cells"))
+    ranked = rank_within(levels.where(F.col("feature").isin(*wide)), ["feature"], ["level_name"])
+    placed = stored(
+        ranked.join(F.broadcast(outlines), "feature").select(
+            *levels.columns, F.col("rank").alias("place"), is_common.alias("is_common")
+        )
+    )
+    common = sorted(placed.where("is_common").collect(), key=lambda level: level.place)
+    for name in wide:
+        own = [level for level in common if level.feature == name]
+        rare = placed.where(~F.col("is_common") & (F.col("feature") == name))
+        places = tuple(level.place for level in own)
+        summary.levels[name].update({level.level_name: level.n_rows for level in own})
+        summary.wide[name] = RareLevels(rare.select("level_name", "place"), sizes[name], places)
+    return summary
 
 
 def moments_table(spark: SparkSession, summary: Summary, features: Features) -> DataFrame:
@@ -123,19 +175,24 @@ def moments_table(spark: SparkSession, summary: Summary, features: Features) ->
     return small_table(spark, rows, f"feature string, {_MOMENTS}")
 
 
-def class_statistics(
-    spark: SparkSession, classes: Mapping[int, Summary], features: Features
-) -> DataFrame:
-    """Class summaries as a table that can be stored and added to later."""
-    no_moments = (None,) * 5
-    rows = []
-    for label, summary in classes.items():
-        for feature in features.numeric:
-            seen = summary.numbers[feature]
-            moments = (seen.n, seen.mean, seen.variance, seen.low, seen.high)
-            rows.append((label, feature, None, summary.n_rows, *moments))
-        for feature in features.categorical:
-            counts = summary.levels[feature]
-            with_gaps = {None: summary.n_rows - counts.total(), **counts}
-            rows += [(label, feature, level, n, *no_moments) for level, n in with_gaps.items()]
-    return small_table(spark, rows, CLASS_STATISTICS_SCHEMA)
+def merged_statistics(statistics: DataFrame, features: Features) -> DataFrame:
+    """Stored statistics by label with their rows added up, so that they can be added to again."""
+    classes = collect_classes(without_levels(statistics, features.categorical), features)
+    rows = [
+        (label, name, None, summary.n_rows, *astuple(summary.numbers[name]))
+        for label, summary in classes.items()
+        for name in features.numeric
+    ]
+    numbers = small_table(statistics.sparkSession, rows, CLASS_STATISTICS_SCHEMA)
+    levels = statistics.where(F.isnull("n_present")).groupBy("label", "feature", "level_name")
+    counts = levels.agg(F.sum("n_rows").alias("n_rows"))
+    return numbers.unionByName(counts, allowMissingColumns=True)
+
+
+def _by_label(statistics: DataFrame) -> list[str]:
+    return ["label"] if "label" in statistics.columns else []
+
+
+def _collect_whole(statistics: DataFrame, features: Features) -> Summary:
+    collect = collect_classes if _by_label(statistics) else collect_summaries
+    return combine(collect(statistics, features).values())

@@ -3,9 +3,9 @@
 A *scored* table has a ``probability`` and a 0/1 ``label`` column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.functions.cells import OUTCOME, Target, column
@@ -76,7 +76,7 @@ def splits_side_by_side(swept: DataFrame) -> DataFrame:
 
 def prediction_sample(
     rows: DataFrame,
-    probability: Column,
+    score: Callable[[DataFrame], DataFrame],
     thresholds: Sequence[float] = (DEFAULT_THRESHOLD, OUTREACH_THRESHOLD),
     size: int = SAMPLE_SIZE,
     id_column: str = "row_id",
@@ -85,7 +85,7 @@ def prediction_sample(
 
     ``correct`` judges the prediction at the first threshold.
     """
-    scored = first_rows(rows, size).withColumn("probability", probability)
+    scored = score(first_rows(rows, size))
     return scored.select(
         "sample_no",
         id_column,

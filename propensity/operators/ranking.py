@@ -1,22 +1,26 @@
-"""Exact ranks, running totals and medians within groups of any size.
+"""Exact ranks and running totals within groups of any size.
 
 A window partitioned by the group would send a whole group to one task. Here the table is cut into
 slices of about equal size along (group, order). A large group spans many slices, each slice is
 summed on its own, and the totals of the group's earlier slices are added afterwards.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.functions import cells
-from propensity.operators.features import stack_cells
 from propensity.operators.joins import join_groups
+from propensity.sources.small_tables import broadcast_if_small
 from propensity.sources.storage import checkpoint
 
+Batches = Iterator[pa.RecordBatch]
+
+# A task waits for the end of a group of up to this many rows. A larger one's total is joined in.
+_MAX_HELD_ROWS = 100_000
+
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
@@ -28,61 +32,77 @@ def running_totals(
     # Range boundaries come from a sample. The checkpoint fixes them for both readers below.
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     sliced = checkpoint(ranges.withColumn("slice_no", F.spark_partition_id()))
-    summed = _sum_within_slices(sliced, by, counts)
-
-    others = F.broadcast(_other_slices(sliced, by, counts))
-    sums = summed.columns[len(sliced.columns) :]
-    totals = [(F.col(name) + F.zeroifnull(f"other_{name}")).alias(name) for name in sums]
-    return join_groups(summed, others, [*by, "slice_no"], "left").select(*rows.columns, *totals)
+    running, totals = ([f"{kind}_{name}" for name in counts] for kind in ("running", "total"))
+    schema = sliced.withColumns(dict.fromkeys(running + totals, F.lit(None).cast("long"))).schema
+    summed = sliced.mapInArrow(slice_adder(by, counts, _MAX_HELD_ROWS), schema)
+
+    large = broadcast_if_small(_large_groups(sliced, by, counts))
+    return join_groups(summed, large, [*by, "slice_no"], "left").select(
+        *rows.columns,
+        *((F.col(name) + F.zeroifnull(f"earlier_{name}")).alias(name) for name in running),
+        *(F.coalesce(f"whole_{name}", name).alias(name) for name in totals),
+    )
 
 
-def _sum_within_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Sums each sorted slice where it lies, holding that one shuffle partition in memory.
+def slice_adder(
+    by: Sequence[str], counts: Sequence[str], max_held: int
+) -> Callable[[Batches], Batches]:
+    """The task that adds running sums and group totals to a sorted slice, batch by batch.
 
-    A window would shuffle the rows again, because Spark cannot know that a slice is a partition.
+    The last group of a batch is held back until it ends or exceeds ``max_held`` rows. In that case
+    only its key and sums are carried on, and its rows' totals cover just a part of it. A window
+    would shuffle the rows again, because Spark cannot know that a slice is a partition.
     """
     names = [f"{kind}_{name}" for kind in ("running", "total") for name in counts]
 
-    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.Table.from_batches(batches)
-        opens_group = np.arange(len(rows)) == 0
-        for name in by:
-            keys = rows[name].combine_chunks().dictionary_encode(null_encoding="encode")
-            opens_group[1:] |= np.diff(keys.indices) != 0
-        starts, group = np.flatnonzero(opens_group), np.cumsum(opens_group) - 1
-        values = np.array([rows[name].fill_null(0).to_numpy() for name in counts], np.int64)
-        running = values.cumsum(axis=1)
-        running -= (running - values)[:, starts[group]]
-        totals = np.add.reduceat(values, starts, axis=1)[:, group]
-        columns = [*rows.columns, *running, *totals]
-        yield from pa.table(columns, [*rows.column_names, *names]).to_batches()
-
-    schema = sliced.withColumns(dict.fromkeys(names, F.lit(None).cast("long"))).schema
-    return sliced.mapInArrow(add_sums, schema)
-
-
-def _other_slices(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """What the rest of a group adds to the totals within each of its slices, if it spans several.
-
-    Only a slice's first and last group can continue elsewhere, so this has at most two rows per
-    shuffle partition, however many groups there are.
-    """
+    def add_sums(batches: Batches) -> Batches:
+        # Once passed on, the last row is kept to stand in for all of its group so far.
+        held, is_passed_on, carried = None, False, np.zeros(len(counts), np.int64)
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch])
+            if held is not None:
+                earlier = held.select(rows.column_names).cast(rows.schema)
+                rows = pa.concat_tables([earlier, rows]).combine_chunks()
+            opens_group = np.arange(len(rows)) == 0
+            for name in by:
+                keys = rows[name].chunk(0).dictionary_encode(null_encoding="encode")
+                opens_group[1:] |= np.diff(keys.indices) != 0
+            starts, group = np.flatnonzero(opens_group), np.cumsum(opens_group) - 1
+
+            values = np.array([rows[name].fill_null(0).to_numpy() for name in counts], np.int64)
+            if is_passed_on:
+                values[:, 0] = carried
+            running = values.cumsum(axis=1)
+            running -= (running - values)[:, starts[group]]
+            totals = np.add.reduceat(values, starts, axis=1)[:, group]
+            summed = pa.table([*rows.columns, *running, *totals], [*rows.column_names, *names])
+
+            is_large = len(rows) - starts[-1] > max_held or (is_passed_on and len(starts) == 1)
+            end = len(rows) if is_large else starts[-1]
+            yield from summed[int(is_passed_on) : end].to_batches()
+            held, is_passed_on, carried = summed[end - is_large :], is_large, running[:, -1]
+        if held is not None and not is_passed_on:
+            yield from held.to_batches()
+
+    return add_sums
+
+
+def _large_groups(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Per slice of a group that no task holds at once, the sums before it and those of all."""
     group = Window.partitionBy(*by)
     earlier = group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
-    elsewhere = {name: F.sum(name).over(group) - F.col(name) for name in counts}
+    is_large = (F.count("*").over(group) > 1) | (F.col("slice_size") > _MAX_HELD_ROWS)
     return (
         sliced.groupBy(*by, "slice_no")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(F.count("*").alias("slice_size"), *(F.sum(name).alias(name) for name in counts))
         .select(
             *by,
             "slice_no",
-            F.count("*").over(group).alias("n_slices"),
-            *(F.sum(name).over(earlier).alias(f"other_running_{name}") for name in counts),
-            *(elsewhere[name].alias(f"other_total_{name}") for name in counts),
+            is_large.alias("is_large"),
+            *(F.sum(name).over(earlier).alias(f"earlier_running_{name}") for name in counts),
+            *(F.sum(name).over(group).alias(f"whole_total_{name}") for name in counts),
         )
-        .where(F.col("n_slices") > 1)
+        .where("is_large")
     )
 
 
@@ -95,20 +115,3 @@ def rank_within(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
 def share_of(size: Column, percent: Column | int) -> Column:
     """A whole percentage of a row count, rounded up in integer arithmetic."""
     return F.call_function("div", size * percent + 99, F.lit(100))
-
-
-def medians(table: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The exact ``median_value`` per group and ``feature``, for those that have values.
-
-    An even number of values gives the mean of the middle two.
-    """
-    value_counts = (
-        stack_cells(table, names, cells.number, "value", by)
-        .where(F.col("value").isNotNull())
-        .groupBy(*by, "feature", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    ranked = running_totals(value_counts, [*by, "feature"], ["value"], ["n"])
-    through, total = F.col("running_n"), F.col("total_n")
-    middle = ranked.where((2 * through >= total) & (2 * (through - F.col("n")) <= total))
-    return middle.groupBy(*by, "feature").agg(F.avg("value").alias("median_value"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.concurrency import parallelism
+from propensity.concurrency import estimated_bytes, parallelism
 from propensity.functions import cells
 from propensity.functions.literals import array_literal
 from propensity.operators.features import Features, aggregate_each
@@ -23,8 +23,7 @@ def few_sketches(table: DataFrame, task_bytes: int = _TASK_BYTES) -> DataFrame:
 
     A task takes up to about ``task_bytes`` by Spark's estimate, which bounds what a lost one costs.
     """
-    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    n_tasks = max(2 * parallelism(table.sparkSession), n_bytes // task_bytes + 1)
+    n_tasks = max(2 * parallelism(table.sparkSession), estimated_bytes(table) // task_bytes + 1)
     return table.coalesce(min(n_tasks, _MAX_PARTITIONS))
 
 

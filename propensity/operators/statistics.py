@@ -1,10 +1,11 @@
-"""The two aggregates behind every profile and every fitted preparation."""
+"""The aggregates behind every profile and every fitted preparation."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensity.concurrency import on_every_core
 from propensity.functions import cells
 from propensity.functions.literals import position_in
 from propensity.operators.features import Features, aggregate_each, stack_cells
@@ -14,19 +15,7 @@ from propensity.sources.small_tables import small_table
 
 def number_statistics(table: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
     """Per group and numeric feature: counts, mean, population variance and range."""
-
-    def measures(name: str) -> list[Column]:
-        value = cells.number(name)
-        return [
-            F.count("*").alias("n_rows"),
-            F.count(value).alias("n_present"),
-            F.avg(value).alias("mean_value"),
-            F.var_pop(value).alias("variance"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        ]
-
-    return aggregate_each(table, features.numeric, measures, by)
+    return aggregate_each(table, features.numeric, lambda name: _moments(cells.number(name)), by)
 
 
 def level_counts(table: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +24,28 @@ def level_counts(table: DataFrame, features: Features, by: Sequence[str] = ()) -
     return stacked.groupBy(*by, "feature", "level_name").agg(F.count("*").alias("n_rows"))
 
 
+def feature_statistics(table: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`number_statistics` and of :func:`level_counts`, from a single scan.
+
+    Each cell becomes a level or a value, so one aggregation serves both kinds of feature.
+    ``n_present`` is null on the rows about levels.
+    """
+
+    def level_or_value(name: str) -> Column:
+        is_number = name in features.numeric
+        return F.struct(
+            (F.lit(None).cast("string") if is_number else cells.text(name)).alias("level_name"),
+            (cells.number(name) if is_number else F.lit(None).cast("double")).alias("value"),
+        )
+
+    rows = on_every_core(table.select(*by, *map(cells.column, features.names)))
+    stacked = stack_cells(rows, features.names, level_or_value, "cell", by)
+    groups = stacked.groupBy(*by, "feature", "cell.level_name")
+    measured = groups.agg(*_moments(F.col("cell.value")))
+    n_present = F.when(F.col("feature").isin(*features.numeric), F.col("n_present"))
+    return measured.withColumn("n_present", n_present)
+
+
 def with_every_feature(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
     """Adds a blank row per feature, so that a report lists them all even for an empty table."""
     blanks = small_table(statistics.sparkSession, zip(names), "feature string")
@@ -57,3 +68,14 @@ def most_frequent(condition: Column) -> Column:
     """Aggregates the chosen rows of :func:`level_counts` to their mode; ties go to the smallest."""
     candidate = F.struct((-F.col("n_rows")).alias("rarity"), "level_name")
     return F.min(F.when(condition, candidate))["level_name"]
+
+
+def _moments(value: Column) -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_present"),
+        F.avg(value).alias("mean_value"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    ]

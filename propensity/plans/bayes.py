@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.analysis import comparison
-from propensity.functions.cells import OUTCOME
+from propensity.functions.cells import OUTCOME, column
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.models import bayes_terms
 from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING
 from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
+from propensity.operators.split import TEST, TRAIN
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, labelled_table, split_table
 from propensity.plans.reports import BY_SPLIT
 from propensity.sources.small_tables import computed_once
+from propensity.sources.storage import stored
 from propensity.sources.tables import read_table
 from propensity.sources.versions import OutputFolder
 
@@ -56,12 +58,18 @@ def bayes_study(
     """
     holdout = split_table(spark, data_dir, table)
     terms = bayes_terms.fit_terms(holdout.train, holdout.features, variance_smoothing, pseudo_count)
-    scored = bayes_terms.score(holdout.test, [terms])
-    swept = thresholds.sweep(scored, thresholds.SEARCH_GRID, BY_SPLIT)
+
+    # One scan yields both the test scores and, in full, the few rows that have no label.
+    is_test = F.col("split_name") == TEST
+    scored = bayes_terms.score(holdout.rows.where(F.col("split_name") != TRAIN), [terms])
+    delivered = F.when(~is_test, F.struct(*map(column, holdout.unlabelled.columns)))
+    rest = stored(scored.select("split_name", "label", "probability", delivered.alias("row")))
+
+    swept = thresholds.sweep(rest.where(is_test), thresholds.SEARCH_GRID, BY_SPLIT)
     marked = swept.withColumn("is_best", thresholds.is_best("f1", BY_SPLIT))
     search, threshold = computed_once(marked.drop("split_name")), F.col("threshold")
     tables = {
-        **reports.set_aside(holdout),
+        "unlabelled": rest.where(~is_test).select("row.*").hint("rebalance"),
         "threshold_search": search,
         "search_highlights": search.where(threshold.isin(*thresholds.SEARCH_HIGHLIGHTS)),
         "test_metrics": search.where((threshold == DEFAULT_THRESHOLD) | F.col("is_best")),

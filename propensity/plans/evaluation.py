@@ -169,7 +169,7 @@ def prediction_sample(
     """Show a saved model's predictions for the first few test rows, beside the truth."""
     model = load_logistic(spark, model_dir or data_dir, model_name)
     test = split_table(spark, data_dir).test
-    return evaluation.prediction_sample(test, model.probability, size=size)
+    return evaluation.prediction_sample(test, model.score, size=size)
 
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.analysis import coefficients, comparison, experiments
 from propensity.analysis.experiments import GRID_SCHEDULES, GRID_THRESHOLDS, SENSITIVITY_SCHEDULES
 from propensity.errors import InvalidInputError
-from propensity.models.bayes import BayesModel
+from propensity.models import bayes_terms
 from propensity.models.design import cached_design
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules, prepared_design
 from propensity.models.preparation import Preparation
 from propensity.models.store import logistic_tables
-from propensity.models.summary import combine, summarise_classes
+from propensity.models.summary import summary_of
 from propensity.operators.split import Holdout
+from propensity.operators.statistics import feature_statistics
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, split_table
 from propensity.sources.small_tables import computed_once
+from propensity.sources.storage import stored
 from propensity.sources.tables import LEAKING_FEATURE, read_table
 
 
@@ -92,13 +95,14 @@ def top_signed_coefficients(
 def compare_classifiers(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> DataFrame:
     """Compare logistic regression and naive Bayes on one split, each at its best threshold."""
     holdout = split_table(spark, data_dir, table)
-    classes = summarise_classes(holdout.train, holdout.features)
-    bayes = BayesModel.from_summaries(classes, holdout.features)
-    preparation = Preparation.for_logistic(combine(classes.values()), holdout.features)
+    features = holdout.features
+    statistics = stored(feature_statistics(holdout.train, features, ["label"]))
+    by_bayes = bayes_terms.score(holdout.test, [bayes_terms.terms_from(statistics, features)])
+    preparation = Preparation.for_logistic(summary_of(statistics, features), features)
     with cached_design(holdout.train, preparation) as design:
         (logistic,) = fit_schedules(design, [Schedule()]).values()
-    probabilities = {"logistic": logistic.probability, "bayes": bayes.probability}
-    return comparison.compare_at_best(holdout.test, probabilities)
+    probabilities = {"logistic": F.col("by_logistic"), "bayes": F.col("probability")}
+    return comparison.compare_at_best(logistic.score(by_bayes, "by_logistic"), probabilities)
 
 
 def _fit(holdout: Holdout, schedules: Sequence[Schedule]) -> dict[Schedule, LogisticModel]:

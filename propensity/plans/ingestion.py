@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.operators.identity import content_id, number_copies, with_row_ids
 from propensity.plans.inputs import CONTACTS
 from propensity.plans.reports import Tables, publish
+from propensity.sources import export_lines
 from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first
-from propensity.sources.export_lines import (
-    accepted_records,
-    check_lines,
-    read_lines,
-    rejected_lines,
-)
-from propensity.sources.tables import read_table
+from propensity.sources.export_lines import check_lines, rejected_lines
+from propensity.sources.tables import EXPORT_COLUMNS, read_table
 
 
 def ingest_contact_files(
@@ -40,7 +37,7 @@ def import_contacts(
     """Make a labelled table, in any layout, from the first source that exists.
 
     The semicolon-separated ``files`` within ``data_dir`` are tried in order, then the catalog
-    table. Rows without a ``row_id`` are numbered as they are stored. ``output_dir`` can then serve
+    table. Rows without a ``row_id`` get one made from their content. ``output_dir`` can then serve
     as the ``data_dir`` of the other jobs.
     """
     sources = [DelimitedFiles(name, f"{data_dir}/{name}") for name in files]
@@ -50,17 +47,30 @@ def import_contacts(
     return publish(spark, "import", {CONTACTS: with_row_ids(rows)}, output_dir)[CONTACTS]
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Numbers rows that have no ``row_id``. Store the result before reading it twice."""
-    if "row_id" in rows.columns:
-        return rows
-    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
-
-
 def sorted_lines(spark: SparkSession, data_dir: str, files: str | None) -> Tables:
     """Every export line but the headers, as either a typed record or a rejected line."""
+    checked = check_lines(_lines(spark, data_dir, files))
+    contacts = export_lines.accepted_records(checked)
+    return {"contacts": contacts, "rejected_lines": rejected_lines(checked)}
+
+
+def sorted_by_content(spark: SparkSession, data_dir: str, files: str | None) -> Tables:
+    """As :func:`sorted_lines`, but for files in any layout and with ids made from the content.
+
+    Lines that differ only in optional quotes are copies of one record.
+    """
+    lines, content = _lines(spark, data_dir, files), F.col("content")
+    columns = export_lines.infer_columns(lines) if files else EXPORT_COLUMNS
+    checked = check_lines(lines, columns)
+    records = export_lines.accepted_lines(checked).select(content)
+    numbered = number_copies(records, export_lines.fully_quoted(content))
+    known = numbered.select(content_id().alias("_content_id"), "record.content")
+    typed = export_lines.typed_fields(known, columns, ["_content_id"])
+    contacts = typed.drop("row_id").withColumnRenamed("_content_id", "row_id")
+    return {"contacts": contacts, "rejected_lines": rejected_lines(checked)}
+
+
+def _lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
     if files:
-        checked = check_lines(read_lines(spark, f"{data_dir}/{files}"))
-    else:
-        checked = check_lines(read_table(spark, data_dir, "contact_lines"))
-    return {"contacts": accepted_records(checked), "rejected_lines": rejected_lines(checked)}
+        return export_lines.read_lines(spark, f"{data_dir}/{files}")
+    return read_table(spark, data_dir, "contact_lines")

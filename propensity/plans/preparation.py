@@ -1,13 +1,16 @@
 """Splitting labelled calls and turning raw records into model input, fitted on train alone."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.analysis import encoding
 from propensity.functions.cells import column
-from propensity.models.preparation import Preparation, fit_vocabularies
+from propensity.functions.vectors import sparse_vector
+from propensity.models.preparation import PREPARATIONS, Preparation
+from propensity.models.store import load_preparation, preparation_tables
 from propensity.models.summary import summarise
 from propensity.operators import features, imputation, profiling
 from propensity.operators.copies import drop_redeliveries
@@ -16,7 +19,8 @@ from propensity.operators.statistics import level_counts, number_statistics
 from propensity.plans import reports
 from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, labelled_table, split_table
 from propensity.plans.reports import BY_SPLIT
-from propensity.sources.tables import LEAKING_FEATURE, read_table
+from propensity.sources.tables import LEAKING_FEATURE, read_table, table_folder
+from propensity.sources.versions import OutputFolder
 
 _PREPARED_KEYS = ("row_id", "split_name", "label")
 
@@ -86,15 +90,65 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode new requests in the training layout, counting levels that have no place."""
     holdout = split_table(spark, data_dir)
     texts = holdout.features.without(*holdout.features.numeric)
-    fitted = Preparation({}, fit_vocabularies(summarise(holdout.train, texts), texts))
+    fitted = Preparation.unscaled(summarise(holdout.train, texts), texts)
     requests = read_table(spark, data_dir, "score_requests")
     levels = requests.select("request_id", *map(column, texts.names))
     n_unseen = sum((fitted.is_unseen(name).cast("int") for name in texts.names), F.lit(0))
-    return drop_redeliveries(levels, "request_id").select(
+    return fitted.locate(drop_redeliveries(levels, "request_id")).select(
         "request_id", fitted.indicators().alias("indicators"), n_unseen.alias("n_unseen")
     )
 
 
+def reuse_saved_preparation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fit and save both preparations without a model, then prepare the requests from that copy."""
+    holdout = split_table(spark, data_dir)
+    train = summarise(holdout.train, holdout.features)
+    fitted = {name: fit(train, holdout.features) for name, fit in PREPARATIONS.items()}
+    saved = OutputFolder.at(spark, model_dir, "preparations")
+    saved.publish(preparation_tables(spark, fitted))
+    return apply_saved_preparation(spark, data_dir, model_dir=saved.path, output_dir=output_dir)
+
+
+def apply_saved_preparation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str,
+    names: Sequence[str] = tuple(PREPARATIONS),
+    table: str = "score_requests",
+    id_column: str = "request_id",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Turn new records into model input with preparations that an earlier job saved.
+
+    Returns each record's scaled numbers and level numbers under every named preparation. Publishes
+    them as ``prepared``, there with the MLlib vector ``features`` too, beside the
+    ``encoded_columns`` that name its components and the ``preparation_terms`` that were used.
+    """
+    folder = table_folder(spark, model_dir, "preparation_terms")
+    loaded = {name: load_preparation(spark, folder, name) for name in names}
+    records = drop_redeliveries(read_table(spark, data_dir, table), id_column)
+    prepared, layouts = [], []
+    for name, fitted in loaded.items():
+        named = records.withColumn("preparation", F.lit(name))
+        encoded = fitted.encode(named, [id_column, "preparation"])
+        vector = sparse_vector([*map(column, fitted.scales)], F.col("level_nos"), fitted.n_levels)
+        prepared.append(encoded.withColumn("features", vector))
+        layouts.append(fitted.layout(spark).select(F.lit(name).alias("preparation"), "*"))
+    tables = {
+        "prepared": reduce(DataFrame.unionByName, prepared),
+        "encoded_columns": reduce(DataFrame.union, layouts),
+        **preparation_tables(spark, loaded),
+    }
+    return reports.publish(spark, "prepared", tables, output_dir)["prepared"].drop("features")
+
+
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen short form entries to every feature, with typical values of the labelled calls."""
     entries = read_table(spark, data_dir, "form_entries").drop("submitted_at")
@@ -127,10 +181,15 @@ def preparation_report(
 ) -> DataFrame:
     """Summarise the preparation: split sizes and the encoded layout.
 
-    Also publishes the training unknowns, fill values, indicator counts and the scaling check.
+    Also publishes the training unknowns, fill values, indicator counts and the scaling check. The
+    returned row lists all encoded names; ``encoded_columns`` has them as a table of any length.
     """
     _, tables = reports.preparation(split_table(spark, data_dir, table))
-    return reports.publish(spark, "preparation", tables, output_dir)["preparation_summary"]
+    published = reports.publish(spark, "preparation", tables, output_dir)
+    in_order = F.sort_array(F.collect_list(F.struct("term_no", "term_name")))["term_name"]
+    names = published["encoded_columns"].agg(in_order).scalar().alias("encoded_names")
+    *sizes, has_unknowns = published["preparation_summary"].columns
+    return published["preparation_summary"].select(*sizes, names, has_unknowns)
 
 
 def _imputation_report(rows: DataFrame, holdout: Holdout) -> DataFrame:

@@ -142,3 +142,32 @@ SELECT (SELECT count(*) FROM split WHERE split_name = 'train') AS n_train,
   EXISTS (FROM texts WHERE split_name = 'train' AND raw = 'unknown') AS has_unknowns
 FROM terms
 """
+
+
+def _prepared_requests(name: str) -> str:
+    as_doubles = ", ".join(f"{without_nan(f'{one}::DOUBLE')} AS {one}" for one in NUMBERS)
+    return f"""(
+    WITH {split()}, {prepared(name == "bayes")}, {REQUESTS},
+    sent_numbers AS (
+      SELECT request_id, feature, coalesce((raw - center) / spread, 0) AS x
+      FROM (FROM (SELECT request_id, {as_doubles} FROM requests)
+            UNPIVOT INCLUDE NULLS (raw FOR feature IN ({", ".join(NUMBERS)})))
+      JOIN (SELECT feature, max(center) AS center, max(spread) AS spread FROM scaled GROUP BY 1)
+        USING (feature)),
+    sent_levels AS (
+      SELECT request_id, feature,
+        coalesce(nullif(raw, 'unknown'), mode, 'missing') AS level_name
+      FROM (FROM requests UNPIVOT INCLUDE NULLS (raw FOR feature IN ({", ".join(TEXTS)})))
+      LEFT JOIN modes USING (feature))
+    SELECT * FROM (
+      SELECT request_id, '{name}' AS preparation, {_as_columns("x", NUMBERS)}
+      FROM sent_numbers GROUP BY request_id)
+    JOIN (
+      SELECT request_id,
+        coalesce(list(term_no - {len(NUMBERS)} ORDER BY term_no) FILTER (term_no > 0), [])
+          AS level_nos
+      FROM sent_levels LEFT JOIN terms USING (feature, level_name) GROUP BY request_id)
+    USING (request_id))"""
+
+
+PREPARED_REQUESTS = f"{_prepared_requests('linear')} UNION ALL {_prepared_requests('bayes')}"

@@ -14,22 +14,18 @@ from propensity.concurrency import call_together
 from propensity.functions.cells import OUTCOME, text
 from propensity.functions.decisions import DEFAULT_THRESHOLD
 from propensity.functions.metrics import COUNTS, METRICS
-from propensity.models.design import Design
+from propensity.models.design import AnyDesign
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules
+from propensity.models.preparation import Preparation
 from propensity.models.store import logistic_tables
-from propensity.models.summary import (
-    Summary,
-    collect_summaries,
-    combine,
-    feature_statistics,
-    moments_table,
-)
+from propensity.models.summary import Summary, collect_summaries, combine, moments_table, summary_of
 from propensity.operators import evaluation, imputation, profiling, thresholds
 from propensity.operators.features import Features
-from propensity.operators.ranking import medians
+from propensity.operators.selection import medians
 from propensity.operators.split import TEST, TRAIN, Holdout
+from propensity.operators.statistics import feature_statistics
 from propensity.sources.small_tables import computed_once
-from propensity.sources.storage import checkpoint
+from propensity.sources.storage import stored
 from propensity.sources.versions import OutputFolder
 
 Tables = dict[str, DataFrame]
@@ -87,13 +83,15 @@ def exploration(table: DataFrame, features: Features) -> Tables:
 def preparation(holdout: Holdout) -> tuple[Summary, Tables]:
     """What filling, encoding and scaling do, and the training summary that they are fitted from."""
     features = holdout.features
-    statistics = checkpoint(feature_statistics(holdout.labelled, features, BY_SPLIT))
+    statistics = stored(feature_statistics(holdout.labelled, features, BY_SPLIT))
     is_number, in_train = F.col("n_present").isNotNull(), F.col("split_name") == TRAIN
     numbers, levels = statistics.where(is_number), statistics.where(~is_number)
-    train = combine(collect_summaries(statistics.where(in_train), features).values())
+    train = summary_of(statistics.where(in_train), features)
+    encoded = Preparation.unscaled(train, features)
     audit = profiling.sentinel_audit(levels, features, [TRAIN])
     return train, {
-        "preparation_summary": encoding.preparation_summary(statistics, train, features),
+        "preparation_summary": encoding.preparation_summary(statistics, encoded.n_terms, features),
+        "encoded_columns": encoded.layout(statistics.sparkSession),
         "train_sentinel_audit": audit.where(F.col("scope") == TRAIN),
         "imputation": imputation.imputation_report(numbers, levels, features),
         "encoding": encoding.encoding_report(levels, features),
@@ -124,7 +122,7 @@ def training(holdout: Holdout, model: LogisticModel, swept: DataFrame, name: str
         sum(map(F.col, COUNTS)).alias("n_rows"),
         *COUNTS,
         *METRICS,
-        F.lit(len(model.weights)).alias("n_encoded"),
+        F.lit(model.preparation.n_terms).alias("n_encoded"),
         F.lit(model.losses[-1]).alias("final_loss"),
     )
     return {
@@ -142,7 +140,7 @@ def evaluations(
     at_chosen = swept.where(F.col("threshold").isin(*chosen))
     classes = ["tp + fn AS n_yes", "fp + tn AS n_no"]
     return {
-        "sample_predictions": evaluation.prediction_sample(holdout.test, model.probability, chosen),
+        "sample_predictions": evaluation.prediction_sample(holdout.test, model.score, chosen),
         "evaluation": evaluation.splits_side_by_side(at_chosen),
         "confusion_matrices": at_chosen.select("threshold", "split_name", *COUNTS),
         "test_class_counts": on_test(swept, [DEFAULT_THRESHOLD]).selectExpr(*classes),
@@ -173,7 +171,7 @@ def explanation(terms: DataFrame, results: DataFrame, ablated: Schedule, top_n:
     }
 
 
-def tuning(design: Design, test: DataFrame, results: DataFrame, ablated_feature: str) -> Tables:
+def tuning(design: AnyDesign, test: DataFrame, results: DataFrame, ablated_feature: str) -> Tables:
     """The ranked grid and its findings. The winner is refitted without a feature, not retuned."""
     ranked = computed_once(experiments.rank_grid(results))
     best = ranked.where("best_f1").first()

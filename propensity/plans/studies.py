@@ -25,10 +25,11 @@ from propensity.models.logistic import (
 )
 from propensity.models.preparation import Preparation
 from propensity.operators import profiling
+from propensity.operators.identity import with_row_ids
 from propensity.operators.split import SEED, TEST, TEST_SHARE, Holdout, first_rows
 from propensity.operators.thresholds import DASHBOARD_GRID, REPORT_GRID
 from propensity.plans import reports
-from propensity.plans.ingestion import sorted_lines, with_row_ids
+from propensity.plans.ingestion import sorted_lines
 from propensity.plans.inputs import CONTACTS, feature_dictionary, split_rows
 from propensity.plans.reports import TRAINED_MODEL, Tables
 from propensity.sources.delimited import DelimitedFiles, NamedTable, load_first
@@ -70,30 +71,56 @@ def study_files(
     data_dir: str,
     *,
     files: Sequence[str] = ("*.csv",),
+    schema: str | None = None,
+    multiline: bool = False,
+    learning_rate: float = LEARNING_RATE,
+    n_steps: int = N_STEPS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    model_name: str = TRAINED_MODEL,
     output_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Run the full study on the first of several semicolon-separated sources that exists."""
-    sources = [DelimitedFiles(name, f"{data_dir}/{name}") for name in files]
-    return study_first_source(sources, feature_dictionary(spark, data_dir), output_dir, model_dir)
+    """Run the full study on the first of several semicolon-separated sources that exists.
+
+    A ``schema`` such as ``age int, y string`` saves the pass that infers the types. ``multiline``
+    is for quoted text with line breaks.
+    """
+    sources = [DelimitedFiles(name, f"{data_dir}/{name}", schema, multiline) for name in files]
+    return study_first_source(
+        sources,
+        feature_dictionary(spark, data_dir),
+        chosen=Schedule(learning_rate, n_steps),
+        test_share=test_share,
+        seed=seed,
+        model_name=model_name,
+        output_dir=output_dir,
+        model_dir=model_dir,
+    )
 
 
 def study_first_source(
     sources: Sequence[DelimitedFiles | NamedTable],
     dictionary: DataFrame,
+    *,
+    chosen: Schedule = Schedule(),
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    model_name: str = TRAINED_MODEL,
     output_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """The source's name and shape, and the headlines of :func:`full_study`, for any layout.
 
-    The source is parsed once. Rows without a ``row_id`` are numbered on the way.
+    The source is parsed once. Rows without a ``row_id`` are split by their content. Where there is
+    no ``duration`` to leave out, the ablations find no change.
     """
     spark = dictionary.sparkSession
     name, rows = load_first(spark, sources)
-    require_columns(rows, [LEAKING_FEATURE], name)
     with scratch_folder(spark, "source") as folder:
-        with split_rows(stored(with_row_ids(rows), folder), name).stored() as holdout:
-            tables = _study(holdout, dictionary, Schedule(), TRAINED_MODEL)
+        parsed = stored(with_row_ids(rows), folder)
+        with split_rows(parsed, name, test_share, seed).stored() as holdout:
+            tables = _study(holdout, dictionary, chosen, model_name)
             findings = _publish_study(spark, tables, output_dir, model_dir)
     return findings.select(
         F.lit(name).alias("source_name"),
@@ -125,19 +152,19 @@ def dashboard_refresh(
     schedule = Schedule(learning_rate, n_steps)
     with OutputFolder.at(spark, output_dir, "dashboard").new_version() as version:
         contacts = version.write_all(sorted_lines(spark, data_dir, files))["contacts"]
-        with split_rows(contacts, "the export files").stored() as holdout:
-
-            def train_and_assess() -> Tables:
-                train, tables = reports.preparation(holdout)
-                preparation = Preparation.for_logistic(train, holdout.features)
-                with cached_design(holdout.train, preparation) as design:
-                    model = fit_schedules(design, [schedule])[schedule]
-                return tables | _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold])
-
-            dictionary = feature_dictionary(spark, data_dir)
-            tables = _all_of(spark, train_and_assess, lambda: _describe(holdout, dictionary))
-            tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
-            written = version.write_all(tables)
+        holdout = split_rows(contacts, "the export files")
+
+        def train_and_assess() -> Tables:
+            train, tables = reports.preparation(holdout)
+            preparation = Preparation.for_logistic(train, holdout.features)
+            with cached_design(holdout.train, preparation) as design:
+                model = fit_schedules(design, [schedule])[schedule]
+            return tables | _assess(holdout, model, model_name, DASHBOARD_GRID, [threshold])
+
+        dictionary = feature_dictionary(spark, data_dir)
+        tables = _all_of(spark, train_and_assess, lambda: _describe(holdout, dictionary))
+        tables["strongest_coefficients"] = coefficients.top_signed(tables["model_terms"], top_n)
+        written = version.write_all(tables)
     reports.publish_model(spark, tables, model_dir, output_dir)
     return written["thresholds"].drop("extra_tp", "extra_fp")
 

@@ -1,5 +1,7 @@
 """Training logistic models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ from propensity.models.resumable import train_with_progress
 from propensity.models.store import logistic_tables, preparation_table
 from propensity.models.summary import summarise
 from propensity.operators.copies import drop_redeliveries
+from propensity.operators.identity import id_parts
+from propensity.operators.split import SEED, TEST_SHARE
 from propensity.plans import reports
-from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, split_table
+from propensity.plans.ingestion import sorted_by_content
+from propensity.plans.inputs import CONTACTS, EXTENDED_CONTACTS, split_rows, split_table
 from propensity.plans.reports import TRAINED_MODEL
 from propensity.sources.tables import LEAKING_FEATURE, read_table
 from propensity.sources.versions import OutputFolder
@@ -52,6 +57,41 @@ def train_logistic_model(
     return reports.publish(spark, "training", tables, output_dir, model_dir)["training_metrics"]
 
 
+def train_from_plain_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    learning_rate: float = 0.1,
+    n_steps: int = 3000,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    exclude: Sequence[str] = (LEAKING_FEATURE,),
+    model_name: str = TRAINED_MODEL,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Train, score and save the logistic model from export files that carry no row ids.
+
+    The lines are those of ``contact_lines``, or of the ``files`` within ``data_dir``, which may
+    have any layout with a ``y``. Records are split by their content, so file names, line order and
+    the division into files change nothing. Returns each labelled record's split and probability.
+    Also publishes the metrics of both splits, the rejected lines and the rows without a label.
+    """
+    schedule = Schedule(learning_rate, n_steps)
+    with OutputFolder.at(spark, output_dir, "training").new_version() as version:
+        contacts = version.write_all(sorted_by_content(spark, data_dir, files))["contacts"]
+        holdout = split_rows(contacts, "the export files", test_share, seed).without(*exclude)
+        model = fit_logistic(holdout.train, holdout.features, schedule)
+        scored = model.score(holdout.labelled)
+        shown = [*id_parts("row_id"), "split_name", "label", "probability"]
+        scores = version.write("scores", scored.select(*shown))
+        tables = reports.training(holdout, model, reports.sweep_splits(scores, []), model_name)
+        version.write_all(tables)
+    reports.publish_model(spark, tables, model_dir, output_dir)
+    return scores
+
+
 def logistic_fit(
     spark: SparkSession,
     data_dir: str,
@@ -165,8 +205,9 @@ def logistic_by_branch(
         models = version.write("branch_models", fitted)
         scored = per_group.score_per_group(holdout.test, models, shared, key, max_task_rows)
         counts = scored.groupBy(key).agg(*confusion_counts(DEFAULT_THRESHOLD))
+        sizes = models.where(F.isnull("term_no")).select(key, "n_train", "final_loss")
         tables = {
-            "branch_metrics": models.drop("weights").join(counts, key, "left").fillna(0, COUNTS),
+            "branch_metrics": sizes.join(counts, key, "left").fillna(0, COUNTS),
             "branch_weights": per_group.group_parameters(models, shared, key),
             "preparation": preparation_table(spark, shared),
         }

@@ -5,19 +5,25 @@ bad, so lines are checked with regular expressions. All repetition in them is po
 is linear in a line's length, however long the line is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from propensity.errors import InvalidInputError
 from propensity.functions.cells import OUTCOME, UNKNOWN, column
 from propensity.sources.small_tables import broadcast_if_small
 from propensity.sources.storage import checkpoint
 from propensity.sources.tables import EXPORT_COLUMNS
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
-# Fifteen digits are the most that a double is sure to hold exactly.
-_NUMBERS = {"bigint": r"-?[0-9]{1,15}+", "double": r"-?[0-9]{1,15}+(?:\.[0-9]++)?+"}
+# Fifteen digits are the most that a double is sure to hold exactly. A ``number`` is a double in a
+# layout that was not declared, and may be written in any usual way.
+_NUMBERS = {
+    "bigint": r"-?[0-9]{1,15}+",
+    "double": r"-?[0-9]{1,15}+(?:\.[0-9]++)?+",
+    "number": r"NaN|[-+]?+(?:[0-9]{1,30}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][-+]?+[0-9]{1,2}+)?+",
+}
 
 
 def _field_pattern(kind: str) -> str:
@@ -27,10 +33,19 @@ def _field_pattern(kind: str) -> str:
     return f'(?:"{optional_number}"|{optional_number})'
 
 
+def _content(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(rf"\G({_FIELD});"), 1)
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def _problem(line: Column, columns: Mapping[str, str]) -> Column:
     """Why a line is not a record, or null if it is one."""
     record = ";".join(_field_pattern(kind) for kind in columns.values())
@@ -48,14 +63,9 @@ def _values(line: Column, n_columns: int) -> Column:
 
     Few lines hold a separator or a quote inside their text; the others can simply be split.
     """
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).otherwise(field)
-
     plain = F.split(F.replace(line, F.lit('"')), ";")
     is_plain = (F.size(plain) == n_columns) & ~line.contains('""')
-    return F.when(is_plain, plain).otherwise(F.transform(_fields(line), unquoted))
+    return F.when(is_plain, plain).otherwise(F.transform(_fields(line), _unquoted))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,28 +94,68 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "file_name", line_no, "line_text")
 
 
+def infer_columns(lines: DataFrame) -> dict[str, str]:
+    """The layout of some files for :func:`check_lines`, from the header that they have to share.
+
+    Unless it is the bank's own, a column holds numbers if most of its filled fields are numbers.
+    A few damaged ones then cost their lines instead of turning the column into text.
+    """
+    header = F.regexp_replace(_content(F.col("line_text")), "\\A\ufeff", "")
+    headers = lines.where(F.col("line_no") == 1).select(F.transform(_fields(header), _unquoted))
+    layouts = [names for (names,) in headers.distinct().take(2)]
+    if len(layouts) != 1 or not layouts[0] or len(set(layouts[0])) < len(layouts[0]):
+        raise InvalidInputError(f"The files need one header with distinct names, not {layouts}.")
+    if layouts[0] == list(EXPORT_COLUMNS):
+        return dict(EXPORT_COLUMNS)
+
+    texts = dict.fromkeys(layouts[0], "string")
+    cells = typed_fields(accepted_lines(check_lines(lines, texts)), texts)
+    is_number = [column(name).rlike(rf"\A(?:{_NUMBERS['number']})\z") for name in texts]
+    shares = cells.agg(*(F.zeroifnull(F.avg(flag.cast("int"))) for flag in is_number)).first()
+    return {name: "number" if share > 0.5 else "string" for name, share in zip(texts, shares)}
+
+
 def check_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
     """Adds ``is_header``, the line's ``content``, and the ``reason`` if it has to be rejected.
 
-    ``columns`` maps each expected field, in order, to ``string``, ``bigint`` or ``double``.
+    ``columns`` maps each expected field, in order, to ``string`` or a kind of number.
     """
-    line = F.col("line_text")
-    content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    content = _content(F.col("line_text"))
     marked = lines.withColumns({"is_header": F.col("line_no") == 1, "content": content})
     reason = F.when(~F.col("is_header"), _problem(F.col("content"), columns))
     return marked.withColumn("reason", reason)
 
 
-def accepted_records(checked: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
-    """The good lines as typed rows with ``row_id`` and ``file_name``. Empty fields are null."""
-    good = checked.where(~F.col("is_header") & F.col("reason").isNull())
+def accepted_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that are records."""
+    return checked.where(~F.col("is_header") & F.col("reason").isNull())
+
+
+def fully_quoted(content: Column) -> Column:
+    """A valid line with every field in quotes, which reads the same whichever were optional."""
+
+    def quoted(field: Column) -> Column:
+        return F.when(field.startswith('"'), field).otherwise(F.format_string('"%s"', field))
+
+    return F.array_join(F.transform(_fields(content), quoted), ";")
+
+
+def typed_fields(
+    lines: DataFrame, columns: Mapping[str, str], keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """The ``keep`` columns and the fields of each valid ``content``. Empty ones are null."""
     values, empty = F.col("values"), F.lit("")
     typed = [
-        F.nullif(values[at], empty).cast(kind).alias(name)
+        F.nullif(values[at], empty).cast("double" if kind == "number" else kind).alias(name)
         for at, (name, kind) in enumerate(columns.items())
     ]
-    parsed = good.withColumn("values", _values(F.col("content"), len(columns)))
-    return parsed.select(F.col("line_id").alias("row_id"), "file_name", *typed)
+    return lines.withColumn("values", _values(F.col("content"), len(columns))).select(*keep, *typed)
+
+
+def accepted_records(checked: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
+    """The good lines as typed rows with ``row_id`` and ``file_name``. Empty fields are null."""
+    keep = [F.col("line_id").alias("row_id"), "file_name"]
+    return typed_fields(accepted_lines(checked), columns, keep)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

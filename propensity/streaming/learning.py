@@ -1,14 +1,12 @@
-"""Keeping models current as labelled calls arrive, without going back over the old ones.
+"""Keeping models current as labelled calls arrive, without going back to the files of old ones.
 
-Both jobs store per-class summaries with every batch. The preparation is refitted from them each
+Both jobs store per-class statistics with every batch. The preparation is refitted from them each
 time, so new levels are admitted and fill values follow all the rows seen so far. They return the
 current parameters, of which there are none until enough has arrived to fit a preparation.
 """
 
-import re
-from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,49 +29,35 @@ from propensity.models.store import load_logistic, logistic_tables
 from propensity.models.summary import (
     CLASS_STATISTICS_SCHEMA,
     Summary,
-    class_statistics,
     combine,
-    feature_statistics,
-    summarise_classes,
+    merged_statistics,
+    summary_of,
 )
 from propensity.operators.evaluation import log_loss
 from propensity.operators.features import Features, select_features
-from propensity.sources.small_tables import collect_small, small_table
+from propensity.operators.ranking import rank_within
+from propensity.operators.statistics import feature_statistics
+from propensity.sources.small_tables import small_table
 from propensity.sources.storage import scratch_folder, stored
-from propensity.sources.tables import CONTACT_KEYS, STREAM_SCHEMAS, read_table
-from propensity.sources.versions import OutputFolder, read_paths
+from propensity.sources.tables import CONTACT_KEYS, read_table
+from propensity.sources.versions import OutputFolder
 from propensity.streaming.runner import Pace, read_stream, run_stream
 
-_CALLS = "campaign_contacts"
-_FILES = "arrived bigint, path string"
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
-
-
-class _Learned(NamedTuple):
-    """The class statistics of some rows, and their model if they suffice for one."""
-
-    statistics: DataFrame
-    model: LogisticModel | None
+ROWS_PER_LESSON = 1_000_000
 
 
 def stream_bayes_update(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a saved naive Bayes model equal to one fitted on all labelled calls so far."""
-    calls, features = _labelled(read_stream(spark, data_dir, _CALLS, pace))
+    calls, features = _labelled_calls(spark, data_dir, pace)
     output = OutputFolder.at(spark, output_dir, "stream-bayes")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         earlier = output.current("statistics", CLASS_STATISTICS_SCHEMA, before=batch_id)
         with scratch_folder(spark, "counts") as folder, output.new_version(batch_id) as version:
-            latest = stored(feature_statistics(batch, features, ["label"]), folder)
-            both = latest.unionByName(earlier)
-            classes = bayes_terms.class_moments(both, features)
-            numbers = class_statistics(spark, classes, features.without(*features.categorical))
-            levels = both.where(F.isnull("n_present")).groupBy("label", "feature", "level_name")
-            counts = levels.agg(F.sum("n_rows").alias("n_rows"))
-            total = numbers.unionByName(counts, allowMissingColumns=True)
-            statistics = version.write("statistics", total)
+            statistics = version.write("statistics", _added(earlier, batch, features, folder))
+            classes = bayes_terms.class_moments(statistics, features)
             if _can_prepare(combine(classes.values()), features):
                 version.write("bayes_terms", bayes_terms.terms_from(statistics, features))
 
@@ -89,7 +73,7 @@ def stream_logistic_update(
     *,
     learning_rate: float = LEARNING_RATE,
     n_steps: int = N_STEPS,
-    files_per_lesson: int = 64,
+    rows_per_lesson: int = ROWS_PER_LESSON,
     memory_rows: int | None = None,
     model_name: str = "online",
     output_dir: str | None = None,
@@ -97,35 +81,22 @@ def stream_logistic_update(
 ) -> DataFrame:
     """Keep a saved logistic model current by training on labelled calls as they arrive.
 
-    Files are taken in their order of arrival, ``files_per_lesson`` at a time. A lesson runs the
-    schedule from the current weights, and the model moves towards the result by the lesson's share
-    of all rows seen. Each batch publishes the model with the unfinished lesson learned so far, so
-    the weights depend on the files and not on how they were batched. Files that are too few to fit
-    a preparation stay in the next lesson. Keep a file in place until its lesson is finished.
+    Calls are learned ``rows_per_lesson`` at a time, the earliest first. A lesson runs the schedule
+    from the current weights, and the model moves towards the result by the lesson's share of all
+    rows seen. The calls left over wait in the table ``pending``, and each batch publishes the model
+    with those learned provisionally. The weights therefore depend neither on how the calls are
+    divided into files nor, if they arrive in order of time, on the batches. A lesson from which no
+    preparation can be fitted is joined to the next.
 
     ``memory_rows`` limits how many rows count as seen, for a model that should follow drift. Each
     version also holds ``batch_loss``: how the model did on the batch before learning from it.
     """
-    if files_per_lesson < 1:
-        raise InvalidInputError("A lesson needs at least one file.")
-    schedule, stream = Schedule(learning_rate, n_steps), read_stream(spark, data_dir, _CALLS, pace)
+    if rows_per_lesson < 1:
+        raise InvalidInputError("A lesson needs at least one row.")
+    calls, features = _labelled_calls(spark, data_dir, pace)
+    schedule = Schedule(learning_rate, n_steps)
     output = OutputFolder.at(spark, output_dir, "stream-logistic")
 
-    def learn(before: _Learned, files: Sequence[tuple]) -> _Learned:
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)) for _, path in files]
-        rows, features = _labelled(read_paths(spark, paths, STREAM_SCHEMAS[_CALLS]))
-        classes = summarise_classes(rows, features, before.statistics)
-        seen = combine(classes.values())
-        if not _can_prepare(seen, features):
-            return before
-        preparation = Preparation.for_logistic(seen, features)
-        share = min(1.0, rows.count() / min(seen.n_rows, memory_rows or seen.n_rows))
-        model = (before.model or LogisticModel.untrained(preparation)).moved_to(preparation)
-        with cached_design(rows, preparation) as design:
-            fitted = continue_fit(design, model, schedule.learning_rate, schedule.n_steps)
-        statistics = class_statistics(spark, classes, features)
-        return _Learned(statistics, model.blended_with(fitted, share))
-
     def update(batch: DataFrame, batch_id: int) -> None:
         previous, tables = output.latest(before=batch_id), {}
         done = _Learned(output.current("statistics", CLASS_STATISTICS_SCHEMA, batch_id), None)
@@ -136,33 +107,82 @@ def stream_logistic_update(
             current = load_logistic(spark, previous.folder, model_name)
             tables["batch_loss"] = log_loss(current.score(batch))
 
-        files = output.current("lesson", _FILES, batch_id).union(batch.select("file.*").distinct())
-        files, size = sorted(collect_small(files, "files in a batch")), files_per_lesson
-        while size <= len(files):
-            done = learn(done, files[:size])
-            files, size = (files[size:], 0) if done.model else (files, size)
-            size += files_per_lesson
-
-        tables |= {"statistics": done.statistics, "lesson": small_table(spark, files, _FILES)}
-        if done.model:
-            saved = logistic_tables(spark, done.model, model_name)
-            tables |= {f"finished/{name}": table for name, table in saved.items()}
-        if model := (learn(done, files) if files else done).model:
-            tables |= logistic_tables(spark, model, model_name)
-        output.publish(tables, batch_id)
-
-    file = F.struct(F.unix_micros("_metadata.file_modification_time"), "_metadata.file_path")
-    calls = stream.withColumns({"file": file, "label": OUTCOME.label()})
-    run_stream(calls.where(F.isnotnull("label")), update, output, pace)
+        with scratch_folder(spark, "lessons") as folder:
+            learner = _Learner(features, schedule, memory_rows, folder)
+            waiting = stored(output.current("pending", calls.schema, batch_id).union(batch), folder)
+            done, pending = learner.take_lessons(done, waiting, rows_per_lesson)
+            tables |= {"statistics": done.statistics, "pending": pending}
+            if done.model:
+                saved = logistic_tables(spark, done.model, model_name)
+                tables |= {f"finished/{name}": table for name, table in saved.items()}
+            if model := learner.learn(done, pending).model:
+                tables |= logistic_tables(spark, model, model_name)
+            output.publish(tables, batch_id)
+
+    run_stream(calls, update, output, pace)
     if not output.holds("saved_models"):
         return small_table(spark, [], LOGISTIC_PARAMETERS)
     return load_logistic(spark, output.path, model_name).parameters(spark)
 
 
-def _labelled(calls: DataFrame) -> tuple[DataFrame, Features]:
-    calls = calls.drop(*CONTACT_KEYS)
-    labelled = calls.withColumn("label", OUTCOME.label()).where(F.col("label").isNotNull())
-    return labelled, select_features(calls, exclude=[OUTCOME.name])
+class _Learned(NamedTuple):
+    """The class statistics of some rows, and their model if they suffice for one."""
+
+    statistics: DataFrame
+    model: LogisticModel | None
+
+
+@dataclass(frozen=True)
+class _Learner:
+    """How the online model learns, and the folder for its intermediate tables."""
+
+    features: Features
+    schedule: Schedule
+    memory_rows: int | None
+    folder: str
+
+    def take_lessons(
+        self, done: _Learned, rows: DataFrame, size: int
+    ) -> tuple[_Learned, DataFrame]:
+        """What is known after as many whole lessons as the rows fill, and the rows left over."""
+        if not (ends := range(size, rows.count() + 1, size)):
+            return done, rows
+        ranked, rank = stored(rank_within(rows, [], rows.columns), self.folder), F.col("rank")
+        n_learned = 0
+        for end in ends:
+            done = self.learn(done, ranked.where(rank.between(n_learned + 1, end)))
+            n_learned = end if done.model else 0
+        return done, ranked.where(rank > n_learned).select(*rows.columns)
+
+    def learn(self, before: _Learned, rows: DataFrame) -> _Learned:
+        """What is known after one lesson. Nothing changes unless a preparation can be fitted."""
+        if not (n_rows := rows.count()):
+            return before
+        features, schedule = self.features, self.schedule
+        statistics = stored(_added(before.statistics, rows, features, self.folder), self.folder)
+        seen = summary_of(statistics, features)
+        if not _can_prepare(seen, features):
+            return before
+        preparation = Preparation.for_logistic(seen, features)
+        share = min(1.0, n_rows / min(seen.n_rows, self.memory_rows or seen.n_rows))
+        model = (before.model or LogisticModel.untrained(preparation)).moved_to(preparation)
+        with cached_design(rows, preparation) as design:
+            fitted = continue_fit(design, model, schedule.learning_rate, schedule.n_steps)
+        return _Learned(statistics, model.blended_with(fitted, share))
+
+
+def _labelled_calls(spark: SparkSession, data_dir: str, pace: Pace) -> tuple[DataFrame, Features]:
+    """The stream of calls with a valid label: their time, features and label."""
+    calls = read_stream(spark, data_dir, "campaign_contacts", pace)
+    features = select_features(calls, exclude=[*CONTACT_KEYS, OUTCOME.name])
+    labelled = calls.select("contacted_at", *features.names, OUTCOME.label().alias("label"))
+    return labelled.where(F.isnotnull("label")), features
+
+
+def _added(earlier: DataFrame, rows: DataFrame, features: Features, folder: str) -> DataFrame:
+    """The class statistics of earlier rows and of some new ones together."""
+    latest = stored(feature_statistics(rows, features, ["label"]), folder)
+    return merged_statistics(latest.unionByName(earlier), features)
 
 
 def _can_prepare(seen: Summary, features: Features) -> bool:

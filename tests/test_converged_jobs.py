@@ -1,10 +1,13 @@
 """The jobs that train to convergence, on tables that are hard for their solver."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from propensity.models.design import Design
 from propensity.plans import training
 from tests.brute_force import Study, chance_of_yes, mean_loss
 
@@ -60,8 +63,10 @@ def test_two_wide_features_that_nearly_agree(spark, contacts, tmp_path, job, wit
 
     study = Study(contacts.to_pandas())
     lowest = lowest_loss(study.matrix(study.train, without), study.train.label.to_numpy())
-    reached = training_loss(job(spark, write_tables(contacts, tmp_path)), study)
+    with mock.patch.object(Design, "measure", autospec=True, side_effect=Design.measure) as passes:
+        reached = training_loss(job(spark, write_tables(contacts, tmp_path)), study)
     assert reached == pytest.approx(lowest, abs=TOLERANCE)
+    assert passes.call_count < 40
 
 
 @pytest.mark.parametrize(

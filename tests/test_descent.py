@@ -33,8 +33,10 @@ class Problem:
         self.slots = Slots(np.arange(width), 3, n_dense or width)
         self.rows = pa.table([self.labels, *numbers, *terms], names=list("labcde"))
         self.blocks = list(read_blocks(self.rows.to_batches(), self.slots))
+        self.n_passes = 0
 
     def measure(self, probes):
+        self.n_passes += 1
         return sum_blocks(self.blocks, probes, self.slots).measurements()
 
     def assert_solved(self, rate, n_steps, accuracy=1e-11):
@@ -72,8 +74,8 @@ def test_measurements_equal_the_matrix_formulas(n_dense):
     np.testing.assert_allclose(measured.gradients[0], gradient, atol=1e-14)
     np.testing.assert_allclose(measured.curvature[0], hessian[:cut, :cut], atol=1e-6)
     np.testing.assert_allclose(measured.rare_curvature[0], hessian.diagonal()[cut:], atol=1e-14)
-    (products,) = problem.measure([Probe(np.eye(len(point)), 0, around=point)])
-    np.testing.assert_allclose(products.gradients, hessian, atol=1e-14)
+    (paired,) = problem.measure([Probe(point[None], 1, strict=True, pairs=True)])
+    np.testing.assert_allclose(paired.rare_curvature[0], hessian[cut:], atol=1e-14)
 
 
 @pytest.mark.parametrize(("rate", "n_steps"), [(0.001, 500), (0.01, 1000), (0.1, 3000)])
@@ -161,6 +163,7 @@ def test_newton_recovers_a_feature_that_one_huge_value_has_squashed(huge):
 def test_newton_converges_on_two_wide_features_that_nearly_agree(n_dense):
     problem = Problem(n_rows=8000, n_levels=200, n_dense=n_dense, twins=True)
     weights, _ = minimise(problem.measure, problem.slots, 1e-7)
+    assert problem.n_passes < 40
     optimum = np.zeros(problem.slots.width)
     for ridge in np.geomspace(1, 1e-6, 25):
         chances = chance_of_yes(problem.matrix, optimum)

@@ -21,7 +21,7 @@ def unscalable_steps(executions):
     [
         (studies.full_study, "campaign_contacts", 3),
         (exploration.dataset_summary, "campaign_contacts", 3),
-        (bayes.bayes_study, "campaign_contacts", 6),
+        (bayes.bayes_study, "campaign_contacts", 4),
         (monitoring.merge_outcomes, "score_requests", 1),
         (scoring.score_records, "score_requests", 1),
     ],

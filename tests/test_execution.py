@@ -8,7 +8,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from propensity.models import descent, objective
+from propensity.models import descent, objective, term_sums
 from propensity.models.design import Design, encode
 from propensity.models.logistic import LogisticModel, Schedule, fit_logistic
 from propensity.models.preparation import Preparation, Scale, Vocabulary
@@ -85,7 +85,8 @@ def test_training_takes_few_passes_and_survives_losing_its_cache(spark, data_dir
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((descent.descend, descent.Descent, objective.sum_blocks))
+    of_rare_terms = (term_sums.measure_rows, term_sums.add_by_term, term_sums.weights_at)
+    shipped = cloudpickle.dumps((of_rare_terms, descent.Descent, objective.sum_blocks))
     script = (
         "import pickle, sys; sys.modules['propensity'] = None;"
         "pickle.load(sys.stdin.buffer)[1]([0.0], 0.1, [5]).probe()"

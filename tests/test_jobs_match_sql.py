@@ -44,6 +44,7 @@ STATEMENTS = {
     preparation.prepare_linear: preparation_sql.LINEAR_DESIGN,
     preparation.prepare_bayes: preparation_sql.BAYES_DESIGN,
     preparation.encode_requests: preparation_sql.ENCODED_REQUESTS,
+    preparation.reuse_saved_preparation: preparation_sql.PREPARED_REQUESTS,
     preparation.complete_records: preparation_sql.COMPLETED_RECORDS,
     preparation.imputation_report: preparation_sql.IMPUTATION_REPORT,
     preparation.encoding_report: preparation_sql.ENCODING_REPORT,

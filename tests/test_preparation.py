@@ -11,10 +11,10 @@ from propensity.analysis import encoding
 from propensity.errors import InvalidInputError, TooLargeError
 from propensity.functions.literals import position_in
 from propensity.models.preparation import Preparation
-from propensity.models.summary import Moments, collect_summaries, feature_statistics, summarise
+from propensity.models.summary import Moments, collect_summaries, summarise
 from propensity.operators import imputation, profiling
 from propensity.operators.features import null_sentinels, select_features
-from propensity.operators.statistics import level_counts, number_statistics
+from propensity.operators.statistics import feature_statistics, level_counts, number_statistics
 from propensity.sources.small_tables import small_table
 from tests.comparing import assert_same_rows
 

@@ -1,10 +1,9 @@
-"""Ranks, running totals and medians when one group holds most of the rows."""
+"""Ranks and running totals when one group holds most of the rows."""
 
-import math
 import random
-import statistics
 from itertools import accumulate, groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +33,12 @@ def by_branch(rows):
     return [list(group) for _, group in groupby(ordered, key=lambda row: row[0])]
 
 
-def test_running_totals_equal_a_sequential_sum(spark, rows):
+@pytest.mark.parametrize("max_held", [100_000, 3])
+def test_running_totals_equal_a_sequential_sum(spark, rows, monkeypatch, max_held):
+    monkeypatch.setattr(ranking, "_MAX_HELD_ROWS", max_held)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     expected = []
     for group in by_branch(rows):
         running = list(accumulate(row[3] for row in group))
@@ -53,20 +57,22 @@ def test_a_hot_group_is_ranked_by_several_tasks(spark, rows):
     assert len({row.task for row in hot}) >= 3
 
 
-def test_medians_by_group(spark, rows):
-    expected = [
-        (group[0][0], name, float(statistics.median(row[at] for row in group)))
-        for group in by_branch(rows)
-        for at, name in ((1, "id"), (2, "score"), (3, "amount"))
-    ]
-    table = small_table(spark, rows, SCHEMA)
-    assert_same_rows(ranking.medians(table, ["id", "score", "amount"], ["branch"]), expected)
+def test_a_slice_is_passed_on_while_it_is_still_being_read():
+    sizes = [2, 500, 1, 30, 9]
+    keys = [group for group, size in enumerate(sizes) for _ in range(size)]
+    n_read, summed = 0, []
 
+    def small_batches():
+        nonlocal n_read
+        for batch in pa.table({"key": keys, "n": [1] * len(keys)}).to_batches(4):
+            assert n_read - len(summed) <= 30
+            n_read += len(batch)
+            yield batch
 
-def test_medians_skip_gaps_and_average_the_middle_two(spark):
-    values = [(1, 4.0, None), (1, math.nan, None), (2, None, None), (2, -1.0, None)]
-    table = small_table(spark, values, "value int, `a.b` double, empty double")
-    assert_same_rows(ranking.medians(table, table.columns), [("value", 1.5), ("a.b", 1.5)])
+    for batch in ranking.slice_adder(["key"], ["n"], max_held=30)(small_batches()):
+        summed += batch.to_pylist()
+    assert [row["running_n"] for row in summed] == [at + 1 for size in sizes for at in range(size)]
+    assert all(row["total_n"] == sizes[row["key"]] for row in summed if row["key"] != 1)
 
 
 def test_shares_are_rounded_up_without_floating_point(spark):

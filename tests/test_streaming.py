@@ -23,6 +23,7 @@ from propensity.streaming import ingestion, learning, monitoring, results_sql, s
 from propensity.streaming.runner import Pace
 from tests.brute_force import Study, chance_of_yes, mean_loss
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.sessions import embedding_at_most
 
 STREAMS = {
     ingestion.stream_ingest_files: results_sql.FILE_TALLIES,
@@ -162,22 +163,43 @@ def test_online_model_does_not_learn_a_replayed_batch_twice(spark, rough_dir, tm
     assert_same_rows(run(), first_attempt)
 
 
+def land_in_files(folder, parts):
+    landing = folder / "campaign_contacts.parquet"
+    landing.mkdir(parents=True)
+    for number, rows in enumerate(parts):
+        pq.write_table(rows, path := landing / f"part {number}.parquet")
+        os.utime(path, (time.time() - 500 + number,) * 2)
+    return str(folder)
+
+
 def test_online_weights_do_not_depend_on_the_batch_size(spark, data_dir, tmp_path):
-    contacts = pq.read_table(f"{data_dir}/campaign_contacts.parquet")
-    landing = tmp_path / "campaign_contacts.parquet"
-    landing.mkdir()
-    for part in range(5):
-        rows, path = contacts.slice(200 * part, 200), landing / f"part {part}.parquet"
-        # The first lesson cannot be learned alone, because nobody in it has an age.
-        pq.write_table(rows.drop_columns("age") if part < 2 else rows, path)
-        os.utime(path, (time.time() - 50 + part,) * 2)
+    contacts = pq.read_table(f"{data_dir}/campaign_contacts.parquet").sort_by("contacted_at")
+    parts = [contacts.slice(200 * part, 200) for part in range(5)]
+    # The first lesson cannot be learned alone, because nobody in it has an age.
+    folder = land_in_files(tmp_path, [rows.drop_columns("age") for rows in parts[:2]] + parts[2:])
 
     def run(n_files):
-        options = {"n_steps": 2, "files_per_lesson": 2, "pace": Pace(n_files)}
+        options = {"n_steps": 2, "rows_per_lesson": 300, "pace": Pace(n_files)}
         output = str(tmp_path / f"by-{n_files}")
-        return learning.stream_logistic_update(spark, str(tmp_path), output_dir=output, **options)
+        return learning.stream_logistic_update(spark, folder, output_dir=output, **options)
 
     assert_same_rows(run(5), run(2).collect())
     learned = read_table(spark, str(tmp_path / "by-2"), "statistics").where("feature = 'age'")
-    labelled = pc.is_in(contacts["y"][:800], pa.array(["yes", "no"]))
-    assert sum(row.n_rows for row in learned.collect()) == pc.sum(labelled).as_py()
+    assert sum(row.n_rows for row in learned.collect()) == 900
+    labelled = pc.sum(pc.is_in(contacts["y"][:1000], pa.array(["yes", "no"]))).as_py()
+    assert read_table(spark, str(tmp_path / "by-2"), "pending").count() == labelled - 900
+
+
+def test_online_weights_depend_neither_on_the_files_nor_on_the_levels_embedded(
+    spark, data_dir, tmp_path
+):
+    contacts = pq.read_table(f"{data_dir}/campaign_contacts.parquet")
+
+    def run(session, n_files):
+        parts = [contacts.take(np.arange(part, len(contacts), n_files)) for part in range(n_files)]
+        folder = land_in_files(tmp_path / f"in-{n_files}", parts)
+        return learning.stream_logistic_update(session, folder, n_steps=2, rows_per_lesson=1200)
+
+    from_one_file = run(spark, 1).collect()
+    assert_same_rows(run(spark, 128), from_one_file)
+    assert_same_rows(run(embedding_at_most(spark, 45), 64), from_one_file)

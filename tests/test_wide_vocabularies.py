@@ -1,6 +1,7 @@
 """Jobs whose vocabulary is larger than anything that the library would collect."""
 
 import hashlib
+import re
 
 import numpy as np
 import pandas as pd
@@ -11,16 +12,20 @@ from pyspark.sql import functions as F
 
 from propensity.models import bayes_terms
 from propensity.models.bayes import BayesModel
-from propensity.plans import bayes, preparation, preparation_sql
+from propensity.models.stages import ScorecardModel
+from propensity.models.store import load_logistic
+from propensity.plans import bayes, preparation, preparation_sql, training
 from propensity.plans.inputs import split_table
 from propensity.sources.small_tables import MAX_ROWS
-from propensity.sources.tables import CALL_FEATURES
+from propensity.sources.tables import CALL_FEATURES, read_table
 from propensity.streaming import learning
 from propensity.streaming.runner import Pace
-from tests.brute_force import Study, quality
-from tests.comparing import assert_same_rows, run_sql
+from tests.brute_force import Study, mean_loss, quality
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.sessions import embedding_at_most
 
 N_ROWS = 330_000
+GAPS = (None, "unknown")
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +59,80 @@ def test_the_layout_lists_every_level(spark, wide_dir):
     assert all(one == other for one, other in zip(zip(*layout.values()), expected, strict=True))
 
 
+def test_the_preparation_report_names_every_level(spark, wide_dir):
+    report = preparation.preparation_report(spark, wide_dir)
+    assert_matches_sql(report, wide_dir, preparation_sql.PREPARATION_SUMMARY)
+
+
+def test_requests_are_encoded_with_every_level(spark, wide_dir):
+    terms = run_sql(wide_dir, preparation_sql.VOCABULARY).fetchall()
+    numbers = {(feature, level): term_no - 7 for term_no, feature, level, *_ in terms}
+    modes = {feature: level for _, feature, level, _, _, is_mode in terms if is_mode}
+    requests = pq.read_table(f"{wide_dir}/score_requests.parquet").to_pylist()
+    found = preparation.encode_requests(spark, wide_dir).where("request_id < 60").toArrow()
+    assert len(found) == 60
+    for request_id, indicators, n_unseen in zip(*found):
+        request = requests[request_id.as_py()]
+        filled = modes | {name: request[name] for name in modes if request[name] not in GAPS}
+        held = sorted(numbers[level] for level in filled.items() if level in numbers)
+        assert (np.flatnonzero(indicators.values) + 1).tolist() == held
+        assert (len(indicators), n_unseen.as_py()) == (len(terms) - 7, len(modes) - len(held))
+
+
+def test_a_logistic_model_is_trained_saved_and_reloaded_without_collecting_its_levels(
+    spark, wide_dir, tmp_path, monkeypatch
+):
+    study = Study(pd.read_parquet(f"{wide_dir}/campaign_contacts.parquet"))
+    matrix, labels = study.matrix(study.train, "job"), study.train.label.to_numpy()
+    jobs = study.train.job.mask(study.train.job == "unknown")
+    held, titles = pd.factorize(jobs.fillna(jobs.value_counts().idxmax()), sort=True)
+    others, of_titles, losses = np.zeros(matrix.shape[1]), np.zeros(len(titles)), []
+    for _ in range(120):
+        chances = 1 / (1 + np.exp(-matrix @ others - of_titles[held]))
+        losses.append(mean_loss(labels, chances))
+        others += 0.02 * (labels - chances) @ matrix / len(labels)
+        of_titles += 0.02 * np.bincount(held, labels - chances) / len(labels)
+
+    def refusing_titles(fetch):
+        def checked(table):
+            rows = fetch(table)
+            lines = rows if isinstance(rows, list) else rows.to_pydict().values()
+            texts = (cell for line in lines for cell in line if isinstance(cell, str))
+            assert not any(re.fullmatch(r"(job_)?j\d+", text) for text in texts)
+            return rows
+
+        return checked
+
+    requests = read_table(spark, wide_dir, "score_requests")
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow"):
+            patch.setattr(type(requests), name, refusing_titles(getattr(type(requests), name)))
+        options = {"learning_rate": 0.02, "n_steps": 120, "output_dir": f"{tmp_path}/out"}
+        metrics = training.train_logistic_model(spark, wide_dir, **options).first()
+        model = load_logistic(spark, options["output_dir"], "logistic")
+        ScorecardModel(model).save(f"{tmp_path}/stage")
+        reloaded = ScorecardModel.load(f"{tmp_path}/stage")
+
+    assert metrics.n_encoded == len(titles) + len(others) - 1 > 250_000
+    assert metrics.final_loss == pytest.approx(losses[-1], abs=1e-10)
+    found = model.parameters(spark).toPandas().sort_values("term_no")
+    of_jobs = found[found.feature == "job"]
+    assert np.array_equal(of_jobs.level_name, titles)
+    np.testing.assert_allclose(of_jobs.weight, of_titles, rtol=1e-6, atol=1e-13)
+    np.testing.assert_allclose(found[found.feature != "job"].weight, others, rtol=0, atol=1e-10)
+
+    sent = requests.toPandas()
+    filled = sent.job.mask(sent.job == "unknown").fillna(jobs.value_counts().idxmax())
+    of_job = filled.map(pd.Series(of_titles, titles)).fillna(0)
+    chances = 1 / (1 + np.exp(-(study.matrix(sent, "job") @ others + of_job).clip(-500, 500)))
+    before, after = (
+        sorted(scored.select("request_id", "probability").collect())
+        for scored in (model.score(requests), reloaded.transform(requests))
+    )
+    assert before == after
+    np.testing.assert_allclose([chance for _, chance in after], chances, atol=1e-8)
+
+
 def posteriors(train: pd.DataFrame, records: pd.DataFrame) -> np.ndarray:
     """Naive Bayes in pandas. The SQL pairs each row with each level, which is too much here."""
     log_odds = np.zeros(len(records))
@@ -106,10 +185,10 @@ def test_the_evidence_weighs_every_level(spark, wide_dir):
 
 @pytest.mark.parametrize("labels", [(0, 1), (0,)])
 def test_joined_evidence_equals_that_of_a_model_in_memory(spark, rough_dir, labels):
-    holdout = split_table(spark, rough_dir)
+    holdout = split_table(embedding_at_most(spark, 20), rough_dir)
     train, keep = holdout.train.where(F.col("label").isin(*labels)), ["row_id", "job"]
     terms = bayes_terms.fit_terms(train, holdout.features)
-    joined = bayes_terms.evidence(holdout.test, terms, keep, embedded_levels=20)
+    joined = bayes_terms.evidence(holdout.test, terms, keep)
     in_memory = BayesModel.fit(train, holdout.features).evidence(holdout.test, keep)
     assert joined.dtypes == in_memory.dtypes
     assert_same_rows(joined, in_memory.collect())
