@@ -1,24 +1,32 @@
-"""Retraining with the outcomes reported since a model went into use."""
+"""Retraining with the outcomes reported since a model went into use, and replaying that."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.analysis.backtesting import backtest_monthly
 from propensity.errors import InvalidInputError
 from propensity.functions.cells import OUTCOME, column
 from propensity.functions.literals import array_literal
 from propensity.functions.metrics import COUNTS, METRICS
-from propensity.models.logistic import LogisticModel, Schedule, fit_logistic, score_side_by_side
+from propensity.models.logistic import (
+    LEARNING_RATE,
+    N_STEPS,
+    LogisticModel,
+    Schedule,
+    fit_logistic,
+    score_side_by_side,
+)
 from propensity.models.store import CURRENT_MODEL, load_logistic, logistic_tables
 from propensity.operators import thresholds
 from propensity.operators.outcomes import judged_outcomes, latest_labels, reported_requests
 from propensity.operators.split import Holdout, assign_splits
 from propensity.plans import reports
-from propensity.plans.inputs import labelled_table, request_table
+from propensity.plans.inputs import CONTACTS, labelled_table, request_table
 from propensity.sources.small_tables import computed_once, small_table
 from propensity.sources.storage import scratch_folder, stored
-from propensity.sources.tables import read_table
+from propensity.sources.tables import read_table, require_columns
 
 
 def retrain_from_outcomes(
@@ -66,6 +74,29 @@ def retrain_from_outcomes(
         return reports.publish(spark, "retraining", tables, output_dir)["comparison"]
 
 
+def backtest_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = CONTACTS,
+    learning_rate: float = LEARNING_RATE,
+    n_steps: int = N_STEPS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replay monthly retraining, and measure each month with what the months before it taught.
+
+    Preparation, weights and the threshold with the best F1 are all fitted on the earlier months.
+    Also publishes the calls that were ``set_aside`` for lack of a valid label or a time.
+    """
+    contacts, features = labelled_table(spark, data_dir, table)
+    require_columns(contacts, ["contacted_at"], table)
+    is_usable = OUTCOME.label().isNotNull() & F.isnotnull("contacted_at")
+    labelled = contacts.where(is_usable).withColumn("label", OUTCOME.label())
+    months = backtest_monthly(labelled, features, "contacted_at", Schedule(learning_rate, n_steps))
+    tables = {"backtest": months, "set_aside": contacts.where(~is_usable).hint("rebalance")}
+    return reports.publish(spark, "backtest", tables, output_dir)["backtest"]
+
+
 def _labelled_requests(
     spark: SparkSession, data_dir: str, folder: str
 ) -> tuple[DataFrame, DataFrame]:
