@@ -1,7 +1,8 @@
 """Preparing text for language-model training: filtering, deduplicating, encoding and packing.
 
 Nothing else in the library depends on this package. Its task-side code travels with each job, so
-executors need NumPy, PyArrow, ``regex`` and ``tokenizers`` but not the library itself.
+executors need NumPy, PyArrow, ``regex``, ``tokenizers`` and ``sentencepiece`` but not
+the library itself.
 """
 
 import sys

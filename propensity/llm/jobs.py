@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.llm import bpe
+from propensity.llm import bpe, sentence_pieces
 from propensity.llm.chat import expand_replies
+from propensity.llm.clustering import KMeans, cluster_embeddings
 from propensity.llm.digest_index import DigestIndex
 from propensity.llm.fingerprints import fingerprint
 from propensity.llm.near_duplicates import find_near_duplicates
 from propensity.llm.packing import Layout, assemble_sequences, pack_documents
+from propensity.llm.prefix_trie import PrefixTrie, build_prefix_trie, end_digests
 from propensity.llm.repeated_lines import RunRule, remove_repeated_runs
 from propensity.llm.sharding import assign_shards, shard_of, write_shards
 from propensity.llm.shingles import Similarity
@@ -23,6 +25,7 @@ from propensity.sources.tables import read_table
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
 
 
@@ -146,6 +149,57 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks: str = RANKS) ->
     )
 
 
+def sentencepiece_round_trip(
+    spark: SparkSession, data_dir: str, *, model: str = PIECE_MODEL, checked: bool = True
+) -> DataFrame:
+    """Encodes every document with an end id and decodes it again, and returns digests of both.
+
+    Leaving out the check against the ``sentencepiece`` library about halves the time.
+    """
+    pieces = sentence_pieces.PieceModel(read_tokenizer_file(spark, model))
+    ids = sentence_pieces.encode("text", pieces, add_end=True, checked=checked)
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode("ids", pieces), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_clusters: int = KMeans.n_clusters,
+    n_rounds: int = KMeans.n_rounds,
+    n_dimensions: int = KMeans.n_dimensions,
+    scale: int = KMeans.scale,
+    seed: int = KMeans.seed,
+) -> DataFrame:
+    """Groups the embeddings around centroids, and gives each its cluster and squared distance.
+
+    Each row also has the summed distances of its cluster and of all, and a digest of its centroid.
+    """
+    settings = KMeans(n_clusters, n_rounds, n_dimensions, scale, seed)
+    found = cluster_embeddings(read_table(spark, data_dir, "embeddings"), settings)
+    total = F.when(F.count("inertia") == F.count("*"), F.try_sum("inertia"))
+    spelling = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(total).scalar().alias("inertia"),
+        F.sha2(spelling, 256).alias("centroid_sha256"),
+    )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*found.members.columns, *clusters.columns[1:])
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists every opening that conversations have, with who shares it and what that saves."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints every document, so that texts can be compared without reading them again."""
     docs = read_table(spark, data_dir, "documents")
@@ -166,6 +220,20 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge_toxicity(docs, learnable, train_classifier(docs, learnable))
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes by their smallest member, with a digest of the conversations ending there."""
+    return trie.nodes.join(end_digests(trie.ends).hint("merge"), "node_key", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def checksummed_pieces(
     docs: DataFrame,
     tokenizer: str = PACKING_TOKENIZER,
