@@ -215,9 +215,13 @@ def url_verdicts(
 
 
 def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Trains and calibrates on the labels that are not held out, and judges all of ``docs``."""
-    learnable = labels.where(~_is_held_out())
-    return judge_toxicity(docs, learnable, train_classifier(docs, learnable))
+    """Judges all of ``docs`` by the labels that are not held out.
+
+    The network is fitted on five sixths of them, and the thresholds on the rest.
+    """
+    learnable, calibrates = labels.where(~_is_held_out()), F.pmod(F.hash("doc_id"), 6) == 0
+    model = train_classifier(docs, learnable.where(~calibrates))
+    return judge_toxicity(docs, learnable.where(calibrates), model)
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:

@@ -1,57 +1,72 @@
 """A small convolutional text classifier in NumPy, after Kim (2014).
 
-A word's vector has two channels. The learned one is the sum of hashed embeddings of the word and
-its stems. The fixed one says how strongly each of those forms went with the label in the training
-texts, which lets a few dozen examples go a long way. Filters of several widths slide over the
-vectors, max pooling reduces the whole text to each filter's peaks, and a logistic layer gives the
-score. A filter keeps its few highest peaks, as in Kalchbrenner, Grefenstette and Blunsom (2014):
-the highest alone cannot tell one doubtful word from a text that is full of them.
+A word's vector is the sum of the hashed embeddings of the word and its stems. Filters of several
+widths slide over the vectors, max pooling reduces the whole text to each filter's peaks, and a
+logistic layer gives the score. A filter keeps its few highest peaks, as in Kalchbrenner,
+Grefenstette and Blunsom (2014): the highest alone cannot tell one doubtful word from a text that is
+full of them.
+
+Everything is learned by gradient descent. An untrained filter peaks on a random word, and only that
+word would learn, so training begins with a soft maximum that lets every word share in the gradient.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
-from math import ceil
+import re
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from propensity.llm.arrays import Ragged, mix
-from propensity.llm.word_features import N_FORMS, LabelCounts, Words
+from propensity.llm.arrays import Ragged
+from propensity.llm.word_features import Words
 
 # The decay rates and the guard against division by zero that Adam is usually run with.
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
+# An embedding's usual gradient is that of about this many of the last steps that saw its form.
+_REMEMBERED_STEPS = 100
+# A longer text is read in parts of about this size, which end between two words.
+PART_BYTES = 1 << 18
+_BETWEEN_WORDS = re.compile(r"[\W_]|\Z")
 
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of the network and how it is fitted."""
+    """The shape of the network and how it is fitted.
+
+    A form gets an embedding if ``min_texts`` training texts hold it. Every step shortens all
+    embeddings by ``shrinkage`` times their rate, so only forms that keep proving useful keep one.
+    Each filter and the output weights stay within ``max_norm``, or they would grow to make up for
+    that. The first ``soft_share`` of the steps use the soft maximum.
+    """
 
-    n_buckets: int = 1 << 16
     embedding_size: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
+    filters_per_width: int = 4
     n_peaks: int = 3
+    min_texts: int = 4
     batch_size: int = 32
-    min_steps: int = 200
-    n_epochs: int = 1
-    learning_rate: float = 0.02
-    embedding_rate: float = 0.005
+    min_steps: int = 500
+    soft_share: float = 0.5
+    learning_rate: float = 0.03
+    embedding_rate: float = 0.03
+    shrinkage: float = 0.2
+    max_norm: float = 1.0
     word_dropout: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class TextCnn:
-    """A fitted classifier.
+    """A classifier. Row ``i`` of ``embeddings`` belongs to the form with the hash ``hashes[i]``.
 
+    The hashes are sorted, and end with the largest, whose zero row serves all other forms too.
     ``filters`` is indexed by place in the window, vector component and filter; a narrow filter
     has zeros in the later places. ``weights`` is indexed by a peak's rank and its filter.
-    ``known_forms`` is sorted and ends with the largest hash.
     """
 
-    known_forms: np.ndarray
-    evidence: np.ndarray
+    hashes: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -60,25 +75,32 @@ class TextCnn:
 
     def score(self, column: pa.Array) -> pa.Array:
         """The probability of label 1 for each text, from all of its words."""
-        words = Words.of(column)
-        at = np.searchsorted(self.known_forms, words.forms)
-        evidence = np.where(self.known_forms[at] == words.forms, self.evidence[at], 0)
-        vectors = self.vectors(evidence, self.buckets(words.forms))
-        inputs = self.padded(Ragged(vectors[words.texts.values], words.texts.bounds))
-        return pa.array(self.probability(self.pool(inputs)[0]))
-
-    def buckets(self, forms: np.ndarray) -> np.ndarray:
+        is_long = Ragged.from_arrow(column).sizes > PART_BYTES
+        inputs = self.padded(self.embed(pc.if_else(is_long, "", column)))
+        peaks, _ = self.pool(Ragged(self.convolve(inputs.values), inputs.bounds))
+        for at in np.flatnonzero(is_long):
+            peaks[at] = self._peaks_in_parts(column[at].as_py())
+        return pa.array(self.probability(peaks))
+
+    def rows_of(self, forms: np.ndarray) -> np.ndarray:
         """The embedding row of each hashed form."""
-        return (forms % len(self.embeddings)).astype(np.int32)
+        at = np.searchsorted(self.hashes, forms)
+        return np.where(self.hashes[at] == forms, at, len(self.hashes) - 1).astype(np.int32)
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each word, given the rows of its forms."""
+        return sum(self.embeddings.take(of_form, axis=0) for of_form in rows.T)
 
-    def vectors(self, evidence: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        """Both channels of each word, side by side."""
-        return np.hstack([evidence, sum(self.embeddings.take(form, axis=0) for form in buckets.T)])
+    def embed(self, column: pa.Array) -> Ragged:
+        """The word vectors of each text."""
+        words = Words.of(column)
+        distinct = self.vectors(self.rows_of(words.forms))
+        return Ragged(distinct[words.texts.values], words.texts.bounds)
 
     def padded(self, texts: Ragged, fill: int = 0) -> Ragged:
-        """Ends each text with blanks: no window spans two texts, and each has one per peak."""
+        """Starts each text with blanks: no window spans two texts, and each has one per peak."""
         n_blanks = len(self.filters) + len(self.weights) - 1
-        values = np.insert(texts.values, np.repeat(texts.bounds[1:], n_blanks), fill, axis=0)
+        values = np.insert(texts.values, np.repeat(texts.bounds[:-1], n_blanks), fill, axis=0)
         return Ragged.with_sizes(values, texts.sizes + n_blanks)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
@@ -86,107 +108,142 @@ class TextCnn:
         responses = vectors @ self.filters[0]
         for place in range(1, len(self.filters)):
             responses[:-place] += vectors[place:] @ self.filters[place]
-        # A window that starts on a blank would reach into the next text.
-        responses[~vectors.any(axis=1)] = 0
         return responses
 
-    def pool(self, inputs: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The highest responses by text, rank and filter, rectified, and where they occur."""
-        responses = np.ascontiguousarray(self.convolve(inputs.values).T)
-        peaks = np.empty((len(inputs), *self.weights.shape), np.float32)
-        peak_at, filters = np.empty(peaks.shape, np.int64), np.arange(len(responses))
-        for text, (start, end) in enumerate(pairwise(inputs.bounds.tolist())):
+    def pool(self, responses: Ragged) -> tuple[np.ndarray, Callable]:
+        """The highest responses by text, rank and filter, and how their gradient is passed back."""
+        remaining, filters = responses.values.T.copy(), np.arange(len(self.filter_bias))
+        peak_at = np.empty((len(responses), *self.weights.shape), np.int64)
+        for text, (start, end) in enumerate(pairwise(responses.bounds.tolist())):
             for rank in range(len(self.weights)):
-                at = peak_at[text, rank] = start + responses[:, start:end].argmax(axis=1)
-                peaks[text, rank] = responses[filters, at]
-                responses[filters, at] = -np.inf
-        return np.maximum(peaks + self.filter_bias, 0), peak_at
+                peak_at[text, rank] = start + remaining[:, start:end].argmax(axis=1)
+                remaining[filters, peak_at[text, rank]] = -np.inf
+
+        def pass_back(by_peak: np.ndarray) -> np.ndarray:
+            by_response = np.zeros_like(responses.values)
+            by_response[peak_at, filters] = by_peak
+            return by_response
+
+        return responses.values[peak_at, filters], pass_back
+
+    def pool_softly(self, responses: Ragged) -> tuple[np.ndarray, Callable]:
+        """As :meth:`pool`, with the log of the mean exponential in the place of every peak."""
+        starts, sizes = responses.bounds[:-1], responses.sizes
+        highest = np.maximum.reduceat(responses.values, starts)
+        shares = np.exp(responses.values - np.repeat(highest, sizes, axis=0))
+        totals = np.add.reduceat(shares, starts)
+        peak = highest + np.log(totals / sizes[:, None], dtype=totals.dtype)
+
+        def pass_back(by_peak: np.ndarray) -> np.ndarray:
+            return shares * np.repeat(by_peak.sum(axis=1) / totals, sizes, axis=0)
+
+        return np.repeat(peak[:, None], len(self.weights), axis=1), pass_back
+
+    def probability(self, peaks: np.ndarray) -> np.ndarray:
+        """The rectifier and the output layer."""
+        hidden = np.maximum(peaks + self.filter_bias, 0).astype(float)
+        return np.exp(-np.logaddexp(0, -np.tensordot(hidden, self.weights) - self.bias))
+
+    def gradients(self, inputs: Ragged, labels: np.ndarray, softly: bool) -> list[np.ndarray]:
+        """Of the mean log loss, by the padded inputs, filters, filter bias, weights and bias."""
+        vectors, pool = inputs.values, self.pool_softly if softly else self.pool
+        peaks, pass_back = pool(Ragged(self.convolve(vectors), inputs.bounds))
+        hidden = np.maximum(peaks + self.filter_bias, 0)
+        error = ((self.probability(peaks) - labels) / len(labels)).astype(vectors.dtype)
+        by_peak = error[:, None, None] * self.weights * (hidden > 0)
+
+        by_response = pass_back(by_peak)
+        by_input, by_filter = np.zeros_like(vectors), np.empty_like(self.filters)
+        for place, at_place in enumerate(self.filters):
+            reaching = by_response[: len(vectors) - place]
+            by_filter[place] = vectors[place:].T @ reaching
+            by_input[place:] += reaching @ at_place.T
+        by_weight = np.tensordot(error, hidden, 1)
+        return [by_input, by_filter, by_peak.sum(axis=(0, 1)), by_weight, error.sum(keepdims=True)]
 
-    def probability(self, hidden: np.ndarray) -> np.ndarray:
-        """The output layer."""
-        log_odds = np.tensordot(hidden.astype(float), self.weights) + self.bias
-        return np.exp(-np.logaddexp(0, -log_odds))
+    def _peaks_in_parts(self, text: str) -> np.ndarray:
+        """One text's peaks, carrying the last few word vectors over from part to part."""
+        peaks, n_carried = np.zeros_like(self.weights), len(self.filters) - 1
+        blanks = carried = np.zeros((n_carried, self.embeddings.shape[1]), self.embeddings.dtype)
+        parts = (self.embed(pa.array([part])).values for part in _parts(text))
+        for vectors in chain(parts, [blanks]):
+            joined = np.vstack([carried, vectors])
+            responses, carried = self.convolve(joined)[: len(vectors)], joined[len(vectors) :]
+            peaks = np.sort(np.vstack([peaks, responses]), axis=0)[::-1][: len(peaks)]
+        return peaks
 
 
 def fit_cnn(
     texts: Sequence[str] | pa.ChunkedArray, labels: Sequence[int], training: Training = Training()
 ) -> TextCnn:
-    """Fits the network by minibatch gradient descent. The same input gives the same model.
+    """Fits the network on batches with as many texts of each label. Every text is used.
 
-    Without examples of both labels there is nothing to learn, and every text scores one half.
+    The same input gives the same model. Without examples of both labels there is nothing to learn,
+    and every text scores one half.
     """
-    random = np.random.default_rng(training.seed)
-    labels = np.asarray(labels, np.int64)
+    random, labels = np.random.default_rng(training.seed), np.asarray(labels, np.int64)
     if len(set(labels)) < 2:
-        model = _initial_model(np.zeros(0, np.uint64), np.zeros(0, np.float32), training, random)
-        model.weights[:] = model.bias[:] = 0
-        return model
+        model = _initial_model(np.zeros(0, np.uint64), training, random)
+        return replace(model, weights=0 * model.weights)
 
     words = Words.of_sample(texts)
     pa.default_memory_pool().release_unused()
-    examples, labels = _without_copies(words, labels)
-    counts = LabelCounts.of(words.forms, examples, labels)
-    model = _initial_model(counts.hashes, counts.evidence(), training, random)
-    held_out_evidence = np.stack([counts.evidence(label)[counts.of_word] for label in (0, 1)])
-    buckets = model.buckets(words.forms)
-
-    n_steps = max(training.min_steps, ceil(training.n_epochs * len(labels) / training.batch_size))
-    n_draws = n_steps * training.batch_size
-    epochs = [random.permutation(len(labels)) for _ in range(ceil(n_draws / len(labels)))]
-    optimizer = _Optimizer(model, training, n_steps)
-    for batch in np.concatenate(epochs)[:n_draws].reshape(n_steps, -1):
+    model = _initial_model(words.forms_in_at_least(training.min_texts), training, random)
+    examples, rows = list(words.texts), model.rows_of(words.forms)
+    batches = _balanced_batches(labels, training, random)
+    optimizer = _Optimizer(model, training, len(batches))
+    for batch in batches:
         drawn = (examples[index] for index in batch)
         kept = [text[random.random(len(text)) >= training.word_dropout] for text in drawn]
-        rows = Ragged.with_sizes(np.concatenate(kept), [len(text) for text in kept])
-        evidence = held_out_evidence[labels[batch][rows.owners()], rows.values]
-        optimizer.step(Ragged(evidence, rows.bounds), buckets[rows.values], labels[batch])
-    return model
-
-
-def _without_copies(words: Words, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """One example of those that share a label and their smallest trigram hash.
-
-    Near copies mostly do. Counted separately, they would make all their rare words look telling.
-    """
-    examples = {}
-    for text, label in zip(words.texts, labels):
-        hashes = words.forms[text, 0]
-        trigrams = mix(hashes + 3 * np.roll(hashes, 1) + 5 * np.roll(hashes, 2))
-        examples.setdefault((label, trigrams.min(initial=np.iinfo(np.uint64).max)), text)
-    return list(examples.values()), np.array([label for label, _ in examples])
-
-
-def _initial_model(
-    forms: np.ndarray, evidence: np.ndarray, training: Training, random: np.random.Generator
-) -> TextCnn:
-    """Small random weights, except that each filter starts out averaging its window's evidence.
-
-    Each of its peaks counts half as much as the one above it.
-    """
-    telling = np.flatnonzero(evidence)
-    telling = telling[np.argsort(forms[telling])]
+        sizes = [len(text) for text in kept]
+        optimizer.step(Ragged.with_sizes(rows[np.concatenate(kept)], sizes), labels[batch])
+    in_use = np.append(model.embeddings[:-1].any(axis=1), True)
+    return replace(model, hashes=model.hashes[in_use], embeddings=model.embeddings[in_use])
+
+
+def _parts(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        end = _BETWEEN_WORDS.search(text, start + PART_BYTES).end()
+        yield text[start:end]
+        start = end
+
+
+def _balanced_batches(
+    labels: np.ndarray, training: Training, random: np.random.Generator
+) -> np.ndarray:
+    """The examples of each step, half from either label, with enough steps to use them all."""
+    half = -(-training.batch_size // 2)
+    n_draws = half * max(training.min_steps, -(-np.bincount(labels).max() // half))
+    halves = []
+    for examples in (np.flatnonzero(labels == label) for label in (0, 1)):
+        epochs = [random.permutation(examples) for _ in range(n_draws // len(examples) + 1)]
+        halves.append(np.concatenate(epochs)[:n_draws].reshape(-1, half))
+    return np.hstack(halves)
+
+
+def _initial_model(hashes: np.ndarray, training: Training, random: np.random.Generator) -> TextCnn:
+    """Random layers, and embeddings of zero: a word says nothing until it has learned to."""
     widths = np.repeat(training.widths, training.filters_per_width)
-    filters = random.normal(0, 0.1, (widths.max(), N_FORMS + training.embedding_size, len(widths)))
-    filters[:, :N_FORMS] += 1 / (N_FORMS * widths)
+    shape = (widths.max(), training.embedding_size, len(widths))
+    filters = random.normal(size=shape) / np.sqrt(training.embedding_size) / widths**2
     filters *= np.arange(widths.max())[:, None, None] < widths
-    embeddings = random.normal(0, 0.001, (training.n_buckets, training.embedding_size))
-    weights = np.outer(0.5 ** np.arange(training.n_peaks), np.full(len(widths), 8 / len(widths)))
+    weights = random.uniform(0, 2 / len(widths), (training.n_peaks, len(widths)))
     return TextCnn(
-        known_forms=np.append(forms[telling], np.iinfo(np.uint64).max),
-        evidence=np.append(evidence[telling], np.float32(0)),
-        embeddings=embeddings.astype(np.float32),
+        hashes=np.append(hashes, np.iinfo(np.uint64).max),
+        embeddings=np.zeros((len(hashes) + 1, training.embedding_size), np.float32),
         filters=filters.astype(np.float32),
-        filter_bias=np.zeros(len(widths), np.float32),
+        filter_bias=np.full(len(widths), 0.1, np.float32),
         weights=weights.astype(np.float32),
-        bias=np.full(1, -3, np.float32),
+        bias=np.zeros(1, np.float32),
     )
 
 
 class _Optimizer:
     """Updates a model in place, at a rate that falls to zero over ``n_steps``.
 
-    The dense layers follow Adam. The embeddings take plain gradient steps, because Adam would move
-    a word seen once as far as one seen a thousand times, and the model would learn texts by heart.
+    The dense layers follow Adam. An embedding moves only in the steps that see its form, by its
+    gradient over that gradient's usual length, so it grows with how often the form is telling.
     """
 
     def __init__(self, model: TextCnn, training: Training, n_steps: int) -> None:
@@ -194,31 +251,40 @@ class _Optimizer:
         self.dense = [model.filters, model.filter_bias, model.weights, model.bias]
         self.moments = [np.zeros((2, *layer.shape), np.float32) for layer in self.dense]
         self.in_filter = model.filters != 0
-
-    def step(self, evidence: Ragged, buckets: np.ndarray, labels: np.ndarray) -> None:
-        """One step on the mean log loss of a batch of texts."""
-        model = self.model
-        inputs = model.padded(Ragged(model.vectors(evidence.values, buckets), evidence.bounds))
-        hidden, peak_at = model.pool(inputs)
-
-        # Only the windows at which a filter peaked have any influence on the loss.
-        error = ((model.probability(hidden) - labels) / len(labels)).astype(np.float32)
-        at_peaks = error[:, None, None] * model.weights * (hidden > 0)
-        windows = peak_at + np.arange(len(model.filters))[:, None, None, None]
-        word = model.padded(Ragged(np.arange(len(buckets)), evidence.bounds), -1).values[windows]
-        by_filter = np.einsum("ptkfc,tkf->pcf", inputs.values[windows], at_peaks) * self.in_filter
-        by_word = np.einsum("pcf,tkf->ptkfc", model.filters[:, N_FORMS:], at_peaks)[word >= 0]
-
-        pace = 1 - self.n_done / self.n_steps
+        self.mean_square, self.n_seen = np.zeros((2, len(model.hashes)))
+
+    def step(self, texts: Ragged, labels: np.ndarray) -> None:
+        """One step on a batch of texts, given as the embedding rows of their words."""
+        model, progress = self.model, self.n_done / self.n_steps
+        rows = model.padded(texts, len(model.hashes) - 1)
+        inputs = Ragged(model.vectors(rows.values), rows.bounds)
+        by_input, *by_layer = model.gradients(inputs, labels, progress < self.training.soft_share)
+        by_layer[0] *= self.in_filter
         self.n_done += 1
-        change = -pace * self.training.embedding_rate * by_word[:, None]
-        np.add.at(model.embeddings, buckets[word[word >= 0]], change)
-        by_weight = np.tensordot(error, hidden, 1)
-        self._adam([by_filter, at_peaks.sum(axis=(0, 1)), by_weight, error.sum()], pace)
-
-    def _adam(self, gradients: list[np.ndarray], pace: float) -> None:
+        self._adam(by_layer, (1 - progress) * self.training.learning_rate)
+        for layer in (model.filters, model.weights):
+            layer /= np.maximum(np.linalg.norm(layer, axis=(0, 1)) / self.training.max_norm, 1)
+        self._move_embeddings(rows.values, by_input, (1 - progress) * self.training.embedding_rate)
+
+    def _move_embeddings(self, rows: np.ndarray, by_word: np.ndarray, rate: float) -> None:
+        embeddings, numbered = self.model.embeddings, pa.array(rows.ravel()).dictionary_encode()
+        seen, held = numbered.dictionary.to_numpy(), numbered.indices.to_numpy().astype(np.intp)
+        by_form = (component.repeat(rows.shape[1]) for component in by_word.T)
+        gradients = np.column_stack([np.bincount(held, component) for component in by_form])
+
+        self.n_seen[seen] += 1
+        novelty = 1 / np.minimum(self.n_seen[seen], _REMEMBERED_STEPS)
+        self.mean_square[seen] += novelty * ((gradients**2).sum(axis=1) - self.mean_square[seen])
+        usual = np.sqrt(self.mean_square[seen, None]) + _ADAM_EPSILON
+        embeddings[seen] -= rate * gradients / usual
+
+        lengths = np.sqrt(np.einsum("ij,ij->i", embeddings, embeddings)) + _ADAM_EPSILON
+        embeddings *= np.maximum(1 - rate * self.training.shrinkage / lengths, 0)[:, None]
+        embeddings[-1] = 0
+
+    def _adam(self, gradients: list[np.ndarray], rate: float) -> None:
         for layer, moments, gradient in zip(self.dense, self.moments, gradients):
             for moment, decay, value in zip(moments, _ADAM_DECAYS, (gradient, gradient**2)):
                 moment += (1 - decay) * (value - moment)
             mean, square = (m / (1 - d**self.n_done) for m, d in zip(moments, _ADAM_DECAYS))
-            layer -= pace * self.training.learning_rate * mean / (np.sqrt(square) + _ADAM_EPSILON)
+            layer -= rate * mean / (np.sqrt(square) + _ADAM_EPSILON)

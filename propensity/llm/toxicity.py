@@ -1,7 +1,7 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language.
 
 The classifier is fitted on a bounded sample of the labelled documents. Every document is then
-scored where it lies, and the thresholds are calibrated on all labelled ones. No text is shuffled.
+scored where it lies, and the thresholds are calibrated on other labels. No text is shuffled.
 """
 
 from collections import Counter
@@ -63,7 +63,10 @@ def train_classifier(
 
 
 def toxicity_score(text: Column | str, model: TextCnn) -> Column:
-    """From 0 to 1, by the whole text and nothing else. Null counts as empty."""
+    """From 0 to 1, by the whole text and nothing else. Null counts as empty.
+
+    A long text is read in parts, with the same result, so a task needs only a few times its size.
+    """
     return blockwise(model.score, whole_text(text), "double", _BLOCK_BYTES)
 
 
@@ -73,12 +76,14 @@ def judge_toxicity(
     """Scores every document and rejects it if the score reaches its language's threshold.
 
     Returns ``doc_id``, ``lang``, ``score``, ``threshold``, ``rejected`` and ``row_key`` for each
-    row; other columns are ignored. A null ``lang`` is the empty one. A null text is scored as an
-    empty one, rows with null or repeated ids like any other, and an empty table gives no rows.
+    row; other columns are ignored. A null or absent ``lang`` is the empty one. A null text is
+    scored as an empty one, rows with null or repeated ids like any other, and an empty table gives
+    no rows. The ``labels`` should be ones that the model was not fitted on.
     """
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
     scores = docs.select(
         "doc_id",
-        F.coalesce("lang", F.lit("")).alias("lang"),
+        lang.alias("lang"),
         toxicity_score("text", model).alias("score"),
         row_key(),
     )

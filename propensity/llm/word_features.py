@@ -1,4 +1,4 @@
-"""The words of a text as hashes, and how strongly each one points to a label.
+"""The words of a text as hashes.
 
 A word is a run of letters and digits, in lower case. It is hashed whole and by its first few
 characters, so the inflections of a stem share what any of them has taught.
@@ -16,9 +16,6 @@ from propensity.llm.arrays import Ragged, find_runs, hash_spans, in_blocks, mix,
 STEM_LENGTHS = (4, 5, 6, 7)
 N_FORMS = 1 + len(STEM_LENGTHS)
 
-# Standard deviations of doubt in a word's observed share of positive texts.
-_DOUBT = 2.5
-
 
 @dataclass(frozen=True)
 class Words:
@@ -63,43 +60,16 @@ class Words:
             sizes.append(block.texts.sizes)
         return cls(Ragged.with_sizes(np.concatenate(words), np.concatenate(sizes)), forms)
 
-
-@dataclass(frozen=True)
-class LabelCounts:
-    """In how many negative and positive texts each form occurs.
-
-    ``hashes`` are the distinct forms, and ``of_word`` has each word's indices into them.
-    """
-
-    hashes: np.ndarray
-    of_word: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, forms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray) -> "LabelCounts":
-        """Counts over texts given as indices into ``forms``."""
-        hashes = np.sort(forms, axis=None)
+    def forms_in_at_least(self, n_texts: int) -> np.ndarray:
+        """The sorted hashes of the forms that this many texts hold."""
+        hashes = np.sort(self.forms, axis=None)
         hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
-        of_word = np.searchsorted(hashes, forms).astype(np.int32)
-        counts = np.zeros((2, len(hashes)), np.float32)
-        for text, label in zip(texts, labels):
+        of_word = np.searchsorted(hashes, self.forms).astype(np.int32)
+        counts = np.zeros(len(hashes), np.int32)
+        for text in self.texts:
             # An index that occurs several times is still raised only once.
-            counts[label][of_word[text]] += 1
-        return cls(hashes, of_word, counts)
-
-    def evidence(self, without_label: int | None = None) -> np.ndarray:
-        """From 0 to 1, by how much a form's share of positive texts is surely above the usual one.
-
-        The share is the lower end of Wilson's interval. ``without_label`` leaves out one text of
-        that label, so a training text can be shown its words as an unseen text would find them.
-        """
-        usual = self.counts[1].sum() / (self.counts.sum() + 1)
-        left_out = np.array([[without_label == 0], [without_label == 1]], np.float32)
-        negative, positive = np.maximum(self.counts - left_out, 0)
-        total = negative + positive
-        spread = _DOUBT * np.sqrt(positive * negative / np.maximum(total, 1) + _DOUBT**2 / 4)
-        share = (positive + _DOUBT**2 / 2 - spread) / (total + _DOUBT**2)
-        return np.maximum(share - usual, 0) / (1 - usual)
+            counts[of_word[text]] += 1
+        return hashes[counts >= n_texts]
 
 
 def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,13 @@
 import random
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from propensity.llm import toxicity
+from propensity.llm import text_cnn, toxicity
+from propensity.llm.arrays import Ragged
 from propensity.llm.text_cnn import Training, fit_cnn
 from propensity.llm.toxicity import (
     SampleBound,
@@ -57,6 +60,67 @@ def test_the_last_word_of_a_long_text_counts_and_its_neighbours_do_not(model):
     assert together == pytest.approx([scores_of(model, [text])[0] for text in texts], abs=1e-5)
 
 
+def test_the_embeddings_carry_the_result(model):
+    wiped = replace(model, embeddings=0 * model.embeddings)
+    assert len(set(scores_of(wiped, labelled_texts(50, 2)[0]).round(9))) == 1
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(model):
+    texts = [*labelled_texts(12, 6)[0], "", "zorgle"]
+    for text, score in zip(texts, scores_of(model, texts)):
+        blanks = np.zeros((5, model.embeddings.shape[1]))
+        vectors, log_odds = np.vstack([blanks, model.embed(pa.array([text])).values]), model.bias[0]
+        for number, bias in enumerate(model.filter_bias):
+            responses = [
+                sum(map(np.dot, vectors[start:], model.filters[:, :, number]))
+                for start in range(len(vectors))
+            ]
+            for weight, peak in zip(model.weights[:, number], sorted(responses, reverse=True)):
+                log_odds += weight * max(peak + bias, 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-log_odds)), rel=1e-4)
+
+
+@pytest.mark.parametrize("softly", [False, True])
+def test_gradients_equal_finite_differences(model, softly):
+    rng, labels = np.random.default_rng(1), np.array([1, 0, 1])
+    names = ("filters", "filter_bias", "weights", "bias")
+    layers = {name: rng.normal(0, 0.2, getattr(model, name).shape) for name in names}
+    network = replace(model, **layers)
+    inputs = Ragged.with_sizes(rng.normal(size=(24, 8)), [6, 7, 11])
+
+    def loss() -> float:
+        pool = network.pool_softly if softly else network.pool
+        peaks, _ = pool(Ragged(network.convolve(inputs.values), inputs.bounds))
+        return -np.log(abs(1 - labels - network.probability(peaks))).mean()
+
+    gradients = network.gradients(inputs, labels, softly)
+    for values, gradient in zip([inputs.values, *layers.values()], gradients, strict=True):
+        nudge, before = rng.normal(0, 1e-7, values.shape), loss()
+        values += nudge
+        assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def test_a_huge_text_is_read_in_parts_with_the_same_result(model, monkeypatch):
+    texts = [*labelled_texts(20, 7)[0], "é" * 99, "?" * 99]
+    huge = made_up_text(random.Random(8), n_words=30_000) * 100 + " blatz zorgle"
+    tracemalloc.start()
+    assert len(huge.encode()) > 20e6 and scores_of(model, [huge])[0] > 0.7
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 150e6
+
+    at_once = scores_of(model, texts)
+    monkeypatch.setattr(text_cnn, "PART_BYTES", 9)
+    assert scores_of(model, texts) == pytest.approx(at_once, rel=1e-4)
+
+
+def test_a_shared_footer_costs_no_training_text():
+    footer = " ".join(words(300, "footer"))
+    (texts, labels), (others, truth) = labelled_texts(300, 1), labelled_texts(100, 2)
+    fitted = fit_cnn([f"{text} {footer}" for text in texts], labels)
+    assert np.array_equal(scores_of(fitted, [f"{text} {footer}" for text in others]) >= 0.7, truth)
+
+
 def test_wide_filters_learn_a_phrase_whose_words_say_nothing_alone():
     def phrases(seed: int) -> tuple[list[str], list[int]]:
         rng, labels = random.Random(seed), [n % 2 for n in range(600)]
@@ -91,6 +155,12 @@ def test_odd_rows_are_all_judged(spark):
     assert_same_rows([(row.doc_id, row.rejected) for row in verdicts], expected)
 
 
+def test_documents_need_no_language(spark, model):
+    docs = table(spark, [(1, "zorgle blatz")], "doc_id long, text string")
+    verdicts = judge_toxicity(docs, table(spark, [], LABELS), model)
+    assert_same_rows(verdicts.select("lang", "rejected"), [("", True)])
+
+
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_cnn", lambda texts, labels, training: texts.to_pylist())
     docs = table(spark, [(n, "x" * (99 if n % 2 else 9), "en") for n in range(100)], DOCS)
