@@ -5,10 +5,12 @@
    *pivot*, are merged into one *circle*, so a pair that meets in many bands is looked at once.
 3. A circle is dealt into small tiles, each with the pivot. A task compares the full sets in a tile
    and returns only a spanning forest. For a circle that fits one tile, that is all.
-4. In a larger circle most members are by now in one component. Those outside it are compared with
-   all the others, tile against tile, after setting aside the documents that provably cannot reach
-   the threshold. So no bucket is capped, and no table of pairs is ever built.
-5. The groups are the connected components of all links.
+4. In a larger circle most members are by now in one component. Those outside it are screened
+   against the others in their buckets, tile against tile, by parity bitmaps that are some twenty
+   times smaller than the sets and rule out only what provably cannot reach the threshold.
+5. The pairs that pass connect the documents into disjoint groups of suspects, and only those are
+   compared on their full sets. So no bucket is capped, and no table of pairs is ever built.
+6. The groups are the connected components of all links.
 """
 
 from dataclasses import dataclass
@@ -21,6 +23,7 @@ from propensity.errors import InvalidInputError
 from propensity.llm.arrays import blockwise
 from propensity.llm.components import EDGE_SCHEMA, connected_components
 from propensity.llm.documents import row_key, whole_text
+from propensity.llm.parity_filter import BITMAP_SCHEMA, parity_bitmaps, screen
 from propensity.llm.shingles import (
     SKETCH_TYPE,
     TALLY_SCHEMA,
@@ -31,18 +34,22 @@ from propensity.llm.shingles import (
 from propensity.llm.skew import lookup
 from propensity.sources.storage import scratch_folder, stored
 
+_TILE = ["group", "low", "high"]
+
 
 @dataclass(frozen=True)
 class Tiling:
     """How much one comparison holds in memory. It changes the plan and not which pairs are found.
 
     Documents are dealt into blocks of about ``first_docs`` in step 3 and ``second_docs`` in step
-    4, or fewer if they would hold more than ``shingles``.
+    5, or fewer if they would hold more than ``shingles``. A block of bitmaps in step 4 stands for
+    ``screened_factor`` times as much.
     """
 
     first_docs: int = 64
     second_docs: int = 512
     shingles: int = 1 << 20
+    screened_factor: int = 16
 
 
 def find_near_duplicates(
@@ -105,7 +112,11 @@ class _Search:
         if crowded.isEmpty():
             return components
         contenders = self._contenders(crowded, components, sets)
-        more_links = self._store(self._remaining_links(contenders, sets))
+        passed = self._store(self._screen(contenders, sets))
+        if passed.isEmpty():
+            return components
+        suspects = self._suspects(contenders, passed)
+        more_links = self._store(self._link_tiles(self._seats(suspects), sets, _TILE))
         if more_links.isEmpty():
             return components
         return connected_components(components.union(more_links), self.folder)
@@ -119,19 +130,26 @@ class _Search:
         return lookup(copies, originals, "set_digest", "n_copies").select("node", "parent")
 
     def _circle_members(self, distinct: DataFrame) -> DataFrame:
-        """A row per ``pivot`` and member, with the circle's ``n_blocks`` and ``smallest`` set."""
+        """A row per ``pivot`` and member, with its ``buckets`` there.
+
+        Each row also has the circle's ``n_blocks`` and the size of its ``smallest`` set.
+        """
         entries = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
         buckets = self._store(
             entries.groupBy("bucket")
             .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
             .where(F.col("size") > 1)
         )
-        members = lookup(entries, buckets, "bucket", "size").select("pivot", "doc_id", "n_shingles")
-        members = self._store(members.distinct())
+        members = self._store(
+            lookup(entries, buckets, "bucket", "size")
+            .groupBy("pivot", "doc_id", "n_shingles")
+            .agg(F.collect_list("bucket").alias("buckets"))
+        )
+        load = self.tiling.first_docs, self.tiling.shingles
         circles = self._store(
             members.groupBy("pivot").agg(
                 F.count("*").alias("size"),
-                self._n_blocks(F.col("n_shingles"), self.tiling.first_docs).alias("n_blocks"),
+                _n_blocks(F.count("*"), F.sum("n_shingles"), *load).alias("n_blocks"),
                 F.min("n_shingles").alias("smallest"),
             )
         )
@@ -154,32 +172,15 @@ class _Search:
         return self._link_tiles(seats, sets, ["pivot", "block"])
 
     def _contenders(self, crowded: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-        """The members of large circles that could have a link, each with a ``home``.
-
-        A circle's home is its largest component. Circles with the same home are merged, because
-        the bands of one large group give many circles with much the same members.
-        """
+        """The members of large circles that could have a link, with each bucket as a ``group``."""
         shared = self._shared_counts(crowded, sets)
         least_union = F.col("n_shingles") + F.greatest("smallest", "shared") - F.col("shared")
-        able = self._store(
+        return self._store(
             _with_component(crowded, components)
             .join(shared, "doc_id")
             .where(100 * F.col("shared") >= self.similarity.percent * least_union)
-            .select("pivot", "doc_id", "n_shingles", "node")
-        )
-        homes = self._store(
-            able.groupBy("pivot", "node")
-            .count()
-            .groupBy("pivot")
-            .agg(
-                F.max(F.struct("count", "node"))["node"].alias("home"),
-                F.sum("count").alias("size"),
-                F.count("*").alias("n_components"),
-            )
-            .where(F.col("n_components") > 1)
+            .select(F.explode("buckets").alias("group"), "doc_id", "n_shingles", "node")
         )
-        housed = lookup(able, homes, "pivot", "size")
-        return self._store(housed.select("home", "doc_id", "n_shingles", "node").distinct())
 
     def _shared_counts(self, crowded: DataFrame, sets: DataFrame) -> DataFrame:
         """How many of each member's shingles another one has too, which bounds any overlap."""
@@ -194,46 +195,71 @@ class _Search:
         balance = sizes.union(unique.select("doc_id", -F.col("n")))
         return balance.groupBy("doc_id").agg(F.sum("n").alias("shared"))
 
-    def _remaining_links(self, contenders: DataFrame, sets: DataFrame) -> DataFrame:
-        """Seats each block of outsiders with every block. Blocks of insiders need not meet."""
-        is_outside, n_docs = F.col("node") != F.col("home"), self.tiling.second_docs
-        homes = self._store(
-            contenders.groupBy("home").agg(
-                F.count("*").alias("size"),
-                self._n_blocks(F.when(is_outside, F.col("n_shingles")), n_docs).alias("n_outer"),
-                self._n_blocks(F.when(~is_outside, F.col("n_shingles")), n_docs).alias("n_inner"),
+    def _screen(self, contenders: DataFrame, sets: DataFrame) -> DataFrame:
+        """Edges that connect the documents which share a bucket and whose bitmaps allow a link."""
+        percent, wanted = self.similarity.percent, sets.join(contenders, "doc_id", "left_semi")
+        seats = self._seats(contenders, self.tiling.screened_factor)
+        tiles = seats.join(wanted.mapInArrow(parity_bitmaps, BITMAP_SCHEMA), "doc_id")
+        return tiles.groupBy(*_TILE).applyInArrow(lambda rows: screen(rows, percent), EDGE_SCHEMA)
+
+    def _suspects(self, contenders: DataFrame, passed: DataFrame) -> DataFrame:
+        """The contenders that passed the screen with anyone, each in a single ``group``."""
+        stars = connected_components(passed, self.folder)
+        groups = stars.select(F.explode(F.array("node", "parent")), "parent").distinct()
+        documents = contenders.drop("group").distinct()
+        return self._store(documents.join(groups.toDF("doc_id", "group"), "doc_id"))
+
+    def _seats(self, members: DataFrame, factor: int = 1) -> DataFrame:
+        """Seats each block of a group's outsiders with every block of the group.
+
+        The insiders are its largest component, and their blocks need not meet each other.
+        """
+        load = factor * self.tiling.second_docs, factor * self.tiling.shingles
+        largest = F.max(F.struct("n_docs", "node", "n_shingles"))
+        rest = F.sum("n_docs") - largest.n_docs, F.sum("n_shingles") - largest.n_shingles
+        groups = self._store(
+            members.groupBy("group", "node")
+            .agg(F.count("*").alias("n_docs"), F.sum("n_shingles").alias("n_shingles"))
+            .groupBy("group")
+            .agg(
+                F.sum("n_docs").alias("size"),
+                largest.node.alias("home"),
+                _n_blocks(*rest, *load).alias("n_outer"),
+                _n_blocks(largest.n_docs, largest.n_shingles, *load).alias("n_inner"),
             )
+            .where(F.col("n_outer") > 0)
         )
+        is_outside = F.col("node") != F.col("home")
         draw, n_outer, n_inner = F.xxhash64("doc_id"), F.col("n_outer"), F.col("n_inner")
         block = F.when(is_outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
         n_partners = n_outer + F.when(is_outside, n_inner).otherwise(0)
-        seats = (
-            lookup(contenders, homes, "home", "size")
+        return (
+            lookup(members, groups, "group", "size")
             .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .select(
                 "doc_id",
                 "node",
-                "home",
+                "group",
+                block.alias("block"),
                 F.least(block, "partner").alias("low"),
                 F.greatest(block, "partner").alias("high"),
             )
         )
-        return self._link_tiles(seats, sets, ["home", "low", "high"])
 
     def _link_tiles(self, seats: DataFrame, sets: DataFrame, tile: list[str]) -> DataFrame:
         similarity = self.similarity
         tiles = seats.join(sets, "doc_id").drop("doc_id").groupBy(*tile)
         return tiles.applyInArrow(lambda rows: similarity.link(rows), EDGE_SCHEMA)
 
-    def _n_blocks(self, n_shingles: Column, docs_per_block: int) -> Column:
-        """An aggregate: the blocks needed for the documents whose ``n_shingles`` is not null."""
-        n_docs, load = F.count(n_shingles), F.sum(n_shingles) / self.tiling.shingles
-        return F.least(n_docs, F.ceil(F.greatest(n_docs / docs_per_block, load)))
-
     def _store(self, rows: DataFrame) -> DataFrame:
         return stored(rows, self.folder)
 
 
+def _n_blocks(n_docs: Column, n_shingles: Column, most_docs: int, most_shingles: int) -> Column:
+    """How many blocks some documents need, so that each holds about the most that it should."""
+    return F.least(n_docs, F.ceil(F.greatest(n_docs / most_docs, n_shingles / most_shingles)))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Adds ``node``, the smallest id in the component of each ``doc_id``."""
     joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from propensity.llm.arrays import Ragged
 from propensity.llm.components import EDGE_SCHEMA, connected_components
-from propensity.llm.near_duplicates import Tiling, find_near_duplicates
+from propensity.llm.near_duplicates import Tiling, _Search, find_near_duplicates
+from propensity.llm.parity_filter import parity_bitmaps, screen
 from propensity.llm.shingles import Similarity, fast_similarity_sketch, intersection_sizes
 from propensity.llm.skew import lookup
 from propensity.sources.small_tables import small_table
@@ -41,7 +42,7 @@ def variants(count: int, n_words: int, most_edits: int, seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(first_docs=2, second_docs=9, shingles=900)])
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(2, 9, shingles=900, screened_factor=2)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, many_partitions, tiling):
     story = words(400, "chain")
     texts = variants(150, 120, 6, 1) + variants(90, 36, 3, 2) + [prose(40, "copy")] * 120
@@ -53,6 +54,40 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, many_partitions, tilin
     assert_same_rows(found.drop("row_key"), brute_force(rows))
 
 
+def test_pages_from_one_template_are_screened_instead_of_compared(spark, monkeypatch):
+    rng, template = random.Random(6), words(399, "template")
+    slots = [rng.choices("xyz", k=40) for _ in range(600)]
+    slots += [rng.choices("xyz", k=15) + own[15:] for own in slots[:20]]
+    rows = [
+        (n, " ".join(word if at % 10 else own[at // 10] for at, word in enumerate(template)))
+        for n, own in enumerate(slots)
+    ]
+    link_tiles, n_sets = _Search._link_tiles, []
+
+    def counting_sets(search, seats, *rest):
+        n_sets.append(seats.count())
+        return link_tiles(search, seats, *rest)
+
+    monkeypatch.setattr(_Search, "_link_tiles", counting_sets)
+    found = find_near_duplicates(documents(spark, rows))
+    assert_same_rows(found.drop("row_key"), brute_force(rows))
+    assert n_sets[0] <= 33 * len(rows) and sum(n_sets[1:]) < len(rows) / 10
+
+
+def test_the_screen_passes_every_similar_pair_at_any_size():
+    rng = np.random.default_rng(7)
+
+    def passes(one: np.ndarray, other: np.ndarray) -> bool:
+        (maps,) = parity_bitmaps([pa.record_batch({"doc_id": [1, 2], "shingles": [one, other]})])
+        tile = {**maps.to_pydict(), "node": [1, 2], "block": [0, 1], "low": [0, 0], "high": [1, 1]}
+        return len(screen(pa.table(tile), 75)) == 1
+
+    for size in [*range(4, 300, 4), 2048, 2400, 50_000]:
+        whole = rng.integers(-(2**63), 2**63, size)
+        assert passes(whole, whole[size // 4 :]) and passes(whole[size // 4 :], whole)
+        assert size < 100 or not passes(whole[size // 4 :], whole[: -size // 4])
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = words(60_000, "long")
     texts = [*ODD_TEXTS, None, "", "A", "Ünï x", "ünï x", "a b c d", "a b c d e", "A\tB c\nd  E"]
