@@ -1,6 +1,8 @@
 """Chat formatting by prefix-target expansion: one training example for every assistant turn.
 
-Everything here is a built-in Spark expression, and the turns are shuffled once.
+Everything here is a built-in Spark expression. The turns are shuffled once, a conversation is
+rendered once, and its examples are cut from that text. Only a conversation whose examples are too
+much for one task is shuffled again, to share them out.
 """
 
 import re
@@ -9,9 +11,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensity.concurrency import parallelism
 from propensity.errors import InvalidInputError
 from propensity.llm.documents import whole_text
 
+CHARS_PER_TASK = 32_000_000
+
 _MARKER = re.compile(r"<[^<>\\]+>")
 
 
@@ -74,6 +79,7 @@ def expand_replies(
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    chars_per_task: int = CHARS_PER_TASK,
 ) -> DataFrame:
     """One example per reply, with all earlier turns as context and only that reply trainable.
 
@@ -86,7 +92,8 @@ def expand_replies(
     A null role or text is empty. Turns are ordered by ``turn`` with nulls last, then by role and
     text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation.
     An empty table gives no examples. Nothing is truncated, so a conversation has to fit in one
-    row, and its examples together grow with the square of its length.
+    row. Its examples together grow with the square of its length; beyond ``chars_per_task`` they
+    are made by several tasks and marked ``is_spread``.
     """
     cleaned = turns.select(
         "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
@@ -94,25 +101,48 @@ def expand_replies(
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))
-    prefixes = cleaned.select(
+    rendered = template.render(role, text)
+    numbered = cleaned.select(
         "conv_id",
+        rendered.alias("rendered"),
         F.row_number().over(in_order).cast("long").alias("n_turns"),
-        F.array_join(F.collect_list(template.render(role, text)).over(so_far), "").alias("text"),
+        F.sum(F.length(rendered)).over(so_far).cast("int").alias("end"),
         F.when(F.col("role") == trained_role, F.length(text)).alias("reply_length"),
         F.lead("role").over(in_order).isNull().alias("is_whole"),
     )
     wanted = F.col("reply_length").isNotNull() | (F.col("is_whole") & F.lit(keep_unanswered))
-    loss_length = F.zeroifnull("reply_length")
-    return prefixes.where(wanted).select(
+    cut = F.struct("n_turns", "end", F.zeroifnull("reply_length").alias("loss_length"), "is_whole")
+    in_turn = F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))["rendered"]
+    conversations = numbered.groupBy("conv_id").agg(
+        F.array_join(in_turn, "").alias("whole"),
+        F.sort_array(F.collect_list(F.when(wanted, cut))).alias("cuts"),
+        F.ceil(F.sum(F.when(wanted, F.col("end"))) / chars_per_task).alias("n_shares"),
+    )
+    cuts = _shared_out(conversations).select("conv_id", "whole", "is_spread", F.inline("cuts"))
+    return cuts.select(
         "conv_id",
         "n_turns",
-        "text",
-        (F.length("text") - len(template.closing) - loss_length).alias("loss_start"),
-        loss_length.alias("loss_length"),
+        F.substring("whole", 1, F.col("end")).alias("text"),
+        (F.col("end") - len(template.closing) - F.col("loss_length")).alias("loss_start"),
+        "loss_length",
         "is_whole",
+        "is_spread",
     )
 
 
+def _shared_out(conversations: DataFrame) -> DataFrame:
+    """Deals the ``cuts`` of a conversation with several shares to as many copies of it."""
+    n_shares = F.least("n_shares", F.size("cuts"))
+    copies = (
+        conversations.where(n_shares > 1)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+        .withColumn("cuts", F.filter("cuts", lambda _, at: at % n_shares == F.col("share")))
+        .repartition(parallelism(conversations.sparkSession), "conv_id", "share")
+    )
+    together = conversations.where(n_shares == 1).withColumn("is_spread", F.lit(False))
+    return together.union(copies.drop("share").withColumn("is_spread", F.lit(True)))
+
+
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Reads formatted examples back into digests that can be compared with the source turns.
 
@@ -121,6 +151,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     ``loss_sha256`` of the unescaped text under all loss masks, in order; and ``formatted_chars``
     over all of its ``n_examples``.
     """
+    # Apart from the spread ones, a conversation's examples are still together and need no shuffle.
+    together, spread = (examples.where(F.col("is_spread") == flag) for flag in (False, True))
+    return _audit(together, template).union(_audit(spread, template))
+
+
+def _audit(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_length"))
     read_back = examples.select(
         "conv_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
 from propensity.llm.chat import ChatTemplate, audit_examples, expand_replies
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -72,10 +72,36 @@ def test_escaping_removes_every_marker_and_can_be_undone(spark):
         assert restored == text
 
 
-def test_formatting_is_one_shuffle_without_python(spark, data_dir):
-    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
-    plan = plan_of(audit_examples(expand_replies(turns)), "simple")
-    assert plan.count("Exchange") == 1
+def expanded_literally(turns: list[tuple]) -> list[tuple]:
+    def escape(text: str | None) -> str:
+        return re.sub(r"<(?=\\*(turn|text|/turn)>)", r"<\\", text or "")
+
+    examples = []
+    for conv_id, own in itertools.groupby(turns, lambda turn: turn[0]):
+        so_far = ""
+        for n_turns, (_, _, role, text) in enumerate(own, start=1):
+            context = f"{so_far}<turn>{escape(role)}<text>"
+            so_far = f"{context}{escape(text)}</turn>\n"
+            if role == "assistant":
+                examples.append((conv_id, n_turns, sha256(so_far), len(context), len(escape(text))))
+    return examples
+
+
+def test_every_example_is_right_and_a_long_conversation_is_shared_between_tasks(spark):
+    turns = TURNS + [(4, n, ["user", "assistant"][n % 2], f"é{n}") for n in range(4000)]
+    turns += [(5, n, "assistant" if n == 40_000 else "user", "and") for n in range(40_001)]
+    examples = expand_replies(table(spark, turns, SCHEMA), chars_per_task=10**7)
+    shown = ["conv_id", "n_turns", F.sha2("text", 256), "loss_start", "loss_length"]
+    rows = examples.select(*shown, F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:-1] for row in rows], expanded_literally(turns))
+    assert len({row.task for row in rows if row.conv_id == 4}) >= 3
+
+
+def test_the_turns_are_shuffled_once_and_without_python(spark, data_dir):
+    audit = audit_examples(expand_replies(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+    audit.collect()
+    plan = plan_of(audit, "simple").partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
     assert not re.search("Python|Arrow", plan)
 
 
