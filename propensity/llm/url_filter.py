@@ -4,8 +4,12 @@ All rules are laid end to end in one bit vector of several 64-bit words, one bit
 position. Reading a byte advances every rule at once by a shift and two masks: Shift-And with
 self-loops, as in Navarro and Raffinot, "Flexible Pattern Matching in Strings" (2002). The time is
 linear in the URL, whatever the wildcards, and nothing is shuffled.
+
+A long list is divided between automata of bounded size, of which a task holds one at a time. Rules
+that name their site are then filed under it, so a URL meets few automata however long the list is.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.errors import InvalidInputError, TooLargeError
+from propensity.errors import InvalidInputError
 from propensity.llm.arrays import Ragged, blockwise
 from propensity.llm.documents import whole_text
 
 ALLOW, BLOCK = "allow", "block"
-# The masks travel to every task and take 64 bytes per pattern position.
-MAX_POSITIONS = 1_000_000
+# The masks of an automaton take 64 bytes per pattern position.
+POSITIONS_PER_AUTOMATON = 1 << 14
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -78,33 +82,26 @@ class GlobAutomaton:
     glob's first ``/`` does not match a ``/``.
     """
 
-    def __init__(self, globs: Sequence[bytes]) -> None:
-        sizes = np.array([1 + len(glob) - glob.count(b"*") for glob in globs], np.int64)
-        self.last_bits = np.cumsum(sizes) - 1
-        n_words = sizes.sum() // 64 + 1
+    def __init__(self, globs: Ragged) -> None:
+        data, owners, numbers = globs.values, globs.owners(), np.arange(len(globs))
+        is_star, is_single = data == ord("*"), data == ord("?")
+        n_read, n_slashes = (np.append(0, np.cumsum(hits)) for hits in (~is_star, data == ord("/")))
+        bits, in_path = n_read[1:] + owners, n_slashes[1:] > n_slashes[globs.bounds[owners]]
+        self.last_bits = n_read[globs.bounds[1:]] + numbers
+        n_words = (n_read[-1] + len(globs)) // 64 + 1
+
+        def mask(chosen: np.ndarray) -> np.ndarray:
+            flags = np.bincount(chosen, minlength=64 * n_words) > 0
+            return np.packbits(flags, bitorder="little").view("<u8")
+
+        self.initial, self.final = mask(n_read[globs.bounds[:-1]] + numbers), mask(self.last_bits)
         self.enters, self.stays = np.zeros((2, 256, n_words), np.uint64)
-        self.initial, self.final = np.zeros((2, n_words), np.uint64)
-        for glob, first_bit in zip(globs, (self.last_bits + 1 - sizes).tolist()):
-            self._add(glob, first_bit)
-
-    def _add(self, glob: bytes, bit: int) -> None:
-        def mark(mask: np.ndarray, *symbols: np.ndarray | int) -> None:
-            mask[(*symbols, bit // 64)] |= np.uint64(1 << bit % 64)
-
-        mark(self.initial)
-        wild = _HOST_BYTES
-        for byte in glob:
-            if byte == ord("*"):
-                mark(self.stays, wild)
-                continue
-            bit += 1
-            if byte == ord("?"):
-                mark(self.enters, np.setdiff1d(wild, _CONTINUATION_BYTES))
-                mark(self.stays, _CONTINUATION_BYTES)
-            else:
-                mark(self.enters, byte)
-                wild = _ANY_BYTE if byte == ord("/") else wild
-        mark(self.final)
+        words, places = np.divmod(bits[~is_star & ~is_single], 64)
+        np.bitwise_or.at(self.enters, (data[~is_star & ~is_single], words), 1 << places.view("u8"))
+        for part, wild in ((~in_path, _HOST_BYTES), (in_path, _ANY_BYTE)):
+            self.stays[wild] |= mask(bits[is_star & part])
+            self.enters[np.setdiff1d(wild, _CONTINUATION_BYTES)] |= mask(bits[is_single & part])
+        self.stays[_CONTINUATION_BYTES] |= mask(bits[is_single])
 
     def first_matches(self, texts: Ragged) -> np.ndarray:
         """For each text the index of the first glob that matches, or the number of globs."""
@@ -134,6 +131,44 @@ class GlobAutomaton:
         return reached & self.final
 
 
+class RuleBook:
+    """Rules in order of precedence, on shelves by site. Shelf -1 has those for any site."""
+
+    def __init__(self, rules: Sequence[UrlRule], positions_per_automaton: int) -> None:
+        self.globs = pa.array([glob for rule in rules for glob in rule.globs()], pa.large_binary())
+        sizes = Ragged.from_arrow(self.globs).sizes
+        self.n_shelves = int(sizes.sum()) // positions_per_automaton
+        shelves = np.repeat([self._shelf(rule.globs()[0]) for rule in rules], 2)
+        self.automata = []
+        for shelf, globs in _positions_by_value(shelves).items():
+            parts = _positions_by_value(np.cumsum(sizes[globs]) // positions_per_automaton)
+            self.automata += [(shelf, globs[part]) for part in parts.values()]
+
+    def first_fits(self, canonical: pa.Array) -> np.ndarray:
+        """For each canonical URL the index of the first rule that fits, or the number of rules."""
+        first = np.full(len(canonical), len(self.globs))
+        urls = canonical.cast(pa.binary()).to_pylist() if self.n_shelves else []
+        readers = _positions_by_value(np.array([*map(self._shelf, urls)]))
+        readers[-1] = np.arange(len(canonical))
+        for shelf, globs in self.automata:
+            if (rows := readers.get(shelf)) is not None:
+                automaton = GlobAutomaton(Ragged.from_arrow(self.globs.take(globs)))
+                found = automaton.first_matches(Ragged.from_arrow(canonical.take(rows)))
+                first[rows] = np.minimum(first[rows], np.append(globs, len(self.globs))[found])
+        return first // 2
+
+    def _shelf(self, canonical: bytes) -> int:
+        """A site is the last two labels of a host, which a rule shares with every URL it fits."""
+        site = b".".join(canonical.partition(b"/")[0].rsplit(b".", 2)[-2:])
+        is_named = b"." in site and b"*" not in site and b"?" not in site
+        return zlib.crc32(site) % self.n_shelves if is_named and self.n_shelves else -1
+
+
+def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    distinct, counts = np.unique(values, return_counts=True)
+    return dict(zip(distinct, np.split(np.argsort(values, kind="stable"), np.cumsum(counts))))
+
+
 def url_host(url: Column | str) -> Column:
     """From the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     host = F.regexp_extract(whole_text(url), _URL_PARTS, 1)
@@ -145,28 +180,31 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(whole_text(url), _URL_PARTS, 2)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    default: str = ALLOW,
+    positions_per_automaton: int = POSITIONS_PER_AUTOMATON,
+) -> DataFrame:
     """Adds the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     The longest rule that fits decides; of equally long ones a block, then the first by name. With
     none, the rule is null and the verdict is ``default``. A null URL, or one without ``://``, has
     an empty host and path. A port or user name counts as part of the host. Every row is judged on
-    its own, and columns that have one of the four names are replaced.
+    its own by its whole URL, however long, so an empty table stays empty. Columns that have one of
+    the four names are replaced. ``positions_per_automaton`` changes no verdict.
     """
     if default not in (ALLOW, BLOCK):
         raise InvalidInputError(f"A verdict is {ALLOW} or {BLOCK}, not {default!r}.")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    globs = [glob for rule in ranked for glob in rule.globs()]
-    if sum(map(len, globs)) > MAX_POSITIONS:
-        raise TooLargeError(f"The rules need more than {MAX_POSITIONS:,} pattern positions.")
-    automaton = GlobAutomaton(globs)
+    book = RuleBook(ranked, positions_per_automaton)
     outcomes = pa.array(
-        [*((rule.name, rule.verdict) for rule in ranked for _ in rule.globs()), (None, default)],
+        [*((rule.name, rule.verdict) for rule in ranked), (None, default)],
         pa.struct({"rule": pa.string(), "verdict": pa.string()}),
     )
 
     def decide(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_matches(Ragged.from_arrow(canonical)))
+        return outcomes.take(book.first_fits(canonical))
 
     parts = pages.select(
         F.struct("*").alias("row"), url_host("url").alias("host"), url_path("url").alias("path")

@@ -39,7 +39,8 @@ def test_odd_urls_are_split_and_judged(spark):
     assert_same_rows(judged.select(*JUDGED), expected)
 
 
-def test_hundreds_of_wildcard_rules_decide_as_regular_expressions_do(spark):
+@pytest.mark.parametrize("positions", [1 << 14, 200])
+def test_hundreds_of_wildcard_rules_decide_as_regular_expressions_do(spark, positions):
     rng = random.Random(1)
 
     def text(symbols: str, most: int) -> str:
@@ -64,7 +65,29 @@ def test_hundreds_of_wildcard_rules_decide_as_regular_expressions_do(spark):
         expected.append((f"x://{host}{path}", host, path, *outcome))
     assert len({row[3] for row in expected}) > 30
     pages = table(spark, [row[:1] for row in expected], "url string")
-    assert_same_rows(judge_urls(pages, rules[::-1], "block").select(*JUDGED), expected)
+    assert_same_rows(judge_urls(pages, rules[::-1], "block", positions).select(*JUDGED), expected)
+
+
+def test_a_hundred_thousand_rules_decide_as_a_plain_matcher_does(spark):
+    rng = random.Random(2)
+
+    def made_up_host() -> str:
+        return rng.choice(["", "www.", "a.www."]) + f"site{rng.randrange(60_000)}.example"
+
+    paths = ["", "/", "/en/", "/en/news"]
+    verdicts = {("example", "/en/news"): "block"}
+    while len(verdicts) < 100_000:
+        verdicts[made_up_host(), rng.choice(paths)] = rng.choice(["allow", "block"])
+    expected = []
+    for host, path in ((made_up_host(), rng.choice(paths)) for _ in range(2000)):
+        hosts = [host.split(".", n)[-1] for n in range(4)]
+        fits = [(h, p) for h in hosts for p in paths if path.startswith(p) and (h, p) in verdicts]
+        ranked = [(-len(h + p), verdicts[h, p] == "allow", h + p, verdicts[h, p]) for h, p in fits]
+        outcome = min(ranked)[2:] if ranked else (None, "allow")
+        expected.append((f"x://{host}{path}", host, path, *outcome))
+    rules = [UrlRule(verdict, *place) for place, verdict in verdicts.items()]
+    pages = table(spark, [row[:1] for row in expected], "url string")
+    assert_same_rows(judge_urls(pages, rules).select(*JUDGED), expected)
 
 
 def test_a_rule_without_a_path_no_rules_and_no_pages(spark):
