@@ -9,6 +9,7 @@ left names the whole text. Nothing is shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _PARTS = "^.{16}|.{4}"
 _N_TOSSES = 4
 _PLACE_WEIGHTS = random_words(16)
 _BLOCK_BYTES = 1 << 18
+# The lowest levels are parsed in windows of this size, which leaves about a symbol per 70 bytes.
+WINDOW_BYTES = 1 << 19
+_WINDOWED_ROUNDS = 4
 _PHRASE_TYPE = "array<struct<level:int,start:long,length:long,name:long>>"
 
 
@@ -40,6 +44,24 @@ class _Level:
     opens_text: np.ndarray
     is_new: np.ndarray
 
+    @classmethod
+    def end_to_end(cls, parts: list["_Level"]) -> "_Level":
+        """Consecutive parts as one level."""
+        if len(parts) == 1:
+            return parts[0]
+        columns = ((part.names, part.bounds[:-1], part.opens_text, part.is_new) for part in parts)
+        names, starts, opens_text, is_new = map(np.concatenate, zip(*columns))
+        return cls(names, np.append(starts, parts[-1].bounds[-1]), opens_text, is_new)
+
+    def __getitem__(self, symbols: slice) -> "_Level":
+        start, end, _ = symbols.indices(len(self.names))
+        bounds = self.bounds[start : end + 1]
+        return _Level(self.names[symbols], bounds, self.opens_text[symbols], self.is_new[symbols])
+
+    def starts_afresh(self) -> np.ndarray:
+        """Which symbols have no left neighbour: those that open a text, and the first."""
+        return np.concatenate([[True], self.opens_text[1:]])[: len(self.names)]
+
     def regrouped(self, heads: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> "_Level":
         """The level above, in which the ``sizes`` symbols from each head on are one."""
         bounds = np.append(self.bounds[heads], self.bounds[-1])
@@ -55,7 +77,8 @@ class _Level:
 def fingerprint(text: Column | str = "text") -> Column:
     """272 hex digits: the name of the whole text, then a 64-slot sample of its phrase names.
 
-    It depends on the text alone, however long. Null counts as empty, which gives all zeros.
+    It depends on the whole text and nothing else, so repeated rows agree and an empty table stays
+    empty. Null counts as empty, which gives all zeros. A task needs about five times a long text.
     """
     return blockwise(fingerprints_of, whole_text(text), "string", _BLOCK_BYTES)
 
@@ -93,7 +116,7 @@ def fingerprints_of(column: pa.Array) -> pa.Array:
     texts = Ragged.from_arrow(column)
     unfilled = np.iinfo(np.uint64).max
     smallest = np.full((len(texts), _N_SLOTS), unfilled)
-    for level in _parse(texts):
+    for _, level in _parse(texts):
         starts, _, names = level.new_phrases(MIN_PHRASE_BYTES)
         owners = Ragged(starts, np.searchsorted(starts, texts.bounds)).owners()
         slots = owners * _N_SLOTS + (names % _N_SLOTS).astype(np.int64)
@@ -109,8 +132,8 @@ def fingerprints_of(column: pa.Array) -> pa.Array:
 def phrases_of(column: pa.Array, min_bytes: int) -> pa.Array:
     """The list of phrases of each text, by start and then level."""
     texts = Ragged.from_arrow(column)
-    by_level = [level.new_phrases(min_bytes) for level in _parse(texts)]
-    levels = np.repeat(np.arange(len(by_level), dtype=np.int32), [len(p[0]) for p in by_level])
+    numbers, by_level = zip(*((at, level.new_phrases(min_bytes)) for at, level in _parse(texts)))
+    levels = np.repeat(np.array(numbers, np.int32), [len(found[0]) for found in by_level])
     starts, lengths, names = map(np.concatenate, zip(*by_level))
     order = np.argsort(starts, kind="stable")
     by_text = Ragged(starts[order], np.searchsorted(starts[order], texts.bounds))
@@ -124,30 +147,79 @@ def phrases_of(column: pa.Array, min_bytes: int) -> pa.Array:
     return pa.ListArray.from_arrays(by_text.bounds.astype(np.int32), items)
 
 
-def _parse(texts: Ragged) -> Iterator[_Level]:
-    """Every level above the bytes, up to one in which each non-empty text is a single symbol."""
-    n_bytes = len(texts.values)
-    names, is_new = texts.values.astype(np.uint64), np.zeros(n_bytes, bool)
-    level = _Level(names, np.arange(n_bytes + 1), texts.edges()[:-1], is_new)
-    while True:
-        yield (level := _join_runs(level))
+def _parse(texts: Ragged) -> Iterator[tuple[int, _Level]]:
+    """Every level above the bytes with its number, the lowest ones in several parts.
+
+    In the last level, each non-empty text is a single symbol.
+    """
+    stages = [stage() for _ in range(_WINDOWED_ROUNDS) for stage in (_RunStage, _BlockStage)]
+    n_bytes, opens_text, reduced = len(texts.values), texts.edges(), []
+    for start in range(0, max(n_bytes, 1), WINDOW_BYTES):
+        end = min(start + WINDOW_BYTES, n_bytes)
+        names, is_new = texts.values[start:end].astype(np.uint64), np.zeros(end - start, bool)
+        level = _Level(names, np.arange(start, end + 1), opens_text[start:end], is_new)
+        for number, stage in enumerate(stages):
+            yield number, (level := stage.feed(level, end == n_bytes))
+        reduced.append(level)
+
+    level = _Level.end_to_end(reduced)
+    for number in count(len(stages), 2):
+        yield number, (level := _join_runs(level)[0])
         if level.opens_text.all():
             return
-        yield (level := _join_blocks(level))
+        yield number + 1, (level := _join_blocks(level))
+
+
+class _RunStage:
+    """Joins runs window by window. The last run may go on, so its symbol and size are held back."""
+
+    def __init__(self) -> None:
+        self.held, self.n_repeats = [], 0
 
+    def feed(self, window: _Level, is_last: bool) -> _Level:
+        level = _Level.end_to_end([*self.held, window])
+        above, sizes = _join_runs(level, self.n_repeats)
+        if is_last or not len(sizes):
+            return above
+        last = above[-1:]
+        self.held = [_Level(level.names[-1:], last.bounds, last.opens_text, last.is_new)]
+        self.n_repeats = sizes[-1] - 1
+        return above[:-1]
 
-def _join_runs(level: _Level) -> _Level:
-    """Makes neighbours differ, as coin tossing requires."""
-    heads = np.flatnonzero(level.opens_text | (level.names != np.roll(level.names, 1)))
+
+class _BlockStage:
+    """Joins blocks window by window, holding back the last with the symbols that decided it."""
+
+    def __init__(self) -> None:
+        self.held, self.next_byte = [], 0
+
+    def feed(self, window: _Level, is_last: bool) -> _Level:
+        level = _Level.end_to_end([*self.held, window])
+        above = _join_blocks(level)
+        above = above[np.searchsorted(above.bounds, self.next_byte) :]
+        if is_last or not len(above.names):
+            return above
+        self.next_byte = above.bounds[-2]
+        self.held = [level[max(np.searchsorted(level.bounds, self.next_byte) - _N_TOSSES - 1, 0) :]]
+        return above[:-1]
+
+
+def _join_runs(level: _Level, n_repeats: int = 0) -> tuple[_Level, np.ndarray]:
+    """Makes neighbours differ, as coin tossing requires, and tells the size of each run.
+
+    The first symbol stands for itself and ``n_repeats`` more.
+    """
+    heads = np.flatnonzero(level.starts_afresh() | (level.names != np.roll(level.names, 1)))
     sizes = np.diff(heads, append=len(level.names))
+    sizes[:1] += n_repeats
     names, runs = level.names[heads], np.flatnonzero(sizes > 1)
     names[runs] = mix(mix(names[runs]) + sizes[runs].astype(np.uint64) * GOLDEN)
-    return level.regrouped(heads, sizes, names)
+    return level.regrouped(heads, sizes, names), sizes
 
 
 def _join_blocks(level: _Level) -> _Level:
     """Starts a block at each label higher than both of its neighbours in the text."""
-    labels, opens = level.names, level.opens_text
+    labels, opens = level.names, level.starts_afresh()
     for _ in range(_N_TOSSES):
         labels = _toss(labels, opens)
     is_peak = (labels > np.roll(labels, 1)) & (labels > np.roll(labels, -1))

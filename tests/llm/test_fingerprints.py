@@ -1,9 +1,14 @@
 import random
+import tracemalloc
+from itertools import count, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from propensity.llm import fingerprints
+from propensity.llm.arrays import GOLDEN, mix, random_words
 from propensity.llm.fingerprints import fingerprint, fingerprints_of, likeness, phrases, phrases_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
@@ -12,6 +17,56 @@ def parse(text: str) -> list[dict]:
     return phrases_of(pa.array([text]), 2)[0].as_py()
 
 
+def parsed_one_by_one(text: str) -> list[dict]:
+    """The same parse on a plain list of (name, start, length)."""
+
+    def scrambled(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    def runs(symbols: list) -> list[tuple]:
+        groups = [list(run) for _, run in groupby(symbols, lambda symbol: symbol[0])]
+        return [(run, scrambled(run[0][0]) + len(run) * int(GOLDEN)) for run in groups]
+
+    def blocks(symbols: list) -> list[tuple]:
+        labels, weights = [name for name, _, _ in symbols], random_words(16).tolist()
+        for _ in range(4):
+            bits = [0, *(((a ^ b) & -(a ^ b)).bit_length() - 1 for a, b in pairwise(labels))]
+            labels = [2 * bit + (label >> bit & 1) for bit, label in zip(bits, labels)]
+        inner = range(2, len(labels) - 1)
+        peaks = [at for at in inner if labels[at - 1] < labels[at] > labels[at + 1]]
+        groups = [symbols[start:end] for start, end in pairwise([0, *peaks, len(labels)])]
+        return [(g, sum((s[0] + int(GOLDEN)) * w for s, w in zip(g, weights))) for g in groups]
+
+    symbols, found = [(byte, at, 1) for at, byte in enumerate(text.encode())], []
+    for level in count():
+        if len(symbols) <= 1:
+            return sorted(found, key=lambda phrase: phrase["start"])
+        groups, symbols = (runs, blocks)[level % 2](symbols), []
+        for group, total in groups:
+            name, start, length = scrambled(total), group[0][1], sum(part[2] for part in group)
+            symbols.append((name, start, length) if len(group) > 1 else group[0])
+            if len(group) > 1:
+                signed = name - (name >> 63 << 64)
+                found.append({"level": level, "start": start, "length": length, "name": signed})
+
+
+@pytest.mark.parametrize("window_bytes", [fingerprints.WINDOW_BYTES, 257, 7])
+def test_phrases_are_those_of_a_sequential_parser_in_windows_of_any_size(monkeypatch, window_bytes):
+    monkeypatch.setattr(fingerprints, "WINDOW_BYTES", window_bytes)
+    texts = [text or "" for text in ODD_TEXTS] + ["z", prose(400, 7), "ab" * 300 + "abc" * 99, ""]
+    assert phrases_of(pa.array(texts), 2).to_pylist() == [*map(parsed_one_by_one, texts)]
+
+
+@pytest.mark.parametrize("unit", [prose(30_000, 8), "a" * 200_000], ids=["prose", "one run"])
+def test_a_huge_text_takes_little_memory(unit):
+    column = pa.array([unit * 100])
+    tracemalloc.start()
+    fingerprints_of(column)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert column.nbytes >= 20e6 and peak_bytes < 150e6
+
+
 @pytest.mark.parametrize(
     "passage",
     [prose(900, 1), "".join(random.Random(1).choices("ab", k=6000))],
