@@ -200,7 +200,11 @@ def parse_ranks(content: bytes) -> Vocabulary:
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The ids of a whole text, without special tokens. A null or empty text has none."""
+    """The ids of a whole text, without special tokens. A null or empty text has none.
+
+    No other column is read and every row is encoded alone, so repeated rows get the same ids and
+    an empty table none.
+    """
     return encode_in_chunks(text, vocabulary.encode_chunks)
 
 

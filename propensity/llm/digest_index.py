@@ -70,7 +70,8 @@ class DigestIndex:
         Returns ``doc_id``, ``keep_id``, ``group_size`` (equal texts in this batch), ``kept``,
         ``text_sha256`` and ``row_key`` for each row; other columns are ignored. Null, empty and
         blank texts are all equal. A null id loses a draw. Rows with the same id and text each
-        count in the group and share one verdict. An empty table gives no rows and adds none.
+        count in the group and share one verdict. An empty table gives no rows and adds none. A text
+        of any length is hashed whole, where it lies.
         """
         digests = docs.select(
             row_key(), text_digest().alias("digest"), F.length(whole_text()).alias("n_chars")

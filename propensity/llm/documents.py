@@ -29,16 +29,18 @@ def join_verdicts(
 ) -> DataFrame:
     """Joins the documents, each as the struct ``row``, to a narrow table with their ``row_key``.
 
-    With ``merge_repeats``, only one of several rows with the same id and text is left. Either way
-    the texts are shuffled once. Verdicts grow with the corpus, so they are never broadcast; each
-    task hashes its share of them, which spares the join from sorting the texts.
+    With ``merge_repeats``, only one of several rows with the same id and text is left: the one
+    whose other columns come first when written as JSON. Either way the texts are shuffled once.
+    Verdicts grow with the corpus, so they are never broadcast; each task hashes its share of them,
+    which spares the join from sorting the texts.
     """
     # Spark reuses a partitioning by plain columns, but not one by a struct or by null-safe keys.
     flat = [F.zeroifnull("row_key.doc_id"), F.isnull("row_key.doc_id"), F.col("row_key.text_hash")]
     keys = dict(zip(["known_id", "lacks_id", "text_hash"], flat))
     rows = docs.select(row_key(), F.struct("*").alias("row")).withColumns(keys).drop("row_key")
     if merge_repeats:
-        rows = rows.dropDuplicates([*keys])
+        others = F.to_json(F.col("row").dropFields("text"))
+        rows = rows.groupBy(*keys).agg(F.min_by("row", others).alias("row"))
     return rows.join(verdicts.withColumns(keys).hint("shuffle_hash"), [*keys], how)
 
 

@@ -51,7 +51,8 @@ def remove_repeated_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFram
 
     Every row is returned, and null and empty texts are unchanged. A null id sorts first. Rows with
     the same id and text are one document, so they get the same result instead of emptying each
-    other; different texts under one id are ordered by their hash.
+    other; different texts under one id are ordered by their hash. A text of any length is read
+    whole, by one task, and an empty table stays empty.
     """
     with scratch_folder(docs.sparkSession, "repeated-lines") as folder:
         hashed = stored(docs.select(row_key(), _hashed_lines(rule).alias("lines")), folder)

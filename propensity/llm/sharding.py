@@ -53,7 +53,7 @@ def assign_shards(
 
     Rows with one ``key`` share a shard, and null is a key like any other. Slots count from 0
     without gaps, in an order shuffled by a hash of ``row_id``; rows with the same id take adjacent
-    slots in no particular order. An empty table stays empty.
+    slots in no particular order. An empty table stays empty. Texts of any length are only carried.
 
     No task sees a whole shard. Each is cut into cells along the shuffled order, cells are numbered
     separately, and the sizes of earlier cells are added. Those come from a scan of just the two

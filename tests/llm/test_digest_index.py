@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -28,6 +29,19 @@ def test_the_longest_copy_stays_and_then_the_first(spark, many_partitions, tmp_p
     assert verdicts.where("doc_id = 3").first().text_sha256 == hashlib.sha256(b"ab").hexdigest()
 
 
+def test_verdicts_equal_those_of_comparing_all_texts(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(n, "".join(rng.choices("aé \n\v\xa0", k=rng.randrange(7)))) for n in range(400)]
+    bare = {n: b"".join(text.encode().split()) for n, text in rows}
+    expected = []
+    for doc_id in bare:
+        equal = [(-len(text), other) for other, text in rows if bare[other] == bare[doc_id]]
+        keep_id, digest = min(equal)[1], hashlib.sha256(bare[doc_id]).hexdigest()
+        expected.append((doc_id, keep_id, len(equal), keep_id == doc_id, digest))
+    verdicts = DigestIndex.open(spark, str(tmp_path)).add(documents(spark, rows))
+    assert_same_rows(verdicts.select(*VERDICT, "text_sha256"), expected)
+
+
 def test_later_batches_meet_the_stored_index_and_a_replay_adds_nothing(spark, tmp_path):
     folder = tmp_path / "it's an index"
     DigestIndex.open(spark, str(folder), 4).add(documents(spark, [(n, str(n)) for n in range(50)]))

@@ -141,6 +141,11 @@ def test_applying_verdicts_shuffles_each_side_once(spark, data_dir, merge_repeat
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 2
 
 
+def test_of_rows_equal_in_id_and_text_the_first_by_its_other_columns_stays(spark, data_dir):
+    docs = table(spark, [(1, "same", lang) for lang in ("fr", "de", "en")], test_toxicity.DOCS)
+    assert corpus_pipeline.drop_exact_copies(spark, docs, data_dir).first().lang == "de"
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     no_docs = stored(table(spark, [], test_toxicity.DOCS))
     for _, stage in corpus_pipeline.STAGES:
