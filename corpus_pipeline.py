@@ -21,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops what a classifier trained on the ``labels`` table in ``sf_dir`` rejects.
 
     Each row is judged by its whole text, null counting as empty, so repeated rows stay or go
-    together. Without labelled documents of both kinds, nothing is dropped.
+    together. Without labelled documents of both kinds, nothing is dropped, and without a ``lang``
+    column all documents share one threshold.
     """
     verdicts = toxicity_verdicts(docs, read_table(spark, sf_dir, "labels"))
     return without(docs, verdicts.where("rejected"))
@@ -30,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one of the texts that differ only in white space: the longest, then the first by id.
 
-    Null, empty and blank texts are copies of each other, and a repeated row stays once.
+    Null, empty and blank texts are copies of each other. Of rows equal in id and text, the one
+    whose other columns come first when written as JSON stays.
     """
     verdicts = DigestIndex.open(spark, session_folder(spark, "digest-index")).add(docs)
     return without(docs, verdicts.where(~F.col("kept")), merge_repeats=True)
@@ -39,7 +41,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates.
 
-    Rows without words or without an id belong to no group and stay; a repeated row stays once.
+    Rows without words or without an id belong to no group and stay. Of rows equal in id and text,
+    the one whose other columns come first when written as JSON stays.
     """
     return without(docs, find_near_duplicates(docs).where(~F.col("kept")), merge_repeats=True)
 
