@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.concurrency import on_every_core
 from propensity.functions import cells
-from propensity.functions.literals import position_in
+from propensity.functions.literals import array_literal, position_in
 from propensity.operators.features import Features, aggregate_each, stack_cells
 from propensity.operators.ranking import rank_within
 from propensity.sources.small_tables import small_table
@@ -30,20 +29,20 @@ def feature_statistics(table: DataFrame, features: Features, by: Sequence[str] =
     Each cell becomes a level or a value, so one aggregation serves both kinds of feature.
     ``n_present`` is null on the rows about levels.
     """
-
-    def level_or_value(name: str) -> Column:
-        is_number = name in features.numeric
-        return F.struct(
-            (F.lit(None).cast("string") if is_number else cells.text(name)).alias("level_name"),
-            (cells.number(name) if is_number else F.lit(None).cast("double")).alias("value"),
-        )
-
-    rows = on_every_core(table.select(*by, *map(cells.column, features.names)))
-    stacked = stack_cells(rows, features.names, level_or_value, "cell", by)
-    groups = stacked.groupBy(*by, "feature", "cell.level_name")
-    measured = groups.agg(*_moments(F.col("cell.value")))
-    n_present = F.when(F.col("feature").isin(*features.numeric), F.col("n_present"))
-    return measured.withColumn("n_present", n_present)
+    no_level, no_value = F.lit(None).cast("string"), F.lit(None).cast("double")
+    parts = [(no_level, cells.number(name)) for name in features.numeric]
+    parts += [(cells.text(name), no_value) for name in features.categorical]
+    if not parts:
+        table, parts = table.limit(0), [(no_level, no_value)]
+    numbered = (column for at, cell in enumerate(parts) for column in (F.lit(at), *cell))
+    stacked = F.stack(F.lit(len(parts)), *numbered).alias("feature_no", "level_name", "value")
+    groups = table.select(*by, stacked).groupBy(*by, "feature_no", "level_name")
+    measured, at = groups.agg(*_moments(F.col("value"))), F.col("feature_no")
+    named = {
+        "feature_no": array_literal([*features.numeric, *features.categorical], "string")[at],
+        "n_present": F.when(at < len(features.numeric), F.col("n_present")),
+    }
+    return measured.withColumns(named).withColumnRenamed("feature_no", "feature")
 
 
 def with_every_feature(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
