@@ -6,8 +6,11 @@ symbol's pairs with its neighbours are added, until the agenda is empty.
 """
 
 import heapq
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -63,7 +66,32 @@ class Merger:
         return Ragged.with_sizes(in_order, np.bincount(owner))
 
     def merge_one(self, chunk: str) -> list[int]:
-        """One chunk of any length. The agenda is a heap, whose stale entries are skipped."""
+        """The final symbols of one chunk of any length."""
+        return [self.symbol(chunk[start:end]) for start, end in pairwise(self._boundaries(chunk))]
+
+    def split(self, chunk: str, width: int) -> list[str]:
+        """Cuts a long chunk into parts of about ``width`` that give the same symbols end to end.
+
+        Symbols are those of the whole exactly if every two neighbours, merged by themselves, come
+        out as they are. So a window is merged and cut shortly before its end, and the next window
+        tests that seam. If the seam does not hold, the part before it is taken back.
+        """
+        boundaries_of = lru_cache(maxsize=64)(self._boundaries)
+        # Each seam, and where the symbol before it starts.
+        seams, end = [(0, 0)], width
+        while seams[-1][0] < len(chunk):
+            start, before = seams[-1]
+            found = boundaries_of(chunk[start:end])
+            if start - before not in self._boundaries(chunk[before : start + found[1]]):
+                seams.pop()
+                continue
+            last = -1 if end >= len(chunk) else bisect_left(found, found[-1] - width // 8)
+            seams.append((start + found[last], start + found[last - 1]))
+            end = start + found[last] + width
+        return [chunk[start:end] for (start, _), (end, _) in pairwise(seams)]
+
+    def _boundaries(self, chunk: str) -> list[int]:
+        """Where the symbols start and end. The agenda is a heap whose stale entries are skipped."""
         size, agenda = len(chunk), []
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
 
@@ -82,8 +110,7 @@ class Merger:
                 consider(left)
                 if left:
                     consider(preceding[left])
-        spans = zip(range(size), following)
-        return [self.symbol(chunk[start:end]) for start, end in spans if start < end]
+        return [start for start, end in enumerate(following) if start < end]
 
     def merge_many(self, chunks: Sequence[str], width: int) -> Ragged:
         """Chunks shorter than ``width``, each taking the head of its own agenda in step.

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding for merge-type (BPE) models. Nothing is shuffled.
 
 A normalised text is cut wherever two bytes meet that no piece of the vocabulary has side by side,
-because no merge can cross such a place. Each distinct chunk is merged once by a score-ordered
-agenda, and every Arrow batch is then checked against the ``sentencepiece`` library.
+because no merge can cross such a place. A long stretch without one is cut at tested seams. Each
+distinct chunk is merged once by a score-ordered agenda, and every Arrow batch is then checked
+against the ``sentencepiece`` library.
 """
 
 import re
@@ -33,7 +34,9 @@ _VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 # The library needs about a hundred bytes per character, so it checks a long text in such parts.
-_CHUNKS_PER_CHECK = 100_000
+_BYTES_PER_CHECK = 1 << 16
+# An agenda needs twice that, so a longer chunk is divided further.
+_LONGEST_CHUNK = 4096
 
 
 class Kind(IntEnum):
@@ -76,7 +79,8 @@ def encode(
     A null or empty text has just the begin and end ids asked for. Control pieces spelt out in a
     text are ordinary text. No other column is read and every row is encoded alone, so repeated
     rows get the same ids and an empty table none. A long text is never truncated; a task needs
-    about 25 times its size. If ``checked``, any difference from the library fails the job.
+    about 25 times its size, even if it is one repeated letter. If ``checked``, any difference from
+    the library fails the job.
     """
     begin = [model.library.bos_id()] * add_begin
     end = [model.library.eos_id()] * add_end
@@ -117,20 +121,29 @@ class PieceEncoder(CachingEncoder):
     def __call__(self, column: pa.Array) -> pa.Array:
         normalised = pa.array(map(self.library.normalize, column.to_pylist()), pa.large_string())
         texts = Ragged.from_arrow(normalised)
-        is_cut = texts.edges()
-        is_cut[1:-1] |= ~self.may_join[texts.values[:-1], texts.values[1:]]
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(texts)
         chunks = Ragged(texts.values, cuts).to_arrow().dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = Ragged.from_arrow(self._ids_of(distinct).take(chunks.indices), "<i4")
         first_chunks = np.searchsorted(cuts, texts.bounds)
         if self.checked:
-            marks = np.union1d(first_chunks, np.arange(0, len(cuts), _CHUNKS_PER_CHECK))
+            parts = np.searchsorted(cuts, np.arange(0, cuts[-1], _BYTES_PER_CHECK))
+            marks = np.union1d(first_chunks, parts)
             self._check(Ragged(texts.values, cuts[marks]), self._rows(ids, marks))
         rows = self._rows(ids, first_chunks)
         return pa.ListArray.from_arrays(rows.bounds, rows.values)
 
+    def _cuts(self, texts: Ragged) -> np.ndarray:
+        """Byte offsets that no merge crosses, the ends of the texts among them."""
+        is_cut = texts.edges()
+        is_cut[1:-1] |= ~self.may_join[texts.values[:-1], texts.values[1:]]
+        cuts = np.flatnonzero(is_cut)
+        seams = []
+        for at in np.flatnonzero(np.diff(cuts) > _LONGEST_CHUNK):
+            parts = self.encode_chunks.split(str(texts.values[cuts[at] : cuts[at + 1]], "utf-8"))
+            seams.extend(cuts[at] + np.cumsum([len(part.encode()) for part in parts])[:-1])
+        return np.insert(cuts, np.searchsorted(cuts, seams), seams) if seams else cuts
+
     def _rows(self, ids: Ragged, first_chunks: np.ndarray) -> Ragged:
         """Joins the ids of consecutive chunks. A run of unknown characters has just one id."""
         rows = Ragged(ids.values, ids.bounds[first_chunks])
@@ -162,6 +175,14 @@ class _ChunkEncoder:
         symbols = self._merge_around_fixed(texts) if self.fixed else self.merger.merge(texts)
         return self._with_fallback(symbols).to_arrow().to_numpy(zero_copy_only=False).tolist()
 
+    def split(self, chunk: str) -> list[str]:
+        """Short parts of a long chunk whose ids, end to end, are its own."""
+        parts = []
+        for stretch in self.fixed_pattern.split(chunk) if self.fixed else [chunk]:
+            is_fixed = stretch in self.fixed
+            parts += [stretch] if is_fixed else self.merger.split(stretch, _LONGEST_CHUNK)
+        return parts
+
     def _merge_around_fixed(self, texts: list[str]) -> Ragged:
         """User-defined pieces are matched first, and then never merge with their neighbours."""
         rows = [[] for _ in texts]

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,6 +69,45 @@ def test_both_agendas_merge_the_best_and_then_leftmost_pair_first(scores, chunks
     assert [row.tolist() for row in merger.merge(chunks * 8)] == expected * 8
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-9, 0), min_size=4),
+    st.text("aab", min_size=30, max_size=120),
+    st.integers(1, 24),
+)
+def test_parts_cut_at_seams_give_the_symbols_of_the_whole(scores, chunk, width):
+    merger = Merger({piece: (at, scores[piece]) for at, piece in enumerate(scores)}, len(scores))
+    parts = merger.split(chunk, width)
+    in_parts = [symbol for part in parts for symbol in merged_literally(part, scores)]
+    assert all(parts) and in_parts == merged_literally(chunk, scores)
+
+
+def test_a_seam_is_taken_back_if_later_text_undoes_it():
+    # Scores rise to the right, so the last letter decides how all the others pair up.
+    pairs = ["ab", "bc", "cd", "de", "ef", "fg"]
+    merger = Merger({pair: (at, at) for at, pair in enumerate(pairs)}, len(pairs))
+    assert merger.split("abcdef", 2) == ["ab", "cd", "ef"]
+    assert merger.split("abcdefg", 2) == ["abcdefg"]
+
+
+@pytest.mark.parametrize("variant", ["as published", "own pieces"])
+def test_long_stretches_without_a_certain_cut_match_the_library(content, variant):
+    rng, own = random.Random(2), PieceModel(content + VARIANTS[variant])
+    texts = ["a" * 30_001, " " * 20_003, "x" + "=" * 19_999, "она" * 5000, "Z'sa" * 5000]
+    texts += ["".join(rng.choices("acgt", k=30_000)), "é" + "e" * 9000 + "<tool>" + "e" * 9001]
+    assert PieceEncoder(own)(pa.array(texts)).to_pylist() == own.library.encode(texts)
+
+
+def test_one_repeated_letter_takes_no_more_memory_than_prose(model):
+    encoder, texts = PieceEncoder(model, checked=False), pa.array(["a" * 20_000_000])
+    tracemalloc.start()
+    ids = encoder(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 150e6
+    assert PieceDecoder(model)(ids).equals(texts)
+
+
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_unchecked_ids_and_decoded_texts_are_those_of_the_library(content, variant):
     rng, changed = random.Random(1), content + VARIANTS[variant]
