@@ -5,20 +5,27 @@ When centroids move, that bound is usually lowered by the largest drift. But a c
 sphere, and a centroid that moves past it or away from it gets less close than it moved. How much
 less is a problem in one plane: Ryšavý and Hamerly, "Geometric methods to accelerate k-means
 algorithms" (2016).
+
+Vectors are whole numbers held as doubles, and centroids are Python's unbounded integers. Only a
+vector whose result rounding could change is measured in those, so an outlier slows no other row.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 ASSIGNED = (
-    "vec_id long, vector array<int>, cluster int, distance long, lower double, scanned boolean"
+    "vec_id long, vector array<double>, cluster int, distance long, upper double, lower double, "
+    "scanned boolean"
 )
 
 # Bounds give way by this share, which far exceeds any rounding in them.
 _SLACK = 1e-6
+# While two squared lengths add up to less, doubles give the distance between the points exactly.
+_EXACT_BELOW = 2.0**52
 _MATRIX_CELLS = 1 << 22
 
 
@@ -32,9 +39,9 @@ def approach_bounds(old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> np.n
     """
     bounds = np.zeros((len(old), len(old)))
     for moved in np.flatnonzero((old != new).any(axis=1)):
-        half_move = (new[moved] - old[moved]) / 2
-        unit = np.linalg.norm(half_move)
-        from_middle, heading = (old - old[moved] - half_move) / unit, half_move / unit
+        half_move = (new[moved] - old[moved]).astype(float) / 2
+        unit, from_start = np.linalg.norm(half_move), (old - old[moved]).astype(float)
+        from_middle, heading = (from_start - half_move) / unit, half_move / unit
         y, radius = -from_middle @ heading, radii / unit
         x = np.linalg.norm(from_middle + np.outer(y, heading), axis=1)
 
@@ -57,8 +64,9 @@ class Assignment:
     @classmethod
     def after_move(cls, old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> "Assignment":
         """The round that follows when the centroids of clusters with these radii have moved."""
-        is_other = ~np.eye(len(old), dtype=bool)
-        return cls(new, approach_bounds(old, new, radii).max(axis=1, where=is_other, initial=0.0))
+        kind = float if np.abs([old, new]).max() < _EXACT_BELOW else object
+        bounds = approach_bounds(old.astype(kind), new.astype(kind), radii)
+        return cls(new, bounds.max(axis=1, where=~np.eye(len(old), dtype=bool), initial=0.0))
 
     def apply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Brings each row's ``cluster`` and ``lower`` up to date, as rows of ``ASSIGNED``."""
@@ -68,27 +76,50 @@ class Assignment:
                 yield self._assign(batch.slice(start, n_rows))
 
     def _assign(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1).astype(np.int64)
+        vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
         cluster = rows["cluster"].to_numpy().copy()
         lower = rows["lower"].to_numpy() - self.loosen[cluster]
-        distance = _squared_lengths(vectors - self.centroids[cluster])
+        own = self._rounded[cluster]
+        to_own = _squared_lengths(vectors - own)
 
         # Even a tie needs a scan, because the centroid with the smaller number would win it.
-        scanned = np.sqrt(distance) >= lower * (1 - _SLACK)
+        scanned = np.sqrt(to_own) >= lower * (1 - _SLACK)
+        scanned |= _squared_lengths(vectors) + _squared_lengths(own) >= _EXACT_BELOW
+        distance = integers(to_own)
         cluster[scanned], distance[scanned], lower[scanned] = self._scan(vectors[scanned])
-        assigned = {"cluster": cluster, "distance": distance, "lower": lower, "scanned": scanned}
-        return pa.record_batch({"vec_id": rows["vec_id"], "vector": rows["vector"], **assigned})
+        return pa.record_batch(
+            {
+                "vec_id": rows["vec_id"],
+                "vector": rows["vector"],
+                "cluster": cluster,
+                "distance": pa.array(np.where(distance < 2**63, distance, None), pa.int64()),
+                "upper": np.sqrt(distance.astype(float)),
+                "lower": lower,
+                "scanned": scanned,
+            }
+        )
 
     def _scan(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Exactly: each vector's nearest centroid, its squared distance and the next distance."""
-        lengths, own_lengths = _squared_lengths(self.centroids), _squared_lengths(vectors)
-        # Doubles multiply much faster, and are exact while no sum can reach 2^53.
-        kind = float if max(lengths.max(), own_lengths.max(initial=0)) < 2**53 else np.int64
-        products = (vectors.astype(kind) @ self.centroids.T.astype(kind)).astype(np.int64)
-        distances = own_lengths[:, None] + lengths - 2 * products
-        nearest = np.arange(len(vectors)), distances.argmin(axis=1)
-        least, distances[nearest] = distances[nearest], np.iinfo(np.int64).max
-        return nearest[1], least, np.sqrt(distances.min(axis=1))
+        """Each vector's nearest centroid and exact squared distance, and a bound on the others."""
+        lengths = _squared_lengths(vectors)[:, None] + _squared_lengths(self._rounded)
+        doubt = np.where(lengths < _EXACT_BELOW, 0, lengths * _SLACK)
+        at_least = lengths - 2 * (vectors @ self._rounded.T) - doubt
+        rows, nearest = np.arange(len(vectors)), at_least.argmin(axis=1)
+        distance = integers(at_least[rows, nearest])
+        for row in np.flatnonzero(doubt[rows, nearest]):
+            exact = ((self.centroids - integers(vectors[row])) ** 2).sum(axis=1)
+            nearest[row], distance[row], at_least[row] = exact.argmin(), exact.min(), exact
+        at_least[rows, nearest] = np.inf
+        return nearest, distance, np.sqrt(at_least.min(axis=1))
+
+    @cached_property
+    def _rounded(self) -> np.ndarray:
+        return self.centroids.astype(float)
+
+
+def integers(values: np.ndarray) -> np.ndarray:
+    """Whole numbers held as doubles, turned into Python's unbounded integers."""
+    return np.frompyfunc(int, 1, 1)(values)
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:

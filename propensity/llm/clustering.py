@@ -4,20 +4,25 @@ The vectors are never shuffled. Each round writes them out again with their clus
 bound, and only a sum per cluster is collected. A lost executor costs part of one round.
 """
 
-import math
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from propensity.errors import InvalidInputError
-from propensity.llm.centroid_bounds import ASSIGNED, Assignment
+from propensity.llm.centroid_bounds import ASSIGNED, Assignment, integers
 from propensity.sources.small_tables import small_table
 from propensity.sources.storage import scratch_folder, stored
 
-_CLUSTERS = "cluster int, centroid array<int>, n_vectors long, inertia long"
+_CLUSTERS = "cluster int, centroid array<double>, n_vectors long, inertia long"
+
+# Far beyond any 32-bit float. Sums of squares of much larger numbers are infinite as doubles.
+_INFINITE_FROM = 1e100
+# Components below this are added up as longs, which holds for clusters of 500 billion vectors.
+_LARGE_FROM = 1 << 24
+_DOUBLE_BITS = 53
 
 
 @dataclass(frozen=True)
@@ -34,11 +39,6 @@ class KMeans:
         if min(self.n_clusters, self.n_dimensions, self.scale) < 1 or self.n_rounds < 0:
             raise InvalidInputError(f"The settings have to be positive: {self}.")
 
-    @property
-    def largest_component(self) -> int:
-        """Up to this size of the integers, every squared distance fits in 63 bits."""
-        return math.isqrt((2**63 - 1) // self.n_dimensions) // 2
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -46,12 +46,14 @@ class Clustering:
 
     ``members`` has each vector's ``vec_id``, ``cluster`` and squared ``distance``. ``clusters``
     has each ``cluster``'s ``centroid``, ``n_vectors`` and ``inertia``, which is the sum of its
-    distances, or null beyond 63 bits. ``n_scanned`` tells for each assignment how many vectors the
-    bounds could not spare a comparison with all centroids.
+    distances. A distance or inertia beyond 63 bits is null. ``centroids`` lists the components as
+    integers, exact even where a double is not. ``n_scanned`` tells for each assignment how many
+    vectors the bounds could not spare a comparison with all centroids.
     """
 
     members: DataFrame
     clusters: DataFrame
+    centroids: list[list[int]]
     n_scanned: list[int]
 
 
@@ -62,8 +64,8 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans = KMeans()) -> Cl
     order. A vector goes to the nearest centroid, on a tie the one with the smaller number. A
     centroid then moves to its vectors' mean, rounded down; one without vectors stays.
 
-    An embedding is left out if it is null, has another length, or has a component that is null,
-    not finite, or too large for exact distances (about three million with the default settings).
+    An embedding is left out if it is null, has another length, or has a component that is null or
+    not finite; from 1e100 on, a number counts as infinite. All other outliers are handled exactly.
     Repeated rows count once each; rows with equal ids are ordered by their vectors, and null ids
     come last. Other columns are ignored. Too few vectors give fewer clusters, and none give none.
     """
@@ -73,9 +75,9 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans = KMeans()) -> Cl
     shown = ["vec_id", "cluster", "distance"]
     if not seeds:
         nobody = small_table(spark, [], ASSIGNED).select(*shown)
-        return Clustering(nobody, small_table(spark, [], _CLUSTERS), [])
+        return Clustering(nobody, small_table(spark, [], _CLUSTERS), [], [])
 
-    step = Assignment(np.array([seed.vector for seed in seeds]), np.zeros(len(seeds)))
+    step = Assignment(integers(np.array([seed.vector for seed in seeds])), np.zeros(len(seeds)))
     rows, n_scanned = vectors.withColumns({"cluster": F.lit(0), "lower": F.lit(0.0)}), []
     with ExitStack() as files:
         for _ in range(settings.n_rounds):
@@ -83,45 +85,78 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans = KMeans()) -> Cl
             with files.pop_all():
                 folder = files.enter_context(scratch_folder(spark, "clustering"))
                 rows = stored(rows.mapInArrow(step.apply, ASSIGNED), folder)
-            tallies = _tallies(rows, settings.n_dimensions)
+            tallies = _tallies(rows, *_extent(settings.n_dimensions))
             n_scanned.append(sum(tally.n_scanned for tally in tallies))
-            step = _moved(step.centroids, tallies)
+            step = _moved(step.centroids, rows, tallies)
         members = stored(rows.mapInArrow(step.apply, ASSIGNED).select(*shown, "scanned"))
 
-    tallies = _tallies(members, 0)
+    tallies = _tallies(members)
     sizes = {tally.cluster: (tally.n_vectors, tally.inertia) for tally in tallies}
-    clusters = [(at, each, *sizes.get(at, (0, 0))) for at, each in enumerate(step.centroids)]
+    rounded = step.centroids.astype(float)
+    listed = [(at, centroid, *sizes.get(at, (0, 0))) for at, centroid in enumerate(rounded)]
+    clusters = small_table(spark, listed, _CLUSTERS)
     n_scanned.append(sum(tally.n_scanned for tally in tallies))
-    return Clustering(members.select(*shown), small_table(spark, clusters, _CLUSTERS), n_scanned)
+    return Clustering(members.select(*shown), clusters, step.centroids.tolist(), n_scanned)
+
+
+def whole_sum(name: str) -> Column:
+    """The sum of a column of longs, or null if it or any of its terms is too large for one."""
+    return F.when(F.count(name) == F.count("*"), F.try_sum(name))
 
 
 def _quantised(embeddings: DataFrame, settings: KMeans) -> DataFrame:
+    def rounded_down(x: Column) -> Column:
+        is_whole = F.abs(x) >= 2.0**_DOUBLE_BITS
+        return F.when(is_whole, x).otherwise(F.floor(x).cast("double"))
+
     given = F.col("embedding").cast("array<double>")
-    bound = settings.largest_component // settings.scale
-    is_usable = F.forall(given, lambda x: F.abs(x) <= bound)
-    usable = embeddings.where((F.array_size(given) == settings.n_dimensions) & is_usable)
-    vector = F.transform(given, lambda x: F.floor(settings.scale * x).cast("int"))
+    is_finite = F.forall(given, lambda x: F.abs(x) < _INFINITE_FROM)
+    usable = embeddings.where((F.array_size(given) == settings.n_dimensions) & is_finite)
+    vector = F.transform(given, lambda x: rounded_down(settings.scale * x))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def _tallies(assigned: DataFrame, n_summed: int) -> list[Row]:
-    """One row per cluster that has vectors, with the ``sums`` of their first components."""
-    return (
-        assigned.groupBy("cluster")
-        .agg(
-            F.count("*").alias("n_vectors"),
-            F.count_if("scanned").alias("n_scanned"),
-            F.max("distance").alias("furthest"),
-            F.try_sum("distance").alias("inertia"),
-            F.array(*(F.expr(f"sum(vector[{at}])") for at in range(n_summed))).alias("sums"),
-        )
-        .collect()
+def _tallies(assigned: DataFrame, *more: Column) -> list[Row]:
+    """One row per cluster that has vectors."""
+    counts = F.count("*").alias("n_vectors"), F.count_if("scanned").alias("n_scanned")
+    inertia = whole_sum("distance").alias("inertia")
+    return assigned.groupBy("cluster").agg(*counts, inertia, *more).collect()
+
+
+def _extent(n_dimensions: int) -> list[Column]:
+    """A cluster's ``radius``, the ``sums`` of its small components, and if it has large ones."""
+    sums = (
+        F.expr(f"sum(bigint(if(abs(vector[{at}]) < {_LARGE_FROM}, vector[{at}], 0)))")
+        for at in range(n_dimensions)
     )
+    return [
+        F.max("upper").alias("radius"),
+        F.array(*sums).alias("sums"),
+        F.bool_or(_has_large()).alias("has_large"),
+    ]
+
+
+def _has_large() -> Column:
+    return F.greatest(F.array_max("vector"), -F.array_min("vector")) >= _LARGE_FROM
+
+
+def _large_sums(assigned: DataFrame) -> list[Row]:
+    """Large components as ``digits * 2 ** shift``, added up by cluster, dimension and shift."""
+    cells = assigned.where(_has_large()).select("cluster", F.posexplode("vector").alias("at", "x"))
+    large = cells.where(F.abs("x") >= _LARGE_FROM)
+    shift = F.greatest(F.floor(F.log2(F.abs("x"))) - _DOUBLE_BITS, F.lit(0))
+    digits = (F.col("x") / F.pow(2.0, "shift")).cast("long").cast("decimal(38)")
+    groups = large.withColumn("shift", shift).groupBy("cluster", "at", "shift")
+    return groups.agg(F.sum(digits)).collect()
 
 
-def _moved(centroids: np.ndarray, tallies: list[Row]) -> Assignment:
+def _moved(centroids: np.ndarray, assigned: DataFrame, tallies: list[Row]) -> Assignment:
+    sums = {tally.cluster: np.array(tally.sums, object) for tally in tallies}
+    if any(tally.has_large for tally in tallies):
+        for cluster, at, shift, digits in _large_sums(assigned):
+            sums[cluster][at] += int(digits) << shift
     moved, radii = centroids.copy(), np.zeros(len(centroids))
     for tally in tallies:
-        moved[tally.cluster] = np.array(tally.sums) // tally.n_vectors
-        radii[tally.cluster] = math.sqrt(tally.furthest)
+        moved[tally.cluster] = sums[tally.cluster] // tally.n_vectors
+        radii[tally.cluster] = tally.radius
     return Assignment.after_move(centroids, moved, radii)

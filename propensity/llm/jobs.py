@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.functions.literals import array_literal
 from propensity.llm import bpe, sentence_pieces
 from propensity.llm.chat import expand_replies
-from propensity.llm.clustering import KMeans, cluster_embeddings
+from propensity.llm.clustering import KMeans, cluster_embeddings, whole_sum
 from propensity.llm.digest_index import DigestIndex
 from propensity.llm.fingerprints import fingerprint
 from propensity.llm.near_duplicates import find_near_duplicates
@@ -183,13 +184,12 @@ def embedding_clusters(
     """
     settings = KMeans(n_clusters, n_rounds, n_dimensions, scale, seed)
     found = cluster_embeddings(read_table(spark, data_dir, "embeddings"), settings)
-    total = F.when(F.count("inertia") == F.count("*"), F.try_sum("inertia"))
-    spelling = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    spellings = array_literal([",".join(map(str, each)) for each in found.centroids], "string")
     clusters = found.clusters.select(
         "cluster",
         F.col("inertia").alias("cluster_inertia"),
-        found.clusters.agg(total).scalar().alias("inertia"),
-        F.sha2(spelling, 256).alias("centroid_sha256"),
+        found.clusters.agg(whole_sum("inertia")).scalar().alias("inertia"),
+        F.sha2(spellings[F.col("cluster")], 256).alias("centroid_sha256"),
     )
     described = found.members.join(F.broadcast(clusters), "cluster")
     return described.select(*found.members.columns, *clusters.columns[1:])

@@ -71,13 +71,38 @@ def test_odd_rows_ties_and_large_components(spark):
     grid = [[x / 2, y / 2] for x in range(-3, 4) for y in range(-3, 4)]
     far = [[5e8 + step / 2, -5e8] for step in range(4)]
     kept = [*enumerate(grid + far), (3, grid[3]), (4, [9.0, 9.0]), (None, [-0.0, -1e-30])]
-    unusable = [None, [], [1.0], [1.0] * 3, [1.0, None], [math.nan, 0], [0, -math.inf], [1e30, 0]]
+    unusable = [None, [], [1.0], [1.0] * 3, [1.0, None], [math.nan, 0], [0, -math.inf], [1e300, 0]]
     rows = kept + [(100 + at, vector) for at, vector in enumerate(unusable)]
     settings = KMeans(n_clusters=20, n_rounds=2, n_dimensions=2, scale=2)
     found = cluster_embeddings(table(spark, rows, SCHEMA), settings)
     assert_same_rows(found.members, lloyd(kept, settings)[0])
 
 
+@pytest.mark.parametrize("n_rounds", [0, 3])
+def test_outliers_of_any_size_are_kept_and_measured_exactly(spark, n_rounds):
+    rng = np.random.default_rng(n_rounds)
+    sizes = [3e5, -1e7, 2.0**47, -(2.0**53), 1e17, 1e30, -3.4e38]
+    outliers = [[size, step / 64] for size in sizes for step in (-1, 0, 2)]
+    rows = list(enumerate(rng.normal(size=(40, 2)).tolist() + outliers + [[1e30 + 2e14, 0.0]]))
+    settings = KMeans(n_clusters=12, n_rounds=n_rounds, n_dimensions=2)
+    found = cluster_embeddings(table(spark, rows, SCHEMA), settings)
+    members, centroids = lloyd(rows, settings)
+
+    def as_long(value: int) -> int | None:
+        return value if value < 2**63 else None
+
+    assert found.centroids == centroids.tolist()
+    expected = [(vec_id, cluster, as_long(distance)) for vec_id, cluster, distance in members]
+    assert sorted(map(tuple, found.members.collect())) == sorted(expected)
+    inertias = [as_long(sum(row[2] for row in members if row[1] == at)) for at in range(12)]
+    assert [row.inertia for row in sorted(found.clusters.collect())] == inertias
+
+
+def test_the_job_takes_an_empty_table(spark, tmp_path):
+    table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert jobs.embedding_clusters(spark, str(tmp_path)).collect() == []
+
+
 def test_too_few_vectors_give_fewer_clusters_and_equal_seeds_leave_one_empty(spark):
     settings = KMeans(n_rounds=1, n_dimensions=1)
     twins = cluster_embeddings(table(spark, [(1, [0.5]), (2, [0.5])], SCHEMA), settings)
