@@ -5,7 +5,8 @@ many short ones. Pieces are taken longest first, and each goes to the cheapest s
 has room, which evens out both the cost and the fill.
 
 The corpus is dealt by hash into pools of a bounded size that are packed independently. Each pool
-is a random sample, so all have the same mix of lengths. The ids are shuffled once.
+is a random sample, so all have the same mix of lengths. The ids are shuffled once, and a task gets
+at most eight pools however large the corpus is.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,7 @@ _PIECE_SCHEMA = (
 _SEQUENCES_PER_POOL = 1 << 32
 # Each task learns the corpus's words anew, so smaller splits are merged while no core would idle.
 _TEXT_BYTES_PER_TASK = 128 << 20
+_POOLS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,10 @@ def pack_documents(
     ids = F.concat(tokenize("text", tokenizer), F.lit(pack_ids([end_id])))
     encoded = docs.coalesce(n_tasks).select(F.col("doc_id").cast("long"), ids.alias("all_ids"))
     pieces = encoded.select("doc_id", F.inline(_cut(F.col("all_ids"), layout.capacity)))
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(ceil(n_bytes / pool_bytes)))
+    n_pools = ceil(n_bytes / pool_bytes)
     return (
-        pieces.withColumn("pool", pool)
+        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), n_pools).cast("int"))
+        .repartitionById(min(n_pools, n_cores * ceil(n_pools / _POOLS_PER_TASK / n_cores)), "pool")
         .groupBy("pool")
         .applyInArrow(lambda pieces: _pack_pool(pieces, layout), _PIECE_SCHEMA)
     )

@@ -5,6 +5,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from propensity.llm.jobs import PACKING_TOKENIZER
@@ -16,7 +17,8 @@ from propensity.llm.tokens import (
     read_tokenizer_file,
     tokenize,
 )
-from tests.comparing import assert_same_rows
+from propensity.sources.storage import stored
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_TEXTS, TRICKY_PARTS, documents, prose, table
 
 
@@ -114,3 +116,11 @@ def test_a_tokenizer_that_normalises_reads_whole_texts(spark):
     definition = read_tokenizer_file(spark, "word_bpe_49k.json")
     rows = documents(spark, enumerate(ODD_TEXTS)).select("doc_id", tokenize("text", definition))
     assert_same_rows(rows, enumerate(map(pack_ids, library_ids(definition, ODD_TEXTS))))
+
+
+def test_tasks_follow_the_number_of_pools_and_the_ids_are_shuffled_once(spark, definition):
+    docs = stored(documents(spark, [(number, prose(20, number)) for number in range(1500)]))
+    pieces = pack_documents(docs, definition, 1, Layout(64), pool_bytes=1000)
+    assert plan_of(pieces, "simple").count("Exchange") == 1
+    pools = {*pieces.select(F.spark_partition_id(), F.shiftright("sequence_id", 32)).collect()}
+    assert len(pools) > 100 and max(Counter(task for task, _ in pools).values()) <= 8
