@@ -114,6 +114,16 @@ def in_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.A
     return (column[start:end] for start, end in pairwise([*starts, len(column)]))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Gives a session that has not chosen an Arrow batch size 4 MB instead of 64.
+
+    Spark and Python each hold several copies of a batch, so jobs that send texts to Python call
+    this first. Operators never change the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def blockwise(
     kernel: Callable[[pa.Array], pa.Array],
     column: Column,
@@ -122,13 +132,9 @@ def blockwise(
 ) -> Column:
     """Applies ``kernel`` to a string or binary column without nulls, a block at a time.
 
-    Working memory then follows the block size or the longest row. Spark and Python each hold
-    several copies of an Arrow batch besides, so a session that has not chosen a batch size is
-    given 4 MB instead of 64.
+    Working memory then follows the block size or the longest row, apart from the Arrow batches
+    themselves; see :func:`use_small_batches`.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply_in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions.literals import array_literal
 from propensity.llm import bpe, sentence_pieces
+from propensity.llm.arrays import use_small_batches
 from propensity.llm.chat import expand_replies
 from propensity.llm.clustering import KMeans, cluster_embeddings, whole_sum
 from propensity.llm.digest_index import DigestIndex
@@ -43,6 +44,7 @@ def line_dedup(
     min_words: int = RunRule.min_words,
 ) -> DataFrame:
     """Deletes runs of lines that occurred earlier in the corpus, and returns what is left."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(docs, RunRule(min_lines, min_words)).select(
         "doc_id",
@@ -66,6 +68,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``predicted`` applies one threshold to all documents, and ``rejected`` their language's own.
     """
+    use_small_batches(spark)
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity_verdicts(docs, labels).select(
         "doc_id",
@@ -90,6 +93,7 @@ def near_dedup(
 
     A lower ``percent`` needs more or narrower bands to find its pairs as surely.
     """
+    use_small_batches(spark)
     similarity = Similarity(shingle_words, percent, n_bands, band_width)
     docs = read_table(spark, data_dir, "documents")
     return find_near_duplicates(docs, similarity).drop("row_key")
@@ -109,6 +113,7 @@ def packed_pieces(
 
     With an ``output_dir``, which must be new, the padded sequences are written there.
     """
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     pieces = checksummed_pieces(docs, tokenizer, end_id, capacity)
     if output_dir:
@@ -140,6 +145,7 @@ def shard_documents(
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks: str = RANKS) -> DataFrame:
     """Encodes every document and decodes it again, and returns digests of both."""
+    use_small_batches(spark)
     vocabulary = bpe.parse_ranks(read_tokenizer_file(spark, ranks))
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
@@ -157,6 +163,7 @@ def sentencepiece_round_trip(
 
     Leaving out the check against the ``sentencepiece`` library about halves the time.
     """
+    use_small_batches(spark)
     pieces = sentence_pieces.PieceModel(read_tokenizer_file(spark, model))
     ids = sentence_pieces.encode("text", pieces, add_end=True, checked=checked)
     encoded = read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
@@ -202,6 +209,7 @@ def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints every document, so that texts can be compared without reading them again."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
@@ -210,6 +218,7 @@ def url_verdicts(
     spark: SparkSession, data_dir: str, *, rules: Sequence[str] = URL_RULES, default: str = ALLOW
 ) -> DataFrame:
     """Allows or blocks every page by the longest rule that fits its URL."""
+    use_small_batches(spark)
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, [UrlRule.parse(rule) for rule in rules], default).drop("url")
 

@@ -11,6 +11,7 @@ import corpus_pipeline
 from propensity.cli import main
 from propensity.llm import jobs, jobs_sql
 from propensity.llm.documents import row_key, without
+from propensity.llm.fingerprints import fingerprint
 from propensity.llm.tokens import read_tokenizer_file
 from propensity.sources.storage import stored
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
@@ -150,3 +151,17 @@ def test_every_stage_takes_an_empty_table(spark, data_dir):
     no_docs = stored(table(spark, [], test_toxicity.DOCS))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, data_dir).collect() == []
+
+
+def test_only_jobs_set_the_batch_size_and_only_if_none_is_chosen(spark, data_dir):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    fingerprint("text")
+    assert spark.conf.get(setting, None) is None
+    jobs.document_fingerprints(spark, data_dir)
+    assert spark.conf.get(setting) == str(4 << 20)
+
+    tuned = spark.newSession()
+    tuned.conf.set(setting, "1000000")
+    jobs.document_fingerprints(tuned, data_dir)
+    assert tuned.conf.get(setting) == "1000000"
