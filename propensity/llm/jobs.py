@@ -44,7 +44,6 @@ def line_dedup(
     min_words: int = RunRule.min_words,
 ) -> DataFrame:
     """Deletes runs of lines that occurred earlier in the corpus, and returns what is left."""
-    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(docs, RunRule(min_lines, min_words)).select(
         "doc_id",
