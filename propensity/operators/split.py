@@ -24,6 +24,8 @@ _ADDED_COLUMNS = ("label", "split_key", "split_name")
 _KEY_DIGITS = 32
 _DIGITS_PER_COUNT = 3
 _MAX_SORTED_KEYS = 250_000
+# Within so many 4,096ths of where the boundary is expected, the first count takes so many digits.
+_CLOSER_LOOKS = {16: 5, 1: 6}
 
 
 def split_key(id_column: str = "row_id", seed: int = SEED) -> Column:
@@ -54,7 +56,7 @@ def assign_splits(
         raise InvalidInputError(f"The test share must lie between 0 and 1, not {test_share}.")
     keyed = table.withColumns({"label": target.label(), "split_key": split_key(id_column, seed)})
     is_labelled = F.col("label").isNotNull()
-    boundary = _last_train_key(keyed.where(is_labelled).select("split_key"), 1 - test_share)
+    boundary = _boundary(keyed.where(is_labelled).select("split_key"), 1 - test_share)
     name = F.when(~is_labelled, UNLABELLED).when(F.col("split_key") <= boundary, TRAIN)
     return keyed.withColumn("split_name", name.otherwise(TEST))
 
@@ -114,14 +116,15 @@ class Holdout:
             yield replace(self, rows=spark.read.schema(self.rows.schema).parquet(folder))
 
 
-def _last_train_key(keys: DataFrame, train_share: float) -> str:
-    """The key of the last training row, or text below every key if no row trains.
+def _boundary(keys: DataFrame, train_share: float) -> str:
+    """Text that no training key exceeds, and that every test key does.
 
-    Keys are counted by their first digits, which tells which 4,096th of them holds the boundary.
-    That part is narrowed down in the same way until it is small enough to sort: one count does for
-    a billion rows, two for four trillion.
+    Keys are counted by their first digits, which tells which part of them holds the boundary. That
+    part is narrowed down in the same way until it is small enough to sort. Hashes are evenly
+    spread, so the parts are made finest where the boundary is expected. One count then does for
+    four trillion rows, and below a million it mostly leaves nothing to sort.
     """
-    parts = _count_parts(keys, "")
+    parts = _count_parts(keys, _first_digits(train_share))
     rank = int(sum(n_keys for _, n_keys in parts) * train_share)
     if rank == 0:
         return ""
@@ -130,17 +133,30 @@ def _last_train_key(keys: DataFrame, train_share: float) -> str:
             if rank <= n_keys:
                 break
             rank -= n_keys
+        if rank == n_keys:
+            return digits.ljust(_KEY_DIGITS, "f")
         in_part = keys.where(F.col("split_key").startswith(digits))
         if n_keys <= _MAX_SORTED_KEYS:
             return in_part.orderBy("split_key").offset(rank - 1).first().split_key
         if len(digits) == _KEY_DIGITS:
             raise InvalidInputError("The id column of a split must be unique.")
-        parts = _count_parts(in_part, digits)
+        parts = _count_parts(in_part, len(digits) + _DIGITS_PER_COUNT)
 
 
-def _count_parts(keys: DataFrame, shared_digits: str) -> list[tuple[str, int]]:
-    """How many keys continue the shared digits in each way, in key order."""
-    digits = F.substring("split_key", 1, len(shared_digits) + _DIGITS_PER_COUNT)
+def _first_digits(train_share: float) -> Column:
+    """By how many digits a key is counted at first."""
+    n_parts, n_digits = 16**_DIGITS_PER_COUNT, F.lit(_DIGITS_PER_COUNT)
+    expected, part = int(train_share * n_parts), F.substring("split_key", 1, _DIGITS_PER_COUNT)
+    for reach, more_digits in _CLOSER_LOOKS.items():
+        ends = max(expected - reach, 0), min(expected + reach, n_parts - 1)
+        is_near = part.between(*(f"{end:0{_DIGITS_PER_COUNT}x}" for end in ends))
+        n_digits = F.when(is_near, more_digits).otherwise(n_digits)
+    return n_digits
+
+
+def _count_parts(keys: DataFrame, n_digits: Column | int) -> list[tuple[str, int]]:
+    """How many keys start in each way, in key order."""
+    digits = F.substring("split_key", 1, n_digits)
     counts = dict(keys.groupBy(digits).count().collect())
     if None in counts:
         raise InvalidInputError("The id column of a split must not hold nulls.")

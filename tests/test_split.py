@@ -8,6 +8,7 @@ from propensity.functions.cells import Target
 from propensity.operators import split
 from propensity.operators.features import select_features
 from propensity.operators.split import Holdout, assign_splits
+from tests.event_log import recorded
 
 
 def shuffled(ids, seed=42):
@@ -31,6 +32,25 @@ def test_the_first_rows_in_hash_order_train(spark, n_rows, test_share, n_train):
     assert train_ids(rows) == set(shuffled(range(n_rows))[:n_train])
 
 
+@pytest.mark.parametrize("test_share", [1e-4, 0.25, 0.5, 0.9999])
+def test_the_boundary_is_exact_where_digits_carry_and_near_both_ends(spark, test_share):
+    rows = assign_splits(calls(spark, 30_000), test_share=test_share)
+    assert train_ids(rows) == set(shuffled(range(30_000))[: int(30_000 * (1 - test_share))])
+
+
+def test_a_boundary_between_two_parts_takes_one_scan(spark, tmp_path):
+    calls(spark, 50_000).write.parquet(path := f"{tmp_path}/calls.parquet")
+    with recorded(spark, tmp_path) as executions:
+        rows = assign_splits(spark.read.parquet(path))
+    assert executions.scans_of("calls") == 1
+    assert train_ids(rows) == set(shuffled(range(50_000))[:40_000])
+
+
+def test_a_boundary_inside_one_of_the_finest_parts_is_found(spark):
+    keys = [f"cccccc{number:026x}" for number in range(10)]
+    assert split._boundary(spark.createDataFrame(zip(keys), "split_key string"), 0.8) == keys[7]
+
+
 def test_the_seed_decides_and_partitioning_does_not(spark):
     rows = assign_splits(calls(spark, 500, 11).repartition(5), seed=7)
     assert train_ids(rows) == set(shuffled(range(500), seed=7)[:400])
