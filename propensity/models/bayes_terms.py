@@ -8,6 +8,7 @@ common levels in the query and joins the rare ones. The model is that of
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,13 @@ from propensity.operators.statistics import (
 from propensity.sources.storage import scratch_folder, stored
 
 
+class _Fit(NamedTuple):
+    """A table of terms, and the same model in memory if it has few levels."""
+
+    terms: DataFrame
+    in_memory: BayesModel | None = None
+
+
 def fit_terms(
     train: DataFrame,
     features: Features,
@@ -46,9 +54,18 @@ def fit_terms(
     pseudo_count: float = PSEUDO_COUNT,
 ) -> DataFrame:
     """The ``bayes_terms`` table of a model fitted on raw rows with a 0/1 ``label``."""
-    with scratch_folder(train.sparkSession, "statistics") as folder:
-        statistics = stored(feature_statistics(train, features, ["label"]), folder)
-        return terms_from(statistics, features, variance_smoothing, pseudo_count)
+    return _fit_rows(train, features, variance_smoothing, pseudo_count).terms
+
+
+def fit_with_scorecard(
+    train: DataFrame,
+    features: Features,
+    variance_smoothing: float = VARIANCE_SMOOTHING,
+    pseudo_count: float = PSEUDO_COUNT,
+) -> tuple[DataFrame, Scorecard]:
+    """The table of :func:`fit_terms` and its :func:`scorecard`. Few levels are not read back."""
+    terms, in_memory = _fit_rows(train, features, variance_smoothing, pseudo_count)
+    return terms, in_memory.scorecard() if in_memory else scorecard(terms)
 
 
 def class_moments(statistics: DataFrame, features: Features) -> dict[int, Summary]:
@@ -66,11 +83,25 @@ def terms_from(
 
     The result no longer reads the statistics.
     """
+    return _fit_statistics(statistics, features, variance_smoothing, pseudo_count).terms
+
+
+def _fit_rows(
+    train: DataFrame, features: Features, variance_smoothing: float, pseudo_count: float
+) -> _Fit:
+    with scratch_folder(train.sparkSession, "statistics") as folder:
+        statistics = stored(feature_statistics(train, features, ["label"]), folder)
+        return _fit_statistics(statistics, features, variance_smoothing, pseudo_count)
+
+
+def _fit_statistics(
+    statistics: DataFrame, features: Features, variance_smoothing: float, pseudo_count: float
+) -> _Fit:
     spark = statistics.sparkSession
     if statistics.count() <= level_budget(spark) or not features.categorical:
         classes = collect_classes(statistics, features)
         model = BayesModel.from_summaries(classes, features, variance_smoothing, pseudo_count)
-        return bayes_tables(spark, model)["bayes_terms"]
+        return _Fit(bayes_tables(spark, model)["bayes_terms"], model)
 
     classes, levels = call_together(
         spark,
@@ -93,7 +124,7 @@ def terms_from(
     level_terms = levels.withColumns(described).select("*", F.inline(F.array(*rates)))
     number_terms = bayes_tables(spark, gaussian)["bayes_terms"]
     terms = number_terms.unionByName(level_terms, allowMissingColumns=True)
-    return stored(terms.select(*number_terms.columns))
+    return _Fit(stored(terms.select(*number_terms.columns)))
 
 
 def parameters(terms: DataFrame, target: Target = OUTCOME) -> DataFrame:

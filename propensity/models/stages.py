@@ -207,4 +207,5 @@ class BayesPropensity(_Classifier):
 
     def _fit_scorecard(self, train: DataFrame, features: Features) -> Scorecard:
         smoothing = self.getOrDefault(self.varianceSmoothing), self.getOrDefault(self.pseudoCount)
-        return bayes_terms.scorecard(bayes_terms.fit_terms(train, features, *smoothing))
+        _, card = bayes_terms.fit_with_scorecard(train, features, *smoothing)
+        return card

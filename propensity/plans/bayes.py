@@ -7,7 +7,7 @@ from propensity.analysis import comparison
 from propensity.functions.cells import OUTCOME, column
 from propensity.functions.decisions import DEFAULT_THRESHOLD, classify
 from propensity.models import bayes_terms
-from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING
+from propensity.models.bayes import PSEUDO_COUNT, VARIANCE_SMOOTHING, with_posterior
 from propensity.operators import thresholds
 from propensity.operators.copies import drop_redeliveries
 from propensity.operators.split import TEST, TRAIN
@@ -29,8 +29,8 @@ def bayes_fit(spark: SparkSession, data_dir: str, *, table: str = CONTACTS) -> D
 def bayes_score(spark: SparkSession, data_dir: str, *, table: str = EXTENDED_CONTACTS) -> DataFrame:
     """Fit naive Bayes on a table in any layout, then score and classify both splits."""
     holdout = split_table(spark, data_dir, table)
-    terms = bayes_terms.fit_terms(holdout.train, holdout.features)
-    scored = bayes_terms.score(holdout.labelled, [terms])
+    _, card = bayes_terms.fit_with_scorecard(holdout.train, holdout.features)
+    scored = with_posterior(holdout.labelled, [card])
     return scored.select("row_id", "split_name", "probability", classify().alias("predicted"))
 
 
@@ -57,11 +57,12 @@ def bayes_study(
     set aside for an invalid label.
     """
     holdout = split_table(spark, data_dir, table)
-    terms = bayes_terms.fit_terms(holdout.train, holdout.features, variance_smoothing, pseudo_count)
+    smoothing = variance_smoothing, pseudo_count
+    terms, card = bayes_terms.fit_with_scorecard(holdout.train, holdout.features, *smoothing)
 
     # One scan yields both the test scores and, in full, the few rows that have no label.
     is_test = F.col("split_name") == TEST
-    scored = bayes_terms.score(holdout.rows.where(F.col("split_name") != TRAIN), [terms])
+    scored = with_posterior(holdout.rows.where(F.col("split_name") != TRAIN), [card])
     delivered = F.when(~is_test, F.struct(*map(column, holdout.unlabelled.columns)))
     rest = stored(scored.select("split_name", "label", "probability", delivered.alias("row")))
 
