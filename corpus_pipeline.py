@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     use_small_batches(spark)
     verdicts = toxicity_verdicts(docs, read_table(spark, sf_dir, "labels"))
-    return without(docs, verdicts.where("rejected"))
+    return without(docs, stored(verdicts.where("rejected").select("row_key")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
 
+# A hash table cannot spill, so this is the most that one may take of a task's memory.
+HASHED_BYTES_SETTING, _HASHED_BYTES = "spark.propensity.hashedBytesPerTask", 64 << 20
+_BYTES_PER_ROW, _BYTES_PER_ELEMENT = 128, 8
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as valid UTF-8. Null counts as empty, and broken bytes become U+FFFD."""
@@ -24,6 +28,21 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def narrow_side(rows: DataFrame) -> DataFrame:
+    """Chooses how stored keys, numbers and arrays of numbers are joined to texts, by their size.
+
+    They grow with the corpus, so they are never broadcast. While a task's share is small it is
+    hashed, which spares sorting the texts. Beyond that both sides are sorted, and may spill.
+    """
+    settings = rows.sparkSession.conf
+    per_task = int(settings.get(HASHED_BYTES_SETTING, str(_HASHED_BYTES)))
+    lengths = (F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array"))
+    n_elements = sum(map(F.zeroifnull, lengths), F.lit(0).cast("long"))
+    (size,) = rows.agg(F.sum(_BYTES_PER_ROW + _BYTES_PER_ELEMENT * n_elements)).first()
+    fits = (size or 0) <= per_task * int(settings.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash" if fits else "merge")
+
+
 def join_verdicts(
     docs: DataFrame, verdicts: DataFrame, how: str, merge_repeats: bool = False
 ) -> DataFrame:
@@ -31,8 +50,7 @@ def join_verdicts(
 
     With ``merge_repeats``, only one of several rows with the same id and text is left: the one
     whose other columns come first when written as JSON. Either way the texts are shuffled once.
-    Verdicts grow with the corpus, so they are never broadcast; each task hashes its share of them,
-    which spares the join from sorting the texts.
+    The verdicts are measured first, by :func:`narrow_side`, and should be stored.
     """
     # Spark reuses a partitioning by plain columns, but not one by a struct or by null-safe keys.
     flat = [F.zeroifnull("row_key.doc_id"), F.isnull("row_key.doc_id"), F.col("row_key.text_hash")]
@@ -41,7 +59,7 @@ def join_verdicts(
     if merge_repeats:
         others = F.to_json(F.col("row").dropFields("text"))
         rows = rows.groupBy(*keys).agg(F.min_by("row", others).alias("row"))
-    return rows.join(verdicts.withColumns(keys).hint("shuffle_hash"), [*keys], how)
+    return rows.join(narrow_side(verdicts.withColumns(keys)), [*keys], how)
 
 
 def without(docs: DataFrame, rejected: DataFrame, merge_repeats: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from propensity.errors import InvalidInputError
 from propensity.llm.arrays import blockwise
 from propensity.llm.components import EDGE_SCHEMA, connected_components
-from propensity.llm.documents import row_key, whole_text
+from propensity.llm.documents import narrow_side, row_key, whole_text
 from propensity.llm.parity_filter import BITMAP_SCHEMA, parity_bitmaps, screen
 from propensity.llm.shingles import (
     SKETCH_TYPE,
@@ -158,7 +158,7 @@ class _Search:
     def _shingle_sets(self, members: DataFrame) -> DataFrame:
         """The full sets of just the documents that are in a circle. Sets outweigh their texts."""
         shingles = blockwise(self.similarity.shingles_of, whole_text(), "array<long>")
-        ids = members.select("doc_id").hint("shuffle_hash")
+        ids = narrow_side(members.select("doc_id"))
         wanted = self.texts.join(ids, "doc_id", "left_semi").distinct()
         return self._store(wanted.select("doc_id", shingles.alias("shingles")))
 

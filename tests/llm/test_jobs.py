@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from propensity.cli import main
 from propensity.llm import jobs, jobs_sql
-from propensity.llm.documents import row_key, without
+from propensity.llm.documents import HASHED_BYTES_SETTING, row_key, without
 from propensity.llm.fingerprints import fingerprint
 from propensity.llm.tokens import read_tokenizer_file
 from propensity.sources.storage import stored
@@ -142,6 +142,27 @@ def test_applying_verdicts_shuffles_each_side_once(spark, data_dir, merge_repeat
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize(
+    "n_rejected, n_numbers, join",
+    [(0, 0, "ShuffledHash"), (5, 1, "ShuffledHash"), (90, 1, "SortMerge"), (5, 300, "SortMerge")],
+)
+def test_verdicts_are_hashed_only_while_they_fit_a_task(spark, n_rejected, n_numbers, join):
+    tight = spark.newSession()
+    tight.conf.set(HASHED_BYTES_SETTING, 1000)
+    docs = tight.range(100).selectExpr("id AS doc_id", "string(id) AS text")
+    numbers = F.array_repeat(F.lit(0), n_numbers).alias("numbers")
+    kept = without(docs, docs.where(F.col("doc_id") < n_rejected).select(row_key(), numbers))
+    assert f"{join}Join" in plan_of(kept, "simple")
+    assert_same_rows(kept, [(n, str(n)) for n in range(n_rejected, 100)])
+
+
+@pytest.mark.parametrize("job", [jobs.line_dedup, jobs.near_dedup], ids=lambda job: job.__name__)
+def test_sorted_joins_give_the_same_results(spark, data_dir, job):
+    sorting = spark.newSession()
+    sorting.conf.set(HASHED_BYTES_SETTING, 0)
+    assert_matches_sql(job(sorting, data_dir), data_dir, STATEMENTS[job])
+
+
 def test_of_rows_equal_in_id_and_text_the_first_by_its_other_columns_stays(spark, data_dir):
     docs = table(spark, [(1, "same", lang) for lang in ("fr", "de", "en")], test_toxicity.DOCS)
     assert corpus_pipeline.drop_exact_copies(spark, docs, data_dir).first().lang == "de"
