@@ -99,3 +99,48 @@ FROM urls u LEFT JOIN rules r
     ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+_ASSIGNMENT = """
+assigned_{at} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((v.x - c.x) * (v.x - c.x))::BIGINT AS distance
+    FROM cells v JOIN centroids_{at} c USING (dimension)
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),"""
+
+_MOVE = """
+centroids_{following} AS MATERIALIZED (
+    SELECT cluster, dimension, coalesce((total - (total % n + n) % n) // n, x)::BIGINT AS x
+    FROM centroids_{at} LEFT JOIN (
+        SELECT cluster, dimension, sum(x) AS total, count(*) AS n
+        FROM assigned_{at} JOIN cells USING (vec_id)
+        GROUP BY cluster, dimension
+    ) USING (cluster, dimension)
+),"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+cells AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(vector, 1) AS dimension,
+           floor(64 * unnest(vector))::BIGINT AS x
+    FROM usable
+),
+seeds AS (
+    SELECT vec_id, row_number() OVER (ORDER BY sha256('1:' || vec_id))::INT - 1 AS cluster
+    FROM usable QUALIFY cluster < 16
+),
+centroids_0 AS (SELECT cluster, dimension, x FROM seeds JOIN cells USING (vec_id)),
+{"".join((_ASSIGNMENT + _MOVE).format(at=at, following=at + 1) for at in range(3))}
+{_ASSIGNMENT.format(at=3)}
+digests AS (
+    SELECT cluster, sha256(string_agg(x::VARCHAR, ',' ORDER BY dimension)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN digests USING (cluster)
+"""

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from propensity.errors import InvalidInputError
-from propensity.llm import jobs
+from propensity.llm import jobs, jobs_sql
 from propensity.llm.centroid_bounds import approach_bounds
 from propensity.llm.clustering import KMeans, cluster_embeddings
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -119,4 +119,6 @@ def test_the_job_reports_each_vector_with_its_cluster(spark, data_dir):
     inertias = [sum(row[2] for row in members if row[1] == cluster) for cluster in range(16)]
     digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
     expected = [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in members]
-    assert_same_rows(jobs.embedding_clusters(spark, data_dir), expected)
+    found = jobs.embedding_clusters(spark, data_dir)
+    assert_same_rows(found, expected)
+    assert_matches_sql(found, data_dir, jobs_sql.EMBEDDING_CLUSTERS)
