@@ -62,6 +62,11 @@ class PieceModel:
         self.adds_prefix = bool(normaliser.get(_ADDS_PREFIX, True))
         self.squeezes_spaces = bool(normaliser.get(_SQUEEZES_SPACES, True))
 
+    @property
+    def has_short_ids(self) -> bool:
+        """Whether ids can leave Python in 16 bits each. In 32 they outweigh their text."""
+        return len(self.pieces) <= 1 << 15
+
     def of_kind(self, *kinds: Kind) -> dict[str, int]:
         """The id of each piece of some kinds."""
         return {self.pieces[at]: at for at in np.flatnonzero(np.isin(self.kinds, kinds)).tolist()}
@@ -86,8 +91,9 @@ def encode(
     end = [model.library.eos_id()] * add_end
     if -1 in begin + end:
         raise InvalidInputError("The model has no such begin or end id.")
-    ids = blockwise(PieceEncoder(model, checked), whole_text(text), "array<int>")
-    return F.concat(F.lit(begin).cast("array<int>"), ids, F.lit(end).cast("array<int>"))
+    id_type = "smallint" if model.has_short_ids else "int"
+    ids = blockwise(PieceEncoder(model, checked), whole_text(text), f"array<{id_type}>")
+    return F.concat(*(part.cast("array<int>") for part in (F.lit(begin), ids, F.lit(end))))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -112,6 +118,7 @@ class PieceEncoder(CachingEncoder):
         self.library = model.library
         self.checker = SentencePieceProcessor(model_proto=model.content + _VERBATIM)
         self.checked = checked
+        self.id_type = np.int16 if model.has_short_ids else np.int32
         self.may_join = np.zeros((256, 256), bool)
         for piece in model.of_kind(Kind.NORMAL, Kind.USER_DEFINED):
             spelling = np.frombuffer(piece.encode(), np.uint8)
@@ -131,7 +138,7 @@ class PieceEncoder(CachingEncoder):
             marks = np.union1d(first_chunks, parts)
             self._check(Ragged(texts.values, cuts[marks]), self._rows(ids, marks))
         rows = self._rows(ids, first_chunks)
-        return pa.ListArray.from_arrays(rows.bounds, rows.values)
+        return pa.ListArray.from_arrays(rows.bounds, rows.values.astype(self.id_type, copy=False))
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
         """Byte offsets that no merge crosses, the ends of the texts among them."""

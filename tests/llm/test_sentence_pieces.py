@@ -136,6 +136,16 @@ def test_odd_rows_make_the_round_trip(spark, model):
     assert documents(spark, []).select(decode(encode("text", model), model)).collect() == []
 
 
+@pytest.mark.parametrize("n_pieces", [32_768, 32_769])
+def test_the_highest_id_survives_on_either_side_of_sixteen_bits(spark, content, model, n_pieces):
+    added = [f"<{at}>" for at in range(len(model.pieces), n_pieces)]
+    larger, text = PieceModel(content + b"".join(map(user_defined, added))), f"a {added[-1]} b"
+    encoded = documents(spark, [(0, text)]).select(encode("text", larger).alias("ids"))
+    ids, decoded = encoded.withColumn("decoded", decode("ids", larger)).first()
+    assert encoded.dtypes == [("ids", "array<int>")]
+    assert (ids, max(ids), decoded) == (larger.library.encode(text), n_pieces - 1, text)
+
+
 def test_nulls_among_ids_stand_for_nothing_and_unknown_ids_fail(spark, model):
     lists = table(spark, [(0, None), (1, []), (2, [None, 264, None, 287])], "n int, ids array<int>")
     assert_same_rows(lists.select("n", decode("ids", model)), [(0, ""), (1, ""), (2, "a b")])
