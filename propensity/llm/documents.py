@@ -50,7 +50,7 @@ def join_verdicts(
 
     With ``merge_repeats``, only one of several rows with the same id and text is left: the one
     whose other columns come first when written as JSON. Either way the texts are shuffled once.
-    The verdicts are measured first, by :func:`narrow_side`, and should be stored.
+    The verdicts are measured first, by :func:`narrow_side`, so they should be cheap to read twice.
     """
     # Spark reuses a partitioning by plain columns, but not one by a struct or by null-safe keys.
     flat = [F.zeroifnull("row_key.doc_id"), F.isnull("row_key.doc_id"), F.col("row_key.text_hash")]
