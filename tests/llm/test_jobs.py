@@ -101,6 +101,16 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, data_dir, t
     assert_same_rows(jobs.toxicity_scores(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize(("size", "least"), [("sf0.001", 0.7), ("sf0.01", 0.9)])
+def test_few_labels_suffice_to_rank_held_out_toxic_texts_first(spark, data_dir, size, least):
+    folder = data_dir.removesuffix("sf0.001") + size
+    toxic = column_by_id(folder, "labels", "toxic")
+    rows = jobs.toxicity_scores(spark, folder).where("held_out").collect()
+    clean, marked = ([r.score for r in rows if toxic.get(r.doc_id) == label] for label in (0, 1))
+    in_order = [high > low for high in marked for low in clean]
+    assert sum(in_order) / len(in_order) > least
+
+
 def test_each_stage_drops_what_it_should_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
     labelled, marks = test_toxicity.labelled_texts(150, 1)
     story = prose(30_000, "story")
