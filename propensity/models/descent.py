@@ -54,6 +54,10 @@ class Stretch:
             self._bases[n_nodes] = _interpolation(self.times, self.nodes[:n_nodes])
         return self._bases[n_nodes]
 
+    def to_steps(self, at_nodes: np.ndarray) -> np.ndarray:
+        """Interpolates from all the nodes to all steps."""
+        return self.basis() @ at_nodes
+
     def replay(
         self, points: np.ndarray, measured: Measurement, step_sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +70,7 @@ class Stretch:
         with np.errstate(over="ignore", invalid="ignore"):
             drift = self._drift(probed, gradients, measured, step_sizes)
             losses = self.basis() @ measured.losses + np.einsum("ij,ij->i", gradients, drift[:-1])
+            losses += measured.step_losses
             distance = np.maximum(drift[:-1].max(axis=1), -drift[:-1].min(axis=1))
         error = np.full(len(probed), self._interpolation_error(measured, step_sizes))
         drift[:-1] += probed
@@ -138,7 +143,8 @@ class Descent:
         """The guessed weights at the steps that the next pass should measure."""
         self.stretch = Stretch(len(self.losses), len(self._guess), self.rate, self._n_nodes)
         n_curved = min(len(self.stretch.nodes), max(1, self._n_nodes // 4), _MAX_CURVED_NODES)
-        return Probe(self._guess[self.stretch.nodes], n_curved)
+        points = self._guess[self.stretch.nodes]
+        return Probe(points, n_curved, n_steps=len(self._guess), to_steps=self.stretch.to_steps)
 
     def advance(self, measured: Measurement, elsewhere: np.ndarray | float = 0.0) -> None:
         """Replays the stretch from the answer to :meth:`probe`, and accepts what has settled.

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensity.concurrency import parallelism
+from propensity.concurrency import call_together, parallelism
 from propensity.functions.codegen import compiled_in_pieces
 from propensity.functions.literals import array_literal
 from propensity.models import descent, objective, term_sums
@@ -26,7 +27,7 @@ from propensity.models.objective import (
     unpack,
 )
 from propensity.models.preparation import Preparation
-from propensity.models.term_sums import TERM_SUMS, Batches, add_by_term, measure_rows
+from propensity.models.term_sums import TERM_SUMS, Batches, add_by_term, embedded_row, measure_rows
 
 # The numeric code travels with its tasks, so executors need not have this package installed.
 for _module in (objective, descent, term_sums):
@@ -114,13 +115,22 @@ class Design:
 
 @dataclass(frozen=True)
 class WideDesign:
-    """Encoded training rows with wide features, laid out for joins to a table of weights."""
+    """Encoded training rows with wide features.
+
+    The ``rows`` that hold a rare level are laid out for joins to a table of weights. All others
+    need no join, and are kept as packed ``blocks``.
+    """
 
     rows: DataFrame
+    blocks: DataFrame
     n_rows: int
     preparation: Preparation
     slots: Slots
 
+    def common_rows(self) -> DataFrame:
+        """The label and the feature columns of the rows that hold no rare level."""
+        return self.blocks.mapInArrow(unpack, self.rows.drop(*rare_names(self.preparation)).schema)
+
     def with_points(self, points: DataFrame) -> DataFrame:
         """Adds a column per wide feature: the ``points`` of the row's rare ``term_no``, if any."""
         joined, added = self.rows, {name: f"{name}_points" for name in rare_names(self.preparation)}
@@ -135,9 +145,14 @@ class WideDesign:
         A batch of rows gives one row per term that it holds, and only those are shuffled.
         """
         slots, n_wide = self.slots, len(self.preparation.wide)
+
+        def measure_blocks(batches: Batches) -> Batches:
+            yield embedded_row(sum_blocks(read_blocks(unpack(batches), slots), probes, slots))
+
         return (
             self.with_points(points)
             .mapInArrow(lambda batches: measure_rows(batches, probes, slots, n_wide), TERM_SUMS)
+            .union(self.blocks.mapInArrow(measure_blocks, TERM_SUMS))
             .repartition(parallelism(self.rows.sparkSession), "term_no")
             .sortWithinPartitions("term_no")
             .mapInArrow(add_by_term, TERM_SUMS)
@@ -182,12 +197,23 @@ def cache_blocks(encoded: DataFrame, preparation: Preparation, slots: Slots) ->
 def _cache_by_term(
     encoded: DataFrame, preparation: Preparation, slots: Slots
 ) -> Iterator[WideDesign]:
-    """Caches rows by their first wide feature's term, so its join moves only the weights."""
-    key = rare_names(preparation)[0]
-    rows = encoded.repartition(parallelism(encoded.sparkSession), key).sortWithinPartitions(key)
+    """Caches the rows with a rare level apart from the others, which are never joined.
+
+    They lie by their first wide feature's term, so its join moves only the weights.
+    """
+    spark, names = encoded.sparkSession, rare_names(preparation)
+    holds_rare, key = F.greatest(F.lit(0), *names) > 0, names[0]
+    rows = encoded.where(holds_rare).repartition(parallelism(spark), key).sortWithinPartitions(key)
+
+    def count_task(batches: Batches) -> np.ndarray:
+        return np.array([sum(map(len, unpack(batches)))], float)
+
     rows.persist()
     try:
-        yield WideDesign(rows, rows.count(), preparation, slots)
+        with cache_blocks(encoded.where(~holds_rare).drop(*names), preparation, slots) as common:
+            count_common = partial(sum_over_tasks, common.blocks, common.n_partitions, count_task)
+            n_rare, (n_common,) = call_together(spark, rows.count, lambda: count_common(1))
+            yield WideDesign(rows, common.blocks, n_rare + int(n_common), preparation, slots)
     finally:
         rows.unpersist()
 

@@ -73,7 +73,8 @@ def has_settled(losses: list[float], tolerance: float) -> bool:
 
 def _visit(measure: Measure, points: np.ndarray, origin: np.ndarray) -> list[_Point]:
     (measured,) = measure([Probe(points, len(points), strict=True, origin=origin)])
-    return [_Point(point, origin, Measurement(*found)) for point, *found in zip(points, *measured)]
+    at_points = measured.losses, measured.gradients, measured.curvature, measured.rare_curvature
+    return [_Point(point, origin, Measurement(*found)) for point, *found in zip(points, *at_points)]
 
 
 def _visit_near(measure: Measure, here: _Point, points: np.ndarray) -> list[_Point]:

@@ -6,7 +6,7 @@ so the work per row does not grow with the vocabulary.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -20,6 +20,10 @@ from propensity.functions.metrics import PROBABILITY_MARGIN
 _BLOCK_ROWS = 2048
 # The loss of a certain mistake on a negative and on a positive row.
 _LOSS_CAPS = (-math.log(1 - (1 - PROBABILITY_MARGIN)), -math.log(PROBABILITY_MARGIN))
+# From this score on, a row's loss is about to reach its cap.
+_NEAR_CAP = 30.0
+# Bounds the memory for the scores of such rows at every step.
+_TRACED_TOGETHER = 64
 
 
 class Slots(NamedTuple):
@@ -48,6 +52,9 @@ class Probe(NamedTuple):
 
     An ``origin`` is subtracted from the numeric features first. With ``pairs``, the curvature of
     the levels outside the dense block is summed for every term that shares a row with them.
+
+    If the points lie on a path of ``n_steps``, ``to_steps`` takes values at the points to values
+    at all of its steps.
     """
 
     points: np.ndarray
@@ -55,6 +62,8 @@ class Probe(NamedTuple):
     strict: bool = False
     origin: np.ndarray | None = None
     pairs: bool = False
+    n_steps: int = 0
+    to_steps: Callable[[np.ndarray], np.ndarray] | None = None
 
 
 class Measurement(NamedTuple):
@@ -62,12 +71,16 @@ class Measurement(NamedTuple):
 
     ``curvature`` is the full Hessian of the dense slots; for the others, ``rare_curvature`` holds
     just its diagonal, or their whole lines of it if the probe asks for pairs.
+
+    The cap puts a corner in a row's loss, which cannot be interpolated. On a path, the rows that
+    come near it therefore count in ``step_losses``, at every step, instead of in ``losses``.
     """
 
     losses: np.ndarray
     gradients: np.ndarray
     curvature: np.ndarray
     rare_curvature: np.ndarray
+    step_losses: np.ndarray | float = 0.0
 
 
 class Block:
@@ -101,12 +114,17 @@ class Block:
             dense = dense.copy()
             dense[1 : 1 + len(probe.origin)] -= np.outer(probe.origin, dense[0])
         scores = self._scores(dense, probe.points)
+        steep = np.flatnonzero(scores.max(axis=0) > _NEAR_CAP)
+        if probe.n_steps:
+            self._add_step_losses(scores, steep, probe, sums.step_losses)
         odds = np.exp(np.minimum(scores, MAX_LOG_ODDS, out=scores), out=scores)
         total = odds + 1.0
         wrong = np.divide(odds, total, out=odds)
         losses = np.log(total, out=total)
         if not probe.strict:
             np.minimum(losses, self.loss_caps, out=losses)
+        if probe.n_steps:
+            losses[:, steep] = 0.0
         sums.losses[:] += losses.sum(axis=1)
 
         self._add_rows(dense, wrong, sums.gradients)
@@ -124,6 +142,15 @@ class Block:
             of_holders = variances[:, self.rare_rows].T
             np.add.at(sums.rare_curvature.T, self.rare_slots - n_dense, of_holders)
 
+    def _add_step_losses(
+        self, scores: np.ndarray, rows: np.ndarray, probe: Probe, totals: np.ndarray
+    ) -> None:
+        """Adds some rows' capped loss at every step. Their scores are as smooth as the path."""
+        for start in range(0, len(rows), _TRACED_TOGETHER):
+            traced = rows[start : start + _TRACED_TOGETHER]
+            losses = np.logaddexp(0.0, probe.to_steps(scores[:, traced]))
+            totals += np.minimum(losses, self.loss_caps[traced]).sum(axis=1)
+
     def _add_pairs(self, dense: np.ndarray, variances: np.ndarray, lines: np.ndarray) -> None:
         """Adds each row's variance to its rare levels' lines, under every term of that row."""
         line, of_holders = self.rare_slots - len(dense), variances[self.rare_rows]
@@ -188,6 +215,7 @@ class Sums:
                 gradients=(len(probe.points), slots.width),
                 curvature=(probe.n_curved, slots.n_dense, slots.n_dense),
                 rare_curvature=(probe.n_curved, n_rare, *([slots.width] if probe.pairs else [])),
+                step_losses=(probe.n_steps,),
             )
         ]
         ends = np.cumsum([math.prod(shape) for shape in shapes])

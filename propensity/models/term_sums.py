@@ -68,8 +68,13 @@ def measure_rows(batches: Batches, probes: Sequence[Probe], slots: Slots, n_wide
         rows = pa.record_batch([*columns[: -2 * n_wide], *numbers], batch.schema.names[:-n_wide])
         sums = embedded.absorb(sum_blocks(read_blocks([rows], widened), asked, widened))
         yield _term_rows(distinct, points=points, sums=sums.T)
+    yield embedded_row(embedded)
+
+
+def embedded_row(sums: Sums) -> pa.RecordBatch:
+    """The row in which a task passes on its sums of the embedded terms."""
     row_no = -1 - TaskContext.get().partitionId() // _TASKS_PER_ROW
-    yield _term_rows(np.array([row_no]), points=np.empty((1, 0)), sums=embedded.flat[None])
+    return _term_rows(np.array([row_no]), points=np.empty((1, 0)), sums=sums.flat[None])
 
 
 def add_by_term(batches: Batches) -> Batches:

@@ -1,7 +1,8 @@
 """Training a logistic model whose rare levels' weights are a table of any length.
 
-The solvers hold only the embedded weights. Every pass joins the table to the training rows, sums
-the sparse gradients by term, and moves each rare weight in the task that holds its row.
+The solvers hold only the embedded weights. Every pass joins the table to the training rows that
+hold a rare level, sums the sparse gradients by term, and moves each rare weight in the task that
+holds its row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -133,7 +134,9 @@ def _along_directions(design: WideDesign, directions: DataFrame) -> DataFrame:
     held = [F.col(name) for name in joined.columns[len(design.rows.columns) :]]
     along = [sum(F.zeroifnull(each[at]) for each in held).alias(f"along{at}") for at in range(3)]
     names, n_numeric = encoded_names(design.preparation), design.slots.n_numeric
-    return joined.select("label", *names[:n_numeric], *along, *names[n_numeric:])
+    holders = joined.select("label", *names[:n_numeric], *along, *names[n_numeric:])
+    zeros = {f"along{at}": F.lit(0.0) for at in range(3)}
+    return holders.unionByName(design.common_rows().withColumns(zeros))
 
 
 def _replace_stored(table: DataFrame, files: ExitStack) -> DataFrame:

@@ -95,6 +95,29 @@ def test_outliers_that_bend_the_path_sharply():
     np.testing.assert_allclose(run.weights_after[3000], weights, rtol=0, atol=1e-11)
 
 
+def test_rows_whose_loss_reaches_its_cap_cost_no_further_passes():
+    # One huge value on a row labelled no, in a feature that the other rows want to weigh highly.
+    problem = Problem(n_rows=20_000)
+    numbers = problem.matrix[:, 1]
+    problem.labels = (numbers > 0).astype(np.int32)
+    numbers[0], problem.labels[0] = 15.0, 0
+    columns = [problem.labels, numbers.copy(), *problem.rows.columns[2:]]
+    rows = pa.table(columns, names=problem.rows.column_names)
+    problem.blocks = list(read_blocks(rows.to_batches(), problem.slots))
+
+    run = Descent(np.zeros(problem.slots.width), 0.1, [3000])
+    assert descend([run], problem.measure) <= 12
+    weights, losses = np.zeros(problem.slots.width), []
+    signed = problem.matrix * (1 - 2 * problem.labels)[:, None]
+    for _ in range(3000):
+        row_losses = np.logaddexp(0, signed @ weights)
+        losses.append(np.minimum(row_losses, -np.log(1 - (1 - 1e-15))).mean())
+        weights = weights + 0.1 * np.expm1(-row_losses) @ signed / len(signed)
+    assert row_losses[0] > 40
+    np.testing.assert_allclose(run.weights_after[3000], weights, rtol=0, atol=1e-11)
+    np.testing.assert_allclose(run.losses, losses, rtol=0, atol=1e-11)
+
+
 def test_many_rare_levels():
     assert Problem(n_levels=300, n_dense=20).assert_solved(0.01, 1000, accuracy=1e-10) <= 15
 

@@ -106,6 +106,18 @@ def test_jobs_still_match_their_sql(session, rough_dir, job):
     assert_matches_sql(job(session, rough_dir), rough_dir, STATEMENTS[job])
 
 
+def test_only_rows_with_a_rare_level_are_joined(train, features, study):
+    with prepared_design(train, features) as design:
+        is_rare = [
+            study.train[name].notna()
+            & ~study.train[name].isin(design.preparation.embedded_values(name))
+            for name in design.preparation.wide
+        ]
+        n_holders = np.any(is_rare, axis=0).sum()
+        assert design.rows.count() == n_holders < len(study.train)
+        assert design.common_rows().count() + n_holders == design.n_rows == len(study.train)
+
+
 def test_shared_and_continued_runs_equal_literal_descent(session, train, features, study):
     schedules = [Schedule(0.05, 4), Schedule(0.05, 60), Schedule(0.02, 30, "town")]
     with prepared_design(train, features) as design:
