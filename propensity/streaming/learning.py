@@ -5,6 +5,7 @@ time, so new levels are admitted and fill values follow all the rows seen so far
 current parameters, of which there are none until enough has arrived to fit a preparation.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -45,6 +46,10 @@ from propensity.streaming.runner import Pace, read_stream, run_stream
 
 ROWS_PER_LESSON = 1_000_000
 
+_LESSON = "lesson_no"
+# A smaller part of a lesson is not worth a task of its own.
+_MIN_PART_ROWS = 20_000
+
 
 def stream_bayes_update(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
@@ -145,14 +150,14 @@ class _Learner:
         self, done: _Learned, rows: DataFrame, size: int
     ) -> tuple[_Learned, DataFrame]:
         """What is known after as many whole lessons as the rows fill, and the rows left over."""
-        if not (ends := range(size, rows.count() + 1, size)):
+        if not (n_lessons := rows.count() // size):
             return done, rows
-        ranked, rank = stored(rank_within(rows, [], rows.columns), self.folder), F.col("rank")
+        lessons, number = _in_lessons(rows, size, f"{self.folder}/lessons"), F.col(_LESSON)
         n_learned = 0
-        for end in ends:
-            done = self.learn(done, ranked.where(rank.between(n_learned + 1, end)))
-            n_learned = end if done.model else 0
-        return done, ranked.where(rank > n_learned).select(*rows.columns)
+        for last in range(n_lessons):
+            done = self.learn(done, lessons.where(number.between(n_learned, last)))
+            n_learned = last + 1 if done.model else 0
+        return done, lessons.where(number >= n_learned).drop(_LESSON)
 
     def learn(self, before: _Learned, rows: DataFrame) -> _Learned:
         """What is known after one lesson. Nothing changes unless a preparation can be fitted."""
@@ -171,6 +176,18 @@ class _Learner:
         return _Learned(statistics, model.blended_with(fitted, share))
 
 
+def _in_lessons(rows: DataFrame, size: int, path: str) -> DataFrame:
+    """Stores the rows in order, with a folder per lesson that holds a file for every core.
+
+    Lessons follow one another, so each has to keep the cluster busy and read only its own rows.
+    """
+    spark, number = rows.sparkSession, F.call_function("div", F.col("rank") - 1, F.lit(size))
+    numbered = rank_within(rows, [], rows.columns).select(*rows.columns, number.alias(_LESSON))
+    part_rows = max(_MIN_PART_ROWS, math.ceil(size / spark.sparkContext.defaultParallelism))
+    numbered.write.option("maxRecordsPerFile", part_rows).partitionBy(_LESSON).parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
 def _labelled_calls(spark: SparkSession, data_dir: str, pace: Pace) -> tuple[DataFrame, Features]:
     """The stream of calls with a valid label: their time, features and label."""
     calls = read_stream(spark, data_dir, "campaign_contacts", pace)

@@ -203,3 +203,22 @@ def test_online_weights_depend_neither_on_the_files_nor_on_the_levels_embedded(
     from_one_file = run(spark, 1).collect()
     assert_same_rows(run(spark, 128), from_one_file)
     assert_same_rows(run(embedding_at_most(spark, 45), 64), from_one_file)
+
+
+def test_every_lesson_is_shared_between_the_cores(spark, tmp_path, monkeypatch):
+    size, task_rows = 80_000, []
+
+    def note_tasks(learner, before, rows):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        task_rows.append([n_rows for _, n_rows in tasks.collect()])
+        return before._replace(model=True)
+
+    monkeypatch.setattr(learning._Learner, "learn", note_tasks)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    learner = learning._Learner(None, None, None, str(tmp_path))
+    _, pending = learner.take_lessons(learning._Learned(None, None), session.range(160_003), size)
+    assert [sum(lesson) for lesson in task_rows] == [size, size]
+    n_tasks = min(4, spark.sparkContext.defaultParallelism)
+    assert max(map(max, task_rows)) <= 2 * size / n_tasks
+    assert_same_rows(pending, [(160_000,), (160_001,), (160_002,)])
