@@ -10,6 +10,9 @@ from propensity.functions.cells import OUTCOME, Target
 from propensity.sources import storage
 from propensity.sources.tables import require_columns
 
+# About 25 MB of exported calls.
+ROWS_PER_FILE = 250_000
+
 # A quote inside quoted text is doubled, and white space is part of a value.
 _DIALECT = {
     "sep": ";",
@@ -20,9 +23,13 @@ _DIALECT = {
 }
 
 
-def write_delimited(table: DataFrame, path: str) -> None:
-    """Writes a table as files that :class:`DelimitedFiles` reads back."""
-    table.write.csv(path, **_DIALECT)
+def write_delimited(table: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Writes a table as files that :class:`DelimitedFiles` reads back.
+
+    A file whose text may hold line breaks is read by a single task, so a larger table makes more
+    files instead of larger ones.
+    """
+    table.write.option("maxRecordsPerFile", rows_per_file).csv(path, **_DIALECT)
 
 
 @dataclass(frozen=True)

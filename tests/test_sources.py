@@ -95,6 +95,15 @@ def test_delimited_files_keep_text_and_infer_types(spark, tmp_path):
     assert_same_rows(DelimitedFiles("out", f"{tmp_path}/out", multiline=True).read(spark), rows)
 
 
+def test_a_large_partition_is_exported_as_files_that_tasks_can_share(spark, tmp_path):
+    table = spark.range(600_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note")
+    write_delimited(table, f"{tmp_path}/out")
+    rows = DelimitedFiles("out", f"{tmp_path}/out", multiline=True).read(spark)
+    tasks = rows.selectExpr("spark_partition_id() AS task", "note").groupBy("task", "note").count()
+    expected = [("two\nlines", n_rows) for n_rows in (250_000, 250_000, 100_000)]
+    assert_same_rows(tasks.drop("task"), expected)
+
+
 def test_only_absent_sources_are_passed_over(spark, tmp_path):
     small_table(spark, [(1, "yes")], "n int, y string").createOrReplaceTempView("stand_by")
     files = DelimitedFiles("files", f"{tmp_path}/*.csv")
