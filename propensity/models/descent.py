@@ -215,13 +215,13 @@ def descend_in_memory(
         return sum_blocks(read_blocks(batches, slots), probes, slots).measurements()
 
     weights, first_block = np.zeros(slots.width), next(read_blocks(batches, slots))
-    if first_block.dense.shape != (slots.width, rows.num_rows):
+    if (slots.n_dense, len(first_block)) != (slots.width, rows.num_rows):
         run = Descent(weights, rate, [n_steps], trainable)
         descend([run], measure)
         return run.weights_after[n_steps], run.losses[-1]
 
     # The sigmoid of a score is (1 + tanh(score / 2)) / 2, which cannot overflow.
-    halved = first_block.dense / 2
+    halved = first_block.dense() / 2
     pull = halved * (rate * trainable / halved.shape[1])[:, None]
     for _ in range(n_steps):
         before = weights

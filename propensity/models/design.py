@@ -180,10 +180,14 @@ def cache_encoded(
 
 @contextmanager
 def cache_blocks(encoded: DataFrame, preparation: Preparation, slots: Slots) -> Iterator[Design]:
-    """Caches packed blocks, so that a pass copies bytes instead of converting every row again."""
+    """Caches packed blocks, so that a pass copies bytes instead of converting every row again.
+
+    Each task first brings its rows with the same label and levels together, as they share work.
+    """
     n_partitions = encoded.rdd.getNumPartitions()
     n_useful = min(encoded.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD * n_partitions)
-    blocks = encoded.mapInArrow(pack, "block binary")
+    run_key = F.xxhash64("label", *encoded.columns[1 + slots.n_numeric :])
+    blocks = encoded.sortWithinPartitions(run_key).mapInArrow(pack, "block binary")
     if n_partitions < n_useful:
         blocks, n_partitions = blocks.repartition(n_useful), n_useful
     blocks.persist()

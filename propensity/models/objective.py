@@ -3,6 +3,9 @@
 A single read of the rows measures many weight vectors at once, as matrix products. The bias, the
 numeric features and the common levels form a dense block. Any further levels are handled by index,
 so the work per row does not grow with the vocabulary.
+
+Neighbouring rows with the same label and levels form a *run*. What the levels add to scores,
+gradients and curvature is worked out once per run, which leaves only the numbers to do per row.
 """
 
 import math
@@ -24,6 +27,8 @@ _LOSS_CAPS = (-math.log(1 - (1 - PROBABILITY_MARGIN)), -math.log(PROBABILITY_MAR
 _NEAR_CAP = 30.0
 # Bounds the memory for the scores of such rows at every step.
 _TRACED_TOGETHER = 64
+# How many other rows share one logarithm. The product of their inverse chances stays finite.
+_ROWS_PER_LOG = 16
 
 
 class Slots(NamedTuple):
@@ -87,60 +92,61 @@ class Block:
     """Encoded rows, each negated if its label is 1, so that a larger score is always a worse one.
 
     The batch holds the label, the scaled numbers, and each categorical feature's term number (0 if
-    the level has no term). ``dense`` has one line per slot and one column per row.
+    the level has no term). ``numbers`` has one line per numeric feature and one column per row.
+    ``shared`` has one line per dense slot and one column per run, with zeros for the numbers.
     """
 
     def __init__(self, batch: pa.RecordBatch, slots: Slots):
         labels, *columns = (values.to_numpy() for values in batch.columns)
-        signs = 1.0 - 2.0 * labels
+        self.signs, self.numeric = 1.0 - 2.0 * labels, slice(1, 1 + slots.n_numeric)
         self.loss_caps = np.take(_LOSS_CAPS, labels)
-        self.dense = np.zeros((slots.n_dense, len(labels)))
-        self.dense[0] = signs
-        for slot, values in enumerate(columns[: slots.n_numeric], start=1):
-            self.dense[slot] = signs * values
-
-        terms = np.array(columns[slots.n_numeric :], dtype=np.intp).reshape(-1, len(labels))
-        features, rows = np.nonzero(terms)
-        held = slots.of_term[terms[features, rows]]
+        self.numbers = np.reshape(columns[: slots.n_numeric], (-1, len(labels))) * self.signs
+
+        keys = np.array([labels, *columns[slots.n_numeric :]], dtype=np.intp)
+        opens_run = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+        self.starts, self.run_of_row = np.flatnonzero(opens_run), np.cumsum(opens_run) - 1
+        terms, signs = keys[1:, self.starts], self.signs[self.starts]
+        self.shared = np.zeros((slots.n_dense, len(signs)))
+        self.shared[0] = signs
+
+        features, runs = np.nonzero(terms)
+        held = slots.of_term[terms[features, runs]]
         common = held < slots.n_dense
-        self.dense[held[common], rows[common]] = signs[rows[common]]
-        self.rare_rows, self.rare_slots = rows[~common], held[~common]
-        self.rare_features, self.rare_signs = features[~common], signs[self.rare_rows]
+        self.shared[held[common], runs[common]] = signs[runs[common]]
+        self.rare_runs, self.rare_slots = runs[~common], held[~common]
+        self.rare_features, self.rare_signs = features[~common], signs[self.rare_runs]
+
+    def __len__(self) -> int:
+        return len(self.signs)
+
+    def dense(self) -> np.ndarray:
+        """The rows written out, with one line per dense slot and one column per row."""
+        dense = self.shared.take(self.run_of_row, axis=1)
+        dense[self.numeric] = self.numbers
+        return dense
 
     def add_to(self, sums: Measurement, probe: Probe) -> None:
         """Adds these rows' loss, gradient and curvature at each of the probe's points."""
-        n_dense, dense = len(self.dense), self.dense
+        numbers = self.numbers
         if probe.origin is not None:
-            dense = dense.copy()
-            dense[1 : 1 + len(probe.origin)] -= np.outer(probe.origin, dense[0])
-        scores = self._scores(dense, probe.points)
+            numbers = numbers - np.outer(probe.origin, self.signs)
+        scores = self._scores(numbers, probe.points)
         steep = np.flatnonzero(scores.max(axis=0) > _NEAR_CAP)
         if probe.n_steps:
             self._add_step_losses(scores, steep, probe, sums.step_losses)
-        odds = np.exp(np.minimum(scores, MAX_LOG_ODDS, out=scores), out=scores)
+        scores[:, steep] = np.minimum(scores[:, steep], MAX_LOG_ODDS)
+        odds = np.exp(scores, out=scores)
         total = odds + 1.0
         wrong = np.divide(odds, total, out=odds)
-        losses = np.log(total, out=total)
-        if not probe.strict:
-            np.minimum(losses, self.loss_caps, out=losses)
-        if probe.n_steps:
-            losses[:, steep] = 0.0
-        sums.losses[:] += losses.sum(axis=1)
-
-        self._add_rows(dense, wrong, sums.gradients)
+        if not probe.n_steps:
+            caps = np.inf if probe.strict else self.loss_caps[steep]
+            sums.losses[:] += np.minimum(np.log(total[:, steep]), caps).sum(axis=1)
+        total[:, steep] = 1.0
+        sums.losses[:] += _sum_of_logs(total)
 
+        self._add_rows(numbers, wrong, sums.gradients)
         variances = wrong[: probe.n_curved] * (1.0 - wrong[: probe.n_curved])
-        dense = dense if probe.strict else dense.astype(np.float32)
-        weighted = np.empty_like(dense)
-        for curvature, deviations in zip(sums.curvature, np.sqrt(variances, dtype=dense.dtype)):
-            np.multiply(dense, deviations, out=weighted)
-            curvature += weighted @ weighted.T
-        if probe.pairs:
-            for lines, of_rows in zip(sums.rare_curvature, variances):
-                self._add_pairs(dense, of_rows, lines)
-        else:
-            of_holders = variances[:, self.rare_rows].T
-            np.add.at(sums.rare_curvature.T, self.rare_slots - n_dense, of_holders)
+        self._add_curvature(numbers, variances, probe, sums)
 
     def _add_step_losses(
         self, scores: np.ndarray, rows: np.ndarray, probe: Probe, totals: np.ndarray
@@ -151,26 +157,62 @@ class Block:
             losses = np.logaddexp(0.0, probe.to_steps(scores[:, traced]))
             totals += np.minimum(losses, self.loss_caps[traced]).sum(axis=1)
 
-    def _add_pairs(self, dense: np.ndarray, variances: np.ndarray, lines: np.ndarray) -> None:
-        """Adds each row's variance to its rare levels' lines, under every term of that row."""
-        line, of_holders = self.rare_slots - len(dense), variances[self.rare_rows]
-        with_dense = dense[:, self.rare_rows] * (of_holders * self.rare_signs)
-        np.add.at(lines[:, : len(dense)], line, with_dense.T)
+    def _add_curvature(
+        self, numbers: np.ndarray, variances: np.ndarray, probe: Probe, sums: Measurement
+    ) -> None:
+        """Adds the product of every two terms of a row, times the row's variance at each point."""
+        shared = self.shared if probe.strict else self.shared.astype(np.float32)
+        of_runs = self._sum_runs(variances)
+        for at, curvature in enumerate(sums.curvature):
+            spread = shared * np.sqrt(of_runs[at], dtype=shared.dtype)
+            weighted = numbers * variances[at]
+            moments = self._sum_runs(weighted)
+            mixed = moments @ self.shared.T
+            curvature += spread @ spread.T
+            curvature[self.numeric] += mixed
+            curvature[:, self.numeric] += mixed.T
+            curvature[self.numeric, self.numeric] += weighted @ numbers.T
+            if probe.pairs:
+                self._add_pairs(of_runs[at], moments, sums.rare_curvature[at])
+        if not probe.pairs:
+            of_holders = of_runs[:, self.rare_runs].T
+            np.add.at(sums.rare_curvature.T, self.rare_slots - len(shared), of_holders)
+
+    def _add_pairs(self, variances: np.ndarray, moments: np.ndarray, lines: np.ndarray) -> None:
+        """Adds each run's variance to its rare levels' lines, under every term of that run."""
+        line, of_holders = self.rare_slots - len(self.shared), variances[self.rare_runs]
+        with_dense = self.shared[:, self.rare_runs] * of_holders
+        with_dense[self.numeric] = moments[:, self.rare_runs]
+        np.add.at(lines[:, : len(self.shared)], line, (with_dense * self.rare_signs).T)
         for feature in np.unique(self.rare_features):
-            slot_of_row, is_own = np.zeros(len(variances), np.intp), self.rare_features == feature
-            slot_of_row[self.rare_rows[is_own]] = self.rare_slots[is_own]
-            partners = slot_of_row[self.rare_rows]
+            slot_of_run, is_own = np.zeros(len(variances), np.intp), self.rare_features == feature
+            slot_of_run[self.rare_runs[is_own]] = self.rare_slots[is_own]
+            partners = slot_of_run[self.rare_runs]
             np.add.at(lines, (line, partners), of_holders * (partners > 0))
 
-    def _scores(self, dense: np.ndarray, points: np.ndarray) -> np.ndarray:
-        scores = points[:, : len(dense)] @ dense
-        np.add.at(scores.T, self.rare_rows, (points[:, self.rare_slots] * self.rare_signs).T)
+    def _scores(self, numbers: np.ndarray, points: np.ndarray) -> np.ndarray:
+        of_runs = points[:, : len(self.shared)] @ self.shared
+        np.add.at(of_runs.T, self.rare_runs, (points[:, self.rare_slots] * self.rare_signs).T)
+        scores = points[:, self.numeric] @ numbers
+        scores += of_runs.take(self.run_of_row, axis=1)
         return scores
 
-    def _add_rows(self, dense: np.ndarray, factors: np.ndarray, totals: np.ndarray) -> None:
+    def _add_rows(self, numbers: np.ndarray, factors: np.ndarray, totals: np.ndarray) -> None:
         """Adds each row, times its factor for a point, to that point's totals."""
-        totals[:, : len(dense)] += factors @ dense.T
-        np.add.at(totals.T, self.rare_slots, (factors[:, self.rare_rows] * self.rare_signs).T)
+        of_runs = self._sum_runs(factors)
+        totals[:, : len(self.shared)] += of_runs @ self.shared.T
+        totals[:, self.numeric] += factors @ numbers.T
+        np.add.at(totals.T, self.rare_slots, (of_runs[:, self.rare_runs] * self.rare_signs).T)
+
+    def _sum_runs(self, of_rows: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(of_rows, self.starts, axis=1)
+
+
+def _sum_of_logs(values: np.ndarray) -> np.ndarray:
+    """Of each line, by the logarithms of products, which are far cheaper than logarithms."""
+    whole, rest = np.hsplit(values, [values.shape[1] // _ROWS_PER_LOG * _ROWS_PER_LOG])
+    products = whole.reshape(len(values), _ROWS_PER_LOG, -1).prod(axis=1)
+    return np.log(products).sum(axis=1) + np.log(rest.prod(axis=1))
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch], slots: Slots) -> Iterator[Block]:
@@ -227,7 +269,7 @@ class Sums:
     def add(self, block: Block) -> None:
         for probe, sums in zip(self._probes, self._sums):
             block.add_to(sums, probe)
-        self._n_rows += block.dense.shape[1]
+        self._n_rows += len(block)
 
     def absorb(self, wider: "Sums") -> np.ndarray:
         """Adds sums that cover further slots, and returns the gradients and curvature of those."""

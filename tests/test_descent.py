@@ -83,6 +83,20 @@ def test_standard_schedules_take_at_most_ten_passes(rate, n_steps):
     assert Problem().assert_solved(rate, n_steps) <= 10
 
 
+@pytest.mark.parametrize("n_dense", [None, 9], ids=["dense", "with rare levels"])
+def test_rows_with_the_same_levels_share_their_work_and_measure_the_same(n_dense):
+    problem = Problem(n_dense=n_dense)
+    ordered = problem.rows.sort_by([(name, "ascending") for name in "lde"])
+    blocks = list(read_blocks(ordered.to_batches(), problem.slots))
+    assert sum(block.shared.shape[1] for block in blocks) <= 2 * 3 * 6 + len(blocks)
+
+    points = np.random.default_rng(1).normal(size=(3, problem.slots.width))
+    probes = [Probe(points, 2, True), Probe(points, 2, True, np.array([1.0, -2.0, 0.5]), True)]
+    found = sum_blocks(blocks, probes, problem.slots).flat
+    expected = sum_blocks(problem.blocks, probes, problem.slots).flat
+    np.testing.assert_allclose(found, expected, rtol=1e-12, atol=1e-10)
+
+
 def test_a_rate_high_enough_to_oscillate_is_still_followed_exactly():
     assert Problem().assert_solved(7.0, 300) < 300
 
