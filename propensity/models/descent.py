@@ -9,6 +9,9 @@ But the weights move along a smooth path, so the steps can be solved for togethe
    gradient by the curvature for how far the replay has left the guess. This is Newton's method
    applied to the whole path, and the replay is the next guess.
 
+A pass costs in proportion to its nodes, so a rough guess gets only as many as it can profit from.
+Once the guess hardly moves any more, the curvature last measured is used again.
+
 A step is accepted only once the replay stays on the guess *and* the interpolation predicts
 measurements that were withheld from it. The result then agrees with step-by-step descent to about
 1e-13, normally after six to eight passes. Where the path is not smooth, for instance because the
@@ -28,6 +31,10 @@ EXACT = 1e-10
 
 _NODES_ADDED_PER_PASS = 12
 _MAX_NODES = 96
+# However rough the guess, the interpolation should be about this good.
+_ROUGH_ERROR = 1e-2
+# Curvature measured this close to the path serves later passes, while each gains this factor.
+_SETTLED, _GOOD_GAIN = 4e-3, 1e-2
 _MAX_CURVED_NODES = 12
 _WITHHELD_NODES = 3
 # Curvature says nothing about weights further than this from where it was measured.
@@ -142,9 +149,13 @@ class Descent:
     def probe(self) -> Probe:
         """The guessed weights at the steps that the next pass should measure."""
         self.stretch = Stretch(len(self.losses), len(self._guess), self.rate, self._n_nodes)
-        n_curved = min(len(self.stretch.nodes), max(1, self._n_nodes // 4), _MAX_CURVED_NODES)
-        points = self._guess[self.stretch.nodes]
-        return Probe(points, n_curved, n_steps=len(self._guess), to_steps=self.stretch.to_steps)
+        return Probe(
+            self._guess[self.stretch.nodes],
+            min(len(self.stretch.nodes), (self._n_nodes + 7) // 4, _MAX_CURVED_NODES),
+            n_steps=len(self._guess),
+            to_steps=self.stretch.to_steps,
+            knows_curvature=self._known is not None,
+        )
 
     def advance(self, measured: Measurement, elsewhere: np.ndarray | float = 0.0) -> None:
         """Replays the stretch from the answer to :meth:`probe`, and accepts what has settled.
@@ -152,24 +163,53 @@ class Descent:
         ``elsewhere`` has the findings of the replay of any weights that this object does not hold.
         """
         nodes = self.stretch.nodes
+        if self._known:
+            earlier, curvature = self._known
+            steps = self.stretch.measured_steps[: len(measured.rare_curvature)] - earlier.first
+            blend = earlier.basis(len(curvature))[steps]
+            measured = measured._replace(curvature=np.tensordot(blend, curvature, axes=1))
         path, findings = self.stretch.replay(self._guess[nodes], measured, self._step_sizes)
         distance, losses, errors = findings + elsewhere
 
         misfit = np.abs(self.stretch.basis() @ self._guess[nodes] - self._guess).max()
-        enough_nodes = max(errors.max(), misfit) <= self._tolerance / 10
+        error = max(errors.max(), misfit)
+        enough_nodes = error <= self._tolerance / 10
         is_known = enough_nodes | np.isin(np.arange(len(distance)), nodes)
         n_accepted = max(1, _leading(is_known & (distance <= self._tolerance)))
         self._accept(path[: n_accepted + 1], losses[:n_accepted])
-        self._guess_again(path, n_accepted, _leading(distance <= _MAX_DRIFT), enough_nodes)
+        n_plausible = _leading(distance <= _MAX_DRIFT)
+        self._note_progress(distance[:n_plausible].max(initial=0.0), measured.curvature)
+        self._guess_again(path, n_accepted, n_plausible, error)
+
+    def _note_progress(self, moved: float, curvature: np.ndarray) -> None:
+        """Keeps the curvature of a settled guess for as long as it steers well."""
+        if not self._known:
+            self._known = (self.stretch, curvature) if moved <= _SETTLED else None
+        elif moved > _GOOD_GAIN * self._moved:
+            self._known = None
+        self._moved = moved
+
+    def _nodes_to_add(self, error: float) -> int:
+        """Enough for the interpolation to be as good as the next pass's replay can become.
+
+        A pass about squares the distance to the path, and each node adds about as many correct
+        digits as those before it did.
+        """
+        wanted = max(min(self._moved**4, _ROUGH_ERROR), self._tolerance / 30)
+        if error <= wanted:
+            return 0
+        shortfall = np.log(wanted) / np.log(error) - 1 if error < _ROUGH_ERROR else 1
+        fewest = 1 if self._n_nodes > _WITHHELD_NODES else 2 * _WITHHELD_NODES
+        return int(np.clip(np.ceil(shortfall * self._n_nodes), fewest, _NODES_ADDED_PER_PASS))
 
     def _guess_again(
-        self, path: np.ndarray, n_accepted: int, n_plausible: int, enough_nodes: bool
+        self, path: np.ndarray, n_accepted: int, n_plausible: int, error: float
     ) -> None:
         """Goes on with the rest of the replay, using more nodes or else a shorter stretch."""
         n_steps, n_kept = len(self._guess), n_plausible
-        if not enough_nodes and self._n_nodes < _MAX_NODES:
-            self._n_nodes += _NODES_ADDED_PER_PASS
-        elif not enough_nodes:
+        if self._n_nodes < _MAX_NODES:
+            self._n_nodes += self._nodes_to_add(error)
+        elif not error <= self._tolerance / 10:
             n_kept = min(n_kept, n_steps // 2)
         if n_kept < n_steps:
             self._stretch = max(n_kept, 1)
@@ -182,7 +222,8 @@ class Descent:
         remaining = self._stops[-1] - len(self.losses)
         self._stretch = min(length, remaining, max(1, _MAX_PATH_VALUES // len(weights)))
         self._guess = np.broadcast_to(weights, (self._stretch, len(weights)))
-        self._n_nodes = 1
+        self._n_nodes, self._moved = 1, np.inf
+        self._known: tuple[Stretch, np.ndarray] | None = None
 
     def _accept(self, path: np.ndarray, losses: np.ndarray) -> None:
         first = len(self.losses)

@@ -59,7 +59,7 @@ class Probe(NamedTuple):
     the levels outside the dense block is summed for every term that shares a row with them.
 
     If the points lie on a path of ``n_steps``, ``to_steps`` takes values at the points to values
-    at all of its steps.
+    at all of its steps. A solver that ``knows_curvature`` of the dense block is not given it again.
     """
 
     points: np.ndarray
@@ -69,6 +69,7 @@ class Probe(NamedTuple):
     pairs: bool = False
     n_steps: int = 0
     to_steps: Callable[[np.ndarray], np.ndarray] | None = None
+    knows_curvature: bool = False
 
 
 class Measurement(NamedTuple):
@@ -255,7 +256,7 @@ class Sums:
             for shape in Measurement(
                 losses=(len(probe.points),),
                 gradients=(len(probe.points), slots.width),
-                curvature=(probe.n_curved, slots.n_dense, slots.n_dense),
+                curvature=(0 if probe.knows_curvature else probe.n_curved, *[slots.n_dense] * 2),
                 rare_curvature=(probe.n_curved, n_rare, *([slots.width] if probe.pairs else [])),
                 step_losses=(probe.n_steps,),
             )

@@ -97,6 +97,19 @@ def test_rows_with_the_same_levels_share_their_work_and_measure_the_same(n_dense
     np.testing.assert_allclose(found, expected, rtol=1e-12, atol=1e-10)
 
 
+def test_a_long_schedule_measures_few_points_and_reuses_settled_curvature():
+    problem, found = Problem(), []
+
+    def measure(probes):
+        found.extend(problem.measure(probes))
+        return found[-1:]
+
+    descend([Descent(np.zeros(problem.slots.width), 0.1, [3000])], measure)
+    assert sum(len(each.losses) for each in found) <= 230
+    assert sum(len(each.curvature) for each in found) <= 40
+    assert len(found[-1].curvature) == 0
+
+
 def test_a_rate_high_enough_to_oscillate_is_still_followed_exactly():
     assert Problem().assert_solved(7.0, 300) < 300
 
