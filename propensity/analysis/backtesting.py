@@ -4,6 +4,7 @@ A random holdout mixes past and future calls, and so hides drift. Here each mont
 preparation, a model and a threshold that have seen earlier months only.
 """
 
+from contextlib import AbstractContextManager, nullcontext
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
@@ -13,9 +14,10 @@ from propensity.analysis.targeting import tune_threshold
 from propensity.concurrency import run_together
 from propensity.functions.cells import column
 from propensity.functions.metrics import COUNTS, confusion_counts, metric_columns, row_loss
-from propensity.models.design import cached_design
+from propensity.models.design import AnyDesign, cached_design
 from propensity.models.logistic import LogisticModel, Schedule, fit_schedules
 from propensity.models.preparation import Preparation, empty_numbers
+from propensity.models.shared_rows import SharedRows
 from propensity.models.summary import Summary, summary_of
 from propensity.operators.features import Features
 from propensity.operators.split import TRAIN
@@ -37,7 +39,8 @@ def backtest_monthly(
     """One row for every month but the first, from rows that have a 0/1 ``label`` and a time.
 
     The source is read once, into a copy divided by month. One scan of that gives each month's
-    statistics, which add up to every preparation. The months are then fitted side by side.
+    statistics, which add up to every preparation. Unless a feature is wide, the rows are also
+    packed just once for all the months, which are then fitted side by side.
     """
     spark, time, month = labelled.sparkSession, column(time_column), F.col(_MONTH)
     number = (12 * F.year(time) + F.month(time) - 1).alias(_MONTH)
@@ -49,10 +52,19 @@ def backtest_monthly(
         one_feature = statistics.where(F.col("feature") == features.names[0])
         sizes = dict(sorted(collect_small(one_feature.groupBy(_MONTH).sum("n_rows"), "months")))
         n_earlier = dict(zip([*sizes][1:], accumulate(sizes.values())))
+        is_learned, shared = month < max(sizes, default=0), None
+        layout = Preparation.unscaled(summary_of(statistics.where(is_learned), features), features)
+        if n_earlier and not layout.wide:
+            shared = SharedRows.write(rows.where(is_learned), layout, _MONTH, f"{folder}/blocks")
 
         def replay(tested: int) -> tuple:
-            past = summary_of(statistics.where(month < tested), features)
-            model = _retrain(rows.where(month < tested), past, features, schedule)
+            is_past = month < tested
+            preparation = _prepare(summary_of(statistics.where(is_past), features), features)
+            if shared:
+                packed = nullcontext(shared.where(is_past).design(preparation))
+            else:
+                packed = cached_design(rows.where(is_past), preparation)
+            model = _retrain(rows.where(is_past), packed, schedule)
             outcome = _measure(model, rows.where(month == tested))
             return tested, n_earlier[tested], sizes[tested], model.threshold, *outcome
 
@@ -68,12 +80,16 @@ def backtest_monthly(
     )
 
 
+def _prepare(past: Summary, features: Features) -> Preparation:
+    """The preparation for some rows, without the features for which they have no value."""
+    return Preparation.for_logistic(past, features.without(*empty_numbers(past, features)))
+
+
 def _retrain(
-    rows: DataFrame, past: Summary, features: Features, schedule: Schedule
+    rows: DataFrame, packed: AbstractContextManager[AnyDesign], schedule: Schedule
 ) -> LogisticModel:
-    """The model and threshold for some rows, without the features for which they have no value."""
-    usable = features.without(*empty_numbers(past, features))
-    with cached_design(rows, Preparation.for_logistic(past, usable)) as design:
+    """The model and threshold for some rows."""
+    with packed as design:
         model = fit_schedules(design, [schedule])[schedule]
     return tune_threshold(model, rows.withColumn("split_name", F.lit(TRAIN)))[0]
 

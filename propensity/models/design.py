@@ -98,13 +98,14 @@ class Design:
     n_partitions: int
     preparation: Preparation
     slots: Slots
+    read_rows: Callable[[Batches], Batches] = unpack
 
     def measure(self, probes: Sequence[Probe]) -> list[Measurement]:
         """One pass: each task streams through its rows and returns a fixed-size array of sums."""
-        slots, total = self.slots, Sums(probes, self.slots)
+        slots, read_rows, total = self.slots, self.read_rows, Sums(probes, self.slots)
 
         def sum_task(batches: Batches) -> np.ndarray:
-            return sum_blocks(read_blocks(unpack(batches), slots), probes, slots).flat
+            return sum_blocks(read_blocks(read_rows(batches), slots), probes, slots).flat
 
         if any(probe.pairs for probe in probes):
             total.flat += _sum_sparsely(self.blocks, sum_task, len(total.flat))

@@ -10,7 +10,7 @@ gradients and curvature is worked out once per run, which leaves only the number
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -239,6 +239,34 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(block.as_buffer(), options=options)
 
 
+def pack_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As :func:`pack` for rows that end with their group's number. No block spans two groups."""
+    for batch in filter(len, batches):
+        name = batch.schema.names[-1]
+        groups, rows = batch[name].to_numpy(), batch.drop_columns(name)
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]):
+            for block in pack([rows[start:end]]):
+                yield block.append_column(name, batch[name][start : start + 1])
+
+
+class Recoding(NamedTuple):
+    """Per column of some packed raw rows, its center and spread or the term of each level code."""
+
+    scales: dict[str, tuple[float, float]]
+    terms: dict[str, np.ndarray]
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The encoded rows. A number's gap is NaN, and counts as the center."""
+        for batch in unpack(batches):
+            columns = {"label": batch["label"]}
+            for name, (center, spread) in self.scales.items():
+                values = batch[name].to_numpy()
+                columns[name] = np.where(np.isnan(values), 0.0, (values - center) / spread)
+            for name, terms in self.terms.items():
+                columns[name] = terms.take(batch[name].to_numpy())
+            yield pa.record_batch(columns)
+
+
 def _in_block_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK_ROWS):

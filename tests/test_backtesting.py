@@ -5,10 +5,12 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
+from propensity.analysis import backtesting
 from propensity.plans import retraining
 from propensity.sources.small_tables import small_table
 from tests.brute_force import Study, mean_loss, quality
 from tests.comparing import assert_same_rows
+from tests.sessions import embedding_at_most
 
 GRID = [at / 100 for at in range(10, 96, 5)]
 
@@ -51,3 +53,20 @@ def test_a_past_of_one_row_without_values_and_a_table_of_one_month(spark, tmp_pa
         small_table(spark, chosen, schema).write.parquet(path)
         found = retraining.backtest_by_month(spark, f"{tmp_path}/{name}", n_steps=2)
         assert_same_rows(found, literal_backtest(pd.read_parquet(path), 2))
+
+
+def test_months_share_their_packed_rows_unless_a_feature_is_wide(spark, tmp_path, monkeypatch):
+    # The mode and the mean change from month to month, and new levels appear.
+    jobs = {1: ["b", "b", "c", None], 2: ["a", "a", "a", "unknown"], 3: ["a", "d", None, "b"]}
+    rows = [
+        (4 * month + at, datetime(2025, month, 1), month * at or None, job, ["no", "yes"][at % 2])
+        for month in jobs
+        for at, job in enumerate(jobs[month])
+    ]
+    schema = "row_id long, contacted_at timestamp_ntz, age int, job string, y string"
+    small_table(spark, rows, schema).write.parquet(path := f"{tmp_path}/campaign_contacts.parquet")
+    expected = literal_backtest(pd.read_parquet(path), 2)
+    wide = retraining.backtest_by_month(embedding_at_most(spark, 2), str(tmp_path), n_steps=2)
+    assert_same_rows(wide, expected)
+    monkeypatch.setattr(backtesting, "cached_design", lambda *_: pytest.fail("Packed again."))
+    assert_same_rows(retraining.backtest_by_month(spark, str(tmp_path), n_steps=2), expected)
